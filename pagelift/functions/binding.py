@@ -1,16 +1,36 @@
-"""Two ways to make sure that a costly expression, such as a JSON parse, runs once per row."""
+"""Ways to pay for a costly expression, such as a JSON parse, only once."""
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` mentions it."""
+    """``body(value)``, with ``value`` computed once per row however often ``body`` mentions it."""
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def once(value: Column) -> Column:
     """``value`` as a selected column that Catalyst cannot copy into the filters that come after it."""
     return F.explode(F.array(value))
+
+
+def takes_names(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Let a function of Columns take column names too, and then build its expression only once per process.
+
+    A large expression takes hundreds of calls into the JVM to put together. Other arguments must be hashable.
+    """
+
+    def from_any(*arguments) -> Column:
+        return build(*(F.col(argument) if isinstance(argument, str) else argument for argument in arguments))
+
+    from_names = lru_cache(maxsize=64)(from_any)
+
+    @wraps(build)
+    def function(*arguments) -> Column:
+        has_columns = any(isinstance(argument, Column) for argument in arguments)
+        return from_any(*arguments) if has_columns else from_names(*arguments)
+
+    return function

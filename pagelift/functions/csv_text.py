@@ -7,7 +7,7 @@ breaks inside cells. Every export here has its own header, so rows are joined an
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagelift.functions.binding import let
+from pagelift.functions.binding import let, takes_names
 
 # A quote is special only at the start of a cell; text after the closing quote belongs to the same cell.
 # Possessive repeats keep the regex engine from recursing on long cells.
@@ -40,6 +40,7 @@ def leaves_quote_open(row: Column) -> Column:
     return row.contains('"') & ~row.rlike(_CLOSED_ROW)
 
 
+@takes_names
 def split_cells(row: Column) -> Column:
     """The unquoted cells of one row; null if a quote stays open."""
 

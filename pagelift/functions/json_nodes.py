@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from pagelift.functions.binding import let
+from pagelift.functions.binding import let, takes_names
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -68,6 +68,7 @@ def node_at(parsed: Column, key: str) -> Column:
     return parsed[_marked_key(key)]
 
 
+@takes_names
 def kind_of(node: Column) -> Column:
     """``null``, ``string``, ``object``, ``array``, ``boolean``, ``integer`` or ``fraction``."""
     return (
@@ -96,6 +97,7 @@ def text_of(node: Column) -> Column:
     return F.when(node.startswith(" "), content_of(node)).otherwise(_tidy_escapes(_unmark(node), node))
 
 
+@takes_names
 def json_of(node: Column) -> Column:
     """A value as compact JSON, with strings quoted and null spelled out."""
     return (

@@ -4,42 +4,46 @@ Parsing is strict. Keys compare exactly, and a dot in a key means no nesting. If
 key keeps its first place and takes its last value.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pagelift.functions import json_nodes as nodes
-from pagelift.functions.binding import let
+from pagelift.functions.binding import let, takes_names
 
 
+@takes_names
 def is_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value. False for null."""
     return F.isnotnull(nodes.parse_value(text))
 
 
+@takes_names
 def compact(text: Column) -> Column:
     """The text on one line, without spacing or needless escapes; null if it is not JSON."""
     return F.get(F.transform(nodes.parse_value(nodes.mark(text)), nodes.json_of), 0)
 
 
+@takes_names
 def object_keys(text: Column) -> Column:
     """An object's distinct top-level keys in written order; null for any other text."""
     return F.array_distinct(F.map_keys(nodes.parse_object(text)))
 
 
+@takes_names
 def members(text: Column) -> Column:
     """An object as a map from key to node (see :mod:`json_nodes`); null for any other text."""
     marked = let(nodes.parse_object(nodes.mark(text)), lambda raw: _last_wins(F.map_keys(raw), F.map_values(raw)))
     return F.transform_keys(marked, lambda key, _: nodes.content_of(key))
 
 
+@takes_names
 def fields(text: Column) -> Column:
     """An object as a map from key to value text; null for any other text."""
     return F.transform_values(members(text), lambda _, node: nodes.text_of(node))
 
 
-def pick(text: Column, keys: Sequence[str]) -> Column:
+@takes_names
+def pick(text: Column, keys: tuple[str, ...]) -> Column:
     """The value texts under ``keys`` as an array; null unless the text is an object. Cheaper than :func:`fields`."""
     picked = let(
         nodes.parse_keys(nodes.mark(text), keys),
@@ -60,12 +64,14 @@ def object_json(entries: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
 
 
+@takes_names
 def content_digest(text: Column) -> Column:
     """A SHA-256 that two objects share exactly if there are no :func:`differences` between them."""
     filled = F.map_filter(fields(text), lambda _, value: F.isnotnull(value))
     return F.unhex(F.sha2(F.to_json(F.sort_array(F.map_entries(filled))), 256))
 
 
+@takes_names
 def differences(old: Column, new: Column) -> Column:
     """A map from each top-level key whose text differs to ``(old_text, new_text)``.
 

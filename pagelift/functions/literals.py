@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pagelift.functions import json_nodes as nodes
-from pagelift.functions.binding import let
+from pagelift.functions.binding import let, takes_names
 from pagelift.functions.json_text import compact, is_json
 from pagelift.functions.scalars import JSON_NUMBER
 
@@ -31,6 +31,7 @@ _SHORT_ESCAPES = {
 }
 
 
+@takes_names
 def literal_to_json(cell: Column) -> Column:
     """The cell as compact JSON with key order and number spelling kept; null unless it is one whole literal.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pagelift.functions import json_nodes as nodes
-from pagelift.functions.binding import let
+from pagelift.functions.binding import let, takes_names
 from pagelift.functions.json_text import compact, merged_members, object_json, object_keys
 
 DEFAULT_TAKE = 100
@@ -48,6 +48,7 @@ def first_take() -> Column:
     return F.expr(f"least(coalesce(take, {DEFAULT_TAKE}), max_records)")
 
 
+@takes_names
 def filter_problem() -> Column:
     """Why ``filter_json`` cannot be sent, or null if it can.
 
@@ -74,11 +75,13 @@ def request_members(skip: Column, take: Column) -> Column:
     return merged_members(F.expr("IF(pagination = 'body', default_body, NULL)"), paging, F.col("filter_json"))
 
 
+@takes_names
 def request_json(skip: Column, take: Column) -> Column:
     """:func:`request_members` as compact JSON with its top-level keys sorted."""
     return object_json(F.sort_array(F.map_entries(request_members(skip, take))))
 
 
+@takes_names
 def query_values(node: Column) -> Column:
     """What a query string sends for one parameter: an array's items, an object's keys, or the value itself."""
     keys = F.array_distinct(F.map_keys(nodes.parse_object(node)))

@@ -4,11 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pagelift.functions import json_nodes as nodes
-from pagelift.functions.binding import let
+from pagelift.functions.binding import let, takes_names
 
 BODY_START_LENGTH = 500
 
 
+@takes_names
 def unwrap(body: Column) -> Column:
     """A response's record list, as a struct of ``shape`` and ``items`` (nodes, see :mod:`json_nodes`).
 

@@ -9,6 +9,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pagelift.functions.binding import takes_names
+
 JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIMESTAMP = rf"\A({_DATE}T\d\d:\d\d:\d\d(?:\.\d{{1,6}})?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
@@ -34,6 +36,7 @@ def to_date(text: Column) -> Column:
     return _convert(text, _DATE, "date")
 
 
+@takes_names
 def to_utc(text: Column) -> Column:
     """A real time as ``YYYY-MM-DDTHH:MM:SS``, with up to six decimals and ``Z`` or an offset if wanted, in UTC."""
     wall_clock = F.regexp_extract(text, _TIMESTAMP, 1).try_cast("timestamp_ntz")

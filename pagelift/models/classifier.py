@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelift.storage import find_files, observed_checkpoint
+from pagelift.storage import checkpoint, find_files, observed
 
 # Tasks add up their gradients in no fixed order, which moves only the last bits of a chance.
 _DECIMALS = 6
@@ -22,7 +22,7 @@ def train(examples: DataFrame, inputs: Sequence[str], encoder: Transformer, pena
     fewer rows than there are examples. Without both labels, the model gives everything the share of true ones.
     """
     cells = examples.groupBy(*inputs, F.expr("double(label) AS label")).agg(F.expr("double(count(*)) AS weight"))
-    cells, labels = observed_checkpoint(cells, lowest=F.min("label"), highest=F.max("label"))
+    cells, labels = observed(checkpoint, cells, lowest=F.min("label"), highest=F.max("label"))
     if labels["lowest"] == labels["highest"]:
         return PipelineModel([SQLTransformer(statement=f"SELECT *, double({labels['highest'] or 0}) AS chance FROM __THIS__")])
     regression = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-5)
@@ -36,10 +36,15 @@ def predict(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     return scored.select(*rows.columns, F.round(chance, _DECIMALS).alias(name))
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Save the model as the next numbered version under ``path``. Earlier versions stay."""
+def save_model(spark: SparkSession, model: PipelineModel, path: str) -> PipelineModel:
+    """Save the model as the next numbered version under ``path``, and return it as saved. Earlier versions stay.
+
+    Score with the returned model: a fresh one drags its training summary, and with it the session, into every task.
+    """
     versions = [int(folder.rpartition("-")[2]) for folder in find_files(spark, path, "version-*")]
-    model.save(f"{path}/version-{max(versions, default=0) + 1:06d}")
+    folder = f"{path}/version-{max(versions, default=0) + 1:06d}"
+    model.save(folder)
+    return PipelineModel.load(folder)
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:

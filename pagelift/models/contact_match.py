@@ -50,7 +50,7 @@ def learn_contact_match(spark: SparkSession, data_dir: str, out_dir: str | None
     compared = checkpoint(compare_pairs(pairs, read_table(spark, data_dir, "landed_records")))
     is_training = F.expr(f"same_person IS NOT NULL AND pair_id % {HELD_OUT_EVERY} <> 0")
     model = train_contact_match(compared.where(is_training))
-    classifier.save_model(spark, model, f"{output_folder(spark, out_dir)}/model")
+    model = classifier.save_model(spark, model, f"{output_folder(spark, out_dir)}/model")
     return score_pairs(model, compared.where(~is_training)).select("pair_id", "same_person", "score")
 
 

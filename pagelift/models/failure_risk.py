@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagelift.functions.responses import has_failed
 from pagelift.models import classifier
-from pagelift.sources.tables import read_distinct
+from pagelift.sources.tables import read_page_log
 from pagelift.storage import output_folder
 
 # Only what is known before a request is sent. Texts are hashed as categories, so a new entity is scored too.
@@ -26,10 +26,10 @@ def learn_page_failure_risk(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: date = date(2026, 3, 10)
 ) -> DataFrame:
     """Train on the pages fetched before ``cut_off`` and save the ``model``. Returns the later pages with their ``risk``."""
-    pages = read_distinct(spark, data_dir, "api_pages").withColumn("has_failed", has_failed())
+    pages = read_page_log(spark, data_dir).withColumn("has_failed", has_failed())
     is_past = F.col("fetched_at").cast("date") < F.lit(str(cut_off)).cast("date")
     model = train_failure_risk(pages.where(is_past))
-    classifier.save_model(spark, model, f"{output_folder(spark, out_dir)}/model")
+    model = classifier.save_model(spark, model, f"{output_folder(spark, out_dir)}/model")
     return score_requests(model, pages.where(~is_past)).select("run_id", "page_no", "has_failed", "risk")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagelift.functions.responses import has_failed
 from pagelift.operators.joins import attach
-from pagelift.sources.tables import read_distinct
+from pagelift.sources.tables import read_page_log
 from pagelift.storage import checkpoint
 
 MIN_PAGES = 10
@@ -18,7 +18,7 @@ def learn_page_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     The fit follows from covariances, so all entities are solved by one aggregation. Coefficients and ``rmse_ms`` are
     null with fewer than ``MIN_PAGES`` good pages, or if their (take, skip) points lie on one straight line.
     """
-    timed = read_distinct(spark, data_dir, "api_pages").where(~has_failed() & F.isnotnull("elapsed_ms"))
+    timed = read_page_log(spark, data_dir).where(~has_failed() & F.isnotnull("elapsed_ms"))
     points = checkpoint(timed.selectExpr("entity", "take AS t", "skip AS s", "elapsed_ms AS y"))
     moments = points.groupBy("entity").agg(
         *(F.expr(f"avg({a}) AS mean_{a}") for a in "tsy"),

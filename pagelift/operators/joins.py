@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from pagelift.storage import observed_checkpoint
+from pagelift.storage import checkpoint, observed
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_GROUP_ROWS = 500_000
@@ -27,8 +27,8 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, **aggregates: Column) -> "Lookup":
         """Compute ``rows`` once, measuring them and any further ``aggregates`` in the same pass."""
-        saved, observed = observed_checkpoint(rows, size_bytes=F.sum(_row_bytes(rows)), **aggregates)
-        return cls(saved, observed["size_bytes"] or 0, observed)
+        saved, found = observed(checkpoint, rows, size_bytes=F.sum(_row_bytes(rows)), **aggregates)
+        return cls(saved, found["size_bytes"] or 0, found)
 
     def select(self, *columns: str) -> "Lookup":
         """Drop or rename columns (``"a AS b"``). The measured size stays an upper bound."""
@@ -40,7 +40,7 @@ class Lookup:
 
 
 def attach(rows: DataFrame, facts: DataFrame | Lookup, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``facts``, which has at most one row per key, onto ``rows``: inner, left, left_semi or left_anti.
+    """Join ``facts``, which has one row per key or very few, onto ``rows``: inner, left, left_semi or left_anti.
 
     Facts that measure small are broadcast. Otherwise both sides are shuffled, with each hot key of ``rows``
     salted in proportion to its size and only those keys' facts copied.
@@ -52,14 +52,14 @@ def attach(rows: DataFrame, facts: DataFrame | Lookup, keys: Sequence[str], how:
 
     hot = hot_groups(rows, keys, HOT_GROUP_ROWS)
     if hot is None:
-        return rows.join(lookup.rows.hint("merge"), keys, how)
+        return rows.join(lookup.rows, keys, how)
 
     salts = F.expr(f"coalesce(ceil(group_rows / {HOT_GROUP_ROWS}), 1)")
     # A salt that depends on the row alone sends it the same way when a lost task is run again.
     content = F.xxhash64(*(field.name for field in rows.schema if isinstance(field.dataType, AtomicType)))
     salted = with_group_rows(rows, keys, hot).withColumn("salt", F.pmod(content, salts))
     copied = with_group_rows(lookup.rows, keys, hot).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("group_rows").join(copied.drop("group_rows").hint("merge"), [*keys, "salt"], how).drop("salt")
+    return salted.drop("group_rows").join(copied.drop("group_rows"), [*keys, "salt"], how).drop("salt")
 
 
 def hot_groups(rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame | None:
@@ -69,8 +69,8 @@ def hot_groups(rows: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame
     """
     sizes = rows.groupBy(F.xxhash64(*keys).alias("group_hash")).agg(F.count("*").alias("group_rows"))
     largest = sizes.where(f"group_rows > {min_rows}").orderBy(F.desc("group_rows")).limit(MAX_HOT_GROUPS)
-    saved, observed = observed_checkpoint(largest, groups=F.count("*"))
-    return saved if observed["groups"] else None
+    saved, found = observed(checkpoint, largest, groups=F.count("*"))
+    return saved if found["groups"] else None
 
 
 def with_group_rows(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:

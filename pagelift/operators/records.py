@@ -29,19 +29,19 @@ def identify(rows: DataFrame, **keys: str) -> DataFrame:
     ``record_id`` is the text of ``id`` unless empty, so 7 and "7" are one id. ``updated_at`` is ``lastUpdate``
     in UTC. All but ``is_record`` are null for a text that is no JSON object.
     """
-    picked = json_text.pick(F.col("record"), [ID_KEY, UPDATE_KEY, *keys.values()])
-    columns = {
-        "is_record": F.isnotnull("picked"),
-        "record_id": F.expr("nullif(picked[0], '')"),
-        "updated_at": to_utc(F.expr("picked[1]")),
-        **{name: F.expr(f"picked[{index}]") for index, name in enumerate(keys, start=2)},
-    }
-    return rows.withColumn("picked", once(picked)).withColumns(columns).drop("picked")
+    picked = rows.withColumn("picked", once(json_text.pick("record", (ID_KEY, UPDATE_KEY, *keys.values()))))
+    return picked.selectExpr(
+        "* EXCEPT (picked)",
+        "picked IS NOT NULL AS is_record",
+        "nullif(picked[0], '') AS record_id",
+        "picked[1] AS updated_at",
+        *(f"picked[{index}] AS {name}" for index, name in enumerate(keys, start=2)),
+    ).withColumn("updated_at", to_utc("updated_at"))
 
 
 def with_keys(rows: DataFrame) -> DataFrame:
     """Add ``keys``, the record's distinct top-level keys in written order; null for a text that is no object."""
-    return rows.withColumn("keys", once(json_text.object_keys(F.col("record"))))
+    return rows.withColumn("keys", once(json_text.object_keys("record")))
 
 
 def explode_members(rows: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def explode_members(rows: DataFrame) -> DataFrame:
     An empty object gives one row with a null key. ``opens_record`` is true on exactly one row per object, so
     that records can be counted in the same pass as their keys.
     """
-    objects = rows.withColumn("members", once(json_text.members(F.col("record")))).where("members IS NOT NULL")
+    objects = rows.withColumn("members", once(json_text.members("record"))).where("members IS NOT NULL")
     exploded = objects.select(*rows.columns, F.posexplode_outer("members").alias("place", "key_name", "node"))
     return exploded.withColumn("opens_record", F.expr("coalesce(place, 0) = 0")).drop("place", "record")
 
@@ -60,7 +60,7 @@ def align(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
     ``other_keys`` counts the keys that got no column. Texts that are no object are dropped.
     """
-    objects = rows.withColumn("texts", once(json_text.fields(F.col("record")))).where("texts IS NOT NULL")
+    objects = rows.withColumn("texts", once(json_text.fields("record"))).where("texts IS NOT NULL")
     wanted = F.array(*map(F.lit, columns.values()))
     return objects.select(
         *(name for name in rows.columns if name != "record"),
@@ -76,7 +76,7 @@ def convert(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     element that is no record, and null for a clean row.
     """
     texts = [F.expr(f"picked[{index}]") for index in range(len(fields))]
-    typed = rows.withColumn("picked", once(json_text.pick(F.col("record"), [field.key for field in fields])))
+    typed = rows.withColumn("picked", once(json_text.pick("record", tuple(field.key for field in fields))))
     typed = typed.withColumns({field.column: CONVERTERS[field.sql_type](text) for field, text in zip(fields, texts)})
     problem = F.when(F.isnull("picked"), "not_object")
     for field, text in zip(fields, texts):

@@ -10,83 +10,99 @@ A *walk* goes through a collection's pages from the first upward and keeps their
 Only ``cap`` and ``short`` are *finished*. Whatever lies behind the end, failures included, has no effect.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelift.errors import ApiError
 from pagelift.functions import json_nodes as nodes
-from pagelift.functions.binding import once
+from pagelift.functions.binding import once, takes_names
+from pagelift.functions.json_text import is_json
 from pagelift.functions.responses import body_start, failure_kind, has_failed, unwrap
+from pagelift.operators.joins import attach
 from pagelift.operators.ordering import OrderedGroups
-from pagelift.storage import checkpoint
+from pagelift.storage import checkpoint, observed
 
 PAGES_PER_BLOCK = 4096
 FINISHED = "ending IN ('cap', 'short')"
 PAGE_FACTS = ("page_no", "take", "failed", "list_length", "leading_objects")
 
+_IS_FULL = "list_length >= greatest(take, 1)"
+
 
 def with_list(pages: DataFrame) -> DataFrame:
-    """Add the ``shape`` and ``items`` of each page's body, parsed once."""
-    return pages.select("*", once(unwrap(F.col("body"))).alias("list")).select(*pages.columns, "list.*")
+    """Add the ``shape`` and ``items`` of each page's body, parsed once, and ``is_json`` if the pages lack it."""
+    listed = pages.select("*", once(unwrap("body")).alias("list")).selectExpr("* EXCEPT (list)", "list.*")
+    if "is_json" in pages.columns:
+        return listed
+    return listed.withColumn("is_json", F.when(F.expr("shape = 'none'"), is_json("body")).otherwise(True))
 
 
-def measure_lists(listed: DataFrame) -> DataFrame:
-    """Add what a walk needs to the result of :func:`with_list`.
+def measure(pages: DataFrame, *columns: str) -> DataFrame:
+    """What a walk needs to know of each page, beside the given ``columns``; so bodies need not travel with it.
 
     ``list_length`` is 0 for a failed page, and ``leading_objects`` counts the elements before the first non-object.
     """
-    objects = F.array_append(F.transform("items", nodes.is_object), False)
-    return listed.withColumns(
-        {
-            "failed": has_failed(),
-            "list_length": F.when(has_failed(), 0).otherwise(F.size("items")),
-            "leading_objects": F.array_position(objects, False) - 1,
-        }
-    )
+    facts = {
+        "failed": has_failed(),
+        "list_length": F.when(has_failed(), 0).otherwise(F.size("items")),
+        "leading_objects": _leading_objects("items"),
+    }
+    return with_list(pages).withColumns(facts).selectExpr(*PAGE_FACTS, *columns)
 
 
-def page_facts(pages: DataFrame, keys: Sequence[str], *carry: str | Column) -> DataFrame:
-    """One narrow row per distinct page, so that finding the end of the data moves no bodies."""
-    facts = measure_lists(with_list(pages)).select(*keys, *PAGE_FACTS, *carry)
-    return checkpoint(facts.dropDuplicates([*keys, "page_no"]))
+def in_page_order(
+    pages: DataFrame, keys: Sequence[str], save: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple[DataFrame, OrderedGroups]:
+    """The distinct pages, computed once by ``save``, and their order within ``keys``.
 
-
-def in_page_order(pages: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, OrderedGroups]:
-    """The pages with a ``page_block`` column, and their order by page number within ``keys``."""
-    blocked = pages.withColumn("page_block", F.expr(f"page_no DIV {PAGES_PER_BLOCK}"))
+    If any group turns out longer than ``PAGES_PER_BLOCK``, the order goes by blocks of that many pages.
+    """
+    saved, found = observed(save, pages.dropDuplicates([*keys, "page_no"]), last_page=F.max("page_no"))
+    if (found["last_page"] or 0) < PAGES_PER_BLOCK:
+        return saved, OrderedGroups(keys, ["page_no"], None)
+    blocked = saved.withColumn("page_block", F.expr(f"page_no DIV {PAGES_PER_BLOCK}"))
     return blocked, OrderedGroups(keys, ["page_no"], "page_block")
 
 
-def walk(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Walk each group's distinct pages.
+def walk(
+    facts: DataFrame,
+    keys: Sequence[str],
+    settings: DataFrame | None = None,
+    save: Callable[[DataFrame], DataFrame] = checkpoint,
+) -> DataFrame:
+    """Walk each group's pages, given as the result of :func:`measure`.
 
-    Three columns are used if present: ``max_records`` (null for no cap), and ``start_page`` and ``start_seq``
-    for a walk that goes on from an earlier one. Every page comes back, with
+    Three columns are used if the pages have them, or ``settings`` does, which has a row per group to walk:
+    ``max_records`` (null for no cap), and ``start_page`` and ``start_seq`` for a walk that goes on from an earlier
+    one. Every distinct page comes back, with
 
     * ``is_read``: whether the walk gets to it,
     * ``first_seq``: the number of elements before it,
     * ``kept``: how many of its elements the walk keeps, and
     * ``ending``: how the walk ends here, else null.
     """
-    absent = {"max_records": F.lit(None).cast("bigint"), "start_page": F.lit(0), "start_seq": F.lit(0)}
-    pages, groups = in_page_order(facts.withColumns({n: v for n, v in absent.items() if n not in facts.columns}), keys)
-    is_full = "list_length >= greatest(take, 1)"
-    summed = groups.with_sums_before(pages, full_before=F.expr(f"int({is_full})"), seen_before=F.col("list_length"))
-    return (
-        summed.withColumn("first_seq", F.expr("start_seq + seen_before"))
-        .withColumn("is_read", F.expr("page_no = start_page + full_before AND coalesce(first_seq < max_records, true)"))
-        .selectExpr(
-            "*",
-            "IF(is_read, int(least(list_length, max_records - first_seq)), 0) AS kept",
-            f"""CASE WHEN max_records <= start_seq THEN 'cap'
-                     WHEN NOT is_read THEN NULL
-                     WHEN failed THEN 'failed'
-                     WHEN NOT {is_full} THEN 'short'
-                     WHEN first_seq + list_length >= max_records THEN 'cap' END AS ending""",
-        )
-        .drop("page_block", "full_before", "seen_before")
+    pages, order = in_page_order(facts, keys, save)
+    if settings is not None:
+        pages = attach(pages, settings, keys)
+    defaults = {"max_records": "bigint(NULL)", "start_page": "0L", "start_seq": "0L"}
+    pages = pages.selectExpr("*", *(f"{value} AS {name}" for name, value in defaults.items() if name not in pages.columns))
+    summed = order.with_sums_before(
+        pages.where("page_no >= start_page"), full_before=F.expr(f"int({_IS_FULL})"), seen_before=F.expr("list_length")
+    )
+    return summed.selectExpr(
+        "* EXCEPT (full_before, seen_before)",
+        "start_seq + seen_before AS first_seq",
+        "page_no = start_page + full_before AND coalesce(start_seq + seen_before < max_records, true) AS is_read",
+    ).selectExpr(
+        "*",
+        "IF(is_read, int(least(list_length, max_records - first_seq)), 0) AS kept",
+        f"""CASE WHEN max_records <= start_seq THEN 'cap'
+                 WHEN NOT is_read THEN NULL
+                 WHEN failed THEN 'failed'
+                 WHEN NOT {_IS_FULL} THEN 'short'
+                 WHEN first_seq + list_length >= max_records THEN 'cap' END AS ending""",
     )
 
 
@@ -98,7 +114,7 @@ def outcomes(walked: DataFrame, keys: Sequence[str], **aggregates: Column) -> Da
     """
     return walked.groupBy(*keys).agg(
         F.expr("coalesce(max(ending), 'missing') AS ending"),
-        F.expr("max(start_page) + count_if(is_read AND list_length >= greatest(take, 1)) AS stop_page"),
+        F.expr(f"max(start_page) + count_if(is_read AND {_IS_FULL}) AS stop_page"),
         F.expr("max(start_seq) + sum(kept) AS elements_kept"),
         F.expr("bool_and(kept <= leading_objects) AS is_tabular"),
         *(value.alias(name) for name, value in aggregates.items()),
@@ -134,13 +150,18 @@ def raise_if_failed(walked: DataFrame, pages: DataFrame, keys: Sequence[str]) ->
 
 def flatten(pages: DataFrame, limit: str | None = None) -> DataFrame:
     """One row per list element, with its ``pos`` and its JSON as ``record``; at most column ``limit`` per page."""
-    items = unwrap(F.col("body"))["items"]
+    items = unwrap("body")["items"]
     if limit:
         items = F.slice(items, 1, F.col(limit))
     elements = pages.select("*", F.posexplode(items).alias("pos", "node"))
-    return elements.withColumn("record", nodes.json_of(F.col("node"))).drop("node", "body")
+    return elements.withColumn("record", nodes.json_of("node")).drop("node", "body")
 
 
 def kept_elements(walked: DataFrame) -> DataFrame:
     """The elements that a walk keeps, numbered from 0 as ``seq_no``. The pages need their ``body``."""
     return flatten(walked.where("kept > 0"), "kept").withColumn("seq_no", F.expr("first_seq + pos"))
+
+
+@takes_names
+def _leading_objects(items: Column) -> Column:
+    return F.array_position(F.array_append(F.transform(items, nodes.is_object), False), False) - 1

@@ -28,7 +28,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     sides = seen.groupBy(*RECORD, "old_run_id", "new_run_id").agg(
         *(F.expr(f"max_by(record, IF(run_id = {s}_run_id, struct(page_no, pos), NULL)) AS {s}") for s in ("old", "new"))
     )
-    changed_keys = F.when(F.expr("old IS NOT NULL AND new IS NOT NULL"), F.size(differences(F.col("old"), F.col("new"))))
+    changed_keys = F.when(F.expr("old IS NOT NULL AND new IS NOT NULL"), F.size(differences("old", "new")))
     return (
         sides.withColumn("changed_keys", once(changed_keys))
         .where("changed_keys IS DISTINCT FROM 0")
@@ -49,7 +49,7 @@ def record_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     seen, order = in_fetch_order(read_table(spark, data_dir, "landed_records"))
     compared = order.with_last_before(seen, "previous", F.col("record"))
-    starts = F.isnull("previous") | (F.size(differences(F.col("previous"), F.col("record"))) > 0)
+    starts = F.isnull("previous") | (F.size(differences("previous", "record")) > 0)
     numbered = order.with_sums_before(compared.withColumn("starts", once(starts)), versions_before=F.expr("int(starts)"))
     # A sighting that starts a version also tells the version before it when that one ended.
     roles = numbered.selectExpr("*", "explode(IF(starts AND versions_before > 0, array(true, false), array(true))) AS is_own")
@@ -66,5 +66,5 @@ def field_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed: one row per top-level key whose text differs from the record's sighting before."""
     seen, order = in_fetch_order(read_table(spark, data_dir, "landed_records"))
     compared = order.with_last_before(seen, "previous", F.col("record")).where("previous <> record")
-    changes = compared.select("*", F.explode(differences(F.col("previous"), F.col("record"))).alias("key_name", "texts"))
+    changes = compared.select("*", F.explode(differences("previous", "record")).alias("key_name", "texts"))
     return changes.selectExpr(*POSITION, "key_name", *RECORD, "fetched_at AS seen_at", "texts.*")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pagelift.functions import json_text
 from pagelift.functions.responses import has_failed
 from pagelift.operators.sightings import sightings
-from pagelift.sources.tables import read_distinct, read_table
+from pagelift.sources.tables import read_distinct, read_page_log, read_table
 
 # 2**14 registers give a standard error of 0.8%.
 _LOG_REGISTERS = 14
@@ -54,7 +54,7 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail response times of good pages per entity and page size, to choose timeouts by."""
-    timed = read_distinct(spark, data_dir, "api_pages").where(~has_failed() & F.isnotnull("elapsed_ms"))
+    timed = read_page_log(spark, data_dir).where(~has_failed() & F.isnotnull("elapsed_ms"))
     groups = timed.groupBy("entity", "take").agg(
         F.count("*").alias("pages"), F.percentile_approx("elapsed_ms", [0.5, 0.95, 0.99], _RANK_ACCURACY).alias("ms")
     )
@@ -62,7 +62,7 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _filled_values(landed: DataFrame) -> DataFrame:
-    values = landed.select("entity", F.explode(json_text.fields(F.col("record"))).alias("key_name", "value_text"))
+    values = landed.select("entity", F.explode(json_text.fields("record")).alias("key_name", "value_text"))
     return values.where("value_text IS NOT NULL")
 
 

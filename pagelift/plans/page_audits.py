@@ -9,8 +9,7 @@ from pagelift.functions.responses import has_failed, unwrap
 from pagelift.operators import walk
 from pagelift.operators.records import ID_KEY
 from pagelift.plans.pages import RUN
-from pagelift.sources.tables import read_table
-from pagelift.storage import checkpoint
+from pagelift.sources.tables import read_page_log, read_table
 
 
 def page_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +18,7 @@ def page_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Every page belongs to the stretch that starts behind the last good page before it, so absent pages are counted
     by subtraction and never listed.
     """
-    pages = read_table(spark, data_dir, "api_pages").select("run_id", "page_no", has_failed().alias("failed")).distinct()
+    pages = read_page_log(spark, data_dir).select("run_id", "page_no", has_failed().alias("failed"))
     pages, order = walk.in_page_order(pages, RUN)
     marked = order.with_last_before(pages, "last_good", F.expr("IF(failed, NULL, page_no)"))
     stretches = marked.groupBy("run_id", F.expr("coalesce(last_good + 1, 0) AS first_page")).agg(
@@ -36,7 +35,7 @@ def silent_truncation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``reason`` is ``unknown_shape`` if the last response has no list at all, or ``later_records`` if good pages
     behind it still hold elements, as happens when the server's page limit is below ``take``.
     """
-    facts = walk.page_facts(read_table(spark, data_dir, "api_pages"), RUN, F.expr("shape = 'none' AS has_no_list"))
+    facts = walk.measure(read_table(spark, data_dir, "api_pages"), *RUN, "shape = 'none' AS has_no_list")
     endings = walk.outcomes(
         walk.walk(facts, RUN),
         RUN,
@@ -57,7 +56,7 @@ def stuck_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of consecutive pages that list the same ids in the same order, because the offset had no effect."""
     pages = read_table(spark, data_dir, "api_pages").where(~has_failed())
     ids = F.transform(
-        unwrap(F.col("body"))["items"],
+        unwrap("body")["items"],
         lambda item: let(nodes.node_at(nodes.parse_keys(item, [ID_KEY]), ID_KEY), nodes.text_of),
     )
     listed = pages.select("run_id", "page_no", once(ids).alias("ids")).where("exists(ids, id -> id <> '')")
@@ -67,7 +66,7 @@ def stuck_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "size(ids) AS list_length",
         "unhex(sha2(to_json(transform(ids, id -> coalesce(id, ''))), 256)) AS digest",
     )
-    digests, order = walk.in_page_order(checkpoint(digests.distinct()), ["run_id", "digest"])
+    digests, order = walk.in_page_order(digests, ["run_id", "digest"])
     # Along consecutive pages, the page number and the count of like pages rise together.
     stretches = (
         order.with_sums_before(digests, like_pages=F.lit(1))

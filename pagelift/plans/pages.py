@@ -15,8 +15,7 @@ RUN = ("run_id",)
 
 def walk_runs(pages: DataFrame, runs: DataFrame, *carry: str) -> DataFrame:
     """Walk the pages of the given runs, each under its own ``max_records``. Bodies are left behind."""
-    facts = walk.page_facts(pages, RUN, *carry)
-    return walk.walk(attach(facts, runs.select("run_id", "max_records"), RUN), RUN)
+    return walk.walk(walk.measure(pages, *RUN, *carry), RUN, runs.select("run_id", "max_records"))
 
 
 def envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def page_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_of_data_cut(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each run's data ends if caps are ignored, and how many pages and failures lie uselessly behind that."""
-    walked = walk.walk(walk.page_facts(read_table(spark, data_dir, "api_pages"), RUN), RUN)
+    walked = walk.walk(walk.measure(read_table(spark, data_dir, "api_pages"), *RUN), RUN)
     cuts = walk.outcomes(
         walked,
         RUN,
@@ -55,7 +54,7 @@ def record_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly the first ``max_records`` elements of each capped run, however uneven or over-full its pages are."""
     caps = read_table(spark, data_dir, "export_runs").where("max_records > 0").select("run_id", "max_records")
     pages = attach(read_table(spark, data_dir, "api_pages"), caps, RUN)
-    walked = walk.walk(walk.page_facts(pages, RUN, "max_records"), RUN)
+    walked = walk.walk(walk.measure(pages, *RUN, "max_records"), RUN)
     elements = walk.kept_elements(walk.with_bodies(walked, pages, RUN))
     return identify(elements).select("run_id", "seq_no", "page_no", "pos", "record_id")
 

@@ -48,8 +48,7 @@ def request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     members = requests.request_members(F.lit(0), F.col("first_take"))
     parameters = runs.select("run_id", "method", "path", F.explode(members).alias("param_name", "node"))
-    node = F.col("node")
-    values = F.when(F.col("method") == "GET", requests.query_values(node)).otherwise(F.array(nodes.json_of(node)))
+    values = F.when(F.col("method") == "GET", requests.query_values("node")).otherwise(F.array(nodes.json_of("node")))
     return parameters.select("*", F.posexplode(values).alias("item_no", "param_value")).selectExpr(
         "run_id", "param_name", "item_no", "method", "path AS endpoint", "param_value"
     )

@@ -87,7 +87,7 @@ def nested_path_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _count_kinds(landed: DataFrame, groups: Sequence[str], **maxima: Column) -> DataFrame:
     """Per group and key: the records where it is ``present`` and ``absent``, a count per kind, and ``maxima``."""
-    members = explode_members(landed).withColumn("kind", nodes.kind_of(F.col("node")))
+    members = explode_members(landed).withColumn("kind", nodes.kind_of("node"))
     keys = members.groupBy(*groups, "key_name").agg(
         F.expr("count(*) AS present"),
         F.expr("count_if(opens_record) AS opened"),

@@ -16,7 +16,7 @@ from pagelift.storage import checkpoint, stage
 def offset_drift_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that one run delivered more than once because the collection shifted, and whether the copies differ."""
     seen = sightings(read_table(spark, data_dir, "landed_records"))
-    digests = seen.select(*RECORD, *POSITION, json_text.content_digest(F.col("record")).alias("digest"))
+    digests = seen.select(*RECORD, *POSITION, json_text.content_digest("record").alias("digest"))
     repeats = (
         digests.distinct()
         .groupBy("run_id", *RECORD)
@@ -62,7 +62,7 @@ def snapshot_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For runs that asked for changes since a date: how many records the server sent from before it."""
-    since = to_date(json_text.pick(F.col("filter_json"), [UPDATE_KEY])[0])
+    since = to_date(json_text.pick("filter_json", (UPDATE_KEY,))[0])
     runs = read_table(spark, data_dir, "export_runs").select("run_id", since.alias("since_date"))
     landed = attach(read_table(spark, data_dir, "landed_records"), runs.where("since_date IS NOT NULL"), ["run_id"])
     records = identify(landed).where("is_record").select(*POSITION, "since_date", "updated_at").distinct()

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from pagelift.functions.binding import once
 from pagelift.functions.json_text import is_json
+from pagelift.operators.contents import data_rows, explode_cells
 from pagelift.operators.headers import key_appearances, with_ordinals
 from pagelift.operators.joins import Lookup, attach
 from pagelift.operators.records import align, identify, with_keys
 from pagelift.operators.sightings import POSITION
 from pagelift.sinks.exports import ExportFolder, folder_name
 from pagelift.sinks.tables import publish
-from pagelift.sources.files import explode_cells, read_csv_rows, read_lines
+from pagelift.sources.files import read_csv_texts, read_lines
 from pagelift.sources.tables import read_distinct, read_table
 from pagelift.storage import output_folder, stage
 
@@ -44,7 +45,7 @@ def records_to_jsonl(
 ) -> DataFrame:
     """Write all landed JSON as one ordered JSONL export per entity. Returns what each line holds when read back."""
     out = output_folder(spark, out_dir)
-    landed = read_distinct(spark, data_dir, "landed_records").withColumn("fits", once(is_json(F.col("record"))))
+    landed = read_distinct(spark, data_dir, "landed_records").withColumn("fits", once(is_json("record")))
     names = _export_by_entity(landed, out, "jsonl", single_file)
     lines = attach(read_lines(spark, f"{out}/exports", "name string"), names, ["name"])
     return with_keys(identify(lines.withColumnRenamed("line", "record"), note="note")).selectExpr(
@@ -59,7 +60,7 @@ def records_to_csv(
     out = output_folder(spark, out_dir)
     landed = with_keys(read_distinct(spark, data_dir, "landed_records")).withColumn("fits", F.isnotnull("keys"))
     names = _export_by_entity(landed, out, "csv", single_file)
-    cells = explode_cells(read_csv_rows(spark, f"{out}/exports", "name string"), ["name"])
+    cells = explode_cells(data_rows(read_csv_texts(spark, f"{out}/exports", "name string")), ["name"])
     columns = cells.groupBy("name", "col_no", "column_name").agg(
         F.expr("count(*) AS row_count"),
         F.expr("count_if(cell <> '') AS filled_cells"),
@@ -75,11 +76,11 @@ def _export_by_entity(landed: DataFrame, out: str, out_format: str, single_file:
 
     Returns the ``name`` of each entity's export.
     """
-    name = folder_name(F.concat("entity", F.lit(f".{out_format}")))
     checked = stage(landed)
-    names = Lookup.of(checked.select("entity").distinct().withColumn("name", name))
     publish(checked.where("NOT fits").drop("fits", "keys"), f"{out}/set_aside")
-    folder = ExportFolder(f"{out}/exports", ["name"], POSITION, single_file)
-    written = folder.write(attach(checked.where("fits"), names, ["entity"]), names.rows, out_format)
-    publish(attach(written, names, ["name"]), f"{out}/report")
-    return names
+    destination = {"name": folder_name(F.concat("entity", F.lit(f".{out_format}"))), "out_format": F.lit(out_format)}
+    exports = Lookup.of(checked.groupBy("entity").agg(F.count_if("fits").alias("record_count")).withColumns(destination))
+    elements = attach(checked.where("fits"), exports, ["entity"])
+    ExportFolder(f"{out}/exports", ["name"], POSITION, single_file).write(elements, exports.rows)
+    publish(exports.rows, f"{out}/report")
+    return exports.select("entity", "name")

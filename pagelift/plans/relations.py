@@ -28,14 +28,14 @@ def invoice_lines_table(spark: SparkSession, data_dir: str, out_dir: str | None
     """Split invoices into the parent table ``invoices`` and the child table ``invoice_lines``, which is returned."""
     out = output_folder(spark, out_dir)
     current = current_versions(_landed(spark, data_dir, "invoices"), "record")
-    members = once(json_text.members(F.col("record"))).alias("members")
+    members = once(json_text.members("record")).alias("members")
     with cached(current.select("account_id", F.col("record_id").alias("invoice_id"), members)) as invoices:
         without_lines = json_text.object_json(F.expr("filter(map_entries(members), entry -> entry.key <> 'lines')"))
         publish(invoices.select("account_id", "invoice_id", without_lines.alias("record")), f"{out}/invoices")
 
         items = F.posexplode(nodes.parse_array(F.expr("members['lines']"))).alias("line_no", "node")
         objects = invoices.select("account_id", "invoice_id", items).where(nodes.is_object(F.col("node")))
-        lines = convert(objects.withColumn("record", nodes.json_of(F.col("node"))), LINE_FIELDS)
+        lines = convert(objects.withColumn("record", nodes.json_of("node")), LINE_FIELDS)
         return publish(lines.drop("node", "record", "problem"), f"{out}/invoice_lines")
 
 
@@ -75,13 +75,14 @@ def contact_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = No
         F.expr(f"ceil(sum(octet_length(record)) / {BUNDLE_LINE_BYTES}) AS parts"),
         F.expr("bool_or(entity = 'contacts') AS is_contact"),
     )
-    contacts = Lookup.of(tallies.where("is_contact").drop("is_contact"))
+    contacts = Lookup.of(tallies.where("is_contact").drop("is_contact"), lines=F.sum("parts"))
 
     placed = attach(members, contacts.select(*_CONTACT, "parts"), _CONTACT, "left")
     publish(placed.where("parts IS NULL").select(*RECORD, "record"), f"{out}/unowned")
-    name = F.lit("contact_bundles.jsonl").alias("name")
-    folder = ExportFolder(f"{out}/exports", ["name"], [*_CONTACT, "part"])
-    folder.write_jsonl(_bundle_lines(placed.where("parts IS NOT NULL")).select("*", name), spark.range(1).select(name))
+    destination = {"name": F.lit("contact_bundles.jsonl"), "out_format": F.lit("jsonl")}
+    export = spark.range(1).withColumns({**destination, "record_count": F.lit(contacts.observed["lines"] or 0)})
+    with cached(_bundle_lines(placed.where("parts IS NOT NULL")).withColumns(destination)) as lines:
+        ExportFolder(f"{out}/exports", ["name"], [*_CONTACT, "part"]).write(lines, export)
     return contacts.rows.drop("parts")
 
 

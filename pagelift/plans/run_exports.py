@@ -24,7 +24,7 @@ def export_requested_runs(spark: SparkSession, data_dir: str, out_dir: str | Non
     """
     out = output_folder(spark, out_dir)
     pages, walked, runs = _judge_runs(spark, data_dir)
-    folder = ExportFolder(f"{out}/exports", ["name", "run_id"], ["seq_no"])
+    folder = ExportFolder(f"{out}/exports", ["name", "run_id"])
     written = _write_runs(folder, runs.where("outcome = 'exported'"), walked, pages)
     report = (
         runs.rows.select("run_id", "out_format", "output_name", "outcome")
@@ -47,11 +47,11 @@ def export_replace_previous(spark: SparkSession, data_dir: str, out_dir: str | N
         runs.rows.groupBy("account_id", "output_name", "name").agg(
             F.expr("count(*) AS runs"),
             F.expr("count_if(outcome = 'exported') AS successes"),
-            F.expr(f"max_by(struct(run_id, out_format), IF(outcome = 'exported', {run_order}, NULL)) AS kept"),
+            F.expr(f"max_by(struct(run_id, out_format, record_count), IF(outcome = 'exported', {run_order}, NULL)) AS kept"),
             F.expr(f"max_by(outcome, {run_order}) <> 'exported' AS is_stale"),
         )
     )
-    folder = ExportFolder(f"{output_folder(spark, out_dir)}/exports", ["name", "account_id"], ["seq_no"])
+    folder = ExportFolder(f"{output_folder(spark, out_dir)}/exports", ["name", "account_id"])
     winners = destinations.where("successes > 0").select("name", "account_id", "kept.*")
     written = _write_runs(folder, winners, walked, pages)
     return destinations.rows.join(written, ["name", "account_id"], "left").selectExpr(
@@ -72,13 +72,11 @@ def export_resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str |
     unfinished = endings.rows.where(f"NOT ({walk.FINISHED})").selectExpr("run_id", "ending", "stop_page AS resume_page")
     publish(unfinished, f"{out}/unfinished")
 
-    finished = endings.where(walk.FINISHED).select("run_id")
-    kept_pages = attach(walked.where("kept > 0"), finished, RUN, "left_semi")
-    elements = walk.kept_elements(walk.with_bodies(kept_pages, responses, RUN))
-    ExportFolder(f"{out}/exports", RUN, ["seq_no"]).write_jsonl(elements, finished.rows)
+    finished = endings.where(walk.FINISHED).select("run_id", "'jsonl' AS out_format", "elements_kept AS record_count")
+    _write_runs(ExportFolder(f"{out}/exports", RUN), finished, walked, responses)
 
     lines = read_lines(spark, f"{out}/exports", "run_id bigint").withColumnRenamed("line", "record")
-    origins = kept_pages.selectExpr(
+    origins = attach(walked.where("kept > 0"), finished, RUN).selectExpr(
         "run_id", "explode(sequence(first_seq, first_seq + kept - 1)) AS line_no", "page_no", "attempt"
     )
     records = identify(lines.join(origins.hint("merge"), ["run_id", "line_no"]), note="note")
@@ -101,19 +99,13 @@ def _judge_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
         .withColumns({"outcome": outcome, "name": folder_name(F.col("output_name"))})
     )
     columns = ("run_id", "account_id", "started_at", "out_format", "output_name", "name", "outcome")
-    return pages, walked, Lookup.of(judged.select(*columns))
+    return pages, walked, Lookup.of(judged.selectExpr(*columns, "elements_kept AS record_count"))
 
 
 def _write_runs(folder: ExportFolder, runs: Lookup, walked: DataFrame, pages: DataFrame) -> DataFrame:
     """Write the kept elements of ``runs``, each in its ``out_format``, and return the counts by export."""
-
-    def write(out_format: str) -> DataFrame:
-        chosen = runs.where(F.col("out_format") == out_format)
-        bodies = attach(pages, chosen.select("run_id"), RUN, "left_semi")
-        elements = walk.kept_elements(walk.with_bodies(attach(walked, chosen, RUN), bodies, RUN))
-        return folder.write(elements, chosen.rows, out_format)
-
-    return write("jsonl").unionByName(write("csv"))
+    elements = walk.kept_elements(walk.with_bodies(attach(walked, runs, RUN), pages, RUN))
+    return folder.write(elements, runs.rows).drop("out_format")
 
 
 def _first_good_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,23 +5,18 @@ from pyspark.sql import functions as F
 
 from pagelift.functions.times import MINUTE_MICROS, micros, period
 from pagelift.operators.joins import attach
-from pagelift.operators.walk import measure_lists, with_list
-from pagelift.sources.tables import read_distinct, read_table
+from pagelift.operators.walk import measure
+from pagelift.sources.tables import read_page_log, read_table
 from pagelift.storage import checkpoint
 
 
 def endpoint_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, failures by cause, volume and response time per entity and UTC day."""
-    pages = measure_lists(with_list(read_table(spark, data_dir, "api_pages"))).selectExpr(
-        "run_id",
-        "page_no",
-        "entity",
+    pages = measure(
+        read_table(spark, data_dir, "api_pages"),
+        *("run_id", "entity", "status", "is_json", "elapsed_ms"),
         "date(fetched_at) AS fetch_date",
-        "status",
-        "is_json",
-        "list_length",
         "coalesce(octet_length(body), 0) AS body_bytes",
-        "elapsed_ms",
     )
     return (
         pages.distinct()
@@ -45,9 +40,10 @@ def outage_episodes(spark: SparkSession, data_dir: str, gap_minutes: int = 10) -
 
     Failures within one period of that length always belong together, so only one row per period is put in order.
     """
-    pages = read_table(spark, data_dir, "api_pages").where("status IS NULL OR status >= 500")
-    failures = pages.select("run_id", "page_no", "account_id", "entity", "fetched_at").distinct()
-    failures = checkpoint(failures.withColumn("period", period("fetched_at", gap_minutes)))
+    failures = read_page_log(spark, data_dir).where("status IS NULL OR status >= 500")
+    failures = checkpoint(
+        failures.select("run_id", "account_id", "entity", "fetched_at", period("fetched_at", gap_minutes).alias("period"))
+    )
 
     periods = failures.groupBy("entity", "period").agg(
         F.min(micros("fetched_at")).alias("first"), F.max(micros("fetched_at")).alias("last")
@@ -78,7 +74,7 @@ def peak_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     offset, plus the next minute's before the same offset. So each minute is a running sum of its own, and no task
     sees more than two minutes of an account.
     """
-    requests = read_distinct(spark, data_dir, "api_pages").withColumn("at", micros("fetched_at"))
+    requests = read_page_log(spark, data_dir).withColumn("at", micros("fetched_at"))
     sides = requests.selectExpr(
         "account_id",
         "fetched_at",

@@ -8,10 +8,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pagelift.functions.requests import DEFAULT_FORMAT, DEFAULT_TAKE, FORMATS
-from pagelift.operators.walk import kept_elements, page_facts, raise_if_failed, walk, with_bodies
+from pagelift.operators.walk import kept_elements, measure, raise_if_failed, walk, with_bodies
 from pagelift.sinks.exports import ExportFolder, folder_name
 from pagelift.sources.paged_json import read_pages
-from pagelift.storage import checkpoint, stage
+from pagelift.storage import checkpoint, observed, stage
+
+_KEYS = ("entity",)
 
 
 def export_entity(
@@ -37,11 +39,18 @@ def export_entity(
         raise ValueError(f"Unknown format {out_format!r}; choose from {', '.join(FORMATS)}")
     paging = {"take": take, "max_records": max_records, "params": json.dumps(filters)}
     pages = stage(read_pages(spark, base_url=base_url, entity=entity, **paging, **source_options))
-    facts = page_facts(pages, ["entity"]).withColumn("max_records", F.lit(max_records).cast("bigint"))
-    walked = checkpoint(walk(facts, ["entity"]))
-    raise_if_failed(walked, pages, ["entity"])
-
-    name = folder_name(F.lit(output_path or f"{entity}.{out_format}")).alias("name")
-    elements = kept_elements(with_bodies(walked, pages, ["entity"])).select(name, "seq_no", "record")
-    folder = ExportFolder(str(out_dir), ["name"], ["seq_no"], single_file)
-    return folder.write(elements, spark.range(1).select(name), out_format).first().record_count
+    facts = measure(pages, *_KEYS).withColumn("max_records", F.lit(max_records).cast("bigint"))
+    walked, totals = observed(
+        checkpoint, walk(facts, _KEYS), kept=F.sum("kept"), is_tabular=F.expr("bool_and(kept <= leading_objects)")
+    )
+    raise_if_failed(walked, pages, _KEYS)
+    if out_format == "csv" and totals["is_tabular"] is False:
+        raise ValueError(f"{entity} has elements that are no JSON objects, which CSV cannot hold")
+
+    record_count = totals["kept"] or 0
+    destination = {"name": folder_name(F.lit(output_path or f"{entity}.{out_format}")), "out_format": F.lit(out_format)}
+    ExportFolder(str(out_dir), ["name"], single_file=single_file).write(
+        kept_elements(with_bodies(walked, pages, _KEYS)).withColumns(destination),
+        spark.range(1).withColumns({**destination, "record_count": F.lit(record_count)}),
+    )
+    return record_count

@@ -43,7 +43,7 @@ def upsert_into_target(spark: SparkSession, data_dir: str, out_dir: str | None =
     action = (
         F.when(F.isnull("target_record"), "inserted")
         .when(F.isnull("source_record"), "target_only")
-        .when(F.size(json_text.differences(F.col("source_record"), F.col("target_record"))) == 0, "unchanged")
+        .when(F.size(json_text.differences("source_record", "target_record")) == 0, "unchanged")
         .when(F.expr("struct(target_at AS at) > struct(source_at AS at)"), "kept_newer")
         .otherwise("updated")
     )
@@ -67,7 +67,7 @@ def target_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     ``worst_key`` is the top-level key that differs in the most records.
     """
     both_sides = F.expr("source_record IS NOT NULL AND target_record IS NOT NULL")
-    changed = F.when(both_sides, F.map_keys(json_text.differences(F.col("source_record"), F.col("target_record"))))
+    changed = F.when(both_sides, F.map_keys(json_text.differences("source_record", "target_record")))
     # A record gives one row per changed key, and is itself counted on the first of them.
     keys = _source_beside_target(spark, data_dir).select(
         *COLLECTION,
@@ -122,7 +122,7 @@ def apply_incremental_runs(spark: SparkSession, data_dir: str, out_dir: str | No
     A delta run has no cap and filters by ``lastUpdate`` alone. The last sighting wins, and ``origin`` says whether a
     record is from the ``snapshot`` only, ``replaced`` by a delta or ``added`` by one.
     """
-    is_delta = json_text.object_keys(F.col("filter_json")) == F.array(F.lit(UPDATE_KEY))
+    is_delta = json_text.object_keys("filter_json") == F.array(F.lit(UPDATE_KEY))
     runs = read_table(spark, data_dir, "export_runs").where(F.expr(IS_FULL_RUN) | F.isnull("max_records") & is_delta)
     roles = runs.selectExpr("run_id", "started_at", f"{IS_FULL_RUN} AS is_full")
     landed = attach(read_table(spark, data_dir, "landed_records"), roles, ["run_id"])

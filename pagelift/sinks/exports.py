@@ -1,4 +1,4 @@
-"""Any number of ordered JSONL or CSV exports, written by one job.
+"""Any number of ordered JSONL and CSV exports, written with one shuffle.
 
 An export is a folder, such as ``name=contacts.csv/account_id=7``, whose part files, joined in name order, are
 the UTF-8 file. A large export is spread over many tasks. Writing replaces exactly the exports that are written,
@@ -12,15 +12,15 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from pagelift.functions import json_text
-from pagelift.functions.binding import let
+from pagelift.functions.binding import let, takes_names
 from pagelift.functions.csv_text import join_cells
 from pagelift.operators.headers import headers
 from pagelift.operators.joins import Lookup, attach
-from pagelift.operators.records import with_keys
-from pagelift.storage import cached, writer
+from pagelift.storage import checkpoint, observed, writer
 
-# Spark pads part numbers to five digits, so more parts would not sort by name.
-_MAX_PARTS = 100_000
+MIN_PART_LINES = 100_000
+# Spark pads part numbers to five digits. Up to twice this many parts still sort by name.
+_MAX_TASKS = 50_000
 
 
 def folder_name(name: Column) -> Column:
@@ -29,86 +29,95 @@ def folder_name(name: Column) -> Column:
     Spark escapes slashes, so no name leads out of the export folder.
     """
     stand_in = F.concat_ws("~", F.substring(F.regexp_replace(name, r"[^\w.-]+", "_"), 1, 40), F.sha2(name, 256))
-    return F.when(name.rlike(r"\A[ -~]{1,80}\z"), name).otherwise(stand_in)
+    return F.when(name.rlike(r"\A[ -}]{1,80}\z"), name).otherwise(stand_in)
 
 
 @dataclass(frozen=True)
 class ExportFolder:
-    """Where exports go. ``keys`` are the columns that name an export, and ``order`` those that order its lines.
+    """Where exports go. ``keys`` are the columns that name an export.
 
-    Both writers take ``elements`` (keys, order and the JSON text ``record``) and ``exports`` (the keys of all
-    exports to write, so that those without elements become empty files). ``single_file`` gives one part per
-    export, at the price of writing each in a single task.
+    Lines follow the column ``seq_no``, which numbers each export's elements from 0, or else the columns in
+    ``order``, which costs a sampling pass. ``single_file`` gives one part per export, at the price of writing each
+    in a single task.
     """
 
     path: str
     keys: Sequence[str]
-    order: Sequence[str]
+    order: Sequence[str] | None = None
     single_file: bool = False
 
-    def write_jsonl(self, elements: DataFrame, exports: DataFrame) -> DataFrame:
-        """Write one JSON value per line. Returns each export's ``record_count``."""
-        with cached(elements.select(*self.keys, *self.order, "record")) as rows:
-            report = Lookup.of(self._counts(rows, exports), empty=F.expr("count_if(record_count = 0)"))
-            # Valid JSON has line breaks only between tokens, where a space does as well.
-            line = F.expr(r"replace(replace(record, '\n', ' '), '\r', ' ')")
-            self._replacing(self._in_order(rows), line).text(self.path, lineSep="\n")
-        if report.observed["empty"]:
-            self._write_empty(report.rows.where("record_count = 0"))
-        return report.rows
-
-    def write_csv(self, elements: DataFrame, exports: DataFrame) -> DataFrame:
-        """Write objects as CRLF rows under each export's own header. Returns ``record_count`` and ``column_count``.
-
-        The header is the union of the export's keys in first-seen order. A cell is the value's text, empty for
-        null or absent. An export without any key is empty. An element that is no object raises ``ValueError``
-        before anything is replaced. A ``keys`` column (see ``records.with_keys``) is used if present.
+    def write(self, elements: DataFrame, exports: DataFrame) -> DataFrame:
+        """Write ``exports`` (keys, ``out_format``, ``record_count``) and return them with their ``column_count``.
+
+        ``elements`` has the keys, the order, ``out_format`` and the JSON text ``record``. JSONL has one value per
+        line. CSV has CRLF rows under the union of the export's keys in first-seen order; a cell is the value's
+        text, empty for null or absent. An export without elements, or in CSV without keys, is an empty file. A CSV
+        element that is no object fails the job before anything is replaced.
         """
-        if "keys" not in elements.columns:
-            elements = with_keys(elements)
-        with cached(elements.select(*self.keys, *self.order, "record", "keys")) as rows:
-            counts = self._counts(rows, exports, F.expr("count_if(keys IS NULL) AS others"))
-            report = Lookup.of(
-                counts.join(headers(rows, self.keys, self.order), list(self.keys), "left"),
-                empty=F.expr("count_if(header IS NULL)"),
-                others=F.sum("others"),
-            )
-            if report.observed["others"]:
-                raise ValueError(f"CSV needs JSON objects, but {report.observed['others']} elements are none")
-
-            layout = report.where("header IS NOT NULL").select(*self.keys, "header")
+        exports, sizes = observed(
+            checkpoint,
+            exports.select(*self.keys, "out_format", "record_count"),
+            total=F.expr("coalesce(sum(record_count), 0)"),
+            largest=F.expr("coalesce(max(record_count), 0)"),
+            csv=F.expr("count_if(out_format = 'csv')"),
+            empty_jsonl=F.expr("count_if(out_format = 'jsonl' AND record_count = 0)"),
+        )
+        rows = elements.select(*self.keys, *self._order, "out_format", "record")
+        # Valid JSON has line breaks only between tokens, where a space does as well.
+        line = F.expr(r"replace(replace(record, '\n', ' '), '\r', ' ')")
+        column_count, empty = F.expr("int(NULL)"), sizes["empty_jsonl"]
+        if sizes["csv"]:
+            found = self._headers(elements.where("out_format = 'csv'"))
+            rows = attach(rows, found, self.keys, "left").where("out_format = 'jsonl' OR header IS NOT NULL")
             # The header rows have nulls for order and record, and so sort first.
-            lines = attach(rows.drop("keys"), layout, self.keys).unionByName(layout.rows, allowMissingColumns=True)
-            cells = let(json_text.fields(F.col("record")), lambda texts: F.transform("header", lambda key: texts[key]))
-            line = join_cells(F.when(F.isnull("record"), F.col("header")).otherwise(cells))
-            self._replacing(self._in_order(lines), line).text(self.path, lineSep="\r\n")
-        if report.observed["empty"]:
-            self._write_empty(report.rows.where("header IS NULL"))
-        return report.rows.selectExpr(*self.keys, "record_count", "coalesce(array_size(header), 0) AS column_count")
-
-    def write(self, elements: DataFrame, exports: DataFrame, out_format: str) -> DataFrame:
-        """Write in the named format. ``column_count`` is null for JSONL."""
-        if out_format == "csv":
-            return self.write_csv(elements, exports)
-        if out_format == "jsonl":
-            return self.write_jsonl(elements, exports).withColumn("column_count", F.lit(None).cast("int"))
-        raise ValueError(f"Unknown format {out_format!r}")
-
-    def _counts(self, rows: DataFrame, exports: DataFrame, *aggregates: Column) -> DataFrame:
-        counts = rows.groupBy(*self.keys).agg(F.count("*").alias("record_count"), *aggregates)
-        return exports.select(*self.keys).join(counts, list(self.keys), "full").fillna(0, "record_count")
-
-    def _in_order(self, rows: DataFrame) -> DataFrame:
-        position = [*self.keys, *self.order]
+            rows = rows.unionByName(found.rows, allowMissingColumns=True)
+            line = F.when(F.isnull("header"), line).otherwise(_csv_line("record", "header"))
+            exports = attach(exports, found, self.keys, "left")
+            column_count = F.expr("IF(out_format = 'csv', coalesce(array_size(header), 0), NULL)")
+            empty += sizes["csv"] - found.observed["headers"]
+        exports = exports.withColumn("column_count", column_count).drop("header")
+
+        self._replacing(self._in_order(rows, sizes["total"], sizes["largest"]), line).text(self.path, lineSep="\n")
+        if empty:
+            # Spark makes a file only for a row. Its CSV writer prints nothing for a row that is a single null.
+            blanks = exports.where("record_count = 0 OR column_count = 0").repartition(min(empty, _tasks(rows)), *self.keys)
+            self._replacing(blanks, F.expr("string(NULL)")).csv(self.path)
+        return exports
+
+    @property
+    def _order(self) -> Sequence[str]:
+        return self.order or ["seq_no"]
+
+    def _headers(self, records: DataFrame) -> Lookup:
+        keys = F.col("keys") if "keys" in records.columns else json_text.object_keys("record")
+        checked = records.withColumn("keys", F.coalesce(keys, F.raise_error("CSV needs every element to be a JSON object")))
+        return Lookup.of(headers(checked, self.keys, self._order), headers=F.count("*"))
+
+    def _in_order(self, rows: DataFrame, total_lines: int, largest_export: int) -> DataFrame:
+        """Share the lines among tasks so that a later line of an export never goes to an earlier task."""
+        tasks, position = _tasks(rows), [*self.keys, *self._order]
         if self.single_file:
-            return rows.repartition(*self.keys).sortWithinPartitions(*position)
-        parts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_PARTS)
-        return rows.repartitionByRange(parts, *position).sortWithinPartitions(*position)
+            shared = rows.repartition(tasks, *self.keys)
+        elif self.order:
+            shared = rows.repartitionByRange(tasks, *position)
+        else:
+            part_lines = max(MIN_PART_LINES, total_lines // tasks + 1)
+            last_part = largest_export // part_lines
+            part = F.expr(f"least(coalesce(seq_no, 0) DIV {part_lines}, {last_part})")
+            shared = rows.repartitionById(tasks + last_part, (F.pmod(F.hash(*self.keys), F.lit(tasks)) + part).cast("int"))
+        return shared.sortWithinPartitions(*position)
 
     def _replacing(self, rows: DataFrame, line: Column) -> DataFrameWriter:
         out = writer(rows.select(*self.keys, line.alias("line"))).partitionBy(*self.keys)
         return out.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
-    def _write_empty(self, exports: DataFrame) -> None:
-        # Spark makes a file only for a row. Its CSV writer prints nothing for a row that is a single null.
-        self._replacing(exports, F.lit(None).cast("string")).csv(self.path)
+
+@takes_names
+def _csv_line(record: Column, header: Column) -> Column:
+    """The record's row, or for a null record the header row, with the CR of its ending."""
+    cells = let(json_text.fields(record), lambda texts: F.transform(header, lambda key: texts[key]))
+    return F.concat(join_cells(F.when(F.isnull(record), header).otherwise(cells)), F.lit("\r"))
+
+
+def _tasks(rows: DataFrame) -> int:
+    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS)

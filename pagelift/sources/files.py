@@ -1,132 +1,55 @@
-"""Reading JSONL and CSV exports back with their line and row numbers.
+"""Reading JSONL and CSV exports back with their line and row numbers. A leading byte order mark is dropped.
 
-Files are read in Spark's ordinary splits, so one huge export is shared among many tasks, multi-line CSV cells
-included. ``key_schema`` (such as ``"account_id bigint"``) says that the folder holds exports made of part files
-in ``key=value`` subfolders. Without it, every file below the folder is an export, keyed by its path as ``file``.
+``key_schema`` (such as ``"account_id bigint"``) says that the folder holds exports made of part files in
+``key=value`` subfolders. Without it, every file below the folder is an export, keyed by its path as ``file``.
+
+If every export is one small file, the files are read whole and nothing is shuffled. Otherwise they are read in
+Spark's ordinary splits, so that one huge export is shared among many tasks, multi-line CSV cells included.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagelift.functions.binding import once
-from pagelift.functions.csv_text import leaves_quote_open, split_cells
-from pagelift.operators.joins import attach
-from pagelift.operators.ordering import OrderedGroups, earlier_rows
-from pagelift.storage import empty_frame, has_content, stage
+from pagelift.operators.contents import content_lines, content_texts
+from pagelift.operators.splits import split_lines, split_texts
+from pagelift.storage import empty_frame, has_files
+
+WHOLE_FILE_BYTES = 16 * 2**20
 
-_FILE_KEY = "file string"
-_BYTE_ORDER_MARK_BYTES = 3
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+_Parser = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def read_lines(spark: SparkSession, path: str, key_schema: str | None = None) -> DataFrame:
-    """Each export's keys with ``line_no`` from 0 and ``line``. Only LF ends a line; a byte order mark is dropped."""
-    lines, keys = _scan(spark, path, key_schema)
-    numbered = OrderedGroups(keys, ["read_order"], "split").with_sums_before(lines, line_no=F.lit(1))
-    return numbered.select(*keys, "line_no", "line")
+    """Each export's keys with ``line_no`` from 0 and ``line``."""
+    return _read(spark, str(path), key_schema, content_lines, split_lines)
 
 
 def read_csv_texts(spark: SparkSession, path: str, key_schema: str | None = None) -> DataFrame:
-    """Each export's keys with ``row_no``, from -1 for the header, and ``row``, its text without the ending."""
-    return _join_lines_of_rows(*_scan(spark, path, key_schema))
-
+    """Each export's keys with its ``header`` cells, ``row_no`` (-1 for the header) and the ``row`` without its ending.
 
-def read_csv_rows(spark: SparkSession, path: str, key_schema: str | None = None) -> DataFrame:
-    """Each export's keys with ``row_no`` from 0, the export's ``header``, the row's ``cells`` and ``is_good``.
-
-    A row is good if it has as many cells as the header. ``cells`` is null if a quote stays open; ``row`` is the
-    text as it stands in the file.
-    """
-    rows = stage(read_csv_texts(spark, path, key_schema))
-    keys = [name for name in rows.columns if name not in ("row_no", "row")]
-    header = rows.where("row_no < 0").select(*keys, split_cells(F.col("row")).alias("header"))
-    return mark_good_rows(attach(rows.where("row_no >= 0"), header, keys))
-
-
-def mark_good_rows(rows: DataFrame) -> DataFrame:
-    """Add ``cells`` and ``is_good`` to CSV rows that have their text as ``row`` and their ``header``."""
-    split = rows.withColumn("cells", once(split_cells(F.col("row"))))
-    return split.withColumn("is_good", F.expr("coalesce(array_size(cells) = array_size(header), false)"))
-
-
-def explode_cells(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per cell of the good rows, with ``col_no`` from 0 and ``column_name``."""
-    cells = rows.where("is_good").select(*keys, "row_no", F.posexplode(F.arrays_zip("header", "cells")))
-    return cells.selectExpr(*keys, "row_no", "pos AS col_no", "col.header AS column_name", "col.cells AS cell")
-
-
-def _scan(spark: SparkSession, path: str, key_schema: str | None) -> tuple[DataFrame, list[str]]:
-    """The lines with the ``split`` they were read from, and a ``read_order`` that rises within it."""
-    keys = StructType.fromDDL(key_schema or _FILE_KEY).names
-    if not has_content(spark, path):
-        layout = "split struct<name: string, start: bigint, size: bigint>, read_order bigint, line string"
-        return empty_frame(spark, f"{key_schema or _FILE_KEY}, {layout}"), keys
-    if key_schema:
-        lines = spark.read.schema(f"value string, {key_schema}").text(path, lineSep="\n")
-    else:
-        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return lines.selectExpr(
-        *(keys if key_schema else ["_metadata.file_path AS file"]),
-        "struct(_metadata.file_name AS name, _metadata.file_block_start AS start, _metadata.file_size AS size) AS split",
-        "monotonically_increasing_id() AS read_order",
-        "value AS line",
-    ), keys
-
-
-def _join_lines_of_rows(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put lines together into CSV rows, numbered from -1 for the header.
-
-    A line starts a row unless a quote is open before it, which a task that reads the middle of a file cannot know.
-    So each split is worked out for both cases, and a pass over one summary row per split picks the true one.
-    """
-    split_key = [*keys, "split"]
-    lines = lines.withColumns(
-        {
-            "open_after_0": leaves_quote_open(F.col("line")),
-            "open_after_1": leaves_quote_open(F.concat(F.lit('"'), "line")),
-            "line_in_split": F.row_number().over(Window.partitionBy(*split_key).orderBy("read_order")),
-        }
-    )
-    lines = _with_open_before(lines, split_key, "read_order")
-
-    splits = lines.groupBy(*split_key).agg(
-        *(F.expr(f"max_by(IF(open_before_{n}, open_after_1, open_after_0), read_order) AS open_after_{n}") for n in (0, 1)),
-        *(F.expr(f"count_if(NOT open_before_{n}) AS rows_{n}") for n in (0, 1)),
-        F.expr("count(*) AS lines"),
-        F.expr("sum(octet_length(line) + 1) AS bytes"),
-    )
-    splits = _with_open_before(splits, keys, "split")
-    file = Window.partitionBy(*keys, "split.name")
-    lacks_final_lf = (F.col("split.size") - F.sum("bytes").over(file) + 1).isin(0, _BYTE_ORDER_MARK_BYTES)
-    entries = splits.select(
-        *split_key,
-        F.col("open_before_0").alias("starts_open"),
-        F.sum(F.expr("IF(open_before_0, rows_1, rows_0)")).over(earlier_rows(keys, ["split"])).alias("rows_before"),
-        F.when(lacks_final_lf & (F.col("split") == F.max("split").over(file)), F.col("lines")).alias("unended_line"),
-    )
-
-    so_far = Window.partitionBy(*split_key).orderBy("read_order").rowsBetween(Window.unboundedPreceding, 0)
-    started = F.expr("count_if(NOT IF(starts_open, open_before_1, open_before_0))").over(so_far)
-    numbered = lines.join(entries, split_key, "left").withColumn("row_no", F.expr("coalesce(rows_before, 0) - 2") + started)
-    rows = numbered.groupBy(*keys, "row_no").agg(
-        F.expr(r"array_join(sort_array(collect_list(struct(split.start, read_order, line))).line, '\n') AS row"),
-        F.expr("bool_or(line_in_split <=> unended_line) AS is_unended"),
-    )
-    # CR belongs to the row's ending only if LF follows it.
-    return rows.selectExpr(*keys, "row_no", r"IF(endswith(row, '\r') AND NOT is_unended, left(row, length(row) - 1), row) AS row")
-
-
-def _with_open_before(pieces: DataFrame, partition: Sequence[str], order: str) -> DataFrame:
-    """Add ``open_before_<n>``: whether a quote is open before a piece, given that ``n`` are open before the first.
-
-    A piece (a line or a split) says in ``open_after_<n>`` the same for its own end. It keeps the state, flips it,
-    or settles it whatever came before; so the state is the parity of the flips since the last piece that settled it.
+    ``operators.contents`` takes it from there to cells.
     """
-    earlier = earlier_rows(partition, [order])
-    return (
-        pieces.withColumn("flips", F.expr("count_if(open_after_0)").over(earlier))
-        .withColumn("settled_at", F.expr("max(IF(open_after_0 = open_after_1, flips, NULL))").over(earlier))
-        .withColumns({f"open_before_{n}": F.expr(f"(flips + coalesce(settled_at, {n})) % 2 = 1") for n in (0, 1)})
-    )
+    return _read(spark, str(path), key_schema, content_texts, split_texts)
+
+
+def _read(spark: SparkSession, path: str, key_schema: str | None, whole: _Parser, in_splits: _Parser) -> DataFrame:
+    keys = StructType.fromDDL(key_schema).names if key_schema else ["file"]
+    if key_schema and not has_files(spark, path, f"{keys[0]}=*"):
+        return whole(empty_frame(spark, f"{key_schema}, content string"), keys)
+
+    def scan(source: str, schema: str, *columns: str) -> DataFrame:
+        reader = spark.read.format(source).options(lineSep="\n", recursiveFileLookup=not key_schema)
+        rows = reader.schema(f"{schema}, {key_schema}" if key_schema else schema).load(path)
+        return rows.selectExpr(*(keys if key_schema else ["_metadata.file_path AS file"]), *columns)
+
+    files = scan("binaryFile", _BINARY_FILE_SCHEMA, "length", "string(content) AS content")
+    exports = files.groupBy(*keys).agg(F.expr(f"count(*) > 1 OR sum(length) > {WHOLE_FILE_BYTES} AS is_large"))
+    if exports.where("is_large").isEmpty():
+        return whole(files, keys)
+    split = "struct(_metadata.file_name AS name, _metadata.file_block_start AS start, _metadata.file_size AS size)"
+    lines = scan("text", "line string", f"{split} AS split", "monotonically_increasing_id() AS read_order", "line")
+    return in_splits(lines, keys)

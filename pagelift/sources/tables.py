@@ -48,6 +48,11 @@ def read_distinct(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name).dropDuplicates(list(ROW_KEYS[name]))
 
 
+def read_page_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed page once, without its texts. Filters on the result reach the scan."""
+    return _scan(spark, data_dir, "api_pages").drop("body", "url").distinct()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream of the files that arrive in it."""
     # By default Spark ignores files that are a week older than the newest, and nothing may be dropped for being late.

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -39,19 +39,12 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
 
 def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths that match a glob below ``folder``, on any file system that Spark can read."""
-    file_system, path = _resolve(spark, re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder) + "/" + pattern)
-    return sorted(match.getPath().toString() for match in file_system.globStatus(path) or ())
+    return sorted(match.getPath().toString() for match in _glob(spark, folder, pattern))
 
 
-def has_content(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file that is not empty at or below ``path``. The search stops at the first."""
-    file_system, root = _resolve(spark, path)
-
-    def search(folder) -> bool:
-        entries = (entry for entry in file_system.listStatus(folder) if entry.getPath().getName()[0] not in "._")
-        return any(search(entry.getPath()) if entry.isDirectory() else entry.getLen() > 0 for entry in entries)
-
-    return file_system.exists(root) and search(root)
+def has_files(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything matches a glob below ``folder``."""
+    return len(_glob(spark, folder, pattern)) > 0
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -71,13 +64,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def observed_checkpoint(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint ``rows`` and compute some aggregates over them in the same pass."""
-    observation = Observation()
-    saved = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return saved, observation.get
-
-
 def stage(rows: DataFrame) -> DataFrame:
     """Compute wide ``rows`` once, as Parquet, so that later passes read only the columns they need."""
     path = output_folder(rows.sparkSession)
@@ -85,6 +71,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def observed(
+    save: Callable[[DataFrame], DataFrame], rows: DataFrame, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """``save(rows)``, and some aggregates over the rows that are computed in the same pass."""
+    observation = Observation()
+    saved = save(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return saved, observation.get
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions inside the block. Lost partitions are recomputed."""
@@ -95,6 +90,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()

@@ -44,8 +44,7 @@ class WalkInProgress:
             .where("coalesce(ending, 'missing') = 'missing'")
             .selectExpr("run_id", "max_records", "coalesce(stop_page, 0) AS start_page", "coalesce(elements_kept, 0) AS start_seq")
         )
-        ahead = attach(in_hand.select("run_id", *walk.PAGE_FACTS), starts, RUN).where("page_no >= start_page")
-        walked = checkpoint(walk.walk(ahead, RUN))
+        walked = walk.walk(in_hand.select("run_id", *walk.PAGE_FACTS), RUN, starts)
 
         moved = Lookup.of(walk.outcomes(walked, RUN))
         self.cursors.upsert(moved.rows, batch_id)
@@ -57,7 +56,7 @@ class WalkInProgress:
 def stream_pages_to_records(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Append each page's elements to ``records``, numbered, as soon as all earlier pages of its run are in."""
     out = output_folder(spark, out_dir)
-    pages = _measured(pace.read(spark, data_dir, "api_pages"), "body")
+    pages = walk.measure(pace.read(spark, data_dir, "api_pages"), "run_id", "body")
     progress = WalkInProgress(out, read_table(spark, data_dir, "export_runs"), pages)
     schema = "run_id bigint, seq_no bigint, page_no bigint, pos int, record_id string, note string, record string"
     records = Table(spark, f"{out}/records", schema)
@@ -73,7 +72,7 @@ def stream_pages_to_records(spark: SparkSession, data_dir: str, out_dir: str | N
 def stream_run_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep ``status``, a board with each run's ending so far and the page at which it must go on."""
     out = output_folder(spark, out_dir)
-    pages = _measured(pace.read(spark, data_dir, "api_pages"), "landed_at").dropDuplicates(_PAGE)
+    pages = walk.measure(pace.read(spark, data_dir, "api_pages"), "run_id", "landed_at").dropDuplicates(_PAGE)
     progress = WalkInProgress(out, read_table(spark, data_dir, "export_runs"), pages)
     schema = (
         "run_id bigint, ending string, elements_kept bigint, resume_page bigint, pages_seen bigint,"
@@ -124,7 +123,3 @@ def stream_failure_windows(spark: SparkSession, data_dir: str, out_dir: str | No
     # The checkpoint runs the batch even when it is a repeat, which Spark needs in order to save its state.
     pace.run(counts, out, lambda batch, batch_id: windows.upsert(checkpoint(batch), batch_id), mode="update")
     return windows.read()
-
-
-def _measured(pages: DataFrame, *carry: str) -> DataFrame:
-    return walk.measure_lists(walk.with_list(pages)).select("run_id", *walk.PAGE_FACTS, *carry)

@@ -97,7 +97,7 @@ class NewestExports:
         winners = Lookup.of(best.select(*COLLECTION, "best.*").where("NOT is_held"))
 
         files = attach(batch.select("run_id", "content"), winners, ["run_id"]).dropDuplicates(["run_id"])
-        lines = identify(content_lines(files, *COLLECTION, "run_id"), note="note")
+        lines = identify(content_lines(files, [*COLLECTION, "run_id"]).withColumnRenamed("line", "record"), note="note")
         # Lines first: a reader sees them only once their file is named as the newest.
         self._lines.commit(lines.where("is_record"), batch_id)
         self._newest.upsert(winners.rows, batch_id)
