@@ -18,15 +18,15 @@ _CELL_OR_TORN_CELL = rf'(?>{_CELL}|"(?s:.*+))'
 _ROW_WITH_ENDING = rf"(?!\z){_CELL_OR_TORN_CELL}(?:,{_CELL_OR_TORN_CELL})*+\n?"
 
 
-def join_cells(cells: Column) -> Column:
-    """One row, without its ending, out of an array of texts. Null is empty, and quotes appear only where needed."""
+def quote_cell(text: Column) -> Column:
+    """A text as a cell, in quotes only if it needs them."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.contains(",") | text.contains('"') | text.contains("\n") | text.contains("\r"), quoted).otherwise(text)
 
-    def escape(cell: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike(r'[,"\r\n]'), quoted).otherwise(cell)
 
-    # A single empty cell is quoted, because readers skip blank lines.
-    return let(F.array_join(F.transform(cells, escape), ",", ""), lambda row: F.when(row == "", '""').otherwise(row))
+def join_cells(cells: Column) -> Column:
+    """One row, without its ending, out of cells. Null is empty; a single empty cell is quoted, as readers skip blank lines."""
+    return let(F.array_join(cells, ",", ""), lambda row: F.when(row == "", '""').otherwise(row))
 
 
 def split_rows(content: Column) -> Column:

@@ -12,7 +12,7 @@ A *node* is one value out of a marked text, SQL null for JSON null. Array and ob
 themselves and can be parsed further.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,13 +20,16 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from pagelift.functions.binding import let, takes_names
 
+# The parser reads on after some syntax errors, and only this field then says that there was one.
+_DAMAGE = "damage"
 _STRICT = {
+    "columnNameOfCorruptRecord": _DAMAGE,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
     "maxNumLen": str(2**31 - 1),
 }
-_END = "pagelift:end-of-text"
+_END = "pagelift:end"
 _END_OBJECT = f'{{"{_END}":"{_END}"}}'
 _QUOTE_BY_CODE = r"(?<!\\)((?:\\\\)*+)\\u0022"
 _ESCAPE_OR_PLAIN = r"\\uD[89AB]..\\uD[C-F]..|\\u....|\\.|[^\\]++"
@@ -40,32 +43,49 @@ def mark(text: Column) -> Column:
     return F.replace(plain_quotes, F.lit('"'), F.lit('" '))
 
 
+def mark_key(key: str) -> str:
+    """A key as it reads in a marked text."""
+    return " " + key.replace('"', '" ')
+
+
 def parse_value(marked: Column) -> Column:
     """An array holding the node of the whole text; null if the text is not JSON."""
-    pair = _parse_pair(marked, f'"{_END}"', StringType())
-    return let(pair, lambda both: F.when(F.get(both, 1) == _END, F.slice(both, 1, 1)))
+    return _parse_whole(marked, StringType(), f'"{_END}"', lambda end: end, lambda value: F.array(value))
 
 
 def parse_array(marked: Column) -> Column:
     """The nodes of an array's elements; null for any other node."""
-    pair = F.when(marked.startswith("["), _parse_pair(marked, f'["{_END}"]', ArrayType(StringType())))
-    return let(pair, lambda both: F.when(F.get(F.get(both, 1), 0) == _END, F.get(both, 0)))
+    items = _parse_whole(marked, ArrayType(StringType()), f'["{_END}"]', lambda end: F.get(end, 0))
+    return F.when(marked.startswith("["), items)
 
 
 def parse_object(text: Column) -> Column:
-    """An object as the parser's own map, which may hold a key twice; null for any other text."""
-    return _parse_object_as(text, MapType(StringType(), StringType()))
+    """An object, marked or not, as the parser's own map, which may hold a key twice; null for any other text."""
+    return _parse_whole(text, MapType(StringType(), StringType()), _END_OBJECT, lambda end: end[_END])
+
 
+def parse_keys(text: Column, keys: Sequence[str]) -> Column:
+    """An object's values under ``keys`` as an array, skipping the rest; null for any other text.
 
-def parse_keys(marked: Column, keys: Sequence[str]) -> Column:
-    """An object's nodes under ``keys``, for :func:`node_at`; null for any other text. The rest is skipped."""
-    names = [*map(_marked_key, keys), _END]
-    return _parse_object_as(marked, StructType([StructField(name, StringType()) for name in names]))
+    For a marked text, the keys must have been through :func:`mark_key`.
+    """
+    names = list(dict.fromkeys([*keys, _END]))
+
+    def values(found: Column) -> Column:
+        if len({name.lower() for name in names}) == len(names):
+            return F.when(F.isnotnull(found), F.array(*(found[key] for key in keys)))
+        # The parser tells "id" from "ID", but looking a field up by name does not.
+        numbered = found.cast(_struct_of(map(str, range(len(names)))))
+        return F.when(F.isnotnull(found), F.array(*(numbered[str(names.index(key))] for key in keys)))
 
+    return _parse_whole(text, _struct_of(names), _END_OBJECT, lambda end: end[_END], values)
 
-def node_at(parsed: Column, key: str) -> Column:
-    """One node out of the result of :func:`parse_keys`."""
-    return parsed[_marked_key(key)]
+
+def pluck(items: Column, key: str) -> Column:
+    """For an array of nodes, each one's node under ``key``, or null. One parse serves the whole array."""
+    objects = F.array_join(F.transform(items, lambda item: F.when(is_object(item), item).otherwise("{}")), ",")
+    name = mark_key(key)
+    return F.from_json(F.concat(F.lit("["), objects, F.lit("]")), ArrayType(_struct_of([name])), _STRICT)[name]
 
 
 @takes_names
@@ -77,8 +97,9 @@ def kind_of(node: Column) -> Column:
         .when(node.startswith("{"), "object")
         .when(node.startswith("["), "array")
         .when(node.isin("true", "false"), "boolean")
-        .when(node.rlike(r"^-?\d+$"), "integer")
-        .otherwise("fraction")
+        # The parser respells every fraction with a point, or as a quoted word if it overflows.
+        .when(node.contains(".") | node.startswith('"'), "fraction")
+        .otherwise("integer")
     )
 
 
@@ -112,17 +133,26 @@ def quote(content: Column) -> Column:
     return let(F.btrim(F.to_json(F.array(content)), F.lit("[]")), lambda quoted: _tidy_escapes(quoted, quoted))
 
 
-def _parse_pair(text: Column, end: str, element: DataType) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit(f",{end}]")), ArrayType(element), _STRICT)
+def _parse_whole(
+    text: Column,
+    value_type: DataType,
+    end_json: str,
+    read_end: Callable[[Column], Column],
+    finish: Callable[[Column], Column] = lambda value: value,
+) -> Column:
+    """``finish`` of the text's one value, or null. ``end_json`` is ``_END`` in that type, for ``read_end`` to get out."""
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f",{end_json}]}}"))
+    schema = StructType([StructField("pair", ArrayType(value_type)), StructField(_DAMAGE, StringType())])
 
+    def checked(parsed: Column) -> Column:
+        pair = parsed["pair"]
+        return F.when(F.isnull(parsed[_DAMAGE]) & (read_end(F.get(pair, 1)) == _END), finish(F.get(pair, 0)))
 
-def _parse_object_as(text: Column, element: DataType) -> Column:
-    pair = _parse_pair(text, _END_OBJECT, element)
-    return let(pair, lambda both: F.when(F.get(both, 1)[_END] == _END, F.get(both, 0)))
+    return let(F.from_json(wrapped, schema, _STRICT), checked)
 
 
-def _marked_key(key: str) -> str:
-    return " " + key.replace('"', '" ')
+def _struct_of(keys: Iterable[str]) -> StructType:
+    return StructType([StructField(key, StringType()) for key in keys])
 
 
 def _unmark(node: Column) -> Column:

@@ -29,27 +29,37 @@ def object_keys(text: Column) -> Column:
     return F.array_distinct(F.map_keys(nodes.parse_object(text)))
 
 
+@takes_names
+def marked_members(text: Column) -> Column:
+    """An object as a map from key to value, both as nodes (see :mod:`json_nodes`); null for any other text."""
+
+    def last_wins(raw: Column) -> Column:
+        return F.when(_repeats_a_key(raw), _last_values(F.map_keys(raw), F.map_values(raw))).otherwise(raw)
+
+    return let(nodes.parse_object(nodes.mark(text)), last_wins)
+
+
 @takes_names
 def members(text: Column) -> Column:
-    """An object as a map from key to node (see :mod:`json_nodes`); null for any other text."""
-    marked = let(nodes.parse_object(nodes.mark(text)), lambda raw: _last_wins(F.map_keys(raw), F.map_values(raw)))
-    return F.transform_keys(marked, lambda key, _: nodes.content_of(key))
+    """An object as a map from plain key to node; null for any other text."""
+    return F.transform_keys(marked_members(text), lambda key, _: nodes.content_of(key))
 
 
 @takes_names
 def fields(text: Column) -> Column:
     """An object as a map from key to value text; null for any other text."""
-    return F.transform_values(members(text), lambda _, node: nodes.text_of(node))
+    by_nodes = F.transform_values(members(text), lambda _, node: nodes.text_of(node))
+    return let(
+        nodes.parse_object(text),
+        lambda raw: F.when(_repeats_a_key(raw) | _has_escapes(F.map_values(raw)), by_nodes).otherwise(raw),
+    )
 
 
 @takes_names
 def pick(text: Column, keys: tuple[str, ...]) -> Column:
     """The value texts under ``keys`` as an array; null unless the text is an object. Cheaper than :func:`fields`."""
-    picked = let(
-        nodes.parse_keys(nodes.mark(text), keys),
-        lambda parsed: F.when(F.isnotnull(parsed), F.array(*(nodes.node_at(parsed, key) for key in keys))),
-    )
-    return F.transform(picked, nodes.text_of)
+    by_nodes = F.transform(nodes.parse_keys(nodes.mark(text), [*map(nodes.mark_key, keys)]), nodes.text_of)
+    return let(nodes.parse_keys(text, keys), lambda raw: F.when(_has_escapes(raw), by_nodes).otherwise(raw))
 
 
 def merged_members(*texts: Column) -> Column:
@@ -89,9 +99,13 @@ def differences(old: Column, new: Column) -> Column:
     return F.when(old.eqNullSafe(new), F.create_map()).otherwise(changed)
 
 
-def _last_wins(keys: Column, values: Column) -> Column:
-    no_repeats = F.size(F.array_distinct(keys)) == F.size(keys)
-    return F.when(no_repeats, F.map_from_arrays(keys, values)).otherwise(_last_values(keys, values))
+def _has_escapes(values: Column) -> Column:
+    """Without escapes to tidy, which is nearly always, the parser's own strings are the texts and need no nodes."""
+    return F.array_join(values, "").contains("\\u")
+
+
+def _repeats_a_key(raw: Column) -> Column:
+    return F.size(F.array_distinct(F.map_keys(raw))) < F.size(raw)
 
 
 def _last_values(keys: Column, values: Column) -> Column:

@@ -8,6 +8,8 @@ from pagelift.functions.binding import let, takes_names
 
 BODY_START_LENGTH = 500
 
+_DATA, _VALUE = nodes.mark_key("data"), nodes.mark_key("value")
+
 
 @takes_names
 def unwrap(body: Column) -> Column:
@@ -21,15 +23,15 @@ def unwrap(body: Column) -> Column:
         return F.struct(F.lit(shape).alias("shape"), node.alias("node"))
 
     def inside(envelope: Column) -> Column:
-        data, value = nodes.node_at(envelope, "data"), nodes.node_at(envelope, "value")
+        data, value = envelope[0], envelope[1]
         return (
             F.when(data.startswith("["), place("data", data))
-            .when(value.startswith("{"), place("value_data", nodes.node_at(nodes.parse_keys(value, ["data"]), "data")))
+            .when(value.startswith("{"), place("value_data", nodes.parse_keys(value, [_DATA])[0]))
             .otherwise(place("value", value))
         )
 
     def locate(marked: Column) -> Column:
-        envelope = nodes.parse_keys(marked, ["data", "value"])
+        envelope = nodes.parse_keys(marked, [_DATA, _VALUE])
         return F.when(marked.startswith("["), place("array", marked)).otherwise(let(envelope, inside))
 
     def open_list(found: Column) -> Column:
@@ -41,7 +43,7 @@ def unwrap(body: Column) -> Column:
             ),
         )
 
-    marked = let(F.regexp_replace(body, r"\A[ \t\r\n]+", ""), nodes.mark)
+    marked = let(F.ltrim(body, F.lit(" \t\r\n")), nodes.mark)
     return let(let(marked, locate), open_list)
 
 

@@ -44,15 +44,21 @@ def with_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumn("keys", once(json_text.object_keys("record")))
 
 
+def with_fields(rows: DataFrame) -> DataFrame:
+    """Add ``fields``, a map from each key to its text, and ``record_id``: one parse for jobs that need id and keys."""
+    parsed = rows.withColumn("fields", once(json_text.fields("record")))
+    return parsed.selectExpr("*", f"nullif(fields['{ID_KEY}'], '') AS record_id")
+
+
 def explode_members(rows: DataFrame) -> DataFrame:
-    """One row per top-level key of each object, with ``key_name`` and its value's ``node``.
+    """One row per top-level key of each object, with ``key`` and ``node`` both as nodes (see ``json_nodes``).
 
     An empty object gives one row with a null key. ``opens_record`` is true on exactly one row per object, so
     that records can be counted in the same pass as their keys.
     """
-    objects = rows.withColumn("members", once(json_text.members("record"))).where("members IS NOT NULL")
-    exploded = objects.select(*rows.columns, F.posexplode_outer("members").alias("place", "key_name", "node"))
-    return exploded.withColumn("opens_record", F.expr("coalesce(place, 0) = 0")).drop("place", "record")
+    objects = rows.withColumn("members", once(json_text.marked_members("record"))).where("members IS NOT NULL")
+    exploded = objects.selectExpr("* EXCEPT (record, members)", "posexplode_outer(members) AS (place, key, node)")
+    return exploded.selectExpr("* EXCEPT (place)", "coalesce(place, 0) = 0 AS opens_record")
 
 
 def align(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -60,12 +66,12 @@ def align(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
     ``other_keys`` counts the keys that got no column. Texts that are no object are dropped.
     """
-    objects = rows.withColumn("texts", once(json_text.fields("record"))).where("texts IS NOT NULL")
+    objects = with_fields(rows).where("fields IS NOT NULL")
     wanted = F.array(*map(F.lit, columns.values()))
     return objects.select(
         *(name for name in rows.columns if name != "record"),
-        *(F.try_element_at("texts", F.lit(key)).alias(name) for name, key in columns.items()),
-        F.size(F.array_except(F.map_keys("texts"), wanted)).alias("other_keys"),
+        *(F.try_element_at("fields", F.lit(key)).alias(name) for name, key in columns.items()),
+        F.size(F.array_except(F.map_keys("fields"), wanted)).alias("other_keys"),
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelift.functions import json_nodes as nodes
-from pagelift.functions.binding import let, once
+from pagelift.functions.binding import once
 from pagelift.functions.responses import has_failed, unwrap
 from pagelift.operators import walk
 from pagelift.operators.records import ID_KEY
@@ -55,10 +55,7 @@ def silent_truncation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of consecutive pages that list the same ids in the same order, because the offset had no effect."""
     pages = read_table(spark, data_dir, "api_pages").where(~has_failed())
-    ids = F.transform(
-        unwrap("body")["items"],
-        lambda item: let(nodes.node_at(nodes.parse_keys(item, [ID_KEY]), ID_KEY), nodes.text_of),
-    )
+    ids = F.transform(nodes.pluck(unwrap("body")["items"], ID_KEY), nodes.text_of)
     listed = pages.select("run_id", "page_no", once(ids).alias("ids")).where("exists(ids, id -> id <> '')")
     digests = listed.selectExpr(
         "run_id",

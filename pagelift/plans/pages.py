@@ -7,7 +7,7 @@ from pagelift.functions import json_nodes as nodes
 from pagelift.functions.responses import has_failed
 from pagelift.operators import walk
 from pagelift.operators.joins import attach
-from pagelift.operators.records import identify, with_keys
+from pagelift.operators.records import identify, with_fields
 from pagelift.sources.tables import read_distinct, read_table
 
 RUN = ("run_id",)
@@ -33,8 +33,11 @@ def envelope_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per list element of every good page, in server order and with the server's duplicates."""
     elements = walk.flatten(read_distinct(spark, data_dir, "api_pages").where(~has_failed()))
-    return with_keys(identify(elements, note="note")).selectExpr(
-        "run_id", "page_no", "pos", "account_id", "entity", "record_id", "note", "array_size(keys) AS key_count", "record"
+    return with_fields(elements).selectExpr(
+        *("run_id", "page_no", "pos", "account_id", "entity", "record_id"),
+        "fields['note'] AS note",
+        "array_size(map_keys(fields)) AS key_count",
+        "record",
     )
 
 

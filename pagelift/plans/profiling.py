@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagelift.functions import json_nodes as nodes
+from pagelift.functions.binding import once
 from pagelift.functions.scalars import lower_ascii
 from pagelift.operators.headers import key_appearances, with_ordinals
 from pagelift.operators.paths import path_counts
-from pagelift.operators.records import explode_members, with_keys
+from pagelift.operators.records import explode_members, with_fields, with_keys
 from pagelift.operators.sightings import COLLECTION, POSITION
-from pagelift.operators.snapshots import SNAPSHOT, snapshot_order, snapshot_sightings
+from pagelift.operators.snapshots import SNAPSHOT, in_full_runs, snapshot_order
 from pagelift.sources.tables import read_distinct, read_table
 
 _KINDS = ("null", "string", "integer", "fraction", "boolean", "array", "object")
@@ -49,8 +50,9 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that are ``added`` or ``removed`` from one snapshot to the next, and how many records have them."""
-    seen = snapshot_sightings(read_table(spark, data_dir, "landed_records"), read_table(spark, data_dir, "export_runs"))
-    records = with_keys(seen).groupBy(*SNAPSHOT, "record_id").agg(F.expr("max_by(keys, struct(page_no, pos)) AS keys"))
+    landed = in_full_runs(read_table(spark, data_dir, "landed_records"), read_table(spark, data_dir, "export_runs"))
+    seen = with_fields(landed).where("record_id IS NOT NULL").withColumn("keys", once(F.map_keys("fields")))
+    records = seen.groupBy(*SNAPSHOT, "record_id").agg(F.expr("max_by(keys, struct(page_no, pos)) AS keys"))
     key_counts = records.select(*SNAPSHOT, F.explode("keys").alias("key_name")).groupBy(*SNAPSHOT, "key_name").count()
     headers = key_counts.groupBy(*SNAPSHOT).agg(F.expr("map_from_entries(collect_list(struct(key_name, count))) AS now"))
     steps = headers.withColumns(
@@ -88,11 +90,16 @@ def nested_path_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def _count_kinds(landed: DataFrame, groups: Sequence[str], **maxima: Column) -> DataFrame:
     """Per group and key: the records where it is ``present`` and ``absent``, a count per kind, and ``maxima``."""
     members = explode_members(landed).withColumn("kind", nodes.kind_of("node"))
-    keys = members.groupBy(*groups, "key_name").agg(
+    kinds = members.groupBy(*groups, "key", "kind").agg(
         F.expr("count(*) AS present"),
         F.expr("count_if(opens_record) AS opened"),
-        *(F.expr(f"count_if(kind = '{kind}') AS {kind}s") for kind in _KINDS),
         *(F.max(value).alias(name) for name, value in maxima.items()),
     )
+    keys = kinds.groupBy(*groups, nodes.content_of(F.col("key")).alias("key_name")).agg(
+        F.expr("sum(present) AS present"),
+        F.expr("sum(opened) AS opened"),
+        *(F.expr(f"sum(IF(kind = '{kind}', present, 0)) AS {kind}s") for kind in _KINDS),
+        *(F.max(name).alias(name) for name in maxima),
+    )
     records = F.sum("opened").over(Window.partitionBy(*groups))
     return keys.withColumn("absent", records - F.col("present")).where("key_name IS NOT NULL")

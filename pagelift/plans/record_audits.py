@@ -14,20 +14,19 @@ from pagelift.storage import checkpoint, stage
 
 
 def offset_drift_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that one run delivered more than once because the collection shifted, and whether the copies differ."""
-    seen = sightings(read_table(spark, data_dir, "landed_records"))
-    digests = seen.select(*RECORD, *POSITION, json_text.content_digest("record").alias("digest"))
-    repeats = (
-        digests.distinct()
-        .groupBy("run_id", *RECORD)
-        .agg(
-            F.expr("count(*) AS sightings"),
-            F.expr("min(page_no) AS first_page"),
-            F.expr("max(page_no) AS last_page"),
-            F.expr("min(digest) <> max(digest) AS is_conflicting"),
-        )
+    """Records that one run delivered more than once because the collection shifted, and whether the copies differ.
+
+    Repeats are found by id alone, and only their texts are then fetched back and compared.
+    """
+    landed, key = read_table(spark, data_dir, "landed_records"), ["run_id", *RECORD]
+    places = checkpoint(sightings(landed).select(*RECORD, *POSITION).distinct())
+    counts = places.groupBy(*key).agg(
+        F.count("*").alias("sightings"), F.min("page_no").alias("first_page"), F.max("page_no").alias("last_page")
     )
-    return repeats.where("sightings > 1")
+    repeated = attach(places, counts.where("sightings > 1"), key)
+    texts = attach(landed.select(*POSITION, "record"), repeated, POSITION)
+    digests = texts.withColumn("digest", json_text.content_digest("record"))
+    return digests.groupBy(*counts.columns).agg(F.expr("min(digest) <> max(digest) AS is_conflicting"))
 
 
 def offset_drift_skips(spark: SparkSession, data_dir: str) -> DataFrame:

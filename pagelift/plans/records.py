@@ -10,7 +10,7 @@ from pagelift.functions.json_text import is_json
 from pagelift.operators.contents import data_rows, explode_cells
 from pagelift.operators.headers import key_appearances, with_ordinals
 from pagelift.operators.joins import Lookup, attach
-from pagelift.operators.records import align, identify, with_keys
+from pagelift.operators.records import align, with_fields, with_keys
 from pagelift.operators.sightings import POSITION
 from pagelift.sinks.exports import ExportFolder, folder_name
 from pagelift.sinks.tables import publish
@@ -48,8 +48,13 @@ def records_to_jsonl(
     landed = read_distinct(spark, data_dir, "landed_records").withColumn("fits", once(is_json("record")))
     names = _export_by_entity(landed, out, "jsonl", single_file)
     lines = attach(read_lines(spark, f"{out}/exports", "name string"), names, ["name"])
-    return with_keys(identify(lines.withColumnRenamed("line", "record"), note="note")).selectExpr(
-        "entity", "line_no", "record_id", "note", "get(keys, 0) AS first_key", "array_size(keys) AS key_count"
+    return with_fields(lines.withColumnRenamed("line", "record")).selectExpr(
+        "entity",
+        "line_no",
+        "record_id",
+        "fields['note'] AS note",
+        "get(map_keys(fields), 0) AS first_key",
+        "array_size(map_keys(fields)) AS key_count",
     )
 
 

@@ -120,13 +120,13 @@ def _landed(spark: SparkSession, data_dir: str, *entities: str) -> DataFrame:
 
 
 def _bundle_lines(members: DataFrame) -> DataFrame:
-    """The JSON ``record`` of each contact and ``part``. The contact itself is in part 0."""
+    """The JSON ``record`` of each contact and ``part``. Every part repeats the contact itself."""
 
     def records_of(entity: str) -> Column:
         return F.expr(f"array_join(filter(members, member -> member.entity = '{entity}').record, ',')")
 
-    part = F.expr("IF(entity = 'contacts', 0, pmod(xxhash64(entity, record_id), parts)) AS part")
-    lines = members.groupBy(*_CONTACT, part, "parts").agg(
+    parts = "IF(entity = 'contacts', sequence(0, parts - 1), array(pmod(xxhash64(entity, record_id), parts)))"
+    lines = members.selectExpr("*", f"explode({parts}) AS part").groupBy(*_CONTACT, "part", "parts").agg(
         F.expr("sort_array(collect_list(struct(entity, record_id, record))) AS members")
     )
     lists = "".join(f',"{entity}":[%s]' for entity in BUNDLED_ENTITIES)
@@ -136,7 +136,7 @@ def _bundle_lines(members: DataFrame) -> DataFrame:
         nodes.quote(F.col("contact_id")),
         "part",
         "parts",
-        F.when(F.col("part") == 0, records_of("contacts")).otherwise("null"),
+        records_of("contacts"),
         *map(records_of, BUNDLED_ENTITIES),
     )
     return lines.select(*_CONTACT, "part", record.alias("record"))

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from pagelift.functions import json_text
-from pagelift.functions.binding import let, takes_names
-from pagelift.functions.csv_text import join_cells
+from pagelift.functions.binding import let, once, takes_names
+from pagelift.functions.csv_text import join_cells, quote_cell
 from pagelift.operators.headers import headers
 from pagelift.operators.joins import Lookup, attach
 from pagelift.storage import checkpoint, observed, writer
@@ -90,7 +90,7 @@ class ExportFolder:
 
     def _headers(self, records: DataFrame) -> Lookup:
         keys = F.col("keys") if "keys" in records.columns else json_text.object_keys("record")
-        checked = records.withColumn("keys", F.coalesce(keys, F.raise_error("CSV needs every element to be a JSON object")))
+        checked = records.withColumn("keys", once(F.coalesce(keys, F.raise_error("A CSV row needs a JSON object"))))
         return Lookup.of(headers(checked, self.keys, self._order), headers=F.count("*"))
 
     def _in_order(self, rows: DataFrame, total_lines: int, largest_export: int) -> DataFrame:
@@ -115,8 +115,10 @@ class ExportFolder:
 @takes_names
 def _csv_line(record: Column, header: Column) -> Column:
     """The record's row, or for a null record the header row, with the CR of its ending."""
-    cells = let(json_text.fields(record), lambda texts: F.transform(header, lambda key: texts[key]))
-    return F.concat(join_cells(F.when(F.isnull(record), header).otherwise(cells)), F.lit("\r"))
+    quoted = F.transform_values(json_text.fields(record), lambda _, text: quote_cell(text))
+    cells = let(quoted, lambda by_key: F.transform(header, lambda key: by_key[key]))
+    row = join_cells(F.when(F.isnull(record), F.transform(header, quote_cell)).otherwise(cells))
+    return F.concat(row, F.lit("\r"))
 
 
 def _tasks(rows: DataFrame) -> int:

@@ -7,7 +7,8 @@ If every export is one small file, the files are read whole and nothing is shuff
 Spark's ordinary splits, so that one huge export is shared among many tasks, multi-line CSV cells included.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pagelift.storage import empty_frame, has_files
 WHOLE_FILE_BYTES = 16 * 2**20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _Parser = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
@@ -43,7 +45,8 @@ def _read(spark: SparkSession, path: str, key_schema: str | None, whole: _Parser
 
     def scan(source: str, schema: str, *columns: str) -> DataFrame:
         reader = spark.read.format(source).options(lineSep="\n", recursiveFileLookup=not key_schema)
-        rows = reader.schema(f"{schema}, {key_schema}" if key_schema else schema).load(path)
+        with _few_listing_tasks(spark):
+            rows = reader.schema(f"{schema}, {key_schema}" if key_schema else schema).load(path)
         return rows.selectExpr(*(keys if key_schema else ["_metadata.file_path AS file"]), *columns)
 
     files = scan("binaryFile", _BINARY_FILE_SCHEMA, "length", "string(content) AS content")
@@ -53,3 +56,16 @@ def _read(spark: SparkSession, path: str, key_schema: str | None, whole: _Parser
     split = "struct(_metadata.file_name AS name, _metadata.file_block_start AS start, _metadata.file_size AS size)"
     lines = scan("text", "line string", f"{split} AS split", "monotonically_increasing_id() AS read_order", "line")
     return in_splits(lines, keys)
+
+
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Unless told otherwise Spark lists each folder in a task of its own, which costs more than reading a small export."""
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)

@@ -4,10 +4,16 @@ from pathlib import Path
 import pytest
 
 from pagelift.session import build_session
+from tests.support.odd_tables import OddTables
+
+REPOSITORY = Path(__file__).parent.parent
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Python workers inherit these: the path to the fake API, and credentials that are made up for the tests.
+    os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [str(REPOSITORY), os.environ.get("PYTHONPATH")]))
+    os.environ.update(PAGELIFT_API_KEY="made-up-key", PAGELIFT_TOKEN="", PAGELIFT_TOKEN_40="made-up-token-40")
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
@@ -17,10 +23,31 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    data_dir = tmp_path_factory.mktemp("odd")
+    OddTables(seed=1).write(data_dir)
+    return str(data_dir)
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def change(key: str, value: str) -> None:
+        changed.append(key)
+        spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
+        spark.conf.unset(key)
