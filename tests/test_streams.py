@@ -11,28 +11,20 @@ from pagelift.sinks.tables import Table, read_published
 from pagelift.sources.http import Client
 from pagelift.sources.services import LiveService
 from pagelift.sources.tables import read_table
-from pagelift.streaming import api, pages, records
+from pagelift.streaming import api, records
 from pagelift.streaming.runner import Pace
 from tests.support.brute_force import expected_rows
 from tests.support.brute_force.api import fetch
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.concurrently import selected_jobs
 from tests.support.fake_api import FakeApi, open_transport
+from tests.support.jobs import STREAM_INPUTS
 from tests.support.tables import Tables, add_rows
 
-INPUTS = {
-    pages.stream_pages_to_records: "api_pages",
-    pages.stream_run_progress: "api_pages",
-    pages.stream_failure_windows: "api_pages",
-    records.stream_upsert_records: "landed_records",
-    records.stream_header_keys: "landed_records",
-    records.stream_export_folder: "export_files",
-}
-
 
 def run_interrupted(spark, job, tables, folder):
     """Two batches, a stop just before the second is acknowledged, then its repeat and a third."""
-    table = INPUTS[job]
+    table = STREAM_INPUTS[job]
     rows = getattr(tables, table)
     rows = random.Random(7).sample(rows + rows[::3], len(rows) + len(rows[::3]))
     add_rows(folder, "export_runs", tables.export_runs)
@@ -55,7 +47,7 @@ def interrupted(request, spark, odd_dir, tmp_path_factory):
         }
 
 
-@pytest.mark.parametrize("job", INPUTS)
+@pytest.mark.parametrize("job", STREAM_INPUTS)
 def test_nothing_is_lost_or_doubled(job, interrupted, odd_dir):
     assert_same_rows(interrupted[job].result()[0], expected_rows(job.__name__, odd_dir))
 
