@@ -21,11 +21,12 @@ _ROW_WITH_ENDING = rf"(?!\z){_CELL_OR_TORN_CELL}(?:,{_CELL_OR_TORN_CELL})*+\n?"
 def quote_cell(text: Column) -> Column:
     """A text as a cell, in quotes only if it needs them."""
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.contains(",") | text.contains('"') | text.contains("\n") | text.contains("\r"), quoted).otherwise(text)
+    needs_quotes = text.contains(",") | text.contains('"') | text.contains("\n") | text.contains("\r")
+    return F.when(needs_quotes, quoted).otherwise(text)
 
 
 def join_cells(cells: Column) -> Column:
-    """One row, without its ending, out of cells. Null is empty; a single empty cell is quoted, as readers skip blank lines."""
+    """One row without its ending. Null is empty, and a lone empty cell is quoted, since readers skip blank lines."""
     return let(F.array_join(cells, ",", ""), lambda row: F.when(row == "", '""').otherwise(row))
 
 

@@ -140,7 +140,10 @@ def _parse_whole(
     read_end: Callable[[Column], Column],
     finish: Callable[[Column], Column] = lambda value: value,
 ) -> Column:
-    """``finish`` of the text's one value, or null. ``end_json`` is ``_END`` in that type, for ``read_end`` to get out."""
+    """``finish`` of the text's one value, or null if it is not exactly one value of that type.
+
+    ``end_json`` is a value of the same type that holds ``_END``, and ``read_end`` gets it out again.
+    """
     wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f",{end_json}]}}"))
     schema = StructType([StructField("pair", ArrayType(value_type)), StructField(_DAMAGE, StringType())])
 

@@ -24,7 +24,8 @@ def train(examples: DataFrame, inputs: Sequence[str], encoder: Transformer, pena
     cells = examples.groupBy(*inputs, F.expr("double(label) AS label")).agg(F.expr("double(count(*)) AS weight"))
     cells, labels = observed(checkpoint, cells, lowest=F.min("label"), highest=F.max("label"))
     if labels["lowest"] == labels["highest"]:
-        return PipelineModel([SQLTransformer(statement=f"SELECT *, double({labels['highest'] or 0}) AS chance FROM __THIS__")])
+        constant = f"SELECT *, double({labels['highest'] or 0}) AS chance FROM __THIS__"
+        return PipelineModel([SQLTransformer(statement=constant)])
     regression = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-5)
     return PipelineModel([encoder, regression.fit(encoder.transform(cells))])
 

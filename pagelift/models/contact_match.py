@@ -69,7 +69,8 @@ def compare_pairs(pairs: DataFrame, landed: DataFrame) -> DataFrame:
     profiles = Lookup.of(contacts.select("account_id", "record_id", profile.alias("profile")))
     sides = pairs
     for side, name in (("left_id", "a"), ("right_id", "b")):
-        sides = attach(sides, profiles.select("account_id", f"record_id AS {side}", f"profile AS {name}"), ["account_id", side])
+        renamed = profiles.select("account_id", f"record_id AS {side}", f"profile AS {name}")
+        sides = attach(sides, renamed, ["account_id", side])
     return sides.selectExpr(*pairs.columns, *(f"double({value}) AS {name}" for name, value in _FEATURES.items()))
 
 

@@ -25,7 +25,7 @@ _PENALTY = 0.02
 def learn_page_failure_risk(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cut_off: date = date(2026, 3, 10)
 ) -> DataFrame:
-    """Train on the pages fetched before ``cut_off`` and save the ``model``. Returns the later pages with their ``risk``."""
+    """Train on the pages fetched before ``cut_off`` and save the ``model``. Returns the later pages' ``risk``."""
     pages = read_page_log(spark, data_dir).withColumn("has_failed", has_failed())
     is_past = F.col("fetched_at").cast("date") < F.lit(str(cut_off)).cast("date")
     model = train_failure_risk(pages.where(is_past))

@@ -47,5 +47,6 @@ def learn_page_latency(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("sqrt(avg(pow(y - base_ms - ms_per_take * t - ms_per_skip * s, 2))) AS rmse_ms"),
         )
     )
-    results = (f"IF(is_unique AND pages >= {MIN_PAGES}, {name}, NULL) AS {name}" for name in (*_COEFFICIENTS, "rmse_ms"))
+    is_sound = f"is_unique AND pages >= {MIN_PAGES}"
+    results = (f"IF({is_sound}, {name}, NULL) AS {name}" for name in (*_COEFFICIENTS, "rmse_ms"))
     return checked.selectExpr("entity", "pages", *results)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelift.operators.joins import Lookup, attach
+from pagelift.storage import checkpoint
 
 # A scope with at most this many links is solved inside one task.
 TASK_LINKS = 200_000
@@ -59,7 +60,7 @@ def lowest_connected(links: DataFrame, scope: str) -> DataFrame:
     Those lowest nodes themselves get no row. Scopes that are measured to be small, which is nearly all of them, are
     finished in a single shuffle. The others are contracted across the cluster.
     """
-    links = Lookup.of(links.select(scope, "node", "low").distinct()).rows
+    links = checkpoint(links.select(scope, "node", "low").distinct())
     large = Lookup.of(links.groupBy(scope).count().where(f"count > {TASK_LINKS}").select(scope))
 
     def merge_in_task(table: pa.Table) -> pa.Table:

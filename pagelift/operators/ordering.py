@@ -7,7 +7,7 @@ runs inside each block, and one summary row per block carries the value over to
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -37,7 +37,8 @@ class OrderedGroups:
 
         totals = self._blocks(rows).agg(*(F.sum(value).alias(name) for name, value in values.items()))
         across = earlier_rows(self.keys, [self.block])
-        carried = totals.select(*self._block_keys, *(F.sum(name).over(across).alias(f"carried_{name}") for name in values))
+        sums = (F.sum(name).over(across).alias(f"carried_{name}") for name in values)
+        carried = totals.select(*self._block_keys, *sums)
         return (
             local.join(carried, self._block_keys, "left")
             .withColumns({name: F.expr(f"coalesce({name}, 0) + coalesce(carried_{name}, 0)") for name in values})
@@ -64,5 +65,5 @@ class OrderedGroups:
     def _within_block(self) -> WindowSpec:
         return earlier_rows(self._block_keys, self.order)
 
-    def _blocks(self, rows: DataFrame):
+    def _blocks(self, rows: DataFrame) -> GroupedData:
         return rows.where(F.isnotnull(self.block)).groupBy(*self._block_keys)

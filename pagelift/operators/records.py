@@ -39,6 +39,12 @@ def identify(rows: DataFrame, **keys: str) -> DataFrame:
     ).withColumn("updated_at", to_utc("updated_at"))
 
 
+def with_update_times(rows: DataFrame) -> DataFrame:
+    """Add only ``updated_at``, for rows that are keyed by a ``record_id`` of their own, whatever their JSON says."""
+    written = rows.withColumn("updated_at", once(json_text.pick("record", (UPDATE_KEY,))[0]))
+    return written.withColumn("updated_at", to_utc("updated_at"))
+
+
 def with_keys(rows: DataFrame) -> DataFrame:
     """Add ``keys``, the record's distinct top-level keys in written order; null for a text that is no object."""
     return rows.withColumn("keys", once(json_text.object_keys("record")))

@@ -1,37 +1,30 @@
 """Full exports as snapshots of their collections.
 
 A *snapshot* is the sightings, at least one, of an account and entity in a run that had neither cap nor filter. Only
-snapshots can show that a record is gone. If one has an id twice, the later position counts. The snapshots of a
-collection are ordered by ``started_at``, then ``run_id``.
+snapshots can show that a record is gone. If one has an id twice, the later position counts.
+
+Sightings are first reduced to one row per *delivery*, that is per account, entity and run. Only those rows meet the
+table of runs and are put in order, so neither step feels how many records a run or a collection has.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
 
-from pagelift.operators.joins import attach
 from pagelift.operators.sightings import COLLECTION, sightings
 
 IS_FULL_RUN = "max_records IS NULL AND filter_json IS NULL"
-SNAPSHOT = (*COLLECTION, "started_at", "run_id")
+DELIVERY = (*COLLECTION, "run_id")
 
 
-def in_full_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows that come from full runs, with their run's ``started_at``."""
-    return attach(rows, runs.where(IS_FULL_RUN).select("run_id", "started_at"), ["run_id"])
+def deliveries(landed: DataFrame) -> DataFrame:
+    """Each account, entity and run that has a sighting."""
+    return sightings(landed).select(*DELIVERY).distinct()
 
 
-def snapshot_sightings(landed: DataFrame, runs: DataFrame) -> DataFrame:
-    """The sightings that make up snapshots. Rows of other runs are dropped before they are parsed."""
-    return sightings(in_full_runs(landed, runs))
+def snapshots_among(delivered: DataFrame, runs: DataFrame) -> DataFrame:
+    """Of a table with one row per delivery, the snapshots, with their run's ``started_at``."""
+    return delivered.join(runs.where(IS_FULL_RUN).select("run_id", "started_at"), "run_id")
 
 
-def snapshot_order() -> WindowSpec:
-    """The order of a collection's snapshots, for tables that have been reduced to one row per snapshot."""
+def run_order() -> WindowSpec:
+    """The order of a collection's deliveries: by ``started_at``, then ``run_id``."""
     return Window.partitionBy(*COLLECTION).orderBy("started_at", "run_id")
-
-
-def latest_snapshots(seen: DataFrame) -> DataFrame:
-    """``snapshot_run_id`` and ``snapshot_at`` for each collection, out of its snapshots' sightings."""
-    snapshots = seen.select(*SNAPSHOT).distinct()
-    latest = snapshots.groupBy(*COLLECTION).agg(F.expr("max(struct(started_at, run_id)) AS latest"))
-    return latest.selectExpr(*COLLECTION, "latest.run_id AS snapshot_run_id", "latest.started_at AS snapshot_at")

@@ -87,7 +87,7 @@ def walk(
     if settings is not None:
         pages = attach(pages, settings, keys)
     defaults = {"max_records": "bigint(NULL)", "start_page": "0L", "start_seq": "0L"}
-    pages = pages.selectExpr("*", *(f"{value} AS {name}" for name, value in defaults.items() if name not in pages.columns))
+    pages = pages.selectExpr("*", *(f"{defaults[name]} AS {name}" for name in defaults if name not in pages.columns))
     summed = order.with_sums_before(
         pages.where("page_no >= start_page"), full_before=F.expr(f"int({_IS_FULL})"), seen_before=F.expr("list_length")
     )

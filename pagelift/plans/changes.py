@@ -7,7 +7,7 @@ from pagelift.functions.binding import once
 from pagelift.functions.json_text import differences
 from pagelift.operators.joins import attach
 from pagelift.operators.sightings import COLLECTION, POSITION, RECORD, in_fetch_order, sightings
-from pagelift.operators.snapshots import SNAPSHOT, snapshot_order, snapshot_sightings
+from pagelift.operators.snapshots import DELIVERY, deliveries, run_order, snapshots_among
 from pagelift.sinks.tables import publish
 from pagelift.sources.tables import read_table
 from pagelift.storage import output_folder
@@ -16,17 +16,21 @@ from pagelift.storage import output_folder
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records ``added``, ``removed`` or ``changed`` between each collection's two latest snapshots."""
     landed = read_table(spark, data_dir, "landed_records")
-    snapshots = snapshot_sightings(landed, read_table(spark, data_dir, "export_runs")).select(*SNAPSHOT).distinct()
-    pairs = snapshots.withColumns(
-        {"old_run_id": F.lag("run_id").over(snapshot_order()), "later_run_id": F.lead("run_id").over(snapshot_order())}
+    order = run_order()
+    last_pairs = (
+        snapshots_among(deliveries(landed), read_table(spark, data_dir, "export_runs"))
+        .withColumns({"old_run_id": F.lag("run_id").over(order), "later_run_id": F.lead("run_id").over(order)})
+        .where("old_run_id IS NOT NULL AND later_run_id IS NULL")
+        .selectExpr(*COLLECTION, "old_run_id", "run_id AS new_run_id")
+        .selectExpr("*", "explode(array(old_run_id, new_run_id)) AS run_id")
     )
-    last_pairs = pairs.where("old_run_id IS NOT NULL AND later_run_id IS NULL").selectExpr(
-        *COLLECTION, "old_run_id", "run_id AS new_run_id"
-    )
-
-    seen = sightings(attach(landed, last_pairs, COLLECTION).where("run_id IN (old_run_id, new_run_id)"))
-    sides = seen.groupBy(*RECORD, "old_run_id", "new_run_id").agg(
-        *(F.expr(f"max_by(record, IF(run_id = {s}_run_id, struct(page_no, pos), NULL)) AS {s}") for s in ("old", "new"))
+    sides = (
+        sightings(attach(landed, last_pairs, DELIVERY))
+        .groupBy(*RECORD, "old_run_id", "new_run_id")
+        .agg(
+            F.expr("max_by(record, IF(run_id = old_run_id, struct(page_no, pos), NULL)) AS old"),
+            F.expr("max_by(record, IF(run_id = new_run_id, struct(page_no, pos), NULL)) AS new"),
+        )
     )
     changed_keys = F.when(F.expr("old IS NOT NULL AND new IS NOT NULL"), F.size(differences("old", "new")))
     return (
@@ -50,9 +54,12 @@ def record_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     seen, order = in_fetch_order(read_table(spark, data_dir, "landed_records"))
     compared = order.with_last_before(seen, "previous", F.col("record"))
     starts = F.isnull("previous") | (F.size(differences("previous", "record")) > 0)
-    numbered = order.with_sums_before(compared.withColumn("starts", once(starts)), versions_before=F.expr("int(starts)"))
+    flagged = compared.withColumn("starts", once(starts))
+    numbered = order.with_sums_before(flagged, versions_before=F.expr("int(starts)"))
     # A sighting that starts a version also tells the version before it when that one ended.
-    roles = numbered.selectExpr("*", "explode(IF(starts AND versions_before > 0, array(true, false), array(true))) AS is_own")
+    roles = numbered.selectExpr(
+        "*", "explode(IF(starts AND versions_before > 0, array(true, false), array(true))) AS is_own"
+    )
     versions = roles.groupBy(*RECORD, F.expr("int(versions_before + int(starts AND is_own)) AS version_no")).agg(
         F.expr("min(fetched_at) AS valid_from"),
         F.expr("max(IF(is_own, NULL, fetched_at)) AS valid_to"),

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelift.operators.extraction import extract, open_cursors
-from pagelift.operators.records import identify, with_keys
+from pagelift.operators.records import with_fields
 from pagelift.operators.sightings import COLLECTION
 from pagelift.operators.walk import FINISHED
 from pagelift.sinks.tables import publish
 from pagelift.sources.catalog import PAGINATION_STYLES, Endpoint, find_endpoint, read_catalog
 from pagelift.sources.services import RecordedService, Service
-from pagelift.storage import output_folder
+from pagelift.storage import output_folder, stage
 
 
 class EntityTables:
@@ -47,13 +47,14 @@ def entity_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     tables.create_views()
     publish(tables.left_out(), f"{output_folder(spark, out_dir)}/left_out")
 
-    per_account = identify(tables.elements).groupBy(*COLLECTION).agg(
+    parsed = stage(with_fields(tables.elements).select(*COLLECTION, "record_id", F.map_keys("fields").alias("keys")))
+    per_account = parsed.groupBy(*COLLECTION).agg(
         F.count("*").alias("elements"), F.count_distinct("record_id").alias("ids")
     )
     sizes = per_account.groupBy("entity").agg(
         F.sum("elements").alias("element_count"), F.count("*").alias("account_count"), F.sum("ids").alias("id_count")
     )
-    keys = with_keys(tables.elements).select("entity", F.explode("keys").alias("key_name"))
+    keys = parsed.select("entity", F.explode("keys").alias("key_name"))
     widths = keys.groupBy("entity").agg(F.count_distinct("key_name").alias("key_count"))
     names = spark.range(1).select(F.explode(F.lit(tables.names).cast("array<string>")).alias("entity"))
     return names.join(sizes, "entity", "left").join(widths, "entity", "left").fillna(0)

@@ -12,7 +12,7 @@ from pagelift.operators.headers import key_appearances, with_ordinals
 from pagelift.operators.paths import path_counts
 from pagelift.operators.records import explode_members, with_fields, with_keys
 from pagelift.operators.sightings import COLLECTION, POSITION
-from pagelift.operators.snapshots import SNAPSHOT, in_full_runs, snapshot_order
+from pagelift.operators.snapshots import DELIVERY, run_order, snapshots_among
 from pagelift.sources.tables import read_distinct, read_table
 
 _KINDS = ("null", "string", "integer", "fraction", "boolean", "array", "object")
@@ -50,15 +50,21 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that are ``added`` or ``removed`` from one snapshot to the next, and how many records have them."""
-    landed = in_full_runs(read_table(spark, data_dir, "landed_records"), read_table(spark, data_dir, "export_runs"))
-    seen = with_fields(landed).where("record_id IS NOT NULL").withColumn("keys", once(F.map_keys("fields")))
-    records = seen.groupBy(*SNAPSHOT, "record_id").agg(F.expr("max_by(keys, struct(page_no, pos)) AS keys"))
-    key_counts = records.select(*SNAPSHOT, F.explode("keys").alias("key_name")).groupBy(*SNAPSHOT, "key_name").count()
-    headers = key_counts.groupBy(*SNAPSHOT).agg(F.expr("map_from_entries(collect_list(struct(key_name, count))) AS now"))
-    steps = headers.withColumns(
-        {"before": F.lag("now").over(snapshot_order()), "previous_run_id": F.lag("run_id").over(snapshot_order())}
+    seen = with_fields(read_table(spark, data_dir, "landed_records")).where("record_id IS NOT NULL")
+    headers = (
+        seen.withColumn("keys", once(F.map_keys("fields")))
+        .groupBy(*DELIVERY, "record_id")
+        .agg(F.expr("max_by(keys, struct(page_no, pos)) AS keys"))
+        .select(*DELIVERY, F.explode("keys").alias("key_name"))
+        .groupBy(*DELIVERY, "key_name")
+        .count()
+        .groupBy(*DELIVERY)
+        .agg(F.expr("map_from_entries(collect_list(struct(key_name, count))) AS now"))
     )
-    keys = steps.selectExpr("*", "explode(map_zip_with(before, now, (key, old, new) -> array(old, new))) AS (key_name, n)")
+    steps = snapshots_among(headers, read_table(spark, data_dir, "export_runs")).withColumns(
+        {"was": F.lag("now").over(run_order()), "previous_run_id": F.lag("run_id").over(run_order())}
+    )
+    keys = steps.selectExpr("*", "explode(map_zip_with(was, now, (key, old, new) -> array(old, new))) AS (key_name, n)")
     return keys.where("n[0] IS NULL OR n[1] IS NULL").selectExpr(
         *COLLECTION,
         "run_id",

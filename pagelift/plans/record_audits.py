@@ -8,7 +8,7 @@ from pagelift.functions.scalars import to_date
 from pagelift.operators.joins import Lookup, attach
 from pagelift.operators.records import UPDATE_KEY, identify
 from pagelift.operators.sightings import COLLECTION, POSITION, RECORD, current_versions, sightings
-from pagelift.operators.snapshots import SNAPSHOT, snapshot_order, snapshot_sightings
+from pagelift.operators.snapshots import DELIVERY, run_order, snapshots_among
 from pagelift.sources.tables import read_table
 from pagelift.storage import checkpoint, stage
 
@@ -31,12 +31,12 @@ def offset_drift_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_drift_skips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that a snapshot lacks although snapshots before and after it have them."""
-    presence = checkpoint(_snapshot_ids(spark, data_dir))
-    numbered = presence.select(*SNAPSHOT).distinct().withColumn("snapshot_no", F.row_number().over(snapshot_order()))
-    snapshots = Lookup.of(numbered.drop("started_at"))
+    presence = checkpoint(_delivered_ids(spark, data_dir))
+    full = snapshots_among(presence.select(*DELIVERY).distinct(), read_table(spark, data_dir, "export_runs"))
+    snapshots = Lookup.of(full.select(*DELIVERY, F.row_number().over(run_order()).alias("snapshot_no")))
     # A record has at most one row per snapshot here, however often it was delivered.
     appearances = Window.partitionBy(*RECORD).orderBy("snapshot_no")
-    steps = attach(presence, snapshots, [*COLLECTION, "run_id"]).withColumns(
+    steps = attach(presence, snapshots, DELIVERY).withColumns(
         {"next_no": F.lead("snapshot_no").over(appearances), "after_run_id": F.lead("run_id").over(appearances)}
     )
     skipped = steps.where("next_no > snapshot_no + 1").selectExpr(
@@ -52,10 +52,11 @@ def offset_drift_skips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's size beside the median of the three before it. Below half, it should prove no deletion."""
-    sizes = _snapshot_ids(spark, data_dir).groupBy(*SNAPSHOT).agg(F.count("*").alias("record_count"))
-    usual = F.percentile("record_count", 0.5).over(snapshot_order().rowsBetween(-3, -1))
-    return sizes.withColumn("usual_count", usual).selectExpr(
-        *COLLECTION, "run_id", "record_count", "usual_count", "coalesce(record_count < usual_count / 2, false) AS is_suspect"
+    sizes = _delivered_ids(spark, data_dir).groupBy(*DELIVERY).agg(F.count("*").alias("record_count"))
+    snapshots = snapshots_among(sizes, read_table(spark, data_dir, "export_runs"))
+    usual = F.percentile("record_count", 0.5).over(run_order().rowsBetween(-3, -1))
+    return snapshots.withColumn("usual_count", usual).selectExpr(
+        *DELIVERY, "record_count", "usual_count", "coalesce(record_count < usual_count / 2, false) AS is_suspect"
     )
 
 
@@ -87,9 +88,8 @@ def review_sample(spark: SparkSession, data_dir: str, size: int = 20) -> DataFra
         .where(F.col("sample_no") <= size)
     )
     populations = records.groupBy(*COLLECTION).agg(F.count("*").alias("population"))
-    return drawn.join(populations, list(COLLECTION)).select(*COLLECTION, "sample_no", "record_id", "record", "population")
+    return drawn.select(*COLLECTION, "sample_no", "record_id", "record").join(populations, list(COLLECTION))
 
 
-def _snapshot_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    seen = snapshot_sightings(read_table(spark, data_dir, "landed_records"), read_table(spark, data_dir, "export_runs"))
-    return seen.select(*SNAPSHOT, "record_id").distinct()
+def _delivered_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sightings(read_table(spark, data_dir, "landed_records")).select(*DELIVERY, "record_id").distinct()

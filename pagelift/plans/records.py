@@ -61,7 +61,7 @@ def records_to_jsonl(
 def records_to_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False
 ) -> DataFrame:
-    """Write all landed objects as one ordered CSV export per entity. Returns how each column is filled when read back."""
+    """Write all landed objects as one ordered CSV export per entity. Returns each column's filling, as read back."""
     out = output_folder(spark, out_dir)
     landed = with_keys(read_distinct(spark, data_dir, "landed_records")).withColumn("fits", F.isnotnull("keys"))
     names = _export_by_entity(landed, out, "csv", single_file)
@@ -84,7 +84,8 @@ def _export_by_entity(landed: DataFrame, out: str, out_format: str, single_file:
     checked = stage(landed)
     publish(checked.where("NOT fits").drop("fits", "keys"), f"{out}/set_aside")
     destination = {"name": folder_name(F.concat("entity", F.lit(f".{out_format}"))), "out_format": F.lit(out_format)}
-    exports = Lookup.of(checked.groupBy("entity").agg(F.count_if("fits").alias("record_count")).withColumns(destination))
+    counts = checked.groupBy("entity").agg(F.count_if("fits").alias("record_count"))
+    exports = Lookup.of(counts.withColumns(destination))
     elements = attach(checked.where("fits"), exports, ["entity"])
     ExportFolder(f"{out}/exports", ["name"], POSITION, single_file).write(elements, exports.rows)
     publish(exports.rows, f"{out}/report")

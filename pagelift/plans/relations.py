@@ -63,7 +63,8 @@ def contact_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = output_folder(spark, out_dir)
     landed = _landed(spark, data_dir, "contacts", *BUNDLED_ENTITIES)
     current = stage(current_versions(landed, "record", "updated_at", named_contact="contactId", job_id="jobId"))
-    job_owners = current.where("entity = 'jobs'").selectExpr("account_id", "record_id AS job_id", "named_contact AS contact_id")
+    jobs = current.where("entity = 'jobs'")
+    job_owners = jobs.selectExpr("account_id", "record_id AS job_id", "named_contact AS contact_id")
     members = (
         current.where("entity <> 'tasks'")
         .withColumn("contact_id", F.expr("IF(entity = 'contacts', record_id, named_contact)"))

@@ -42,13 +42,12 @@ def export_replace_previous(spark: SparkSession, data_dir: str, out_dir: str | N
     Returns one row per destination; ``is_stale`` says that its latest run did not succeed.
     """
     pages, walked, runs = _judge_runs(spark, data_dir)
-    run_order = "struct(started_at, run_id)"
     destinations = Lookup.of(
         runs.rows.groupBy("account_id", "output_name", "name").agg(
             F.expr("count(*) AS runs"),
             F.expr("count_if(outcome = 'exported') AS successes"),
-            F.expr(f"max_by(struct(run_id, out_format, record_count), IF(outcome = 'exported', {run_order}, NULL)) AS kept"),
-            F.expr(f"max_by(outcome, {run_order}) <> 'exported' AS is_stale"),
+            F.expr("max(IF(outcome = 'exported', struct(started_at, run_id, out_format, record_count), NULL)) AS kept"),
+            F.expr("max_by(outcome, struct(started_at, run_id)) <> 'exported' AS is_stale"),
         )
     )
     folder = ExportFolder(f"{output_folder(spark, out_dir)}/exports", ["name", "account_id"])
@@ -111,7 +110,9 @@ def _write_runs(folder: ExportFolder, runs: Lookup, walked: DataFrame, pages: Da
 def _first_good_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One response per page of the restarted runs: the good one with the lowest ``attempt``, else a failed one."""
     retries = read_table(spark, data_dir, "page_retries")
-    first_tries = attach(read_table(spark, data_dir, "api_pages"), retries.select("run_id").distinct(), RUN, "left_semi")
+    restarted = retries.select("run_id").distinct()
+    first_tries = attach(read_table(spark, data_dir, "api_pages"), restarted, RUN, "left_semi")
     attempts = retries.unionByName(first_tries.withColumn("attempt", F.lit(0)).select(*retries.columns))
     response = F.min_by(F.struct("attempt", "take", "status", "is_json", "body"), F.struct(has_failed(), "attempt"))
-    return attempts.groupBy("run_id", "page_no").agg(response.alias("response")).select("run_id", "page_no", "response.*")
+    chosen = attempts.groupBy("run_id", "page_no").agg(response.alias("response"))
+    return chosen.select("run_id", "page_no", "response.*")

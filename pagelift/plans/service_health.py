@@ -40,9 +40,10 @@ def outage_episodes(spark: SparkSession, data_dir: str, gap_minutes: int = 10) -
 
     Failures within one period of that length always belong together, so only one row per period is put in order.
     """
-    failures = read_page_log(spark, data_dir).where("status IS NULL OR status >= 500")
     failures = checkpoint(
-        failures.select("run_id", "account_id", "entity", "fetched_at", period("fetched_at", gap_minutes).alias("period"))
+        read_page_log(spark, data_dir)
+        .where("status IS NULL OR status >= 500")
+        .select("run_id", "account_id", "entity", "fetched_at", period("fetched_at", gap_minutes).alias("period"))
     )
 
     periods = failures.groupBy("entity", "period").agg(

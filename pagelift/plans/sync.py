@@ -1,11 +1,11 @@
 """Bringing the destination in line with what was extracted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagelift.functions import json_text
 from pagelift.operators.joins import Lookup, attach
-from pagelift.operators.records import UPDATE_KEY, identify
+from pagelift.operators.records import UPDATE_KEY, identify, with_update_times
 from pagelift.operators.sightings import (
     COLLECTION,
     POSITION,
@@ -16,7 +16,7 @@ from pagelift.operators.sightings import (
     sightings,
     update_marks,
 )
-from pagelift.operators.snapshots import IS_FULL_RUN, in_full_runs, latest_snapshots
+from pagelift.operators.snapshots import DELIVERY, IS_FULL_RUN, deliveries, snapshots_among
 from pagelift.sinks.tables import publish
 from pagelift.sources.tables import read_distinct, read_table
 from pagelift.storage import cached, checkpoint, output_folder
@@ -85,7 +85,8 @@ def target_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count(key_name) AS records"), *(F.expr(f"count_if({test}) AS {name}") for name, test in counts.items())
     )
     return per_key.groupBy(*COLLECTION).agg(
-        *(F.sum(name).alias(name) for name in counts), F.expr("min_by(key_name, struct(-records, key_name)) AS worst_key")
+        *(F.sum(name).alias(name) for name in counts),
+        F.expr("min_by(key_name, struct(-records, key_name)) AS worst_key"),
     )
 
 
@@ -97,7 +98,13 @@ def propagate_deletions(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     seen = sightings(read_table(spark, data_dir, "landed_records"))
     per_run = checkpoint(seen.groupBy(*RECORD, "run_id").agg(F.max("fetched_at").alias("fetched_at")))
-    latest = Lookup.of(latest_snapshots(in_full_runs(per_run, read_table(spark, data_dir, "export_runs"))))
+    snapshots = snapshots_among(per_run.select(*DELIVERY).distinct(), read_table(spark, data_dir, "export_runs"))
+    latest = Lookup.of(
+        snapshots.groupBy(*COLLECTION).agg(
+            F.expr("max_by(run_id, struct(started_at, run_id)) AS snapshot_run_id"),
+            F.expr("max(started_at) AS snapshot_at"),
+        )
+    )
     evidence = (
         attach(per_run, latest, COLLECTION)
         .groupBy(*RECORD)
@@ -122,18 +129,28 @@ def apply_incremental_runs(spark: SparkSession, data_dir: str, out_dir: str | No
     A delta run has no cap and filters by ``lastUpdate`` alone. The last sighting wins, and ``origin`` says whether a
     record is from the ``snapshot`` only, ``replaced`` by a delta or ``added`` by one.
     """
-    is_delta = json_text.object_keys("filter_json") == F.array(F.lit(UPDATE_KEY))
-    runs = read_table(spark, data_dir, "export_runs").where(F.expr(IS_FULL_RUN) | F.isnull("max_records") & is_delta)
-    roles = runs.selectExpr("run_id", "started_at", f"{IS_FULL_RUN} AS is_full")
-    landed = attach(read_table(spark, data_dir, "landed_records"), roles, ["run_id"])
-
-    placed = attach(landed, latest_snapshots(sightings(landed.where("is_full"))), COLLECTION)
-    applied = sightings(placed.where("IF(is_full, run_id = snapshot_run_id, started_at > snapshot_at)"))
-    rebuilt = applied.groupBy(*RECORD).agg(
-        F.expr("max_by(struct(run_id, record), struct(started_at, run_id, page_no, pos)) AS winner"),
-        F.expr("CASE WHEN bool_and(is_full) THEN 'snapshot' WHEN bool_or(is_full) THEN 'replaced' ELSE 'added' END AS origin"),
+    landed = read_table(spark, data_dir, "landed_records")
+    is_delta = F.isnull("max_records") & (json_text.object_keys("filter_json") == F.array(F.lit(UPDATE_KEY)))
+    roles = read_table(spark, data_dir, "export_runs").select(
+        "run_id", "started_at", F.expr(IS_FULL_RUN).alias("is_full"), is_delta.alias("is_delta")
+    )
+    base = F.expr("max(IF(is_full, struct(started_at, run_id), NULL))").over(Window.partitionBy(*COLLECTION))
+    applied = (
+        deliveries(landed)
+        .join(roles, "run_id")
+        .withColumn("base", base)
+        .where("run_id = base.run_id OR is_delta AND started_at > base.started_at")
+        .select(*DELIVERY, "started_at", "is_full")
+    )
+    origin = "CASE WHEN bool_and(is_full) THEN 'snapshot' WHEN bool_or(is_full) THEN 'replaced' ELSE 'added' END"
+    winner = "max_by(struct(run_id, record), struct(started_at, run_id, page_no, pos))"
+    rebuilt = (
+        sightings(attach(landed, applied, DELIVERY))
+        .groupBy(*RECORD)
+        .agg(F.expr(origin).alias("origin"), F.expr(winner).alias("winner"))
+        .select(*RECORD, "winner.run_id", "origin", "winner.record")
     )
-    return publish(rebuilt.select(*RECORD, "winner.run_id", "origin", "winner.record"), f"{output_folder(spark, out_dir)}/collections")
+    return publish(rebuilt, f"{output_folder(spark, out_dir)}/collections")
 
 
 def next_update_filters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -147,7 +164,6 @@ def _source_beside_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per key on either side, with both records and their update times."""
     current = current_versions(read_table(spark, data_dir, "landed_records"), "record", "updated_at")
     source = current.selectExpr(*RECORD, "record AS source_record", "updated_at AS source_at")
-    # The destination is keyed by its own column, whatever id its JSON holds.
-    stored = identify(read_table(spark, data_dir, "target_records").withColumnRenamed("record_id", "stored_id"))
-    target = stored.selectExpr(*COLLECTION, "stored_id AS record_id", "record AS target_record", "updated_at AS target_at")
+    stored = with_update_times(read_table(spark, data_dir, "target_records"))
+    target = stored.selectExpr(*RECORD, "record AS target_record", "updated_at AS target_at")
     return source.join(target, list(RECORD), "full")

@@ -80,7 +80,7 @@ class ExportFolder:
         self._replacing(self._in_order(rows, sizes["total"], sizes["largest"]), line).text(self.path, lineSep="\n")
         if empty:
             # Spark makes a file only for a row. Its CSV writer prints nothing for a row that is a single null.
-            blanks = exports.where("record_count = 0 OR column_count = 0").repartition(min(empty, _tasks(rows)), *self.keys)
+            blanks = exports.where("record_count = 0 OR column_count = 0").repartition(_tasks(rows), *self.keys)
             self._replacing(blanks, F.expr("string(NULL)")).csv(self.path)
         return exports
 
@@ -104,7 +104,8 @@ class ExportFolder:
             part_lines = max(MIN_PART_LINES, total_lines // tasks + 1)
             last_part = largest_export // part_lines
             part = F.expr(f"least(coalesce(seq_no, 0) DIV {part_lines}, {last_part})")
-            shared = rows.repartitionById(tasks + last_part, (F.pmod(F.hash(*self.keys), F.lit(tasks)) + part).cast("int"))
+            first_task = F.pmod(F.hash(*self.keys), F.lit(tasks))
+            shared = rows.repartitionById(tasks + last_part, (first_task + part).cast("int"))
         return shared.sortWithinPartitions(*position)
 
     def _replacing(self, rows: DataFrame, line: Column) -> DataFrameWriter:

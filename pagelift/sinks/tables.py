@@ -21,7 +21,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = partition_by
+        self.partition_by = list(partition_by)
 
     def commits(self, before: int | None = None) -> dict[int, str]:
         """The folders of the complete commits by number, in order; only those below ``before`` if it is given."""
@@ -47,9 +47,7 @@ class Table:
             return empty_frame(self.spark, schema)
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         # A folder name cannot tell an empty text from null.
-        return rows.selectExpr(
-            *(f"coalesce(`{name}`, '') AS `{name}`" if name in self.partition_by else f"`{name}`" for name in schema.names)
-        )
+        return rows.select(*schema.names).fillna("", self.partition_by)
 
     def read_all(self, before: int | None = None) -> DataFrame:
         """The rows of all commits, or of those with a number below ``before``."""

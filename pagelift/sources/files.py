@@ -60,7 +60,7 @@ def _read(spark: SparkSession, path: str, key_schema: str | None, whole: _Parser
 
 @contextmanager
 def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """Unless told otherwise Spark lists each folder in a task of its own, which costs more than reading a small export."""
+    """By default Spark lists each folder in a task of its own, which costs more than reading a small export."""
     if spark.conf.get(_LISTING_TASKS, None) is not None:
         yield
         return

@@ -64,7 +64,8 @@ def open_http() -> Transport:
         except requests.RequestException:
             return Response(None, None)
         declares_charset = "charset" in reply.headers.get("Content-Type", "").lower()
-        return Response(reply.status_code, reply.text if declares_charset else reply.content.decode("utf-8-sig", "replace"))
+        body = reply.text if declares_charset else reply.content.decode("utf-8-sig", "replace")
+        return Response(reply.status_code, body)
 
     return send
 

@@ -39,6 +39,7 @@ from pagelift.sources.http import Client, Response, Transport, inspect_response,
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SCHEMA = "entity string, page_no bigint, skip bigint, take int, url string, status int, is_json boolean, body string"
 _STANDARD = {endpoint.entity: asdict(endpoint) for endpoint in STANDARD_ENDPOINTS}
 
 
@@ -57,7 +58,7 @@ class PagedJsonSource(DataSource):
         return "paged_json"
 
     def schema(self) -> str:
-        return "entity string, page_no bigint, skip bigint, take int, url string, status int, is_json boolean, body string"
+        return _SCHEMA
 
     def reader(self, schema) -> "PagedJsonReader":
         return PagedJsonReader(self.options)

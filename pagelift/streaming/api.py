@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelift.operators import extraction
-from pagelift.operators.records import UPDATE_KEY, identify
+from pagelift.operators.records import UPDATE_KEY, identify, with_update_times
 from pagelift.operators.sightings import COLLECTION, RECORD, sightings, update_marks
 from pagelift.operators.walk import FINISHED, kept_elements
 from pagelift.sinks.tables import Table, publish
@@ -55,7 +55,8 @@ def stream_paged_source(
         return True
 
     run_steps(spark, out, fetch_next)
-    publish(positions.read_latest().where("ending = 'failed'").select("account_id", "next_skip", "error"), f"{out}/halted")
+    halted = positions.read_latest().where("ending = 'failed'").select("account_id", "next_skip", "error")
+    publish(halted, f"{out}/halted")
     return elements.read_all().drop("record")
 
 
@@ -87,8 +88,7 @@ def stream_live_change_poll(
     failures = Table(spark, f"{out}/failures", f"{collection}, ending string, error string")
 
     if not filters.commits():
-        target = read_table(spark, data_dir, "target_records").withColumnRenamed("record_id", "stored_id")
-        loaded = identify(target).withColumn("record_id", F.col("stored_id"))
+        loaded = with_update_times(read_table(spark, data_dir, "target_records"))
         mirror.upsert(loaded, 0)
         if since:
             filters.commit(cursors.withColumn("filter_json", F.lit(canonical_json({UPDATE_KEY: since}))), 0)
@@ -99,7 +99,8 @@ def stream_live_change_poll(
         poll_no, started = len(filters.commits()), datetime.now(UTC)
         if max_polls is not None and poll_no > max_polls:
             return False
-        found = extraction.extract(service, cursors.join(filters.read_latest(), list(COLLECTION), "left"), f"{out}/polls/{poll_no}")
+        filtered = cursors.join(filters.read_latest(), list(COLLECTION), "left")
+        found = extraction.extract(service, filtered, f"{out}/polls/{poll_no}")
         polled_at = F.lit(started.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
         with cached(sightings(found.elements()).withColumn("polled_at", polled_at)) as seen:
             newest = F.expr("max_by(struct(updated_at, record), struct(updated_at, seq_no)) AS newest")

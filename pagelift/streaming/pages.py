@@ -6,6 +6,7 @@ page bodies wait in tables, never in the state store.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pagelift.functions.responses import has_failed
 from pagelift.operators import walk
@@ -19,6 +20,12 @@ from pagelift.storage import checkpoint, output_folder, stage
 from pagelift.streaming.runner import Pace
 
 _PAGE = ["run_id", "page_no"]
+_CURSOR_SCHEMA = "run_id bigint, ending string, stop_page bigint, elements_kept bigint"
+_RECORD_SCHEMA = "run_id bigint, seq_no bigint, page_no bigint, pos int, record_id string, note string, record string"
+_STATUS_SCHEMA = (
+    "run_id bigint, ending string, elements_kept bigint, resume_page bigint, pages_seen bigint,"
+    " last_landed_at timestamp_ntz"
+)
 
 
 class WalkInProgress:
@@ -28,21 +35,21 @@ class WalkInProgress:
     only those and its own pages, never the ones that earlier batches have dealt with.
     """
 
-    def __init__(self, out: str, runs: DataFrame, pages: DataFrame):
+    def __init__(self, runs: DataFrame, out: str, page_schema: StructType):
         spark = runs.sparkSession
-        self._caps = runs.select("run_id", "max_records")
-        self._waiting = Table(spark, f"{out}/waiting", pages.schema)
-        schema = "run_id bigint, ending string, stop_page bigint, elements_kept bigint"
-        self.cursors = UpsertTable(Table(spark, f"{out}/cursors", schema), RUN)
+        self._runs = runs
+        self._waiting = Table(spark, f"{out}/waiting", page_schema)
+        self.cursors = UpsertTable(Table(spark, f"{out}/cursors", _CURSOR_SCHEMA), RUN)
 
     def advance(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Take in a batch of measured pages. Returns the walk over the pages in hand, and those pages."""
         in_hand = stage(batch.unionByName(self._waiting.read_latest(batch_id)).dropDuplicates(_PAGE))
-        runs = self._caps.join(in_hand.select("run_id").distinct(), "run_id", "left_semi")
         starts = (
-            runs.join(self.cursors.read(batch_id), "run_id", "left")
+            self._runs.join(in_hand.select("run_id").distinct(), "run_id", "left_semi")
+            .join(self.cursors.read(batch_id), "run_id", "left")
             .where("coalesce(ending, 'missing') = 'missing'")
-            .selectExpr("run_id", "max_records", "coalesce(stop_page, 0) AS start_page", "coalesce(elements_kept, 0) AS start_seq")
+            .selectExpr("run_id", "max_records", "stop_page AS start_page", "elements_kept AS start_seq")
+            .fillna(0, ["start_page", "start_seq"])
         )
         walked = walk.walk(in_hand.select("run_id", *walk.PAGE_FACTS), RUN, starts)
 
@@ -53,13 +60,14 @@ class WalkInProgress:
         return walked, in_hand
 
 
-def stream_pages_to_records(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_pages_to_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Append each page's elements to ``records``, numbered, as soon as all earlier pages of its run are in."""
     out = output_folder(spark, out_dir)
     pages = walk.measure(pace.read(spark, data_dir, "api_pages"), "run_id", "body")
-    progress = WalkInProgress(out, read_table(spark, data_dir, "export_runs"), pages)
-    schema = "run_id bigint, seq_no bigint, page_no bigint, pos int, record_id string, note string, record string"
-    records = Table(spark, f"{out}/records", schema)
+    progress = WalkInProgress(read_table(spark, data_dir, "export_runs"), out, pages.schema)
+    records = Table(spark, f"{out}/records", _RECORD_SCHEMA)
 
     def release(batch: DataFrame, batch_id: int) -> None:
         walked, in_hand = progress.advance(batch, batch_id)
@@ -69,55 +77,58 @@ def stream_pages_to_records(spark: SparkSession, data_dir: str, out_dir: str | N
     return records.read_all().drop("record")
 
 
-def stream_run_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_run_progress(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep ``status``, a board with each run's ending so far and the page at which it must go on."""
     out = output_folder(spark, out_dir)
     pages = walk.measure(pace.read(spark, data_dir, "api_pages"), "run_id", "landed_at").dropDuplicates(_PAGE)
-    progress = WalkInProgress(out, read_table(spark, data_dir, "export_runs"), pages)
-    schema = (
-        "run_id bigint, ending string, elements_kept bigint, resume_page bigint, pages_seen bigint,"
-        " last_landed_at timestamp_ntz"
-    )
-    status = UpsertTable(Table(spark, f"{out}/status", schema), RUN)
+    progress = WalkInProgress(read_table(spark, data_dir, "export_runs"), out, pages.schema)
+    status = UpsertTable(Table(spark, f"{out}/status", _STATUS_SCHEMA), RUN)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         new_pages = checkpoint(batch)
         progress.advance(new_pages, batch_id)
-        arrivals = new_pages.groupBy("run_id").agg(F.count("*").alias("arrived"), F.max("landed_at").alias("landed_at"))
-        earlier = status.read(batch_id).select("run_id", "pages_seen", "last_landed_at")
-        board = arrivals.join(progress.cursors.read(batch_id + 1), "run_id").join(earlier, "run_id", "left")
-        rows = board.selectExpr(
-            "run_id",
-            "ending",
-            "elements_kept",
-            f"IF({walk.FINISHED}, NULL, stop_page) AS resume_page",
-            "coalesce(pages_seen, 0) + arrived AS pages_seen",
-            "greatest(last_landed_at, landed_at) AS last_landed_at",
+        changed = (
+            new_pages.groupBy("run_id")
+            .agg(F.count("*").alias("arrived"), F.max("landed_at").alias("landed_at"))
+            .join(progress.cursors.read(batch_id + 1), "run_id")
+            .join(status.read(batch_id).select("run_id", "pages_seen", "last_landed_at"), "run_id", "left")
+            .selectExpr(
+                "run_id",
+                "ending",
+                "elements_kept",
+                f"IF({walk.FINISHED}, NULL, stop_page) AS resume_page",
+                "coalesce(pages_seen, 0) + arrived AS pages_seen",
+                "greatest(last_landed_at, landed_at) AS last_landed_at",
+            )
         )
-        status.upsert(rows, batch_id)
+        status.upsert(changed, batch_id)
 
     pace.run(pages, out, update)
     return status.read()
 
 
-def stream_failure_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_failure_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep ``windows``: the share of failing pages per entity in hour-long windows that start every 15 minutes.
 
     ``late_pages`` landed more than ten minutes after they were fetched, and still count in their own windows.
     """
     out = output_folder(spark, out_dir)
-    pages = pace.read(spark, data_dir, "api_pages").select(
-        *_PAGE,
-        "entity",
-        "fetched_at",
-        has_failed().alias("failed"),
-        F.expr("landed_at > fetched_at + INTERVAL 10 MINUTES AS is_late"),
-    )
+    is_late = F.expr("landed_at > fetched_at + INTERVAL 10 MINUTES AS is_late")
     counts = (
-        pages.dropDuplicates(_PAGE)
-        .groupBy("entity", F.window("fetched_at", "1 hour", "15 minutes"))
-        .agg(F.count("*").alias("pages"), F.count_if("failed").alias("failed_pages"), F.count_if("is_late").alias("late_pages"))
-        .selectExpr("entity", "window.start AS window_start", "pages", "failed_pages", "failed_pages / pages AS failure_share", "late_pages")
+        pace.read(spark, data_dir, "api_pages")
+        .select(*_PAGE, "entity", "fetched_at", has_failed().alias("failed"), is_late)
+        .dropDuplicates(_PAGE)
+        .groupBy("entity", F.window("fetched_at", "1 hour", "15 minutes")["start"].alias("window_start"))
+        .agg(
+            F.expr("count(*) AS pages"),
+            F.expr("count_if(failed) AS failed_pages"),
+            F.expr("count_if(failed) / count(*) AS failure_share"),
+            F.expr("count_if(is_late) AS late_pages"),
+        )
     )
     windows = UpsertTable(Table(spark, f"{out}/windows", counts.schema), ["entity", "window_start"])
     # The checkpoint runs the batch even when it is a repeat, which Spark needs in order to save its state.

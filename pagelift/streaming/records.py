@@ -10,20 +10,30 @@ from pagelift.operators.records import identify, with_keys
 from pagelift.operators.sightings import COLLECTION, FETCH_ORDER, RECORD, VERSION_ORDER, quarantined, reduce_to_current
 from pagelift.sinks.tables import Table
 from pagelift.sinks.upserts import UpsertTable
-from pagelift.sources.tables import read_table
+from pagelift.sources.tables import SCHEMAS, read_table
 from pagelift.storage import cached, checkpoint, output_folder
 from pagelift.streaming.runner import Pace
 
-_FETCH_POSITION = "fetched_at timestamp_ntz, run_id bigint, page_no bigint, pos int"
-
-
-def stream_upsert_records(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+_MIRROR_SCHEMA = SCHEMAS["landed_records"] + ", record_id string, updated_at timestamp_ntz"
+_QUARANTINE_SCHEMA = SCHEMAS["landed_records"] + ", problem string"
+_FETCHED = "fetched_at timestamp_ntz, run_id bigint, page_no bigint, pos int"
+_NEW_KEY_SCHEMA = f"entity string, key_name string, {_FETCHED}"
+_HEADER_SCHEMA = (
+    f"entity string, key_name string, ordinal bigint, first struct<{_FETCHED}, place int>, last struct<{_FETCHED}>"
+)
+_FILE_SCHEMA = "account_id bigint, entity string, run_id bigint, file_name string, written_at timestamp_ntz"
+_LINE_SCHEMA = (
+    "account_id bigint, entity string, line_no bigint, run_id bigint, record_id string, note string, record string"
+)
+
+
+def stream_upsert_records(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep ``mirror`` at the current version of every record. Rows without an id are appended to ``quarantine``."""
     out = output_folder(spark, out_dir)
-    landed = f"account_id bigint, entity string, {_FETCH_POSITION}, record string"
-    versions = Table(spark, f"{out}/mirror", f"{landed}, record_id string, updated_at timestamp_ntz")
-    mirror = UpsertTable(versions, RECORD, VERSION_ORDER)
-    quarantine = Table(spark, f"{out}/quarantine", f"{landed}, problem string")
+    mirror = UpsertTable(Table(spark, f"{out}/mirror", _MIRROR_SCHEMA), RECORD, VERSION_ORDER)
+    quarantine = Table(spark, f"{out}/quarantine", _QUARANTINE_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         with cached(reduce_to_current(batch)) as reduced:
@@ -34,21 +44,22 @@ def stream_upsert_records(spark: SparkSession, data_dir: str, out_dir: str | Non
     return mirror.read().select(*RECORD, "updated_at", "fetched_at", "record")
 
 
-def stream_header_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Keep ``header``, each entity's keys in order of first fetching, and append keys never seen before to ``new_keys``.
+def stream_header_keys(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep ``header``, each entity's keys in order of first fetching, and append unseen keys to ``new_keys``.
 
     A late row can move a key forward, but does not announce it again.
     """
     out = output_folder(spark, out_dir)
     key = ["entity", "key_name"]
-    spans = f"first struct<{_FETCH_POSITION}, place int>, last struct<{_FETCH_POSITION}>"
-    header = Table(spark, f"{out}/header", f"entity string, key_name string, ordinal bigint, {spans}")
-    new_keys = Table(spark, f"{out}/new_keys", "entity string, key_name string, fetched_at timestamp_ntz, run_id bigint")
+    header = Table(spark, f"{out}/header", _HEADER_SCHEMA)
+    new_keys = Table(spark, f"{out}/new_keys", _NEW_KEY_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        arrived = key_appearances(with_keys(batch), ["entity"], FETCH_ORDER)
         merged = checkpoint(
-            arrived.unionByName(header.read_latest(batch_id), allowMissingColumns=True)
+            key_appearances(with_keys(batch), ["entity"], FETCH_ORDER)
+            .unionByName(header.read_latest(batch_id), allowMissingColumns=True)
             .groupBy(*key)
             .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.expr("count(ordinal) = 0 AS is_new"))
         )
@@ -57,33 +68,37 @@ def stream_header_keys(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     pace.run(pace.read(spark, data_dir, "landed_records"), out, update)
     return header.read_latest().selectExpr(
-        *key, "ordinal", "first.fetched_at AS first_seen_at", "first.run_id AS first_run_id", "last.fetched_at AS last_seen_at"
+        *key,
+        "ordinal",
+        "first.fetched_at AS first_seen_at",
+        "first.run_id AS first_run_id",
+        "last.fetched_at AS last_seen_at",
     )
 
 
-def stream_export_folder(spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def stream_export_folder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Let each collection hold the records of its newest complete JSONL export. See :class:`NewestExports`."""
     out = output_folder(spark, out_dir)
-    exports = NewestExports(out, read_table(spark, data_dir, "export_runs"))
+    exports = NewestExports(read_table(spark, data_dir, "export_runs"), out)
     pace.run(pace.read(spark, data_dir, "export_files").where("out_format = 'jsonl'"), out, exports.take_in)
     return exports.records().drop("record")
 
 
 class NewestExports:
-    """``newest`` names the file that each collection holds, and ``lines`` has the records of every file that was so named.
+    """``newest`` names the file that each collection holds, and ``lines`` has the records of all files so named.
 
     A file replaces the one before it whole, even if it is empty. One that does not end with a line break was cut off
     by a stop: it replaces nothing and is appended to ``torn_files``.
     """
 
-    def __init__(self, out: str, runs: DataFrame):
+    def __init__(self, runs: DataFrame, out: str):
         spark = runs.sparkSession
         self._runs = runs.select("run_id", *COLLECTION)
-        file = "account_id bigint, entity string, run_id bigint, file_name string, written_at timestamp_ntz"
-        line = "account_id bigint, entity string, line_no bigint, run_id bigint, record_id string, note string, record string"
-        self._newest = UpsertTable(Table(spark, f"{out}/newest", file), COLLECTION)
-        self._lines = Table(spark, f"{out}/lines", line)
-        self.torn_files = Table(spark, f"{out}/torn_files", file)
+        self._newest = UpsertTable(Table(spark, f"{out}/newest", _FILE_SCHEMA), COLLECTION)
+        self._lines = Table(spark, f"{out}/lines", _LINE_SCHEMA)
+        self.torn_files = Table(spark, f"{out}/torn_files", _FILE_SCHEMA)
 
     def take_in(self, batch: DataFrame, batch_id: int) -> None:
         """Handle a batch of JSONL files. Only those that become a collection's newest are split and parsed."""
@@ -97,9 +112,9 @@ class NewestExports:
         winners = Lookup.of(best.select(*COLLECTION, "best.*").where("NOT is_held"))
 
         files = attach(batch.select("run_id", "content"), winners, ["run_id"]).dropDuplicates(["run_id"])
-        lines = identify(content_lines(files, [*COLLECTION, "run_id"]).withColumnRenamed("line", "record"), note="note")
+        lines = content_lines(files, [*COLLECTION, "run_id"]).withColumnRenamed("line", "record")
         # Lines first: a reader sees them only once their file is named as the newest.
-        self._lines.commit(lines.where("is_record"), batch_id)
+        self._lines.commit(identify(lines, note="note").where("is_record"), batch_id)
         self._newest.upsert(winners.rows, batch_id)
 
     def records(self) -> DataFrame:

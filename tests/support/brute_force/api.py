@@ -74,7 +74,8 @@ def export_jobs_capped_jsonl(tables):
 
 
 def export_activities_since_jsonl(tables):
-    for account_id, line_no, item in lines(fetch(tables, "GET", "/api/activities", filters={"lastUpdate": "2026-01-01"})):
+    fetched = fetch(tables, "GET", "/api/activities", filters={"lastUpdate": "2026-01-01"})
+    for account_id, line_no, item in lines(fetched):
         yield account_id, line_no, record_id(item), updated_at(item), text(item, "note"), AnySpacing(item)
 
 
@@ -91,8 +92,12 @@ def export_invoices_typed(tables):
         "paid": {"true": True, "false": False}.get,
     }
     for account_id, row_no, invoice in lines(fetch(tables, "POST", "/api/invoices/search")):
-        given = {key: convert(text(invoice, key)) for key, convert in converters.items() if text(invoice, key) is not None}
-        problem = next((key for key in given if given[key] is None), None if isinstance(invoice, dict) else "not_object")
+        given = {
+            key: convert(text(invoice, key)) for key, convert in converters.items() if text(invoice, key) is not None
+        }
+        problem = next(
+            (key for key in given if given[key] is None), None if isinstance(invoice, dict) else "not_object"
+        )
         yield account_id, row_no, *map(given.get, converters), problem
 
 
@@ -163,7 +168,8 @@ def validate_export_requests(tables):
             yield run.run_id, next(name for name in faults if faults[name]), None, None, None, None
         else:
             auth = "both" if account.api_key and account.token else "key" if account.api_key else "token"
-            yield run.run_id, "ok", first_take(run), output_name(run), account.base_url.rstrip("/") + paths[run.entity], auth
+            url = account.base_url.rstrip("/") + paths[run.entity]
+            yield run.run_id, "ok", first_take(run), output_name(run), url, auth
 
 
 def request_parameters(tables):
@@ -181,4 +187,5 @@ def request_parameters(tables):
             for name, value in request.items():
                 items = [item for item in (value if isinstance(value, (list, dict)) else [value]) if item is not None]
                 for item_no, item in enumerate(items):
-                    yield run.run_id, name, item_no, "GET", entry.path, str(item) if isinstance(item, (bool, str)) else compact(item)
+                    sent = str(item) if isinstance(item, (bool, str)) else compact(item)
+                    yield run.run_id, name, item_no, "GET", entry.path, sent

@@ -120,7 +120,8 @@ def silent_truncation_audit(tables):
             shape, listed = envelope(last.body)
             beyond = sum(len(elements(page)) for page in pages if page.page_no > stop_page and not fails(page))
             if shape == "none" or beyond:
-                yield run_id, stop_page, last.take, len(listed), beyond, "unknown_shape" if shape == "none" else "later_records"
+                reason = "unknown_shape" if shape == "none" else "later_records"
+                yield run_id, stop_page, last.take, len(listed), beyond, reason
 
 
 def stuck_paging_audit(tables):
@@ -162,7 +163,8 @@ def outage_episodes(tables):
                 episodes.append([])
             episodes[-1].append(page)
         for hit in episodes:
-            yield entity, hit[0].fetched_at, hit[-1].fetched_at, len(hit), len(group(hit, "run_id")), len(group(hit, "account_id"))
+            counts = len(hit), len(group(hit, "run_id")), len(group(hit, "account_id"))
+            yield entity, hit[0].fetched_at, hit[-1].fetched_at, *counts
 
 
 def peak_request_rate(tables):

@@ -52,7 +52,8 @@ def align_records(tables):
     keys = ("id", "name", "email", "phone", "active", "address", "tags", "note", "ID", "geo.lat")
     for row in landed(tables):
         if row.entity == "contacts":
-            yield row.run_id, row.page_no, row.pos, *(text(row.value, key) for key in keys), len(row.value.keys() - keys)
+            texts = [text(row.value, key) for key in keys]
+            yield row.run_id, row.page_no, row.pos, *texts, len(row.value.keys() - keys)
 
 
 def records_to_jsonl(tables):
@@ -87,7 +88,14 @@ def infer_column_types(tables):
             return "bigint"
         if kinds == {int} and all(abs(value) < 10**38 for value in values):
             return "decimal"
-        named = [(set(), "void"), ({bool}, "boolean"), ({list}, "array"), ({dict}, "object"), ({float}, "double"), ({int, float}, "double")]
+        named = [
+            (set(), "void"),
+            ({bool}, "boolean"),
+            ({list}, "array"),
+            ({dict}, "object"),
+            ({float}, "double"),
+            ({int, float}, "double"),
+        ]
         return next((name for exactly, name in named if kinds == exactly), "string")
 
     for collection, records in values_by(tables, "account_id", "entity").items():
@@ -165,7 +173,8 @@ def update_filter_audit(tables):
         if since and run.run_id in by_run:
             times = [row.updated_at for row in by_run[run.run_id] if row.updated_at]
             too_old = sum(time.date() < since for time in times)
-            yield run.run_id, since, len(times) - too_old, too_old, len(by_run[run.run_id]) - len(times), min(times, default=None)
+            undated = len(by_run[run.run_id]) - len(times)
+            yield run.run_id, since, len(times) - too_old, too_old, undated, min(times, default=None)
 
 
 def current_records(tables):
@@ -218,7 +227,9 @@ def propagate_deletions(tables):
 
 def apply_incremental_runs(tables):
     filters = {run: parse(run.filter_json) for run in tables.export_runs if run.max_records is None}
-    deltas = {run.run_id: run.started_at for run, f in filters.items() if isinstance(f, dict) and list(f) == ["lastUpdate"]}
+    deltas = {
+        run.run_id: run.started_at for run, f in filters.items() if isinstance(f, dict) and list(f) == ["lastUpdate"]
+    }
     changes = group((row for row in landed(tables) if row.record_id and row.run_id in deltas), "account_id", "entity")
     for collection, taken in snapshots(tables).items():
         run, base = taken[-1]
@@ -260,7 +271,8 @@ def field_change_log(tables):
     for key, rows in by_record(sightings(tables)).items():
         for old, new in pairwise(rows):
             for name in changed_keys(old.value, new.value):
-                yield new.run_id, new.page_no, new.pos, name, *key, new.fetched_at, text(old.value, name), text(new.value, name)
+                texts = text(old.value, name), text(new.value, name)
+                yield new.run_id, new.page_no, new.pos, name, *key, new.fetched_at, *texts
 
 
 def invoice_lines_table(tables):
@@ -268,7 +280,8 @@ def invoice_lines_table(tables):
         lines = row.value.get("lines")
         for line_no, line in enumerate(lines if isinstance(lines, list) else []):
             if isinstance(line, dict):
-                yield row.account_id, row.record_id, line_no, text(line, "sku"), number(text(line, "qty")), number(text(line, "price"))
+                amounts = number(text(line, "qty")), number(text(line, "price"))
+                yield row.account_id, row.record_id, line_no, text(line, "sku"), *amounts
 
 
 def orphan_references(tables):
@@ -302,7 +315,8 @@ def duplicate_contact_clusters(tables):
         for row in rows:
             email = lower_ascii((text(row.value, "email") or "").strip(" "))
             phone = re.sub("[^0-9]", "", text(row.value, "phone") or "")
-            ids, addresses = {row.record_id}, {email if "@" in email else None, phone if len(phone) > 6 else None} - {None}
+            ids = {row.record_id}
+            addresses = {email if "@" in email else None, phone if len(phone) > 6 else None} - {None}
             touching = [cluster for cluster in clusters if cluster[1] & addresses]
             for cluster in touching:
                 clusters.remove(cluster)
@@ -327,4 +341,6 @@ def task_load_order(tables):
 def review_sample(tables):
     for collection, rows in group(current(tables).values(), "account_id", "entity").items():
         rows.sort(key=lambda row: hashlib.sha256(f"{row.entity}/{row.record_id}".encode()).hexdigest())
-        yield from ((*collection, no, row.record_id, row.record, len(rows)) for no, row in enumerate(rows[:20], start=1))
+        yield from (
+            (*collection, no, row.record_id, row.record, len(rows)) for no, row in enumerate(rows[:20], start=1)
+        )

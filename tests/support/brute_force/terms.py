@@ -121,8 +121,12 @@ def header(records):
 
 def landed(tables):
     """The landed objects, ordered by run, page and position."""
-    parsed = ((row, parse(row.record)) for row in sorted(tables.landed_records, key=attrgetter("run_id", "page_no", "pos")))
-    return [Landed(*row, value, record_id(value), updated_at(value)) for row, value in parsed if isinstance(value, dict)]
+    parsed = (
+        (row, parse(row.record)) for row in sorted(tables.landed_records, key=attrgetter("run_id", "page_no", "pos"))
+    )
+    return [
+        Landed(*row, value, record_id(value), updated_at(value)) for row, value in parsed if isinstance(value, dict)
+    ]
 
 
 def sightings(tables):

@@ -16,7 +16,9 @@ class FakeApi:
         (folder / "log").mkdir(parents=True)
         self.serve(records, **behaviour)
 
-    def serve(self, records: list, page_limit: int | None = None, ignores_skip: bool = False, answers: dict | None = None):
+    def serve(
+        self, records: list, page_limit: int | None = None, ignores_skip: bool = False, answers: dict | None = None
+    ):
         """``answers`` maps a skip to the status and body to give instead of its page."""
         setup = {"records": records, "page_limit": page_limit, "ignores_skip": ignores_skip, "answers": answers or {}}
         (self.folder / "setup.json").write_text(json.dumps(setup))

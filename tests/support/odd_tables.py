@@ -33,30 +33,40 @@ ACCOUNTS = [
 ]
 ENTITIES = ["contacts", "contacts", "jobs", "tasks", "tasks", "invoices", "activities", "mémos/2", ""]
 TEXTS = [
-    *("", " ", "plain", " padded ", "null", "NULL", "true", "7", "2,50", "[1]", '{"a": 1}', "[draft]", "None's"),
-    *('say "hi" ', '"', "back\\slash\\", "\\u0022", "\\uD83D\\uDD27", "a\nb", "a\r\nb", "end\r", "\t\x01\x1f\x7f"),
-    *("é", "e\u0301", "🔧 文", "\u2028\u0085", "\ufeffmark", "x" * 600),
+    "", " ", "plain", " padded ", "null", "NULL", "true", "7", "2,50", "[1]", '{"a": 1}', "[draft]", "None's",
+    'say "hi" ', '"', "back\\slash\\", "\\u0022", "\\uD83D\\uDD27", "a\nb", "a\r\nb", "end\r", "\t\x01\x1f\x7f", "é",
+    "e\u0301", "🔧 文", "\u2028\u0085", "\ufeffmark", "x" * 600,
+]
+KEYS = [
+    "ID", "note ", "Note", "geo.lat", "geo_lat", "ref, old", 'size"', "in/out~", "`tag`", "2nd", "città", "", "*",
+    "a\nb",
 ]
-KEYS = ["ID", "note ", "Note", "geo.lat", "geo_lat", "ref, old", 'size"', "in/out~", "`tag`", "2nd", "città", "", "*", "a\nb"]
 NUMBERS = [0, -1, 7, 2**53 + 1, 2**63 - 1, -(2**63), 2**63, 10**38, 1.1, 2.0, -0.5, 1234567.25]
 TIMES = [
-    *("2026-01-01T00:00:00", "2026-01-01T00:30:00+01:00", "2025-12-31T23:30:00-05:30", "2026-02-01T10:00:00.5Z"),
-    *("2026-03-08T02:30:00.123456", "2027-01-01T00:00:00", "2026-02-30T10:00:00", "2026-01-01T24:00:00", "2026-01-01"),
-    *("2026-01-01T10:00:00.1234567", "2026-01-01T10:00:00\n", "2026-01-01 10:00:00", "2026-01-01T10:00:60", "", None, 17),
+    "2026-01-01T00:00:00", "2026-01-01T00:30:00+01:00", "2025-12-31T23:30:00-05:30", "2026-02-01T10:00:00.5Z",
+    "2026-03-08T02:30:00.123456", "2027-01-01T00:00:00", "2026-02-30T10:00:00", "2026-01-01T24:00:00", "2026-01-01",
+    "2026-01-01T10:00:00.1234567", "2026-01-01T10:00:00\n", "2026-01-01 10:00:00", "2026-01-01T10:00:60", "", None,
+    17,
+]
+NOT_RECORDS = [
+    None, "", " ", "null", "7", '"{}"', "[]", '[{"id": 1}]', '{"id": 1', '{"id": 1} x', "{'id': 1}", '{"id": NaN}'
+]
+NOT_LISTS = [
+    None, "", "<html>🔧" + "é" * 600, "null", "42", "{}", '{"Data": [1]}', '{"data": "[1]"}', "[1] x", '[{"id": 1},'
 ]
-NOT_RECORDS = [None, "", " ", "null", "7", '"{}"', "[]", '[{"id": 1}]', '{"id": 1', '{"id": 1} x', "{'id': 1}", '{"id": NaN}']
-NOT_LISTS = [None, "", "<html>🔧" + "é" * 600, "null", "42", "{}", '{"Data": [1]}', '{"data": "[1]"}', "[1] x", '[{"id": 1},']
 FILTERS = [
-    *("", " ", "null", "false", "true", "0", "-0.0", "0e3", "1", '""', '"open"', " [ ] ", "[0]", "{}", "{a: 1}", "{} x"),
-    *('{"skip": 1}', '{"t\\u0061ke": null}', '{"Take": 5, "ids": [3, null, 3, true, "true", [1], {"a": "🔧"}], "min": 2.50}'),
-    *('{"filter": {"b": 1, "a": null}, "sort": null, "q": "caffè \\" & co"}', '{"a": 1, "a": false}'),
-    *('{"lastUpdate": "2026-02-30"}', '{"lastUpdate": "2026-01-01", "q": 1}', '{"lastupdate": "2026-01-01"}'),
+    "", " ", "null", "false", "true", "0", "-0.0", "0e3", "1", '""', '"open"', " [ ] ", "[0]", "{}", "{a: 1}", "{} x",
+    '{"skip": 1}', '{"t\\u0061ke": null}',
+    '{"Take": 5, "ids": [3, null, 3, true, "true", [1], {"a": "🔧"}], "min": 2.50}',
+    '{"filter": {"b": 1, "a": null}, "sort": null, "q": "caffè \\" & co"}', '{"a": 1, "a": false}',
+    '{"lastUpdate": "2026-02-30"}', '{"lastUpdate": "2026-01-01", "q": 1}', '{"lastupdate": "2026-01-01"}',
 ]
 SINCE = '{"lastUpdate": "2026-01-01"}'
 CSV_FILES = [
-    *("", "\ufeff", "\n", "a\r\n\r\n\"\"\r\nx", '"open', 'a,b\r\n1,2\r', '\ufeff"a\nb",c\n1,2,3\n\n"x"y"z,5" \n"",\\\n'),
+    "", "\ufeff", "\n", "a\r\n\r\n\"\"\r\nx", '"open', 'a,b\r\n1,2\r', '\ufeff"a\nb",c\n1,2,3\n\n"x"y"z,5" \n"",\\\n',
     'a,a\r\n1,"two\r\n\r\n""lines"""\r\n"\n","\n"\r\n3,"torn\nand never closed\r\n4,5\r\n',
-    "v\n[1.10]\n[1e3]\n[true]\n[1 2]\n{1: 2}\n[]x\n['\\x41\\101\\q']\n['\\xZ']\n[()]\n{'a': [{'b': [None]}]}\n['open]\n[01]\n",
+    "v\n[1.10]\n[1e3]\n[true]\n[1 2]\n{1: 2}\n[]x\n['\\x41\\101\\q']\n['\\xZ']\n"
+    "[()]\n{'a': [{'b': [None]}]}\n['open]\n[01]\n",
 ]
 
 
@@ -80,7 +90,9 @@ class OddTables:
             "landed_records": self.with_copies(landed),
             "export_files": self.files(runs[-45:]),
             "target_records": self.target(landed),
-            "contact_pairs": [(n, 1, str(self.small_id()), str(self.small_id()), self.pick([True, False, None])) for n in range(60)],
+            "contact_pairs": [
+                (n, 1, str(self.small_id()), str(self.small_id()), self.pick([True, False, None])) for n in range(60)
+            ],
         }
         for name, rows in tables.items():
             rows = self.random.sample(rows, len(rows))
@@ -114,15 +126,27 @@ class OddTables:
         identity = self.any_id()
         # Most sightings of an id agree, so that unchanged records are common too.
         draw = OddTables(f"{identity}-{self.pick([0, 0, 0, 1, 2])}")
-        line = {"sku": draw.value(), "qty": draw.pick([2, "2.50", "2,50", " 2", None, "1e2"]), "price": draw.pick(NUMBERS)}
+        line = {
+            "sku": draw.value(), "qty": draw.pick([2, "2.50", "2,50", " 2", None, "1e2"]), "price": draw.pick(NUMBERS)
+        }
         fields = {
             "lastUpdate": draw.pick(TIMES),
             "note": draw.value(),
             "contactId": draw.any_id(),
             "jobId": draw.any_id(),
             "parentId": draw.any_id(),
-            "email": draw.pick(["", "none", "É@x", "é@x", *(f"{pad}{name}{draw.small_id()}@x" for pad in ("", " ", "\t") for name in "aA")]),
-            "phone": draw.pick([None, "123456", f"+1 555-01{draw.small_id():02}", 15550100 + draw.small_id(), f"555{identity}0000"]),
+            "email": draw.pick(
+                [
+                    "",
+                    "none",
+                    "É@x",
+                    "é@x",
+                    *(f"{pad}{name}{draw.small_id()}@x" for pad in ("", " ", "\t") for name in "aA"),
+                ]
+            ),
+            "phone": draw.pick(
+                [None, "123456", f"+1 555-01{draw.small_id():02}", 15550100 + draw.small_id(), f"555{identity}0000"]
+            ),
             "lines": draw.pick([[line, None, line, "{}"], [], "[{}]", {"0": line}]),
             "issuedOn": draw.pick(["2026-01-31", "2026-02-30", "2026-1-1", " 2026-01-31", None]),
             "total": draw.pick([1.5, 7, "8.25", "+1", "1.", "NaN", None]),
@@ -138,12 +162,18 @@ class OddTables:
         styles = [{"separators": (",", ":"), "ensure_ascii": False}] * 4 + [{}, {"indent": 1, "ensure_ascii": False}]
         written = json.dumps(value, **self.pick(styles))
         if self.chance(0.1):
-            written = written.replace('{"id":', '{"note":"overruled","id":0,"id":').replace(' \\"hi\\"', " \\u0022hi\\u0022")
+            written = written.replace('{"id":', '{"note":"overruled","id":0,"id":')
+            written = written.replace(' \\"hi\\"', " \\u0022hi\\u0022")
         return f" {written}\r\n" if self.chance(0.05) else written
 
     def body(self, size: int, others: float = 0.0) -> str:
         listed = [self.value() if self.chance(others) else self.record() for _ in range(size)]
-        envelopes = [listed, {"data": listed, "value": [0]}, {"value": listed, "data": {"value": [0]}}, {"data": "[1]", "value": {"data": listed}}]
+        envelopes = [
+            listed,
+            {"data": listed, "value": [0]},
+            {"value": listed, "data": {"value": [0]}},
+            {"data": "[1]", "value": {"data": listed}},
+        ]
         return self.spell(self.pick(envelopes))
 
     def response(self, take: int, trouble: float) -> tuple:
@@ -154,7 +184,11 @@ class OddTables:
                 (200, True, self.body(self.random.randrange(max(take, 1)))),
                 (200, True, self.body(self.random.randrange(max(take, 1)))),
                 (self.pick([200, 399]), self.chance(0.6), self.pick(NOT_LISTS)),
-                (self.pick([None, 400, 401, 403, 429, 500, 503]), self.chance(0.5), self.pick([self.body(take), *NOT_LISTS])),
+                (
+                    self.pick([None, 400, 401, 403, 429, 500, 503]),
+                    self.chance(0.5),
+                    self.pick([self.body(take), *NOT_LISTS]),
+                ),
             ]
         )
 
@@ -179,7 +213,8 @@ class OddTables:
             landed_at = fetched_at + timedelta(minutes=self.pick([0, 10, 11, 3000]))
             elapsed_ms = self.pick([None, *range(50, 900, 37)])
             if self.chance(0.93):
-                yield *run[:3], page_no, page_no % 1000 * take, take, "https://one.example/x", *response, elapsed_ms, fetched_at, landed_at
+                request = page_no, page_no % 1000 * take, take, "https://one.example/x"
+                yield *run[:3], *request, *response, elapsed_ms, fetched_at, landed_at
 
     def retries(self, run: tuple):
         for page_no in range(self.random.randrange(10)):
@@ -204,13 +239,17 @@ class OddTables:
             ("POST", "/api/memos", {"z": {"b": 1.5, "a": "é"}}),
         ]
         # Page sizes in order. None is a failure, and "gap" a request that was not recorded.
-        stories = [[100, 140, 100, 100, 100, 3], [100, None, 2], [5, None], [100, "gap", 2], [0, 4], ["others"], ["shape"]]
+        stories = [
+            [100, 140, 100, 100, 100, 3], [100, None, 2], [5, None], [100, "gap", 2], [0, 4], ["others"], ["shape"]
+        ]
         rows = []
         for method, path, extra in collections:
             for account, story in zip(ACCOUNTS, [stories[0], *self.random.sample(stories[1:], 5)]):
                 asked = [(no * 100, 100, size) for no, size in enumerate(story) if size != "gap"]
                 for skip, take, size in [*asked, (400, 60, 61), (0, 5, 5), (50, 100, 1)]:
-                    request = json.dumps(extra | {"skip": skip, "take": take}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+                    request = json.dumps(
+                        extra | {"skip": skip, "take": take}, sort_keys=True, separators=(",", ":"), ensure_ascii=False
+                    )
                     if size is None:
                         answer = self.pick([(None, None), (500, "[]"), (200, "[1] x"), (204, "")])
                     elif size == "shape":
@@ -218,10 +257,15 @@ class OddTables:
                     else:
                         answer = 200, self.body(9, 0.4) if size == "others" else self.body(size)
                     rows.append((account[0], method, path, request, *answer))
-        return [*rows, (3, "GET", "/api/contacts", '{"skip": 0, "take": 100}', 500, ""), (3, "GET", "/api/jobs", "{", 500, "")]
+        return [
+            *rows,
+            (3, "GET", "/api/contacts", '{"skip": 0, "take": 100}', 500, ""),
+            (3, "GET", "/api/jobs", "{", 500, ""),
+        ]
 
     def files(self, runs: list) -> list:
-        contents = [("csv", content) for content in CSV_FILES] + [("jsonl", ""), ("jsonl", "\ufeff"), ("jsonl", "{}\n{}\n")]
+        contents = [("csv", content) for content in CSV_FILES]
+        contents += [("jsonl", ""), ("jsonl", "\ufeff"), ("jsonl", "{}\n{}\n")]
         contents += [("jsonl", '{"n": null}\n{"n": ""}\n{"n": "x"}\n'), ("JSON", '{"id": 1}\n7\n')]
         while len(contents) < len(runs):
             records = [self.record() for _ in range(self.random.randrange(1, 9))]
@@ -232,9 +276,12 @@ class OddTables:
                 content = sheet.getvalue()
             else:
                 lines = [json.dumps(record, ensure_ascii=False) for record in records]
-                lines.insert(self.random.randrange(len(lines)), self.pick([*NOT_RECORDS[1:], " \t\r", lines[0] + "\r", lines[0]]))
+                lines.insert(
+                    self.random.randrange(len(lines)), self.pick([*NOT_RECORDS[1:], " \t\r", lines[0] + "\r", lines[0]])
+                )
                 out_format, content = "jsonl", "\n".join(lines) + "\n"
-            contents.append((out_format, self.pick([content, content, "\ufeff" + content, content[: -self.random.randrange(1, 30)]])))
+            torn = content[: -self.random.randrange(1, 30)]
+            contents.append((out_format, self.pick([content, content, "\ufeff" + content, torn])))
         return [(run[0], "same.name", *content, self.moment()) for run, content in zip(runs, contents)]
 
     def target(self, landed: list) -> list:

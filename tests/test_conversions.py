@@ -9,10 +9,22 @@ from tests.support.brute_force.terms import compact
 from tests.support.odd_tables import OddTables
 
 CASES = {
-    scalars.to_bigint: {"007": 7, "-9223372036854775808": -(2**63), "9223372036854775808": None, "+1": None, "1 ": None, "1.0": None, "٣": None},
-    scalars.to_double: {"2.50": 2.5, "-1e2": -100.0, "2,50": None, ".5": None, "01": None, "1.5d": None, "NaN": None, "1\n": None},
+    scalars.to_bigint: {
+        "007": 7,
+        "-9223372036854775808": -(2**63),
+        "9223372036854775808": None,
+        "+1": None,
+        "1 ": None,
+        "1.0": None,
+        "٣": None,
+    },
+    scalars.to_double: {
+        "2.50": 2.5, "-1e2": -100.0, "2,50": None, ".5": None, "01": None, "1.5d": None, "NaN": None, "1\n": None
+    },
     scalars.to_boolean: {"true": True, "false": False, "True": None, "yes": None, "1": None},
-    scalars.to_date: {"2024-02-29": date(2024, 2, 29), "2026-02-29": None, "2026-1-1": None, "0000-01-01": None, "2026-01-01T00": None},
+    scalars.to_date: {
+        "2024-02-29": date(2024, 2, 29), "2026-02-29": None, "2026-1-1": None, "0000-01-01": None, "2026-01-01T00": None
+    },
     scalars.to_utc: {
         "2026-03-08T02:30:00": datetime(2026, 3, 8, 2, 30),
         "2026-01-01T00:00:00.5Z": datetime(2026, 1, 1, 0, 0, 0, 500_000),

@@ -57,7 +57,9 @@ def test_extraction_coverage(spark, data_dir, landed):
 def test_frequent_values(spark, data_dir, value_counts):
     found = {row[:3]: row[3:] for row in rows_of(estimates.approx_frequent_values(spark, data_dir))}
     totals = {key: values.total() for key, values in value_counts.items()}
-    frequent = {(*key, text) for key, values in value_counts.items() for text, n in values.items() if n >= 0.05 * totals[key]}
+    frequent = {
+        (*key, text) for key, values in value_counts.items() for text, n in values.items() if n >= 0.05 * totals[key]
+    }
     assert frequent <= found.keys()
     for (*key, text), (occurrences, filled) in found.items():
         exact = value_counts[*key][text]

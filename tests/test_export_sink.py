@@ -33,8 +33,13 @@ def write(spark, path, contents, **options):
     elements = [(name, out_format, *line) for name, out_format, records in named for line in enumerate(records)]
     safe = folder_name(F.col("name"))
     written = ExportFolder(str(path), ["name"], **options).write(
-        spark.createDataFrame(elements[::-1], "name string, out_format string, seq_no bigint, record string").withColumn("name", safe),
-        spark.createDataFrame([(*export, len(records)) for *export, records in named], "name string, out_format string, record_count bigint").withColumn("name", safe),
+        spark.createDataFrame(
+            elements[::-1], "name string, out_format string, seq_no bigint, record string"
+        ).withColumn("name", safe),
+        spark.createDataFrame(
+            [(*export, len(records)) for *export, records in named],
+            "name string, out_format string, record_count bigint",
+        ).withColumn("name", safe),
     )
     return {row.name: (row.record_count, row.column_count) for row in written.collect()}
 
@@ -66,7 +71,9 @@ def test_exact_bytes(spark, tmp_path):
     assert [counts[name] for name in contents] == [(4, 8), (4, None), (3, None), (3, 1), (2, 0), (0, 0), (0, None)]
 
 
-@pytest.mark.parametrize("options, several_parts", [({}, True), ({"order": ["seq_no"]}, True), ({"single_file": True}, False)])
+@pytest.mark.parametrize(
+    "options, several_parts", [({}, True), ({"order": ["seq_no"]}, True), ({"single_file": True}, False)]
+)
 def test_parts_in_name_order_are_the_export(spark, tmp_path, monkeypatch, options, several_parts):
     monkeypatch.setattr(exports, "MIN_PART_LINES", 10)
     draw = OddTables(5)
@@ -91,6 +98,14 @@ def test_only_written_exports_are_replaced_and_a_failure_replaces_none(spark, tm
 
 
 def test_no_name_leaves_the_folder_or_meets_another(spark, tmp_path):
-    names = ["../../up.jsonl", "/root.jsonl", "a%2Fb.jsonl", "a/b.jsonl", "é" * 300 + "1.jsonl", "é" * 300 + "2.jsonl", "\n.jsonl"]
+    names = [
+        "../../up.jsonl",
+        "/root.jsonl",
+        "a%2Fb.jsonl",
+        "a/b.jsonl",
+        "é" * 300 + "1.jsonl",
+        "é" * 300 + "2.jsonl",
+        "\n.jsonl",
+    ]
     write(spark, tmp_path / "deep" / "out", {name: [str(number)] for number, name in enumerate(names)})
     assert sorted(read(tmp_path / "deep" / "out").values()) == [f"{number}\n" for number in range(len(names))]

@@ -46,10 +46,17 @@ def test_csv_files(spark, odd_dir, tmp_path, either_way):
     noise = ["a,b\n" + "".join(draw.choices('"",,\n\n\ré', k=size)) for size in [*range(25), 3000, 6000]]
     contents = dict(enumerate(noise + [file.content for file in brute_force.files(Tables(odd_dir), "csv")]))
     cells = load_csv_folder(spark, lay_out(tmp_path / "in", contents), tmp_path / "out")
-    assert_same_rows(by_number(cells), [(no, *cell) for no, text in contents.items() for cell in brute_force.good_cells(text)])
+    assert_same_rows(
+        by_number(cells), [(no, *cell) for no, text in contents.items() for cell in brute_force.good_cells(text)]
+    )
 
     parsed = {number: brute_force.csv_rows(content) for number, content in contents.items()}
-    bad = [(no, row_no) for no, rows in parsed.items() for row_no, row in enumerate(rows[1:]) if len(row or ()) != len(rows[0])]
+    bad = [
+        (no, row_no)
+        for no, rows in parsed.items()
+        for row_no, row in enumerate(rows[1:])
+        if len(row or ()) != len(rows[0])
+    ]
     assert_same_rows(by_number(read_published(spark, f"{tmp_path}/out/quarantine").select("file", "row_no")), bad)
 
 

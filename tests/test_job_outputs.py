@@ -23,7 +23,11 @@ def test_a_failed_account_keeps_its_earlier_export(spark, tmp_path):
     def export(day, answers):
         # The credential is made up for the test.
         add_rows(tmp_path / day, "api_accounts", [(no, "https://crm.example", "made-up-key", None) for no in answers])
-        add_rows(tmp_path / day, "api_exchanges", [(no, "GET", "/api/contacts", '{"skip":0,"take":100}', *a) for no, a in answers.items()])
+        add_rows(
+            tmp_path / day,
+            "api_exchanges",
+            [(no, "GET", "/api/contacts", '{"skip":0,"take":100}', *a) for no, a in answers.items()],
+        )
         return api_exports.export_contacts_csv(spark, tmp_path / day, tmp_path / "out")
 
     export("monday", dict.fromkeys([1, 2, 3, 4], (200, '[{"old":1}]')))
@@ -46,7 +50,11 @@ def test_a_failed_account_keeps_its_earlier_export(spark, tmp_path):
 def test_a_destination_holds_its_last_success_in_that_format(spark, tmp_path):
     def add_run(run_id, out_format, status):
         add_rows(tmp_path, "export_runs", [(run_id, 1, "jobs", 5, None, out_format, "latest", None, NOON)])
-        add_rows(tmp_path, "api_pages", [(run_id, 1, "jobs", 0, 0, 5, "url", status, True, f'[{{"id":{run_id}}}]', 1, NOON, NOON)])
+        add_rows(
+            tmp_path,
+            "api_pages",
+            [(run_id, 1, "jobs", 0, 0, 5, "url", status, True, f'[{{"id":{run_id}}}]', 1, NOON, NOON)],
+        )
 
     def content():
         run_exports.export_replace_previous(spark, tmp_path, tmp_path / "out")
@@ -104,7 +112,10 @@ def test_rows_without_an_id_are_quarantined(spark, odd_dir, tmp_path):
         for row, value in values.items()
         if not terms.record_id(value)
     ]
-    assert_same_rows(read_published(spark, f"{tmp_path}/quarantine").select("run_id", "page_no", "pos", "problem", "record"), expected)
+    assert_same_rows(
+        read_published(spark, f"{tmp_path}/quarantine").select("run_id", "page_no", "pos", "problem", "record"),
+        expected,
+    )
 
 
 def test_merging_the_same_source_again_changes_no_record(spark, odd_dir, tmp_path):
@@ -125,7 +136,11 @@ def test_deletions_are_marked_and_no_row_is_removed(spark, odd_dir, tmp_path):
 def test_parent_invoices_lose_only_their_lines(spark, odd_dir, tmp_path):
     relations.invoice_lines_table(spark, odd_dir, tmp_path)
     expected = [
-        (row.account_id, row.record_id, terms.compact({key: value for key, value in row.value.items() if key != "lines"}))
+        (
+            row.account_id,
+            row.record_id,
+            terms.compact({key: value for key, value in row.value.items() if key != "lines"}),
+        )
         for row in terms.current(Tables(odd_dir), "invoices").values()
     ]
     assert_same_rows(read_published(spark, f"{tmp_path}/invoices"), expected)

@@ -14,7 +14,10 @@ PAST, LATER = datetime(2026, 3, 9, 23, 59, 59), datetime(2026, 3, 10)
 
 def add_pages(folder, pages):
     """Each page is (entity, take, skip, status, elapsed_ms, fetched_at)."""
-    rows = [(1, 1, entity, no, skip, take, "url", status, True, "[]", ms, at, at) for no, (entity, take, skip, status, ms, at) in enumerate(pages)]
+    rows = [
+        (1, 1, entity, no, skip, take, "url", status, True, "[]", ms, at, at)
+        for no, (entity, take, skip, status, ms, at) in enumerate(pages)
+    ]
     add_rows(folder, "api_pages", rows)
 
 
@@ -24,7 +27,9 @@ def test_latency_fit_is_exact_and_refuses_points_on_a_line(spark, tmp_path):
         "line": [(3 * step, 10**12 + 7 * step) for step in range(12)],
         "few": [(take, take * take) for take in range(9)],
     }
-    add_pages(tmp_path, [(name, t, s, 200, 40 + 2 * t + s % 10**6 // 100, PAST) for name in points for t, s in points[name]])
+    add_pages(
+        tmp_path, [(name, t, s, 200, 40 + 2 * t + s % 10**6 // 100, PAST) for name in points for t, s in points[name]]
+    )
     expected = [("plane", 12, 40.0, 2.0, 0.01, 0.0), ("line", 12, *[None] * 4), ("few", 9, *[None] * 4)]
     assert_same_rows(latency.learn_page_latency(spark, tmp_path), expected)
 
@@ -44,25 +49,34 @@ def test_failure_risk_ranks_later_failures_first(spark, test_data, tmp_path):
 
 @pytest.mark.parametrize("past_statuses, risk", [([], 0.0), ([200, 200], 0.0), ([500, None], 1.0)])
 def test_without_both_labels_the_risk_is_the_share_of_failures(spark, tmp_path, past_statuses, risk):
-    add_pages(tmp_path, [("jobs", 5, 0, status, 1, LATER) for status in (200, 500)] + [("jobs", -1, 0, s, 1, PAST) for s in past_statuses])
+    later = [("jobs", 5, 0, status, 1, LATER) for status in (200, 500)]
+    add_pages(tmp_path, later + [("jobs", -1, 0, status, 1, PAST) for status in past_statuses])
     assert_same_rows(failure_risk.learn_page_failure_risk(spark, tmp_path), [(1, 0, False, risk), (1, 1, True, risk)])
 
 
 def test_contact_match_is_accurate_on_held_out_pairs(spark, test_data):
-    labelled = [row for row in rows_of(contact_match.learn_contact_match(spark, test_data / "sf0.1")) if row[1] is not None]
+    labelled = [
+        row for row in rows_of(contact_match.learn_contact_match(spark, test_data / "sf0.1")) if row[1] is not None
+    ]
     assert all(pair_id % 5 == 0 for pair_id, _, _ in labelled)
     hits = sum(label and score >= 0.5 for _, label, score in labelled)
     assert 2 * hits / sum(label + (score >= 0.5) for _, label, score in labelled) >= 0.8
 
 
 def test_contact_match_scores_odd_contacts_the_same_either_way(spark, odd_dir, tmp_path):
-    scores = {pair_id: score for pair_id, _, score in rows_of(contact_match.learn_contact_match(spark, odd_dir, tmp_path))}
+    scores = {
+        pair_id: score for pair_id, _, score in rows_of(contact_match.learn_contact_match(spark, odd_dir, tmp_path))
+    }
     known = terms.current(Tables(odd_dir), "contacts")
-    pairs = [p for p in Tables(odd_dir).contact_pairs if all((p.account_id, "contacts", side) in known for side in p[2:4])]
+    pairs = [
+        p for p in Tables(odd_dir).contact_pairs if all((p.account_id, "contacts", side) in known for side in p[2:4])
+    ]
     assert scores.keys() == {pair.pair_id for pair in pairs if pair.same_person is None or pair.pair_id % 5 == 0}
     assert all(0 <= score <= 1 for score in scores.values())
 
-    swapped = read_table(spark, odd_dir, "contact_pairs").toDF("pair_id", "account_id", "right_id", "left_id", "same_person")
+    swapped = read_table(spark, odd_dir, "contact_pairs").toDF(
+        "pair_id", "account_id", "right_id", "left_id", "same_person"
+    )
     compared = contact_match.compare_pairs(swapped, read_table(spark, odd_dir, "landed_records"))
     rescored = contact_match.score_pairs(classifier.load_model(spark, f"{tmp_path}/model"), compared)
     assert scores.items() <= set(rows_of(rescored.select("pair_id", "score")))

@@ -36,7 +36,10 @@ def test_salted_join_equals_plain_join(skewed, facts, nothing_is_small, how):
 
 def test_hot_key_is_spread_over_tasks(skewed, facts, nothing_is_small):
     def largest_task(joined):
-        return max(row["count"] for row in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect())
+        return max(
+            row["count"]
+            for row in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+        )
 
     assert largest_task(skewed.join(facts, "key", "left")) > 2000
     assert largest_task(attach(skewed, facts, ["key"], "left")) < 800
@@ -52,7 +55,11 @@ def test_running_values_carry_across_blocks(spark, block):
     draw = random.Random(1)
     places = sorted(draw.sample(range(200), 60))
     values = [draw.choice([None, None, None, 1, 5]) for _ in places]
-    data = [(key, place, place // 7 if key == "cut" else None, value) for key in ("cut", "whole") for place, value in zip(places, values)]
+    data = [
+        (key, place, place // 7 if key == "cut" else None, value)
+        for key in ("cut", "whole")
+        for place, value in zip(places, values)
+    ]
     rows = spark.createDataFrame(data, "key string, place int, block int, value int")
     order = OrderedGroups(["key"], ["place"], block)
     result = order.with_last_before(order.with_sums_before(rows, total=F.col("value")), "last", F.col("value"))
@@ -84,7 +91,9 @@ def test_walk_ends_where_a_sequential_client_would(spark, monkeypatch, pages_per
         for page_no, answer in enumerate(answers)
         if answer
     ]
-    pages = spark.createDataFrame(data * 2, "name string, max_records bigint, page_no bigint, take int, status int, body string")
+    pages = spark.createDataFrame(
+        data * 2, "name string, max_records bigint, page_no bigint, take int, status int, body string"
+    )
     walked = walk.walk(walk.measure(pages, "name", "max_records", "body"), ["name"])
 
     endings = [(name, ending, len(kept)) for name, (_, _, ending, kept) in stories.items()]
@@ -110,7 +119,9 @@ def test_components_are_the_same_within_a_task_and_across_the_cluster(spark, mon
     monkeypatch.setattr(graphs, "TASK_LINKS", 100)
     draw = random.Random(2)
     names = draw.sample([str(number) for number in range(400)], 400)
-    paths = [("large", names[:300]), ("large", names[300:320]), ("small", names[250:340]), ("small", ["🔧", "\uffff", "é"])]
+    paths = [
+        ("large", names[:300]), ("large", names[300:320]), ("small", names[250:340]), ("small", ["🔧", "\uffff", "é"])
+    ]
     links = [(scope, max(pair), min(pair)) for scope, path in paths for pair in zip(path, [*path[1:], path[1]])]
     result = graphs.lowest_connected(spark.createDataFrame(links, "scope string, node string, low string"), "scope")
     assert_same_rows(result, [(scope, node, min(path)) for scope, path in paths for node in path if node != min(path)])

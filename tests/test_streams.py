@@ -80,7 +80,9 @@ def test_paged_source_goes_on_from_its_saved_offsets(spark, odd_dir, tmp_path):
 
     elements = api.stream_paged_source(spark, odd_dir, tmp_path, first_batch_pages=3)
     assert_same_rows(elements, expected_rows("stream_paged_source", odd_dir))
-    halted = [(f.account.account_id, f.pages[-1].skip) for f in fetch(Tables(odd_dir), "GET", "/api/activities") if f.failed]
+    halted = [
+        (f.account.account_id, f.pages[-1].skip) for f in fetch(Tables(odd_dir), "GET", "/api/activities") if f.failed
+    ]
     assert_same_rows(read_published(spark, f"{tmp_path}/halted").drop("error"), halted)
 
 
@@ -88,21 +90,30 @@ def test_polling_advances_its_filter_and_keeps_newer_edits(spark, tmp_path):
     def version(identity, day):
         return {"id": identity, "lastUpdate": f"{day}T12:00:00"}
 
-    source = FakeApi(tmp_path / "service", [version(1, "2025-01-20"), version(2, "2025-01-15"), version(9, "2999-01-01")])
+    source = FakeApi(
+        tmp_path / "service", [version(1, "2025-01-20"), version(2, "2025-01-15"), version(9, "2999-01-01")]
+    )
     loaded = [version(1, "2025-01-05"), version(2, "2025-02-01")]
     # The credential is made up for the test.
     add_rows(tmp_path, "api_accounts", [(1, source.url, "made-up-key", None)])
     add_rows(tmp_path, "entity_catalog", [("jobs", "GET", "/api/jobs", "query", None)])
-    add_rows(tmp_path, "target_records", [(1, "jobs", str(v["id"]), json.dumps(v), datetime(2025, 1, 10)) for v in loaded])
+    add_rows(
+        tmp_path, "target_records", [(1, "jobs", str(v["id"]), json.dumps(v), datetime(2025, 1, 10)) for v in loaded]
+    )
     service = LiveService(read_table(spark, tmp_path, "api_accounts"), Client(retries=0, open_transport=open_transport))
 
     def poll(polls):
-        return api.stream_live_change_poll(spark, tmp_path, tmp_path / "out", service=service, every=None, max_polls=polls)
+        return api.stream_live_change_poll(
+            spark, tmp_path, tmp_path / "out", service=service, every=None, max_polls=polls
+        )
 
     poll(1)
     source.serve([], answers={0: (500, "")})
     poll(2)
     source.serve([version(3, "2025-01-21")])
     mirror = [json.loads(row.record) for row in poll(3).orderBy("record_id").collect()]
-    assert mirror == [version(1, "2025-01-20"), version(2, "2025-02-01"), version(3, "2025-01-21"), version(9, "2999-01-01")]
-    assert sorted(request["payload"]["lastUpdate"] for request in source.requests()) == ["2025-01-05", "2025-01-20", "2025-01-20"]
+    assert mirror == [
+        version(1, "2025-01-20"), version(2, "2025-02-01"), version(3, "2025-01-21"), version(9, "2999-01-01")
+    ]
+    asked_since = sorted(request["payload"]["lastUpdate"] for request in source.requests())
+    assert asked_since == ["2025-01-05", "2025-01-20", "2025-01-20"]
