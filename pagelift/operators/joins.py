@@ -6,14 +6,15 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, IntegralType, StringType
 
 from pagelift.storage import checkpoint, observed
 
 BROADCAST_BYTES = 32 * 2**20
-HOT_GROUP_ROWS = 500_000
+HOT_GROUP_ROWS = 100_000
 # Bounds the list of hot groups, which is broadcast. A group left off it holds under 1/10,000 of the rows.
 MAX_HOT_GROUPS = 10_000
+_SALTS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -54,10 +55,12 @@ def attach(rows: DataFrame, facts: DataFrame | Lookup, keys: Sequence[str], how:
     if hot is None:
         return rows.join(lookup.rows, keys, how)
 
-    salts = F.expr(f"coalesce(ceil(group_rows / {HOT_GROUP_ROWS}), 1)")
-    # A salt that depends on the row alone sends it the same way when a lost task is run again.
-    content = F.xxhash64(*(field.name for field in rows.schema if isinstance(field.dataType, AtomicType)))
-    salted = with_group_rows(rows, keys, hot).withColumn("salt", F.pmod(content, salts))
+    most_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.expr(f"least(ceil(coalesce(group_rows, 1) / {HOT_GROUP_ROWS}), {most_salts})")
+    # Not random: a lost task that runs again must send each row the same way. The partition number parts exact copies.
+    numbers = (field.name for field in rows.schema if isinstance(field.dataType, IntegralType))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), salts)
+    salted = with_group_rows(rows, keys, hot).withColumn("salt", salt)
     copied = with_group_rows(lookup.rows, keys, hot).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("group_rows").join(copied.drop("group_rows"), [*keys, "salt"], how).drop("salt")
 

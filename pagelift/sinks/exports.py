@@ -8,7 +8,7 @@ each one whole, and only after all tasks have succeeded; the others in the folde
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pagelift.functions import json_text
@@ -18,9 +18,14 @@ from pagelift.operators.headers import headers
 from pagelift.operators.joins import Lookup, attach
 from pagelift.storage import checkpoint, observed, writer
 
-MIN_PART_LINES = 100_000
-# Spark pads part numbers to five digits. Up to twice this many parts still sort by name.
+PART_LINES = 50_000
+_EXPORTS_PER_TASK = 200
+# Spark pads a part's task number to five digits and its number within the task to three. Staying well inside both
+# keeps the parts in order by name.
 _MAX_TASKS = 50_000
+_PARTS_PER_TASK = 100
+# Valid JSON has line breaks only between tokens, where a space does as well.
+_JSONL_LINE = r"replace(replace(record, '\n', ' '), '\r', ' ')"
 
 
 def folder_name(name: Column) -> Column:
@@ -57,32 +62,32 @@ class ExportFolder:
         exports, sizes = observed(
             checkpoint,
             exports.select(*self.keys, "out_format", "record_count"),
+            exports=F.expr("count(*)"),
             total=F.expr("coalesce(sum(record_count), 0)"),
             largest=F.expr("coalesce(max(record_count), 0)"),
             csv=F.expr("count_if(out_format = 'csv')"),
             empty_jsonl=F.expr("count_if(out_format = 'jsonl' AND record_count = 0)"),
         )
         rows = elements.select(*self.keys, *self._order, "out_format", "record")
-        # Valid JSON has line breaks only between tokens, where a space does as well.
-        line = F.expr(r"replace(replace(record, '\n', ' '), '\r', ' ')")
-        column_count, empty = F.expr("int(NULL)"), sizes["empty_jsonl"]
         if sizes["csv"]:
             found = self._headers(elements.where("out_format = 'csv'"))
             rows = attach(rows, found, self.keys, "left").where("out_format = 'jsonl' OR header IS NOT NULL")
             # The header rows have nulls for order and record, and so sort first.
             rows = rows.unionByName(found.rows, allowMissingColumns=True)
-            line = F.when(F.isnull("header"), line).otherwise(_csv_line("record", "header"))
-            exports = attach(exports, found, self.keys, "left")
-            column_count = F.expr("IF(out_format = 'csv', coalesce(array_size(header), 0), NULL)")
-            empty += sizes["csv"] - found.observed["headers"]
-        exports = exports.withColumn("column_count", column_count).drop("header")
-
-        self._replacing(self._in_order(rows, sizes["total"], sizes["largest"]), line).text(self.path, lineSep="\n")
-        if empty:
-            # Spark makes a file only for a row. Its CSV writer prints nothing for a row that is a single null.
-            blanks = exports.where("record_count = 0 OR column_count = 0").repartition(_tasks(rows), *self.keys)
-            self._replacing(blanks, F.expr("string(NULL)")).csv(self.path)
-        return exports
+            line = F.when(F.isnull("header"), F.expr(_JSONL_LINE)).otherwise(_csv_line("record", "header"))
+            width = F.expr("IF(out_format = 'csv', coalesce(array_size(header), 0), NULL)")
+            written = attach(exports, found, self.keys, "left").withColumn("column_count", width).drop("header")
+            has_empty = sizes["empty_jsonl"] or found.observed["headers"] < sizes["csv"]
+        else:
+            line = F.expr(_JSONL_LINE)
+            written = exports.withColumn("column_count", F.expr("int(NULL)"))
+            has_empty = sizes["empty_jsonl"]
+
+        tasks = _task_count(rows.sparkSession, sizes["total"] // PART_LINES + sizes["exports"] // _EXPORTS_PER_TASK)
+        self._write_lines(rows, line, tasks, sizes["total"], sizes["largest"])
+        if has_empty:
+            self._write_empty(written.where("record_count = 0 OR column_count = 0"), tasks)
+        return written
 
     @property
     def _order(self) -> Sequence[str]:
@@ -93,20 +98,26 @@ class ExportFolder:
         checked = records.withColumn("keys", once(F.coalesce(keys, F.raise_error("A CSV row needs a JSON object"))))
         return Lookup.of(headers(checked, self.keys, self._order), headers=F.count("*"))
 
-    def _in_order(self, rows: DataFrame, total_lines: int, largest_export: int) -> DataFrame:
+    def _write_lines(self, rows: DataFrame, line: Column, tasks: int, total_lines: int, largest_export: int) -> None:
         """Share the lines among tasks so that a later line of an export never goes to an earlier task."""
-        tasks, position = _tasks(rows), [*self.keys, *self._order]
+        position = [*self.keys, *self._order]
+        task_lines = max(PART_LINES, total_lines // tasks + 1)
         if self.single_file:
             shared = rows.repartition(tasks, *self.keys)
         elif self.order:
             shared = rows.repartitionByRange(tasks, *position)
         else:
-            part_lines = max(MIN_PART_LINES, total_lines // tasks + 1)
-            last_part = largest_export // part_lines
-            part = F.expr(f"least(coalesce(seq_no, 0) DIV {part_lines}, {last_part})")
+            last_share = largest_export // task_lines
+            share = F.expr(f"least(coalesce(seq_no, 0) DIV {task_lines}, {last_share})")
             first_task = F.pmod(F.hash(*self.keys), F.lit(tasks))
-            shared = rows.repartitionById(tasks + last_part, (first_task + part).cast("int"))
-        return shared.sortWithinPartitions(*position)
+            shared = rows.repartitionById(tasks + last_share, (first_task + share).cast("int"))
+        part_lines = 0 if self.single_file else max(PART_LINES, task_lines // _PARTS_PER_TASK)
+        out = self._replacing(shared.sortWithinPartitions(*position), line)
+        out.option("maxRecordsPerFile", part_lines).text(self.path, lineSep="\n")
+
+    def _write_empty(self, exports: DataFrame, tasks: int) -> None:
+        """Spark makes a file only for a row. Its CSV writer prints nothing for a row that is a single null."""
+        self._replacing(exports.repartition(tasks, *self.keys), F.expr("string(NULL)")).csv(self.path)
 
     def _replacing(self, rows: DataFrame, line: Column) -> DataFrameWriter:
         out = writer(rows.select(*self.keys, line.alias("line"))).partitionBy(*self.keys)
@@ -122,5 +133,7 @@ def _csv_line(record: Column, header: Column) -> Column:
     return F.concat(row, F.lit("\r"))
 
 
-def _tasks(rows: DataFrame) -> int:
-    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS)
+def _task_count(spark: SparkSession, wanted: int) -> int:
+    """At least one task per core, unless the session allows fewer shuffle partitions."""
+    allowed = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS)
+    return min(max(wanted, spark.sparkContext.defaultParallelism), allowed)

@@ -3,31 +3,33 @@
 ``key_schema`` (such as ``"account_id bigint"``) says that the folder holds exports made of part files in
 ``key=value`` subfolders. Without it, every file below the folder is an export, keyed by its path as ``file``.
 
-If every export is one small file, the files are read whole and nothing is shuffled. Otherwise they are read in
-Spark's ordinary splits, so that one huge export is shared among many tasks, multi-line CSV cells included.
+If all files are small, as the parts that ``sinks.exports`` writes normally are, each is read whole and no text is
+shuffled. Otherwise they are read in Spark's ordinary splits, so that one huge file is shared among many tasks.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pagelift.operators.contents import content_lines, content_texts
+from pagelift.operators.joins import attach
 from pagelift.operators.splits import split_lines, split_texts
 from pagelift.storage import empty_frame, has_files
 
-WHOLE_FILE_BYTES = 16 * 2**20
+WHOLE_FILE_BYTES = 32 * 2**20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+_SPLIT = "struct(_metadata.file_name AS name, _metadata.file_block_start AS start, _metadata.file_size AS size)"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _Parser = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 def read_lines(spark: SparkSession, path: str, key_schema: str | None = None) -> DataFrame:
     """Each export's keys with ``line_no`` from 0 and ``line``."""
-    return _read(spark, str(path), key_schema, content_lines, split_lines)
+    return _read(spark, str(path), key_schema, "line_no", content_lines, split_lines)
 
 
 def read_csv_texts(spark: SparkSession, path: str, key_schema: str | None = None) -> DataFrame:
@@ -35,10 +37,12 @@ def read_csv_texts(spark: SparkSession, path: str, key_schema: str | None = None
 
     ``operators.contents`` takes it from there to cells.
     """
-    return _read(spark, str(path), key_schema, content_texts, split_texts)
+    return _read(spark, str(path), key_schema, "row_no", content_texts, split_texts)
 
 
-def _read(spark: SparkSession, path: str, key_schema: str | None, whole: _Parser, in_splits: _Parser) -> DataFrame:
+def _read(
+    spark: SparkSession, path: str, key_schema: str | None, number: str, whole: _Parser, in_splits: _Parser
+) -> DataFrame:
     keys = StructType.fromDDL(key_schema).names if key_schema else ["file"]
     if key_schema and not has_files(spark, path, f"{keys[0]}=*"):
         return whole(empty_frame(spark, f"{key_schema}, content string"), keys)
@@ -49,13 +53,30 @@ def _read(spark: SparkSession, path: str, key_schema: str | None, whole: _Parser
             rows = reader.schema(f"{schema}, {key_schema}" if key_schema else schema).load(path)
         return rows.selectExpr(*(keys if key_schema else ["_metadata.file_path AS file"]), *columns)
 
-    files = scan("binaryFile", _BINARY_FILE_SCHEMA, "length", "string(content) AS content")
-    exports = files.groupBy(*keys).agg(F.expr(f"count(*) > 1 OR sum(length) > {WHOLE_FILE_BYTES} AS is_large"))
-    if exports.where("is_large").isEmpty():
-        return whole(files, keys)
-    split = "struct(_metadata.file_name AS name, _metadata.file_block_start AS start, _metadata.file_size AS size)"
-    lines = scan("text", "line string", f"{split} AS split", "monotonically_increasing_id() AS read_order", "line")
-    return in_splits(lines, keys)
+    files = scan("binaryFile", _BINARY_FILE_SCHEMA, "_metadata.file_name AS part", "length", "string(content)")
+    exports = files.groupBy(*keys).agg(F.count("*").alias("parts"), F.max("length").alias("length"))
+    most_parts, largest_file = exports.agg(F.max("parts"), F.max("length")).first()
+    if (largest_file or 0) > WHOLE_FILE_BYTES:
+        lines = scan("text", "line string", f"{_SPLIT} AS split", "monotonically_increasing_id() AS read_order", "line")
+        return in_splits(lines, keys)
+    if (most_parts or 0) > 1:
+        return _number_across_parts(whole(files, [*keys, "part"]), keys, number)
+    return whole(files, keys)
+
+
+def _number_across_parts(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """Let each part's numbers go on from the part before it, under the header of the first part if there is one."""
+    shared = [name for name in rows.columns if name == "header"]
+    parts = rows.groupBy(*keys, "part", *shared).count()
+    in_order = Window.partitionBy(*keys).orderBy("part")
+    starts = parts.select(
+        *keys,
+        "part",
+        (F.sum("count").over(in_order) - F.col("count")).alias("start"),
+        *(F.first(name).over(in_order).alias(name) for name in shared),
+    )
+    placed = attach(rows.drop(*shared), starts, [*keys, "part"])
+    return placed.withColumn(number, F.col("start") + F.col(number)).select(*rows.drop("part").columns)
 
 
 @contextmanager

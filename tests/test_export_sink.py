@@ -75,7 +75,7 @@ def test_exact_bytes(spark, tmp_path):
     "options, several_parts", [({}, True), ({"order": ["seq_no"]}, True), ({"single_file": True}, False)]
 )
 def test_parts_in_name_order_are_the_export(spark, tmp_path, monkeypatch, options, several_parts):
-    monkeypatch.setattr(exports, "MIN_PART_LINES", 10)
+    monkeypatch.setattr(exports, "PART_LINES", 10)
     draw = OddTables(5)
     records = [draw.record() for _ in range(1500)]
     texts = [terms.compact(record) for record in records]
@@ -89,7 +89,7 @@ def test_parts_in_name_order_are_the_export(spark, tmp_path, monkeypatch, option
 
 
 def test_only_written_exports_are_replaced_and_a_failure_replaces_none(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "MIN_PART_LINES", 1)
+    monkeypatch.setattr(exports, "PART_LINES", 1)
     write(spark, tmp_path, {"shrinks.jsonl": RAGGED * 9, "empties.csv": RAGGED, "stays.csv": RAGGED})
     write(spark, tmp_path, {"shrinks.jsonl": ["1"], "empties.csv": []})
     with pytest.raises(Exception, match="JSON object"):
