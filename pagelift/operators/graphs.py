@@ -1,7 +1,7 @@
 """Chains and clusters of records, of any length, in a logarithmic number of passes.
 
-Nodes are texts that are unique within a ``scope`` column, such as record ids within an account. Each pass is
-checkpointed, and its joins go through :func:`attach`, because a root may be pointed at by most of the graph.
+Nodes are texts that are unique within a ``scope`` column, such as record ids within an account. Each pass is written
+to the shared folder, and its joins go through :func:`attach`, because most of a graph may point at one root.
 """
 
 import pyarrow as pa
@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagelift.operators.joins import Lookup, attach
-from pagelift.storage import checkpoint
+from pagelift.storage import stage
 
 # A scope with at most this many links is solved inside one task.
-TASK_LINKS = 200_000
+TASK_LINKS = 500_000
 
 
 def climb(nodes: DataFrame, scope: str) -> DataFrame:
@@ -36,7 +36,7 @@ def climb(nodes: DataFrame, scope: str) -> DataFrame:
     )
     climbing = None
     while True:
-        state = Lookup.of(pointers, climbing=F.expr("count_if(chain IS NULL)"))
+        state = Lookup.of(pointers, stage, climbing=F.expr("count_if(chain IS NULL)"))
         if state.observed["climbing"] in (0, climbing):
             break
         climbing = state.observed["climbing"]
@@ -44,7 +44,7 @@ def climb(nodes: DataFrame, scope: str) -> DataFrame:
         jumped = attach(state.rows.where("chain IS NULL"), targets, [scope, "top"]).selectExpr(
             scope, "node", "next_top AS top", "depth + more_depth AS depth", "next_chain AS chain"
         )
-        pointers = _keep_width(state.rows.where("chain IS NOT NULL").unionByName(jumped), state.rows)
+        pointers = state.rows.where("chain IS NOT NULL").unionByName(jumped)
     return state.rows.selectExpr(
         scope,
         "node",
@@ -54,16 +54,41 @@ def climb(nodes: DataFrame, scope: str) -> DataFrame:
     )
 
 
-def lowest_connected(links: DataFrame, scope: str) -> DataFrame:
-    """For links from a ``node`` to a lower node ``low``: each linked node with the lowest one it is connected to.
+def components(links: DataFrame, scope: str, seed: int = 0) -> DataFrame:
+    """The connected components of links between nodes ``a`` and ``b``, as a ``component`` for each ``node``.
 
-    Those lowest nodes themselves get no row. Scopes that are measured to be small, which is nearly all of them, are
-    finished in a single shuffle. The others are contracted across the cluster.
+    A component is named after one of its nodes, and a node without a row is in the one of its own name.
+
+    Scopes that are measured to be small, which is nearly all of them, are finished in a single shuffle. The others are
+    shrunk until they are small too, by randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into
+    whichever of itself and its neighbours has the lowest hash, which removes a constant share of the nodes per pass.
     """
-    links = checkpoint(links.select(scope, "node", "low").distinct())
-    large = Lookup.of(links.groupBy(scope).count().where(f"count > {TASK_LINKS}").select(scope))
+    ordered = links.where("a <> b").selectExpr(scope, "least(a, b) AS a", "greatest(a, b) AS b")
+    links = stage(ordered.distinct())
+    large = Lookup.of(links.groupBy(scope).count().where(f"count > {TASK_LINKS}").select(scope), scopes=F.count("*"))
+    if not large.observed["scopes"]:
+        return _components_in_tasks(links, scope)
+
+    large_links = attach(links, large, [scope], "left_semi")
+    head = f"min_by(candidate, struct(xxhash64(candidate, {seed}), candidate)) AS head"
+    candidates = large_links.selectExpr(scope, "stack(4, a, a, a, b, b, a, b, b) AS (node, candidate)")
+    heads = Lookup.of(candidates.groupBy(scope, "node").agg(F.expr(head)))
+    contracted = large_links
+    for end in ("a", "b"):
+        merged = attach(contracted, heads.select(scope, f"node AS {end}", "head"), [scope, end])
+        contracted = merged.drop(end).withColumnRenamed("head", end)
+
+    of_heads = components(contracted, scope, seed + 1).withColumnRenamed("node", "head")
+    of_nodes = attach(heads.rows, of_heads, [scope, "head"], "left")
+    return _components_in_tasks(attach(links, large, [scope], "left_anti"), scope).unionByName(
+        of_nodes.selectExpr(scope, "node", "coalesce(component, head) AS component")
+    )
+
+
+def _components_in_tasks(links: DataFrame, scope: str) -> DataFrame:
+    """Union-find over each scope's links, of which there must be few enough for one task."""
 
-    def merge_in_task(table: pa.Table) -> pa.Table:
+    def merge(table: pa.Table) -> pa.Table:
         above: dict[str, str] = {}
 
         def find(node: str) -> str:
@@ -74,44 +99,10 @@ def lowest_connected(links: DataFrame, scope: str) -> DataFrame:
             above.update(dict.fromkeys(path, node))
             return node
 
-        for pair in zip(table["node"].to_pylist(), table["low"].to_pylist()):
-            low, high = sorted(map(find, pair))
-            if low != high:
-                above[high] = low
-        members = list(above)
-        columns = [table[scope][: len(members)], members, [find(node) for node in members]]
-        return pa.Table.from_arrays(columns, schema=table.schema)
-
-    small = attach(links, large, [scope], "left_anti") if large.size_bytes else links
-    merged = small.groupBy(scope).applyInArrow(merge_in_task, links.schema)
-    if not large.size_bytes:
-        return merged
-    return merged.unionByName(_contract_to_stars(attach(links, large, [scope], "left_semi"), scope))
-
-
-def _contract_to_stars(links: DataFrame, scope: str) -> DataFrame:
-    """Alternate large-star and small-star steps (Kiveris et al., 2014) until every component is a star."""
-
-    def lowest_neighbours(edges: DataFrame) -> DataFrame:
-        return edges.groupBy(scope, "node").agg(F.min("low").alias("lowest"))
-
-    while True:
-        hoisted = attach(links, lowest_neighbours(links).withColumnRenamed("node", "low"), [scope, "low"], "left")
-        large_star = Lookup.of(
-            hoisted.selectExpr(scope, "node", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved"),
-            moved=F.expr("count_if(moved)"),
-        )
-        merged = attach(large_star.rows, lowest_neighbours(large_star.rows), [scope, "node"]).selectExpr(
-            scope, "IF(low = lowest, node, low) AS node", "lowest AS low", "low <> lowest AS moved"
-        )
-        small_star = Lookup.of(
-            merged.groupBy(scope, "node", "low").agg(F.bool_or("moved").alias("moved")), moved=F.expr("count_if(moved)")
-        )
-        links = small_star.rows.drop("moved")
-        if not large_star.observed["moved"] and not small_star.observed["moved"]:
-            return links
-
+        for a, b in zip(table["a"].to_pylist(), table["b"].to_pylist()):
+            if (top_a := find(a)) != (top_b := find(b)):
+                above[top_b] = top_a
+        nodes = list(above)
+        return pa.table({scope: table[scope][: len(nodes)], "node": nodes, "component": [find(node) for node in nodes]})
 
-def _keep_width(rows: DataFrame, like: DataFrame) -> DataFrame:
-    """Keep a union inside a loop from doubling the number of partitions with every pass."""
-    return rows.coalesce(max(like.rdd.getNumPartitions(), 1))
+    return links.groupBy(scope).applyInArrow(merge, links.selectExpr(scope, "a AS node", "b AS component").schema)

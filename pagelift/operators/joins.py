@@ -1,6 +1,6 @@
 """Many-to-one joins that stay balanced when one key owns a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, IntegralType, StringType
 
-from pagelift.storage import checkpoint, observed
+from pagelift.storage import Saver, checkpoint, observed
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_GROUP_ROWS = 100_000
@@ -19,25 +19,29 @@ _SALTS_PER_TASK = 16
 
 @dataclass(frozen=True)
 class Lookup:
-    """A checkpointed table of known size, to be joined onto larger ones."""
+    """A saved table of known size, to be joined onto larger ones."""
 
     rows: DataFrame
     size_bytes: int
     observed: dict[str, Any]
 
     @classmethod
-    def of(cls, rows: DataFrame, **aggregates: Column) -> "Lookup":
+    def of(cls, rows: DataFrame, save: Saver = checkpoint, **aggregates: Column) -> "Lookup":
         """Compute ``rows`` once, measuring them and any further ``aggregates`` in the same pass."""
-        saved, found = observed(checkpoint, rows, size_bytes=F.sum(_row_bytes(rows)), **aggregates)
+        saved, found = observed(save, rows, size_bytes=F.sum(_row_bytes(rows)), **aggregates)
         return cls(saved, found["size_bytes"] or 0, found)
 
+    def shrink(self, reduce: Callable[[DataFrame], DataFrame]) -> "Lookup":
+        """Apply a step that cannot make the table larger, so that the measured size stays an upper bound."""
+        return replace(self, rows=reduce(self.rows))
+
     def select(self, *columns: str) -> "Lookup":
-        """Drop or rename columns (``"a AS b"``). The measured size stays an upper bound."""
-        return replace(self, rows=self.rows.selectExpr(*columns))
+        """Drop or rename columns (``"a AS b"``)."""
+        return self.shrink(lambda rows: rows.selectExpr(*columns))
 
     def where(self, condition: Column | str) -> "Lookup":
-        """Drop rows. The measured size stays an upper bound."""
-        return replace(self, rows=self.rows.where(condition))
+        """Drop rows."""
+        return self.shrink(lambda rows: rows.where(condition))
 
 
 def attach(rows: DataFrame, facts: DataFrame | Lookup, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -10,7 +10,7 @@ A *walk* goes through a collection's pages from the first upward and keeps their
 Only ``cap`` and ``short`` are *finished*. Whatever lies behind the end, failures included, has no effect.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from pagelift.functions.json_text import is_json
 from pagelift.functions.responses import body_start, failure_kind, has_failed, unwrap
 from pagelift.operators.joins import attach
 from pagelift.operators.ordering import OrderedGroups
-from pagelift.storage import checkpoint, observed
+from pagelift.storage import Saver, checkpoint, observed
 
 PAGES_PER_BLOCK = 4096
 FINISHED = "ending IN ('cap', 'short')"
@@ -52,9 +52,7 @@ def measure(pages: DataFrame, *columns: str) -> DataFrame:
     return with_list(pages).withColumns(facts).selectExpr(*PAGE_FACTS, *columns)
 
 
-def in_page_order(
-    pages: DataFrame, keys: Sequence[str], save: Callable[[DataFrame], DataFrame] = checkpoint
-) -> tuple[DataFrame, OrderedGroups]:
+def in_page_order(pages: DataFrame, keys: Sequence[str], save: Saver = checkpoint) -> tuple[DataFrame, OrderedGroups]:
     """The distinct pages, computed once by ``save``, and their order within ``keys``.
 
     If any group turns out longer than ``PAGES_PER_BLOCK``, the order goes by blocks of that many pages.
@@ -67,10 +65,7 @@ def in_page_order(
 
 
 def walk(
-    facts: DataFrame,
-    keys: Sequence[str],
-    settings: DataFrame | None = None,
-    save: Callable[[DataFrame], DataFrame] = checkpoint,
+    facts: DataFrame, keys: Sequence[str], settings: DataFrame | None = None, save: Saver = checkpoint
 ) -> DataFrame:
     """Walk each group's pages, given as the result of :func:`measure`.
 

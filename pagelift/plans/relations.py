@@ -7,7 +7,7 @@ from pagelift.functions import json_nodes as nodes
 from pagelift.functions import json_text
 from pagelift.functions.binding import once
 from pagelift.functions.contacts import usable_email, usable_phone
-from pagelift.operators.graphs import climb, lowest_connected
+from pagelift.operators.graphs import climb, components
 from pagelift.operators.joins import Lookup, attach
 from pagelift.operators.records import Field, convert
 from pagelift.operators.sightings import RECORD, current_versions
@@ -98,14 +98,14 @@ def duplicate_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     contacts = checkpoint(current.select("account_id", F.col("record_id").alias("node"), addresses.alias("addresses")))
 
     owned = contacts.selectExpr("account_id", "node", "explode(addresses) AS address").where("address IS NOT NULL")
-    owners = owned.groupBy("account_id", "address").agg(F.min("node").alias("low"), F.count("*").alias("owners"))
-    links = attach(owned, owners.where("owners > 1"), ["account_id", "address"]).where("node <> low")
-
-    labelled = contacts.join(lowest_connected(links, "account_id").hint("merge"), ["account_id", "node"], "left")
-    members = checkpoint(labelled.selectExpr("account_id", "node AS record_id", "coalesce(low, node) AS cluster_id"))
-    sizes = members.groupBy("account_id", "cluster_id").agg(F.count("*").alias("size")).where("size > 1")
-    return attach(members, sizes, ["account_id", "cluster_id"], "left").selectExpr(
-        "account_id", "record_id", "cluster_id", "coalesce(size, 1) AS cluster_size"
+    owners = owned.groupBy("account_id", "address").agg(F.min("node").alias("b"), F.count("*").alias("owners"))
+    links = attach(owned.withColumnRenamed("node", "a"), owners.where("owners > 1"), ["account_id", "address"])
+
+    placed = contacts.join(components(links, "account_id"), ["account_id", "node"], "left")
+    members = checkpoint(placed.selectExpr("account_id", "node", "coalesce(component, node) AS component"))
+    clusters = members.groupBy("account_id", "component").agg(F.min("node").alias("lowest"), F.count("*").alias("size"))
+    return attach(members, clusters.where("size > 1"), ["account_id", "component"], "left").selectExpr(
+        "account_id", "node AS record_id", "coalesce(lowest, node) AS cluster_id", "coalesce(size, 1) AS cluster_size"
     )
 
 

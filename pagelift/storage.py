@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+#: :func:`checkpoint` or :func:`stage`.
+Saver = Callable[[DataFrame], DataFrame]
+
 # Only ``file:`` paths are affected: no hidden ``.crc`` twin is left beside each file.
 _NO_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -65,15 +68,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute wide ``rows`` once, as Parquet, so that later passes read only the columns they need."""
+    """Compute wide ``rows`` once, as Parquet, so that later passes read only the columns they need.
+
+    Unlike a checkpoint, this also resets Catalyst's size estimate, which a self-join in a loop would square each time
+    until planning takes longer than the work.
+    """
     path = output_folder(rows.sparkSession)
     writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def observed(
-    save: Callable[[DataFrame], DataFrame], rows: DataFrame, **aggregates: Column
-) -> tuple[DataFrame, dict[str, Any]]:
+def observed(save: Saver, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``save(rows)``, and some aggregates over the rows that are computed in the same pass."""
     observation = Observation()
     saved = save(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))

@@ -102,13 +102,20 @@ def test_walk_ends_where_a_sequential_client_would(spark, monkeypatch, pages_per
     assert_same_rows(walk.kept_elements(walked).select("name", "seq_no", "record"), elements)
 
 
+def estimated_bytes(rows):
+    """If this grows with every pass, planning stalls on long chains."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def test_climb_follows_long_chains_and_finds_loops(spark):
     chain = [(1, f"n{i}", f"n{i - 1}" if i else None) for i in range(1030)]
     loop = [(1, f"l{i}", f"l{(i + 1) % 7}") for i in range(7)] + [(1, "below", "l3"), (1, "self", "self")]
     broken = [(2, "n1", "n0"), (2, "n2", "n1")]
     nodes = spark.createDataFrame(chain + loop + broken, "scope int, node string, parent string")
+    result = graphs.climb(nodes, "scope")
+    assert estimated_bytes(result) < 10**9
     assert_same_rows(
-        graphs.climb(nodes, "scope"),
+        result,
         [(1, f"n{i}", "rooted", "n0", i) for i in range(1030)]
         + [(1, node, "cyclic", None, None) for _, node, _ in loop]
         + [(2, "n1", "orphaned", "n1", 0), (2, "n2", "orphaned", "n1", 1)],
@@ -122,6 +129,10 @@ def test_components_are_the_same_within_a_task_and_across_the_cluster(spark, mon
     paths = [
         ("large", names[:300]), ("large", names[300:320]), ("small", names[250:340]), ("small", ["🔧", "\uffff", "é"])
     ]
-    links = [(scope, max(pair), min(pair)) for scope, path in paths for pair in zip(path, [*path[1:], path[1]])]
-    result = graphs.lowest_connected(spark.createDataFrame(links, "scope string, node string, low string"), "scope")
-    assert_same_rows(result, [(scope, node, min(path)) for scope, path in paths for node in path if node != min(path)])
+    links = [(scope, *pair) for scope, path in paths for pair in zip(path, [*path[1:], path[1]])]
+    result = graphs.components(spark.createDataFrame(links, "scope string, a string, b string"), "scope")
+
+    named = {(scope, node): component for scope, node, component in rows_of(result)}
+    for scope, path in paths:
+        [component] = {named.get((scope, node), node) for node in path}
+        assert component in path
