@@ -41,6 +41,17 @@ def literal_to_json(cell: Column) -> Column:
     return let(tokens, lambda json: F.when(is_json(F.array_join(json, " ")), F.array_join(json, "")))
 
 
+@takes_names
+def row_to_json(header: Column, cells: Column) -> Column:
+    """A CSV row as a JSON object: null for an empty cell, JSON for a list or object literal, else a string."""
+
+    def member(key: Column, cell: Column) -> Column:
+        special = F.when(cell == "", "null").when(F.substring(cell, 1, 1).isin("[", "{"), literal_to_json(cell))
+        return F.concat_ws(":", nodes.quote(key), F.coalesce(special, nodes.quote(cell)))
+
+    return F.concat(F.lit("{"), F.array_join(F.zip_with(header, cells, member), ","), F.lit("}"))
+
+
 def _json_token(token: Column) -> Column:
     content = F.substring(token, 2, F.length(token) - 2)
     pieces = F.transform(F.regexp_extract_all(content, F.lit(_STRING_PIECE), 0), _json_piece)

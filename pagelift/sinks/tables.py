@@ -65,10 +65,19 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """What was last published at ``path``."""
-    commits = _commits(spark, path)
-    if not commits:
-        raise FileNotFoundError(f"Nothing has been published at {path}")
-    return spark.read.parquet(commits[max(commits)])
+    return spark.read.parquet(_folders(spark, path)[-1])
+
+
+def read_appended(spark: SparkSession, path: str) -> DataFrame:
+    """All that waves or batches have appended at ``path``."""
+    return spark.read.option("basePath", path).parquet(*_folders(spark, path)).drop("commit")
+
+
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    folders = list(_commits(spark, path).values())
+    if not folders:
+        raise FileNotFoundError(f"There is no complete commit at {path}")
+    return folders
 
 
 def _commits(spark: SparkSession, path: str) -> dict[int, str]:

@@ -11,6 +11,18 @@ from pagelift.sinks.tables import Table
 COMPACT_EVERY = 16
 
 
+def is_compacting(batch_id: int) -> bool:
+    """Whether this batch must commit a whole table instead of its own changes."""
+    return batch_id > 0 and batch_id % COMPACT_EVERY == 0
+
+
+def live_commits(table: Table, before: int | None = None) -> list[str]:
+    """The folders that a reader needs: the last compacting commit and those after it."""
+    commits = table.commits(before)
+    base = max(filter(is_compacting, commits), default=0)
+    return [folder for number, folder in commits.items() if number >= base]
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """Each batch commits only the rows it changes, and a reader takes the greatest ``version`` of each key.
@@ -26,22 +38,17 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch that has at most one row per key. Repeating a batch changes nothing."""
         rows = rows.select(*self.table.schema.names)
-        if batch_id and batch_id % COMPACT_EVERY == 0:
-            rows = self._merge(self._stored(batch_id).unionByName(rows.withColumn("commit", F.lit("new"))))
+        if is_compacting(batch_id):
+            stored = self.table.read(live_commits(self.table, batch_id))
+            # Stored commits start with a digit, so this one sorts after them.
+            rows = self._merge(stored.unionByName(rows.withColumn("commit", F.lit("new"))))
         self.table.commit(rows, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch."""
-        stored = self._stored(before)
-        return self._merge(stored) if len(self._live_commits(before)) > 1 else stored.drop("commit")
-
-    def _live_commits(self, before: int | None) -> list[str]:
-        commits = self.table.commits(before)
-        base = max(commits, default=0) // COMPACT_EVERY * COMPACT_EVERY
-        return [folder for number, folder in commits.items() if number >= base]
-
-    def _stored(self, before: int | None) -> DataFrame:
-        return self.table.read(self._live_commits(before))
+        folders = live_commits(self.table, before)
+        stored = self.table.read(folders)
+        return self._merge(stored) if len(folders) > 1 else stored.drop("commit")
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in self.table.schema.names if name not in self.keys))

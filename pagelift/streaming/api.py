@@ -17,6 +17,8 @@ from pagelift.sources.tables import read_table
 from pagelift.storage import cached, output_folder
 from pagelift.streaming.runner import run_steps
 
+_COLLECTION_SCHEMA = "account_id bigint, entity string"
+
 
 def stream_paged_source(
     spark: SparkSession,
@@ -60,6 +62,12 @@ def stream_paged_source(
     return elements.read_all().drop("record")
 
 
+def open_mirror(spark: SparkSession, out_dir: str) -> UpsertTable:
+    """The table that :func:`stream_live_change_poll` keeps. It can be read while the stream runs."""
+    schema = f"{_COLLECTION_SCHEMA}, record_id string, updated_at timestamp_ntz, record string"
+    return UpsertTable(Table(spark, f"{out_dir}/mirror", schema), RECORD, ["updated_at"])
+
+
 def stream_live_change_poll(
     spark: SparkSession,
     data_dir: str,
@@ -81,11 +89,9 @@ def stream_live_change_poll(
     out = output_folder(spark, out_dir)
     service = service or LiveService(read_table(spark, data_dir, "api_accounts"))
     cursors = extraction.open_cursors(service, read_catalog(spark, data_dir)).drop("filter_json")
-    collection = "account_id bigint, entity string"
-    versions = Table(spark, f"{out}/mirror", f"{collection}, record_id string, updated_at timestamp_ntz, record string")
-    mirror = UpsertTable(versions, RECORD, ["updated_at"])
-    filters = Table(spark, f"{out}/filters", f"{collection}, filter_json string")
-    failures = Table(spark, f"{out}/failures", f"{collection}, ending string, error string")
+    mirror = open_mirror(spark, out)
+    filters = Table(spark, f"{out}/filters", f"{_COLLECTION_SCHEMA}, filter_json string")
+    failures = Table(spark, f"{out}/failures", f"{_COLLECTION_SCHEMA}, ending string, error string")
 
     if not filters.commits():
         loaded = with_update_times(read_table(spark, data_dir, "target_records"))

@@ -26,6 +26,10 @@ _STATUS_SCHEMA = (
     "run_id bigint, ending string, elements_kept bigint, resume_page bigint, pages_seen bigint,"
     " last_landed_at timestamp_ntz"
 )
+_WINDOW_SCHEMA = (
+    "entity string, window_start timestamp_ntz, pages bigint, failed_pages bigint, failure_share double,"
+    " late_pages bigint"
+)
 
 
 class WalkInProgress:
@@ -77,6 +81,11 @@ def stream_pages_to_records(
     return records.read_all().drop("record")
 
 
+def open_status(spark: SparkSession, out_dir: str) -> UpsertTable:
+    """The table that :func:`stream_run_progress` keeps. It can be read while the stream runs."""
+    return UpsertTable(Table(spark, f"{out_dir}/status", _STATUS_SCHEMA), RUN)
+
+
 def stream_run_progress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -84,7 +93,7 @@ def stream_run_progress(
     out = output_folder(spark, out_dir)
     pages = walk.measure(pace.read(spark, data_dir, "api_pages"), "run_id", "landed_at").dropDuplicates(_PAGE)
     progress = WalkInProgress(read_table(spark, data_dir, "export_runs"), out, pages.schema)
-    status = UpsertTable(Table(spark, f"{out}/status", _STATUS_SCHEMA), RUN)
+    status = open_status(spark, out)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         new_pages = checkpoint(batch)
@@ -109,6 +118,11 @@ def stream_run_progress(
     return status.read()
 
 
+def open_windows(spark: SparkSession, out_dir: str) -> UpsertTable:
+    """The table that :func:`stream_failure_windows` keeps. It can be read while the stream runs."""
+    return UpsertTable(Table(spark, f"{out_dir}/windows", _WINDOW_SCHEMA), ["entity", "window_start"])
+
+
 def stream_failure_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
@@ -130,7 +144,7 @@ def stream_failure_windows(
             F.expr("count_if(is_late) AS late_pages"),
         )
     )
-    windows = UpsertTable(Table(spark, f"{out}/windows", counts.schema), ["entity", "window_start"])
+    windows = open_windows(spark, out)
     # The checkpoint runs the batch even when it is a repeat, which Spark needs in order to save its state.
     pace.run(counts, out, lambda batch, batch_id: windows.upsert(checkpoint(batch), batch_id), mode="update")
     return windows.read()

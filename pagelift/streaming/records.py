@@ -9,7 +9,7 @@ from pagelift.operators.joins import Lookup, attach
 from pagelift.operators.records import identify, with_keys
 from pagelift.operators.sightings import COLLECTION, FETCH_ORDER, RECORD, VERSION_ORDER, quarantined, reduce_to_current
 from pagelift.sinks.tables import Table
-from pagelift.sinks.upserts import UpsertTable
+from pagelift.sinks.upserts import UpsertTable, is_compacting, live_commits
 from pagelift.sources.tables import SCHEMAS, read_table
 from pagelift.storage import cached, checkpoint, output_folder
 from pagelift.streaming.runner import Pace
@@ -27,12 +27,17 @@ _LINE_SCHEMA = (
 )
 
 
+def open_mirror(spark: SparkSession, out_dir: str) -> UpsertTable:
+    """The table that :func:`stream_upsert_records` keeps. It can be read while the stream runs."""
+    return UpsertTable(Table(spark, f"{out_dir}/mirror", _MIRROR_SCHEMA), RECORD, VERSION_ORDER)
+
+
 def stream_upsert_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep ``mirror`` at the current version of every record. Rows without an id are appended to ``quarantine``."""
     out = output_folder(spark, out_dir)
-    mirror = UpsertTable(Table(spark, f"{out}/mirror", _MIRROR_SCHEMA), RECORD, VERSION_ORDER)
+    mirror = open_mirror(spark, out)
     quarantine = Table(spark, f"{out}/quarantine", _QUARANTINE_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -87,10 +92,11 @@ def stream_export_folder(
 
 
 class NewestExports:
-    """``newest`` names the file that each collection holds, and ``lines`` has the records of all files so named.
+    """``newest`` names the file that each collection holds, and ``lines`` has the records of those files.
 
     A file replaces the one before it whole, even if it is empty. One that does not end with a line break was cut off
-    by a stop: it replaces nothing and is appended to ``torn_files``.
+    by a stop: it replaces nothing and is appended to ``torn_files``. The lines of replaced files are hidden at once,
+    and left out of the next compacting commit.
     """
 
     def __init__(self, runs: DataFrame, out: str):
@@ -113,11 +119,16 @@ class NewestExports:
 
         files = attach(batch.select("run_id", "content"), winners, ["run_id"]).dropDuplicates(["run_id"])
         lines = content_lines(files, [*COLLECTION, "run_id"]).withColumnRenamed("line", "record")
+        records = identify(lines, note="note").where("is_record").select(*self._lines.schema.names)
+        if is_compacting(batch_id):
+            records = records.union(self.records(batch_id))
         # Lines first: a reader sees them only once their file is named as the newest.
-        self._lines.commit(identify(lines, note="note").where("is_record"), batch_id)
+        self._lines.commit(records, batch_id)
         self._newest.upsert(winners.rows, batch_id)
 
-    def records(self) -> DataFrame:
-        """The records, with their JSON, of the files that the collections hold now."""
-        current = attach(self._lines.read_all(), self._newest.read().select("run_id"), ["run_id"], "left_semi")
-        return current.select(*self._lines.schema.names)
+    def records(self, before: int | None = None) -> DataFrame:
+        """The records, with their JSON, of the files that the collections hold now, or held before a batch."""
+        before = max(self._newest.table.commits(before), default=-1) + 1
+        lines = self._lines.read(live_commits(self._lines, before))
+        held = self._newest.read(before).select("run_id")
+        return attach(lines, held, ["run_id"], "left_semi").select(*self._lines.schema.names)

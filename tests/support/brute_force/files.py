@@ -2,6 +2,7 @@
 
 import ast
 import warnings
+from itertools import groupby
 
 from tests.support.brute_force.terms import BROKEN, compact, header, parse, record_id, text, updated_at
 
@@ -92,6 +93,15 @@ def convert_jsonl_to_csv(tables):
         yield from ((file.run_id, row_no, csv_line(row)) for row_no, row in enumerate(rows) if keys)
 
 
+def convert_csv_to_jsonl(tables):
+    def value(cell):
+        return "null" if not cell else cell[0] in "[{" and literal_json(cell) or compact(cell)
+
+    for file in files(tables, "csv"):
+        for line_no, (_, row) in enumerate(groupby(good_cells(file.content), lambda cell: cell[0])):
+            yield file.run_id, line_no, "{" + ",".join(f"{compact(key)}:{value(cell)}" for *_, key, cell in row) + "}"
+
+
 def restore_csv_nested_cells(tables):
     return [(*place, literal_json(cell)) for *place, cell in read_csv_exports(tables) if cell.startswith(("[", "{"))]
 

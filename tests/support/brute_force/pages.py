@@ -7,7 +7,7 @@ from statistics import fmean
 
 import numpy as np
 
-from tests.support.brute_force.api import output_name
+from tests.support.brute_force.api import output_name, validate_export_requests
 from tests.support.brute_force.terms import elements, envelope, fails, group, header, record_id, run_walks, text, walk
 from tests.support.compare import AnySpacing
 
@@ -187,6 +187,27 @@ def stream_failure_windows(tables):
         yield *window, len(pages), failed, failed / len(pages), late
 
 
+def run_ledger(tables):
+    verdicts = {row[0]: row[1] for row in validate_export_requests(tables)}
+    traces = [group(rows, "run_id") for rows in (tables.api_pages, tables.landed_records, tables.export_files)]
+    for run_id in set(verdicts).union(*traces):
+        verdict, counts = verdicts.get(run_id), [len(trace[run_id]) for trace in traces]
+        if any(counts):
+            finding = {None: "unrequested", "ok": None, "nothing_to_fetch": None}.get(verdict, "invalid")
+        else:
+            finding = "lost" if verdict == "ok" else None
+        yield run_id, verdict, *counts, finding
+
+
+def retry_outcomes(tables):
+    retries = group(tables.page_retries, "run_id", "page_no")
+    for status, pages in group(filter(fails, tables.api_pages), "status").items():
+        kind = "connection" if status is None else "http" if status >= 400 else "not_json"
+        retried = [tries for page in pages if (tries := retries[page.run_id, page.page_no])]
+        healed = [min(good) for tries in retried if (good := [retry.attempt for retry in tries if not fails(retry)])]
+        yield kind, status, len(pages), len(retried), len(healed), healed.count(1), max(healed, default=None)
+
+
 def timed_pages(tables):
     return [page for page in tables.api_pages if not fails(page) and page.elapsed_ms is not None]
 

@@ -13,6 +13,7 @@ from pagelift.plans import (
     record_audits,
     records,
     relations,
+    run_audits,
     run_exports,
     service_health,
     sync,
@@ -57,6 +58,7 @@ EXACT_JOBS = [
     records.records_to_jsonl,
     records.records_to_csv,
     export_files.convert_jsonl_to_csv,
+    export_files.convert_csv_to_jsonl,
     export_files.restore_csv_nested_cells,
     export_files.export_file_audit,
     profiling.field_profile,
@@ -70,6 +72,8 @@ EXACT_JOBS = [
     record_audits.snapshot_volume_check,
     record_audits.update_filter_audit,
     record_audits.review_sample,
+    run_audits.run_ledger,
+    run_audits.retry_outcomes,
     service_health.endpoint_health_daily,
     service_health.outage_episodes,
     service_health.peak_request_rate,

@@ -8,7 +8,7 @@ import pytest
 from pagelift.errors import ApiError
 from pagelift.operators import extraction
 from pagelift.plans import api_exports, entities, pages, records, relations, run_exports, sync
-from pagelift.sinks.tables import read_published
+from pagelift.sinks.tables import read_appended, read_published
 from pagelift.sources.catalog import read_catalog
 from pagelift.sources.services import RecordedService
 from tests.support.brute_force import expected_rows, terms
@@ -73,7 +73,7 @@ def test_landing_goes_on_after_a_stop_without_landing_a_page_twice(spark, odd_di
     extraction.page_table(spark, f"{tmp_path}/pages").commit(extraction.fetch_wave(service, cursors, pages_each=1))
 
     assert_same_rows(api_exports.land_raw_pages(spark, odd_dir, tmp_path), expected_rows("land_raw_pages", odd_dir))
-    assert "made-up" not in repr(rows_of(spark.read.parquet(f"{tmp_path}/pages")))
+    assert "made-up" not in repr(rows_of(read_appended(spark, f"{tmp_path}/pages")))
 
 
 def test_entities_can_be_queried_by_name(spark, odd_dir):

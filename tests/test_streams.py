@@ -7,7 +7,8 @@ from datetime import datetime
 
 import pytest
 
-from pagelift.sinks.tables import Table, read_published
+from pagelift.sinks import upserts
+from pagelift.sinks.tables import Table, read_appended, read_published
 from pagelift.sources.http import Client
 from pagelift.sources.services import LiveService
 from pagelift.sources.tables import read_table
@@ -23,7 +24,7 @@ from tests.support.tables import Tables, add_rows
 
 
 def run_interrupted(spark, job, tables, folder):
-    """Two batches, a stop just before the second is acknowledged, then its repeat and a third."""
+    """Two batches, a stop just before the second is acknowledged, then its repeat and a third, which compacts."""
     table = STREAM_INPUTS[job]
     rows = getattr(tables, table)
     rows = random.Random(7).sample(rows + rows[::3], len(rows) + len(rows[::3]))
@@ -40,7 +41,8 @@ def run_interrupted(spark, job, tables, folder):
 
 @pytest.fixture(scope="module")
 def interrupted(request, spark, odd_dir, tmp_path_factory):
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(upserts, "COMPACT_EVERY", 2)
         return {
             job: pool.submit(run_interrupted, spark, job, Tables(odd_dir), tmp_path_factory.mktemp("stream"))
             for job in dict.fromkeys(selected_jobs(request))
@@ -55,14 +57,14 @@ def test_nothing_is_lost_or_doubled(job, interrupted, odd_dir):
 @pytest.mark.parametrize("job", [records.stream_header_keys])
 def test_each_key_is_announced_once(job, interrupted, spark):
     header, out = interrupted[job].result()
-    assert_same_rows(spark.read.parquet(f"{out}/new_keys").select("entity", "key_name"), [row[:2] for row in header])
+    assert_same_rows(read_appended(spark, f"{out}/new_keys").select("entity", "key_name"), [row[:2] for row in header])
 
 
 @pytest.mark.parametrize("job", [records.stream_export_folder])
 def test_torn_files_are_reported(job, interrupted, spark, odd_dir):
     tables = Tables(odd_dir)
     torn = {f.run_id for f in tables.export_files if f.out_format == "jsonl" and f.content[-1:] not in ("", "\n")}
-    reported = spark.read.parquet(f"{interrupted[job].result()[1]}/torn_files")
+    reported = read_appended(spark, f"{interrupted[job].result()[1]}/torn_files")
     assert {row.run_id for row in reported.collect()} == torn & {run.run_id for run in tables.export_runs} != set()
 
 
