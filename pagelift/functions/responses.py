@@ -43,7 +43,7 @@ def unwrap(body: Column) -> Column:
             ),
         )
 
-    marked = let(F.ltrim(body, F.lit(" \t\r\n")), nodes.mark)
+    marked = let(F.btrim(body, F.lit(" \t\r\n")), nodes.mark)
     return let(let(marked, locate), open_list)
 
 

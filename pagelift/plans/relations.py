@@ -14,7 +14,7 @@ from pagelift.operators.sightings import RECORD, current_versions
 from pagelift.sinks.exports import ExportFolder
 from pagelift.sinks.tables import publish
 from pagelift.sources.tables import read_table
-from pagelift.storage import cached, checkpoint, output_folder, stage
+from pagelift.storage import checkpoint, output_folder, stage
 
 LINE_FIELDS = (Field("sku", "sku", "string"), Field("qty", "qty", "double"), Field("price", "price", "double"))
 BUNDLED_ENTITIES = ("jobs", "activities", "estimates", "contracts", "invoices", "tasks")
@@ -29,14 +29,14 @@ def invoice_lines_table(spark: SparkSession, data_dir: str, out_dir: str | None
     out = output_folder(spark, out_dir)
     current = current_versions(_landed(spark, data_dir, "invoices"), "record")
     members = once(json_text.members("record")).alias("members")
-    with cached(current.select("account_id", F.col("record_id").alias("invoice_id"), members)) as invoices:
-        without_lines = json_text.object_json(F.expr("filter(map_entries(members), entry -> entry.key <> 'lines')"))
-        publish(invoices.select("account_id", "invoice_id", without_lines.alias("record")), f"{out}/invoices")
+    invoices = checkpoint(current.select("account_id", F.col("record_id").alias("invoice_id"), members))
+    without_lines = json_text.object_json(F.expr("filter(map_entries(members), entry -> entry.key <> 'lines')"))
+    publish(invoices.select("account_id", "invoice_id", without_lines.alias("record")), f"{out}/invoices")
 
-        items = F.posexplode(nodes.parse_array(F.expr("members['lines']"))).alias("line_no", "node")
-        objects = invoices.select("account_id", "invoice_id", items).where(nodes.is_object(F.col("node")))
-        lines = convert(objects.withColumn("record", nodes.json_of("node")), LINE_FIELDS)
-        return publish(lines.drop("node", "record", "problem"), f"{out}/invoice_lines")
+    items = F.posexplode(nodes.parse_array(F.expr("members['lines']"))).alias("line_no", "node")
+    objects = invoices.select("account_id", "invoice_id", items).where(nodes.is_object(F.col("node")))
+    lines = convert(objects.withColumn("record", nodes.json_of("node")), LINE_FIELDS)
+    return publish(lines.drop("node", "record", "problem"), f"{out}/invoice_lines")
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +82,8 @@ def contact_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = No
     publish(placed.where("parts IS NULL").select(*RECORD, "record"), f"{out}/unowned")
     destination = {"name": F.lit("contact_bundles.jsonl"), "out_format": F.lit("jsonl")}
     export = spark.range(1).withColumns({**destination, "record_count": F.lit(contacts.observed["lines"] or 0)})
-    with cached(_bundle_lines(placed.where("parts IS NOT NULL")).withColumns(destination)) as lines:
-        ExportFolder(f"{out}/exports", ["name"], [*_CONTACT, "part"]).write(lines, export)
+    lines = checkpoint(_bundle_lines(placed.where("parts IS NOT NULL")).withColumns(destination))
+    ExportFolder(f"{out}/exports", ["name"], [*_CONTACT, "part"]).write(lines, export)
     return contacts.rows.drop("parts")
 
 

@@ -19,7 +19,7 @@ from pagelift.operators.sightings import (
 from pagelift.operators.snapshots import DELIVERY, IS_FULL_RUN, deliveries, snapshots_among
 from pagelift.sinks.tables import publish
 from pagelift.sources.tables import read_distinct, read_table
-from pagelift.storage import cached, checkpoint, output_folder
+from pagelift.storage import checkpoint, output_folder
 
 
 def current_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -28,10 +28,10 @@ def current_records(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Rows that are no object or have no id are published as ``quarantine``.
     """
     out = output_folder(spark, out_dir)
-    with cached(reduce_to_current(read_distinct(spark, data_dir, "landed_records"))) as reduced:
-        publish(quarantined(reduced), f"{out}/quarantine")
-        current = reduced.where("problem IS NULL").select(*RECORD, "run_id", "updated_at", "record", "sightings")
-        return publish(current, f"{out}/current", ["entity"])
+    reduced = checkpoint(reduce_to_current(read_distinct(spark, data_dir, "landed_records")))
+    publish(quarantined(reduced), f"{out}/quarantine")
+    current = reduced.where("problem IS NULL").select(*RECORD, "run_id", "updated_at", "record", "sightings")
+    return publish(current, f"{out}/current", ["entity"])
 
 
 def upsert_into_target(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -3,8 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -62,13 +61,13 @@ def writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute narrow ``rows`` once and cut their lineage."""
+    """Compute ``rows`` once and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute wide ``rows`` once, as Parquet, so that later passes read only the columns they need.
+    """Compute ``rows`` once, as Parquet, so that later passes read only the columns they need.
 
     Unlike a checkpoint, this also resets Catalyst's size estimate, which a self-join in a loop would square each time
     until planning takes longer than the work.
@@ -85,16 +84,6 @@ def observed(save: Saver, rows: DataFrame, **aggregates: Column) -> tuple[DataFr
     return saved, observation.get
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the actions inside the block. Lost partitions are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")

@@ -14,7 +14,7 @@ from pagelift.sinks.upserts import UpsertTable
 from pagelift.sources.catalog import canonical_json, find_endpoint, read_catalog
 from pagelift.sources.services import LiveService, RecordedService, Service
 from pagelift.sources.tables import read_table
-from pagelift.storage import cached, output_folder
+from pagelift.storage import checkpoint, output_folder
 from pagelift.streaming.runner import run_steps
 
 _COLLECTION_SCHEMA = "account_id bigint, entity string"
@@ -108,12 +108,12 @@ def stream_live_change_poll(
         filtered = cursors.join(filters.read_latest(), list(COLLECTION), "left")
         found = extraction.extract(service, filtered, f"{out}/polls/{poll_no}")
         polled_at = F.lit(started.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
-        with cached(sightings(found.elements()).withColumn("polled_at", polled_at)) as seen:
-            newest = F.expr("max_by(struct(updated_at, record), struct(updated_at, seq_no)) AS newest")
-            mirror.upsert(seen.groupBy(*RECORD).agg(newest).select(*RECORD, "newest.*"), poll_no)
-            failures.commit(found.cursors.rows.where(f"NOT ({FINISHED})"), poll_no)
-            marked = found.cursors.rows.join(update_marks(seen, "polled_at"), list(COLLECTION), "left")
-            filters.commit(marked.withColumn("filter_json", F.greatest("filter_json", "next_filter")), poll_no)
+        seen = checkpoint(sightings(found.elements()).withColumn("polled_at", polled_at))
+        newest = F.expr("max_by(struct(updated_at, record), struct(updated_at, seq_no)) AS newest")
+        mirror.upsert(seen.groupBy(*RECORD).agg(newest).select(*RECORD, "newest.*"), poll_no)
+        failures.commit(found.cursors.rows.where(f"NOT ({FINISHED})"), poll_no)
+        marked = found.cursors.rows.join(update_marks(seen, "polled_at"), list(COLLECTION), "left")
+        filters.commit(marked.withColumn("filter_json", F.greatest("filter_json", "next_filter")), poll_no)
         return poll_no != max_polls and not (cut_over and started >= cut_over)
 
     run_steps(spark, out, poll, every)

@@ -16,7 +16,7 @@ from pagelift.plans.pages import RUN
 from pagelift.sinks.tables import Table
 from pagelift.sinks.upserts import UpsertTable
 from pagelift.sources.tables import read_table
-from pagelift.storage import checkpoint, output_folder, stage
+from pagelift.storage import checkpoint, output_folder
 from pagelift.streaming.runner import Pace
 
 _PAGE = ["run_id", "page_no"]
@@ -47,7 +47,7 @@ class WalkInProgress:
 
     def advance(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Take in a batch of measured pages. Returns the walk over the pages in hand, and those pages."""
-        in_hand = stage(batch.unionByName(self._waiting.read_latest(batch_id)).dropDuplicates(_PAGE))
+        in_hand = checkpoint(batch.unionByName(self._waiting.read_latest(batch_id)).dropDuplicates(_PAGE))
         starts = (
             self._runs.join(in_hand.select("run_id").distinct(), "run_id", "left_semi")
             .join(self.cursors.read(batch_id), "run_id", "left")

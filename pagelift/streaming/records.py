@@ -11,7 +11,7 @@ from pagelift.operators.sightings import COLLECTION, FETCH_ORDER, RECORD, VERSIO
 from pagelift.sinks.tables import Table
 from pagelift.sinks.upserts import UpsertTable, is_compacting, live_commits
 from pagelift.sources.tables import SCHEMAS, read_table
-from pagelift.storage import cached, checkpoint, output_folder
+from pagelift.storage import checkpoint, output_folder
 from pagelift.streaming.runner import Pace
 
 _MIRROR_SCHEMA = SCHEMAS["landed_records"] + ", record_id string, updated_at timestamp_ntz"
@@ -41,9 +41,9 @@ def stream_upsert_records(
     quarantine = Table(spark, f"{out}/quarantine", _QUARANTINE_SCHEMA)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        with cached(reduce_to_current(batch)) as reduced:
-            mirror.upsert(reduced.where("problem IS NULL"), batch_id)
-            quarantine.commit(quarantined(reduced), batch_id)
+        reduced = checkpoint(reduce_to_current(batch))
+        mirror.upsert(reduced.where("problem IS NULL"), batch_id)
+        quarantine.commit(quarantined(reduced), batch_id)
 
     pace.run(pace.read(spark, data_dir, "landed_records"), out, upsert)
     return mirror.read().select(*RECORD, "updated_at", "fetched_at", "record")

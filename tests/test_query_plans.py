@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from pagelift.plans import changes, estimates, pages, profiling, record_audits, records, service_health, sync
+from pagelift.plans import estimates, pages, profiling, record_audits, records, service_health, sync
 
 
 def plan_of(rows) -> str:
