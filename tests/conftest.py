@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # Nothing may depend on the session's time zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
