@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column costs more than running a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A row can hold a whole response or file, and 4,096 of them at once would not fit in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -3,8 +3,8 @@
 ``key_schema`` (such as ``"account_id bigint"``) says that the folder holds exports made of part files in
 ``key=value`` subfolders. Without it, every file below the folder is an export, keyed by its path as ``file``.
 
-If all files are small, as the parts that ``sinks.exports`` writes normally are, each is read whole and no text is
-shuffled. Otherwise they are read in Spark's ordinary splits, so that one huge file is shared among many tasks.
+Small files, as the parts that ``sinks.exports`` writes normally are, are read whole and their text is not shuffled.
+Large ones are read in Spark's ordinary splits, so that one huge file is shared among many tasks.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -22,7 +22,11 @@ from pagelift.storage import empty_frame, has_files
 WHOLE_FILE_BYTES = 32 * 2**20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-_SPLIT = "struct(_metadata.file_name AS name, _metadata.file_block_start AS start, _metadata.file_size AS size)"
+_LINE_COLUMNS = (
+    "struct(_metadata.file_name AS name, _metadata.file_block_start AS start, _metadata.file_size AS size) AS split",
+    "monotonically_increasing_id() AS read_order",
+    "line",
+)
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _Parser = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -47,21 +51,24 @@ def _read(
     if key_schema and not has_files(spark, path, f"{keys[0]}=*"):
         return whole(empty_frame(spark, f"{key_schema}, content string"), keys)
 
-    def scan(source: str, schema: str, *columns: str) -> DataFrame:
+    def scan(source: str, schema: str, *columns: str, above_bytes: int = -1) -> DataFrame:
         reader = spark.read.format(source).options(lineSep="\n", recursiveFileLookup=not key_schema)
         with _few_listing_tasks(spark):
             rows = reader.schema(f"{schema}, {key_schema}" if key_schema else schema).load(path)
-        return rows.selectExpr(*(keys if key_schema else ["_metadata.file_path AS file"]), *columns)
+        key_columns = keys if key_schema else ["_metadata.file_path AS file"]
+        return rows.where(f"_metadata.file_size > {above_bytes}").selectExpr(*key_columns, *columns)
 
     files = scan("binaryFile", _BINARY_FILE_SCHEMA, "_metadata.file_name AS part", "length", "string(content)")
     exports = files.groupBy(*keys).agg(F.count("*").alias("parts"), F.max("length").alias("length"))
-    most_parts, largest_file = exports.agg(F.max("parts"), F.max("length")).first()
-    if (largest_file or 0) > WHOLE_FILE_BYTES:
-        lines = scan("text", "line string", f"{_SPLIT} AS split", "monotonically_increasing_id() AS read_order", "line")
-        return in_splits(lines, keys)
-    if (most_parts or 0) > 1:
+    has_parts, has_large = exports.selectExpr("max(parts) > 1", f"max(length) > {WHOLE_FILE_BYTES}").first()
+    if has_parts and has_large:
+        return in_splits(scan("text", "line string", *_LINE_COLUMNS), keys)
+    if has_parts:
         return _number_across_parts(whole(files, [*keys, "part"]), keys, number)
-    return whole(files, keys)
+    small = whole(files.where(f"length <= {WHOLE_FILE_BYTES}"), keys)
+    if not has_large:
+        return small
+    return small.unionByName(in_splits(scan("text", "line string", *_LINE_COLUMNS, above_bytes=WHOLE_FILE_BYTES), keys))
 
 
 def _number_across_parts(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:

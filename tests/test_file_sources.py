@@ -12,10 +12,10 @@ from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import Tables
 
 
-@pytest.fixture(params=["whole", "in splits"])
+@pytest.fixture(params=["whole", "in splits", "mixed"])
 def either_way(request, monkeypatch, set_conf):
-    if request.param == "in splits":
-        monkeypatch.setattr(files, "WHOLE_FILE_BYTES", 0)
+    if request.param != "whole":
+        monkeypatch.setattr(files, "WHOLE_FILE_BYTES", 1000 if request.param == "mixed" else 0)
         set_conf("spark.sql.files.maxPartitionBytes", "700")
         set_conf("spark.sql.files.openCostInBytes", "0")
 
