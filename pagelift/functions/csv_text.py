@@ -11,11 +11,13 @@ from pagelift.functions.binding import let, takes_names
 
 # A quote is special only at the start of a cell; text after the closing quote belongs to the same cell.
 # Possessive repeats keep the regex engine from recursing on long cells.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_CELL = rf'(?:{_QUOTED}|(?!"))[^,\n]*+'
-_CLOSED_ROW = rf"\A{_CELL}(?:,{_CELL})*+\z"
-_CELL_OR_TORN_CELL = rf'(?>{_CELL}|"(?s:.*+))'
-_ROW_WITH_ENDING = rf"(?!\z){_CELL_OR_TORN_CELL}(?:,{_CELL_OR_TORN_CELL})*+\n?"
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_OPENING_QUOTE = r'(?<![^,\n])"'
+_ORDINARY_QUOTE = r'(?<=[^,\n])"'
+_ROW = rf'(?!\z)((?:[^"\r\n]++|{_OPENING_QUOTE}{_INSIDE_QUOTES}"?|{_ORDINARY_QUOTE}|\r(?!\n))*+)(?:\r?\n)?'
+_CLOSED_ROW = rf'\A(?:[^"]++|{_OPENING_QUOTE}{_INSIDE_QUOTES}"|{_ORDINARY_QUOTE})*+\z'
+_CELL = rf'((?:"{_INSIDE_QUOTES}")?+[^,]*+),'
+_QUOTED_CELL = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
 
 
 def quote_cell(text: Column) -> Column:
@@ -32,8 +34,7 @@ def join_cells(cells: Column) -> Column:
 
 def split_rows(content: Column) -> Column:
     """The rows of a CSV text without their CRLF or LF endings. A quote that never closes takes all the rest."""
-    rows = F.regexp_extract_all(content, F.lit(_ROW_WITH_ENDING), 0)
-    return F.transform(rows, lambda row: F.regexp_replace(row, r"\r?\n\z", ""))
+    return F.regexp_extract_all(content, F.lit(_ROW), 1)
 
 
 def leaves_quote_open(row: Column) -> Column:
@@ -46,9 +47,8 @@ def split_cells(row: Column) -> Column:
     """The unquoted cells of one row; null if a quote stays open."""
 
     def unquote(cell: Column) -> Column:
-        parts = r'(?s)\A"((?:[^"]++|"")*+)"(.*)'
-        inside = F.replace(F.regexp_extract(cell, parts, 1), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, parts, 2))).otherwise(cell)
+        inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, _QUOTED_CELL, 2))).otherwise(cell)
 
-    cells = F.regexp_extract_all(F.concat(row, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    cells = F.regexp_extract_all(F.concat(row, F.lit(",")), F.lit(_CELL), 1)
     return F.when(~row.contains('"'), F.split(row, ",")).when(row.rlike(_CLOSED_ROW), F.transform(cells, unquote))

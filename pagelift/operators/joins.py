@@ -61,7 +61,8 @@ def attach(rows: DataFrame, facts: DataFrame | Lookup, keys: Sequence[str], how:
 
     most_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.expr(f"least(ceil(coalesce(group_rows, 1) / {HOT_GROUP_ROWS}), {most_salts})")
-    # Not random: a lost task that runs again must send each row the same way. The partition number parts exact copies.
+    # Not random, because a lost task that runs again must send each row the same way. The number of the input
+    # partition is as stable as the row itself, and separates exact copies.
     numbers = (field.name for field in rows.schema if isinstance(field.dataType, IntegralType))
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), salts)
     salted = with_group_rows(rows, keys, hot).withColumn("salt", salt)

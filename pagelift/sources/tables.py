@@ -27,7 +27,7 @@ SCHEMAS = {
     "contact_pairs": "pair_id bigint, account_id bigint, left_id string, right_id string, same_person boolean",
 }
 
-# The tables that hold JSON to parse. Rows that agree in these columns are copies of each other.
+# The tables that are parsed straight after the scan. Rows that agree in these columns are copies of each other.
 ROW_KEYS = {
     "api_pages": ("run_id", "page_no"),
     "page_retries": ("run_id", "page_no", "attempt"),

@@ -1,9 +1,12 @@
 """Reading exports from folders. The torn and junk files are made up for the tests."""
 
 import random
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
+from pagelift.functions.csv_text import split_cells, split_rows
 from pagelift.plans.export_files import load_csv_folder, load_jsonl_folder
 from pagelift.sinks.tables import read_published
 from pagelift.sources import files
@@ -60,6 +63,13 @@ def test_csv_files(spark, odd_dir, tmp_path, either_way):
     assert_same_rows(by_number(read_published(spark, f"{tmp_path}/out/quarantine").select("file", "row_no")), bad)
 
 
+def test_every_short_text_splits_as_it_does_character_by_character(spark):
+    texts = ["".join(letters) for length in range(7) for letters in product('a,"\r\n', repeat=length)]
+    cells = F.transform(split_rows(F.col("text")), lambda row: split_cells(row))
+    found = spark.createDataFrame([(text,) for text in texts], "text string").select("text", cells)
+    assert dict(rows_of(found)) == {text: brute_force.csv_rows(text) for text in texts}
+
+
 def test_a_huge_quoted_cell_is_read_whole(spark, tmp_path):
     folder = lay_out(tmp_path / "in", {0: 'a\r\n"' + 'x"",\r\n' * 200_000 + '"\r\n'})
     assert [row.cell for row in load_csv_folder(spark, folder).collect()] == ['x",\r\n' * 200_000]
