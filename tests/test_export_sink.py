@@ -1,6 +1,7 @@
 import csv
 import io
 import json
+import re
 from urllib.parse import unquote
 
 import pytest
@@ -88,6 +89,21 @@ def test_parts_in_name_order_are_the_export(spark, tmp_path, monkeypatch, option
     assert all((len(list(folder.iterdir())) > 1) == several_parts for folder in tmp_path.glob("name=*"))
 
 
+@pytest.mark.parametrize("out_format", ["jsonl", "csv"])
+@pytest.mark.parametrize("options", [{}, {"order": ["seq_no"]}, {"single_file": True}])
+def test_order_holds_when_the_name_is_a_constant(spark, tmp_path, options, out_format):
+    """Catalyst drops constants from a sort, after which the writer must not replace that sort with its own."""
+    count = 120_000
+    destination = ["'all' AS name", f"'{out_format}' AS out_format"]
+    scrambled = spark.range(count).selectExpr(f"id * 7919 % {count} AS seq_no", *destination)
+    ExportFolder(str(tmp_path), ["name"], **options).write(
+        scrambled.selectExpr("*", "to_json(struct(seq_no)) AS record"),
+        spark.range(1).selectExpr(*destination, f"{count} AS record_count"),
+    )
+    written = re.findall(r"\d+", read(tmp_path)["all"])
+    assert len(written) == count and all(int(number) == place for place, number in enumerate(written))
+
+
 def test_only_written_exports_are_replaced_and_a_failure_replaces_none(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(exports, "PART_LINES", 1)
     write(spark, tmp_path, {"shrinks.jsonl": RAGGED * 9, "empties.csv": RAGGED, "stays.csv": RAGGED})
