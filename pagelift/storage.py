@@ -3,7 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -84,6 +85,18 @@ def observed(save: Saver, rows: DataFrame, **aggregates: Column) -> tuple[DataFr
     return saved, observation.get
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the writes in this block as each one ends, not at some later collection."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
