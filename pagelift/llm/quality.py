@@ -1,6 +1,6 @@
 """Judge documents by simple counts, and by logistic regression on hashed word and character n-grams."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelift.llm.batches import as_lists, with_computed
+from pagelift.llm.batches import as_lists, lengths, slices, with_computed
 from pagelift.llm.documents import text_or_empty
 from pagelift.llm.logistic import Classifier
-from pagelift.llm.text_statistics import BUCKET_BITS, TextBatch
+from pagelift.llm.text_statistics import BUCKETS, KIND_BITS, TextBatch
 from pagelift.operators.joins import attach
 from pagelift.storage import observed, stage
 
@@ -20,7 +20,9 @@ MAX_REPEAT_PERCENT = 50
 LABELS = ("quality", "toxic")
 # One labelled document in so many is kept out of the fit, to calibrate on.
 _CALIBRATION_SHARE = 5
+_SUMMED_AT_ONCE = 2**21
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_SUMS = [f"{label}_{name}" for label in LABELS for name in ("values", "squares", "products")]
 
 
 class FeatureSpace:
@@ -28,7 +30,7 @@ class FeatureSpace:
 
     def __init__(self, buckets: list[int]):
         self.buckets = np.unique(np.array(buckets, np.int64))
-        self._wanted = np.zeros(2**BUCKET_BITS, bool)
+        self._wanted = np.zeros(BUCKETS, bool)
         self._wanted[self.buckets] = True
 
     def columns(self, buckets: list[int] | np.ndarray) -> np.ndarray:
@@ -59,7 +61,7 @@ class QualityModel:
         return [found.get(label, [None] * len(features)) for label in LABELS]
 
 
-def judge(docs: DataFrame, model: QualityModel, min_quality: float = 0.5, max_toxicity: float = 0.5) -> DataFrame:
+def judge(docs: DataFrame, model: QualityModel, min_quality: float = 0.5, max_toxicity: float = 0.3) -> DataFrame:
     """Add counts, probabilities and a verdict for each whole ``text``. No shuffle.
 
     - ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``: see :class:`TextBatch`
@@ -93,11 +95,11 @@ def drop_rejected(docs: DataFrame, model: QualityModel, **thresholds: float) ->
     return judge(docs.select("text", F.struct("*").alias("row")), model, **thresholds).where("kept").select("row.*")
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, features_per_label: int = 192) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, features_per_kind: int = 160) -> QualityModel:
     """Learn the 0/1 columns ``quality`` and ``toxic`` of ``labels`` from the texts with the same ``doc_id``.
 
-    At most ``max_rows`` labelled documents are used, chosen by a hash of their ids. Spark picks the
-    ``features_per_label`` buckets that tell most about each label, and only that bounded matrix is collected.
+    At most ``max_rows`` labelled documents are used, chosen by a hash of their ids. For each label and kind of
+    n-gram, Spark picks the ``features_per_kind`` most telling buckets, and only that bounded matrix is collected.
 
     The majority of a document's labels counts; ties, nulls and labels without a document are ignored. Of several texts
     with one id the least is taken. A label that lacks examples of either kind is not learnt.
@@ -112,10 +114,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, features_per
     if not learnable:
         return QualityModel(FeatureSpace([]), {})
 
-    present = with_computed(sample.where("NOT held_out"), [F.col("text")], "buckets array<int>", _distinct_buckets)
-    by_bucket = present.withColumn("bucket", F.explode("buckets")).groupBy("bucket")
-    frequencies = by_bucket.agg(*(tally.alias(name) for name, tally in tallies.items()))
-    chosen = _most_telling(frequencies, totals, learnable, features_per_label)
+    chosen = _most_telling(sample.where("NOT held_out"), totals, learnable, features_per_kind)
     space = FeatureSpace([bucket for buckets in chosen.values() for bucket in buckets])
 
     def vectors(texts: pa.Array) -> list[pa.Array]:
@@ -149,21 +148,32 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     return sample.withColumn("held_out", F.pmod(F.hash("doc_id"), F.lit(_CALIBRATION_SHARE)) == 0)
 
 
-def _distinct_buckets(texts: pa.Array) -> list[pa.Array]:
-    grams = [rows.astype(np.int64) << BUCKET_BITS | buckets for rows, buckets in TextBatch.of(texts).hashed_grams()]
-    ordered = np.sort(np.concatenate(grams))
-    rows, buckets = np.divmod(ordered[np.diff(ordered, prepend=-1) > 0], 2**BUCKET_BITS)
-    return [as_lists(buckets, np.bincount(rows, minlength=len(texts)))]
-
-
-def _most_telling(frequencies: DataFrame, totals: Mapping[str, int], labels: list[str], count: int) -> dict[str, list]:
-    """For each label the buckets whose presence depends on it most, by the chi-squared statistic."""
+def _most_telling(sample: DataFrame, totals: Mapping[str, int], labels: list[str], count: int) -> dict[str, list]:
+    """For each label, the buckets of each kind whose values correlate with it most strongly."""
+    partial = sample.mapInArrow(_bucket_sums, ", ".join(["bucket long", *(f"{name} float" for name in _SUMS)]))
+    sums = partial.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in _SUMS))
     scores = []
     for label in labels:
-        no, yes, all_no, all_yes = F.col(f"{label}_0"), F.col(f"{label}_1"), totals[f"{label}_0"], totals[f"{label}_1"]
-        score = F.try_divide(F.pow(yes * all_no - no * all_yes, 2), (yes + no) * (all_yes + all_no - yes - no))
-        scores.append(F.struct(F.lit(label).alias("label"), score.alias("score")))
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.desc("score"), "bucket"))
-    scored = frequencies.select("bucket", F.inline(F.array(*scores)))
-    best = scored.withColumn("place", place).where(f"place <= {count}")
+        rows = totals[f"{label}_0"] + totals[f"{label}_1"]
+        covariance = F.col(f"{label}_products") - F.col(f"{label}_values") * totals[f"{label}_1"] / rows
+        variance = F.col(f"{label}_squares") - F.col(f"{label}_values") ** 2 / rows
+        scores.append(F.struct(F.lit(label).alias("label"), F.try_divide(covariance**2, variance).alias("score")))
+    kind = F.shiftright("bucket", KIND_BITS)
+    place = F.row_number().over(Window.partitionBy("label", kind).orderBy(F.desc("score"), "bucket"))
+    best = sums.select("bucket", F.inline(F.array(*scores))).withColumn("place", place).where(f"place <= {count}")
     return dict(best.groupBy("label").agg(F.sort_array(F.collect_list("bucket"))).collect())
+
+
+def _bucket_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """By bucket, over the texts that have each label: its values, their squares, and their products with the label."""
+    for part in (batch[rows] for batch in batches for rows in slices(lengths(batch["text"]), _SUMMED_AT_ONCE)):
+        labels = [part[label].fill_null(-1).to_numpy() for label in LABELS]
+        for gram_rows, gram_buckets in TextBatch.of(part["text"]).hashed_grams():
+            cells, counts = np.unique(gram_buckets.astype(np.int64) << 32 | gram_rows, return_counts=True)
+            buckets, rows = np.divmod(cells, 2**32)
+            values = np.sqrt(counts / np.bincount(gram_rows)[rows])
+            firsts, terms = np.flatnonzero(np.diff(buckets, prepend=-1)), []
+            for label in labels:
+                terms += [values * (label[rows] >= 0), values**2 * (label[rows] >= 0), values * (label[rows] == 1)]
+            sums = [np.add.reduceat(term, firsts).astype(np.float32) for term in terms]
+            yield pa.record_batch([buckets[firsts], *sums], names=["bucket", *_SUMS])

@@ -12,8 +12,10 @@ from pagelift.llm.batches import flat_bytes, lengths
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 3
 WORD_GRAMS = (1, 2)
-CHARACTER_GRAMS = (3,)
-BUCKET_BITS = 22
+CHARACTER_GRAMS = (3, 5)
+#: Each of these kinds of n-gram is hashed into a range of buckets of its own, of so many bits.
+KIND_BITS = 20
+BUCKETS = len(WORD_GRAMS + CHARACTER_GRAMS) << KIND_BITS
 _MIX = np.uint32(0x9E3779B1)
 
 
@@ -71,10 +73,9 @@ class TextBatch:
         word_hashes = np.fromiter(map(xxhash.xxh32_intdigest, bare), np.uint32, len(bare))[self.word_numbers]
         characters = np.frombuffer(str(flat_bytes(self.texts), "utf-8").encode("utf-32-le"), "<u4")
         character_rows = np.repeat(np.arange(len(self.texts), dtype=np.int32), pc.utf8_length(self.texts))
-        return [
-            *(_grams(self.word_rows, word_hashes, size) for size in WORD_GRAMS),
-            *(_grams(character_rows, characters, size) for size in CHARACTER_GRAMS),
-        ]
+        kinds = [(self.word_rows, word_hashes, size) for size in WORD_GRAMS]
+        kinds += [(character_rows, characters, size) for size in CHARACTER_GRAMS]
+        return [_grams(*source, kind) for kind, source in enumerate(kinds)]
 
     def _per_text(self, rows: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(rows, weights, len(self.texts)).astype(np.int64)
@@ -85,7 +86,7 @@ def _numbered(values: pa.Array) -> np.ndarray:
     return values.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
-def _grams(rows: np.ndarray, symbols: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _grams(rows: np.ndarray, symbols: np.ndarray, size: int, kind: int) -> tuple[np.ndarray, np.ndarray]:
     count = max(0, len(symbols) - size + 1)
     hashes = np.full(count, size, np.uint32)
     for shift in range(size):
@@ -93,4 +94,4 @@ def _grams(rows: np.ndarray, symbols: np.ndarray, size: int) -> tuple[np.ndarray
         hashes += symbols[shift : shift + count]
         hashes *= _MIX
     within_text = rows[:count] == rows[size - 1 :]
-    return rows[:count][within_text], hashes[within_text] >> 32 - BUCKET_BITS
+    return rows[:count][within_text], hashes[within_text] >> 32 - KIND_BITS | kind << KIND_BITS
