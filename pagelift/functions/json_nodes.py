@@ -5,31 +5,31 @@ schemas lose. It has two gaps, and this module closes them without a second pars
 
 * It returns ``7`` and ``"7"``, or ``[1]`` and ``"[1]"``, as the same text. :func:`mark` puts a space after
   every quote, which is legal inside and outside strings, so that only strings come back with a leading space.
-* It ignores whatever follows the first value. The parsers here wrap the text in an array and append a known
+* It ignores whatever follows the first value. The parsers here wrap the text in an array and append a random
   second element, which is reached only if the text is exactly one value.
 
+The few texts that exceed its limits go through :mod:`json_tokens` instead.
+
 A *node* is one value out of a marked text, SQL null for JSON null. Array and object nodes are marked texts
 themselves and can be parsed further.
 """
 
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
+from pagelift.functions import json_tokens
 from pagelift.functions.binding import let, takes_names
 
 # The parser reads on after some syntax errors, and only this field then says that there was one.
 _DAMAGE = "damage"
-_STRICT = {
-    "columnNameOfCorruptRecord": _DAMAGE,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
-    "maxNumLen": str(2**31 - 1),
-}
-_END = "pagelift:end"
+_STRICT = {**json_tokens.STRICT, "columnNameOfCorruptRecord": _DAMAGE}
+# A text that the parser refuses is broken for sure unless it has more brackets or bytes than this.
+_SAFE_BRACKETS, _SAFE_BYTES = 990, 49_000
+_END = secrets.token_hex(8)
 _END_OBJECT = f'{{"{_END}":"{_END}"}}'
 _QUOTE_BY_CODE = r"(?<!\\)((?:\\\\)*+)\\u0022"
 _ESCAPE_OR_PLAIN = r"\\uD[89AB]..\\uD[C-F]..|\\u....|\\.|[^\\]++"
@@ -50,18 +50,21 @@ def mark_key(key: str) -> str:
 
 def parse_value(marked: Column) -> Column:
     """An array holding the node of the whole text; null if the text is not JSON."""
-    return _parse_whole(marked, StringType(), f'"{_END}"', lambda end: end, lambda value: F.array(value))
+    listed = json_tokens.children(F.concat(F.lit("["), marked, F.lit("]")))
+    slowly = let(listed, lambda values: F.when(F.size(values) == 1, values))
+    return _parse_whole(marked, slowly, StringType(), f'"{_END}"', lambda end: end, lambda value: F.array(value))
 
 
 def parse_array(marked: Column) -> Column:
     """The nodes of an array's elements; null for any other node."""
-    items = _parse_whole(marked, ArrayType(StringType()), f'["{_END}"]', lambda end: F.get(end, 0))
+    slowly = json_tokens.children(marked)
+    items = _parse_whole(marked, slowly, ArrayType(StringType()), f'["{_END}"]', lambda end: F.get(end, 0))
     return F.when(marked.startswith("["), items)
 
 
 def parse_object(text: Column) -> Column:
     """An object, marked or not, as the parser's own map, which may hold a key twice; null for any other text."""
-    return _parse_whole(text, MapType(StringType(), StringType()), _END_OBJECT, lambda end: end[_END])
+    return _parse_whole(text, _slow_object(text), MapType(StringType(), StringType()), _END_OBJECT, lambda e: e[_END])
 
 
 def parse_keys(text: Column, keys: Sequence[str]) -> Column:
@@ -71,21 +74,22 @@ def parse_keys(text: Column, keys: Sequence[str]) -> Column:
     """
     names = list(dict.fromkeys([*keys, _END]))
 
-    def values(found: Column) -> Column:
-        if len({name.lower() for name in names}) == len(names):
-            return F.when(F.isnotnull(found), F.array(*(found[key] for key in keys)))
-        # The parser tells "id" from "ID", but looking a field up by name does not.
+    def by_key(found: Column) -> Column:
+        return F.when(F.isnotnull(found), F.array(*(found[key] for key in keys)))
+
+    def by_place(found: Column) -> Column:
+        """The parser tells "id" from "ID", but looking a field up by name does not."""
         numbered = found.cast(_struct_of(map(str, range(len(names)))))
         return F.when(F.isnotnull(found), F.array(*(numbered[str(names.index(key))] for key in keys)))
 
-    return _parse_whole(text, _struct_of(names), _END_OBJECT, lambda end: end[_END], values)
+    values = by_key if len({name.lower() for name in names}) == len(names) else by_place
+    slowly = let(_slow_object(text), by_key)
+    return _parse_whole(text, slowly, _struct_of(names), _END_OBJECT, lambda end: end[_END], values)
 
 
 def pluck(items: Column, key: str) -> Column:
-    """For an array of nodes, each one's node under ``key``, or null. One parse serves the whole array."""
-    objects = F.array_join(F.transform(items, lambda item: F.when(is_object(item), item).otherwise("{}")), ",")
-    name = mark_key(key)
-    return F.from_json(F.concat(F.lit("["), objects, F.lit("]")), ArrayType(_struct_of([name])), _STRICT)[name]
+    """For an array of nodes, each one's node under ``key``, or null."""
+    return F.transform(items, lambda item: F.when(is_object(item), parse_keys(item, [mark_key(key)])[0]))
 
 
 @takes_names
@@ -97,8 +101,8 @@ def kind_of(node: Column) -> Column:
         .when(node.startswith("{"), "object")
         .when(node.startswith("["), "array")
         .when(node.isin("true", "false"), "boolean")
-        # The parser respells every fraction with a point, or as a quoted word if it overflows.
-        .when(node.contains(".") | node.startswith('"'), "fraction")
+        # Every fraction is respelt with a point, unless it is too large for a double.
+        .when(node.contains(".") | node.contains("e") | node.contains("E"), "fraction")
         .otherwise("integer")
     )
 
@@ -135,6 +139,7 @@ def quote(content: Column) -> Column:
 
 def _parse_whole(
     text: Column,
+    slowly: Column,
     value_type: DataType,
     end_json: str,
     read_end: Callable[[Column], Column],
@@ -143,17 +148,26 @@ def _parse_whole(
     """``finish`` of the text's one value, or null if it is not exactly one value of that type.
 
     ``end_json`` is a value of the same type that holds ``_END``, and ``read_end`` gets it out again.
+    ``slowly`` is the result without the parser, and is computed only where the parser's own cannot be trusted.
     """
     wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f",{end_json}]}}"))
     schema = StructType([StructField("pair", ArrayType(value_type)), StructField(_DAMAGE, StringType())])
 
     def checked(parsed: Column) -> Column:
-        pair = parsed["pair"]
-        return F.when(F.isnull(parsed[_DAMAGE]) & (read_end(F.get(pair, 1)) == _END), finish(F.get(pair, 0)))
+        value = F.get(parsed["pair"], 0)
+        is_whole = F.isnull(parsed[_DAMAGE]) & (read_end(F.get(parsed["pair"], 1)) == _END)
+        may_overflow = value.cast("string").contains('Infinity"')
+        brackets = F.regexp_count(text, F.lit(r"[\[{]"))
+        may_exceed_limits = (F.octet_length(text) > _SAFE_BYTES) | (brackets > _SAFE_BRACKETS)
+        return F.when(F.when(is_whole, may_overflow).otherwise(may_exceed_limits), slowly).when(is_whole, finish(value))
 
     return let(F.from_json(wrapped, schema, _STRICT), checked)
 
 
+def _slow_object(text: Column) -> Column:
+    return F.when(text.rlike(r"\A\s*\{"), json_tokens.members(text))
+
+
 def _struct_of(keys: Iterable[str]) -> StructType:
     return StructType([StructField(key, StringType()) for key in keys])
 

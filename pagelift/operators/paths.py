@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagelift.sources.http import parse_json
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
+_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean"}
 
 
 def path_counts(records: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def path_counts(records: DataFrame) -> DataFrame:
         for batch in batches:
             shapes = Counter()
             for entity, text in zip(batch["entity"].to_pylist(), batch["record"].to_pylist()):
-                _, record = parse_json(text)
+                _, record = parse_json(text, parse_int=float)
                 if isinstance(record, dict):
                     shapes[entity, tuple(paths_in(record))] += 1
             totals = [
