@@ -2,10 +2,12 @@
 
 import json
 import os
+import re
 import sys
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from email.utils import mktime_tz, parsedate_tz
 from typing import Any, NamedTuple
 
 from pyspark import cloudpickle
@@ -17,6 +19,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 API_KEY_HEADER = "x-api-key"
 LIST_PATHS = ((), ("data",), ("value",), ("value", "data"))
 
+# Lies beyond the end of any collection, and still leaves room for a page in a 32-bit integer.
+_FAR_SKIP = 2**31 - 2**20
+_SPACE = re.compile(r"[ \t\r\n]*")
+
 
 @dataclass(frozen=True)
 class Request:
@@ -30,10 +36,20 @@ class Request:
 
 
 class Response(NamedTuple):
-    """Both fields are None after a lost connection or a timeout."""
+    """Without a usable answer ``status`` is None and ``body`` says why. ``retry_after`` is in seconds."""
+
+    status: int | None
+    body: str | None
+    retry_after: float = 0
+
+
+class Page(NamedTuple):
+    """A response with its list, which is empty if it has failed, so that a task knows when to stop asking."""
 
     status: int | None
+    is_json: bool
     body: str | None
+    items: list
 
 
 Transport = Callable[[Request], Response]
@@ -61,11 +77,11 @@ def open_http() -> Transport:
             reply = session.request(
                 request.method, request.url, headers=request.headers, timeout=request.timeout, **payload
             )
-        except requests.RequestException:
-            return Response(None, None)
+        except requests.RequestException as error:
+            return Response(None, _cause(error))
         declares_charset = "charset" in reply.headers.get("Content-Type", "").lower()
         body = reply.text if declares_charset else reply.content.decode("utf-8-sig", "replace")
-        return Response(reply.status_code, body)
+        return Response(reply.status_code, body, _seconds(reply.headers.get("Retry-After", "")))
 
     return send
 
@@ -76,12 +92,14 @@ class Client:
 
     ``api_key_env`` and ``token_env`` name environment variables on the workers, which keeps the secrets out of
     plans and logs; ``{account_id}`` in a name is filled in. Lost connections, 429 and 5xx are tried ``retries``
-    more times, after pauses that double from ``backoff`` seconds. ``open_transport`` is called once per task.
+    more times, after pauses that double from ``backoff`` seconds or last as long as ``Retry-After`` asks. If it asks
+    for more than ``max_pause``, the request has failed. ``open_transport`` is called once per task.
     """
 
     timeout: float = 30.0
     retries: int = 2
     backoff: float = 1.0
+    max_pause: float = 900.0
     api_key_env: str = "PAGELIFT_API_KEY_{account_id}"
     token_env: str = "PAGELIFT_TOKEN_{account_id}"
     open_transport: Callable[[], Transport] = open_http
@@ -103,34 +121,126 @@ class Client:
         request = Request(method, url, payload, self.timeout, headers)
         response = transport(request)
         for retry in range(self.retries):
-            if response.status is not None and response.status != 429 and response.status < 500:
+            is_final = response.status is not None and response.status != 429 and response.status < 500
+            if is_final or response.retry_after > self.max_pause:
                 break
-            time.sleep(self.backoff * 2**retry)
+            time.sleep(max(self.backoff * 2**retry, response.retry_after))
             response = transport(request)
         return response
 
-
-def parse_json(text: str | None) -> tuple[bool, Any]:
-    """Whether the text is strict JSON, and its value."""
+    def fetch_page(
+        self,
+        transport: Transport,
+        method: str,
+        url: str,
+        payload: Mapping[str, Any],
+        credentials: Mapping[str, str],
+        before: Page | None = None,
+    ) -> Page:
+        """One page. It has failed if the server ignores ``skip``, since its collection would then never end.
+
+        A list may rightly equal that of another page ``before`` it, so it must also come back from far beyond the end.
+        """
+        page = read_page(self.send(transport, method, url, payload, credentials))
+        if before and _same_list(before, page):
+            beyond = {**payload, "skip": max(_FAR_SKIP, 2 * payload["skip"])}
+            if _same_list(page, read_page(self.send(transport, method, url, beyond, credentials))):
+                return Page(None, False, "the server ignores skip and repeats one page", [])
+        return page
+
+
+def parse_json(text: str | None, parse_int: Callable[[str], Any] = int) -> tuple[bool, Any]:
+    """Whether the text is strict JSON, at any depth, and its value.
+
+    Python refuses to convert integers of thousands of digits, so pass ``str`` or ``float`` for texts from outside.
+    """
 
     def refuse(constant: str) -> None:
-        raise ValueError(constant)
+        raise json.JSONDecodeError("Not a number", constant, 0)
 
+    decoder = json.JSONDecoder(parse_constant=refuse, parse_int=parse_int)
     try:
-        return True, json.loads(text, parse_constant=refuse)
-    except (TypeError, ValueError, RecursionError):
+        try:
+            return True, decoder.decode(text or "")
+        except RecursionError:
+            return True, _decode_without_recursion(decoder, text)
+    except json.JSONDecodeError:
         return False, None
 
 
-def inspect_response(response: Response) -> tuple[bool, int]:
-    """Whether the body is JSON, and the length of its list (0 if the response failed), so a task can stop asking."""
-    is_json, body = parse_json(response.body)
-    if response.status is None or response.status >= 400:
-        return is_json, 0
-    for path in LIST_PATHS:
+def read_page(response: Response) -> Page:
+    """Find the list in a response."""
+    is_json, body = parse_json(response.body, parse_int=str)
+    has_failed = response.status is None or response.status >= 400
+    for path in () if has_failed else LIST_PATHS:
         found = body
         for key in path:
             found = found.get(key) if isinstance(found, dict) else None
         if isinstance(found, list):
-            return is_json, len(found)
-    return is_json, 0
+            return Page(response.status, is_json, response.body, found)
+    return Page(response.status, is_json, response.body, [])
+
+
+def _decode_without_recursion(decoder: json.JSONDecoder, text: str) -> Any:
+    """Keep the open containers on a list, and leave only the scalars to the decoder."""
+    at, open_containers = 0, [[]]
+
+    def takes(token: str) -> bool:
+        nonlocal at
+        at = _SPACE.match(text, at).end()
+        found = text.startswith(token, at)
+        at += found
+        return found
+
+    def expect(token: str) -> None:
+        if not takes(token):
+            raise json.JSONDecodeError(f"Expecting {token}", text, at)
+
+    while True:
+        parent, key = open_containers[-1], None
+        if isinstance(parent, dict):
+            expect('"')
+            key, at = decoder.raw_decode(text, at - 1)
+            expect(":")
+        value, at = ([], at) if takes("[") else ({}, at) if takes("{") else decoder.raw_decode(text, at)
+        if key is None:
+            parent.append(value)
+        else:
+            parent[key] = value
+        if isinstance(value, (list, dict)) and not takes(_closer(value)):
+            open_containers.append(value)
+            continue
+        while len(open_containers) > 1 and not takes(","):
+            expect(_closer(open_containers.pop()))
+        if len(open_containers) == 1:
+            if not _SPACE.fullmatch(text, at):
+                raise json.JSONDecodeError("Extra data", text, at)
+            return open_containers[0][0]
+
+
+def _closer(container: list | dict) -> str:
+    return "]" if isinstance(container, list) else "}"
+
+
+def _same_list(one: Page, other: Page) -> bool:
+    try:
+        return bool(one.items) and one.items == other.items
+    except RecursionError:
+        return one.body == other.body
+
+
+def _cause(error: BaseException | None) -> str:
+    """The kinds of error that led to this one. Their messages are left out, since they can quote credentials."""
+    kinds = {}
+    while error and id(error) not in kinds:
+        kinds[id(error)] = type(error).__name__
+        error = error.__cause__ or error.__context__
+    return ", from ".join(dict.fromkeys(kinds.values()))
+
+
+def _seconds(retry_after: str) -> float:
+    """A ``Retry-After`` header holds either seconds or a date."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    date = parsedate_tz(retry_after)
+    return max(mktime_tz(date) - time.time(), 0) if date else 0

@@ -10,7 +10,7 @@ Options, all but the first two optional:
 ``take``           The page size (100).
 ``max_records``    Ask for no more records than this.
 ``num_partitions`` The most requests in flight (8). With 1, pages are asked for strictly one after another.
-``max_pages``      Give up here (100,000,000), in case the server ignores ``skip``.
+``max_pages``      Fail with an error if the collection has not ended by then (no limit).
 ``timeout``        Seconds per request (30), with ``retries`` (2) and ``backoff`` (1).
 ``api_key_env``    The workers' environment variable with the key (``PAGELIFT_API_KEY``).
 ``token_env``      The same for the bearer token (``PAGELIFT_TOKEN``).
@@ -24,9 +24,9 @@ Pages past the end may be among them, which ``operators.walk`` cuts off.
 import json
 import pkgutil
 import sys
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from itertools import pairwise
 
 from pyspark import cloudpickle
@@ -35,7 +35,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from pagelift.functions.requests import DEFAULT_TAKE, PAGING_KEYS
 from pagelift.sources.catalog import PAGINATION_STYLES, STANDARD_ENDPOINTS
-from pagelift.sources.http import Client, Response, Transport, inspect_response, open_http
+from pagelift.sources.http import Client, Page, Response, Transport, open_http, read_page
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -66,10 +66,14 @@ class PagedJsonSource(DataSource):
 
 @dataclass
 class PageRange(InputPartition):
-    """The pages from ``start`` below ``end``; to the end of the data if that is None."""
+    """The pages from ``start`` below ``end``; to the end of the data if that is None.
+
+    ``known`` has those that were already fetched in the search for the end: a few dozen at most.
+    """
 
     start: int
     end: int | None
+    known: dict[int, Response] = field(default_factory=dict)
 
 
 class PagedJsonReader(DataSourceReader):
@@ -95,7 +99,7 @@ class PagedJsonReader(DataSourceReader):
         self.take = int(options.get("take", DEFAULT_TAKE))
         self.max_records = int(options.get("max_records", sys.maxsize))
         self.num_partitions = int(options.get("num_partitions", 8))
-        self.max_pages = int(options.get("max_pages", 100_000_000))
+        self.max_pages = int(options.get("max_pages", sys.maxsize))
         self.client = Client(
             timeout=float(options.get("timeout", Client.timeout)),
             retries=int(options.get("retries", Client.retries)),
@@ -108,42 +112,47 @@ class PagedJsonReader(DataSourceReader):
     def partitions(self) -> list[PageRange]:
         if self.num_partitions <= 1 or self.take <= 0:
             return [PageRange(0, None)]
-        pages = self._find_last_page() + 1
+        probed: dict[int, Page] = {}
+        pages = self._find_last_page(probed) + 1
         starts = sorted({pages * part // self.num_partitions for part in range(self.num_partitions)})
         # The last range is open, since the collection may grow while it is read.
-        return [PageRange(start, end) for start, end in pairwise([*starts, None])]
+        ranges = [PageRange(start, end) for start, end in pairwise([*starts, None])]
+        for page_no, page in probed.items():
+            ranges[bisect_right(starts, page_no) - 1].known[page_no] = Response(page.status, page.body)
+        return ranges
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
-        transport = self.client.open_transport()
+        transport, page = self.client.open_transport(), None
         wanted = self.max_records - partition.start * self.take
         for page_no in range(partition.start, partition.end or sys.maxsize):
             take = min(self.take, wanted)
             if take <= 0:
                 break
-            response = self._ask(transport, page_no, take)
-            is_json, received = inspect_response(response)
-            yield self.entity, page_no, page_no * self.take, take, self.url, response.status, is_json, response.body
-            wanted = wanted - received if received >= take else 0
+            is_known = page_no in partition.known and take == self.take
+            page = read_page(partition.known[page_no]) if is_known else self._ask(transport, page_no, take, page)
+            yield self.entity, page_no, page_no * self.take, take, self.url, page.status, page.is_json, page.body
+            wanted = wanted - len(page.items) if len(page.items) >= take else 0
 
-    def _find_last_page(self) -> int:
+    def _find_last_page(self, probed: dict[int, Page]) -> int:
         """The API gives no total, so double the page number until past the end, then bisect."""
         transport = self.client.open_transport()
 
         def is_last_or_later(page_no: int) -> bool:
             if (page_no + 1) * self.take >= self.max_records:
                 return True
-            return inspect_response(self._ask(transport, page_no, self.take))[1] < self.take
+            probed[page_no] = self._ask(transport, page_no, self.take, probed.get(page_no // 2))
+            return len(probed[page_no].items) < self.take
 
         low, high = 0, 0
         while not is_last_or_later(high):
             low, high = high + 1, max(high + 1, min(2 * high, self.max_pages - 1))
         return bisect_left(range(high), True, lo=low, key=is_last_or_later)
 
-    def _ask(self, transport: Transport, page_no: int, take: int) -> Response:
+    def _ask(self, transport: Transport, page_no: int, take: int, before: Page | None) -> Page:
         credentials = self.client.credentials()
         if not credentials:
             raise ValueError(f"No credentials: set {self.client.api_key_env} or {self.client.token_env} on the workers")
         if page_no >= self.max_pages:
-            raise RuntimeError(f"{self.url} has not ended after {self.max_pages} pages; does it ignore skip?")
+            raise RuntimeError(f"{self.url} has not ended after {self.max_pages} pages")
         payload = self.defaults | {"skip": page_no * self.take, "take": take} | self.params
-        return self.client.send(transport, self.method, self.url, payload, credentials)
+        return self.client.fetch_page(transport, self.method, self.url, payload, credentials, before)
