@@ -1,6 +1,7 @@
 """The command line: ``export`` for one export from the live API, ``run`` for any job over the input tables."""
 
 import argparse
+import inspect
 import json
 import pkgutil
 from collections.abc import Sequence
@@ -22,11 +23,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _export(**options) -> None:
-    print(f"{export_entity(build_session(), **options)} records written under {options['out_dir']}")
+    exported = export_entity(build_session(), **options)
+    print(f"{exported.record_count} records written to {exported.path}")
 
 
 def _run(job: str, data_dir: str, result: str | None = None, **options) -> None:
-    rows = pkgutil.resolve_name(f"pagelift.{job}")(build_session(), data_dir, **options)
+    function = pkgutil.resolve_name(f"pagelift.{job}")
+    if "out_dir" in inspect.signature(function).parameters and "out_dir" not in options:
+        raise SystemExit(f"{job} writes its results to files; say where with --out-dir.")
+    rows = function(build_session(), data_dir, **options)
     if result:
         publish(rows, result)
     else:

@@ -12,10 +12,10 @@ from pagelift.operators.headers import key_appearances, with_ordinals
 from pagelift.operators.joins import Lookup, attach
 from pagelift.operators.records import align, with_fields, with_keys
 from pagelift.operators.sightings import POSITION
-from pagelift.sinks.exports import ExportFolder, folder_name
+from pagelift.sinks.exports import ExportFolder
 from pagelift.sinks.tables import publish
 from pagelift.sources.files import read_csv_texts, read_lines
-from pagelift.sources.tables import read_distinct, read_table
+from pagelift.sources.tables import read_table
 from pagelift.storage import output_folder, stage
 
 CONTACT_COLUMNS = {
@@ -45,7 +45,7 @@ def records_to_jsonl(
 ) -> DataFrame:
     """Write all landed JSON as one ordered JSONL export per entity. Returns what each line holds when read back."""
     out = output_folder(spark, out_dir)
-    landed = read_distinct(spark, data_dir, "landed_records").withColumn("fits", once(is_json("record")))
+    landed = read_table(spark, data_dir, "landed_records").withColumn("fits", once(is_json("record")))
     names = _export_by_entity(landed, out, "jsonl", single_file)
     lines = attach(read_lines(spark, f"{out}/exports", "name string"), names, ["name"])
     return with_fields(lines.withColumnRenamed("line", "record")).selectExpr(
@@ -63,7 +63,7 @@ def records_to_csv(
 ) -> DataFrame:
     """Write all landed objects as one ordered CSV export per entity. Returns each column's filling, as read back."""
     out = output_folder(spark, out_dir)
-    landed = with_keys(read_distinct(spark, data_dir, "landed_records")).withColumn("fits", F.isnotnull("keys"))
+    landed = with_keys(read_table(spark, data_dir, "landed_records")).withColumn("fits", F.isnotnull("keys"))
     names = _export_by_entity(landed, out, "csv", single_file)
     cells = explode_cells(data_rows(read_csv_texts(spark, f"{out}/exports", "name string")), ["name"])
     columns = cells.groupBy("name", "col_no", "column_name").agg(
@@ -79,14 +79,16 @@ def records_to_csv(
 def _export_by_entity(landed: DataFrame, out: str, out_format: str, single_file: bool) -> Lookup:
     """Export the rows that ``fits``, publish the rest as ``set_aside`` and the counts as ``report``.
 
+    Copies of a row are counted away on its position alone, and dropped within the one shuffle that orders the texts.
     Returns the ``name`` of each entity's export.
     """
     checked = stage(landed)
-    publish(checked.where("NOT fits").drop("fits", "keys"), f"{out}/set_aside")
-    destination = {"name": folder_name(F.concat("entity", F.lit(f".{out_format}"))), "out_format": F.lit(out_format)}
-    counts = checked.groupBy("entity").agg(F.count_if("fits").alias("record_count"))
+    publish(checked.where("NOT fits").drop("fits", "keys").distinct(), f"{out}/set_aside")
+    destination = {"name": F.concat("entity", F.lit(f".{out_format}")), "out_format": F.lit(out_format)}
+    positions = checked.select("entity", *POSITION, "fits").distinct()
+    counts = positions.groupBy("entity").agg(F.count_if("fits").alias("record_count"))
     exports = Lookup.of(counts.withColumns(destination))
-    elements = attach(checked.where("fits"), exports, ["entity"])
+    elements = checked.where("fits").withColumns(destination)
     ExportFolder(f"{out}/exports", ["name"], POSITION, single_file).write(elements, exports.rows)
     publish(exports.rows, f"{out}/report")
     return exports.select("entity", "name")

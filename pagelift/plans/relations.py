@@ -1,6 +1,6 @@
 """How separately exported records belong together. All of these use each record's current version."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelift.functions import json_nodes as nodes
@@ -11,17 +11,18 @@ from pagelift.operators.graphs import climb, components
 from pagelift.operators.joins import Lookup, attach
 from pagelift.operators.records import Field, convert
 from pagelift.operators.sightings import RECORD, current_versions
-from pagelift.sinks.exports import ExportFolder
+from pagelift.sinks.exports import JSONL_LINE, ExportFolder
 from pagelift.sinks.tables import publish
 from pagelift.sources.tables import read_table
 from pagelift.storage import checkpoint, output_folder, stage
 
 LINE_FIELDS = (Field("sku", "sku", "string"), Field("qty", "qty", "double"), Field("price", "price", "double"))
 BUNDLED_ENTITIES = ("jobs", "activities", "estimates", "contracts", "invoices", "tasks")
-# A contact with more JSON than this continues on further lines, since no task or reader could hold it as one.
-BUNDLE_LINE_BYTES = 64 * 2**20
+# A contact's line is put together in fragments of about this size at most.
+FRAGMENT_BYTES = 64 * 2**20
 
 _CONTACT = ("account_id", "contact_id")
+_BUNDLE_ORDER = ("contacts", *BUNDLED_ENTITIES)
 
 
 def invoice_lines_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,11 +58,10 @@ def contact_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write one JSON line per contact with everything that belongs to it. Returns each contact's counts.
 
     Records belong to the contact that their ``contactId`` names, and tasks to that of their job. Those that belong
-    to nobody are published as ``unowned``. A line says which ``part`` of how many ``parts`` it is; there is more than
-    one only for a contact above ``BUNDLE_LINE_BYTES``.
+    to nobody are published as ``unowned``. A line may be of any length, and a very long one spans part files.
     """
     out = output_folder(spark, out_dir)
-    landed = _landed(spark, data_dir, "contacts", *BUNDLED_ENTITIES)
+    landed = _landed(spark, data_dir, *_BUNDLE_ORDER)
     current = stage(current_versions(landed, "record", "updated_at", named_contact="contactId", job_id="jobId"))
     jobs = current.where("entity = 'jobs'")
     job_owners = jobs.selectExpr("account_id", "record_id AS job_id", "named_contact AS contact_id")
@@ -73,18 +73,26 @@ def contact_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = No
     tallies = members.groupBy(*_CONTACT).agg(
         *(F.expr(f"count_if(entity = '{entity}') AS {entity}") for entity in BUNDLED_ENTITIES),
         F.expr("max(updated_at) AS last_update"),
-        F.expr(f"ceil(sum(octet_length(record)) / {BUNDLE_LINE_BYTES}) AS parts"),
+        F.expr(f"ceil(sum(octet_length(record)) / {FRAGMENT_BYTES}) AS parts"),
+        F.array(*(F.expr(f"min(IF(entity = '{e}', record_id, NULL))") for e in _BUNDLE_ORDER)).alias("first_ids"),
         F.expr("bool_or(entity = 'contacts') AS is_contact"),
     )
-    contacts = Lookup.of(tallies.where("is_contact").drop("is_contact"), lines=F.sum("parts"))
+    totals = {"lines": F.count("*"), "parts": F.sum("parts"), "first": F.min(F.struct(*_CONTACT))}
+    contacts = Lookup.of(tallies.where("is_contact").drop("is_contact"), **totals)
+    lines, parts, first = (contacts.observed[name] for name in totals)
 
-    placed = attach(members, contacts.select(*_CONTACT, "parts"), _CONTACT, "left")
+    placed = attach(members, contacts.select(*_CONTACT, "parts", "first_ids"), _CONTACT, "left")
     publish(placed.where("parts IS NULL").select(*RECORD, "record"), f"{out}/unowned")
-    destination = {"name": F.lit("contact_bundles.jsonl"), "out_format": F.lit("jsonl")}
-    export = spark.range(1).withColumns({**destination, "record_count": F.lit(contacts.observed["lines"] or 0)})
-    lines = checkpoint(_bundle_lines(placed.where("parts IS NOT NULL")).withColumns(destination))
-    ExportFolder(f"{out}/exports", ["name"], [*_CONTACT, "part"]).write(lines, export)
-    return contacts.rows.drop("parts")
+    fragments = checkpoint(_bundle_fragments(contacts.rows, placed.where("parts IS NOT NULL")))
+    folder, name = ExportFolder(f"{out}/exports", ["name"], [*_CONTACT, "fragment"]), "contact_bundles.jsonl"
+    if lines and parts > lines:
+        is_first = (F.col("account_id") == first.account_id) & (F.col("contact_id") == first.contact_id)
+        line_break = F.when((F.col("fragment") == 0) & ~is_first, "\n")
+        folder.write_fragments(fragments.withColumn("text", F.concat_ws("", line_break, "record")), name, parts)
+    else:
+        destination = {"name": F.lit(name), "out_format": F.lit("jsonl"), "record_count": F.lit(lines)}
+        folder.write(fragments.withColumns(destination), spark.range(1).withColumns(destination))
+    return contacts.rows.drop("parts", "first_ids")
 
 
 def duplicate_contact_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,24 +128,21 @@ def _landed(spark: SparkSession, data_dir: str, *entities: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_records").where(F.col("entity").isin(*entities))
 
 
-def _bundle_lines(members: DataFrame) -> DataFrame:
-    """The JSON ``record`` of each contact and ``part``. Every part repeats the contact itself."""
-
-    def records_of(entity: str) -> Column:
-        return F.expr(f"array_join(filter(members, member -> member.entity = '{entity}').record, ',')")
-
-    parts = "IF(entity = 'contacts', sequence(0, parts - 1), array(pmod(xxhash64(entity, record_id), parts)))"
-    lines = members.selectExpr("*", f"explode({parts}) AS part").groupBy(*_CONTACT, "part", "parts").agg(
-        F.expr("sort_array(collect_list(struct(entity, record_id, record))) AS members")
+def _bundle_fragments(contacts: DataFrame, members: DataFrame) -> DataFrame:
+    """Each contact's JSON as ``record``, in one ``fragment`` or, with several ``parts``, in that many for each list."""
+    opening = F.format_string(
+        '{"account_id":%d,"contact_id":%s,"contact":', "account_id", nodes.quote(F.col("contact_id"))
+    )
+    joints = [f'{"]" if number else ""},"{entity}":[' for number, entity in enumerate(BUNDLED_ENTITIES)]
+    frame = F.posexplode(F.array(opening, *map(F.lit, joints), F.lit("]}"))).alias("section", "text")
+
+    section = F.array_position(F.lit(list(_BUNDLE_ORDER)), F.col("entity")).cast("int") - 1
+    records = members.withColumn("section", section).selectExpr(
+        *(*_CONTACT, "parts", "section", "record_id"),
+        f"IF(record_id = first_ids[section], '', ',') || {JSONL_LINE} AS text",
+        "IF(record_id = first_ids[section], 0, pmod(xxhash64(record_id), parts)) AS part",
     )
-    lists = "".join(f',"{entity}":[%s]' for entity in BUNDLED_ENTITIES)
-    record = F.format_string(
-        '{"account_id":%d,"contact_id":%s,"part":%d,"parts":%d,"contact":%s' + lists + "}",
-        "account_id",
-        nodes.quote(F.col("contact_id")),
-        "part",
-        "parts",
-        records_of("contacts"),
-        *map(records_of, BUNDLED_ENTITIES),
+    pieces = records.unionByName(contacts.select(*_CONTACT, "parts", frame), allowMissingColumns=True)
+    return pieces.groupBy(*_CONTACT, F.expr("IF(parts = 1, 0, section * parts + coalesce(part, 0)) AS fragment")).agg(
+        F.expr("array_join(sort_array(collect_list(struct(section, record_id, text))).text, '') AS record")
     )
-    return lines.select(*_CONTACT, "part", record.alias("record"))

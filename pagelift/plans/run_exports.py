@@ -9,7 +9,7 @@ from pagelift.operators import walk
 from pagelift.operators.joins import Lookup, attach
 from pagelift.operators.records import identify
 from pagelift.plans.pages import RUN, walk_runs
-from pagelift.sinks.exports import ExportFolder, folder_name
+from pagelift.sinks.exports import ExportFolder
 from pagelift.sinks.tables import publish
 from pagelift.sources.files import read_lines
 from pagelift.sources.tables import read_table
@@ -20,7 +20,8 @@ def export_requested_runs(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Write each run that has pages to ``exports/name=<output name>/run_id=<id>``, with its own cap and format.
 
     Returns each run's ``outcome`` (``exported``, ``bad_format``, ``missing``, ``failed`` or ``not_tabular``) and
-    counts. The published ``report`` adds the page that failed. Only ``exported`` runs write anything.
+    counts. The published ``report`` adds the export's ``path`` or the page that failed. Only ``exported`` runs write
+    anything.
     """
     out = output_folder(spark, out_dir)
     pages, walked, runs = _judge_runs(spark, data_dir)
@@ -95,7 +96,7 @@ def _judge_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     judged = (
         runs.withColumns({"output_name": requests.output_name(), "out_format": requests.out_format()})
         .join(walk.outcomes(walked, RUN), "run_id")
-        .withColumns({"outcome": outcome, "name": folder_name(F.col("output_name"))})
+        .withColumns({"outcome": outcome, "name": F.col("output_name")})
     )
     columns = ("run_id", "account_id", "started_at", "out_format", "output_name", "name", "outcome")
     return pages, walked, Lookup.of(judged.selectExpr(*columns, "elements_kept AS record_count"))

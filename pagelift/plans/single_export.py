@@ -2,20 +2,27 @@
 
 import json
 from collections.abc import Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pagelift.functions.requests import DEFAULT_FORMAT, DEFAULT_TAKE, FORMATS
 from pagelift.operators.walk import kept_elements, measure, raise_if_failed, walk, with_bodies
-from pagelift.sinks.exports import ExportFolder, folder_name
+from pagelift.sinks.exports import ExportFolder
 from pagelift.sources.paged_json import read_pages
-from pagelift.storage import checkpoint, observed, stage
+from pagelift.storage import checkpoint, find_files, observed, stage
 
 _KEYS = ("entity",)
 
 
+class Exported(NamedTuple):
+    """``path`` is the file if a single one was asked for, else the folder of the parts."""
+
+    record_count: int
+    path: str
+
+
 def export_entity(
     spark: SparkSession,
     entity: str,
@@ -29,8 +36,8 @@ def export_entity(
     filters: Mapping[str, Any] | None = None,
     single_file: bool = False,
     **source_options: Any,
-) -> int:
-    """Export an entity to ``name=<output_path>`` in ``out_dir``, and return the number of records written.
+) -> Exported:
+    """Export an entity to ``name=<output_path>`` in ``out_dir``, and say how many records went where.
 
     ``output_path`` is ``<entity>.<format>`` by default. ``source_options`` are those of the ``paged_json`` source.
     If a page that the export needs has failed, ``ApiError`` is raised and an earlier export stays as it was.
@@ -48,9 +55,11 @@ def export_entity(
         raise ValueError(f"{entity} has elements that are no JSON objects, which CSV cannot hold")
 
     record_count = totals["kept"] or 0
-    destination = {"name": folder_name(F.lit(output_path or f"{entity}.{out_format}")), "out_format": F.lit(out_format)}
-    ExportFolder(str(out_dir), ["name"], single_file=single_file).write(
+    destination = {"name": F.lit(output_path or f"{entity}.{out_format}"), "out_format": F.lit(out_format)}
+    written = ExportFolder(str(out_dir), ["name"], single_file=single_file).write(
         kept_elements(with_bodies(walked, pages, _KEYS)).withColumns(destination),
         spark.range(1).withColumns({**destination, "record_count": F.lit(record_count)}),
     )
-    return record_count
+    folder = written.first().path
+    path = find_files(spark, folder, "part-*")[0].removeprefix("file:") if single_file else folder
+    return Exported(record_count, path)

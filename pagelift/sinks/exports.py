@@ -1,8 +1,11 @@
 """Any number of ordered JSONL and CSV exports, written with one shuffle.
 
 An export is a folder, such as ``name=contacts.csv/account_id=7``, whose part files, joined in name order, are
-the UTF-8 file. A large export is spread over many tasks. Writing replaces exactly the exports that are written,
-each one whole, and only after all tasks have succeeded; the others in the folder stay as they are.
+the UTF-8 file. A large export is spread over many tasks. Exports that a write does not name stay as they are.
+
+An export that exists is replaced whole, and only after all tasks have succeeded. A new one is put in place by the
+tasks that write it, with no step for it outside them; so a write that fails can leave new exports incomplete, until
+the next one replaces them. To tell the two apart without listing them, ``_destinations`` notes each write's exports.
 """
 
 from collections.abc import Sequence
@@ -12,29 +15,26 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from pagelift.functions import json_text
-from pagelift.functions.binding import let, once, takes_names
+from pagelift.functions.binding import let, takes_names
 from pagelift.functions.csv_text import join_cells, quote_cell
+from pagelift.functions.folders import folder_path, folder_pieces, piece_column
 from pagelift.operators.headers import headers
 from pagelift.operators.joins import Lookup, attach
-from pagelift.storage import checkpoint, observed, writer
+from pagelift.operators.records import with_keys
+from pagelift.sinks.tables import Table
+from pagelift.storage import checkpoint, has_content, writer
 
+#: The one key that is a text, and is escaped as :mod:`functions.folders` says. Other keys are integers.
+NAME = "name"
 PART_LINES = 50_000
 _EXPORTS_PER_TASK = 200
 # Spark pads a part's task number to five digits and its number within the task to three. Staying well inside both
 # keeps the parts in order by name.
 _MAX_TASKS = 50_000
 _PARTS_PER_TASK = 100
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 # Valid JSON has line breaks only between tokens, where a space does as well.
-_JSONL_LINE = r"replace(replace(record, '\n', ' '), '\r', ' ')"
-
-
-def folder_name(name: Column) -> Column:
-    """A user's output name, unchanged if any file system can hold it, else a plain and unique stand-in.
-
-    Spark escapes slashes, so no name leads out of the export folder.
-    """
-    stand_in = F.concat_ws("~", F.substring(F.regexp_replace(name, r"[^\w.-]+", "_"), 1, 40), F.sha2(name, 256))
-    return F.when(name.rlike(r"\A[ -}]{1,80}\z"), name).otherwise(stand_in)
+JSONL_LINE = r"replace(replace(record, '\n', ' '), '\r', ' ')"
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,8 @@ class ExportFolder:
     """Where exports go. ``keys`` are the columns that name an export.
 
     Lines follow the column ``seq_no``, which numbers each export's elements from 0, or else the columns in
-    ``order``, which costs a sampling pass. ``single_file`` gives one part per export, at the price of writing each
-    in a single task.
+    ``order``, which costs a sampling pass; rows that agree in those are copies and are written once. ``single_file``
+    gives one part per export, at the price of writing each in a single task.
     """
 
     path: str
@@ -52,54 +52,101 @@ class ExportFolder:
     single_file: bool = False
 
     def write(self, elements: DataFrame, exports: DataFrame) -> DataFrame:
-        """Write ``exports`` (keys, ``out_format``, ``record_count``) and return them with their ``column_count``.
+        """Write ``exports`` (keys, ``out_format``, ``record_count``); return them with ``column_count`` and ``path``.
 
         ``elements`` has the keys, the order, ``out_format`` and the JSON text ``record``. JSONL has one value per
         line. CSV has CRLF rows under the union of the export's keys in first-seen order; a cell is the value's
         text, empty for null or absent. An export without elements, or in CSV without keys, is an empty file. A CSV
-        element that is no object fails the job before anything is replaced.
+        element that is no object fails the job before anything is written. Elements that come with their ``keys``
+        must be cheap to read twice; all others are computed once.
         """
-        exports, sizes = observed(
-            checkpoint,
-            exports.select(*self.keys, "out_format", "record_count"),
-            exports=F.expr("count(*)"),
-            total=F.expr("coalesce(sum(record_count), 0)"),
-            largest=F.expr("coalesce(max(record_count), 0)"),
-            csv=F.expr("count_if(out_format = 'csv')"),
-            empty_jsonl=F.expr("count_if(out_format = 'jsonl' AND record_count = 0)"),
-        )
+        planned = self._plan(exports.select(*self.keys, "out_format", "record_count"))
+        sizes = planned.observed
         rows = elements.select(*self.keys, *self._order, "out_format", "record")
         if sizes["csv"]:
-            found = self._headers(elements.where("out_format = 'csv'"))
-            rows = attach(rows, found, self.keys, "left").where("out_format = 'jsonl' OR header IS NOT NULL")
+            keyed = elements if "keys" in elements.columns else checkpoint(with_keys(rows))
+            found = self._headers(keyed.where("out_format = 'csv'"))
+            rows = attach(keyed.select(*rows.columns), found, self.keys, "left")
             # The header rows have nulls for order and record, and so sort first.
-            rows = rows.unionByName(found.rows, allowMissingColumns=True)
-            line = F.when(F.isnull("header"), F.expr(_JSONL_LINE)).otherwise(_csv_line("record", "header"))
+            rows = rows.where("out_format = 'jsonl' OR header IS NOT NULL").unionByName(found.rows, True)
+            line = F.when(F.isnull("header"), F.expr(JSONL_LINE)).otherwise(_csv_line("record", "header"))
             width = F.expr("IF(out_format = 'csv', coalesce(array_size(header), 0), NULL)")
-            written = attach(exports, found, self.keys, "left").withColumn("column_count", width).drop("header")
+            written = attach(planned.rows, found, self.keys, "left").withColumn("column_count", width).drop("header")
             has_empty = sizes["empty_jsonl"] or found.observed["headers"] < sizes["csv"]
         else:
-            line = F.expr(_JSONL_LINE)
-            written = exports.withColumn("column_count", F.expr("int(NULL)"))
+            rows, line = checkpoint(rows) if len(sizes["routes"]) > 1 else rows, F.expr(JSONL_LINE)
+            written = planned.rows.withColumn("column_count", F.expr("int(NULL)"))
             has_empty = sizes["empty_jsonl"]
 
         tasks = _task_count(rows.sparkSession, sizes["total"] // PART_LINES + sizes["exports"] // _EXPORTS_PER_TASK)
-        self._write_lines(rows, line, tasks, sizes["total"], sizes["largest"])
-        if has_empty:
-            self._write_empty(written.where("record_count = 0 OR column_count = 0"), tasks)
-        return written
+        for exists, pieces in sizes["routes"]:
+            on_route = f"route.exists = {exists} AND route.pieces = {pieces}"
+            chosen = planned.where(on_route).select(*self.keys)
+            routed = attach(rows, chosen, self.keys, "left_semi") if len(sizes["routes"]) > 1 else rows
+            shared, part_lines = self._share(routed, tasks, sizes["total"], sizes["largest"])
+            out = self._writer(shared, line, exists, pieces).option("maxRecordsPerFile", part_lines)
+            out.text(self.path, lineSep="\n")
+            if has_empty:
+                # Spark makes a file only for a row. Its CSV writer prints nothing for a row that is a single null.
+                empty = written.where(f"(record_count = 0 OR column_count = 0) AND {on_route}")
+                nothing = F.expr("string(NULL)")
+                self._writer(empty.repartition(tasks, *self.keys), nothing, exists, pieces).csv(self.path)
+        return written.drop("route").withColumn("path", self.export_path())
+
+    def write_fragments(self, fragments: DataFrame, name: str, count: int) -> None:
+        """Replace one JSONL export, of a short ``name``, whose lines may be too long to be held in one value.
+
+        ``fragments`` has ``count`` rows with the order and a ``text`` that ends between two JSON tokens and starts with
+        LF if it starts any line but the first. Spark must put something after each row, so that is a space, and a last
+        part closes the last line. Until it is there the export reads as torn.
+        """
+        spark, named = fragments.sparkSession, {NAME: F.lit(name)}
+        tasks = _task_count(spark, count)
+        shared = fragments.repartitionByRange(tasks, *self.order)
+        self._writer(shared.withColumns(named), F.col("text"), True, 1).text(self.path, lineSep=" ")
+        last = spark.range(tasks + 1, numPartitions=tasks + 1).where(f"id = {tasks}")
+        self._writer(last.withColumns(named), F.lit(""), False, 1).text(self.path, lineSep="\n")
+
+    def export_path(self) -> Column:
+        """The folder of the export that a row's keys name."""
+        folders = (folder_path(key, F.col(key).cast("string")) for key in self.keys)
+        return F.concat_ws("/", F.lit(self.path), *folders)
 
     @property
     def _order(self) -> Sequence[str]:
         return self.order or ["seq_no"]
 
+    def _plan(self, exports: DataFrame) -> Lookup:
+        """Note the exports, each with its ``route``: whether it ``exists``, and the ``pieces`` of its name."""
+        spark, path = exports.sparkSession, f"{self.path}/_destinations"
+        earlier = Table(spark, path, exports.select(*self.keys).schema)
+        is_noted = bool(earlier.commits())
+        if is_noted:
+            known = earlier.read_all().distinct().withColumn("exists", F.lit(True))
+            exports = exports.join(known, list(self.keys), "left").fillna(False)
+        else:
+            # Of a folder that something else has filled nothing is known, so there every write replaces.
+            is_noted = not has_content(spark, self.path)
+            exports = exports.withColumn("exists", F.lit(not is_noted))
+        pieces = F.size(folder_pieces(NAME)) if NAME in self.keys else F.lit(1)
+        routed = exports.withColumn("route", F.struct("exists", pieces.alias("pieces"))).drop("exists")
+        return Lookup.of(
+            routed,
+            Table(spark, path, routed.schema).commit if is_noted else checkpoint,
+            routes=F.expr("collect_set(route)"),
+            exports=F.expr("count(*)"),
+            total=F.expr("coalesce(sum(record_count), 0)"),
+            largest=F.expr("coalesce(max(record_count), 0)"),
+            csv=F.expr("count_if(out_format = 'csv')"),
+            empty_jsonl=F.expr("count_if(out_format = 'jsonl' AND record_count = 0)"),
+        )
+
     def _headers(self, records: DataFrame) -> Lookup:
-        keys = F.col("keys") if "keys" in records.columns else json_text.object_keys("record")
-        checked = records.withColumn("keys", once(F.coalesce(keys, F.raise_error("A CSV row needs a JSON object"))))
+        checked = records.withColumn("keys", F.coalesce("keys", F.raise_error("A CSV row needs a JSON object")))
         return Lookup.of(headers(checked, self.keys, self._order), headers=F.count("*"))
 
-    def _write_lines(self, rows: DataFrame, line: Column, tasks: int, total_lines: int, largest_export: int) -> None:
-        """Share the lines among tasks so that a later line of an export never goes to an earlier task."""
+    def _share(self, rows: DataFrame, tasks: int, total_lines: int, largest_export: int) -> tuple[DataFrame, int]:
+        """Share the lines so that a later one of an export never goes to an earlier task, and size the parts."""
         position = [*self.keys, *self._order]
         task_lines = max(PART_LINES, total_lines // tasks + 1)
         if self.single_file:
@@ -111,17 +158,20 @@ class ExportFolder:
             share = F.expr(f"least(coalesce(seq_no, 0) DIV {task_lines}, {last_share})")
             first_task = F.pmod(F.hash(*self.keys), F.lit(tasks))
             shared = rows.repartitionById(tasks + last_share, (first_task + share).cast("int"))
+        if self.order:
+            shared = shared.dropDuplicates(position)
         part_lines = 0 if self.single_file else max(PART_LINES, task_lines // _PARTS_PER_TASK)
-        out = self._replacing(shared.sortWithinPartitions(*position), line)
-        out.option("maxRecordsPerFile", part_lines).text(self.path, lineSep="\n")
-
-    def _write_empty(self, exports: DataFrame, tasks: int) -> None:
-        """Spark makes a file only for a row. Its CSV writer prints nothing for a row that is a single null."""
-        self._replacing(exports.repartition(tasks, *self.keys), F.expr("string(NULL)")).csv(self.path)
-
-    def _replacing(self, rows: DataFrame, line: Column) -> DataFrameWriter:
-        out = writer(rows.select(*self.keys, line.alias("line"))).partitionBy(*self.keys)
-        return out.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        return shared, part_lines
+
+    def _writer(self, rows: DataFrame, line: Column, replacing: bool, pieces: int) -> DataFrameWriter:
+        of_name = {piece_column(NAME, number): folder_pieces(NAME)[number] for number in range(pieces)}
+        folders = {}
+        for key in self.keys:
+            folders |= of_name if key == NAME else {key: F.col(key)}
+        order = [name for name in self._order if name in rows.columns]
+        ordered = rows.withColumns(folders).sortWithinPartitions(*folders, *order)
+        out = writer(ordered.select(*folders, line.alias("line"))).partitionBy(*folders).options(**_COMMIT_IN_TASKS)
+        return out.mode("overwrite").option("partitionOverwriteMode", "dynamic") if replacing else out.mode("append")
 
 
 @takes_names

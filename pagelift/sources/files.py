@@ -4,7 +4,8 @@
 ``key=value`` subfolders. Without it, every file below the folder is an export, keyed by its path as ``file``.
 
 Small files, as the parts that ``sinks.exports`` writes normally are, are read whole and their text is not shuffled.
-Large ones are read in Spark's ordinary splits, so that one huge file is shared among many tasks.
+Large ones are read in Spark's ordinary splits, so that one huge file is shared among many tasks, and so are
+compressed ones, whose size says little. Both ways give the same rows.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -14,16 +15,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagelift.functions.folders import name_in_path
 from pagelift.operators.contents import content_lines, content_texts
-from pagelift.operators.joins import attach
+from pagelift.operators.joins import Lookup, attach
 from pagelift.operators.splits import split_lines, split_texts
-from pagelift.storage import empty_frame, has_files
+from pagelift.storage import empty_frame, find_files, has_content, has_files
 
 WHOLE_FILE_BYTES = 32 * 2**20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+# The endings by which Spark's text reader knows to decompress a file.
+_IS_COMPRESSED = r"_metadata.file_name RLIKE '(?i)[.](bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$'"
 _LINE_COLUMNS = (
-    "struct(_metadata.file_name AS name, _metadata.file_block_start AS start, _metadata.file_size AS size) AS split",
+    "struct(_metadata.file_name AS name, _metadata.file_block_start AS start,"
+    f" IF({_IS_COMPRESSED}, NULL, _metadata.file_size) AS size) AS split",
     "monotonically_increasing_id() AS read_order",
     "line",
 )
@@ -39,36 +44,55 @@ def read_lines(spark: SparkSession, path: str, key_schema: str | None = None) ->
 def read_csv_texts(spark: SparkSession, path: str, key_schema: str | None = None) -> DataFrame:
     """Each export's keys with its ``header`` cells, ``row_no`` (-1 for the header) and the ``row`` without its ending.
 
-    ``operators.contents`` takes it from there to cells.
+    A row whose quote never closes takes the rest of its file. In a large one it comes line by line, numbered by
+    ``piece``, which is otherwise null. ``operators.contents`` takes it from there to cells.
     """
     return _read(spark, str(path), key_schema, "row_no", content_texts, split_texts)
 
 
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """What Spark skips below a folder because its name starts with ``_`` or ``.``, but for Spark's own markers."""
+    hidden, level = [], ""
+    while has_files(spark, folder, f"{level}*"):
+        hidden += find_files(spark, folder, f"{level}[_.]*")
+        level += "[!_.]*/"
+    return [path for path in hidden if not path.endswith(("/_SUCCESS", "/_destinations", ".crc"))]
+
+
 def _read(
     spark: SparkSession, path: str, key_schema: str | None, number: str, whole: _Parser, in_splits: _Parser
 ) -> DataFrame:
-    keys = StructType.fromDDL(key_schema).names if key_schema else ["file"]
-    if key_schema and not has_files(spark, path, f"{keys[0]}=*"):
-        return whole(empty_frame(spark, f"{key_schema}, content string"), keys)
-
-    def scan(source: str, schema: str, *columns: str, above_bytes: int = -1) -> DataFrame:
-        reader = spark.read.format(source).options(lineSep="\n", recursiveFileLookup=not key_schema)
+    if key_schema and not has_content(spark, path):
+        return whole(empty_frame(spark, f"{key_schema}, content string"), StructType.fromDDL(key_schema).names)
+    file_path = F.col("_metadata.file_path")
+    fields = StructType.fromDDL(key_schema) if key_schema else []
+    key_columns = {key.name: name_in_path(key.name, file_path).cast(key.dataType) for key in fields}
+    keys = list(key_columns := key_columns or {"file": file_path})
+
+    def scan(source: str, schema: str) -> DataFrame:
         with _few_listing_tasks(spark):
-            rows = reader.schema(f"{schema}, {key_schema}" if key_schema else schema).load(path)
-        key_columns = keys if key_schema else ["_metadata.file_path AS file"]
-        return rows.where(f"_metadata.file_size > {above_bytes}").selectExpr(*key_columns, *columns)
-
-    files = scan("binaryFile", _BINARY_FILE_SCHEMA, "_metadata.file_name AS part", "length", "string(content)")
-    exports = files.groupBy(*keys).agg(F.count("*").alias("parts"), F.max("length").alias("length"))
-    has_parts, has_large = exports.selectExpr("max(parts) > 1", f"max(length) > {WHOLE_FILE_BYTES}").first()
-    if has_parts and has_large:
-        return in_splits(scan("text", "line string", *_LINE_COLUMNS), keys)
-    if has_parts:
-        return _number_across_parts(whole(files, [*keys, "part"]), keys, number)
-    small = whole(files.where(f"length <= {WHOLE_FILE_BYTES}"), keys)
+            rows = spark.read.format(source).options(lineSep="\n", recursiveFileLookup=True).schema(schema).load(path)
+        return rows.withColumns({**key_columns, "is_large": F.expr(is_large)})
+
+    is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES} OR {_IS_COMPRESSED}"
+    files = scan("binaryFile", _BINARY_FILE_SCHEMA)
+    files = files.selectExpr(*keys, "is_large", "_metadata.file_name AS part", "string(content)")
+    exports = files.groupBy(*keys).agg(F.count("*").alias("parts"), F.bool_or("is_large").alias("is_large"))
+    has_parts, has_large = exports.selectExpr("max(parts) > 1", "bool_or(is_large)").first()
+
+    def read_whole(small: DataFrame) -> DataFrame:
+        return _number_across_parts(whole(small, [*keys, "part"]), keys, number) if has_parts else whole(small, keys)
+
     if not has_large:
-        return small
-    return small.unionByName(in_splits(scan("text", "line string", *_LINE_COLUMNS, above_bytes=WHOLE_FILE_BYTES), keys))
+        return read_whole(files)
+    small, lines = files.where("NOT is_large"), scan("text", "line string")
+    if has_parts:
+        large = Lookup.of(exports.where("is_large").select(*keys))
+        small = attach(small, large, keys, "left_anti")
+        lines = attach(lines.selectExpr(*keys, *_LINE_COLUMNS), large, keys, "left_semi")
+    else:
+        lines = lines.where("is_large").selectExpr(*keys, *_LINE_COLUMNS)
+    return read_whole(small).unionByName(in_splits(lines, keys))
 
 
 def _number_across_parts(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:

@@ -50,6 +50,16 @@ def has_files(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_glob(spark, folder, pattern)) > 0
 
 
+def has_content(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder has an entry that Spark would read. The listing stops at the first."""
+    system, path = _hadoop_path(spark, folder)
+    entries = system.listStatusIterator(path) if system.exists(path) else None
+    while entries and entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that Catalyst prunes from the plans that use it."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -99,5 +109,10 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/{pattern}")
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+    system, path = _hadoop_path(spark, f"{literal_folder}/{pattern}")
+    return system.globStatus(path) or ()
+
+
+def _hadoop_path(spark: SparkSession, name: str) -> tuple[Any, Any]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,13 +2,15 @@ import csv
 import io
 import json
 import re
-from urllib.parse import unquote
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from pagelift.functions.folders import name_in_path
 from pagelift.sinks import exports
-from pagelift.sinks.exports import ExportFolder, folder_name
+from pagelift.sinks.exports import ExportFolder
+from pagelift.sources.files import read_lines
 from tests.support.brute_force import terms
 from tests.support.compare import export_text
 from tests.support.odd_tables import OddTables
@@ -32,21 +34,18 @@ def write(spark, path, contents, **options):
     """``contents`` maps a file name, whose extension is its format, to its records."""
     named = [(name, name.rpartition(".")[2], records) for name, records in contents.items()]
     elements = [(name, out_format, *line) for name, out_format, records in named for line in enumerate(records)]
-    safe = folder_name(F.col("name"))
     written = ExportFolder(str(path), ["name"], **options).write(
-        spark.createDataFrame(
-            elements[::-1], "name string, out_format string, seq_no bigint, record string"
-        ).withColumn("name", safe),
+        spark.createDataFrame(elements[::-1], "name string, out_format string, seq_no bigint, record string"),
         spark.createDataFrame(
             [(*export, len(records)) for *export, records in named],
             "name string, out_format string, record_count bigint",
-        ).withColumn("name", safe),
+        ),
     )
-    return {row.name: (row.record_count, row.column_count) for row in written.collect()}
+    return {row.name: row for row in written.collect()}
 
 
 def read(path):
-    return {unquote(folder.name.removeprefix("name=")): export_text(folder) for folder in path.glob("name=*")}
+    return {folder.name.removeprefix("name="): export_text(folder) for folder in path.glob("name=*")}
 
 
 def test_exact_bytes(spark, tmp_path):
@@ -59,7 +58,7 @@ def test_exact_bytes(spark, tmp_path):
         "empty.csv": [],
         "empty.jsonl": [],
     }
-    counts = write(spark, tmp_path, contents)
+    written = write(spark, tmp_path, contents)
     assert read(tmp_path) == {
         "ragged.csv": RAGGED_CSV,
         "ragged.jsonl": "\n".join(RAGGED) + "\n",
@@ -69,7 +68,8 @@ def test_exact_bytes(spark, tmp_path):
         "empty.csv": "",
         "empty.jsonl": "",
     }
-    assert [counts[name] for name in contents] == [(4, 8), (4, None), (3, None), (3, 1), (2, 0), (0, 0), (0, None)]
+    counts = [(written[name].record_count, written[name].column_count) for name in contents]
+    assert counts == [(4, 8), (4, None), (3, None), (3, 1), (2, 0), (0, 0), (0, None)]
 
 
 @pytest.mark.parametrize(
@@ -113,15 +113,38 @@ def test_only_written_exports_are_replaced_and_a_failure_replaces_none(spark, tm
     assert read(tmp_path) == {"shrinks.jsonl": "1\n", "empties.csv": "", "stays.csv": RAGGED_CSV}
 
 
-def test_no_name_leaves_the_folder_or_meets_another(spark, tmp_path):
-    names = [
-        "../../up.jsonl",
-        "/root.jsonl",
-        "a%2Fb.jsonl",
-        "a/b.jsonl",
-        "é" * 300 + "1.jsonl",
-        "é" * 300 + "2.jsonl",
-        "\n.jsonl",
-    ]
-    write(spark, tmp_path / "deep" / "out", {name: [str(number)] for number, name in enumerate(names)})
-    assert sorted(read(tmp_path / "deep" / "out").values()) == [f"{number}\n" for number in range(len(names))]
+def test_new_exports_are_put_in_place_by_their_tasks(spark, tmp_path, monkeypatch):
+    def note_mode(self, rows, line, replacing, pieces):
+        modes.append((replacing, sorted({row.name for row in rows.collect()})))
+        return make_writer(self, rows, line, replacing, pieces)
+
+    modes, make_writer = [], ExportFolder._writer
+    monkeypatch.setattr(ExportFolder, "_writer", note_mode)
+    write(spark, tmp_path, {"a.jsonl": ["1"], "b.jsonl": ["1"]})
+    write(spark, tmp_path, {"b.jsonl": ["2"], "c.jsonl": ["2"]})
+    assert sorted(modes) == [(False, ["a.jsonl", "b.jsonl"]), (False, ["c.jsonl"]), (True, ["b.jsonl"])]
+    assert read(tmp_path) == {"a.jsonl": "1\n", "b.jsonl": "2\n", "c.jsonl": "2\n"}
+
+
+def test_exports_that_something_else_wrote_are_replaced_too(spark, tmp_path):
+    (tmp_path / "name=b.jsonl").mkdir()
+    (tmp_path / "name=b.jsonl/older").write_text("0\n")
+    write(spark, tmp_path, {"a.jsonl": ["1"]})
+    write(spark, tmp_path, {"b.jsonl": ["2"]})
+    assert read(tmp_path) == {"a.jsonl": "1\n", "b.jsonl": "2\n"}
+
+
+def test_every_name_has_a_folder_of_its_own_from_which_it_can_be_recovered(spark, tmp_path):
+    stems = ["../../up", "/root", "a%2Fb", "a~2Fb", "a/b", "a+b *", "città", "\n", "x" * 194, "x" * 194 + ".jsonl"]
+    names = [f"{stem}.jsonl" for stem in [*stems, "é" * 300 + "1", "é" * 300 + "2"]]
+    contents = {name: [str(number)] for number, name in enumerate([*names, "y" * 9000 + ".jsonl"])}
+    out = tmp_path / "name=deep" / "out"
+    write(spark, out, dict.fromkeys(contents, ["-1"]))
+    paths = {name: row.path for name, row in write(spark, out, contents).items()}
+
+    assert paths["città.jsonl"] == f"{out}/name=citt~C3~A0.jsonl"
+    assert all(out in Path(path).resolve().parents for path in paths.values())
+    assert {name: export_text(path).split() for name, path in paths.items()} == contents
+    assert list(spark.range(1).select(*(name_in_path("name", F.lit(paths[name])) for name in names)).first()) == names
+    read_back = {row.name: [row.line] for row in read_lines(spark, out, "name string").collect()}
+    assert all(read_back[name] == contents[name] for name in names)

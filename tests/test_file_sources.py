@@ -1,5 +1,6 @@
 """Reading exports from folders. The torn and junk files are made up for the tests."""
 
+import gzip
 import random
 from itertools import product
 
@@ -60,7 +61,38 @@ def test_csv_files(spark, odd_dir, tmp_path, either_way):
         for row_no, row in enumerate(rows[1:])
         if len(row or ()) != len(rows[0])
     ]
-    assert_same_rows(by_number(read_published(spark, f"{tmp_path}/out/quarantine").select("file", "row_no")), bad)
+    quarantine = read_published(spark, f"{tmp_path}/out/quarantine").where("line_in_row = 0")
+    assert_same_rows(by_number(quarantine.select("file", "row_no")), bad)
+
+
+def test_a_quote_that_never_closes_is_quarantined_line_by_line(spark, tmp_path, either_way):
+    rest = [f"{number},x\r" for number in range(500)]
+    folder = lay_out(tmp_path / "in", {0: "\n".join(["a,b", '1,"two', 'lines"', '2,"open', "", *rest, ""])})
+    assert load_csv_folder(spark, folder, tmp_path / "out").count() == 2
+    quarantine = read_published(spark, f"{tmp_path}/out/quarantine").select("row_no", "line_in_row", "line")
+    assert_same_rows(quarantine, [(1, *line) for line in enumerate(['2,"open', "", *rest])])
+    longest = files.read_csv_texts(spark, folder).agg(F.max(F.length("row"))).first()[0]
+    assert longest < max(20, files.WHOLE_FILE_BYTES)
+
+
+def test_compressed_files_are_read_and_hidden_ones_reported(spark, tmp_path, either_way):
+    folder = lay_out(tmp_path / "in", {0: '{"id":0}\n'})
+    (tmp_path / "in/0/more.jsonl.gz").write_bytes(gzip.compress(b'{"id":1}\n{"id":2}\n'))
+    for name in ("0/_a.jsonl", ".b.jsonl", "_SUCCESS"):
+        (tmp_path / "in" / name).write_text("{}")
+    lines = load_jsonl_folder(spark, folder, tmp_path / "out")
+    assert_same_rows(lines.select("line_no", "record_id"), [(0, "0"), (0, "1"), (1, "2")])
+    skipped = read_published(spark, f"{tmp_path}/out/skipped_files")
+    assert_same_rows(skipped, [(f"file:{folder}/0/_a.jsonl",), (f"file:{folder}/.b.jsonl",)])
+
+
+def test_exports_with_large_and_with_small_parts_are_numbered_alike(spark, tmp_path, either_way):
+    parts = {(1, "a"): ["x" * 2000, "y"], (1, "b"): ["z"], (2, "a"): ["u"], (2, "b"): ["v"]}
+    for (run_id, name), lines in parts.items():
+        (tmp_path / f"run_id={run_id}").mkdir(exist_ok=True)
+        (tmp_path / f"run_id={run_id}" / name).write_text("\n".join(lines) + "\n")
+    expected = [(1, 0, "x" * 2000), (1, 1, "y"), (1, 2, "z"), (2, 0, "u"), (2, 1, "v")]
+    assert_same_rows(files.read_lines(spark, tmp_path, "run_id bigint"), expected)
 
 
 def test_every_short_text_splits_as_it_does_character_by_character(spark):

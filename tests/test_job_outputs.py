@@ -7,9 +7,9 @@ import pytest
 
 from pagelift.errors import ApiError
 from pagelift.operators import extraction
-from pagelift.plans import api_exports, entities, pages, records, relations, run_exports, sync
+from pagelift.plans import api_exports, entities, export_files, pages, profiling, records, relations, run_exports, sync
 from pagelift.sinks.tables import read_appended, read_published
-from pagelift.sources.catalog import read_catalog
+from pagelift.sources.catalog import Endpoint, read_catalog
 from pagelift.sources.services import RecordedService
 from tests.support.brute_force import expected_rows, terms
 from tests.support.brute_force.records import BUNDLED, bundles
@@ -88,6 +88,49 @@ def test_entities_can_be_queried_by_name(spark, odd_dir):
             tables.table(name)
 
 
+def test_entities_that_differ_only_in_case_get_views_of_their_own(spark, tmp_path):
+    names = ["Jobs", "jobs", "JOBS", "jobs_2"]
+    # The credential is made up for the test.
+    add_rows(tmp_path, "api_accounts", [(1, "https://crm.example", "made-up-key", None)])
+    add_rows(tmp_path, "api_exchanges", [(1, "GET", n, '{"skip":0,"take":100}', 200, f'["{n}"]') for n in names])
+    catalog = [Endpoint(name, name) for name in names]
+    views = entities.EntityTables(RecordedService.from_tables(spark, tmp_path), catalog).create_views()
+    assert views == {"jobs": "jobs", "jobs_2": "jobs_2", "JOBS": "JOBS_3", "Jobs": "Jobs_4"}
+    assert all(spark.table(view).first().record == f'"{name}"' for name, view in views.items())
+
+
+def test_values_beyond_the_limits_of_parsers_are_exported_unchanged(spark, tmp_path):
+    deep, wide = "[" * 1100 + "]" * 1100, "k" * 50_001
+    values = ["0", deep, f'{{"{wide}":1}}', "9" * 4301, "1e999", "1"]
+    texts = [f'{{"v":{value}}}' for value in values]
+    bodies = enumerate(f'{{"value": {{"data": [{text}]}}}}' for text in [*texts, ""])
+    landed = [(run, 1, "jobs", no, no, 1, "", 200, True, body, 1, NOON, NOON) for no, body in bodies for run in (1, 2)]
+    add_rows(tmp_path, "api_pages", landed)
+    add_rows(tmp_path, "export_runs", [(1, 1, "jobs", 1, None, "jsonl", None, None, NOON)])
+    add_rows(tmp_path, "export_runs", [(2, 1, "jobs", 1, None, "csv", None, None, NOON)])
+    run_exports.export_requested_runs(spark, tmp_path, tmp_path / "out")
+    assert export_text(tmp_path / "out/exports/name=jobs.jsonl/run_id=1").split() == texts
+    written = export_text(tmp_path / "out/exports/name=jobs.csv/run_id=2")
+    assert written.split() == ["v", "0", deep, f'"{{""{wide}"":1}}"', *values[3:]]
+
+    add_rows(tmp_path, "export_files", [(2, "jobs.csv", "csv", written, NOON)])
+    restored = export_files.restore_csv_nested_cells(spark, tmp_path)
+    assert_same_rows(restored.select("row_no", "json_text"), [(1, values[1]), (2, values[2])])
+    add_rows(tmp_path, "landed_records", [(1, 1, "jobs", no, 0, text, NOON) for no, text in enumerate(texts)])
+    paths = profiling.nested_path_inventory(spark, tmp_path).groupBy("json_type").sum("value_count")
+    assert_same_rows(paths, [("array", 1100), ("object", 1), ("number", 5)])
+
+
+def test_every_csv_row_is_either_converted_or_quarantined(spark, odd_dir, tmp_path):
+    export_files.convert_csv_to_jsonl(spark, odd_dir, tmp_path)
+    csv_runs = {file.run_id for file in Tables(odd_dir).export_files if file.out_format == "csv"}
+    audited = expected_rows("export_file_audit", odd_dir)
+    counts = [(run_id, good, bad) for run_id, _, good, bad, _ in audited if run_id in csv_runs]
+    assert_same_rows(read_published(spark, f"{tmp_path}/report"), counts)
+    quarantined = read_published(spark, f"{tmp_path}/quarantine").select("run_id", "row_no").distinct().count()
+    assert quarantined == sum(bad for *_, bad in counts) > 0
+
+
 def test_a_single_failed_run_aborts_with_its_page(spark, odd_dir):
     run_id, _, _, *details, _ = next(row for row in expected_rows("failed_page_check", odd_dir) if row[2] == "http")
     with pytest.raises(ApiError, match=f"status {details[0]}") as failure:
@@ -146,21 +189,20 @@ def test_parent_invoices_lose_only_their_lines(spark, odd_dir, tmp_path):
     assert_same_rows(read_published(spark, f"{tmp_path}/invoices"), expected)
 
 
-@pytest.mark.parametrize("line_bytes", [relations.BUNDLE_LINE_BYTES, 500])
-def test_bundles_hold_every_owned_record_once(spark, odd_dir, tmp_path, monkeypatch, line_bytes):
-    monkeypatch.setattr(relations, "BUNDLE_LINE_BYTES", line_bytes)
+@pytest.mark.parametrize("fragment_bytes", [relations.FRAGMENT_BYTES, 500])
+def test_each_contact_is_one_line_with_all_its_records(spark, odd_dir, tmp_path, monkeypatch, fragment_bytes):
+    monkeypatch.setattr(relations, "FRAGMENT_BYTES", fragment_bytes)
     relations.contact_bundles(spark, odd_dir, tmp_path)
     lines = [json.loads(line) for line in export_text(tmp_path / "exports/name=contact_bundles.jsonl").split("\n")[:-1]]
     expected = bundles(Tables(odd_dir))
 
-    held = [(line, "contacts", line["contact"]) for line in lines if line["part"] == 0]
+    held = [(line, "contacts", line["contact"]) for line in lines]
     held += [(line, entity, record) for line in lines for entity in BUNDLED for record in line[entity]]
     assert_same_rows(
         [(line["account_id"], line["contact_id"], entity, json.dumps(record)) for line, entity, record in held],
         [(*contact, row.entity, json.dumps(row.value)) for contact, rows in expected.items() for row in rows],
     )
-    assert len(lines) == sum(line["parts"] for line in lines if line["part"] == 0)
-    assert (len(lines) > len(expected)) == (line_bytes == 500)
+    assert [(line["account_id"], line["contact_id"]) for line in lines] == sorted(expected)
 
     candidates = [row for row in terms.current(Tables(odd_dir)).values() if row.entity in ("contacts", *BUNDLED)]
     assert read_published(spark, f"{tmp_path}/unowned").count() == len(candidates) - len(held)
