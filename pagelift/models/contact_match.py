@@ -27,8 +27,8 @@ _PLAIN_LETTERS = {
 
 def _likeness(part: str) -> str:
     """1 for equal texts, down to 0 in steps of a tenth by edit distance; 0 if either is missing."""
-    distance = f"levenshtein(a.{part}, b.{part}, 40)"
-    return f"coalesce(floor(10 - 10 * nullif({distance}, -1) / greatest(length(a.{part}), length(b.{part}))) / 10, 0)"
+    distance = f"levenshtein(a.{part}, b.{part})"
+    return f"coalesce(floor(10 - 10 * {distance} / greatest(length(a.{part}), length(b.{part}))) / 10, 0)"
 
 
 # Every feature treats the two sides, a and b, alike, so that swapping them cannot change a score.

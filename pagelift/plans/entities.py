@@ -1,6 +1,7 @@
 """The API's collections as named tables for ordinary SQL across all accounts."""
 
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +31,19 @@ class EntityTables:
         endpoint = find_endpoint(entity, self._catalog)
         return self.elements.where(F.col("entity") == endpoint.entity).drop("entity")
 
-    def create_views(self) -> None:
-        """Make each table a temporary view of its entity's name."""
-        for name in filter(None, self.names):
-            self.table(name).createOrReplaceTempView("`" + name.replace("`", "``") + "`")
+    def create_views(self) -> dict[str, str]:
+        """Make each table a temporary view, and return the views' names by entity.
+
+        A view is named like its entity. Spark ignores case there, so of names that differ only in case, the one in
+        lower case or else the last keeps its own, and the others get the first free ending of ``_2``, ``_3`` and so on.
+        """
+        holders = {name.lower(): name for name in sorted(self.names) if name}
+        views = {}
+        for name in sorted(set(self.names)):
+            candidates = chain(filter(None, [name]), (f"{name}_{number}" for number in count(2)))
+            views[name] = next(view for view in candidates if holders.setdefault(view.lower(), name) == name)
+            self.table(name).createOrReplaceTempView("`" + views[name].replace("`", "``") + "`")
+        return views
 
     def left_out(self) -> DataFrame:
         """The accounts that add nothing to a table, with the ``reason`` and any ``error``."""
@@ -42,10 +52,15 @@ class EntityTables:
 
 
 def entity_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Create a view per catalog entity and publish the accounts ``left_out``. Returns the size of each table."""
+    """Create a view per catalog entity, and return the size of each table.
+
+    The names of the ``views`` and the accounts ``left_out`` are published.
+    """
+    out = output_folder(spark, out_dir)
     tables = EntityTables(RecordedService.from_tables(spark, data_dir), read_catalog(spark, data_dir))
-    tables.create_views()
-    publish(tables.left_out(), f"{output_folder(spark, out_dir)}/left_out")
+    views = F.create_map(*map(F.lit, chain(*tables.create_views().items()))).cast("map<string, string>")
+    names = publish(spark.range(1, numPartitions=1).select(F.explode(views).alias("entity", "view")), f"{out}/views")
+    publish(tables.left_out(), f"{out}/left_out")
 
     parsed = stage(with_fields(tables.elements).select(*COLLECTION, "record_id", F.map_keys("fields").alias("keys")))
     per_account = parsed.groupBy(*COLLECTION).agg(
@@ -56,5 +71,4 @@ def entity_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
     keys = parsed.select("entity", F.explode("keys").alias("key_name"))
     widths = keys.groupBy("entity").agg(F.count_distinct("key_name").alias("key_count"))
-    names = spark.range(1).select(F.explode(F.lit(tables.names).cast("array<string>")).alias("entity"))
-    return names.join(sizes, "entity", "left").join(widths, "entity", "left").fillna(0)
+    return names.drop("view").join(sizes, "entity", "left").join(widths, "entity", "left").fillna(0)
