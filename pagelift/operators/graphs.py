@@ -34,17 +34,20 @@ def climb(nodes: DataFrame, scope: str) -> DataFrame:
         "IF(has_parent, 1L, 0L) AS depth",
         "CASE WHEN parent IS NULL THEN 'rooted' WHEN has_parent IS NULL THEN 'orphaned' END AS chain",
     )
-    climbing = None
+    climbing, finished, size_bytes = None, pointers.limit(0), 0
     while True:
-        state = Lookup.of(pointers, stage, climbing=F.expr("count_if(chain IS NULL)"))
-        if state.observed["climbing"] in (0, climbing):
+        # Only nodes that were still climbing are written again.
+        moved = Lookup.of(pointers, stage, climbing=F.expr("count_if(chain IS NULL)"))
+        size_bytes += moved.size_bytes
+        state = Lookup(moved.rows.unionByName(finished), size_bytes, {})
+        if moved.observed["climbing"] in (0, climbing):
             break
-        climbing = state.observed["climbing"]
+        climbing = moved.observed["climbing"]
+        finished = finished.unionByName(moved.rows.where("chain IS NOT NULL"))
         targets = state.select(scope, "node AS top", "top AS next_top", "depth AS more_depth", "chain AS next_chain")
-        jumped = attach(state.rows.where("chain IS NULL"), targets, [scope, "top"]).selectExpr(
+        pointers = attach(moved.rows.where("chain IS NULL"), targets, [scope, "top"]).selectExpr(
             scope, "node", "next_top AS top", "depth + more_depth AS depth", "next_chain AS chain"
         )
-        pointers = state.rows.where("chain IS NOT NULL").unionByName(jumped)
     return state.rows.selectExpr(
         scope,
         "node",

@@ -5,7 +5,7 @@ entity. The *current version* of a record is its sighting with the greatest ``up
 those the one fetched last, so an old version that was served late never wins.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelift.functions.times import period
@@ -21,6 +21,7 @@ FETCH_ORDER = ("fetched_at", *POSITION)
 VERSION_ORDER = ("updated_at", *FETCH_ORDER)
 
 _SAMPLES_PER_HOT_RECORD = 100
+_CUTS_PER_MINUTE = 500
 
 
 def sightings(landed: DataFrame, **keys: str) -> DataFrame:
@@ -28,11 +29,6 @@ def sightings(landed: DataFrame, **keys: str) -> DataFrame:
     return identify(landed, **keys).where("record_id IS NOT NULL").drop("is_record")
 
 
-def distinct_sightings(landed: DataFrame) -> DataFrame:
-    """The sightings with each landed row once."""
-    return sightings(landed).dropDuplicates(list(POSITION))
-
-
 def newest(*columns: str) -> Column:
     """An aggregate over a record's sightings: ``columns`` of the current version, as the struct ``newest``."""
     return F.max_by(F.struct(*columns), F.struct(*VERSION_ORDER)).alias("newest")
@@ -44,17 +40,23 @@ def current_versions(landed: DataFrame, *columns: str, **keys: str) -> DataFrame
     return reduced.select(*RECORD, "newest.*")
 
 
-def reduce_to_current(landed: DataFrame) -> DataFrame:
-    """Current versions and unusable rows together, from one parse and one aggregation.
+def reduce_to_current(landed: DataFrame, count_sightings: bool = False) -> DataFrame:
+    """Current versions and unusable rows together, from one aggregation. Copies of a row change nothing.
 
-    ``problem`` is null for a current version, whose ``sightings`` counts the rows it stands for. It is
-    ``not_object`` or ``no_id`` for the others, each of which keeps a row of its own.
+    ``problem`` is null for a current version. It is ``not_object`` or ``no_id`` for the others, each of which keeps a
+    row of its own. ``sightings``, if asked for, counts the distinct rows that a row stands for. Copies are dropped for
+    that on positions alone, at the price of a second parse, so that the texts are shuffled only once.
     """
-    alone = F.when(F.isnull("record_id"), F.struct(*POSITION))
-    groups = identify(landed).groupBy(*RECORD, alone.alias("alone"))
-    reduced = groups.agg(newest(*VERSION_ORDER, "record", "is_record"), F.count("*").alias("sightings"))
+    keys = [*RECORD, "alone"]
+    rows = identify(landed).withColumn("alone", F.when(F.isnull("record_id"), F.struct(*POSITION)))
+    version = F.when(F.isnotnull("is_record"), F.struct(*VERSION_ORDER))
+    values = [F.max_by(F.struct(*VERSION_ORDER, "record", "is_record"), version).alias("newest")]
+    if count_sightings:
+        counts = rows.select(*keys, *POSITION).distinct().groupBy(*keys).count()
+        rows = rows.unionByName(counts, allowMissingColumns=True)
+        values.append(F.sum("count").alias("sightings"))
     problem = "CASE WHEN NOT newest.is_record THEN 'not_object' WHEN record_id IS NULL THEN 'no_id' END AS problem"
-    return reduced.selectExpr(*RECORD, "newest.*", "sightings", problem).drop("is_record")
+    return rows.groupBy(*keys).agg(*values).selectExpr("*", "newest.*", problem).drop("alone", "newest", "is_record")
 
 
 def quarantined(reduced: DataFrame) -> DataFrame:
@@ -65,19 +67,31 @@ def quarantined(reduced: DataFrame) -> DataFrame:
 def in_fetch_order(landed: DataFrame) -> tuple[DataFrame, OrderedGroups]:
     """The distinct sightings, and their order within each record.
 
-    Most records are seen a few times and need one plain window. A placeholder id can be seen without end, so a
-    hashed sample looks for such records, and only they are cut into blocks, by minute of fetching. The sample
-    decides how the work is spread, never what comes out.
+    Most records are seen a few times and need one plain window, in whose shuffle the copies are dropped too. A
+    placeholder id can be seen without end, so a hashed sample looks for such records, and only they are cut into
+    blocks: by minute of fetching, and within a minute at some of the sampled sightings. The sample decides how the work
+    is spread, never what comes out.
     """
-    seen = distinct_sightings(landed)
+    seen = sightings(landed)
     one_in = max(joins.HOT_GROUP_ROWS // _SAMPLES_PER_HOT_RECORD, 1)
-    sample = seen.where(F.pmod(F.xxhash64(*POSITION), F.lit(one_in)) == 0)
+    draw = F.xxhash64(*POSITION)
+    sample = seen.where(F.pmod(draw, F.lit(one_in)) == 0).select(*RECORD, *FETCH_ORDER)
     hot = joins.hot_groups(sample, RECORD, joins.HOT_GROUP_ROWS // one_in)
     if hot is None:
-        return seen, OrderedGroups(RECORD, FETCH_ORDER, None)
-    minute = F.when(F.isnotnull("group_rows"), period("fetched_at", 1))
-    blocked = joins.with_group_rows(seen, RECORD, hot).withColumn("minute", minute).drop("group_rows")
-    return stage(blocked), OrderedGroups(RECORD, FETCH_ORDER, "minute")
+        distinct = seen.repartition(*RECORD).dropDuplicates([*RECORD, *FETCH_ORDER])
+        return distinct, OrderedGroups(RECORD, FETCH_ORDER, None)
+
+    def by_minute(rows: DataFrame) -> DataFrame:
+        minute = F.when(F.isnotnull("group_rows"), period("fetched_at", 1))
+        return joins.with_group_rows(rows, RECORD, hot).withColumn("minute", minute).drop("group_rows")
+
+    burst, place = [*RECORD, "minute"], F.struct(*FETCH_ORDER)
+    drawn = by_minute(sample).withColumn("rank", F.row_number().over(Window.partitionBy(*burst).orderBy(draw)))
+    chosen = drawn.where(f"minute IS NOT NULL AND rank <= {_CUTS_PER_MINUTE}")
+    cut = joins.attach(by_minute(seen), chosen.groupBy(*burst).agg(F.collect_list(place).alias("cuts")), burst, "left")
+    passed = F.size(F.filter("cuts", lambda border: border <= place)).alias("cuts_passed")
+    blocked = cut.withColumn("block", F.when(F.isnotnull("minute"), F.struct("minute", passed))).drop("minute", "cuts")
+    return stage(blocked.dropDuplicates(list(POSITION))), OrderedGroups(RECORD, FETCH_ORDER, "block")
 
 
 def update_marks(records: DataFrame, seen_at: str) -> DataFrame:

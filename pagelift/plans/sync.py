@@ -18,7 +18,7 @@ from pagelift.operators.sightings import (
 )
 from pagelift.operators.snapshots import DELIVERY, IS_FULL_RUN, deliveries, snapshots_among
 from pagelift.sinks.tables import publish
-from pagelift.sources.tables import read_distinct, read_table
+from pagelift.sources.tables import read_table
 from pagelift.storage import checkpoint, output_folder
 
 
@@ -28,7 +28,7 @@ def current_records(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Rows that are no object or have no id are published as ``quarantine``.
     """
     out = output_folder(spark, out_dir)
-    reduced = checkpoint(reduce_to_current(read_distinct(spark, data_dir, "landed_records")))
+    reduced = checkpoint(reduce_to_current(read_table(spark, data_dir, "landed_records"), count_sightings=True))
     publish(quarantined(reduced), f"{out}/quarantine")
     current = reduced.where("problem IS NULL").select(*RECORD, "run_id", "updated_at", "record", "sightings")
     return publish(current, f"{out}/current", ["entity"])

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
-from pagelift.plans import estimates, pages, profiling, record_audits, records, service_health, sync
+from pagelift.operators import joins
+from pagelift.operators.sightings import in_fetch_order, reduce_to_current
+from pagelift.plans import changes, estimates, pages, profiling, record_audits, records, service_health, sync
+from pagelift.sinks.exports import ExportFolder
+from pagelift.sources import tables
 
 
 def plan_of(rows) -> str:
@@ -46,3 +50,42 @@ def test_the_entity_filter_reaches_the_scan(spark, odd_dir):
 def test_versions_and_samples_are_reduced_before_the_shuffle(spark, odd_dir):
     assert "partial_max_by" in plan_of(sync.target_reconciliation(spark, odd_dir))
     assert re.search("WindowGroupLimit .*Partial", plan_of(record_audits.review_sample(spark, odd_dir)))
+
+
+def shuffles_of_text(rows) -> int:
+    """The exchanges that carry a record's text, as a column or inside an aggregate's state."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", explain)
+    return sum(bool(re.search(r"\b(record|first|valueWithExtremumOrdering|max)#", columns)) for columns in inputs)
+
+
+@pytest.fixture
+def as_on_a_cluster(monkeypatch):
+    monkeypatch.setattr(tables, "_is_too_small_to_split", lambda *_: False)
+
+
+def test_versions_and_changes_shuffle_the_texts_once(spark, odd_dir, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(changes, "publish", lambda rows, _: rows)
+    current = reduce_to_current(tables.read_table(spark, odd_dir, "landed_records"), count_sightings=True)
+    for rows in (current, changes.field_change_log(spark, odd_dir), changes.record_history(spark, odd_dir)):
+        assert shuffles_of_text(rows) == 1
+
+
+@pytest.mark.parametrize("job", [records.records_to_jsonl, records.records_to_csv])
+def test_large_exports_shuffle_the_texts_once(spark, odd_dir, monkeypatch, as_on_a_cluster, job):
+    shuffles, stage, make_writer = [], records.stage, ExportFolder._writer
+    monkeypatch.setattr(records, "stage", lambda rows: shuffles.append(shuffles_of_text(rows)) or stage(rows))
+    monkeypatch.setattr(
+        ExportFolder, "_writer", lambda *given: shuffles.append(shuffles_of_text(given[1])) or make_writer(*given)
+    )
+    job(spark, odd_dir)
+    assert sum(shuffles) == 1
+
+
+def test_a_burst_of_one_id_is_cut_within_its_minute(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_GROUP_ROWS", 1000)
+    position = ("1L AS run_id", "id DIV 10 AS page_no", "id % 10 AS pos", "TIMESTAMP_NTZ'2026-01-01' AS fetched_at")
+    landed = spark.range(5000).selectExpr(*position, "1L AS account_id", "'jobs' AS entity", """'{"id":0}' AS record""")
+    seen, order = in_fetch_order(landed)
+    sizes = [row["count"] for row in seen.groupBy(order.block).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) < 500
