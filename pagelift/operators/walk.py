@@ -20,7 +20,7 @@ from pagelift.functions import json_nodes as nodes
 from pagelift.functions.binding import once, takes_names
 from pagelift.functions.json_text import is_json
 from pagelift.functions.responses import body_start, failure_kind, has_failed, unwrap
-from pagelift.operators.joins import attach
+from pagelift.operators.joins import Lookup, attach
 from pagelift.operators.ordering import OrderedGroups
 from pagelift.storage import Saver, checkpoint, observed
 
@@ -65,7 +65,7 @@ def in_page_order(pages: DataFrame, keys: Sequence[str], save: Saver = checkpoin
 
 
 def walk(
-    facts: DataFrame, keys: Sequence[str], settings: DataFrame | None = None, save: Saver = checkpoint
+    facts: DataFrame, keys: Sequence[str], settings: DataFrame | Lookup | None = None, save: Saver = checkpoint
 ) -> DataFrame:
     """Walk each group's pages, given as the result of :func:`measure`.
 

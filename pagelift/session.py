@@ -15,6 +15,11 @@ RECOMMENDED_SETTINGS = {
     # A row can hold a whole response or file, and 4,096 of them at once would not fit in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The page streams remember every page, which only a store on disk can hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

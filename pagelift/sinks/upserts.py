@@ -6,29 +6,42 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagelift.operators.joins import Lookup, attach
 from pagelift.sinks.tables import Table
 
 COMPACT_EVERY = 16
 
 
-def is_compacting(batch_id: int) -> bool:
-    """Whether this batch must commit a whole table instead of its own changes."""
-    return batch_id > 0 and batch_id % COMPACT_EVERY == 0
+def _reach(batch_id: int) -> int:
+    """How many batches, up to this one, its commit stands for: the largest power of 16 that divides the id."""
+    reach = 1
+    while batch_id and batch_id % (reach * COMPACT_EVERY) == 0:
+        reach *= COMPACT_EVERY
+    return reach
 
 
-def live_commits(table: Table, before: int | None = None) -> list[str]:
-    """The folders that a reader needs: the last compacting commit and those after it."""
+def live_commits(table: Table, before: int | None = None, after: int = -1) -> list[str]:
+    """The folders that hold all batches between two ids, without those that a later one stands for."""
     commits = table.commits(before)
-    base = max(filter(is_compacting, commits), default=0)
-    return [folder for number, folder in commits.items() if number >= base]
+    number, folders = max(commits, default=after), []
+    while number > after:
+        folders.append(commits[number])
+        number -= _reach(number)
+    return folders
+
+
+def absorbed_commits(table: Table, batch_id: int) -> list[str]:
+    """The folders whose rows this batch must commit again with its own. For most batches there are none."""
+    return live_commits(table, batch_id, after=batch_id - _reach(batch_id)) if _reach(batch_id) > 1 else []
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """Each batch commits only the rows it changes, and a reader takes the greatest ``version`` of each key.
 
-    Among equal versions the later batch wins. Every ``COMPACT_EVERY``-th batch commits the whole table, which bounds
-    the number of commits that a reader merges. Every batch from 0 on must be upserted, even an empty one.
+    Among equal versions the later batch wins. Every 16th batch merges the 15 before it into its commit, every 256th the
+    255 before it, and so on; older commits are left alone. So a row is rewritten, and a reader opens commits, only a
+    logarithmic number of times. Every batch from 0 on must be upserted, even an empty one.
     """
 
     table: Table
@@ -38,16 +51,18 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch that has at most one row per key. Repeating a batch changes nothing."""
         rows = rows.select(*self.table.schema.names)
-        if is_compacting(batch_id):
-            stored = self.table.read(live_commits(self.table, batch_id))
+        if absorbed := absorbed_commits(self.table, batch_id):
+            stored = self.table.read(absorbed)
             # Stored commits start with a digit, so this one sorts after them.
             rows = self._merge(stored.unionByName(rows.withColumn("commit", F.lit("new"))))
         self.table.commit(rows, batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch."""
+    def read(self, before: int | None = None, among: Lookup | None = None) -> DataFrame:
+        """The table as it is, or as it was before a batch. Given some keys as ``among``, only those are merged."""
         folders = live_commits(self.table, before)
         stored = self.table.read(folders)
+        if among:
+            stored = attach(stored, among, self.keys, "left_semi")
         return self._merge(stored) if len(folders) > 1 else stored.drop("commit")
 
     def _merge(self, rows: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelift.operators import extraction
-from pagelift.operators.records import UPDATE_KEY, identify, with_update_times
+from pagelift.operators.records import identify, with_update_times
 from pagelift.operators.sightings import COLLECTION, RECORD, sightings, update_marks
 from pagelift.operators.walk import FINISHED, kept_elements
 from pagelift.sinks.tables import Table, publish
 from pagelift.sinks.upserts import UpsertTable
-from pagelift.sources.catalog import canonical_json, find_endpoint, read_catalog
-from pagelift.sources.services import LiveService, RecordedService, Service
+from pagelift.sources.catalog import find_endpoint, read_catalog
+from pagelift.sources.services import RecordedService, Service
 from pagelift.sources.tables import read_table
 from pagelift.storage import checkpoint, output_folder
 from pagelift.streaming.runner import run_steps
@@ -28,11 +28,15 @@ def stream_paged_source(
     entity: str = "activities",
     service: Service | None = None,
     first_batch_pages: int = 16,
+    max_batch_pages: int = 100_000,
 ) -> DataFrame:
     """Read an entity of all accounts as a stream, appending to ``elements``, so that a long extraction survives stops.
 
     The saved position is the table ``positions``, with each account's ``next_skip``. An account ends at its first
     short page or halts at its first failure, keeping what it has delivered; those are published as ``halted``.
+
+    Batches grow up to ``max_batch_pages`` for all accounts together, or one page each if there are more accounts than
+    that, which bounds what a stop can lose.
     """
     out = output_folder(spark, out_dir)
     service = service or RecordedService.from_tables(spark, data_dir)
@@ -50,7 +54,9 @@ def stream_paged_source(
             return False
         # A wave that was landed just before a stop is not fetched again.
         if wave not in pages.commits():
-            pages.commit(extraction.fetch_wave(service, cursors, extraction.wave_pages(first_batch_pages, wave)), wave)
+            share = max(max_batch_pages // cursors.observed["open_cursors"], 1)
+            pages_each = min(extraction.wave_pages(first_batch_pages, wave), share)
+            pages.commit(extraction.fetch_wave(service, cursors, pages_each), wave)
         landed = pages.read_latest()
         elements.commit(identify(kept_elements(landed), note="note"), wave)
         positions.commit(extraction.advance(cursors.rows, landed).withColumn("next_skip", next_skip), wave)
@@ -74,20 +80,21 @@ def stream_live_change_poll(
     out_dir: str | None = None,
     *,
     service: Service | None = None,
-    every: str | None = "15 minutes",
-    since: str | None = None,
+    every: str | None = None,
     cut_over: datetime | None = None,
-    max_polls: int | None = None,
 ) -> DataFrame:
     """Keep ``mirror``, which starts as ``target_records``, current by polling every collection for changes.
 
-    Each collection's ``lastUpdate`` filter, kept in ``filters``, starts at the date ``since``, or else at its newest
-    loaded record, and advances with what the polls find. A collection that fails keeps its filter, is listed in
-    ``failures``, and is tried again next time. Polling ends with the first poll that starts after ``cut_over`` (which
-    needs a time zone), or after ``max_polls`` in all.
+    Each collection's ``lastUpdate`` filter, kept in ``filters``, starts at its newest loaded record, or is left out if
+    it has none, and advances with what the polls find. A collection that fails keeps its filter, is listed in
+    ``failures``, and is tried again next time.
+
+    Given a ``LiveService`` and a pause such as ``every="15 minutes"``, this goes on until a poll starts after
+    ``cut_over`` (which needs a time zone), or for good. With neither pause nor date it catches up, and ends after the
+    first poll that advances no filter. The default service is the recording in the data folder.
     """
     out = output_folder(spark, out_dir)
-    service = service or LiveService(read_table(spark, data_dir, "api_accounts"))
+    service = service or RecordedService.from_tables(spark, data_dir)
     cursors = extraction.open_cursors(service, read_catalog(spark, data_dir)).drop("filter_json")
     mirror = open_mirror(spark, out)
     filters = Table(spark, f"{out}/filters", f"{_COLLECTION_SCHEMA}, filter_json string")
@@ -96,15 +103,10 @@ def stream_live_change_poll(
     if not filters.commits():
         loaded = with_update_times(read_table(spark, data_dir, "target_records"))
         mirror.upsert(loaded, 0)
-        if since:
-            filters.commit(cursors.withColumn("filter_json", F.lit(canonical_json({UPDATE_KEY: since}))), 0)
-        else:
-            filters.commit(update_marks(loaded, "loaded_at").withColumnRenamed("next_filter", "filter_json"), 0)
+        filters.commit(update_marks(loaded, "loaded_at").withColumnRenamed("next_filter", "filter_json"), 0)
 
     def poll() -> bool:
         poll_no, started = len(filters.commits()), datetime.now(UTC)
-        if max_polls is not None and poll_no > max_polls:
-            return False
         filtered = cursors.join(filters.read_latest(), list(COLLECTION), "left")
         found = extraction.extract(service, filtered, f"{out}/polls/{poll_no}")
         polled_at = F.lit(started.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
@@ -113,8 +115,9 @@ def stream_live_change_poll(
         mirror.upsert(seen.groupBy(*RECORD).agg(newest).select(*RECORD, "newest.*"), poll_no)
         failures.commit(found.cursors.rows.where(f"NOT ({FINISHED})"), poll_no)
         marked = found.cursors.rows.join(update_marks(seen, "polled_at"), list(COLLECTION), "left")
+        has_advanced = not marked.where("next_filter > coalesce(filter_json, '')").isEmpty()
         filters.commit(marked.withColumn("filter_json", F.greatest("filter_json", "next_filter")), poll_no)
-        return poll_no != max_polls and not (cut_over and started >= cut_over)
+        return started < cut_over if cut_over else bool(every) or has_advanced
 
     run_steps(spark, out, poll, every)
     return mirror.read()

@@ -20,7 +20,9 @@ from pagelift.storage import checkpoint, output_folder
 from pagelift.streaming.runner import Pace
 
 _PAGE = ["run_id", "page_no"]
-_CURSOR_SCHEMA = "run_id bigint, ending string, stop_page bigint, elements_kept bigint"
+_CURSOR_SCHEMA = (
+    "run_id bigint, ending string, stop_page bigint, elements_kept bigint, last_page bigint, waiting_since bigint"
+)
 _RECORD_SCHEMA = "run_id bigint, seq_no bigint, page_no bigint, pos int, record_id string, note string, record string"
 _STATUS_SCHEMA = (
     "run_id bigint, ending string, elements_kept bigint, resume_page bigint, pages_seen bigint,"
@@ -35,8 +37,8 @@ _WINDOW_SCHEMA = (
 class WalkInProgress:
     """The walks of all runs, moved on batch by batch.
 
-    ``cursors`` says how far each run has got. ``waiting`` holds the pages that arrived ahead of a gap. A batch walks
-    only those and its own pages, never the ones that earlier batches have dealt with.
+    ``cursors`` says how far each run has got. A page that arrives ahead of a gap is appended to ``waiting``, once. Only
+    a batch that brings the missing page reads that table, and only from the batch since which its run has waited.
     """
 
     def __init__(self, runs: DataFrame, out: str, page_schema: StructType):
@@ -47,20 +49,32 @@ class WalkInProgress:
 
     def advance(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Take in a batch of measured pages. Returns the walk over the pages in hand, and those pages."""
-        in_hand = checkpoint(batch.unionByName(self._waiting.read_latest(batch_id)).dropDuplicates(_PAGE))
-        starts = (
-            self._runs.join(in_hand.select("run_id").distinct(), "run_id", "left_semi")
-            .join(self.cursors.read(batch_id), "run_id", "left")
+        arrived = in_hand = checkpoint(batch.dropDuplicates(_PAGE))
+        touched = Lookup.of(arrived.select("run_id").distinct())
+        gap_pages = arrived.selectExpr("run_id", "page_no AS stop_page", "true AS closes_gap")
+        starts = Lookup.of(
+            attach(self._runs.select("run_id", "max_records"), touched, RUN, "left_semi")
+            .join(self.cursors.read(batch_id, touched), "run_id", "left")
             .where("coalesce(ending, 'missing') = 'missing'")
-            .selectExpr("run_id", "max_records", "stop_page AS start_page", "elements_kept AS start_seq")
-            .fillna(0, ["start_page", "start_seq"])
+            .fillna(0, ["stop_page", "elements_kept"])
+            .join(gap_pages, ["run_id", "stop_page"], "left"),
+            read_since=F.expr("min(IF(closes_gap, waiting_since, NULL))"),
         )
-        walked = walk.walk(in_hand.select("run_id", *walk.PAGE_FACTS), RUN, starts)
-
-        moved = Lookup.of(walk.outcomes(walked, RUN))
+        if (since := starts.observed["read_since"]) is not None:
+            folders = [folder for number, folder in self._waiting.commits(batch_id).items() if number >= since]
+            freed = attach(self._waiting.read(folders).drop("commit"), starts.where("closes_gap"), RUN, "left_semi")
+            in_hand = checkpoint(arrived.unionByName(freed))
+
+        settings = starts.select("* EXCEPT (ending)", "stop_page AS start_page", "elements_kept AS start_seq")
+        walked = walk.walk(in_hand.select("run_id", *walk.PAGE_FACTS), RUN, settings)
+        outcomes = walk.outcomes(
+            walked, RUN, last_page=F.expr("max(greatest(last_page, page_no))"), waiting_since=F.max("waiting_since")
+        )
+        waiting_since = f"IF(ending = 'missing' AND last_page > stop_page, coalesce(waiting_since, {batch_id}), NULL)"
+        moved = Lookup.of(outcomes.withColumn("waiting_since", F.expr(waiting_since)))
         self.cursors.upsert(moved.rows, batch_id)
         gaps = moved.where("ending = 'missing'").select("run_id", "stop_page")
-        self._waiting.commit(attach(in_hand, gaps, RUN).where("page_no > stop_page"), batch_id)
+        self._waiting.commit(attach(arrived, gaps, RUN).where("page_no > stop_page"), batch_id)
         return walked, in_hand
 
 
@@ -98,11 +112,11 @@ def stream_run_progress(
     def update(batch: DataFrame, batch_id: int) -> None:
         new_pages = checkpoint(batch)
         progress.advance(new_pages, batch_id)
+        arrivals = new_pages.groupBy("run_id").agg(F.count("*").alias("arrived"), F.max("landed_at").alias("landed_at"))
+        touched = Lookup.of(arrivals)
         changed = (
-            new_pages.groupBy("run_id")
-            .agg(F.count("*").alias("arrived"), F.max("landed_at").alias("landed_at"))
-            .join(progress.cursors.read(batch_id + 1), "run_id")
-            .join(status.read(batch_id).select("run_id", "pages_seen", "last_landed_at"), "run_id", "left")
+            touched.rows.join(progress.cursors.read(batch_id + 1, touched), "run_id")
+            .join(status.read(batch_id, touched).select("run_id", "pages_seen", "last_landed_at"), "run_id", "left")
             .selectExpr(
                 "run_id",
                 "ending",

@@ -7,9 +7,17 @@ from pagelift.operators.contents import content_lines
 from pagelift.operators.headers import key_appearances, with_ordinals
 from pagelift.operators.joins import Lookup, attach
 from pagelift.operators.records import identify, with_keys
-from pagelift.operators.sightings import COLLECTION, FETCH_ORDER, RECORD, VERSION_ORDER, quarantined, reduce_to_current
+from pagelift.operators.sightings import (
+    COLLECTION,
+    FETCH_ORDER,
+    POSITION,
+    RECORD,
+    VERSION_ORDER,
+    quarantined,
+    reduce_to_current,
+)
 from pagelift.sinks.tables import Table
-from pagelift.sinks.upserts import UpsertTable, is_compacting, live_commits
+from pagelift.sinks.upserts import UpsertTable, absorbed_commits, live_commits
 from pagelift.sources.tables import SCHEMAS, read_table
 from pagelift.storage import checkpoint, output_folder
 from pagelift.streaming.runner import Pace
@@ -32,18 +40,22 @@ def open_mirror(spark: SparkSession, out_dir: str) -> UpsertTable:
     return UpsertTable(Table(spark, f"{out_dir}/mirror", _MIRROR_SCHEMA), RECORD, VERSION_ORDER)
 
 
+def open_quarantine(spark: SparkSession, out_dir: str) -> UpsertTable:
+    """The rows that :func:`stream_upsert_records` could not use, each once however often it arrived."""
+    return UpsertTable(Table(spark, f"{out_dir}/quarantine", _QUARANTINE_SCHEMA), POSITION)
+
+
 def stream_upsert_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep ``mirror`` at the current version of every record. Rows without an id are appended to ``quarantine``."""
+    """Keep ``mirror`` at the current version of every record. Rows without an id go to ``quarantine``."""
     out = output_folder(spark, out_dir)
-    mirror = open_mirror(spark, out)
-    quarantine = Table(spark, f"{out}/quarantine", _QUARANTINE_SCHEMA)
+    mirror, quarantine = open_mirror(spark, out), open_quarantine(spark, out)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         reduced = checkpoint(reduce_to_current(batch))
         mirror.upsert(reduced.where("problem IS NULL"), batch_id)
-        quarantine.commit(quarantined(reduced), batch_id)
+        quarantine.upsert(quarantined(reduced), batch_id)
 
     pace.run(pace.read(spark, data_dir, "landed_records"), out, upsert)
     return mirror.read().select(*RECORD, "updated_at", "fetched_at", "record")
@@ -96,7 +108,7 @@ class NewestExports:
 
     A file replaces the one before it whole, even if it is empty. One that does not end with a line break was cut off
     by a stop: it replaces nothing and is appended to ``torn_files``. The lines of replaced files are hidden at once,
-    and left out of the next compacting commit.
+    and left out when their commit is merged into a later one.
     """
 
     def __init__(self, runs: DataFrame, out: str):
@@ -112,7 +124,8 @@ class NewestExports:
         arrived = checkpoint(batch.selectExpr("run_id", "file_name", "written_at", is_whole).join(self._runs, "run_id"))
         self.torn_files.commit(arrived.where("NOT is_whole"), batch_id)
 
-        held = self._newest.read(batch_id).withColumn("is_held", F.lit(True))
+        touched = Lookup.of(arrived.select(*COLLECTION).distinct())
+        held = self._newest.read(batch_id, touched).withColumn("is_held", F.lit(True))
         rivals = arrived.where("is_whole").drop("is_whole").withColumn("is_held", F.lit(False)).unionByName(held)
         best = rivals.groupBy(*COLLECTION).agg(F.expr("max(struct(written_at, run_id, is_held, file_name)) AS best"))
         winners = Lookup.of(best.select(*COLLECTION, "best.*").where("NOT is_held"))
@@ -120,8 +133,8 @@ class NewestExports:
         files = attach(batch.select("run_id", "content"), winners, ["run_id"]).dropDuplicates(["run_id"])
         lines = content_lines(files, [*COLLECTION, "run_id"]).withColumnRenamed("line", "record")
         records = identify(lines, note="note").where("is_record").select(*self._lines.schema.names)
-        if is_compacting(batch_id):
-            records = records.union(self.records(batch_id))
+        if absorbed := absorbed_commits(self._lines, batch_id):
+            records = records.union(self._held_lines(absorbed, batch_id))
         # Lines first: a reader sees them only once their file is named as the newest.
         self._lines.commit(records, batch_id)
         self._newest.upsert(winners.rows, batch_id)
@@ -129,6 +142,8 @@ class NewestExports:
     def records(self, before: int | None = None) -> DataFrame:
         """The records, with their JSON, of the files that the collections hold now, or held before a batch."""
         before = max(self._newest.table.commits(before), default=-1) + 1
-        lines = self._lines.read(live_commits(self._lines, before))
+        return self._held_lines(live_commits(self._lines, before), before)
+
+    def _held_lines(self, folders: list[str], before: int) -> DataFrame:
         held = self._newest.read(before).select("run_id")
-        return attach(lines, held, ["run_id"], "left_semi").select(*self._lines.schema.names)
+        return attach(self._lines.read(folders), held, ["run_id"], "left_semi").select(*self._lines.schema.names)

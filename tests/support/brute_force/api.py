@@ -114,9 +114,6 @@ def export_all_entities(tables):
                 yield *key, "exported", len(result.pages), len(result.kept), None, entry.entity + ".jsonl"
 
 
-export_from_live_api = export_all_entities
-
-
 def land_raw_pages(tables):
     for entry, fetched in fetch_catalog(tables):
         for account, pages, _, _ in fetched:

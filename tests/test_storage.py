@@ -48,4 +48,16 @@ def test_upserts_keep_the_greatest_version_through_repeats_and_compaction(spark,
         table.upsert(spark.createDataFrame(batches[batch_id], schema), batch_id)
     assert_same_rows(table.read(), [row for batch in batches for row in batch if row[2] == "kept"])
     assert_same_rows(table.read(before=2), batches[0])
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
+
+
+def test_compaction_leaves_older_commits_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "COMPACT_EVERY", 2)
+    table = upserts.UpsertTable(Table(spark, str(tmp_path), "id bigint, batch int"), ["id"])
+    for batch_id in range(7):
+        ids = spark.range(batch_id, batch_id + 1) if batch_id else spark.range(100)
+        table.upsert(ids.selectExpr("id", f"{batch_id} AS batch"), batch_id)
+    written = [table.table.read([folder]).count() for folder in table.table.commits().values()]
+    assert written == [100, 1, 2, 1, 4, 1, 2]
+    assert len(upserts.live_commits(table.table)) == 3
+    assert_same_rows(table.read(), [(number, number if number < 7 else 0) for number in range(100)])

@@ -3,7 +3,7 @@
 import json
 import random
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
+from datetime import UTC, datetime
 
 import pytest
 
@@ -12,9 +12,9 @@ from pagelift.sinks.tables import Table, read_appended, read_published
 from pagelift.sources.http import Client
 from pagelift.sources.services import LiveService
 from pagelift.sources.tables import read_table
-from pagelift.streaming import api, records
+from pagelift.streaming import api, pages, records
 from pagelift.streaming.runner import Pace
-from tests.support.brute_force import expected_rows
+from tests.support.brute_force import expected_rows, terms
 from tests.support.brute_force.api import fetch
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.concurrently import selected_jobs
@@ -68,6 +68,23 @@ def test_torn_files_are_reported(job, interrupted, spark, odd_dir):
     assert {row.run_id for row in reported.collect()} == torn & {run.run_id for run in tables.export_runs} != set()
 
 
+@pytest.mark.parametrize("job", [records.stream_upsert_records])
+def test_a_bad_row_is_quarantined_once_however_often_it_arrives(job, interrupted, spark, odd_dir):
+    bad = [row for row in Tables(odd_dir).landed_records if not terms.record_id(terms.parse(row.record))]
+    assert_same_rows(records.open_quarantine(spark, interrupted[job].result()[1]).read().drop("problem"), bad)
+
+
+def test_pages_behind_a_lasting_gap_are_written_once(spark, tmp_path):
+    noon = datetime(2026, 1, 1, 12)
+    add_rows(tmp_path, "export_runs", [(1, 1, "jobs", 1, None, None, None, None, noon)])
+    for batch in ([1, 2], [3], [5], [0], [4]):
+        arriving = [(1, 1, "jobs", number, number, 1, "", 200, True, "[7]", 1, noon, noon) for number in batch]
+        add_rows(tmp_path, "api_pages", arriving)
+        released = pages.stream_pages_to_records(spark, tmp_path, tmp_path / "out")
+    assert_same_rows(released.select("seq_no", "page_no"), [(number, number) for number in range(6)])
+    assert_same_rows(read_appended(spark, f"{tmp_path}/out/waiting").select("page_no"), [(1,), (2,), (3,), (5,)])
+
+
 def test_paged_source_goes_on_from_its_saved_offsets(spark, odd_dir, tmp_path):
     commit = Table.commit
 
@@ -80,7 +97,9 @@ def test_paged_source_goes_on_from_its_saved_offsets(spark, odd_dir, tmp_path):
         patch.setattr(Table, "commit", stop_before_saving_the_second_position)
         api.stream_paged_source(spark, odd_dir, tmp_path, first_batch_pages=1)
 
-    elements = api.stream_paged_source(spark, odd_dir, tmp_path, first_batch_pages=3)
+    elements = api.stream_paged_source(spark, odd_dir, tmp_path, first_batch_pages=3, max_batch_pages=1)
+    landed = spark.read.parquet(f"{tmp_path}/pages").groupBy("commit", "account_id").count()
+    assert {row["count"] for row in landed.collect()} == {1}
     assert_same_rows(elements, expected_rows("stream_paged_source", odd_dir))
     halted = [
         (f.account.account_id, f.pages[-1].skip) for f in fetch(Tables(odd_dir), "GET", "/api/activities") if f.failed
@@ -104,18 +123,16 @@ def test_polling_advances_its_filter_and_keeps_newer_edits(spark, tmp_path):
     )
     service = LiveService(read_table(spark, tmp_path, "api_accounts"), Client(retries=0, open_transport=open_transport))
 
-    def poll(polls):
-        return api.stream_live_change_poll(
-            spark, tmp_path, tmp_path / "out", service=service, every=None, max_polls=polls
-        )
+    def poll(**options):
+        return api.stream_live_change_poll(spark, tmp_path, tmp_path / "out", service=service, **options)
 
-    poll(1)
+    poll(cut_over=datetime(2025, 1, 1, tzinfo=UTC))
     source.serve([], answers={0: (500, "")})
-    poll(2)
+    poll()
     source.serve([version(3, "2025-01-21")])
-    mirror = [json.loads(row.record) for row in poll(3).orderBy("record_id").collect()]
+    mirror = [json.loads(row.record) for row in poll().orderBy("record_id").collect()]
     assert mirror == [
         version(1, "2025-01-20"), version(2, "2025-02-01"), version(3, "2025-01-21"), version(9, "2999-01-01")
     ]
     asked_since = sorted(request["payload"]["lastUpdate"] for request in source.requests())
-    assert asked_since == ["2025-01-05", "2025-01-20", "2025-01-20"]
+    assert asked_since == ["2025-01-05", "2025-01-20", "2025-01-20", "2025-01-21"]
