@@ -3,32 +3,38 @@
 Tasks sort their suffixes into runs and cut them at common splitters. Spark exchanges the front-coded blocks, and one
 task per range merges them with a loser tree that yields the common prefixes, off which the repeats are read.
 :mod:`suffix_runs` says which suffixes are sorted and why no repeat is missed.
+
+With more than a few thousand ranges, blocks would shrink to single suffixes. So a corpus above 64 GB is sorted in two
+levels: several tasks each merge some of a range's blocks and deal them into shares, which are exchanged again.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pagelift.functions.binding import once
 from pagelift.llm.batches import lengths, slices
 from pagelift.llm.documents import KEY, key_columns, packed, text_or_empty
-from pagelift.llm.suffix_runs import MAX_WINDOW, PIECE_BYTES, SPAN, Run, SortPlan, repeats_in_range
+from pagelift.llm.suffix_runs import MAX_WINDOW, PIECE_BYTES, SPAN, Run, SortPlan, deal_blocks, repeats_in_range
 from pagelift.operators.ordering import earlier_rows
 from pagelift.storage import releasing_shuffles, stage
 
 # A task holds one run, or one range, in about 15 times the memory that its text takes.
 RUN_SEGMENTS = 150_000
 RANGE_BYTES = 8 * 2**20
-# Bound the plan that every task gets, and the sample it is made from. A larger corpus gets larger ranges.
-MAX_RANGES = 2**17
-MAX_EXCERPTS = 2**19
-_EXCERPTS_PER_RANGE = 64
+# Also bounds the plan that every task gets, and the sample that it is made from.
+MAX_RANGES = 2**13
+_EXCERPTS_PER_RANGE = 32
+_MAX_TASKS = 2**17
 
-_BLOCKS = pa.schema({"range": pa.int32(), "block": pa.binary(), "settled": pa.binary()})
+# ``merge`` numbers the share of a range that a block goes to.
+_BLOCKS = pa.schema({"merge": pa.int32(), "block": pa.binary(), "settled": pa.binary()})
 _ADDED = ("removed_spans", "n_bytes", "n_removed", "kept_bytes", "kept_text")
 
 
@@ -91,12 +97,17 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     pieces = _pieces(docs, min_bytes)
     plan, run_segments = _plan(pieces, min_bytes), RUN_SEGMENTS
 
+    def exchanged(blocks: DataFrame) -> GroupedData:
+        tasks = min((len(plan.splitters) + 1) * plan.shares, _MAX_TASKS)
+        return blocks.repartitionById(tasks, "merge").groupBy("merge")
+
     # In a fixed order, so that a task which is run again sends each range the same blocks as before.
-    blocks = pieces.sortWithinPartitions(*KEY, "start").mapInArrow(
-        lambda batches: _sort_runs(batches, plan, run_segments), "range int, block binary, settled binary"
-    )
-    spans = blocks.repartitionById(len(plan.splitters) + 1, "range").mapInArrow(
-        lambda batches: _merge_range(batches, min_bytes), "id_key long, text_key long, start int, end int"
+    ordered, schema = pieces.sortWithinPartitions(*KEY, "start"), from_arrow_schema(_BLOCKS)
+    blocks = ordered.mapInArrow(lambda batches: _sort_runs(batches, plan, run_segments), schema)
+    if plan.shares > 1:
+        blocks = exchanged(blocks).applyInArrow(lambda arrived: _deal(arrived, min_bytes, plan.shares), schema)
+    spans = exchanged(blocks).applyInArrow(
+        lambda arrived: _find_repeats(arrived, min_bytes), "id_key long, text_key long, start int, end int"
     )
     with releasing_shuffles(docs.sparkSession):
         return stage(_maximal_runs(spans))
@@ -115,7 +126,7 @@ def _plan(pieces: DataFrame, window: int) -> SortPlan:
     total = pieces.agg(F.sum(F.length("bytes"))).first()[0] or 0
     cores = pieces.sparkSession.sparkContext.defaultParallelism
     ranges = min(max(math.ceil(total / RANGE_BYTES), cores), MAX_RANGES)
-    wanted = min(ranges * _EXCERPTS_PER_RANGE, MAX_EXCERPTS)
+    shares, wanted = max(math.ceil(total / RANGE_BYTES / ranges), 1), ranges * _EXCERPTS_PER_RANGE
 
     gap = max(total // wanted, window)
     first, last = f"pmod(xxhash64(id_key, text_key, start), {gap})", f"length(bytes) - {window}"
@@ -123,10 +134,14 @@ def _plan(pieces: DataFrame, window: int) -> SortPlan:
     excerpts = drawn.selectExpr(
         "xxhash64(id_key, text_key, start, offset) AS draw", f"substring(bytes, offset + 1, {window * 3 // 2}) AS bytes"
     )
-    return SortPlan.fit(window, [bytes(row.bytes) for row in excerpts.orderBy("draw").take(wanted)], ranges)
+    return SortPlan.fit(window, [bytes(row.bytes) for row in excerpts.orderBy("draw").take(wanted)], ranges, shares)
 
 
 def _sort_runs(batches: Iterator[pa.RecordBatch], plan: SortPlan, run_segments: int) -> Iterator[pa.RecordBatch]:
+    def send(run: Run) -> pa.RecordBatch:
+        blocks = ((number * plan.shares + crc32(block) % plan.shares, block) for number, block in run.blocks())
+        return _outgoing(blocks, run.settled())
+
     run = Run(plan)
     for batch in batches:
         spans = np.zeros(batch.num_rows, SPAN)
@@ -135,28 +150,32 @@ def _sort_runs(batches: Iterator[pa.RecordBatch], plan: SortPlan, run_segments:
         for part in slices(lengths(batch["bytes"]), PIECE_BYTES):
             run.add(batch["bytes"][part].to_pylist(), spans[part])
             if len(run) >= run_segments:
-                yield _outgoing(run)
+                yield send(run)
                 run = Run(plan)
     if len(run):
-        yield _outgoing(run)
+        yield send(run)
 
 
-def _outgoing(run: Run) -> pa.RecordBatch:
-    """A run's blocks. Its settled spans only pass through the exchange, with any one of them."""
-    rows = [{"range": number, "block": block} for number, block in run.blocks()]
-    settled = run.settled()
-    rows[len(settled) % len(rows)]["settled"] = settled.tobytes()
-    return pa.RecordBatch.from_pylist(rows, _BLOCKS)
+def _deal(arrived: pa.Table, window: int, shares: int) -> pa.Table:
+    first = arrived["merge"][0].as_py() // shares * shares
+    blocks, settled = deal_blocks(arrived["block"].to_pylist(), window, shares)
+    return pa.table(_outgoing(((first + share, block) for share, block in blocks), _with_settled(settled, arrived)))
 
 
-def _merge_range(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    blocks, found = [], []
-    for batch in batches:
-        blocks += batch["block"].to_pylist()
-        found += [np.frombuffer(settled, SPAN) for settled in batch["settled"].drop_null().to_pylist()]
-    if blocks:
-        spans = np.concatenate([*found, repeats_in_range(blocks, window)])
-        yield pa.record_batch({name: spans[name].copy() for name in SPAN.names})
+def _find_repeats(arrived: pa.Table, window: int) -> pa.Table:
+    spans = _with_settled(repeats_in_range(arrived["block"].to_pylist(), window), arrived)
+    return pa.table({name: spans[name].copy() for name in SPAN.names})
+
+
+def _outgoing(blocks: Iterable[tuple[int, bytes]], settled: np.ndarray) -> pa.RecordBatch:
+    """Blocks as rows. Settled spans only pass through an exchange, spread evenly over them."""
+    merges, contents = zip(*blocks)
+    carried = [part.tobytes() for part in np.array_split(settled, len(merges))]
+    return pa.record_batch([merges, contents, carried], schema=_BLOCKS)
+
+
+def _with_settled(spans: np.ndarray, arrived: pa.Table) -> np.ndarray:
+    return np.append(spans, np.frombuffer(b"".join(arrived["settled"].to_pylist()), SPAN))
 
 
 def _maximal_runs(spans: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ stride, whose longer cores tell them apart.
 """
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import compress
+from itertools import chain, compress, pairwise
+from zlib import crc32
 
 import numpy as np
 import zstandard
@@ -42,20 +43,22 @@ class SortPlan:
     """What all tasks must agree on. Any ``hot_cores`` and ``splitters`` give the same repeats; good ones give balance.
 
     Suffixes, cores and splitters start with a byte for their level, the position of their stride in :attr:`strides`.
-    Splitters are cores, so that no range ends between suffixes with the same core.
+    Splitters are cores, so that no range ends between suffixes with the same core. Ranges that are too large for one
+    merge are dealt into ``shares``.
     """
 
     window: int
     hot_cores: frozenset[bytes] = frozenset()
     splitters: tuple[bytes, ...] = ()
+    shares: int = 1
 
     @classmethod
-    def fit(cls, window: int, excerpts: Sequence[bytes], ranges: int) -> "SortPlan":
+    def fit(cls, window: int, excerpts: Sequence[bytes], ranges: int, shares: int = 1) -> "SortPlan":
         """Plan for at most ``ranges`` ranges of equal size, given evenly drawn excerpts of a window or more."""
-        plan = cls(window)
+        plan = cls(window, shares=shares)
         cores = plan._sorted_cores(excerpts)
         for level in range(len(plan.strides) - 1):
-            most = max(_FEWEST_HOT_SAMPLES, len(cores) // ranges // 2)
+            most = max(_FEWEST_HOT_SAMPLES, len(cores) // (2 * ranges * shares))
             if hot := {core for core, count in Counter(cores).items() if count > most and core[0] == level}:
                 plan = replace(plan, hot_cores=plan.hot_cores | hot)
                 cores = plan._sorted_cores(excerpts)
@@ -133,27 +136,46 @@ class Run:
                 yield number, _pack(suffixes[part], leads[part], spans[part])
 
 
+def deal_blocks(blocks: Sequence[bytes], window: int, shares: int) -> tuple[list[tuple[int, bytes]], np.ndarray]:
+    """Merge some of a range's blocks and deal the result, by core, into a (share, block) each.
+
+    Also returns the spans that are settled, as in a :class:`Run`, for being a segment's third copy or later.
+    """
+    entries, suffixes, leads, _ = _merge(blocks)
+    core_sizes, copies, dealt = SortPlan(window).core_sizes, Counter(), defaultdict(list)
+    for number, (lead, suffix) in enumerate(zip(leads, suffixes)):
+        copies[lead, suffix] += 1
+        dealt[crc32(suffix[: core_sizes[suffix[0]]]) % shares if copies[lead, suffix] <= 2 else None].append(number)
+    spans = _spans(entries, entries["anchor"] - entries["lead"], entries["anchor"] + entries["size"] - 1)
+    settled = spans[dealt.pop(None, [])]
+    return [
+        (share, _pack([suffixes[number] for number in numbers], [leads[number] for number in numbers], spans[numbers]))
+        for share, numbers in dealt.items()
+    ], settled
+
+
 def repeats_in_range(blocks: Sequence[bytes], window: int) -> np.ndarray:
-    """Merge all runs' blocks for one range, and return a span for each segment in which windows repeat."""
-    plan = SortPlan(window)
-    entries, suffixes, leads = zip(*map(_unpack, blocks))
+    """Merge all blocks of a range, or of a share of it, and return a span for each segment in which windows repeat."""
+    entries, suffixes, leads, lcps = _merge(blocks)
+    joined = lcps >= np.array(SortPlan(window).core_sizes)[[suffix[0] for suffix in suffixes]]
+    in_group = joined | np.append(joined[1:], False)
+    backwards = [lead[::-1] for lead in compress(leads, in_group.tolist())]
+    least, most = _repeated_shifts(np.where(joined, lcps - 1, 0)[in_group], backwards, window)
+    members = entries[in_group]
+    return _spans(members, members["anchor"] - most, members["anchor"] - least + window)[most >= 0]
+
+
+def _merge(blocks: Sequence[bytes]) -> tuple[np.ndarray, list[bytes], list[bytes], np.ndarray]:
+    """The entries, suffixes, leads and lcps of some blocks in one order, which does not depend on theirs."""
+    entries, suffixes, leads = zip(*map(_unpack, sorted(blocks)))
     run_sizes = [len(run) for run in entries]
-    entries, suffixes, leads = np.concatenate(entries), [suffix for run in suffixes for suffix in run], b"".join(leads)
-    order, lcps = map(np.array, merge_runs(suffixes, entries["lcp"].tolist(), run_sizes))
+    entries, suffixes, leads = np.concatenate(entries), list(chain(*suffixes)), list(chain(*leads))
+    order, lcps = merge_runs(suffixes, entries["lcp"].tolist(), run_sizes)
+    return entries[order], [suffixes[i] for i in order], [leads[i] for i in order], np.array(lcps)
 
-    levels = np.array([suffix[0] for suffix in suffixes])[order]
-    joined = lcps >= np.array(plan.core_sizes)[levels]
-    in_group = joined | np.append(joined[1:], False)
-    members, shared = order[in_group], np.where(joined, lcps - 1, 0)[in_group]
-    lead_ends = np.cumsum(entries["lead"], dtype=np.int64)[members]
-    entries = entries[members]
-    backwards = [leads[end - size : end][::-1] for end, size in zip(lead_ends.tolist(), entries["lead"].tolist())]
-    least, most = _repeated_shifts(shared, backwards, window)
 
-    spans = np.empty(len(entries), SPAN)
-    spans["id_key"], spans["text_key"] = entries["id_key"], entries["text_key"]
-    spans["start"], spans["end"] = entries["anchor"] - most, entries["anchor"] - least + window
-    return spans[most >= 0]
+def _spans(entries: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return np.asarray(np.rec.fromarrays([entries["id_key"], entries["text_key"], starts, ends], SPAN))
 
 
 def _repeated_shifts(lcps: np.ndarray, backwards: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -231,13 +253,12 @@ def _pack(suffixes: list[bytes], leads: list[bytes], spans: np.ndarray) -> bytes
     return zstandard.compress(b"".join([len(entries).to_bytes(4, "little"), planes, *leads, coded]), 1)
 
 
-def _unpack(block: bytes) -> tuple[np.ndarray, list[bytes], bytes]:
-    """The entries, the suffixes, and the leads end to end."""
+def _unpack(block: bytes) -> tuple[np.ndarray, list[bytes], list[bytes]]:
+    """The entries, the suffixes and the leads."""
     data = zstandard.decompress(block)
     count = int.from_bytes(data[:4], "little")
     planes = np.frombuffer(data, np.uint8, count * _ENTRY.itemsize, 4)
     entries = planes.reshape(-1, count).T.copy().view(_ENTRY).ravel()
-    leads_start = 4 + len(planes)
-    leads_end = leads_start + int(entries["lead"].sum())
-    suffixes = front_decode(data[leads_end:], entries["lcp"].tolist(), entries["size"].tolist())
-    return entries, suffixes, data[leads_start:leads_end]
+    bounds = np.cumsum(np.append(4 + len(planes), entries["lead"])).tolist()
+    suffixes = front_decode(data[bounds[-1] :], entries["lcp"].tolist(), entries["size"].tolist())
+    return entries, suffixes, [data[start:end] for start, end in pairwise(bounds)]

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pagelift.llm import sorted_runs, suffix_dedup, suffix_runs
 from pagelift.llm.suffix_runs import SPAN, Run, SortPlan
 from tests.llm import brute_force
-from tests.llm.support import DOCUMENTS, ODD_TEXTS, in_order, prose, rows_of
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, in_order, physical_plan, prose, rows_of
 
 RUNS = st.lists(st.lists(st.text("ab\0", max_size=6).map(str.encode), min_size=1).map(sorted), max_size=9)
 
@@ -90,8 +90,9 @@ def test_a_passage_in_every_document_is_spread_over_the_ranges():
     assert plan.hot_cores and max(sizes) < 0.1 * sum(sizes)
 
 
-@pytest.mark.parametrize("window", [200, 30])
-def test_documents_equal_brute_force(spark, monkeypatch, window):
+@pytest.mark.parametrize(("window", "max_ranges"), [(200, 1000), (200, 3), (30, 3)])
+def test_documents_equal_brute_force(spark, monkeypatch, window, max_ranges):
+    monkeypatch.setattr(suffix_dedup, "MAX_RANGES", max_ranges)
     monkeypatch.setattr(suffix_dedup, "RUN_SEGMENTS", 300)
     monkeypatch.setattr(suffix_dedup, "RANGE_BYTES", 20_000)
     shared, long = prose(1, 120).encode("ascii", "ignore").decode(), prose(2, 25_000)
@@ -100,6 +101,7 @@ def test_documents_equal_brute_force(spark, monkeypatch, window):
     texts += [long, long[60_000:63_000], "y" * 70_000, f"é{shared[:window]}é", f"©{shared[:window]}è", *ODD_TEXTS]
     texts += [long[:window][: window // 2], long[:window][window // 2 :]]
     rows = [*enumerate(texts), *[(1000, prose(3, 80))] * 4]
+    rows += [(doc_id, prose(7, 90)) for doc_id in range(0, 90, 3)]
     rows += [(None, prose(4, 80)), (None, prose(5, 80)), (0, prose(6, 80))]
 
     expected = [
@@ -112,6 +114,19 @@ def test_documents_equal_brute_force(spark, monkeypatch, window):
     ) == in_order(expected)
 
 
+def test_a_second_level_passes_on_two_copies_of_a_segment():
+    [block] = sort_in_process([prose(1, 300)], SortPlan(200), 1)[0]
+    dealt, settled = suffix_runs.deal_blocks([block] * 9, 200, 4)
+    segments = len(suffix_runs._unpack(block)[0])
+    assert (sum(len(suffix_runs._unpack(share)[0]) for _, share in dealt), len(settled)) == (2 * segments, 7 * segments)
+
+
+def test_blocks_and_spans_are_shuffled_once_each(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "stage", lambda rows: rows)
+    spans = suffix_dedup.repeated_spans(spark.createDataFrame([(1, prose(1, 3000))], DOCUMENTS))
+    assert physical_plan(spans).count("Exchange") == 2
+
+
 def test_dropping_keeps_whole_characters_and_untouched_rows(spark):
     shared = "".join(map(str, range(120)))
     rows = [(1, f"aé{shared}éb", 0), (2, f"c©{shared}èd", 0), (3, f"{shared} ", 0), (4, None, 7), (5, "", None)]
