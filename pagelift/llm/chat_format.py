@@ -10,14 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelift.llm.documents import text_or_empty
+from pagelift.operators import joins
+from pagelift.operators.ordering import OrderedGroups
+from pagelift.storage import stage
 
 ROLE_OPEN, ROLE_CLOSE, TURN_END = "<|", "|>\n", "</s>\n"
 #: This template's markers, and those of other common templates that a tokenizer might take for its own.
 CONTROL_STRINGS = ("<|", "|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 #: What a turn's markers count against the budget.
 MARKER_TOKENS = 4
-# A conversation is worked on in sections of so many turn numbers, so that a huge one is spread over many tasks.
+# A conversation is worked on in sections of so many turns, so that a huge one is spread over many tasks.
 SECTION_TURNS = 256
+_BLOCK_TURNS = 16 * SECTION_TURNS
 
 
 @dataclass(frozen=True)
@@ -38,21 +42,19 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), tokens: Column |
 
     Every turn is new in exactly one window. A window takes new turns as long as they fit. Before them it repeats the
     conversation's first system turn, and as much history as ``budget`` allows. ``tokens`` gives the tokens of a row's
-    text, by default :func:`estimated_tokens`. Turns should be numbered consecutively, since the new turns of a window
-    all come from one section of :data:`SECTION_TURNS` numbers.
+    text, by default :func:`estimated_tokens`. A window also ends after every :data:`SECTION_TURNS` turns.
 
     - ``conv_id``, and ``section`` and ``window``, which order a conversation's windows
     - ``text``, ``n_tokens``, ``n_turns``, and ``n_repeated``, the number of leading turns that are not new
     - ``loss_spans``: character offsets ``start`` and ``end`` of each new assistant text; repeated ones are masked
     - ``over_budget``: a turn that does not fit even alone with the system turn is kept whole in a window of its own
 
-    Null roles and texts are empty. Rows without ``conv_id`` are one conversation, and null turns come just before
-    turn 0. Rows with the same turn are all kept, also exact repeats, ordered by role and text. Other input columns are
-    not carried on.
+    Null roles and texts are empty. Rows without ``conv_id`` are one conversation, and null turns come first. Rows with
+    the same turn are all kept, also exact repeats, ordered by role and text. Other input columns are not carried on.
     """
     rows = turns.select(
-        "conv_id",
-        F.coalesce(F.floor(F.col("turn") / SECTION_TURNS), F.lit(0)).alias("section"),
+        # Inside a struct, a null id joins like any other.
+        F.struct("conv_id").alias("conversation"),
         F.struct(
             F.col("turn").cast("long").alias("turn"),
             text_or_empty("role").alias("role"),
@@ -60,7 +62,7 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), tokens: Column |
             _turn_tokens(estimated_tokens(F.col("text")) if tokens is None else tokens).alias("tokens"),
         ).alias("entry"),
     )
-    gathered = _with_context(rows, budget).groupBy("conv_id", "section").agg(
+    gathered = _in_sections(rows, budget).groupBy(F.col("conversation.conv_id").alias("conv_id"), "section").agg(
         F.sort_array(F.collect_list("entry")).alias("turns"), F.count_if("carried").cast("int").alias("n_carried")
     )
     return _render(_choose_spans(gathered.where("size(turns) > n_carried"), budget), budget)
@@ -129,17 +131,41 @@ def _turn_tokens(text_tokens: Column) -> Column:
     return F.greatest(text_tokens.cast("long"), F.lit(0)) + MARKER_TOKENS
 
 
-def _with_context(rows: DataFrame, budget: Budget) -> DataFrame:
-    """Add to each section, as ``carried``, the earlier turns that its windows may repeat. They sort before its own."""
-    is_last = f"pmod(entry.turn, {SECTION_TURNS}) >= {SECTION_TURNS - budget.history_turns} AND entry.role <> 'system'"
-    copies = rows.selectExpr("*", f"explode(IF({is_last}, array(false, true), array(false))) AS carried")
+def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
+    """Add ``section``, and copy to each one, as ``carried``, the earlier turns that its windows may repeat."""
+    sizes = rows.groupBy("conversation").count()
+    long = joins.Lookup.of(sizes.where(f"count > {SECTION_TURNS}").select("conversation"))
+    single_section = {"section": F.lit(0).cast("long"), "carried": F.lit(False)}
+    if not long.size_bytes:
+        return rows.withColumns(single_section)
+
+    placed = stage(_with_positions(joins.attach(rows, long, ["conversation"], "left_semi")))
+    is_last = f"position % {SECTION_TURNS} >= {SECTION_TURNS - budget.history_turns} AND entry.role <> 'system'"
+    copies = placed.withColumn("carried", F.expr(f"explode(IF({is_last}, array(false, true), array(false)))"))
+    dialogue = copies.selectExpr("* EXCEPT (position)", f"position DIV {SECTION_TURNS} + int(carried) AS section")
 
-    system = rows.where("entry.role = 'system'").groupBy(F.col("conv_id").alias("owner"))
-    first = system.agg(F.expr("min(struct(section AS home, entry)) AS first")).select("owner", "first.*")
-    later = rows.select("conv_id", "section").distinct().join(first, F.expr("conv_id <=> owner AND section > home"))
-    return copies.withColumn("section", F.expr("section + int(carried)")).unionByName(
-        later.selectExpr("conv_id", "section", "entry", "true AS carried")
+    firsts = placed.groupBy("conversation").agg(
+        F.expr("min(IF(entry.role = 'system', entry, NULL)) AS entry"),
+        F.expr(f"min(IF(entry.role = 'system', position, NULL)) DIV {SECTION_TURNS} AS home"),
+        F.expr(f"max(position) DIV {SECTION_TURNS} AS last"),
+    )
+    system = firsts.where("home < last").selectExpr(
+        "conversation", "entry", "true AS carried", "explode(sequence(home + 1, last)) AS section"
     )
+    short = joins.attach(rows, long, ["conversation"], "left_anti").withColumns(single_section)
+    return short.unionByName(dialogue).unionByName(system)
+
+
+def _with_positions(rows: DataFrame) -> DataFrame:
+    """Number each conversation's rows from 0, in blocks of turn numbers, and within those by text if ties crowd one."""
+    block = F.floor(F.col("entry.turn") / _BLOCK_TURNS)
+    rows = rows.withColumn("block", F.struct(block.alias("turns")))
+    if (crowded := joins.hot_groups(rows, ["conversation", "block"], joins.HOT_GROUP_ROWS)) is not None:
+        finer = F.expr("IF(group_rows IS NULL, NULL, struct(entry.turn, entry.role, left(entry.text, 8) AS start))")
+        rows = joins.with_group_rows(rows, ["conversation", "block"], crowded)
+        rows = rows.withColumn("block", F.col("block").withField("ties", finer))
+    numbered = OrderedGroups(["conversation"], ["entry"], "block").with_sums_before(rows, position=F.lit(1))
+    return numbered.select("conversation", "entry", "position")
 
 
 def _choose_spans(sections: DataFrame, budget: Budget) -> DataFrame:
