@@ -1,14 +1,15 @@
-"""Read uncompressed WARC archives of any size in splits, without being misled by records quoted inside payloads.
+"""Read WARC archives of any size in splits, without being misled by records quoted inside payloads.
 
 A task cannot tell whether a ``WARC/1.1`` in its split starts a record. It therefore treats each as a candidate, whose
 ``Content-Length`` points at a successor. The real records are those that the pointers reach from the start of the file.
 Pointer jumping finds them: first inside each split, then in Spark over the few pointers that lead into other splits.
-Only offsets are shuffled.
+Only offsets are shuffled. In a ``.gz`` archive, where each record is a gzip member, the members are the candidates.
 """
 
 import math
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from pagelift.operators.joins import attach
 from pagelift.storage import checkpoint, observed, stage
@@ -55,11 +57,12 @@ def read_warc(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES)
     tasks = max(found["splits"] or 1, spark.sparkContext.defaultParallelism)
     splits = files.selectExpr("*", f"explode(sequence(0, size - 1, {split_bytes})) AS offset")
 
-    def in_splits(starts: DataFrame, work, schema) -> DataFrame:
+    def in_splits(starts: DataFrame, work: Callable[[_Split], pa.RecordBatch], schema: StructType | str) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for start in (start for batch in batches for start in batch.to_pylist()):
                 with _open(start["path"]) as file:
-                    yield work(_Split(file, **start, end=(start["offset"] // split_bytes + 1) * split_bytes))
+                    kind = _GzipSplit if start["path"].endswith(".gz") else _Split
+                    yield work(kind(file, **start, end=(start["offset"] // split_bytes + 1) * split_bytes))
 
         return starts.select("path", "size", "offset").repartition(tasks, "path", "offset").mapInArrow(run, schema)
 
@@ -112,20 +115,39 @@ def _open(path: str) -> pa.NativeFile:
 
 class _Candidate(NamedTuple):
     fields: dict[str, str]
-    block_start: int
+    read_block: Callable[[], bytes]
     successor: int
 
 
+def _parse(read: Callable[[int, int], bytes], offset: int) -> _Candidate | None:
+    """What starts at ``offset``, if it has a head, a length, and the closing line breaks where that says."""
+    wanted = 2**10
+    while (head := _HEAD.match(data := read(offset, wanted))) and not head[2]:
+        if len(data) < wanted or b"\n" in data[head.end() :]:
+            return None
+        wanted *= 8
+    lines = _FIELD.findall(head[1].decode(errors="replace")) if head else ()
+    fields = {name.lower(): value.strip(" \t\r") for name, value in lines}
+    if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
+        return None
+    start, length = offset + head.end(), int(fields["content-length"])
+    if read(start + length, len(_BLANK_LINE)) != _BLANK_LINE:
+        return None
+    return _Candidate(fields, lambda: read(start, length), start + length + len(_BLANK_LINE))
+
+
 class _Split:
     """The records that start between ``offset`` and ``end`` of a file. The last may reach beyond."""
 
+    magic = _MAGIC
+
     def __init__(self, file: pa.NativeFile, path: str, size: int, offset: int, end: int):
         self.file, self.path, self.size, self.offset, self.end = file, path, size, offset, min(end, size)
         self.data = file.read_at(min(end + _MAGIC_BYTES - 1, size) - offset, offset)
 
     def pointers(self) -> pa.RecordBatch:
         """Each candidate with the first offset beyond the split that it leads to, unless its chain breaks before."""
-        magics = (self.offset + magic.start() for magic in _MAGIC.finditer(self.data))
+        magics = (self.offset + magic.start() for magic in self.magic.finditer(self.data))
         pairs = [(offset, found.successor) for offset in magics if (found := self._candidate(offset))]
         offsets, successors = np.array(pairs, np.int64).reshape(-1, 2).T
         while (inside := np.isin(successors, offsets)).any():
@@ -145,24 +167,10 @@ class _Split:
         return pa.RecordBatch.from_pylist(rows, _RECORDS)
 
     def _candidate(self, offset: int) -> _Candidate | None:
-        """What starts at ``offset``, if it has a head, a length, and the closing line breaks where that says."""
-        wanted = 2**10
-        while (head := _HEAD.match(data := self._read(offset, wanted))) and not head[2]:
-            if len(data) < wanted or b"\n" in data[head.end() :]:
-                return None
-            wanted *= 8
-        lines = _FIELD.findall(head[1].decode(errors="replace")) if head else ()
-        fields = {name.lower(): value.strip(" \t\r") for name, value in lines}
-        if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
-            return None
-        block_end = offset + head.end() + int(fields["content-length"])
-        if self._read(block_end, len(_BLANK_LINE)) != _BLANK_LINE:
-            return None
-        return _Candidate(fields, offset + head.end(), block_end + len(_BLANK_LINE))
+        return _parse(self._read, offset)
 
     def _contents(self, record: _Candidate) -> dict:
-        field = record.fields.get
-        block = self._read(record.block_start, record.successor - len(_BLANK_LINE) - record.block_start)
+        field, block = record.fields.get, record.read_block()
         page_id = int(field("page-id")) if re.fullmatch("-?[0-9]{1,19}", field("page-id", "")) else None
         return {
             "record_type": field("warc-type"),
@@ -178,3 +186,22 @@ class _Split:
         if start + count <= len(self.data):
             return self.data[start : start + count]
         return self.file.read_at(min(count, self.size - offset), offset) if offset < self.size else b""
+
+
+class _GzipSplit(_Split):
+    """A candidate is a gzip member that holds exactly one record, and its successor starts where it ends."""
+
+    magic = re.compile(rb"\x1f\x8b\x08")
+
+    def _candidate(self, offset: int) -> _Candidate | None:
+        member, parts, end = zlib.decompressobj(zlib.MAX_WBITS | 16), [], offset
+        try:
+            while not member.eof and (chunk := self._read(end, 2**14)):
+                parts.append(member.decompress(chunk))
+                end += len(chunk)
+        except zlib.error:
+            return None
+        plain = b"".join(parts)
+        found = _parse(lambda start, count: plain[start : start + count], 0)
+        is_one_record = member.eof and found and found.successor == len(plain)
+        return found._replace(successor=end - len(member.unused_data)) if is_one_record else None

@@ -1,5 +1,6 @@
 """The pages, the records quoted inside them and the damaged files are made up for the tests."""
 
+import gzip
 import hashlib
 from pathlib import Path
 
@@ -56,11 +57,12 @@ def test_pages_come_back_whole(spark, tmp_path, split_bytes):
 def test_foreign_and_damaged_archives(spark, tmp_path):
     first, second = record("one", "warc-type:resource\r\nNote: folded\r\n over lines"), record(record("quoted"))
     dangling = record("", "WARC-Type: revisit\r\nWARC-Refers-To: <urn:uuid:elsewhere>")
-    files = {"whole": first + second + dangling, "torn": first + second[:-3], "other": "no archive " + first, "empty": ""}
+    files = {"whole": first + second + dangling, "torn": first + second[:-3], "other": f"junk {first}", "empty": ""}
     for name, content in files.items():
         (tmp_path / name).write_bytes(content.encode())
     index = index_records(read_warc(spark, str(tmp_path), 64))
-    assert rows_of(index.selectExpr("substring_index(path, '/', -1)", "offset", "record_type", "payload_bytes")) == in_order(
+    named = index.selectExpr("substring_index(path, '/', -1)", "offset", "record_type", "payload_bytes")
+    assert rows_of(named) == in_order(
         [
             ("whole", 0, "resource", 3),
             ("whole", len(first), "resource", len(record("quoted"))),
@@ -70,3 +72,10 @@ def test_foreign_and_damaged_archives(spark, tmp_path):
             ("other", 0, "damaged", None),
         ]
     )
+
+
+def test_gzip_members_stored_inside_a_payload_are_no_records(spark, tmp_path):
+    blocks = [b"first", gzip.compress(record("quoted").encode()) * 20, b"last"]
+    records = [b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block) for block in blocks]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(plain, compresslevel=0) for plain in records))
+    assert rows_of(read_warc(spark, str(tmp_path), 500), "payload") == in_order(zip(blocks))
