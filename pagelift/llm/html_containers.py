@@ -31,6 +31,8 @@ _SERIAL_NUMBER = re.compile(r"[0-9]{3,}|(?:(?<=post-)|(?<=page-)|(?<=node-)|(?<=
 
 # Text in a container counts this much for the one around it, which so wins only by holding clearly more.
 _WRAPPED_SHARE = 0.6
+# The same for one of several like containers without headings, as comments and teasers are.
+_LISTED_SHARE = 0.15
 _ARTICLE_BONUS, _CONTENT_BONUS = 3.0, 1.5
 # An element with so many links that make up so much of its text is a menu.
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
@@ -63,14 +65,15 @@ class _Node:
         self.has_title, self.has_article = self.tag == "h1" or "main" in kinds, self.is_article
 
         # Like siblings are told apart by their order, unless they are named as content and so are parts of one text.
-        step = " ".join([self.tag, *sorted({_SERIAL_NUMBER.sub("", name) for name in names})])
+        step = self.kind = " ".join([self.tag, *sorted({_SERIAL_NUMBER.sub("", name) for name in names})])
         self.children: dict[str, int] = {}
         if parent and not self.is_content:
             parent.children[step] = parent.children.get(step, 0) + 1
             step += f" {parent.children[step]}"
         self.path = xxhash.xxh64_intdigest(step.encode(), parent.path if parent else 0) >> 1
 
-        self.dropped = False
+        self.dropped = self.is_titled = False
+        self.has_heading, self.has_loose_title = self.tag in HEADINGS, self.tag == "h1"
         self.all_chars = self.all_blocks = self.chars = self.blocks = self.links = self.link_chars = 0
         self.weight = 0.0
 
@@ -99,8 +102,9 @@ class Page:
         self.scores: Counter[int] = Counter()
         for node in self._nodes:
             if node.blocks and not node.dropped and (node.tag in CONTAINERS or not node.parent):
-                plain = node.weight * (_CONTENT_BONUS if node.is_content else 1)
-                self.scores[node.path] += node.chars * _ARTICLE_BONUS if node.is_article else plain
+                by_name = _CONTENT_BONUS if node.is_content else 1
+                bonus = _ARTICLE_BONUS if node.is_article or node.is_titled else by_name
+                self.scores[node.path] += bonus * (node.chars if node.is_article else node.weight)
 
     def best_path(self, odds: Mapping[int, float] | None = None) -> int | None:
         """The path with the highest score times its ``odds``, if it has any; the innermost among equals."""
@@ -137,13 +141,20 @@ class Page:
             node.is_furniture &= not (holds_most and (node.has_title or node.has_article))
 
     def _add_up(self) -> None:
-        """Pass the totals of everything but furniture and menus upward, children before their parents."""
+        """Pass the totals of everything but furniture and menus upward, children before their parents.
+
+        The innermost container that holds an ``h1`` and further text ``is_titled``, which counts like an article.
+        """
         for node in self._nodes[:0:-1]:
             is_menu = node.links >= _MENU_LINKS and node.link_chars >= _MENU_LINK_SHARE * (node.chars + node.link_chars)
             node.is_furniture |= is_menu
             if not node.is_furniture:
                 parent, is_paragraph = node.parent, node.blocks == 1 and not node.is_article and not node.is_content
                 wraps = node.tag in CONTAINERS and node.tag != "section" and not is_paragraph
-                parent.weight += node.weight * (_WRAPPED_SHARE if wraps else 1)
+                is_listed = parent.children.get(node.kind, 0) > 1 and not node.has_heading
+                parent.weight += node.weight * (1 if not wraps else _LISTED_SHARE if is_listed else _WRAPPED_SHARE)
+                node.is_titled = node.has_loose_title and node.blocks > 1 and node.tag in CONTAINERS
+                parent.has_loose_title |= node.has_loose_title and not node.is_titled
+                parent.has_heading |= node.has_heading
                 parent.chars, parent.blocks = parent.chars + node.chars, parent.blocks + node.blocks
                 parent.links, parent.link_chars = parent.links + node.links, parent.link_chars + node.link_chars
