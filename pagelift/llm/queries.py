@@ -1,5 +1,8 @@
 """Each operator applied to its whole table, with large outputs reduced to digests that can be compared between runs."""
 
+from collections.abc import Callable
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagelift.llm import byte_bpe, quality
@@ -92,5 +95,10 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     return quality.train(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
+def duckdb_sql(query: Callable) -> str:
+    """A statement over the input tables that gives the same rows in DuckDB, for the queries that have one."""
+    return (files(__package__) / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
