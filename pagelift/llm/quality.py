@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelift.llm.batches import as_lists, lengths, slices, with_computed
+from pagelift.llm.batches import as_lists, columns_except, lengths, slices, with_computed
 from pagelift.llm.documents import text_or_empty
 from pagelift.llm.logistic import Classifier
 from pagelift.llm.text_statistics import BUCKETS, KIND_BITS, TextBatch
@@ -85,9 +85,11 @@ def judge(docs: DataFrame, model: QualityModel, min_quality: float = 0.5, max_to
         .when(F.col("quality_probability") < min_quality, "low_quality")
         .when(F.col("toxic_probability") > max_toxicity, "toxic")
     )
-    return with_computed(docs, [text_or_empty()], schema, measure).withColumns(
-        {"base_failed": base_failed, "rejected_as": rejected_as, "kept": rejected_as.isNull()}
+    judged = with_computed(docs, [text_or_empty()], schema, measure).withColumns(
+        {"base_failed": base_failed, "kept": rejected_as.isNull(), "rejected_as": rejected_as}
     )
+    probabilities = [f"{label}_probability" for label in LABELS]
+    return judged.select(*columns_except(judged, probabilities), *probabilities)
 
 
 def drop_rejected(docs: DataFrame, model: QualityModel, **thresholds: float) -> DataFrame:
