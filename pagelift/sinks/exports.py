@@ -101,6 +101,7 @@ class ExportFolder:
         part closes the last line. Until it is there the export reads as torn.
         """
         spark, named = fragments.sparkSession, {NAME: F.lit(name)}
+        self._plan(spark.range(1).selectExpr("'jsonl' AS out_format", f"{count}L AS record_count").withColumns(named))
         tasks = _task_count(spark, count)
         shared = fragments.repartitionByRange(tasks, *self.order)
         self._writer(shared.withColumns(named), F.col("text"), True, 1).text(self.path, lineSep=" ")

@@ -95,7 +95,7 @@ def test_paged_source_goes_on_from_its_saved_offsets(spark, odd_dir, tmp_path):
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
         patch.setattr(Table, "commit", stop_before_saving_the_second_position)
-        api.stream_paged_source(spark, odd_dir, tmp_path, first_batch_pages=1)
+        api.stream_paged_source(spark, odd_dir, tmp_path, max_batch_pages=1)
 
     elements = api.stream_paged_source(spark, odd_dir, tmp_path, first_batch_pages=3, max_batch_pages=1)
     landed = spark.read.parquet(f"{tmp_path}/pages").groupBy("commit", "account_id").count()
