@@ -26,38 +26,46 @@ _NEWER_CODE_POINTS = """
 """
 
 _BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
+# The larger a slice, the more of its pieces are repeats that need no work.
+_SLICE_SIZE = 4 * SLICE_SIZE
 # Pads the rows, and is the rank of a pair that does not merge.
 _NONE = np.iinfo(np.int32).max
 
 
-def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, packed: bool = False) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``token_ids``: each ``text`` as tiktoken encodes it with these ranks and no special tokens. No shuffle.
 
-    With ``packed``, also add ``packed_ids``: the ids as little-endian 32-bit integers, as training jobs load them.
     Null and empty texts give no ids, texts of any length are encoded whole, and repeated rows are each encoded.
     """
-    encoder = Encoder(read_tokens(ranks_path), pattern)
-
-    def tokenize(texts: pa.Array) -> list:
-        id_lists = encoder.encode(texts)
-        if not packed:
-            return [id_lists]
-        return [id_lists, [ids.values.to_numpy().astype("<u4").tobytes() for ids in id_lists]]
-
-    schema = "token_ids array<int>, packed_ids binary" if packed else "token_ids array<int>"
-    return with_computed(docs, [text_or_empty()], schema, tokenize, 4 * SLICE_SIZE)
+    encoder, schema = Encoder(read_tokens(ranks_path), pattern), "token_ids array<int>"
+    return with_computed(docs, [text_or_empty()], schema, lambda texts: [encoder.encode(texts)], _SLICE_SIZE)
 
 
 def decode(rows: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``decoded``, the bytes that ``token_ids`` stand for; null if the ids or any of them are null or unknown."""
     tokens = pa.array(read_tokens(ranks_path))
+    return with_computed(rows, [F.col("token_ids")], "decoded binary", lambda ids: [_join_tokens(ids, tokens)])
+
+
+def round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one pass, adding ``packed_ids`` and ``decoded``.
+
+    ``packed_ids`` holds the ids as little-endian unsigned 32-bit integers, the form in which training jobs load them.
+    """
+    encoder = Encoder(read_tokens(ranks_path), pattern)
+
+    def there_and_back(texts: pa.Array) -> list:
+        id_lists = encoder.encode(texts)
+        packed = [ids.values.to_numpy().astype("<u4").tobytes() for ids in id_lists]
+        return [packed, _join_tokens(id_lists, encoder.tokens)]
+
+    return with_computed(docs, [text_or_empty()], "packed_ids binary, decoded binary", there_and_back, _SLICE_SIZE)
 
-    def join_tokens(id_lists: pa.Array) -> list[pa.Array]:
-        ids = id_lists.flatten().fill_null(-1).to_numpy()
-        spelt = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-        return [pc.if_else(id_lists.is_valid(), pc.binary_join(as_lists(spelt, lengths(id_lists)), b""), None)]
 
-    return with_computed(rows, [F.col("token_ids")], "decoded binary", join_tokens)
+def _join_tokens(id_lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    ids = id_lists.flatten().fill_null(-1).to_numpy()
+    spelt = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
+    return pc.if_else(id_lists.is_valid(), pc.binary_join(as_lists(spelt, lengths(id_lists)), b""), None)
 
 
 def read_tokens(ranks_path: str) -> list[bytes]:

@@ -62,10 +62,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of their ids and of the bytes they decode to."""
-    ranks = tokenizer_file(BYTE_RANKS, tokenizer_dir)
-    return byte_bpe.decode(byte_bpe.encode(_texts(spark, data_dir), ranks, packed=True), ranks).selectExpr(
+    return byte_bpe.round_trip(_texts(spark, data_dir), tokenizer_file(BYTE_RANKS, tokenizer_dir)).selectExpr(
         "doc_id",
-        "bigint(size(token_ids)) AS n_tokens",
+        "length(packed_ids) DIV 4 AS n_tokens",
         "sha2(packed_ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
