@@ -8,7 +8,8 @@ schemas lose. It has two gaps, and this module closes them without a second pars
 * It ignores whatever follows the first value. The parsers here wrap the text in an array and append a random
   second element, which is reached only if the text is exactly one value.
 
-The few texts that exceed its limits go through :mod:`json_tokens` instead.
+The few texts that exceed its limits go through :mod:`json_tokens` instead. The ``quick_`` parsers leave that out,
+and return null for them.
 
 A *node* is one value out of a marked text, SQL null for JSON null. Array and object nodes are marked texts
 themselves and can be parsed further.
@@ -26,9 +27,13 @@ from pagelift.functions.binding import let, takes_names
 
 # The parser reads on after some syntax errors, and only this field then says that there was one.
 _DAMAGE = "damage"
-_STRICT = {**json_tokens.STRICT, "columnNameOfCorruptRecord": _DAMAGE}
-# A text that the parser refuses is broken for sure unless it has more brackets or bytes than this.
-_SAFE_BRACKETS, _SAFE_BYTES = 990, 49_000
+_STRICT = {
+    "columnNameOfCorruptRecord": _DAMAGE,
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
 _END = secrets.token_hex(8)
 _END_OBJECT = f'{{"{_END}":"{_END}"}}'
 _QUOTE_BY_CODE = r"(?<!\\)((?:\\\\)*+)\\u0022"
@@ -50,21 +55,18 @@ def mark_key(key: str) -> str:
 
 def parse_value(marked: Column) -> Column:
     """An array holding the node of the whole text; null if the text is not JSON."""
-    listed = json_tokens.children(F.concat(F.lit("["), marked, F.lit("]")))
-    slowly = let(listed, lambda values: F.when(F.size(values) == 1, values))
-    return _parse_whole(marked, slowly, StringType(), f'"{_END}"', lambda end: end, lambda value: F.array(value))
+    return let(parse_array(F.concat(F.lit("["), marked, F.lit("]"))), lambda found: F.when(F.size(found) == 1, found))
 
 
 def parse_array(marked: Column) -> Column:
     """The nodes of an array's elements; null for any other node."""
-    slowly = json_tokens.children(marked)
-    items = _parse_whole(marked, slowly, ArrayType(StringType()), f'["{_END}"]', lambda end: F.get(end, 0))
-    return F.when(marked.startswith("["), items)
+    quick = _parse_whole(marked, ArrayType(StringType()), f'["{_END}"]', lambda end: F.get(end, 0), lambda items: items)
+    return F.when(marked.startswith("["), F.coalesce(quick, _by_tokens(marked, json_tokens.children)))
 
 
 def parse_object(text: Column) -> Column:
     """An object, marked or not, as the parser's own map, which may hold a key twice; null for any other text."""
-    return _parse_whole(text, _slow_object(text), MapType(StringType(), StringType()), _END_OBJECT, lambda e: e[_END])
+    return F.coalesce(quick_object(text), _object_by_tokens(text))
 
 
 def parse_keys(text: Column, keys: Sequence[str]) -> Column:
@@ -72,19 +74,23 @@ def parse_keys(text: Column, keys: Sequence[str]) -> Column:
 
     For a marked text, the keys must have been through :func:`mark_key`.
     """
-    names = list(dict.fromkeys([*keys, _END]))
+    return F.coalesce(quick_keys(text, keys), let(_object_by_tokens(text), lambda found: _values_of(found, keys)))
+
+
+def quick_object(text: Column) -> Column:
+    return _parse_whole(text, MapType(StringType(), StringType()), _END_OBJECT, lambda end: end[_END], F.map_values)
 
-    def by_key(found: Column) -> Column:
-        return F.when(F.isnotnull(found), F.array(*(found[key] for key in keys)))
 
-    def by_place(found: Column) -> Column:
-        """The parser tells "id" from "ID", but looking a field up by name does not."""
-        numbered = found.cast(_struct_of(map(str, range(len(names)))))
-        return F.when(F.isnotnull(found), F.array(*(numbered[str(names.index(key))] for key in keys)))
+def quick_keys(text: Column, keys: Sequence[str]) -> Column:
+    names = list(dict.fromkeys([*keys, _END]))
+
+    def values(found: Column) -> Column:
+        if len({name.lower() for name in names}) == len(names):
+            return _values_of(found, keys)
+        # The parser tells "id" from "ID", but looking a field up by name does not.
+        return _values_of(found.cast(_struct_of(map(str, range(len(names))))), [str(names.index(key)) for key in keys])
 
-    values = by_key if len({name.lower() for name in names}) == len(names) else by_place
-    slowly = let(_slow_object(text), by_key)
-    return _parse_whole(text, slowly, _struct_of(names), _END_OBJECT, lambda end: end[_END], values)
+    return _parse_whole(text, _struct_of(names), _END_OBJECT, lambda end: end[_END], values, values)
 
 
 def pluck(items: Column, key: str) -> Column:
@@ -139,33 +145,38 @@ def quote(content: Column) -> Column:
 
 def _parse_whole(
     text: Column,
-    slowly: Column,
     value_type: DataType,
     end_json: str,
     read_end: Callable[[Column], Column],
+    read_nodes: Callable[[Column], Column],
     finish: Callable[[Column], Column] = lambda value: value,
 ) -> Column:
-    """``finish`` of the text's one value, or null if it is not exactly one value of that type.
+    """``finish`` of the text's one value; null if it is not exactly one value of that type, or a number overflowed.
 
-    ``end_json`` is a value of the same type that holds ``_END``, and ``read_end`` gets it out again.
-    ``slowly`` is the result without the parser, and is computed only where the parser's own cannot be trusted.
+    ``end_json`` is a value of the same type that holds ``_END``, and ``read_end`` gets it out again. ``read_nodes``
+    gives a value's nodes as an array.
     """
     wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f",{end_json}]}}"))
     schema = StructType([StructField("pair", ArrayType(value_type)), StructField(_DAMAGE, StringType())])
 
     def checked(parsed: Column) -> Column:
-        value = F.get(parsed["pair"], 0)
-        is_whole = F.isnull(parsed[_DAMAGE]) & (read_end(F.get(parsed["pair"], 1)) == _END)
-        may_overflow = value.cast("string").contains('Infinity"')
-        brackets = F.regexp_count(text, F.lit(r"[\[{]"))
-        may_exceed_limits = (F.octet_length(text) > _SAFE_BYTES) | (brackets > _SAFE_BRACKETS)
-        return F.when(F.when(is_whole, may_overflow).otherwise(may_exceed_limits), slowly).when(is_whole, finish(value))
+        value, end = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)
+        overflowed = F.array_join(read_nodes(value), "").contains("Infinity") & text.rlike(json_tokens.MAY_OVERFLOW)
+        return F.when(F.isnull(parsed[_DAMAGE]) & (read_end(end) == _END) & ~overflowed, finish(value))
 
     return let(F.from_json(wrapped, schema, _STRICT), checked)
 
 
-def _slow_object(text: Column) -> Column:
-    return F.when(text.rlike(r"\A\s*\{"), json_tokens.members(text))
+def _by_tokens(text: Column, parse: Callable[[Column], Column]) -> Column:
+    return F.when(text.rlike(json_tokens.MAY_EXCEED_PARSER), parse(text))
+
+
+def _object_by_tokens(text: Column) -> Column:
+    return F.when(text.rlike(r"\A\s*\{"), _by_tokens(text, json_tokens.members))
+
+
+def _values_of(found: Column, keys: Sequence[str]) -> Column:
+    return F.when(F.isnotnull(found), F.array(*(found[key] for key in keys)))
 
 
 def _struct_of(keys: Iterable[str]) -> StructType:

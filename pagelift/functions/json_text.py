@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pagelift.functions import json_nodes as nodes
 from pagelift.functions.binding import let, takes_names
-from pagelift.functions.json_tokens import last_values
 
 
 @takes_names
@@ -21,7 +20,7 @@ def is_json(text: Column) -> Column:
 @takes_names
 def compact(text: Column) -> Column:
     """The text on one line, without spacing or needless escapes; null if it is not JSON."""
-    return F.get(F.transform(nodes.parse_value(nodes.mark(text)), nodes.json_of), 0)
+    return F.get(F.transform(let(nodes.mark(text), nodes.parse_value), nodes.json_of), 0)
 
 
 @takes_names
@@ -35,9 +34,9 @@ def marked_members(text: Column) -> Column:
     """An object as a map from key to value, both as nodes (see :mod:`json_nodes`); null for any other text."""
 
     def last_wins(raw: Column) -> Column:
-        return F.when(_repeats_a_key(raw), last_values(F.map_keys(raw), F.map_values(raw))).otherwise(raw)
+        return F.when(_repeats_a_key(raw), _last_values(F.map_keys(raw), F.map_values(raw))).otherwise(raw)
 
-    return let(nodes.parse_object(nodes.mark(text)), last_wins)
+    return let(let(nodes.mark(text), nodes.parse_object), last_wins)
 
 
 @takes_names
@@ -50,23 +49,25 @@ def members(text: Column) -> Column:
 def fields(text: Column) -> Column:
     """An object as a map from key to value text; null for any other text."""
     by_nodes = F.transform_values(members(text), lambda _, node: nodes.text_of(node))
-    return let(
-        nodes.parse_object(text),
-        lambda raw: F.when(_repeats_a_key(raw) | _has_escapes(F.map_values(raw)), by_nodes).otherwise(raw),
-    )
+
+    def if_plain(raw: Column) -> Column:
+        return F.when(~_repeats_a_key(raw) & ~_has_escapes(F.map_values(raw)), raw)
+
+    return F.coalesce(let(nodes.quick_object(text), if_plain), by_nodes)
 
 
 @takes_names
 def pick(text: Column, keys: tuple[str, ...]) -> Column:
     """The value texts under ``keys`` as an array; null unless the text is an object. Cheaper than :func:`fields`."""
-    by_nodes = F.transform(nodes.parse_keys(nodes.mark(text), [*map(nodes.mark_key, keys)]), nodes.text_of)
-    return let(nodes.parse_keys(text, keys), lambda raw: F.when(_has_escapes(raw), by_nodes).otherwise(raw))
+    plain = let(nodes.quick_keys(text, keys), lambda raw: F.when(~_has_escapes(raw), raw))
+    as_nodes = let(nodes.mark(text), lambda marked: nodes.parse_keys(marked, [*map(nodes.mark_key, keys)]))
+    return F.coalesce(plain, F.transform(as_nodes, nodes.text_of))
 
 
 def merged_members(*texts: Column) -> Column:
     """The members of several objects laid over each other, later ones winning. Other texts add nothing."""
     entries = F.transform(F.array(*texts), lambda text: F.coalesce(F.map_entries(members(text)), F.array()))
-    return let(F.flatten(entries), lambda flat: last_values(flat["key"], flat["value"]))
+    return let(F.flatten(entries), lambda flat: _last_values(flat["key"], flat["value"]))
 
 
 def object_json(entries: Column) -> Column:
@@ -107,3 +108,11 @@ def _has_escapes(values: Column) -> Column:
 
 def _repeats_a_key(raw: Column) -> Column:
     return F.size(F.array_distinct(F.map_keys(raw))) < F.size(raw)
+
+
+def _last_values(keys: Column, values: Column) -> Column:
+    def last_value(key: Column) -> Column:
+        return F.element_at(F.reverse(values), F.array_position(F.reverse(keys), key).cast("int"))
+
+    distinct = F.array_distinct(keys)
+    return F.map_from_arrays(distinct, F.transform(distinct, last_value))

@@ -1,70 +1,67 @@
 """Splitting JSON token by token, for the texts that ``from_json`` cannot read exactly.
 
 Spark's parser refuses nesting beyond 1,000 levels and keys beyond 50,000 characters, and turns ``1e999`` into a
-string. This path has no such limits and also stays in the JVM, but is a hundred times slower.
+string. This path has no such limits and also stays in the JVM, but is far slower. It is part of every plan that parses
+JSON, so it is kept to few expressions.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagelift.functions.binding import let
+#: Found in every text with a number that is too large for a double.
+MAY_OVERFLOW = r"\d[eE]\+?\d{3}|\d{200}"
+#: Found in every text with that, or with enough characters or brackets to exceed the parser's limits.
+MAY_EXCEED_PARSER = rf"(?s)\A.{{24000}}|\A(?:[^\[{{]*+.){{990}}+|{MAY_OVERFLOW}"
 
-#: The options under which ``from_json`` takes only strict JSON, with strings and numbers of any length.
-STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
-    "maxNumLen": str(2**31 - 1),
-}
-_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"?|[\w.+-]++|[^ \t\r\n]'
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Anything else gives an empty token.
+_TOKEN = rf"({_STRING}|{_NUMBER}|true|false|null|[\[\]{{}},:])|[^ \t\r\n]"
 # JSON's grammar as a stack machine: what is expected, then the token, then what is expected in its place.
 # Expected are a Value, the First element, what follows an Element, the Opening key, a Key, a Colon, or what follows a
-# Member. A token is itself, s for a string, or v for another scalar.
-_GRAMMAR = "Vs= Vv= V[=F V{=O Fs=E Fv=E F[=FE F{=OE F]= E,=VE E]= Os=CVM O}= Ks=CVM C:= M,=K M}="
+# Member. A token is its first character, and n for any scalar but a string.
+_GRAMMAR = 'V"= Vn= V[=F V{=O F"=E Fn=E F[=FE F{=OE F]= E,=VE E]= O"=CVM O}= K"=CVM C:= M,=K M}='
 
-_OPTIONS = "map(" + ", ".join(f"'{name}', '{value}'" for name, value in STRICT.items()) + ")"
-# Each scalar is checked and respelt by the parser on its own. A bad one becomes null.
-_RESPELL = f"""token -> CASE
-    WHEN contains('[]{{}},:', token) THEN token
-    ELSE transform(
-        array(btrim(from_json('[[' || token || ']]', 'array<string>', {_OPTIONS})[0], '[]')),
-        spelt -> IF(startswith(spelt, '"') AND NOT startswith(token, '"'), token, spelt))[0] END"""
-# The stack is down to one entry exactly at the outer commas and the last bracket, and to three at the outer colons.
+# The stack is E or M exactly at the outer commas and the last bracket, and CVM at the outer colons.
 _SPLIT = f"""tokens -> aggregate(
-    transform(tokens, token -> CASE WHEN startswith(token, '"') THEN 's' WHEN contains('[]{{}},:', token) THEN token
-                                    WHEN token IS NOT NULL THEN 'v' END),
-    named_struct('stack', nullif('V', ''), 'read', 0, 'cuts', array(1)),
+    tokens,
+    named_struct('stack', 'V', 'read', 1, 'cuts', array(1)),
     (at, token) -> named_struct(
-        'stack', str_to_map('{_GRAMMAR}', ' ', '=')[left(at.stack, 1) || token] || substring(at.stack, 2),
+        'stack', concat(
+            try_element_at(
+                str_to_map('{_GRAMMAR}', ' ', '='),
+                concat(substring(at.stack, 1, 1), translate(substring(token, 1, 1), '-0123456789tf', '{"n" * 13}'))),
+            substring(at.stack, 2)),
         'read', at.read + 1,
-        'cuts', IF(at.stack IN ('E', 'M', 'CVM'), at.cuts || array(at.read + 1), at.cuts)),
-    at -> IF(at.stack = '', transform(
-        slice(at.cuts, 2, size(at.cuts)),
-        (cut, number) -> CASE left(tokens[at.cuts[number]], 1)
-            WHEN 'n' THEN NULL
-            WHEN '"' THEN from_json('[' || tokens[at.cuts[number]] || ']', 'array<string>', {_OPTIONS})[0]
-            ELSE array_join(slice(tokens, at.cuts[number] + 1, cut - at.cuts[number] - 1), '') END), NULL))"""
+        'cuts', IF(at.stack IN ('E', 'M', 'CVM'), concat(at.cuts, array(at.read)), at.cuts)),
+    at -> CASE WHEN at.stack = '' THEN transform(
+        slice(at.cuts, 2, at.read),
+        (cut, n) -> array_join(slice(tokens, get(at.cuts, n) + 1, cut - get(at.cuts, n) - 1), '')) END)"""
+_AS_STRINGS = f"'array<string>', map('maxStringLen', '{2**31 - 1}')"
+# The parser gives each scalar its usual spelling, and decodes the children that are strings.
+_RESPELL = f"""token -> IF(
+    token RLIKE r'\\A(?:.?\\z|[-\\d.]*(?:{MAY_OVERFLOW}))',
+    token,
+    btrim(get(from_json(concat('[[', token, ']]'), {_AS_STRINGS}), 0), '[]'))"""
+_READ = f"""child -> CASE WHEN child LIKE '"%' THEN get(from_json(concat('[', child, ']'), {_AS_STRINGS}), 0)
+                          WHEN child <> 'null' THEN child END"""
+_PAIR_UP = """found -> aggregate(
+    sequence(0, array_size(found), 2),
+    CAST(map() AS map<string, string>),
+    (pairs, n) -> IF(n = size(found), pairs, map_zip_with(
+        pairs, map(get(found, n), get(found, n + 1)), (key, old, new) -> IF(key = get(found, n), new, old))))"""
 
 
 def children(text: Column) -> Column:
     """An array's elements, or an object's keys and values in turn, as ``from_json`` gives them; null if not JSON."""
-    tokens = F.call_function("transform", F.regexp_extract_all(text, F.lit(_TOKEN), 0), F.expr(_RESPELL))
-    return F.call_function("transform", F.array(tokens), F.expr(_SPLIT))[0]
+    tokens = F.call_function("transform", F.regexp_extract_all(text, F.lit(_TOKEN), 1), F.expr(_RESPELL))
+    return F.call_function("transform", _apply(_SPLIT, tokens), F.expr(_READ))
 
 
 def members(text: Column) -> Column:
-    """The :func:`children` of an object as a map."""
-    return let(
-        children(text),
-        lambda found: last_values(*(F.filter(found, lambda _, place: place % 2 == side) for side in (0, 1))),
-    )
+    """The :func:`children` of an object as a map. A repeated key keeps its first place and takes its last value."""
+    return _apply(_PAIR_UP, children(text))
 
 
-def last_values(keys: Column, values: Column) -> Column:
-    """A map in which a repeated key keeps its first place and takes its last value."""
-
-    def last_value(key: Column) -> Column:
-        return F.element_at(F.reverse(values), F.array_position(F.reverse(keys), key).cast("int"))
-
-    distinct = F.array_distinct(keys)
-    return F.map_from_arrays(distinct, F.transform(distinct, last_value))
+def _apply(function: str, value: Column) -> Column:
+    return F.get(F.call_function("transform", F.array(value), F.expr(function)), 0)

@@ -22,17 +22,17 @@ def unwrap(body: Column) -> Column:
     def place(shape: str, node: Column) -> Column:
         return F.struct(F.lit(shape).alias("shape"), node.alias("node"))
 
-    def inside(envelope: Column) -> Column:
-        data, value = envelope[0], envelope[1]
-        return (
-            F.when(data.startswith("["), place("data", data))
-            .when(value.startswith("{"), place("value_data", nodes.parse_keys(value, [_DATA])[0]))
-            .otherwise(place("value", value))
-        )
-
-    def locate(marked: Column) -> Column:
-        envelope = nodes.parse_keys(marked, [_DATA, _VALUE])
-        return F.when(marked.startswith("["), place("array", marked)).otherwise(let(envelope, inside))
+    def step_in(found: Column, depth: Column) -> Column:
+        def inside(envelope: Column) -> Column:
+            data, value = F.get(envelope, 0), F.get(envelope, 1)
+            return (
+                F.when(depth == 2, place("value_data", data))
+                .when(data.startswith("["), place("data", data))
+                .otherwise(place("value", value))
+            )
+
+        envelope = nodes.parse_keys(found["node"], [_DATA, _VALUE])
+        return F.coalesce(F.when(found["node"].startswith("{"), let(envelope, inside)), found)
 
     def open_list(found: Column) -> Column:
         return let(
@@ -44,7 +44,7 @@ def unwrap(body: Column) -> Column:
         )
 
     marked = let(F.btrim(body, F.lit(" \t\r\n")), nodes.mark)
-    return let(let(marked, locate), open_list)
+    return F.aggregate(F.lit([1, 2]), place("array", marked), step_in, open_list)
 
 
 def has_failed() -> Column:

@@ -22,7 +22,7 @@ from pagelift.functions.json_text import is_json
 from pagelift.functions.responses import body_start, failure_kind, has_failed, unwrap
 from pagelift.operators.joins import Lookup, attach
 from pagelift.operators.ordering import OrderedGroups
-from pagelift.storage import Saver, checkpoint, observed
+from pagelift.storage import checkpoint, observed
 
 PAGES_PER_BLOCK = 4096
 FINISHED = "ending IN ('cap', 'short')"
@@ -52,21 +52,19 @@ def measure(pages: DataFrame, *columns: str) -> DataFrame:
     return with_list(pages).withColumns(facts).selectExpr(*PAGE_FACTS, *columns)
 
 
-def in_page_order(pages: DataFrame, keys: Sequence[str], save: Saver = checkpoint) -> tuple[DataFrame, OrderedGroups]:
-    """The distinct pages, computed once by ``save``, and their order within ``keys``.
+def in_page_order(pages: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, OrderedGroups]:
+    """The distinct pages, computed once, and their order within ``keys``.
 
     If any group turns out longer than ``PAGES_PER_BLOCK``, the order goes by blocks of that many pages.
     """
-    saved, found = observed(save, pages.dropDuplicates([*keys, "page_no"]), last_page=F.max("page_no"))
+    saved, found = observed(checkpoint, pages.dropDuplicates([*keys, "page_no"]), last_page=F.max("page_no"))
     if (found["last_page"] or 0) < PAGES_PER_BLOCK:
         return saved, OrderedGroups(keys, ["page_no"], None)
     blocked = saved.withColumn("page_block", F.expr(f"page_no DIV {PAGES_PER_BLOCK}"))
     return blocked, OrderedGroups(keys, ["page_no"], "page_block")
 
 
-def walk(
-    facts: DataFrame, keys: Sequence[str], settings: DataFrame | Lookup | None = None, save: Saver = checkpoint
-) -> DataFrame:
+def walk(facts: DataFrame, keys: Sequence[str], settings: DataFrame | Lookup | None = None) -> DataFrame:
     """Walk each group's pages, given as the result of :func:`measure`.
 
     Three columns are used if the pages have them, or ``settings`` does, which has a row per group to walk:
@@ -78,7 +76,7 @@ def walk(
     * ``kept``: how many of its elements the walk keeps, and
     * ``ending``: how the walk ends here, else null.
     """
-    pages, order = in_page_order(facts, keys, save)
+    pages, order = in_page_order(facts, keys)
     if settings is not None:
         pages = attach(pages, settings, keys)
     defaults = {"max_records": "bigint(NULL)", "start_page": "0L", "start_seq": "0L"}
