@@ -53,9 +53,11 @@ class Words(NamedTuple):
         hashes = self.hashes[:count]
         for shift in range(1, size):
             hashes = _mixed(hashes.view(np.uint64) * _MIX + self.hashes[shift : shift + count].view(np.uint64))
-        within = self.rows[:count] == self.rows[size - 1 :]
-        columns = self.rows[:count], hashes, self.starts[:count], self.ends[size - 1 :]
-        return Words(*(column[within] for column in columns))
+        runs = Words(self.rows[:count], hashes, self.starts[:count], self.ends[size - 1 :])
+        return runs.where(runs.rows == self.rows[size - 1 :])
+
+    def where(self, chosen: np.ndarray) -> "Words":
+        return Words(*(column[chosen] for column in self))
 
 
 class Alignments(NamedTuple):

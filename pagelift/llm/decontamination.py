@@ -5,7 +5,7 @@ cluster of hits is aligned with the item. Neither side need be small: only a fil
 and it lets through just the few n-grams that may be seeds.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,6 +23,7 @@ from pagelift.storage import stage
 # The filter takes 8 MB at most.
 FILTER_BITS = 26
 _SLICE_SIZE = 2**17
+_GRAMS = "array<struct<gram: long, start: long>>"
 _ADDED = ("contaminated", "n_items", "item_id", "similarity", "match_start", "match_end")
 
 
@@ -34,17 +35,17 @@ class LeakRules:
     worth as much as ``min_similarity`` of the item's words, but at least ``min_words`` or the whole item; or as much as
     ``sure_words`` words, however long the item is. Items under ``shortest_item`` words prove nothing and are ignored.
 
-    An n-gram of ``seed_words`` is rare if, by the corpus's word frequencies, chance puts it at fewer than one in
-    ``10 ** rarity`` positions. So that every stretch of an item has a seed, the rarest of any ``seed_spacing``
-    neighbouring n-grams is one too. An n-gram in over ``template_items`` distinct items is the benchmark's own
-    boilerplate, and a seed only of items that have nothing more distinctive.
+    An n-gram of any of the ``seed_sizes`` is rare if, by the corpus's word frequencies, chance puts it at fewer than
+    one in ``10 ** rarity`` positions. So that every stretch of an item has a seed, the rarest of any ``seed_spacing``
+    neighbouring n-grams of the largest size is one too. An n-gram in over ``template_items`` distinct items is the
+    benchmark's own boilerplate, and a seed only of items that have nothing more distinctive.
     """
 
     min_similarity: float = 0.4
     min_words: int = 6
     sure_words: int = 13
     shortest_item: int = 5
-    seed_words: int = 3
+    seed_sizes: tuple[int, ...] = (2, 3)
     rarity: float = 9.0
     seed_spacing: int = 4
     template_items: int = 20
@@ -82,7 +83,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     seeds = Lookup.of(_rare_seeds(texts, items.rows, rules))
 
     # Hits that would have the item begin at about the same place belong to one passage.
-    hits = attach(_find_grams(texts, HashFilter.of(seeds.rows, "gram"), rules.seed_words), seeds, ["gram"])
+    hits = attach(_find_grams(texts, HashFilter.of(seeds.rows, "gram"), rules.seed_sizes), seeds, ["gram"])
     origins = hits.selectExpr(*KEY, "item", "item_chars", "start - item_start AS origin")
     regions = origins.groupBy(*KEY, "item", "item_chars", F.expr("floor(origin / item_chars)")).agg(
         F.expr("int(greatest(min(origin) - item_chars div 2, 0)) AS start"),
@@ -142,36 +143,38 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFra
     words = attach(words, counts, ["word"], "left").fillna({"count": 1})
     words = attach(words, templates, ["gram"], "left").fillna({"items": 0})
 
-    item = Window.partitionBy("item")
+    item = Window.partitionBy("item", "size")
     along = item.orderBy("position")
     surprise = F.log10(F.lit(counts.observed["total"] or 1) / F.col("count"))
-    grams = words.withColumn("rarity", F.sum(surprise).over(along.rowsBetween(0, rules.seed_words - 1)))
-    grams = grams.where("gram IS NOT NULL").withColumn("fewest", F.min("items").over(item)).where("items = fewest")
+    sums = (F.when(F.col("size") == n, F.sum(surprise).over(along.rowsBetween(0, n - 1))) for n in rules.seed_sizes)
+    grams = words.withColumn("rarity", F.coalesce(*sums)).where("gram IS NOT NULL")
+    grams = grams.withColumn("fewest", F.min("items").over(item)).where("items = fewest")
 
     ahead, behind = along.rowsBetween(0, rules.seed_spacing - 1), along.rowsBetween(1 - rules.seed_spacing, 0)
     starts_stretch = (F.count("*").over(ahead) == rules.seed_spacing) | (F.row_number().over(along) == 1)
     return (
         grams.withColumn("rarest_ahead", F.when(starts_stretch, F.max("rarity").over(ahead)))
-        .withColumn("needed", F.least(F.min("rarest_ahead").over(behind), F.lit(rules.rarity)))
-        .where("rarity >= needed")
+        .withColumn("leads_stretch", F.col("rarity") >= F.min("rarest_ahead").over(behind))
+        .where(f"rarity >= {rules.rarity} OR leads_stretch AND size = {max(rules.seed_sizes)}")
         .select("gram", "item", "item_start", "item_chars")
     )
 
 
 def _item_words(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """A row for each ``word`` of each item that is long enough, with the ``gram`` that starts there, if any."""
+    """For each seed ``size``, each ``word`` of the items that are long enough, with any ``gram`` that starts there."""
 
     def split(texts: pa.Array) -> list[pa.Array]:
         words = Words.of(texts)
-        grams = words.grams(rules.seed_words)
-        n_words, n_grams = np.bincount(words.rows, minlength=len(texts)), np.bincount(grams.rows, minlength=len(texts))
-        return [as_lists(words.hashes, n_words), as_lists(grams.hashes, n_grams), as_lists(grams.starts, n_grams)]
+        return [_listed(words.grams(size), len(texts)) for size in (1, *rules.seed_sizes)]
 
-    schema = "word array<long>, gram array<long>, item_start array<long>"
-    listed = with_computed(items, [F.col("item_text")], schema, split).where(f"size(word) >= {rules.shortest_item}")
-    return listed.selectExpr(
-        "item", "length(item_text) AS item_chars", "posexplode(arrays_zip(word, gram, item_start)) AS (position, found)"
-    ).select("item", "item_chars", "position", "found.*")
+    schema = f"words {_GRAMS}, {_gram_columns(rules.seed_sizes)}"
+    listed = with_computed(items, [F.col("item_text")], schema, split).where(f"size(words) >= {rules.shortest_item}")
+    by_size = ", ".join(f"{size}, grams_{size}" for size in rules.seed_sizes)
+    return (
+        listed.selectExpr("*", "length(item_text) AS item_chars", f"explode(map({by_size})) AS (size, grams)")
+        .selectExpr("item", "item_chars", "size", "posexplode(arrays_zip(words, grams)) AS (position, at)")
+        .selectExpr("* EXCEPT (at)", "at.words.gram AS word", "at.grams.gram", "at.grams.start AS item_start")
+    )
 
 
 def _count_words(texts: DataFrame, wanted: HashFilter) -> Lookup:
@@ -192,14 +195,21 @@ def _count_words(texts: DataFrame, wanted: HashFilter) -> Lookup:
     return Lookup.of(partial.groupBy("word").agg(F.sum("count").alias("count")), total=F.sum("count"))
 
 
-def _find_grams(texts: DataFrame, wanted: HashFilter, size: int) -> DataFrame:
+def _find_grams(texts: DataFrame, wanted: HashFilter, sizes: Sequence[int]) -> DataFrame:
     """The key, ``gram`` and character offset ``start`` of each n-gram that passes."""
 
     def find(batch: pa.Array) -> list[pa.Array]:
-        grams = Words.of(batch).grams(size)
-        passed = np.flatnonzero(wanted.passes(grams.hashes))
-        counts = np.bincount(grams.rows[passed], minlength=len(batch))
-        return [as_lists(grams.hashes[passed], counts), as_lists(grams.starts[passed], counts)]
+        found = map(Words.of(batch).grams, sizes)
+        return [_listed(grams.where(wanted.passes(grams.hashes)), len(batch)) for grams in found]
+
+    listed = with_computed(texts, [F.col("text")], _gram_columns(sizes), find, _SLICE_SIZE)
+    return listed.select(*KEY, F.inline(F.concat(*(f"grams_{size}" for size in sizes))))
+
+
+def _gram_columns(sizes: Sequence[int]) -> str:
+    return ", ".join(f"grams_{size} {_GRAMS}" for size in sizes)
+
 
-    found = with_computed(texts, [F.col("text")], "gram array<long>, start array<long>", find, _SLICE_SIZE)
-    return found.select(*KEY, F.inline(F.arrays_zip("gram", "start")))
+def _listed(grams: Words, texts: int) -> pa.Array:
+    entries = pa.StructArray.from_arrays([grams.hashes, grams.starts], ["gram", "start"])
+    return as_lists(entries, np.bincount(grams.rows, minlength=texts))

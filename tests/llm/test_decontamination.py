@@ -35,6 +35,7 @@ def test_words_ignore_case_punctuation_and_their_place_in_the_batch():
 def test_copies_are_caught_and_clean_documents_are_not(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     items = {n: prose(1000 + n, size) for n, size in enumerate([12, 30, 30, 30, 30, 60, 30, 40])}
+    items[8] = " ".join(f"term{number}" for number in range(30))
     words = {n: text.split() for n, text in items.items()}
     # Leaks made up for the test: verbatim, shouted, reworded, shortened, padded, partial and reordered.
     copies = {
@@ -48,6 +49,7 @@ def test_copies_are_caught_and_clean_documents_are_not(spark, monkeypatch, broad
     }
     leaking = [(n, f"{prose(n, 200)} {copy}\n{prose(n + 50, 40)}", n) for n, copy in copies.items()]
     leaking += [(n, f"{prose(n, 30)} {items[7]}", 7) for n in range(100, 160)]
+    leaking += [(11, " ".join("other" if at % 3 == 2 else word for at, word in enumerate(words[8])), 8)]
     leaking += [(None, items[0], 0), leaking[1], (10, f"{prose(10, 100_000)} {copies[2]}", 2)]
     clean = [(n, f"{prose(n, 150)} {PREAMBLE} {' '.join(words[5][:4])}") for n in range(200, 300)]
     clean += [(0, text) for text in ODD_TEXTS] + [(None, " ".join(sorted(words[6])))]
