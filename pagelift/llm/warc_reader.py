@@ -27,8 +27,8 @@ SPLIT_BYTES = 16 * 2**20
 
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 _MAGIC_BYTES = 10
-# A line that is no field ends the match, so a text full of magics is not scanned again for each of them.
-_HEAD = re.compile(_MAGIC.pattern + rb"((?:[^\s:]++:.*+\n(?:[ \t].*+\n)*+)*+)(\r\n)?")
+# Up to 1,000 fields. Any other line ends the match, so a text full of magics is not scanned again for each of them.
+_HEAD = re.compile(_MAGIC.pattern + rb"((?:[^\s:]++:.*+\n(?:[ \t].*+\n)*+){0,1000}+)(\r\n)?")
 _FIELD = re.compile(r"([^\s:]+):(.*(?:\n[ \t].*)*)")
 _BLANK_LINE = b"\r\n\r\n"
 _RECORDS = pa.schema(
@@ -171,12 +171,12 @@ class _Split:
 
     def _contents(self, record: _Candidate) -> dict:
         field, block = record.fields.get, record.read_block()
-        page_id = int(field("page-id")) if re.fullmatch("-?[0-9]{1,19}", field("page-id", "")) else None
+        page_id = int(field("page-id")) if re.fullmatch("-?[0-9]{1,19}", field("page-id", "")) else math.inf
         return {
             "record_type": field("warc-type"),
             "record_id": field("warc-record-id"),
             "refers_to_record": field("warc-refers-to"),
-            "page_id": page_id,
+            "page_id": page_id if -(2**63) <= page_id < 2**63 else None,
             "url": field("warc-target-uri"),
             "payload": block.partition(_BLANK_LINE)[2] if "application/http" in field("content-type", "") else block,
         }
