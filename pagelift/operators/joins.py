@@ -1,5 +1,6 @@
 """Many-to-one joins that stay balanced when one key owns a large share of the rows."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -8,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, IntegralType, StringType
 
-from pagelift.storage import Saver, checkpoint, observed
+from pagelift.storage import Saver, checkpoint, observed, stage
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_GROUP_ROWS = 100_000
@@ -48,13 +49,16 @@ def attach(rows: DataFrame, facts: DataFrame | Lookup, keys: Sequence[str], how:
     """Join ``facts``, which has one row per key or very few, onto ``rows``: inner, left, left_semi or left_anti.
 
     Facts that measure small are broadcast. Otherwise both sides are shuffled, with each hot key of ``rows``
-    salted in proportion to its size and only those keys' facts copied.
+    salted in proportion to its size and only those keys' facts copied. Finding those keys takes a pass over ``rows``,
+    so they are saved first if computing them needs a shuffle or Python.
     """
     lookup = facts if isinstance(facts, Lookup) else Lookup.of(facts)
     keys = list(keys)
     if lookup.size_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup.rows), keys, how)
 
+    if _is_costly(rows):
+        rows = stage(rows)
     hot = hot_groups(rows, keys, HOT_GROUP_ROWS)
     if hot is None:
         return rows.join(lookup.rows, keys, how)
@@ -87,6 +91,10 @@ def with_group_rows(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> Dat
     return hashed.join(F.broadcast(hot), "group_hash", "left").drop("group_hash")
 
 
+def _is_costly(rows: DataFrame) -> bool:
+    return bool(re.search(r"\bExchange |EvalPython|InArrow", rows._jdf.queryExecution().executedPlan().toString()))
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     """A generous estimate of what one row takes in a join's hash table."""
     terms = [f"{32 + 16 * len(rows.columns)}L"]

@@ -45,6 +45,12 @@ def test_hot_key_is_spread_over_tasks(skewed, facts, nothing_is_small):
     assert largest_task(attach(skewed, facts, ["key"], "left")) < 800
 
 
+def test_a_costly_side_is_computed_once(skewed, facts, nothing_is_small):
+    joined = attach(skewed.groupBy("key").count(), facts, ["key"])
+    assert "count(1)" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.where("key = 0").first()["count"] == 2000
+
+
 def test_measured_size_counts_texts_and_arrays(spark):
     wide = spark.range(100).selectExpr("id", "repeat('x', 1000) AS text", "array_repeat('y', 500) AS items")
     assert joins.Lookup.of(wide).size_bytes > 100 * (1000 + 500 * 8)
