@@ -15,10 +15,11 @@ from pagelift.llm.batches import as_lists, columns_except, with_computed
 from pagelift.llm.documents import text_or_empty
 from pagelift.llm.html_containers import Page
 from pagelift.llm.url_filter import host_of
-from pagelift.operators.joins import attach
+from pagelift.operators.joins import Lookup, attach
+from pagelift.storage import stage
 
 MIN_VOTES = 3
-# Bounds what is joined onto each page. Pages of a host's rarer templates go by their own scores.
+# So many winners are joined onto all pages of their host. Any further ones go only to the pages that have them.
 PATHS_PER_HOST = 32
 
 
@@ -37,36 +38,48 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         texts = [page.text(page.best_path(dict(odds or ()))) for page, odds in zip(parsed, host_odds.to_pylist())]
         return [texts, [len(text) for text in texts]]
 
-    rows = pages.select(_host().alias("host"), F.struct(*columns_except(pages, ["text", "n_chars"])).alias("page"))
-    advised = attach(rows, winning_paths(pages), ["host"], "left")
-    inputs = [text_or_empty("page.html"), F.col("odds")]
-    return with_computed(advised, inputs, "text string, n_chars long", extract).select("page.*", "text", "n_chars")
+    ballots = stage(_ballots(pages))
+    winners = stage(_winning_paths(ballots))
+    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("won"), "path"))
+    leading = winners.withColumn("place", place).where(f"place <= {PATHS_PER_HOST}")
+    odds = F.collect_set(F.struct("path", "odds"))
+    by_host = Lookup.of(leading.groupBy("host").agg(odds.alias("host_odds")), most=F.max(F.size("host_odds")))
 
+    rows = pages.select(*_page_key(), F.struct(*columns_except(pages, ["text", "n_chars"])).alias("page"))
+    rows, advice = attach(rows, by_host, ["host"], "left"), F.col("host_odds")
+    if by_host.observed["most"] == PATHS_PER_HOST:
+        further = attach(ballots, winners.join(leading, ["host", "path"], "left_anti"), ["host", "path"])
+        by_page = further.groupBy("host", "page_key").agg(odds.alias("page_odds"))
+        rows = attach(rows, by_page, ["host", "page_key"], "left")
+        advice = F.concat(advice, F.coalesce("page_odds", F.array()))
+    inputs = [text_or_empty("page.html"), F.map_from_entries(advice)]
+    return with_computed(rows, inputs, "text string, n_chars long", extract).select("page.*", "text", "n_chars")
 
-def winning_paths(pages: DataFrame) -> DataFrame:
-    """For each ``host`` the ``odds`` of the paths that are the best on over half of its pages that have them.
 
-    Votes are added up in each task before the shuffle, so a host with most of the pages sends no more than any other.
-    """
+def _ballots(pages: DataFrame) -> DataFrame:
+    """A row for each container ``path`` of each page that has a host, and whether it ``is_best`` there."""
 
     def vote(htmls: pa.Array) -> list:
         paths, choices = zip(*((list(page.scores), page.best_path()) for page in map(Page, htmls.to_pylist())))
         return [as_lists(pa.array(chain.from_iterable(paths), pa.int64()), list(map(len, paths))), choices]
 
-    voters = pages.select(_host().alias("host"), "html").where("host IS NOT NULL")
-    ballots = with_computed(voters, [text_or_empty("html")], "paths array<long>, choice long", vote)
-    tallies = (
-        ballots.select("host", "choice", F.explode("paths").alias("path"))
-        .groupBy("host", "path")
-        .agg(F.expr("count_if(path = choice) AS won"), F.expr("count_if(path <> choice) AS lost"))
-        .where(f"won >= {MIN_VOTES} AND won > lost")
+    voters = pages.select(*_page_key(), "html").where("host IS NOT NULL")
+    voted = with_computed(voters, [text_or_empty("html")], "paths array<long>, choice long", vote)
+    listed = voted.withColumn("path", F.explode("paths"))
+    return listed.selectExpr("host", "page_key", "path", "path = choice AS is_best")
+
+
+def _winning_paths(ballots: DataFrame) -> DataFrame:
+    """The ``odds`` of each ``host`` and ``path`` that is the best on over half of the host's pages that have it.
+
+    Votes are added up in each task before the shuffle, so a host with most of the pages sends no more than any other.
+    """
+    tallies = ballots.groupBy("host", "path").agg(
+        F.expr("count_if(is_best) AS won"), F.expr("count_if(NOT is_best) AS lost")
     )
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("won"), "path"))
-    leading = tallies.withColumn("place", place).where(f"place <= {PATHS_PER_HOST}")
     # Cubed, so that a clear majority overrules any page, while a narrow one only settles close calls.
-    odds = F.struct("path", F.pow((F.col("won") + 1) / (F.col("lost") + 1), 3))
-    return leading.groupBy("host").agg(F.map_from_entries(F.collect_list(odds)).alias("odds"))
+    return tallies.where(f"won >= {MIN_VOTES} AND won > lost").selectExpr("*", "pow((won + 1) / (lost + 1), 3) AS odds")
 
 
-def _host() -> Column:
-    return F.nullif(host_of(F.col("url")), F.lit(""))
+def _page_key() -> list[Column]:
+    return [F.nullif(host_of(F.col("url")), F.lit("")).alias("host"), F.xxhash64("html").alias("page_key")]

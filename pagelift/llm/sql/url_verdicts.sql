@@ -5,8 +5,8 @@ WITH urls AS (
            regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', 2) AS path
     FROM pages
 ), rules(is_fallback, verdict, host_glob, path_glob) AS (
-    VALUES (false, 'allow', 'org', '/'), (false, 'block', 'example.org', '/es/'), (false, 'block', 'example.org', '/en/1'),
-           (false, 'allow', 'com', '/fr/'), (false, 'block', 'com', '/de/'),
+    VALUES (false, 'allow', 'org', '/'), (false, 'block', 'example.org', '/es/'),
+           (false, 'block', 'example.org', '/en/1'), (false, 'allow', 'com', '/fr/'), (false, 'block', 'com', '/de/'),
            (true, 'block', '*casino*', ''), (true, 'block', '*porn*', ''), (true, 'block', '*xxx*', ''),
            (true, 'block', '*viagra*', ''), (true, 'block', '*cheap*pills*', ''), (true, 'block', '*', '*/wp-admin/'),
            (true, 'block', '*', '*/login$'), (true, 'block', '*', '*.exe$'), (true, 'block', '*', '*.zip$')
@@ -16,7 +16,9 @@ SELECT page_id, host, path,
        coalesce(verdict, 'allow') AS verdict,
        IF(is_fallback, host_glob || path_glob, NULL) AS fallback_rule
 FROM urls LEFT JOIN rules
-  ON ('.' || host) GLOB ('*.' || host_glob) AND path GLOB IF(path_glob LIKE '%$', rtrim(path_glob, '$'), path_glob || '*')
+  ON ('.' || host) GLOB ('*.' || host_glob)
+ AND path GLOB IF(path_glob LIKE '%$', rtrim(path_glob, '$'), path_glob || '*')
 QUALIFY row_number() OVER (
-    PARTITION BY row_no ORDER BY is_fallback, length(host_glob || path_glob) DESC, rules.verdict DESC, host_glob || path_glob
+    PARTITION BY row_no
+    ORDER BY is_fallback, length(host_glob || path_glob) DESC, rules.verdict DESC, host_glob || path_glob
 ) = 1
