@@ -10,10 +10,14 @@ from pagelift.operators.joins import Lookup, attach
 from pagelift.operators.records import identify
 from pagelift.plans.pages import RUN, walk_runs
 from pagelift.sinks.exports import ExportFolder
+from pagelift.sinks.plain_files import place_files
 from pagelift.sinks.tables import publish
 from pagelift.sources.files import read_lines
 from pagelift.sources.tables import read_table
-from pagelift.storage import checkpoint, output_folder, stage
+from pagelift.storage import checkpoint, output_folder, qualified, stage
+
+# The longest name of a file or folder that common file systems hold.
+_NAME_BYTES = 255
 
 
 def export_requested_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,6 +63,39 @@ def export_replace_previous(spark: SparkSession, data_dir: str, out_dir: str | N
     )
 
 
+def deliver_export_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hand over the last successful export of each destination as one plain file, ``<account_id>/<output name>``.
+
+    Returns the ``manifest``, also published, by whose sizes and digests the receiver can verify the files. The
+    ``report`` gives each file's count and ``real_path``. Nothing is written unless the ``outcome`` is ``delivered``:
+
+    - ``bad_path``: a piece of the path is empty, ``.`` or ``..``, holds NUL, or is too long for a file system
+    - ``is_folder``: another file of the delivery lies beneath it
+    - ``blocked``: the store refuses the path, such as where an earlier delivery left a folder
+    """
+    out = qualified(spark, output_folder(spark, out_dir))
+    pages, walked, runs = _judge_runs(spark, data_dir)
+    files = Lookup.of(_judge_paths(runs.rows.where("outcome = 'exported'")))
+    wanted = files.where("outcome = 'delivered'")
+    scratch = ExportFolder(qualified(spark, output_folder(spark)), RUN)
+    parts = _write_runs(scratch, wanted, walked, pages).selectExpr("run_id", "path AS parts")
+    placed = place_files(attach(parts, wanted, RUN), out)
+
+    manifest = files.rows.join(placed, "file_path", "left").selectExpr(
+        "file_path",
+        "account_id",
+        "run_id",
+        "IF(outcome = 'delivered' AND sha256 IS NULL, 'blocked', outcome) AS outcome",
+        "IF(sha256 IS NULL, NULL, record_count) AS record_count",
+        "size_bytes",
+        "sha256",
+    )
+    manifest = publish(manifest, f"{out}/manifest")
+    real_path = F.concat(F.lit(f"{out.removeprefix('file:')}/"), "file_path").alias("real_path")
+    publish(manifest.where("outcome = 'delivered'").select("file_path", "record_count", real_path), f"{out}/report")
+    return manifest
+
+
 def export_resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Finish restarted runs as JSONL from their first pages and their retries. Returns the lines as written.
 
@@ -102,6 +139,22 @@ def _judge_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return pages, walked, Lookup.of(judged.selectExpr(*columns, "elements_kept AS record_count"))
 
 
+def _judge_paths(runs: DataFrame) -> DataFrame:
+    """The last of ``runs`` for each ``file_path``, with the ``outcome`` that its path allows."""
+    last = F.expr("max(struct(started_at, run_id, out_format, record_count)) AS last")
+    is_bad = f"piece IN ('', '.', '..') OR contains(piece, char(0)) OR octet_length(piece) > {_NAME_BYTES}"
+    files = (
+        runs.groupBy("account_id", F.concat_ws("/", "account_id", "output_name").alias("file_path"))
+        .agg(last)
+        .selectExpr("file_path", "account_id", "last.*", f"exists(split(file_path, '/'), piece -> {is_bad}) AS is_bad")
+    )
+    depths = files.where("NOT is_bad").selectExpr("*", "explode(sequence(1, regexp_count(file_path, '/'))) AS depth")
+    folders = depths.selectExpr("substring_index(file_path, '/', depth) AS file_path", "true AS is_folder").distinct()
+    outcome = "CASE WHEN is_bad THEN 'bad_path' WHEN is_folder THEN 'is_folder' ELSE 'delivered' END AS outcome"
+    judged = files.join(folders, "file_path", "left")
+    return judged.selectExpr("file_path", "account_id", "run_id", "out_format", "record_count", outcome)
+
+
 def _write_runs(folder: ExportFolder, runs: Lookup, walked: DataFrame, pages: DataFrame) -> DataFrame:
     """Write the kept elements of ``runs``, each in its ``out_format``, and return the counts by export."""
     elements = walk.kept_elements(walk.with_bodies(attach(walked, runs, RUN), pages, RUN))

@@ -40,6 +40,12 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     return str(out_dir) if out_dir else f"{shared_folder(spark)}/out-{uuid.uuid4().hex}"
 
 
+def qualified(spark: SparkSession, name: str) -> str:
+    """An absolute path with its scheme, which means the same in a task as here."""
+    system, path = _hadoop_path(spark, name)
+    return system.makeQualified(path).toString()
+
+
 def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths that match a glob below ``folder``, on any file system that Spark can read."""
     return sorted(match.getPath().toString() for match in _glob(spark, folder, pattern))
