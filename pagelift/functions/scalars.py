@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from pagelift.functions.binding import takes_names
 
-JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_JSON_INTEGER = r"-?(?:0|[1-9]\d*+)"
+JSON_NUMBER = rf"{_JSON_INTEGER}(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIMESTAMP = rf"\A({_DATE}T\d\d:\d\d:\d\d(?:\.\d{{1,6}})?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\z"
 
@@ -26,6 +27,17 @@ def to_double(text: Column) -> Column:
     return _convert(text, JSON_NUMBER, "double")
 
 
+def to_plain_bigint(text: Column) -> Column:
+    """An integer in JSON syntax, within 64 bits. That leaves out codes such as ``007``, whose zeros would be lost."""
+    return _convert(text, _JSON_INTEGER, "bigint")
+
+
+def to_exact_double(text: Column) -> Column:
+    """A number in JSON syntax that is small enough for a double to hold its whole part exactly."""
+    number = to_double(text)
+    return F.when(F.abs(number) < 2**53, number)
+
+
 def to_boolean(text: Column) -> Column:
     """Exactly ``true`` or ``false``."""
     return _convert(text, "true|false", "boolean")

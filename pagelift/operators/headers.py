@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pagelift.functions.scalars import lower_ascii
+
 
 def key_appearances(records: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per group and ``key_name``, for records with a ``keys`` column.
@@ -26,6 +28,22 @@ def with_ordinals(appearances: DataFrame, groups: Sequence[str]) -> DataFrame:
     return appearances.withColumn("ordinal", rank.cast("bigint") - 1)
 
 
+def with_column_names(
+    keys: DataFrame, groups: Sequence[str], order: Sequence[Column | str], reserved: Sequence[str] = ()
+) -> DataFrame:
+    """Add to each ``key_name`` its plain ``base_name``, and a ``column_name`` that is unique in its group.
+
+    Keys that differ only in case or punctuation share a base name. The first by ``order`` keeps it, unless it is
+    ``reserved``. The others get ``__2``, ``__3`` and so on, which cannot clash because no base name has two
+    underscores in a row.
+    """
+    plain = F.btrim(F.regexp_replace(lower_ascii(F.col("key_name")), "[^a-z0-9]+", "_"), F.lit("_"))
+    named = keys.withColumn("base_name", F.regexp_replace(plain, r"\A(?![a-z])", "c_"))
+    is_taken = F.col("base_name").isin(list(reserved))
+    rank = F.row_number().over(Window.partitionBy(*groups, "base_name").orderBy(*order)) + is_taken.cast("int")
+    return named.withColumn("column_name", F.concat_ws("__", "base_name", F.when(rank > 1, rank)))
+
+
 def headers(records: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per group that has any key, with its ``header`` as an array."""
     header = F.expr("sort_array(collect_list(struct(first, key_name))).key_name")

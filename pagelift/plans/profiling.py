@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from pagelift.functions import json_nodes as nodes
 from pagelift.functions.binding import once
-from pagelift.functions.scalars import lower_ascii
-from pagelift.operators.headers import key_appearances, with_ordinals
+from pagelift.operators.headers import key_appearances, with_column_names
 from pagelift.operators.paths import path_counts
 from pagelift.operators.records import explode_members, with_fields, with_keys
 from pagelift.operators.sightings import COLLECTION, POSITION
@@ -76,16 +75,9 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def safe_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A unique plain column name for each key of an entity.
-
-    Keys that differ only in case or punctuation share a ``base_name``. The first to appear keeps it, and the others
-    get ``__2``, ``__3`` and so on, which cannot clash because no base name has two underscores in a row.
-    """
+    """A unique plain column name for each key of an entity. Of keys that share a ``base_name``, the first keeps it."""
     keys = key_appearances(with_keys(read_table(spark, data_dir, "landed_records")), ["entity"], POSITION)
-    plain = F.btrim(F.regexp_replace(lower_ascii(F.col("key_name")), "[^a-z0-9]+", "_"), F.lit("_"))
-    named = keys.withColumn("base_name", F.regexp_replace(plain, r"\A(?![a-z])", "c_"))
-    column_name = "IF(ordinal = 0, base_name, concat(base_name, '__', ordinal + 1)) AS column_name"
-    return with_ordinals(named, ["entity", "base_name"]).selectExpr("entity", "key_name", "base_name", column_name)
+    return with_column_names(keys, ["entity"], ["first"]).select("entity", "key_name", "base_name", "column_name")
 
 
 def nested_path_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
