@@ -76,6 +76,16 @@ def object_json(entries: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
 
 
+@takes_names
+def with_values(text: Column, replacements: Column) -> Column:
+    """An object as compact JSON, where each of its keys that is in the map ``replacements`` has that node instead."""
+
+    def chosen(key: Column, node: Column) -> Column:
+        return F.when(F.map_contains_key(replacements, key), replacements[key]).otherwise(node)
+
+    return object_json(F.map_entries(F.transform_values(members(text), chosen)))
+
+
 @takes_names
 def content_digest(text: Column) -> Column:
     """A SHA-256 that two objects share exactly if there are no :func:`differences` between them."""

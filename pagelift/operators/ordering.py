@@ -10,12 +10,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pagelift.storage import stage
+
 
 def earlier_rows(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
     """The window of all rows before the current one."""
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number each group's rows from 0 as ``position``. Spark's range partitioning finds blocks of even size."""
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
+    return OrderedGroups(keys, order, "block").with_sums_before(stage(ranged), position=F.lit(1)).drop("block")
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows grouped by ``keys``, ordered by ``order`` without ties, and cut by the column ``block``.

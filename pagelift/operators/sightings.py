@@ -40,17 +40,19 @@ def current_versions(landed: DataFrame, *columns: str, **keys: str) -> DataFrame
     return reduced.select(*RECORD, "newest.*")
 
 
-def reduce_to_current(landed: DataFrame, count_sightings: bool = False) -> DataFrame:
+def reduce_to_current(landed: DataFrame, count_sightings: bool = False, **aggregates: Column) -> DataFrame:
     """Current versions and unusable rows together, from one aggregation. Copies of a row change nothing.
 
     ``problem`` is null for a current version. It is ``not_object`` or ``no_id`` for the others, each of which keeps a
     row of its own. ``sightings``, if asked for, counts the distinct rows that a row stands for. Copies are dropped for
-    that on positions alone, at the price of a second parse, so that the texts are shuffled only once.
+    that on positions alone, at the price of a second parse, so that the texts are shuffled only once. Any further
+    ``aggregates`` are taken over all rows that a row stands for.
     """
     keys = [*RECORD, "alone"]
     rows = identify(landed).withColumn("alone", F.when(F.isnull("record_id"), F.struct(*POSITION)))
     version = F.when(F.isnotnull("is_record"), F.struct(*VERSION_ORDER))
     values = [F.max_by(F.struct(*VERSION_ORDER, "record", "is_record"), version).alias("newest")]
+    values += [value.alias(name) for name, value in aggregates.items()]
     if count_sightings:
         counts = rows.select(*keys, *POSITION).distinct().groupBy(*keys).count()
         rows = rows.unionByName(counts, allowMissingColumns=True)

@@ -10,6 +10,7 @@ from pagelift.functions.contacts import usable_email, usable_phone
 from pagelift.operators.graphs import climb, components
 from pagelift.operators.joins import Lookup, attach
 from pagelift.operators.records import Field, convert
+from pagelift.operators.references import REFERENCE_TEXTS, TARGET, explode_references
 from pagelift.operators.sightings import RECORD, current_versions
 from pagelift.sinks.exports import JSONL_LINE, ExportFolder
 from pagelift.sinks.tables import publish
@@ -42,16 +43,10 @@ def invoice_lines_table(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ``contactId``, ``jobId`` or ``parentId`` that names a record which no export of the account delivered."""
-    pointers = {key: key for key in ("contactId", "jobId", "parentId")}
-    current = Lookup.of(current_versions(read_table(spark, data_dir, "landed_records"), **pointers))
-    links = current.rows.selectExpr(
-        *RECORD,
-        "stack(3, 'contactId', contactId, 'contacts', 'jobId', jobId, 'jobs', 'parentId', parentId, entity)"
-        " AS (key_name, missing_id, target)",
-    )
-    known = current.select("account_id", "entity AS target", "record_id AS missing_id")
-    orphans = attach(links.where("missing_id <> ''"), known, ["account_id", "target", "missing_id"], "left_anti")
-    return orphans.select(*RECORD, "key_name", "missing_id")
+    current = Lookup.of(current_versions(read_table(spark, data_dir, "landed_records"), **REFERENCE_TEXTS))
+    known = current.select("account_id", "entity AS target", "record_id AS target_id")
+    orphans = attach(explode_references(current.rows), known, TARGET, "left_anti")
+    return orphans.selectExpr(*RECORD, "key_name", "target_id AS missing_id")
 
 
 def contact_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
