@@ -5,10 +5,10 @@ Each function is named like its job, takes a ``Tables`` and returns tuples in th
 
 from pathlib import Path
 
-from tests.support.brute_force import api, files, pages, records
+from tests.support.brute_force import api, files, handover, pages, records
 from tests.support.tables import Tables
 
 
 def expected_rows(job_name: str, data_dir: Path | str) -> list[tuple]:
-    module = next(module for module in (api, files, pages, records) if hasattr(module, job_name))
+    module = next(module for module in (api, files, handover, pages, records) if hasattr(module, job_name))
     return list(getattr(module, job_name)(Tables(data_dir)))

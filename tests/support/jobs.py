@@ -6,6 +6,7 @@ from pagelift.plans import (
     changes,
     entities,
     export_files,
+    identities,
     page_audits,
     pages,
     preflight,
@@ -17,6 +18,7 @@ from pagelift.plans import (
     run_exports,
     service_health,
     sync,
+    warehouse,
 )
 from pagelift.streaming import pages as page_streams
 from pagelift.streaming import records as record_streams
@@ -36,6 +38,8 @@ JOBS_WITH_LARGE_PATHS = [
     page_audits.page_gap_audit,
     page_audits.stuck_paging_audit,
     sync.propagate_deletions,
+    identities.rekey_for_destination,
+    identities.merge_confirmed_contacts,
 ]
 EXACT_JOBS = [
     *JOBS_WITH_LARGE_PATHS,
@@ -84,6 +88,7 @@ EXACT_JOBS = [
     sync.target_reconciliation,
     changes.snapshot_diff,
     relations.invoice_lines_table,
+    warehouse.load_warehouse_tables,
     latency.learn_page_latency,
 ]
 STREAM_INPUTS = {
