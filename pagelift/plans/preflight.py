@@ -1,13 +1,55 @@
-"""What can be said about requested exports before any request is sent."""
+"""What can be said about requested exports before any record is asked for."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelift.functions import json_nodes as nodes
-from pagelift.functions import requests
+from pagelift.functions import json_text, requests
 from pagelift.operators.joins import attach
+from pagelift.sources.http import Client
+from pagelift.sources.services import LiveService
 from pagelift.sources.tables import read_table
 
+# Why a request got no answer, by the kinds of error that led to it. The first that fits counts.
+_CAUSES = {
+    "bad_url": "MissingSchema|InvalidSchema|InvalidURL|LocationParseError",
+    "malformed_credentials": "InvalidHeader|UnicodeEncodeError",
+    "unknown_host": "NameResolutionError|gaierror",
+    "tls": "SSL|Certificate",
+    "timeout": "Timeout",
+}
+_DETAIL_CHARS = 500
+
+
+def check_account_connections(
+    spark: SparkSession, data_dir: str, client: Client = Client(timeout=10, retries=0), max_parallel: int = 8
+) -> DataFrame:
+    """Ask each account's server over HTTP who is logged in, to learn before a migration which accounts would fail.
+
+    With the ``outcome`` ``ok``, ``user`` is the JSON that describes them. Any other outcome is the cause of a failure:
+    ``missing_credentials``, ``malformed_credentials``, ``bad_url``, ``unknown_host``, ``tls``, ``timeout``,
+    ``no_connection``, ``http_status`` or ``not_json``. ``detail`` then has the kinds of error or the start of the body.
+    No column shows a credential, even if the server echoes it.
+    """
+    outcome = F.when(~F.col("has_credentials"), "missing_credentials")
+    for cause, errors in _CAUSES.items():
+        outcome = outcome.when(F.isnull("status") & F.col("body").rlike(errors), cause)
+    outcome = (
+        outcome.when(F.isnull("status"), "no_connection")
+        .when(F.col("status") >= 400, "http_status")
+        .when(~F.col("is_json"), "not_json")
+        .otherwise("ok")
+    )
+    answers = LiveService(read_table(spark, data_dir, "api_accounts"), client, max_parallel).check_credentials()
+    is_ok = F.col("outcome") == "ok"
+    return answers.withColumn("outcome", outcome).select(
+        "account_id",
+        "outcome",
+        "status",
+        F.when(is_ok, F.coalesce(json_text.compact("body"), "body")).alias("user"),
+        F.when(~is_ok, F.substring("body", 1, _DETAIL_CHARS)).alias("detail"),
+    )
+
 
 def validate_export_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A ``verdict`` on every requested export, and for those that are ``ok`` their settings with defaults filled in.

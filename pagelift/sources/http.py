@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from email.utils import mktime_tz, parsedate_tz
 from typing import Any, NamedTuple
+from urllib.parse import quote
 
 from pyspark import cloudpickle
 
@@ -77,7 +78,7 @@ def open_http() -> Transport:
             reply = session.request(
                 request.method, request.url, headers=request.headers, timeout=request.timeout, **payload
             )
-        except requests.RequestException as error:
+        except (requests.RequestException, ValueError) as error:
             return Response(None, _cause(error))
         declares_charset = "charset" in reply.headers.get("Content-Type", "").lower()
         body = reply.text if declares_charset else reply.content.decode("utf-8-sig", "replace")
@@ -181,6 +182,15 @@ def read_page(response: Response) -> Page:
     return Page(response.status, is_json, response.body, [])
 
 
+def without_secrets(text: str | None, credentials: Mapping[str, str]) -> str | None:
+    """A response's text with stars where it echoes a credential, plainly or escaped for JSON or a URL."""
+    secrets = [value.removeprefix("Bearer ") for value in credentials.values()]
+    escaped = [json.dumps(secret)[1:-1] for secret in secrets]
+    spellings = {*secrets, *escaped, *(s.replace("/", r"\/") for s in escaped), *(quote(s, safe="") for s in secrets)}
+    pattern = "|".join(map(re.escape, sorted(filter(None, spellings), key=len, reverse=True)))
+    return re.sub(pattern, "***", text) if text and pattern else text
+
+
 def _decode_without_recursion(decoder: json.JSONDecoder, text: str) -> Any:
     """Keep the open containers on a list, and leave only the scalars to the decoder."""
     at, open_containers = 0, [[]]
