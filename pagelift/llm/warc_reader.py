@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -22,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from pagelift.operators.joins import attach
 from pagelift.storage import checkpoint, observed, stage
+from pagelift.task_files import locate
 
 SPLIT_BYTES = 16 * 2**20
 
@@ -107,10 +107,8 @@ def _reachable(files: DataFrame, pointers: DataFrame, most_splits: int) -> DataF
 
 
 def _open(path: str) -> pa.NativeFile:
-    """Open a path as Hadoop prints it, which is not percent-encoded."""
-    scheme, authority, name = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")
-    system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-    return system.open_input_file(root.rstrip("/") + name)
+    system, name = locate(path)
+    return system.open_input_file(name)
 
 
 class _Candidate(NamedTuple):
