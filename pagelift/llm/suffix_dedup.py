@@ -9,7 +9,8 @@ levels: several tasks each merge some of a range's blocks and deal them into sha
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from zlib import crc32
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pagelift.functions.binding import once
+from pagelift.functions.binding import let, once
 from pagelift.llm.batches import lengths, slices
 from pagelift.llm.documents import KEY, key_columns, packed, text_or_empty
 from pagelift.llm.suffix_runs import MAX_WINDOW, PIECE_BYTES, SPAN, Run, SortPlan, deal_blocks, repeats_in_range
@@ -56,22 +57,20 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
         text_or_empty("document.text").cast("binary").alias("bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
     )
-    data, size = F.col("bytes"), F.length("bytes")
+    size = F.length("bytes")
     starts, ends = F.array_prepend("spans.end", 0), F.array_append("spans.start", size)
 
-    def between(start: Column, end: Column) -> Column:
-        return F.substring(data, start + 1, end - start).cast("string")
-
-    def whole_characters(start: Column, end: Column) -> Column:
-        return between(_character_start(data, start, 1), _character_start(data, end, -1))
+    def kept(part: Callable[[Column, Column, Column], Column]) -> Column:
+        # Spark copies a binary column each time that it is read, which would be once for every span.
+        return let(F.col("bytes"), lambda data: F.array_join(F.zip_with(starts, ends, partial(part, data)), ""))
 
     return rows.select(
         "document",
         F.col("spans").alias("removed_spans"),
         size.cast("long").alias("n_bytes"),
         F.expr("aggregate(spans, 0L, (total, span) -> total + span.end - span.start)").alias("n_removed"),
-        F.array_join(F.zip_with(starts, ends, between), "").cast("binary").alias("kept_bytes"),
-        F.array_join(F.zip_with(starts, ends, whole_characters), "").alias("kept_text"),
+        kept(_between).cast("binary").alias("kept_bytes"),
+        kept(_whole_characters).alias("kept_text"),
     ).select("document.*", *_ADDED)
 
 
@@ -188,6 +187,14 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
     return runs.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
+def _between(data: Column, start: Column, end: Column) -> Column:
+    return F.substring(data, start + 1, end - start).cast("string")
+
+
+def _whole_characters(data: Column, start: Column, end: Column) -> Column:
+    return _between(data, _character_start(data, start, 1), _character_start(data, end, -1))
+
+
 def _character_start(data: Column, offset: Column, direction: int) -> Column:
     """The nearest offset in one direction that is not inside a UTF-8 character."""
     nearby, continuation = [offset + direction * step for step in range(4)], (F.lit(b"\x80"), F.lit(b"\xbf"))

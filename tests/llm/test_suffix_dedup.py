@@ -127,6 +127,14 @@ def test_blocks_and_spans_are_shuffled_once_each(spark, monkeypatch):
     assert physical_plan(spans).count("Exchange") == 2
 
 
+def test_a_long_text_with_thousands_of_repeats(spark):
+    shared, own = "".join(map(str, range(120))), [prose(seed, 40) for seed in range(3000)]
+    text = shared.join(own)
+    [(cuts, kept)] = brute_force.without_repeats([text], 200)
+    found = suffix_dedup.remove_repeats(spark.createDataFrame([(1, text)], DOCUMENTS)).first()
+    assert (list(map(tuple, found.removed_spans)), found.kept_bytes) == (cuts, kept)
+
+
 def test_dropping_keeps_whole_characters_and_untouched_rows(spark):
     shared = "".join(map(str, range(120)))
     rows = [(1, f"aé{shared}éb", 0), (2, f"c©{shared}èd", 0), (3, f"{shared} ", 0), (4, None, 7), (5, "", None)]
