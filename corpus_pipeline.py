@@ -4,6 +4,9 @@ A stage takes the session, the documents that the stage before it kept, and the
 the columns they were given.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,10 @@ from pagelift.llm.queries import BYTE_RANKS, quality_model
 from pagelift.llm.simhash import drop_near_duplicates
 from pagelift.llm.suffix_dedup import drop_repeats
 from pagelift.llm.tables import read_table, spread, tokenizer_file
-from pagelift.storage import stage
+from pagelift.session import build_session
+from pagelift.storage import find_files, has_files, output_folder, writer
+
+_FINISHED = "attempt-*/_SUCCESS"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +57,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each one's result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each one's result is written as Parquet and read again.
+
+    The results go to ``out_dir``, or to a new place in the shared folder. Given the ``out_dir`` of a run that was
+    stopped, this goes on after its last finished stage, so other documents need another ``out_dir``.
+    """
+    docs, out = read_table(spark, sf_dir, "documents"), output_folder(spark, out_dir)
+    for number, (name, apply) in enumerate(STAGES, start=1):
+        folder = f"{out}/{number}_{name}"
+        if not has_files(spark, folder, _FINISHED):
+            result = writer(apply(spark, docs, sf_dir)).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            result.parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
+        docs = spark.read.parquet(find_files(spark, folder, _FINISHED)[0].removesuffix("/_SUCCESS"))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sf_dir", metavar="data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("out_dir", help="gets a folder for each stage")
+    print(run(build_session(), **vars(parser.parse_args())).count(), "documents encoded")
