@@ -45,6 +45,7 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), tokens: Column |
     text, by default :func:`estimated_tokens`. A window also ends after every :data:`SECTION_TURNS` turns.
 
     - ``conv_id``, and ``section`` and ``window``, which order a conversation's windows
+    - ``is_long``: whether the conversation has several sections
     - ``text``, ``n_tokens``, ``n_turns``, and ``n_repeated``, the number of leading turns that are not new
     - ``loss_spans``: character offsets ``start`` and ``end`` of each new assistant text; repeated ones are masked
     - ``over_budget``: a turn that does not fit even alone with the system turn is kept whole in a window of its own
@@ -62,10 +63,7 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), tokens: Column |
             _turn_tokens(estimated_tokens(F.col("text")) if tokens is None else tokens).alias("tokens"),
         ).alias("entry"),
     )
-    gathered = _in_sections(rows, budget).groupBy(F.col("conversation.conv_id").alias("conv_id"), "section").agg(
-        F.sort_array(F.collect_list("entry")).alias("turns"), F.count_if("carried").cast("int").alias("n_carried")
-    )
-    return _render(_choose_spans(gathered.where("size(turns) > n_carried"), budget), budget)
+    return _render(_choose_spans(_sections(rows, budget), budget), budget)
 
 
 def digest_conversations(windows: DataFrame) -> DataFrame:
@@ -73,28 +71,10 @@ def digest_conversations(windows: DataFrame) -> DataFrame:
 
     ``n_turns`` and ``turns_sha256`` cover the new turns, each as its role and its text on a line. ``loss_chars`` and
     ``loss_sha256`` cover the texts under the loss. Spark has no running SHA-256, so unlike the formatting this needs
-    each conversation's text as one value.
+    each conversation's text as one value. The windows of a conversation that is not long already lie together when
+    they come straight from :func:`format_windows`, so they are digested apart from the others, without a shuffle.
     """
-    new_turns = F.slice(parse_turns(F.col("text")), F.col("n_repeated") + 1, "n_turns")
-    read = windows.withColumn("turns", new_turns).withColumns(
-        {
-            "spelt": F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"),
-            "loss": F.array_join(texts_under_loss(F.col("text"), F.col("loss_spans")), ""),
-        }
-    )
-
-    def digest(name: str) -> Column:
-        return F.sha2(F.array_join(F.sort_array(F.collect_list(F.struct("section", "window", name)))[name], ""), 256)
-
-    return read.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        digest("spelt").alias("turns_sha256"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        digest("loss").alias("loss_sha256"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.count("*").alias("n_windows"),
-        F.count_if("over_budget").alias("n_over_budget"),
-    )
+    return _digests(windows.where("NOT is_long")).union(_digests(windows.where("is_long")))
 
 
 def estimated_tokens(text: Column) -> Column:
@@ -131,15 +111,25 @@ def _turn_tokens(text_tokens: Column) -> Column:
     return F.greatest(text_tokens.cast("long"), F.lit(0)) + MARKER_TOKENS
 
 
-def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
-    """Add ``section``, and copy to each one, as ``carried``, the earlier turns that its windows may repeat."""
+def _sections(rows: DataFrame, budget: Budget) -> DataFrame:
+    """One row per ``section`` with its ordered ``turns``, of which the first ``n_carried`` belong to earlier ones."""
+    conv_id = F.col("conversation.conv_id").alias("conv_id")
+    turns = F.sort_array(F.collect_list("entry")).alias("turns")
     sizes = rows.groupBy("conversation").count()
     long = joins.Lookup.of(sizes.where(f"count > {SECTION_TURNS}").select("conversation"))
-    single_section = {"section": F.lit(0).cast("long"), "carried": F.lit(False)}
+    short = joins.attach(rows, long, ["conversation"], "left_anti") if long.size_bytes else rows
+    whole = short.groupBy(conv_id).agg(turns).selectExpr("*", "0L AS section", "0 AS n_carried", "false AS is_long")
     if not long.size_bytes:
-        return rows.withColumns(single_section)
+        return whole
+
+    cut = _in_sections(joins.attach(rows, long, ["conversation"], "left_semi"), budget)
+    parts = cut.groupBy(conv_id, "section").agg(turns, F.count_if("carried").cast("int").alias("n_carried"))
+    return whole.unionByName(parts.where("size(turns) > n_carried").withColumn("is_long", F.lit(True)))
+
 
-    placed = stage(_with_positions(joins.attach(rows, long, ["conversation"], "left_semi")))
+def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
+    """Add ``section``, and copy to each one, as ``carried``, the earlier turns that its windows may repeat."""
+    placed = stage(_with_positions(rows))
     is_last = f"position % {SECTION_TURNS} >= {SECTION_TURNS - budget.history_turns} AND entry.role <> 'system'"
     copies = placed.withColumn("carried", F.expr(f"explode(IF({is_last}, array(false, true), array(false)))"))
     dialogue = copies.selectExpr("* EXCEPT (position)", f"position DIV {SECTION_TURNS} + int(carried) AS section")
@@ -152,8 +142,7 @@ def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
     system = firsts.where("home < last").selectExpr(
         "conversation", "entry", "true AS carried", "explode(sequence(home + 1, last)) AS section"
     )
-    short = joins.attach(rows, long, ["conversation"], "left_anti").withColumns(single_section)
-    return short.unionByName(dialogue).unionByName(system)
+    return dialogue.unionByName(system)
 
 
 def _with_positions(rows: DataFrame) -> DataFrame:
@@ -200,8 +189,8 @@ def _choose_spans(sections: DataFrame, budget: Budget) -> DataFrame:
     )
     return (
         summed.selectExpr("*", f"{spans} AS spans")
-        .selectExpr("conv_id", "section", f"posexplode({windows}) AS (window, chosen)")
-        .select("conv_id", "section", "window", "chosen.*")
+        .selectExpr("conv_id", "is_long", "section", f"posexplode({windows}) AS (window, chosen)")
+        .select("conv_id", "is_long", "section", "window", "chosen.*")
     )
 
 
@@ -234,4 +223,28 @@ def _render(windows: DataFrame, budget: Budget) -> DataFrame:
         "n_repeated",
         F.expr(loss_spans).alias("loss_spans"),
         (F.col("n_tokens") > budget.window_tokens).alias("over_budget"),
+        "is_long",
+    )
+
+
+def _digests(windows: DataFrame) -> DataFrame:
+    new_turns = F.slice(parse_turns(F.col("text")), F.col("n_repeated") + 1, "n_turns")
+    read = windows.withColumn("turns", new_turns).withColumns(
+        {
+            "spelt": F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"),
+            "loss": F.array_join(texts_under_loss(F.col("text"), F.col("loss_spans")), ""),
+        }
+    )
+
+    def digest(name: str) -> Column:
+        return F.sha2(F.array_join(F.sort_array(F.collect_list(F.struct("section", "window", name)))[name], ""), 256)
+
+    return read.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest("spelt").alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss").alias("loss_sha256"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+        F.count("*").alias("n_windows"),
+        F.count_if("over_budget").alias("n_over_budget"),
     )
