@@ -6,6 +6,7 @@ import numpy as np
 
 _NEWTON_STEPS = 50
 _CALIBRATION_PULL = 2.0
+_ROWS_AT_ONCE = 1024
 
 
 class Classifier(NamedTuple):
@@ -21,10 +22,14 @@ class Classifier(NamedTuple):
     @classmethod
     def fit(cls, features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -> "Classifier":
         """Fit 0/1 labels of both kinds. The less a feature says about them on its own, the more it is held back."""
-        means, spreads = features.mean(axis=0), features.std(axis=0) + 1e-9
-        standard = (features - means) / spreads
-        relevance = np.abs(standard.T @ (labels - labels.mean())) / (len(labels) * labels.std())
-        *weights, bias = _newton(standard * relevance, labels, np.zeros(features.shape[1] + 1), ridge)
+        inputs = _with_ones(features)
+        scaled = inputs[:, :-1]
+        means = scaled.mean(axis=0)
+        scaled -= means
+        spreads = np.sqrt(np.einsum("ij,ij->j", scaled, scaled) / len(labels)) + 1e-9
+        relevance = np.abs((labels - labels.mean()) @ inputs)[:-1] / (spreads * len(labels) * labels.std())
+        scaled *= relevance / spreads
+        *weights, bias = _newton(inputs, labels, np.zeros(inputs.shape[1]), ridge)
         weights = np.array(weights) * relevance / spreads
         return cls(weights, bias - means @ weights)
 
@@ -32,7 +37,7 @@ class Classifier(NamedTuple):
         """Platt scaling on rows that took no part in the fit. The fewer there are, the less changes."""
         positives, negatives = labels.sum(), len(labels) - labels.sum()
         targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-        slope, shift = _newton(self.margins(features)[:, None], targets, np.array([1.0, 0.0]), _CALIBRATION_PULL)
+        slope, shift = _newton(_with_ones(self.margins(features)), targets, np.array([1.0, 0.0]), _CALIBRATION_PULL)
         return Classifier(slope * self.weights, slope * self.bias + shift)
 
 
@@ -40,9 +45,13 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
 
-def _newton(features: np.ndarray, targets: np.ndarray, prior: np.ndarray, pull: float) -> np.ndarray:
-    """The weights, and last the bias, with the least log loss under a ridge penalty that pulls them to ``prior``."""
-    inputs = np.column_stack([features, np.ones(len(features))])
+def _with_ones(features: np.ndarray) -> np.ndarray:
+    """A copy in double precision, with a last column whose weight is the bias."""
+    return np.column_stack([features, np.ones(len(features))])
+
+
+def _newton(inputs: np.ndarray, targets: np.ndarray, prior: np.ndarray, pull: float) -> np.ndarray:
+    """The weights with the least log loss under a ridge penalty that pulls them to ``prior``."""
 
     def loss(weights: np.ndarray) -> float:
         margins = inputs @ weights
@@ -52,8 +61,11 @@ def _newton(features: np.ndarray, targets: np.ndarray, prior: np.ndarray, pull:
     for _ in range(_NEWTON_STEPS):
         predicted = _sigmoid(inputs @ weights)
         gradient = inputs.T @ (predicted - targets) + pull * (weights - prior)
-        weighted = inputs * np.sqrt(predicted * (1 - predicted))[:, None]
-        step = np.linalg.solve(weighted.T @ weighted + pull * np.eye(len(prior)), gradient)
+        curvature = pull * np.eye(len(prior))
+        for rows in (slice(first, first + _ROWS_AT_ONCE) for first in range(0, len(inputs), _ROWS_AT_ONCE)):
+            weighted = inputs[rows] * np.sqrt(predicted[rows] * (1 - predicted[rows]))[:, None]
+            curvature += weighted.T @ weighted
+        step = np.linalg.solve(curvature, gradient)
         if gradient @ step < 1e-6:
             break
         before = loss(weights)

@@ -123,17 +123,21 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, features_per
         return [as_lists(space.matrix(TextBatch.of(texts)).ravel(), [len(space.buckets)] * len(texts))]
 
     described = with_computed(sample, [F.col("text")], "features array<float>", vectors)
-    table = described.drop("text").toArrow().sort_by("doc_id")
-    features = table["features"].combine_chunks().flatten().to_numpy().reshape(len(table), len(space.buckets))
-    held_out = table["held_out"].to_numpy()
-
-    classifiers = {}
-    for label, buckets in chosen.items():
-        columns, values = space.columns(buckets), table[label].fill_null(-1).to_numpy()
-        fitting, calibrating = (values >= 0) & ~held_out, (values >= 0) & held_out
-        fit = Classifier.fit(features[fitting][:, columns].astype(float), values[fitting])
-        classifiers[label] = columns, fit.calibrated(features[calibrating][:, columns], values[calibrating])
-    return QualityModel(space, classifiers)
+    table = described.drop("text").toArrow()
+    columns = {label: space.columns(buckets) for label, buckets in chosen.items()}
+    return QualityModel(space, {label: (own, _fit(table, label, own)) for label, own in columns.items()})
+
+
+def _fit(sample: pa.Table, label: str, columns: np.ndarray) -> Classifier:
+    """Fit and calibrate on some ``columns`` of the sample's ``features``. Only those are copied."""
+    blocks = (chunk.flatten().to_numpy().reshape(len(chunk), -1) for chunk in sample["features"].chunks if len(chunk))
+    features = np.concatenate([block[:, columns] for block in blocks])
+    values, held_out = sample[label].fill_null(-1).to_numpy(), sample["held_out"].to_numpy()
+    # By id, so that the model does not depend on how the rows were partitioned.
+    rows = np.argsort(sample["doc_id"].to_numpy())
+    rows = rows[values[rows] >= 0]
+    fitting, calibrating = rows[~held_out[rows]], rows[held_out[rows]]
+    return Classifier.fit(features[fitting], values[fitting]).calibrated(features[calibrating], values[calibrating])
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
