@@ -1,6 +1,8 @@
 """Count the tokens of a SentencePiece BPE model by merging with a heap and a linked list, without producing ids."""
 
 import re
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 
@@ -14,7 +16,6 @@ from pagelift.llm.documents import text_or_empty
 
 # SentencePiece's stand-in for a space.
 _SPACE = "▁"
-_WORD = re.compile(f"{_SPACE}+[^{_SPACE}]*")
 _CACHED_WORDS = 2**19
 _CACHED_WORD_CHARS = 64
 
@@ -37,9 +38,10 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The pieces that merging can produce. Lower ranks merge first."""
+    """The pieces that merging can produce. Lower ranks merge first, and none crosses the ends of a ``word``."""
 
     ranks: dict[str, float]
+    word: re.Pattern
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
@@ -47,12 +49,12 @@ class PieceModel:
         ranks = _read_ranks(path)
         if any(_SPACE in piece.lstrip(_SPACE) for piece in ranks):
             raise ValueError(f"{path} has pieces that span words.")
-        return cls(ranks)
+        letters = re.escape(_main_alphabet(ranks))
+        return cls(ranks, re.compile(f"{_SPACE}*+(?:[{letters}]+|[^{_SPACE}{letters}]+)|{_SPACE}+"))
 
-    @staticmethod
-    def words(text: str) -> list[str]:
-        """The stretches of a text that no merge can cross: each word with the spaces before it."""
-        return _WORD.findall(_SPACE + text.replace(" ", _SPACE)) if text else []
+    def words(self, text: str) -> list[str]:
+        """Each run of letters, or of other characters, with the spaces before it. So cut, words repeat most often."""
+        return self.word.findall(_SPACE + text.replace(" ", _SPACE)) if text else []
 
     def count(self, word: str) -> int:
         """The word's initial symbols minus its merges.
@@ -95,6 +97,16 @@ class _WordCounts(dict):
         return count
 
 
+def _main_alphabet(pieces: Iterable[str]) -> str:
+    """The commonest character and all that pieces connect it with. No piece mixes these with any but spaces."""
+    groups = [set(piece) - {_SPACE} for piece in pieces]
+    [(commonest, _)] = Counter(character for group in groups for character in group).most_common(1)
+    alphabet = {commonest}
+    while (grown := alphabet.union(*(group for group in groups if group & alphabet))) != alphabet:
+        alphabet = grown
+    return "".join(sorted(alphabet))
+
+
 def _read_ranks(path: str) -> dict[str, float]:
     source = sentencepiece.SentencePieceProcessor(model_file=str(path))
     ids = range(source.get_piece_size())
