@@ -23,6 +23,10 @@ _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
 # Words that mark the article itself, and those that may also mark something around it.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
+# A name made of these words alone tells a role, even if a heading says the same.
+_SITE_WORDS = _FURNITURE_WORDS | _CONTENT_WORDS | frozenset("articles links our posts stories this to us".split())
+# Elements that are named ``header`` for heading a text or a table, and not the page.
+_CAPTION_TAGS = HEADINGS | {"caption", "th", "thead", "tr"}
 # A name that starts with one of these tells an element's state or topic, and not what it is.
 _MODIFIER = re.compile("(?:category|has|is|no|tag|with|without)[-_]")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -43,23 +47,30 @@ _TITLE_REACH = 3
 class _Node:
     """What an element's names say about it, and totals over what it contains."""
 
-    def __init__(self, element: Element, parent: "_Node | None"):
+    def __init__(self, element: Element, parent: "_Node | None", heading: str):
         attribute, self.tag, self.parent = element.attributes.get, element.tag, parent
-        given = f"{attribute('class', '')} {attribute('id', '')}".split()
-        names = [name for name in given if not _MODIFIER.match(name)]
-        words = {word.lower() for word in _NAME_WORD.findall(" ".join(names))}
+        own_id = "" if heading and _is_anchor(attribute("id", ""), heading) else attribute("id", "")
+        names = [name for name in f"{attribute('class', '')} {own_id}".split() if not _MODIFIER.match(name)]
+        words = _words_of(" ".join(names))
+        if self.tag in _CAPTION_TAGS and parent.in_text:
+            words.discard("header")
         kinds = {self.tag, attribute("role", "").lower(), attribute("itemprop")}
+        label = attribute("aria-label", "").lower()
 
         self.is_article = not kinds.isdisjoint(("article", "articleBody"))
         self.is_content = "main" in kinds or not words.isdisjoint(_CONTENT_WORDS)
-        self.is_comment = not words.isdisjoint(_COMMENT_WORDS)
-        # Of an article's own header, the headings belong to it.
-        in_article = bool(parent and parent.is_article or words & _ARTICLE_WORDS)
+        self.is_comment = "comment" in kinds or label in _COMMENT_WORDS or not words.isdisjoint(_COMMENT_WORDS)
+        self.in_text = self.is_article or self.is_content or bool(parent and parent.in_text)
+        # Of the header of an article or of one of its sections, the headings belong to it.
+        in_section = parent and parent.tag == "section" and parent.in_text
+        in_article = bool(in_section or parent and parent.is_article or words & _ARTICLE_WORDS)
         self.is_title_block = in_article and (self.tag == "header" or "header" in words)
         self.is_furniture = not self.is_title_block and bool(
             self.tag in _FURNITURE_TAGS
             or kinds & _FURNITURE_ROLES
             or words & _FURNITURE_WORDS
+            or label in _FURNITURE_WORDS
+            or self.is_comment
             or (parent and parent.is_title_block and self.tag not in (*HEADINGS, "hgroup"))
         )
         self.has_title, self.has_article = self.tag == "h1" or "main" in kinds, self.is_article
@@ -84,8 +95,10 @@ class Page:
     def __init__(self, html: str):
         outline = Outline.of(html)
         self._nodes: list[_Node] = []
-        for element in outline.elements:
-            self._nodes.append(_Node(element, self._nodes[element.parent] if self._nodes else None))
+        headings = _first_headings(outline)
+        for number, element in enumerate(outline.elements):
+            parent = self._nodes[element.parent] if number else None
+            self._nodes.append(_Node(element, parent, headings.get(number, "")))
         self._blocks = [(self._nodes[block.element], block.text) for block in outline.blocks]
         for block in outline.blocks:
             node = self._nodes[block.element]
@@ -158,3 +171,22 @@ class Page:
                 parent.has_heading |= node.has_heading
                 parent.chars, parent.blocks = parent.chars + node.chars, parent.blocks + node.blocks
                 parent.links, parent.link_chars = parent.links + node.links, parent.link_chars + node.link_chars
+
+
+def _first_headings(outline: Outline) -> dict[int, str]:
+    """By element, its text if it is a heading, or else that of the first heading among its children."""
+    found: dict[int, str] = {}
+    for block in reversed(outline.blocks):
+        if (element := outline.elements[block.element]).tag in HEADINGS:
+            found[block.element] = found[element.parent] = block.text
+    return found
+
+
+def _is_anchor(name: str, heading: str) -> bool:
+    """Whether an id only spells out its heading for links to it, like ``related-work``, and names no role."""
+    words = _words_of(name)
+    return words == _words_of(heading) and words.isdisjoint(_COMMENT_WORDS) and not words <= _SITE_WORDS
+
+
+def _words_of(names: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(names)}
