@@ -1,21 +1,25 @@
 """Count the tokens of a SentencePiece BPE model by merging with a heap and a linked list, without producing ids."""
 
-import re
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property, lru_cache
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelift.llm.batches import lengths, with_computed
+from pagelift.llm.batches import as_lists, flat_bytes, lengths, with_computed
 from pagelift.llm.documents import text_or_empty
 
-# SentencePiece's stand-in for a space.
-_SPACE = "▁"
+# SentencePiece's stand-in for a space, which it cannot tell from one.
+_SPACE_MARK = "▁"
+_OTHER, _LETTER, _SPACE = range(3)
 _CACHED_WORDS = 2**19
 _CACHED_WORD_CHARS = 64
 
@@ -27,10 +31,9 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     Null and empty texts count 0, texts of any length are counted whole, and repeated rows are each counted.
     """
     model = PieceModel.load(model_path)
-    counts = _WordCounts(model)
 
     def count(texts: pa.Array) -> tuple:
-        return lengths(texts), [sum(map(counts.__getitem__, model.words(text))) for text in texts.to_pylist()]
+        return lengths(texts), _word_counts(model).of_texts(texts)
 
     counted = with_computed(docs, [text_or_empty()], "n_bytes long, n_tokens long", count)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
@@ -38,23 +41,33 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
 
 @dataclass(frozen=True)
 class PieceModel:
-    """The pieces that merging can produce. Lower ranks merge first, and none crosses the ends of a ``word``."""
+    """The pieces that merging can produce. Lower ranks merge first, and none crosses the ends of :meth:`words`."""
 
-    ranks: dict[str, float]
-    word: re.Pattern
+    digest: bytes
+    ranks: dict[str, float] = field(compare=False)
+    letters: str = field(compare=False)
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
         """Read a BPE ``.model`` file with byte fallback, without normalisation and without pieces across words."""
         ranks = _read_ranks(path)
-        if any(_SPACE in piece.lstrip(_SPACE) for piece in ranks):
+        if any(" " in piece.lstrip(" ") for piece in ranks):
             raise ValueError(f"{path} has pieces that span words.")
-        letters = re.escape(_main_alphabet(ranks))
-        return cls(ranks, re.compile(f"{_SPACE}*+(?:[{letters}]+|[^{_SPACE}{letters}]+)|{_SPACE}+"))
+        return cls(sha256(repr(ranks).encode()).digest(), ranks, _main_alphabet(ranks))
 
-    def words(self, text: str) -> list[str]:
+    def words(self, texts: pa.Array) -> pa.ListArray:
         """Each run of letters, or of other characters, with the spaces before it. So cut, words repeat most often."""
-        return self.word.findall(_SPACE + text.replace(" ", _SPACE)) if text else []
+        spaced = pc.utf8_replace_slice(pc.replace_substring(texts, _SPACE_MARK, " "), 0, 0, " ")
+        spaced = pc.if_else(lengths(texts) > 0, spaced, texts)
+        data, text_bounds = flat_bytes(spaced), np.append(0, np.cumsum(lengths(spaced)))
+        kinds = self._kinds[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")]
+        changes = np.flatnonzero((kinds[1:] != kinds[:-1]) & (kinds[:-1] != _SPACE)) + 1
+        character_starts = np.flatnonzero(data >> 6 != 2)
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[text_bounds] = is_bound[character_starts[changes]] = True
+        bounds = np.flatnonzero(is_bound)
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+        return as_lists(words, np.diff(np.searchsorted(bounds, text_bounds)))
 
     def count(self, word: str) -> int:
         """The word's initial symbols minus its merges.
@@ -78,28 +91,56 @@ class PieceModel:
                 heappush(heap, (ranks[pair], before[left], end))
             if end < size and (pair := word[left : after[end]]) in ranks:
                 heappush(heap, (ranks[pair], left, after[end]))
+        if self._characters.issuperset(word):
+            return size - merges
         # A character that the model lacks is spelt in bytes, which never merge.
         return sum(1 if character in ranks else len(character.encode()) for character in word) - merges
 
+    @cached_property
+    def _characters(self) -> frozenset[str]:
+        return frozenset(piece for piece in self.ranks if len(piece) == 1)
+
+    @cached_property
+    def _kinds(self) -> np.ndarray:
+        """By code point."""
+        kinds = np.full(0x110000, _OTHER, np.uint8)
+        kinds[list(map(ord, self.letters))], kinds[ord(" ")] = _LETTER, _SPACE
+        return kinds
+
 
 class _WordCounts(dict):
-    """A task's bounded memory of the words it has counted."""
+    """A bounded memory of counted words, in two generations. Those that are not met for a whole one are forgotten."""
 
     def __init__(self, model: PieceModel):
-        self.model = model
+        self.model, self.older = model, {}
+
+    def of_texts(self, texts: pa.Array) -> np.ndarray:
+        """The tokens in each text. Only the batch's distinct words become Python objects."""
+        words = self.model.words(texts)
+        coded = words.values.dictionary_encode()
+        counts = np.fromiter(map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+        totals = np.append(0, np.cumsum(counts[coded.indices.to_numpy()]))
+        return np.diff(totals[words.offsets.to_numpy()])
 
     def __missing__(self, word: str) -> int:
-        count = self.model.count(word)
+        count = self.older.get(word) or self.model.count(word)
         if len(self) >= _CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
         if len(word) <= _CACHED_WORD_CHARS:
             self[word] = count
         return count
 
 
+@lru_cache(maxsize=1)
+def _word_counts(model: PieceModel) -> _WordCounts:
+    """The memory that a Python worker keeps from one task to the next."""
+    return _WordCounts(model)
+
+
 def _main_alphabet(pieces: Iterable[str]) -> str:
     """The commonest character and all that pieces connect it with. No piece mixes these with any but spaces."""
-    groups = [set(piece) - {_SPACE} for piece in pieces]
+    groups = [set(piece) - {" "} for piece in pieces]
     [(commonest, _)] = Counter(character for group in groups for character in group).most_common(1)
     alphabet = {commonest}
     while (grown := alphabet.union(*(group for group in groups if group & alphabet))) != alphabet:
@@ -111,7 +152,8 @@ def _read_ranks(path: str) -> dict[str, float]:
     source = sentencepiece.SentencePieceProcessor(model_file=str(path))
     ids = range(source.get_piece_size())
     probe = " A  ﬁ\n"
-    if not any(map(source.is_byte, ids)) or source.normalize(probe) != _SPACE + probe.replace(" ", _SPACE):
+    if not any(map(source.is_byte, ids)) or source.normalize(probe) != f" {probe}".replace(" ", _SPACE_MARK):
         raise ValueError(f"{path} normalises its texts or has no byte fallback.")
     special = (source.is_byte, source.is_control, source.is_unknown, source.is_unused)
-    return {source.id_to_piece(i): -source.get_score(i) for i in ids if not any(test(i) for test in special)}
+    ordinary = (i for i in ids if not any(test(i) for test in special))
+    return {source.id_to_piece(i).replace(_SPACE_MARK, " "): -source.get_score(i) for i in ordinary}

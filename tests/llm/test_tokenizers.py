@@ -1,3 +1,4 @@
+import pickle
 import random
 
 import pyarrow as pa
@@ -7,7 +8,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pagelift.llm import byte_bpe
+from pagelift.llm import byte_bpe, token_counts
 from pagelift.llm.queries import BYTE_RANKS, PIECE_MODEL
 from pagelift.llm.tables import tokenizer_file
 from pagelift.llm.token_counts import PieceModel, count_tokens
@@ -52,10 +53,22 @@ def test_counts_equal_the_library(spark, pieces):
 
 
 @settings(max_examples=500, deadline=None)
-@given(text=ANY_TEXT)
-def test_any_text_counts_as_in_the_library(pieces, text):
+@given(texts=st.lists(ANY_TEXT))
+def test_any_texts_count_as_in_the_library(pieces, texts):
     model, library = pieces
-    assert sum(map(model.count, model.words(text))) == len(library.encode(text))
+    counts = token_counts._word_counts(model).of_texts(pa.array(["sliced off ", *texts])[1:])
+    assert counts.tolist() == [len(library.encode(text)) for text in texts]
+
+
+def test_counted_words_outlive_a_task_in_bounded_memory(pieces, monkeypatch):
+    monkeypatch.setattr(token_counts, "_CACHED_WORDS", 50)
+    token_counts._word_counts.cache_clear()
+    model, library = pieces
+    memory = token_counts._word_counts(model)
+    assert token_counts._word_counts(pickle.loads(pickle.dumps(model))) is memory
+    for text in (prose(seed, 300) for seed in range(5)):
+        assert memory.of_texts(pa.array([text])).tolist() == [len(library.encode(text))]
+        assert len(memory) + len(memory.older) <= 100
 
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, encoders):
