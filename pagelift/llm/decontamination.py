@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pagelift.llm.alignment import MATCH, Words, align
 from pagelift.llm.batches import as_lists, lengths, slices, with_computed
 from pagelift.llm.documents import KEY, key_columns, packed, text_or_empty
+from pagelift.llm.sparse_join import attach_sparse
 from pagelift.operators.joins import Lookup, attach
 from pagelift.storage import stage
 
@@ -64,7 +65,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     findings = find_leaks(docs, benchmark, rules).groupBy(*KEY).agg(
         F.count_distinct("item").alias("n_items"), best.alias("best")
     )
-    return attach(packed(docs, *_ADDED), findings.select(*KEY, "n_items", "best.*"), KEY, "left").selectExpr(
+    return attach_sparse(packed(docs, *_ADDED), findings.select(*KEY, "n_items", "best.*"), KEY, "left").selectExpr(
         "document.*", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", *_ADDED[2:]
     )
 
@@ -72,7 +73,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """The rows that :func:`flag_contaminated` finds clean, unchanged."""
     leaking = find_leaks(docs, benchmark, rules).select(*KEY).distinct()
-    return attach(packed(docs), leaking, KEY, "left_anti").select("document.*")
+    return attach_sparse(packed(docs), leaking, KEY, "left_anti").select("document.*")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -89,7 +90,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
         F.expr("int(greatest(min(origin) - item_chars div 2, 0)) AS start"),
         F.expr("int(max(origin) + item_chars + item_chars div 2) AS end"),
     )
-    passages = attach(texts, regions.select(*KEY, "item", "start", "end"), KEY).selectExpr(
+    passages = attach_sparse(texts, regions.select(*KEY, "item", "start", "end"), KEY).selectExpr(
         *KEY, "item", "start", "substring(text, start + 1, end - start) AS passage"
     )
     aligned = with_computed(

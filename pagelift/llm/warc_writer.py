@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagelift.operators.joins import attach
+from pagelift.llm.sparse_join import attach_sparse
 from pagelift.storage import writer
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -36,7 +36,7 @@ def write_warc(
     )
     copies = records.where(F.col("size") >= min_revisit_bytes).groupBy("digest", "checksum")
     originals = copies.agg(F.max("page_id").alias("original_id"), F.count("*").alias("copies")).where("copies > 1")
-    decided = attach(records, originals.drop("copies"), ["digest", "checksum"], "left")
+    decided = attach_sparse(records, originals.drop("copies"), ["digest", "checksum"], "left")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     writer(decided.select(_record(date))).option("lineSep", 2 * _CRLF).text(folder)
 

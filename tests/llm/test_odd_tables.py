@@ -12,13 +12,14 @@ from pagelift.llm.token_counts import count_tokens
 from pagelift.llm.url_filter import filter_urls
 from pagelift.llm.warc_reader import index_records, read_warc
 from pagelift.llm.warc_writer import write_warc
+from pagelift.operators import joins
 from pagelift.storage import output_folder
 from tests.llm.support import prose, rows_of
 
 CLASHING = (
     "HOST path rule verdict n_bytes N_Tokens over_limit token_ids decoded id_key text_key document row page odds bytes"
     " spans start end kept kept_text n_removed n_words base_failed fingerprint leader component_id item contaminated"
-    " similarity gram payload digest size section entry tokens window turns n_chars held_out a.b c`d"
+    " similarity gram payload digest size section entry tokens window turns n_chars held_out sieve_word a.b c`d"
 ).split()
 
 
@@ -66,6 +67,12 @@ def test_clashing_columns(one_row, name):
     assert not passes_columns or {row[own] for own in ("id_key", "document", "start", "odds", "a.b", "c`d")} == {"own"}
 
 
+@pytest.mark.parametrize("name", ["leaks", "warc"])
+def test_clashing_columns_when_findings_are_too_large_to_broadcast(one_row, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    test_clashing_columns(one_row, name)
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_an_empty_table(one_row, name):
     operator, column, *_ = OPERATORS[name]

@@ -8,6 +8,7 @@ import pytest
 
 from pagelift.llm.warc_reader import index_records, read_warc
 from pagelift.llm.warc_writer import write_warc
+from pagelift.operators import joins
 from tests.llm.support import ODD_TEXTS, in_order, prose, rows_of
 
 PAGES = "page_id bigint, url string, html string"
@@ -31,8 +32,9 @@ def read_in_sequence(path: Path) -> list[tuple[int, str]]:
     return found
 
 
-@pytest.mark.parametrize("split_bytes", [2**24, 1500])
-def test_pages_come_back_whole(spark, tmp_path, split_bytes):
+@pytest.mark.parametrize(("split_bytes", "broadcast_bytes"), [(2**24, 2**25), (1500, 2**25), (2**24, 0)])
+def test_pages_come_back_whole(spark, tmp_path, monkeypatch, split_bytes, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     quoting = record(record("inner") * 3) * 40 + "WARC/1.1\r\nContent-Length: 4\r\n\r\nlast"
     htmls = [*ODD_TEXTS, quoting, prose(1, 6000), *["é" * 500, "x" * 999, "\r\n\r\n"] * 3]
     pages = [(n, f"https://a.example/{n}", html) for n, html in enumerate(htmls)]
