@@ -38,8 +38,11 @@ class LeakRules:
 
     An n-gram of any of the ``seed_sizes`` is rare if, by the corpus's word frequencies, chance puts it at fewer than
     one in ``10 ** rarity`` positions. So that every stretch of an item has a seed, the rarest of any ``seed_spacing``
-    neighbouring n-grams of the largest size is one too. An n-gram in over ``template_items`` distinct items is the
-    benchmark's own boilerplate, and a seed only of items that have nothing more distinctive.
+    neighbouring n-grams of the largest size is one too.
+
+    N-grams in over ``template_items`` distinct items are the benchmark's own boilerplate if they cover fewer than
+    ``sure_words`` of an item's words, and then its seeds only if it has nothing more distinctive. An item that shares
+    more, in one stretch or several, like a reading passage or a problem with other numbers, is seeded like any other.
     """
 
     min_similarity: float = 0.4
@@ -148,8 +151,11 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFra
     along = item.orderBy("position")
     surprise = F.log10(F.lit(counts.observed["total"] or 1) / F.col("count"))
     sums = (F.when(F.col("size") == n, F.sum(surprise).over(along.rowsBetween(0, n - 1))) for n in rules.seed_sizes)
-    grams = words.withColumn("rarity", F.coalesce(*sums)).where("gram IS NOT NULL")
-    grams = grams.withColumn("fewest", F.min("items").over(item)).where("items = fewest")
+    covers = (F.when(F.col("size") == n, F.max("items").over(along.rowsBetween(1 - n, 0))) for n in rules.seed_sizes)
+    words = words.withColumns({"rarity": F.coalesce(*sums), "is_shared": F.coalesce(*covers) > 0})
+    grams = words.withColumn("shared_words", F.count_if("is_shared").over(item)).where("gram IS NOT NULL")
+    grams = grams.withColumn("fewest", F.min("items").over(item))
+    grams = grams.where(f"items = fewest OR shared_words >= {rules.sure_words}")
 
     ahead, behind = along.rowsBetween(0, rules.seed_spacing - 1), along.rowsBetween(1 - rules.seed_spacing, 0)
     starts_stretch = (F.count("*").over(ahead) == rules.seed_spacing) | (F.row_number().over(along) == 1)

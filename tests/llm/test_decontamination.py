@@ -70,3 +70,31 @@ def test_dropping_leaves_the_clean_rows(spark):
     docs = spark.createDataFrame([*clean, (1, prose(1, 20)), (4, f"{prose(1, 20)} {prose(2, 20)}")], DOCUMENTS)
     assert rows_of(decontamination.drop_contaminated(docs, benchmark)) == in_order(clean)
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == 5
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**25, 0])
+def test_text_that_many_items_share_leaks_them_all(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+
+    def problem(seed: int, gaps: tuple[int, ...], number: int) -> str:
+        return " ".join(str(number) if at in gaps else word for at, word in enumerate(prose(seed, 40).split()))
+
+    # Made up for the test: questions on one passage, problems that differ in numbers, and openings of 13 and 12 words.
+    families = [
+        lambda n: f"{prose(1, 80)} ask{n} about{n} this{n}",
+        lambda n: problem(2, (20,), n),
+        lambda n: problem(3, (8, 16, 24, 32), n),
+        lambda n: f"{prose(4, 13)} ask{n} about{n} this{n}",
+        lambda n: f"{prose(5, 12)} ask{n} about{n} this{n}",
+    ]
+    items = {100 * kind + n: write(100 * kind + n) for kind, write in enumerate(families) for n in range(25)}
+    texts = [f"{prose(10 + kind, 60)} {write(999)} {prose(20 + kind, 60)}" for kind, write in enumerate(families)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
+    flagged = decontamination.flag_contaminated(docs, spark.createDataFrame(list(items.items()), BENCHMARK))
+    assert rows_of(flagged, "doc_id", "n_items", "item_id", "similarity") == [
+        (0, 25, 0, 80 / 83),
+        (1, 25, 100, 77 / 80),
+        (2, 25, 200, 68 / 80),
+        (3, 25, 300, 13 / 16),
+        (4, 0, None, None),
+    ]
