@@ -38,7 +38,8 @@ class LeakRules:
 
     An n-gram of any of the ``seed_sizes`` is rare if, by the corpus's word frequencies, chance puts it at fewer than
     one in ``10 ** rarity`` positions. So that every stretch of an item has a seed, the rarest of any ``seed_spacing``
-    neighbouring n-grams of the largest size is one too.
+    neighbouring n-grams of each size is one too. A copy with a word replaced after every n keeps only one in n + 1 of
+    the n-grams, so the rarest of each such series is a seed as well.
 
     N-grams in over ``template_items`` distinct items are the benchmark's own boilerplate if they cover fewer than
     ``sure_words`` of an item's words, and then its seeds only if it has nothing more distinctive. An item that shares
@@ -159,10 +160,12 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFra
 
     ahead, behind = along.rowsBetween(0, rules.seed_spacing - 1), along.rowsBetween(1 - rules.seed_spacing, 0)
     starts_stretch = (F.count("*").over(ahead) == rules.seed_spacing) | (F.row_number().over(along) == 1)
+    series = Window.partitionBy("item", "size", F.expr("position % (size + 1)"))
     return (
         grams.withColumn("rarest_ahead", F.when(starts_stretch, F.max("rarity").over(ahead)))
         .withColumn("leads_stretch", F.col("rarity") >= F.min("rarest_ahead").over(behind))
-        .where(f"rarity >= {rules.rarity} OR leads_stretch AND size = {max(rules.seed_sizes)}")
+        .withColumn("leads_series", F.col("rarity") >= F.max("rarity").over(series))
+        .where(f"rarity >= {rules.rarity} OR leads_stretch OR leads_series")
         .select("gram", "item", "item_start", "item_chars")
     )
 

@@ -98,3 +98,13 @@ def test_text_that_many_items_share_leaks_them_all(spark, monkeypatch, broadcast
         (3, 25, 300, 13 / 16),
         (4, 0, None, None),
     ]
+
+
+def test_edited_copies_that_keep_only_ordinary_pairs_are_caught(spark):
+    # Made up for the test: no pair of these words is rare, and the commonest pairs are those that one copy keeps.
+    words = [f"word{number}" for number in range(24)]
+    copies = [" ".join("other" if at % 3 == gap else word for at, word in enumerate(words)) for gap in range(3)]
+    clean = [f"{word} " * (50 if at % 3 == 2 else 200) for at, word in enumerate(words)]
+    docs = spark.createDataFrame(list(enumerate(copies + clean)), DOCUMENTS)
+    kept = decontamination.drop_contaminated(docs, spark.createDataFrame([(1, " ".join(words))], BENCHMARK))
+    assert rows_of(kept, "text") == in_order(zip(clean))
