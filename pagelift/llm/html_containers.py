@@ -58,6 +58,7 @@ class _Node:
         label = attribute("aria-label", "").lower()
 
         self.is_article = not kinds.isdisjoint(("article", "articleBody"))
+        self.is_post = self.is_article or not words.isdisjoint(_ARTICLE_WORDS)
         self.is_content = "main" in kinds or not words.isdisjoint(_CONTENT_WORDS)
         self.is_comment = "comment" in kinds or label in _COMMENT_WORDS or not words.isdisjoint(_COMMENT_WORDS)
         self.in_text = self.is_article or self.is_content or bool(parent and parent.in_text)
@@ -125,13 +126,23 @@ class Page:
         return max(reversed(self.scores), key=lambda path: self.scores[path] * odds.get(path, 1), default=None)
 
     def text(self, path: int | None) -> str:
-        """The blocks in the containers at ``path`` without furniture, after the title if that stands just before."""
+        """The blocks in the containers at ``path`` without furniture, after the title if that stands just before.
+
+        An article that is split into like containers is given whole, with the headings and paragraphs between them.
+        """
+        parts = filter(None, (_as_part(node) for node in self._nodes if node.path == path))
+        splits = {(part.parent, part.kind) for part in parts}
         inside: set[_Node] = set()
+        loose = {parent for parent, _ in splits}
         for node in self._nodes:
-            if node.path == path or node.parent in inside:
+            if node.path == path or node.parent in inside or (node.parent, node.kind) in splits and not node.is_titled:
                 inside.add(node)
+            elif node.parent in loose and node.tag not in CONTAINERS:
+                loose.add(node)
         blocks = [(node, text) for node, text in self._blocks if not node.dropped]
         chosen = [number for number, (node, _) in enumerate(blocks) if node in inside]
+        if chosen:
+            chosen = sorted({*chosen, *(at for at in range(chosen[0], chosen[-1]) if blocks[at][0] in loose)})
         if chosen and all(blocks[number][0].tag != "h1" for number in chosen):
             nearby = range(max(chosen[0] - _TITLE_REACH, 0), chosen[0])
             chosen[:0] = [number for number in nearby if blocks[number][0].tag == "h1"][-1:]
@@ -173,6 +184,23 @@ class Page:
                 parent.links, parent.link_chars = parent.links + node.links, parent.link_chars + node.link_chars
 
 
+def _as_part(node: _Node) -> _Node | None:
+    """The container, or a wrapper with nothing else in it, that stands directly in a titled or content-named parent.
+
+    An article is complete, and so is a container with the title in it, unless the parent is named as the article.
+    """
+    is_titled = False
+    while (parent := node.parent) and not node.is_article:
+        is_titled |= node.is_titled
+        holds_text = parent.is_post or not is_titled and (parent.is_titled or parent.is_content)
+        if holds_text and parent.children.get(node.kind, 0) > 1:
+            return node
+        if parent.blocks > node.blocks:
+            break
+        node = parent
+    return None
+
+
 def _first_headings(outline: Outline) -> dict[int, str]:
     """By element, its text if it is a heading, or else that of the first heading among its children."""
     found: dict[int, str] = {}
