@@ -4,11 +4,18 @@ A turn is written as ``<|role|>``, a line break, its text, ``</s>`` and a line b
 is doubled, and one is put after the first character of each control string, so no text can imitate a turn's border.
 """
 
+import hashlib
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from pagelift.llm.batches import SLICE_SIZE, lengths, slices
 from pagelift.llm.documents import text_or_empty
 from pagelift.operators import joins
 from pagelift.operators.ordering import OrderedGroups
@@ -22,6 +29,8 @@ MARKER_TOKENS = 4
 # A conversation is worked on in sections of so many turns, so that a huge one is spread over many tasks.
 SECTION_TURNS = 256
 _BLOCK_TURNS = 16 * SECTION_TURNS
+#: The sections of a conversation are gathered into one value only while their windows measure no more than this.
+GATHERED_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -70,11 +79,19 @@ def digest_conversations(windows: DataFrame) -> DataFrame:
     """What each conversation's windows say when they are read back, to be compared with the source.
 
     ``n_turns`` and ``turns_sha256`` cover the new turns, each as its role and its text on a line. ``loss_chars`` and
-    ``loss_sha256`` cover the texts under the loss. Spark has no running SHA-256, so unlike the formatting this needs
-    each conversation's text as one value. The windows of a conversation that is not long already lie together when
-    they come straight from :func:`format_windows`, so they are digested apart from the others, without a shuffle.
+    ``loss_sha256`` cover the texts under the loss. The windows of a conversation that is not long already lie together
+    when they come straight from :func:`format_windows`, so they are digested apart from the others, without a shuffle.
+    Spark has no running SHA-256, so long ones of over :data:`GATHERED_BYTES`, and no others, stream through Python.
     """
-    return _digests(windows.where("NOT is_long")).union(_digests(windows.where("is_long")))
+    short = _digests(_read_back(windows.where("NOT is_long")))
+    long = _read_back(windows.where("is_long")).withColumn("conversation", F.struct("conv_id"))
+    sizes = long.groupBy("conversation").agg(F.sum(F.octet_length("text")).alias("bytes"))
+    huge = joins.Lookup.of(sizes.where(f"bytes > {GATHERED_BYTES}").select("conversation"))
+    if not huge.size_bytes:
+        return short.union(_digests(long))
+
+    gathered, streamed = (joins.attach(long, huge, ["conversation"], how) for how in ("left_anti", "left_semi"))
+    return short.union(_digests(gathered)).union(_running_digests(streamed, short.schema))
 
 
 def estimated_tokens(text: Column) -> Column:
@@ -227,15 +244,17 @@ def _render(windows: DataFrame, budget: Budget) -> DataFrame:
     )
 
 
-def _digests(windows: DataFrame) -> DataFrame:
+def _read_back(windows: DataFrame) -> DataFrame:
     new_turns = F.slice(parse_turns(F.col("text")), F.col("n_repeated") + 1, "n_turns")
-    read = windows.withColumn("turns", new_turns).withColumns(
+    return windows.withColumn("turns", new_turns).withColumns(
         {
             "spelt": F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"),
             "loss": F.array_join(texts_under_loss(F.col("text"), F.col("loss_spans")), ""),
         }
     )
 
+
+def _digests(read: DataFrame) -> DataFrame:
     def digest(name: str) -> Column:
         return F.sha2(F.array_join(F.sort_array(F.collect_list(F.struct("section", "window", name)))[name], ""), 256)
 
@@ -248,3 +267,32 @@ def _digests(windows: DataFrame) -> DataFrame:
         F.count("*").alias("n_windows"),
         F.count_if("over_budget").alias("n_over_budget"),
     )
+
+
+def _running_digests(read: DataFrame, schema: StructType) -> DataFrame:
+    """The same rows as :func:`_digests`, holding only a batch of windows at a time. Spark sorts them, and may spill."""
+    counts = {
+        "n_turns": F.size("turns"),
+        "loss_chars": F.length("loss"),
+        "formatted_chars": F.length("text"),
+        "n_windows": F.lit(1),
+        "n_over_budget": F.col("over_budget").cast("int"),
+    }
+    names, arrow_schema = list(counts), to_arrow_schema(schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[part] for batch in batches for part in slices(lengths(batch["spelt"]), SLICE_SIZE))
+        rows = (row for part in parts for row in part.to_pylist())
+        for _, windows in groupby(rows, lambda row: repr(row["conv_id"])):
+            spelt, loss, totals = hashlib.sha256(), hashlib.sha256(), dict.fromkeys(names, 0)
+            for window in windows:
+                spelt.update(window["spelt"])
+                loss.update(window["loss"])
+                totals = {name: total + window[name] for name, total in totals.items()}
+            row = {"conv_id": window["conv_id"], "turns_sha256": spelt.hexdigest(), "loss_sha256": loss.hexdigest()}
+            yield pa.RecordBatch.from_pylist([row | totals], arrow_schema)
+
+    texts = {name: F.col(name).cast("binary") for name in ("spelt", "loss")}
+    order = ["conv_id", "section", "window"]
+    measured = read.withColumns(counts | texts).select(*order, *counts, *texts)
+    return measured.repartition("conv_id").sortWithinPartitions(*order).mapInArrow(digest, schema)
