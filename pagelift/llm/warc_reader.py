@@ -27,9 +27,9 @@ SPLIT_BYTES = 16 * 2**20
 
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 _MAGIC_BYTES = 10
-# Up to 1,000 fields. Any other line ends the match, so a text full of magics is not scanned again for each of them.
-_HEAD = re.compile(_MAGIC.pattern + rb"((?:[^\s:]++:.*+\n(?:[ \t].*+\n)*+){0,1000}+)(\r\n)?")
-_FIELD = re.compile(r"([^\s:]+):(.*(?:\n[ \t].*)*)")
+# A line that is no field ends the match, so a text full of magics is not scanned again for each of them.
+_HEAD = re.compile(_MAGIC.pattern + rb"((?:[^\s:]++:.*+\n(?:[ \t].*+\n)*+)*+)(\r\n)?")
+_FIELD = re.compile(r"([^\s:]+):(.*(?:\n[ \t].*)*)", re.ASCII)
 _BLANK_LINE = b"\r\n\r\n"
 _RECORDS = pa.schema(
     {
@@ -117,14 +117,19 @@ class _Candidate(NamedTuple):
     successor: int
 
 
-def _parse(read: Callable[[int, int], bytes], offset: int) -> _Candidate | None:
-    """What starts at ``offset``, if it has a head, a length, and the closing line breaks where that says."""
+def _read_head(read: Callable[[int, int], bytes], offset: int) -> re.Match[bytes] | None:
+    """The magic at ``offset``, all the fields after it, and the blank line if one closes them."""
     wanted = 2**10
     while (head := _HEAD.match(data := read(offset, wanted))) and not head[2]:
         if len(data) < wanted or b"\n" in data[head.end() :]:
-            return None
+            break
         wanted *= 8
-    lines = _FIELD.findall(head[1].decode(errors="replace")) if head else ()
+    return head
+
+
+def _parse(read: Callable[[int, int], bytes], offset: int, head: re.Match[bytes] | None) -> _Candidate | None:
+    """What starts at ``offset``, if it has a whole ``head``, a length, and the closing line breaks where that says."""
+    lines = _FIELD.findall(head[1].decode(errors="replace")) if head and head[2] else ()
     fields = {name.lower(): value.strip(" \t\r") for name, value in lines}
     if not re.fullmatch("[0-9]{1,18}", fields.get("content-length", "")):
         return None
@@ -146,8 +151,7 @@ class _Split:
     def pointers(self) -> pa.RecordBatch:
         """Each candidate with the first offset beyond the split that it leads to, unless its chain breaks before."""
         magics = (self.offset + magic.start() for magic in self.magic.finditer(self.data))
-        pairs = [(offset, found.successor) for offset in magics if (found := self._candidate(offset))]
-        offsets, successors = np.array(pairs, np.int64).reshape(-1, 2).T
+        offsets, successors = np.array(list(self._successors(magics)), np.int64).reshape(-1, 2).T
         while (inside := np.isin(successors, offsets)).any():
             successors[inside] = successors[np.searchsorted(offsets, successors[inside])]
         leaving = successors >= self.end
@@ -164,8 +168,23 @@ class _Split:
             rows.append({"path": self.path, "offset": offset, "record_type": "damaged"})
         return pa.RecordBatch.from_pylist(rows, _RECORDS)
 
+    def _successors(self, magics: Iterator[int]) -> Iterator[tuple[int, int]]:
+        """The offset and successor of each candidate, scanning no head twice however many magics its fields hold.
+
+        A magic at the end of a field has the rest of that head as its own. So it has the same successor, provided that
+        the rest begins with a field and includes the last ``Content-Length``, which is the one that counts.
+        """
+        head_end = 0
+        for offset in magics:
+            if offset >= head_end:
+                head = _read_head(self._read, offset)
+                found, head_end = _parse(self._read, offset, head), offset + head.end()
+                length_at = offset + head[0].lower().rfind(b"\ncontent-length:")
+            if found and offset < length_at and self._read(offset + _MAGIC_BYTES, 1) not in b" \t":
+                yield offset, found.successor
+
     def _candidate(self, offset: int) -> _Candidate | None:
-        return _parse(self._read, offset)
+        return _parse(self._read, offset, _read_head(self._read, offset))
 
     def _contents(self, record: _Candidate) -> dict:
         field, block = record.fields.get, record.read_block()
@@ -191,6 +210,9 @@ class _GzipSplit(_Split):
 
     magic = re.compile(rb"\x1f\x8b\x08")
 
+    def _successors(self, magics: Iterator[int]) -> Iterator[tuple[int, int]]:
+        return ((offset, found.successor) for offset in magics if (found := self._candidate(offset)))
+
     def _candidate(self, offset: int) -> _Candidate | None:
         member, parts, end = zlib.decompressobj(zlib.MAX_WBITS | 16), [], offset
         try:
@@ -200,6 +222,6 @@ class _GzipSplit(_Split):
         except zlib.error:
             return None
         plain = b"".join(parts)
-        found = _parse(lambda start, count: plain[start : start + count], 0)
+        found = _parse(lambda start, count: plain[start : start + count], 0, _HEAD.match(plain))
         is_one_record = member.eof and found and found.successor == len(plain)
         return found._replace(successor=end - len(member.unused_data)) if is_one_record else None

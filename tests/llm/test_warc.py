@@ -2,16 +2,21 @@
 
 import gzip
 import hashlib
+import time
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from pagelift.llm.warc_reader import index_records, read_warc
+from pagelift.llm.warc_reader import _Split, index_records, read_warc
 from pagelift.llm.warc_writer import write_warc
 from pagelift.operators import joins
 from tests.llm.support import ODD_TEXTS, in_order, prose, rows_of
 
 PAGES = "page_id bigint, url string, html string"
+HEAD_LINES = ["WARC/1.1", "A: WARC/1.1", " WARC/1.1", " folded", "Content-Length: 0", "content-length: 2", "", "\r\n"]
 
 
 def record(block: str, fields: str = "WARC-Type: resource") -> str:
@@ -81,3 +86,34 @@ def test_gzip_members_stored_inside_a_payload_are_no_records(spark, tmp_path):
     records = [b"WARC/1.1\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block) for block in blocks]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(plain, compresslevel=0) for plain in records))
     assert rows_of(read_warc(spark, str(tmp_path), 500), "payload") == in_order(zip(blocks))
+
+
+@pytest.mark.parametrize("split_bytes", [2**24, 20_000])
+def test_a_head_may_have_any_number_of_fields(spark, tmp_path, split_bytes):
+    fields = "WARC-Type: resource" + "".join(f"\r\nNote-{number}: WARC/1.1" for number in range(3000))
+    records = [text.encode() for text in (record("first"), record("wide", fields), record("last"))]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    expected = [("resource", payload) for payload in (b"first", b"wide", b"last")] * 2
+    assert rows_of(read_warc(spark, str(tmp_path), split_bytes), "record_type", "payload") == in_order(expected)
+
+
+def split_of(text: str) -> _Split:
+    data = text.encode()
+    return _Split(pa.BufferReader(data), "a.warc", len(data), 0, len(data))
+
+
+@pytest.mark.parametrize(("ending", "candidates"), [("Content-Length: 0\r\n\r\n", 50_001), ("no field", 1)])
+def test_fields_full_of_magics_take_linear_time(ending, candidates):
+    started = time.process_time()
+    assert len(split_of(record("Note: WARC/1.1\r\n" * 50_000 + ending)).pointers()) == candidates
+    assert time.process_time() - started < 10
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(HEAD_LINES), min_size=5))
+def test_overlapping_heads_give_what_each_gives_alone(lines):
+    split = split_of("\r\n".join(lines) + "\r\n" * 4)
+    magics = [magic.start() for magic in split.magic.finditer(split.data)]
+    alone = [(offset, found.successor) for offset in magics if (found := split._candidate(offset))]
+    assert list(split._successors(iter(magics))) == alone
