@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, IntegralType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
 from pagelift.storage import Saver, checkpoint, observed, stage
 
@@ -99,7 +99,7 @@ def _row_bytes(rows: DataFrame) -> Column:
     """A generous estimate of what one row takes in a join's hash table."""
     terms = [f"{32 + 16 * len(rows.columns)}L"]
     for field in rows.schema:
-        if isinstance(field.dataType, StringType):
+        if isinstance(field.dataType, (StringType, BinaryType)):
             terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif not isinstance(field.dataType, AtomicType):
             terms.append(f"4L * coalesce(octet_length(string(`{field.name}`)), 0)")

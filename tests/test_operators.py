@@ -142,3 +142,7 @@ def test_components_are_the_same_within_a_task_and_across_the_cluster(spark, mon
     for scope, path in paths:
         [component] = {named.get((scope, node), node) for node in path}
         assert component in path
+
+
+def test_binary_columns_count_towards_the_size_of_a_lookup(spark):
+    assert joins.Lookup.of(spark.range(3).selectExpr("binary(repeat('x', 10000)) AS data")).size_bytes > 30_000
