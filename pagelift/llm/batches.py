@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 # Working arrays are many times the size of the text they describe, so Spark's batches are cut down to this.
@@ -43,6 +43,11 @@ def with_computed(
     return rows.select(*columns_except(rows, added.names), computed)
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a schema in DDL. Reading DDL takes the JVM, so a task cannot call this."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def columns_except(rows: DataFrame, names: Sequence[str]) -> list[Column]:
     """The columns of ``rows`` that none of ``names`` would clash with."""
     taken = {name.lower() for name in names}
@@ -74,6 +79,12 @@ def flat_bytes(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(data or b"", np.uint8)[bounds[wide.offset] : bounds[wide.offset + len(wide)]]
 
 
+def as_texts(data: bytes | np.ndarray, sizes: Sequence[int]) -> pa.Array:
+    """Cut UTF-8 bytes into consecutive texts of the given sizes, without a copy."""
+    bounds = np.append(0, np.cumsum(sizes, dtype=np.int64))
+    return pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(bounds), pa.py_buffer(data))
+
+
 def as_lists(values: pa.Array | np.ndarray, sizes: Sequence[int]) -> pa.ListArray:
     """Group ``values`` into consecutive lists of the given sizes."""
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), values)

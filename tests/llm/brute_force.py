@@ -1,9 +1,11 @@
 """What the corpus operators compute, in the plainest Python."""
 
+import math
 import re
 from collections import Counter
 from itertools import combinations, groupby
 
+import numpy as np
 import xxhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -81,3 +83,53 @@ def alignment_score(item: list[str], passage: list[str]) -> int:
             row.append(max(0, above[column] + (2 if word == other else -1), above[column + 1] - 1, row[-1] - 1))
         best, above = max(best, *row), row
     return best
+
+
+def source_divergence(rows: list[tuple], min_documents: int = 3, top_terms: int = 200) -> list[tuple]:
+    """The ranked pairs and terms for rows of language, source and text."""
+    documents = [
+        (lang or "", source or "", re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", ascii_lower(text or "")))
+        for lang, source, text in rows
+    ]
+
+    def shares(counts: Counter, kept: list[str]) -> dict[str, int]:
+        mass = sum(counts[term] + 1 for term in kept)
+        return {term: 1 + 10**9 * (counts[term] + 1) // mass for term in kept}
+
+    def ranked(values: dict[str, int]) -> list[tuple]:
+        ordered = sorted(values, key=lambda item: (-values[item], item.encode()))
+        return [(item, values[item], rank) for rank, item in enumerate(ordered, start=1)]
+
+    found = []
+    for lang in {document[0] for document in documents}:
+        own = [(source, terms) for other, source, terms in documents if other == lang]
+        holders = Counter(term for _, terms in own for term in set(terms))
+        kept = [term for term in holders if holders[term] >= min_documents]
+        counts = {source: Counter() for source, _ in own}
+        for source, terms in own:
+            counts[source].update(terms)
+        by_source = {source: shares(counts[source], kept) for source in counts}
+        usual = shares(sum(counts.values(), Counter()), kept)
+        for source, p in by_source.items():
+            pairs = {item: sum((p[t] - q[t]) ** 2 // q[t] for t in kept) for item, q in by_source.items() if q is not p}
+            terms = {t: (p[t] - usual[t]) ** 2 // usual[t] for t in kept if counts[source][t] and p[t] > usual[t]}
+            found += [(lang, source, "pair", *row) for row in ranked(pairs)]
+            found += [(lang, source, "term", *row) for row in ranked(terms)[:top_terms]]
+    return found
+
+
+def product_codes(vectors: list[list[float]], parts: int = 4, entries: int = 256, iterations: int = 4, kind=object):
+    """The codes and errors of vectors of one length, which come in the order of their ids, and the codebooks."""
+    scaled = np.array([[math.floor(1024 * component) for component in vector] for vector in vectors], kind)
+    codes, errors, codebooks = [], 0, []
+    for points in np.split(scaled, parts, axis=1):
+        codebook = points[:entries].copy()
+        for _ in range(iterations):
+            chosen = ((points[:, None] - codebook) ** 2).sum(axis=2).argmin(axis=1)
+            for entry in set(chosen):
+                codebook[entry] = points[chosen == entry].sum(axis=0) // int((chosen == entry).sum())
+        distances = ((points[:, None] - codebook) ** 2).sum(axis=2)
+        codes.append(distances.argmin(axis=1).tolist())
+        errors += distances.min(axis=1)
+        codebooks.append(codebook.tolist())
+    return list(map(bytes, zip(*codes))), errors.tolist(), codebooks
