@@ -1,12 +1,15 @@
 """Each operator applied to its whole table, with large outputs reduced to digests that can be compared between runs."""
 
 from collections.abc import Callable
+from hashlib import sha256
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pagelift.llm import byte_bpe, quality
+from pagelift.llm import byte_bpe, chunked_bpe, quality, vector_codes
 from pagelift.llm.decontamination import flag_contaminated
+from pagelift.llm.divergence import audit_sources
 from pagelift.llm.html_extraction import extract_main_text
 from pagelift.llm.simhash import near_duplicate_groups
 from pagelift.llm.suffix_dedup import remove_repeats
@@ -15,7 +18,8 @@ from pagelift.llm.token_counts import count_tokens
 from pagelift.llm.url_filter import UrlRule, filter_urls
 from pagelift.llm.warc_reader import index_records, read_warc
 from pagelift.llm.warc_writer import write_warc
-from pagelift.storage import output_folder
+from pagelift.operators.joins import attach
+from pagelift.storage import output_folder, stage
 
 URL_RULES = (
     UrlRule("allow", "org", "/"),
@@ -26,6 +30,7 @@ URL_RULES = (
 )
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +67,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of their ids and of the bytes they decode to."""
-    return byte_bpe.round_trip(_texts(spark, data_dir), tokenizer_file(BYTE_RANKS, tokenizer_dir)).selectExpr(
-        "doc_id",
-        "length(packed_ids) DIV 4 AS n_tokens",
-        "sha2(packed_ids, 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-    )
+    return _digested(byte_bpe.round_trip(_texts(spark, data_dir), tokenizer_file(BYTE_RANKS, tokenizer_dir)))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +89,32 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages).drop("html")
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the 200 terms that it overuses most."""
+    return audit_sources(spread(read_table(spark, data_dir, "documents"), "doc_id"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of four bytes and its error, with the error of its label and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = vector_codes.train(vectors)
+    # Inside a struct, a null label joins like any other.
+    coded = stage(vector_codes.encode(vectors, codebooks).drop("embedding").withColumn("label", F.struct("label")))
+    by_label = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return attach(coded, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(codebooks.spelt().encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def word_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens with word ends, with digests of their ids and of the text they decode to."""
+    return _digested(chunked_bpe.round_trip(_texts(spark, data_dir), tokenizer_file(WORD_TOKENIZER, tokenizer_dir)))
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     """The model that the folder's labelled documents give."""
     return quality.train(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
@@ -101,3 +127,12 @@ def duckdb_sql(query: Callable) -> str:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
+
+
+def _digested(round_trips: DataFrame) -> DataFrame:
+    return round_trips.selectExpr(
+        "doc_id",
+        "length(packed_ids) DIV 4 AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )

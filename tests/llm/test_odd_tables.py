@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pagelift.llm import byte_bpe, decontamination, quality, simhash, suffix_dedup
+from pagelift.llm import byte_bpe, chunked_bpe, decontamination, quality, simhash, suffix_dedup, vector_codes
 from pagelift.llm.chat_format import format_windows
+from pagelift.llm.divergence import audit_sources
 from pagelift.llm.html_extraction import extract_main_text
-from pagelift.llm.queries import BYTE_RANKS, PIECE_MODEL, URL_RULES
+from pagelift.llm.queries import BYTE_RANKS, PIECE_MODEL, URL_RULES, WORD_TOKENIZER
 from pagelift.llm.tables import tokenizer_file
 from pagelift.llm.token_counts import count_tokens
 from pagelift.llm.url_filter import filter_urls
@@ -20,6 +21,7 @@ CLASHING = (
     "HOST path rule verdict n_bytes N_Tokens over_limit token_ids decoded id_key text_key document row page odds bytes"
     " spans start end kept kept_text n_removed n_words base_failed fingerprint leader component_id item contaminated"
     " similarity gram payload digest size section entry tokens window turns n_chars held_out sieve_word a.b c`d"
+    " term shard part value rank Code error chunks reused ids"
 ).split()
 
 
@@ -33,6 +35,15 @@ def recoded(rows):
     return byte_bpe.decode(byte_bpe.encode(rows, tokenizer_file(BYTE_RANKS)), tokenizer_file(BYTE_RANKS))
 
 
+def recoded_in_chunks(rows):
+    path = tokenizer_file(WORD_TOKENIZER)
+    return chunked_bpe.decode(chunked_bpe.encode(rows.withColumn("text", F.lit("Go on. " * 99)), path, 4), path)
+
+
+def audited(rows):
+    return audit_sources(rows.union(rows.withColumn("source", F.lit("other")))).where("source = 'other'")
+
+
 TEXT = prose(1, 80)
 # Each operator with one of its results, that result's value, and whether other columns pass through.
 OPERATORS = {
@@ -46,14 +57,18 @@ OPERATORS = {
     "simhash": (simhash.near_duplicate_groups, "component_id", 7, False),
     "warc": (archived, "payload_bytes", 8, False),
     "html": (extract_main_text, "n_chars", 5, True),
+    "divergence": (audited, "item", "web", False),
+    "vectors": (lambda rows: vector_codes.encode(rows, vector_codes.train(rows)), "code", bytes(4), True),
+    "chunks": (recoded_in_chunks, "decoded", " ".join(["go</w> on</w> .</w>"] * 99), True),
 }
 
 
 @pytest.fixture(scope="module")
 def one_row(spark):
     # Made up for the test, with the columns of every input table.
-    numbers = dict.fromkeys(["doc_id", "item_id", "page_id", "conv_id", "turn"], 7) | {"quality": 1, "toxic": 0}
+    numbers = dict.fromkeys(["doc_id", "item_id", "page_id", "conv_id", "turn", "vec_id"], 7)
     row = {**numbers, "text": TEXT, "role": "user", "url": "http://a.org/", "html": "<p>Hello"}
+    row |= {"quality": 1, "toxic": 0, "lang": "en", "source": "web", "embedding": [0.5] * 8}
     return spark.createDataFrame([row]).coalesce(1).withColumns(dict.fromkeys(CLASHING, F.lit("own")))
 
 

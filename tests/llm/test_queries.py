@@ -3,11 +3,13 @@
 import html
 import re
 import struct
+from collections import Counter
 from hashlib import sha256
 
 import duckdb
 import pytest
 import sentencepiece
+from tokenizers import Tokenizer
 
 from pagelift.llm import queries
 from pagelift.llm.byte_bpe import read_tokens
@@ -35,7 +37,7 @@ def texts(select):
     return dict(select("SELECT doc_id, coalesce(text, '') FROM documents"))
 
 
-@pytest.mark.parametrize("query", [queries.url_verdicts, queries.warc_round_trip])
+@pytest.mark.parametrize("query", [queries.url_verdicts, queries.warc_round_trip, queries.source_divergence])
 def test_against_sql(spark, data_dir, select, query):
     assert rows_of(query(spark, data_dir)) == in_order(select(queries.duckdb_sql(query)))
 
@@ -55,6 +57,34 @@ def test_bpe_round_trip(spark, data_dir, texts):
     assert rows_of(queries.bpe_round_trip(spark, data_dir)) == in_order(expected)
 
 
+def test_word_bpe_round_trip(spark, data_dir, texts):
+    library, expected = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER)), []
+    for doc_id, found in zip(texts, library.encode_batch(list(texts.values()), add_special_tokens=False)):
+        packed, decoded = struct.pack(f"<{len(found)}I", *found.ids), library.decode(found.ids, False).encode()
+        expected.append((doc_id, len(found), sha256(packed).hexdigest(), sha256(decoded).hexdigest()))
+    assert rows_of(queries.word_bpe_round_trip(spark, data_dir)) == in_order(expected)
+
+
+def test_compressed_vectors(spark, data_dir, select):
+    ids, vectors, labels = zip(*select("SELECT vec_id, embedding, label FROM embeddings ORDER BY vec_id"))
+    codes, errors, codebooks = brute_force.product_codes(vectors, kind=int)
+    by_label = Counter()
+    for label, error in zip(labels, errors):
+        by_label[label] += error
+    spelt = ",".join(str(component) for codebook in codebooks for entry in codebook for component in entry)
+    assert rows_of(queries.compressed_vectors(spark, data_dir)) == in_order(
+        (vec_id, code.hex(), error, by_label[label], sha256(spelt.encode()).hexdigest())
+        for vec_id, code, error, label in zip(ids, codes, errors, labels)
+    )
+
+
+def test_null_labels_share_their_error(spark, tmp_path):
+    columns = ("id AS vec_id", "array_repeat(float(sin(id)), 4) AS embedding", "nullif(int(id % 3), 0) AS label")
+    spark.range(600).selectExpr(*columns).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.compressed_vectors(spark, str(tmp_path)).where("vec_id % 3 = 0").collect()
+    assert len(found) == 200 and {row.label_error for row in found} == {sum(row.error for row in found)} != {0}
+
+
 def test_repeated_passages(spark, data_dir, texts):
     results = zip(texts.items(), brute_force.without_repeats(list(texts.values()), 200))
     assert rows_of(queries.repeated_passages(spark, data_dir)) == in_order(
