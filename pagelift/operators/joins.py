@@ -48,20 +48,26 @@ class Lookup:
 def attach(rows: DataFrame, facts: DataFrame | Lookup, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, which has one row per key or very few, onto ``rows``: inner, left, left_semi or left_anti.
 
-    Facts that measure small are broadcast. Otherwise both sides are shuffled, with each hot key of ``rows``
-    salted in proportion to its size and only those keys' facts copied. Finding those keys takes a pass over ``rows``,
-    so they are saved first if computing them needs a shuffle or Python.
+    Facts that measure small are broadcast, and others go through :func:`attach_by_shuffle`.
     """
     lookup = facts if isinstance(facts, Lookup) else Lookup.of(facts)
-    keys = list(keys)
     if lookup.size_bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup.rows), keys, how)
+        return rows.join(F.broadcast(lookup.rows), list(keys), how)
+    return attach_by_shuffle(rows, lookup.rows, keys, how)
+
+
+def attach_by_shuffle(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """:func:`attach` for facts that are known to be large, and so need not be saved and measured first.
 
+    Each hot key of ``rows`` is salted in proportion to its size, and only those keys' facts are copied. Finding those
+    keys takes a pass over ``rows``, so they are saved first if computing them needs a shuffle or Python.
+    """
+    keys = list(keys)
     if _is_costly(rows):
         rows = stage(rows)
     hot = hot_groups(rows, keys, HOT_GROUP_ROWS)
     if hot is None:
-        return rows.join(lookup.rows, keys, how)
+        return rows.join(facts, keys, how)
 
     most_salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.expr(f"least(ceil(coalesce(group_rows, 1) / {HOT_GROUP_ROWS}), {most_salts})")
@@ -70,7 +76,7 @@ def attach(rows: DataFrame, facts: DataFrame | Lookup, keys: Sequence[str], how:
     numbers = (field.name for field in rows.schema if isinstance(field.dataType, IntegralType))
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), salts)
     salted = with_group_rows(rows, keys, hot).withColumn("salt", salt)
-    copied = with_group_rows(lookup.rows, keys, hot).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    copied = with_group_rows(facts, keys, hot).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("group_rows").join(copied.drop("group_rows"), [*keys, "salt"], how).drop("salt")
 
 
