@@ -26,7 +26,8 @@ from pagelift.operators import joins
 from pagelift.storage import observed, stage
 
 GROUP = ["lang", "source"]
-SHARD_TERMS = 2**15
+#: Every task reports on the shards that are sent, so they are the smaller ones: many tasks then add up a hot group.
+SENT_SHARD_TERMS, OTHER_SHARD_TERMS = 2**12, 2**15
 #: A task holds dense arrays of so many slots in all. Beyond that it hands on those of its smallest groups.
 HELD_SLOTS = 2**23
 
@@ -66,8 +67,8 @@ def count_terms(docs: DataFrame, min_documents: int = 3) -> TermCounts:
         F.expr("count(source) AS n_sources"),
         F.expr("count(term) AS n_terms"),
         F.expr("coalesce(sum(count), 0) AS lang_total"),
-        F.expr(f"int(greatest(ceil(count_if(is_sent) / {SHARD_TERMS}), 1)) AS sent_shards"),
-        F.expr(f"int(ceil(count_if(NOT is_sent) / {SHARD_TERMS})) AS other_shards"),
+        F.expr(f"int(greatest(ceil(count_if(is_sent) / {SENT_SHARD_TERMS}), 1)) AS sent_shards"),
+        F.expr(f"int(ceil(count_if(NOT is_sent) / {OTHER_SHARD_TERMS})) AS other_shards"),
     )
     sizes = sizes.withColumn("n_shards", F.expr("sent_shards + other_shards"))
     languages = joins.Lookup.of(sizes, other_shards=F.sum("other_shards"))
