@@ -8,7 +8,7 @@ schemas lose. It has two gaps, and this module closes them without a second pars
 * It ignores whatever follows the first value. The parsers here wrap the text in an array and append a random
   second element, which is reached only if the text is exactly one value.
 
-The few texts that exceed its limits go through :mod:`json_tokens` instead. The ``quick_`` parsers leave that out,
+The few texts that exceed its limits go through :mod:`json_limits` instead. The ``quick_`` parsers leave that out,
 and return null for them.
 
 A *node* is one value out of a marked text, SQL null for JSON null. Array and object nodes are marked texts
@@ -22,18 +22,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from pagelift.functions import json_tokens
+from pagelift.functions import json_limits
 from pagelift.functions.binding import let, takes_names
+from pagelift.functions.json_limits import DAMAGE, STRICT
 
-# The parser reads on after some syntax errors, and only this field then says that there was one.
-_DAMAGE = "damage"
-_STRICT = {
-    "columnNameOfCorruptRecord": _DAMAGE,
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
-    "maxNumLen": str(2**31 - 1),
-}
 _END = secrets.token_hex(8)
 _END_OBJECT = f'{{"{_END}":"{_END}"}}'
 _QUOTE_BY_CODE = r"(?<!\\)((?:\\\\)*+)\\u0022"
@@ -61,12 +53,12 @@ def parse_value(marked: Column) -> Column:
 def parse_array(marked: Column) -> Column:
     """The nodes of an array's elements; null for any other node."""
     quick = _parse_whole(marked, ArrayType(StringType()), f'["{_END}"]', lambda end: F.get(end, 0), lambda items: items)
-    return F.when(marked.startswith("["), F.coalesce(quick, _by_tokens(marked, json_tokens.children)))
+    return F.when(marked.startswith("["), F.coalesce(quick, _beyond_limits(marked, json_limits.children)))
 
 
 def parse_object(text: Column) -> Column:
     """An object, marked or not, as the parser's own map, which may hold a key twice; null for any other text."""
-    return F.coalesce(quick_object(text), _object_by_tokens(text))
+    return F.coalesce(quick_object(text), _object_beyond_limits(text))
 
 
 def parse_keys(text: Column, keys: Sequence[str]) -> Column:
@@ -74,7 +66,7 @@ def parse_keys(text: Column, keys: Sequence[str]) -> Column:
 
     For a marked text, the keys must have been through :func:`mark_key`.
     """
-    return F.coalesce(quick_keys(text, keys), let(_object_by_tokens(text), lambda found: _values_of(found, keys)))
+    return F.coalesce(quick_keys(text, keys), let(_object_beyond_limits(text), lambda found: _values_of(found, keys)))
 
 
 def quick_object(text: Column) -> Column:
@@ -157,22 +149,22 @@ def _parse_whole(
     gives a value's nodes as an array.
     """
     wrapped = F.concat(F.lit('{"pair":['), text, F.lit(f",{end_json}]}}"))
-    schema = StructType([StructField("pair", ArrayType(value_type)), StructField(_DAMAGE, StringType())])
+    schema = StructType([StructField("pair", ArrayType(value_type)), StructField(DAMAGE, StringType())])
 
     def checked(parsed: Column) -> Column:
         value, end = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)
-        overflowed = F.array_join(read_nodes(value), "").contains("Infinity") & text.rlike(json_tokens.MAY_OVERFLOW)
-        return F.when(F.isnull(parsed[_DAMAGE]) & (read_end(end) == _END) & ~overflowed, finish(value))
+        overflowed = F.array_join(read_nodes(value), "").contains("Infinity") & text.rlike(json_limits.MAY_OVERFLOW)
+        return F.when(F.isnull(parsed[DAMAGE]) & (read_end(end) == _END) & ~overflowed, finish(value))
 
-    return let(F.from_json(wrapped, schema, _STRICT), checked)
+    return let(F.from_json(wrapped, schema, STRICT), checked)
 
 
-def _by_tokens(text: Column, parse: Callable[[Column], Column]) -> Column:
-    return F.when(text.rlike(json_tokens.MAY_EXCEED_PARSER), parse(text))
+def _beyond_limits(text: Column, parse: Callable[[Column], Column]) -> Column:
+    return F.when(text.rlike(json_limits.MAY_EXCEED_PARSER), parse(text))
 
 
-def _object_by_tokens(text: Column) -> Column:
-    return F.when(text.rlike(r"\A\s*\{"), _by_tokens(text, json_tokens.members))
+def _object_beyond_limits(text: Column) -> Column:
+    return F.when(text.rlike(r"\A\s*\{"), _beyond_limits(text, json_limits.members))
 
 
 def _values_of(found: Column, keys: Sequence[str]) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pagelift.functions import json_nodes as nodes
 from pagelift.functions.binding import let, takes_names
+from pagelift.functions.maps import map_with_last_values
 
 
 @takes_names
@@ -34,7 +35,7 @@ def marked_members(text: Column) -> Column:
     """An object as a map from key to value, both as nodes (see :mod:`json_nodes`); null for any other text."""
 
     def last_wins(raw: Column) -> Column:
-        return F.when(_repeats_a_key(raw), _last_values(F.map_keys(raw), F.map_values(raw))).otherwise(raw)
+        return F.when(_repeats_a_key(raw), map_with_last_values(F.map_keys(raw), F.map_values(raw))).otherwise(raw)
 
     return let(let(nodes.mark(text), nodes.parse_object), last_wins)
 
@@ -67,7 +68,7 @@ def pick(text: Column, keys: tuple[str, ...]) -> Column:
 def merged_members(*texts: Column) -> Column:
     """The members of several objects laid over each other, later ones winning. Other texts add nothing."""
     entries = F.transform(F.array(*texts), lambda text: F.coalesce(F.map_entries(members(text)), F.array()))
-    return let(F.flatten(entries), lambda flat: _last_values(flat["key"], flat["value"]))
+    return let(F.flatten(entries), lambda flat: map_with_last_values(flat["key"], flat["value"]))
 
 
 def object_json(entries: Column) -> Column:
@@ -118,11 +119,3 @@ def _has_escapes(values: Column) -> Column:
 
 def _repeats_a_key(raw: Column) -> Column:
     return F.size(F.array_distinct(F.map_keys(raw))) < F.size(raw)
-
-
-def _last_values(keys: Column, values: Column) -> Column:
-    def last_value(key: Column) -> Column:
-        return F.element_at(F.reverse(values), F.array_position(F.reverse(keys), key).cast("int"))
-
-    distinct = F.array_distinct(keys)
-    return F.map_from_arrays(distinct, F.transform(distinct, last_value))

@@ -31,9 +31,9 @@ PAGE_FACTS = ("page_no", "take", "failed", "list_length", "leading_objects")
 _IS_FULL = "list_length >= greatest(take, 1)"
 
 
-def with_list(pages: DataFrame) -> DataFrame:
-    """Add the ``shape`` and ``items`` of each page's body, parsed once, and ``is_json`` if the pages lack it."""
-    listed = pages.select("*", once(unwrap("body")).alias("list")).selectExpr("* EXCEPT (list)", "list.*")
+def with_list(pages: DataFrame, source: str = "body") -> DataFrame:
+    """Add the ``shape`` and ``items`` of the column ``source``, parsed once, and ``is_json`` if the pages lack it."""
+    listed = pages.select("*", once(unwrap(source)).alias("list")).selectExpr("* EXCEPT (list)", "list.*")
     if "is_json" in pages.columns:
         return listed
     return listed.withColumn("is_json", F.when(F.expr("shape = 'none'"), is_json("body")).otherwise(True))
@@ -42,14 +42,13 @@ def with_list(pages: DataFrame) -> DataFrame:
 def measure(pages: DataFrame, *columns: str) -> DataFrame:
     """What a walk needs to know of each page, beside the given ``columns``; so bodies need not travel with it.
 
-    ``list_length`` is 0 for a failed page, and ``leading_objects`` counts the elements before the first non-object.
+    ``list_length`` is 0 for a failed page, whose list is not even looked for. ``leading_objects`` counts the elements
+    before the first non-object.
     """
-    facts = {
-        "failed": has_failed(),
-        "list_length": F.when(has_failed(), 0).otherwise(F.size("items")),
-        "leading_objects": _leading_objects("items"),
-    }
-    return with_list(pages).withColumns(facts).selectExpr(*PAGE_FACTS, *columns)
+    is_good = "status < 400 AND is_json" if "is_json" in pages.columns else "status < 400"
+    listed = with_list(pages.selectExpr("*", f"IF({is_good}, body, NULL) AS good_body"), "good_body")
+    facts = {"failed": has_failed(), "list_length": F.size("items"), "leading_objects": _leading_objects("items")}
+    return listed.withColumns(facts).selectExpr(*PAGE_FACTS, *columns)
 
 
 def in_page_order(pages: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, OrderedGroups]:
