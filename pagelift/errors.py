@@ -8,3 +8,20 @@ class ApiError(RuntimeError):
         answer = "no response" if status is None else f"status {status}"
         super().__init__(f"{answer} from {url}: {body_start or ''}")
         self.status, self.url, self.body_start = status, url, body_start
+
+
+class OtherRequest(ValueError):
+    """A folder holds pages that answer another request than the one that is to go on from them."""
+
+    def __init__(self, folder: str, earlier: str | None, asked: str):
+        super().__init__(f"The pages in {folder} were landed for {earlier or 'an unknown request'}, not for {asked}")
+        self.earlier, self.asked = earlier, asked
+
+
+class MiscountedWrite(RuntimeError):
+    """The writers of some exports got other lines than those exports should have."""
+
+    def __init__(self, planned: int, written: int):
+        flaw = "not to the exports that they belong to" if planned == written else f"{planned} were due"
+        super().__init__(f"{written} lines were written, but {flaw}")
+        self.planned, self.written = planned, written

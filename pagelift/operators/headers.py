@@ -1,11 +1,35 @@
-"""The header of a set of records: the union of their top-level keys in first-seen order."""
+"""The header of a set of records: the union of their top-level keys in first-seen order.
+
+Records that use ids or dates as keys have a header that grows with them. So a header is a table with a row per key,
+and only one that has been measured as narrow is ever gathered into an array.
+"""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagelift.functions.scalars import lower_ascii
+from pagelift.operators.joins import Lookup, attach
+from pagelift.operators.ordering import with_positions
+from pagelift.storage import checkpoint, observed, stage
+
+#: A header is *wide* if its line would be longer than this.
+NARROW_BYTES = 2**16
+
+_LINE_BYTES = "sum(octet_length(key_name) + 1)"
+
+
+class Headers(NamedTuple):
+    """The headers of the groups that have any key.
+
+    ``by_group`` has each one's ``width``, and its ``header`` as an array unless it is wide. ``wide_columns`` has a row
+    with ``key_name`` and ``ordinal`` for each key of the wide ones, and is None if there are none.
+    """
+
+    by_group: Lookup
+    wide_columns: Lookup | None
 
 
 def key_appearances(records: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -23,9 +47,11 @@ def key_appearances(records: DataFrame, groups: Sequence[str], order: Sequence[s
 
 
 def with_ordinals(appearances: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Number each group's keys from 0 by first appearance. A group has one row per column, not per record."""
+    """Number each group's keys from 0 by first appearance. Those of a wide header are shared among many tasks."""
+    narrow, wide = _by_width(appearances, groups)
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy("first"))
-    return appearances.withColumn("ordinal", rank.cast("bigint") - 1)
+    numbered = narrow.withColumn("ordinal", rank.cast("bigint") - 1)
+    return numbered if wide is None else numbered.unionByName(_numbered_in_blocks(wide, groups))
 
 
 def with_column_names(
@@ -44,7 +70,28 @@ def with_column_names(
     return named.withColumn("column_name", F.concat_ws("__", "base_name", F.when(rank > 1, rank)))
 
 
-def headers(records: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per group that has any key, with its ``header`` as an array."""
-    header = F.expr("sort_array(collect_list(struct(first, key_name))).key_name")
-    return key_appearances(records, groups, order).groupBy(*groups).agg(header.alias("header"))
+def headers(records: DataFrame, groups: Sequence[str], order: Sequence[str]) -> Headers:
+    """Find the headers of records with a ``keys`` column. ``by_group`` has observed how many ``headers`` there are."""
+    narrow, wide = _by_width(key_appearances(records, groups, order).drop("last"), groups)
+    width = F.count("*").alias("width")
+    header = F.expr("sort_array(collect_list(struct(first, key_name))).key_name AS header")
+    by_group, columns = narrow.groupBy(*groups).agg(width, header), None
+    if wide is not None:
+        columns = Lookup.of(_numbered_in_blocks(wide, groups).drop("first"), stage)
+        by_group = by_group.unionByName(columns.rows.groupBy(*groups).agg(width), allowMissingColumns=True)
+    return Headers(Lookup.of(by_group, headers=F.count("*"), columns=F.sum("width"), widest=F.max("width")), columns)
+
+
+def _by_width(appearances: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the narrow headers, and those of the wide ones if there are any. They are computed once."""
+    saved, found = observed(checkpoint, appearances, all_lines=F.expr(_LINE_BYTES))
+    if (found["all_lines"] or 0) > NARROW_BYTES:
+        sizes = saved.groupBy(*groups).agg(F.expr(f"{_LINE_BYTES} > {NARROW_BYTES} AS is_wide"))
+        wide = Lookup.of(sizes.where("is_wide").select(*groups))
+        if wide.size_bytes:
+            return attach(saved, wide, groups, "left_anti"), attach(saved, wide, groups, "left_semi")
+    return saved, None
+
+
+def _numbered_in_blocks(appearances: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return with_positions(appearances, groups, ["first"]).withColumnRenamed("position", "ordinal")

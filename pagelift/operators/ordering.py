@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pagelift.operators.joins import attach
 from pagelift.storage import stage
 
 
@@ -20,8 +21,13 @@ def earlier_rows(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
 
 def with_positions(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number each group's rows from 0 as ``position``. Spark's range partitioning finds blocks of even size."""
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
-    return OrderedGroups(keys, order, "block").with_sums_before(stage(ranged), position=F.lit(1)).drop("block")
+    ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    placed = stage(ranged.withColumns({"block": F.spark_partition_id(), "position": F.monotonically_increasing_id()}))
+    blocks = placed.groupBy(*keys, "block").agg(F.count("*").alias("rows"), F.min("position").alias("lowest"))
+    rows_before = F.coalesce(F.sum("rows").over(earlier_rows(keys, ["block"])), F.lit(0))
+    shifts = blocks.select(*keys, "block", (rows_before - F.col("lowest")).alias("shift"))
+    shifted = attach(placed, shifts, [*keys, "block"]).withColumn("position", F.expr("position + shift"))
+    return shifted.drop("block", "shift")
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,8 @@ from pagelift.operators.joins import Lookup, attach
 from pagelift.operators.records import Field, convert
 from pagelift.operators.references import REFERENCE_TEXTS, TARGET, explode_references
 from pagelift.operators.sightings import RECORD, current_versions
-from pagelift.sinks.exports import JSONL_LINE, ExportFolder
+from pagelift.sinks.exports import JSONL_LINE
+from pagelift.sinks.long_lines import publish_lines
 from pagelift.sinks.tables import publish
 from pagelift.sources.tables import read_table
 from pagelift.storage import checkpoint, output_folder, stage
@@ -54,6 +55,7 @@ def contact_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     Records belong to the contact that their ``contactId`` names, and tasks to that of their job. Those that belong
     to nobody are published as ``unowned``. A line may be of any length, and a very long one spans part files.
+    The lines are published last, as ``contact_bundles.jsonl``, and replace those of an earlier run in one step.
     """
     out = output_folder(spark, out_dir)
     landed = _landed(spark, data_dir, *_BUNDLE_ORDER)
@@ -72,21 +74,12 @@ def contact_bundles(spark: SparkSession, data_dir: str, out_dir: str | None = No
         F.array(*(F.expr(f"min(IF(entity = '{e}', record_id, NULL))") for e in _BUNDLE_ORDER)).alias("first_ids"),
         F.expr("bool_or(entity = 'contacts') AS is_contact"),
     )
-    totals = {"lines": F.count("*"), "parts": F.sum("parts"), "first": F.min(F.struct(*_CONTACT))}
-    contacts = Lookup.of(tallies.where("is_contact").drop("is_contact"), **totals)
-    lines, parts, first = (contacts.observed[name] for name in totals)
+    contacts = Lookup.of(tallies.where("is_contact").drop("is_contact"))
 
     placed = attach(members, contacts.select(*_CONTACT, "parts", "first_ids"), _CONTACT, "left")
     publish(placed.where("parts IS NULL").select(*RECORD, "record"), f"{out}/unowned")
-    fragments = checkpoint(_bundle_fragments(contacts.rows, placed.where("parts IS NOT NULL")))
-    folder, name = ExportFolder(f"{out}/exports", ["name"], [*_CONTACT, "fragment"]), "contact_bundles.jsonl"
-    if lines and parts > lines:
-        is_first = (F.col("account_id") == first.account_id) & (F.col("contact_id") == first.contact_id)
-        line_break = F.when((F.col("fragment") == 0) & ~is_first, "\n")
-        folder.write_fragments(fragments.withColumn("text", F.concat_ws("", line_break, "record")), name, parts)
-    else:
-        destination = {"name": F.lit(name), "out_format": F.lit("jsonl"), "record_count": F.lit(lines)}
-        folder.write(fragments.withColumns(destination), spark.range(1).withColumns(destination))
+    fragments = _bundle_fragments(contacts.rows, placed.where("parts IS NOT NULL"))
+    publish_lines(fragments, _CONTACT, f"{out}/contact_bundles.jsonl")
     return contacts.rows.drop("parts", "first_ids")
 
 
@@ -124,7 +117,7 @@ def _landed(spark: SparkSession, data_dir: str, *entities: str) -> DataFrame:
 
 
 def _bundle_fragments(contacts: DataFrame, members: DataFrame) -> DataFrame:
-    """Each contact's JSON as ``record``, in one ``fragment`` or, with several ``parts``, in that many for each list."""
+    """Each contact's JSON as ``text``, in one ``fragment`` or, with several ``parts``, in that many for each list."""
     opening = F.format_string(
         '{"account_id":%d,"contact_id":%s,"contact":', "account_id", nodes.quote(F.col("contact_id"))
     )
@@ -139,5 +132,5 @@ def _bundle_fragments(contacts: DataFrame, members: DataFrame) -> DataFrame:
     )
     pieces = records.unionByName(contacts.select(*_CONTACT, "parts", frame), allowMissingColumns=True)
     return pieces.groupBy(*_CONTACT, F.expr("IF(parts = 1, 0, section * parts + coalesce(part, 0)) AS fragment")).agg(
-        F.expr("array_join(sort_array(collect_list(struct(section, record_id, text))).text, '') AS record")
+        F.expr("array_join(sort_array(collect_list(struct(section, record_id, text))).text, '') AS text")
     )

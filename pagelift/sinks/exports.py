@@ -6,10 +6,14 @@ the UTF-8 file. A large export is spread over many tasks. Exports that a write d
 An export that exists is replaced whole, and only after all tasks have succeeded. A new one is put in place by the
 tasks that write it, with no step for it outside them; so a write that fails can leave new exports incomplete, until
 the next one replaces them. To tell the two apart without listing them, ``_destinations`` notes each write's exports.
+
+A CSV export with a wide header (see :mod:`operators.headers`) takes several writes, since even its first line is shared
+among tasks. It is put together in ``_drafts`` and then renamed into place, and any earlier one is kept in ``_earlier``.
 """
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +22,19 @@ from pagelift.functions import json_text
 from pagelift.functions.binding import let, takes_names
 from pagelift.functions.csv_text import join_cells, quote_cell
 from pagelift.functions.folders import folder_path, folder_pieces, piece_column
-from pagelift.operators.headers import headers
+from pagelift.operators.headers import Headers, headers
 from pagelift.operators.joins import Lookup, attach
 from pagelift.operators.records import with_keys
+from pagelift.sinks import wide_csv
+from pagelift.sinks.counts import LineTotals, WriteCounter, line_totals
 from pagelift.sinks.tables import Table
-from pagelift.storage import checkpoint, has_content, writer
+from pagelift.storage import checkpoint, has_content, swap_in, writer
 
 #: The one key that is a text, and is escaped as :mod:`functions.folders` says. Other keys are integers.
 NAME = "name"
 PART_LINES = 50_000
+#: The writer's option for the start of its files' names, and a start that sorts before the usual ``part-00000``.
+PART_PREFIX, HEADER_PARTS = "mapreduce.output.basename", "part--header"
 _EXPORTS_PER_TASK = 200
 # Spark pads a part's task number to five digits and its number within the task to three. Staying well inside both
 # keeps the parts in order by name.
@@ -43,7 +51,7 @@ class ExportFolder:
 
     Lines follow the column ``seq_no``, which numbers each export's elements from 0, or else the columns in
     ``order``, which costs a sampling pass; rows that agree in those are copies and are written once. ``single_file``
-    gives one part per export, at the price of writing each in a single task.
+    gives one part per export, and two more for a wide header, at the price of writing each in a single task.
     """
 
     path: str
@@ -59,55 +67,55 @@ class ExportFolder:
         text, empty for null or absent. An export without elements, or in CSV without keys, is an empty file. A CSV
         element that is no object fails the job before anything is written. Elements that come with their ``keys``
         must be cheap to read twice; all others are computed once.
+
+        The lines are counted as they are written. Unless each export gets its ``record_count``, ``MiscountedWrite`` is
+        raised, so the counts that come back are those of the files.
         """
         planned = self._plan(exports.select(*self.keys, "out_format", "record_count"))
-        sizes = planned.observed
+        sizes, counter = planned.observed, WriteCounter(self.keys)
+        due, found = LineTotals(sizes["lines"], sizes["checksum"]), None
         rows = elements.select(*self.keys, *self._order, "out_format", "record")
         if sizes["csv"]:
             keyed = elements if "keys" in elements.columns else checkpoint(with_keys(rows))
             found = self._headers(keyed.where("out_format = 'csv'"))
-            rows = attach(keyed.select(*rows.columns), found, self.keys, "left")
+            narrow = found.by_group.where("header IS NOT NULL").select(*self.keys, "header")
+            rows = attach(keyed.select(*rows.columns), narrow, self.keys, "left")
             # The header rows have nulls for order and record, and so sort first.
-            rows = rows.where("out_format = 'jsonl' OR header IS NOT NULL").unionByName(found.rows, True)
+            rows = rows.where("out_format = 'jsonl' OR header IS NOT NULL").unionByName(narrow.rows, True)
             line = F.when(F.isnull("header"), F.expr(JSONL_LINE)).otherwise(_csv_line("record", "header"))
-            width = F.expr("IF(out_format = 'csv', coalesce(array_size(header), 0), NULL)")
-            written = attach(planned.rows, found, self.keys, "left").withColumn("column_count", width).drop("header")
-            has_empty = sizes["empty_jsonl"] or found.observed["headers"] < sizes["csv"]
+            written = attach(planned.rows, found.by_group.select(*self.keys, "width"), self.keys, "left").selectExpr(
+                "* EXCEPT (width)", "IF(out_format = 'csv', int(coalesce(width, 0)), NULL) AS column_count"
+            )
+            has_empty = sizes["empty_jsonl"]
+            if found.by_group.observed["headers"] < sizes["csv"]:
+                totals = line_totals(self.keys, F.expr("IF(column_count = 0, 0, record_count)"))
+                due, has_empty = LineTotals(*written.agg(*totals.values()).first()), True
         else:
             rows, line = checkpoint(rows) if len(sizes["routes"]) > 1 else rows, F.expr(JSONL_LINE)
             written = planned.rows.withColumn("column_count", F.expr("int(NULL)"))
             has_empty = sizes["empty_jsonl"]
 
-        tasks = _task_count(rows.sparkSession, sizes["total"] // PART_LINES + sizes["exports"] // _EXPORTS_PER_TASK)
+        tasks = task_count(rows.sparkSession, sizes["lines"] // PART_LINES + sizes["exports"] // _EXPORTS_PER_TASK)
+        if has_wide := bool(found and found.wide_columns):
+            drafts = replace(self, path=f"{self.path}/_drafts/{uuid.uuid4().hex}")
+            drafts._write_wide(keyed, found, tasks, sizes, counter)
         for exists, pieces in sizes["routes"]:
             on_route = f"route.exists = {exists} AND route.pieces = {pieces}"
             chosen = planned.where(on_route).select(*self.keys)
             routed = attach(rows, chosen, self.keys, "left_semi") if len(sizes["routes"]) > 1 else rows
-            shared, part_lines = self._share(routed, tasks, sizes["total"], sizes["largest"])
-            out = self._writer(shared, line, exists, pieces).option("maxRecordsPerFile", part_lines)
-            out.text(self.path, lineSep="\n")
+            shared, part_lines = self._share(routed, tasks, sizes["lines"], sizes["largest"])
+            out = self._writer(counter.counting(shared, F.isnotnull("record")), line, exists, pieces)
+            out.option("maxRecordsPerFile", part_lines).text(self.path, lineSep="\n")
             if has_empty:
                 # Spark makes a file only for a row. Its CSV writer prints nothing for a row that is a single null.
                 empty = written.where(f"(record_count = 0 OR column_count = 0) AND {on_route}")
                 nothing = F.expr("string(NULL)")
                 self._writer(empty.repartition(tasks, *self.keys), nothing, exists, pieces).csv(self.path)
+        counter.confirm(due)
+        if has_wide:
+            self._swap_in(drafts, found.by_group.rows.where("header IS NULL"))
         return written.drop("route").withColumn("path", self.export_path())
 
-    def write_fragments(self, fragments: DataFrame, name: str, count: int) -> None:
-        """Replace one JSONL export, of a short ``name``, whose lines may be too long to be held in one value.
-
-        ``fragments`` has ``count`` rows with the order and a ``text`` that ends between two JSON tokens and starts with
-        LF if it starts any line but the first. Spark must put something after each row, so that is a space, and a last
-        part closes the last line. Until it is there the export reads as torn.
-        """
-        spark, named = fragments.sparkSession, {NAME: F.lit(name)}
-        self._plan(spark.range(1).selectExpr("'jsonl' AS out_format", f"{count}L AS record_count").withColumns(named))
-        tasks = _task_count(spark, count)
-        shared = fragments.repartitionByRange(tasks, *self.order)
-        self._writer(shared.withColumns(named), F.col("text"), True, 1).text(self.path, lineSep=" ")
-        last = spark.range(tasks + 1, numPartitions=tasks + 1).where(f"id = {tasks}")
-        self._writer(last.withColumns(named), F.lit(""), False, 1).text(self.path, lineSep="\n")
-
     def export_path(self) -> Column:
         """The folder of the export that a row's keys name."""
         folders = (folder_path(key, F.col(key).cast("string")) for key in self.keys)
@@ -117,6 +125,10 @@ class ExportFolder:
     def _order(self) -> Sequence[str]:
         return self.order or ["seq_no"]
 
+    @property
+    def _pieces(self) -> Column:
+        return F.size(folder_pieces(NAME)) if NAME in self.keys else F.lit(1)
+
     def _plan(self, exports: DataFrame) -> Lookup:
         """Note the exports, each with its ``route``: whether it ``exists``, and the ``pieces`` of its name."""
         spark, path = exports.sparkSession, f"{self.path}/_destinations"
@@ -129,22 +141,44 @@ class ExportFolder:
             # Of a folder that something else has filled nothing is known, so there every write replaces.
             is_noted = not has_content(spark, self.path)
             exports = exports.withColumn("exists", F.lit(not is_noted))
-        pieces = F.size(folder_pieces(NAME)) if NAME in self.keys else F.lit(1)
-        routed = exports.withColumn("route", F.struct("exists", pieces.alias("pieces"))).drop("exists")
+        routed = exports.withColumn("route", F.struct("exists", self._pieces.alias("pieces"))).drop("exists")
         return Lookup.of(
             routed,
             Table(spark, path, routed.schema).commit if is_noted else checkpoint,
             routes=F.expr("collect_set(route)"),
             exports=F.expr("count(*)"),
-            total=F.expr("coalesce(sum(record_count), 0)"),
             largest=F.expr("coalesce(max(record_count), 0)"),
             csv=F.expr("count_if(out_format = 'csv')"),
             empty_jsonl=F.expr("count_if(out_format = 'jsonl' AND record_count = 0)"),
+            **line_totals(self.keys, F.col("record_count")),
         )
 
-    def _headers(self, records: DataFrame) -> Lookup:
+    def _headers(self, records: DataFrame) -> Headers:
         checked = records.withColumn("keys", F.coalesce("keys", F.raise_error("A CSV row needs a JSON object")))
-        return Lookup.of(headers(checked, self.keys, self._order), headers=F.count("*"))
+        return headers(checked, self.keys, self._order)
+
+    def _write_wide(self, records: DataFrame, found: Headers, tasks: int, sizes: dict, counter: WriteCounter) -> None:
+        """Write the exports with wide headers to this folder, which is new. Each column's name is a row of its own."""
+        widths = found.by_group.where("header IS NULL").select(*self.keys, "width")
+        own = attach(records, widths, self.keys, "left_semi")
+        lines = checkpoint(wide_csv.data_lines(own, found.wide_columns, widths, self.keys, self._order))
+        lines, part_lines = self._share(lines, tasks, sizes["lines"], sizes["largest"])
+        names = wide_csv.header_cells(found.wide_columns, widths, self.keys).withColumnRenamed("ordinal", "seq_no")
+        numbered, columns = replace(self, order=None), found.by_group.observed
+        names, _ = numbered._share(names, tasks, columns["columns"], columns["widest"])
+        for pieces in {route.pieces for route in sizes["routes"]}:
+            for number, (chosen, ending) in enumerate({"NOT is_last": ",", "is_last": "\r\n"}.items()):
+                out = numbered._writer(names.where(chosen).where(self._pieces == pieces), F.col("cell"), False, pieces)
+                out.option(PART_PREFIX, f"{HEADER_PARTS}{number}").text(self.path, lineSep=ending)
+            counted = counter.counting(lines.where(self._pieces == pieces), F.isnotnull("line"))
+            out = self._writer(counted, F.col("line"), False, pieces)
+            out.option("maxRecordsPerFile", part_lines).text(self.path, lineSep="\r\n")
+
+    def _swap_in(self, drafts: "ExportFolder", exports: DataFrame) -> None:
+        """One folder after another, as Spark does with the exports that it replaces."""
+        earlier = replace(self, path=f"{self.path}/_earlier/{uuid.uuid4().hex}")
+        for folders in exports.select(*(place.export_path() for place in (drafts, self, earlier))).toLocalIterator():
+            swap_in(exports.sparkSession, *folders)
 
     def _share(self, rows: DataFrame, tasks: int, total_lines: int, largest_export: int) -> tuple[DataFrame, int]:
         """Share the lines so that a later one of an export never goes to an earlier task, and size the parts."""
@@ -175,6 +209,12 @@ class ExportFolder:
         return out.mode("overwrite").option("partitionOverwriteMode", "dynamic") if replacing else out.mode("append")
 
 
+def task_count(spark: SparkSession, wanted: int) -> int:
+    """At least one task per core, unless the session allows fewer shuffle partitions."""
+    allowed = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS)
+    return min(max(wanted, spark.sparkContext.defaultParallelism), allowed)
+
+
 @takes_names
 def _csv_line(record: Column, header: Column) -> Column:
     """The record's row, or for a null record the header row, with the CR of its ending."""
@@ -182,9 +222,3 @@ def _csv_line(record: Column, header: Column) -> Column:
     cells = let(quoted, lambda by_key: F.transform(header, lambda key: by_key[key]))
     row = join_cells(F.when(F.isnull(record), F.transform(header, quote_cell)).otherwise(cells))
     return F.concat(row, F.lit("\r"))
-
-
-def _task_count(spark: SparkSession, wanted: int) -> int:
-    """At least one task per core, unless the session allows fewer shuffle partitions."""
-    allowed = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_TASKS)
-    return min(max(wanted, spark.sparkContext.defaultParallelism), allowed)

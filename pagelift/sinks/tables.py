@@ -6,12 +6,16 @@ recognized by its number. Nothing is ever deleted: expiring old commits is up to
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pagelift.storage import empty_frame, find_files, writer
+from pagelift.storage import create_marker, empty_frame, find_files, writer
+
+#: The writer's option that says whether it sets the marker.
+MARKS_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Table:
@@ -35,9 +39,9 @@ class Table:
             number = max(existing, default=-1) + 1
         folder = existing.get(number)
         if folder is None:
-            folder = f"{self.path}/commit={number:09d}-{uuid.uuid4().hex[:12]}"
+            folder = _new_folder(self.path, number)
             out = writer(rows.select(*self.schema.names)).partitionBy(*self.partition_by)
-            out.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+            out.option(MARKS_SUCCESS, True).parquet(folder)
         return self.read([folder]).drop("commit")
 
     def read(self, folders: Sequence[str]) -> DataFrame:
@@ -63,9 +67,22 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return Table(rows.sparkSession, path, rows.schema, partition_by).commit(rows)
 
 
+@contextmanager
+def next_commit(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder for several writes that set no marker. It becomes the last commit only if the block ends well."""
+    folder = _new_folder(path, max(_commits(spark, path), default=-1) + 1)
+    yield folder
+    create_marker(spark, f"{folder}/_SUCCESS")
+
+
+def published_folder(spark: SparkSession, path: str) -> str:
+    """The folder of what was last published at ``path``."""
+    return _folders(spark, path)[-1]
+
+
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """What was last published at ``path``."""
-    return spark.read.parquet(_folders(spark, path)[-1])
+    return spark.read.parquet(published_folder(spark, path))
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
@@ -73,6 +90,10 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(*_folders(spark, path)).drop("commit")
 
 
+def _new_folder(path: str, number: int) -> str:
+    return f"{path}/commit={number:09d}-{uuid.uuid4().hex[:12]}"
+
+
 def _folders(spark: SparkSession, path: str) -> list[str]:
     folders = list(_commits(spark, path).values())
     if not folders:

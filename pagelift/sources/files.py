@@ -19,6 +19,7 @@ from pagelift.functions.folders import name_in_path
 from pagelift.operators.contents import content_lines, content_texts
 from pagelift.operators.joins import Lookup, attach
 from pagelift.operators.splits import split_lines, split_texts
+from pagelift.sinks.exports import HEADER_PARTS
 from pagelift.storage import empty_frame, find_files, has_content, has_files
 
 WHOLE_FILE_BYTES = 32 * 2**20
@@ -32,6 +33,10 @@ _LINE_COLUMNS = (
     "monotonically_increasing_id() AS read_order",
     "line",
 )
+_HEADER_LINE_COLUMNS = (
+    "struct(part AS name, 0L AS start, bigint(octet_length(content)) AS size) AS split",
+    r"posexplode(split(left(content, length(content) - 1), '\n')) AS (read_order, line)",
+)
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _Parser = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -77,8 +82,15 @@ def _read(
     is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES} OR {_IS_COMPRESSED}"
     files = scan("binaryFile", _BINARY_FILE_SCHEMA)
     files = files.selectExpr(*keys, "is_large", "_metadata.file_name AS part", "string(content)")
-    exports = files.groupBy(*keys).agg(F.count("*").alias("parts"), F.bool_or("is_large").alias("is_large"))
-    has_parts, has_large = exports.selectExpr("max(parts) > 1", "bool_or(is_large)").first()
+    exports = files.groupBy(*keys).agg(
+        F.count("*").alias("parts"),
+        F.bool_or("is_large").alias("is_large"),
+        F.bool_or(F.col("part").startswith(HEADER_PARTS)).alias("is_wide"),
+    )
+    has_parts, has_large, has_wide = exports.selectExpr("max(parts) > 1", "max(is_large)", "max(is_wide)").first()
+    if has_wide:
+        header_lines = _header_lines(files, keys)
+        files = files.where(~F.col("part").startswith(HEADER_PARTS)).unionByName(header_lines)
 
     def read_whole(small: DataFrame) -> DataFrame:
         return _number_across_parts(whole(small, [*keys, "part"]), keys, number) if has_parts else whole(small, keys)
@@ -89,12 +101,23 @@ def _read(
     if has_parts:
         large = Lookup.of(exports.where("is_large").select(*keys))
         small = attach(small, large, keys, "left_anti")
-        lines = attach(lines.selectExpr(*keys, *_LINE_COLUMNS), large, keys, "left_semi")
+        lines = lines.selectExpr(*keys, *_LINE_COLUMNS)
+        if has_wide:
+            first_lines = header_lines.selectExpr(*keys, *_HEADER_LINE_COLUMNS)
+            lines = lines.where(~F.col("split.name").startswith(HEADER_PARTS)).unionByName(first_lines)
+        lines = attach(lines, large, keys, "left_semi")
     else:
         lines = lines.where("is_large").selectExpr(*keys, *_LINE_COLUMNS)
     return read_whole(small).unionByName(in_splits(lines, keys))
 
 
+def _header_lines(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join the parts of each wide header into one, since a row is read as one value."""
+    content = F.expr("array_join(sort_array(collect_list(struct(part, content))).content, '') AS content")
+    pieces = files.where(F.col("part").startswith(HEADER_PARTS))
+    return pieces.groupBy(*keys).agg(content, F.min("part").alias("part"), F.lit(False).alias("is_large"))
+
+
 def _number_across_parts(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
     """Let each part's numbers go on from the part before it, under the header of the first part if there is one."""
     shared = [name for name in rows.columns if name == "header"]

@@ -66,6 +66,30 @@ def has_content(spark: SparkSession, folder: str) -> bool:
     return False
 
 
+def create_marker(spark: SparkSession, name: str) -> None:
+    """Create an empty file."""
+    system, path = _hadoop_path(spark, name)
+    (system.getRaw() if system.getScheme() == "file" else system).create(path, False).close()
+
+
+def swap_in(spark: SparkSession, draft: str, target: str, archive: str) -> None:
+    """Rename the folder ``draft`` to ``target``. What was there is kept as ``archive``, or put back if this fails."""
+
+    def rename(old: str, new: str) -> None:
+        path = _hadoop_path(spark, new)[1]
+        if not (system.mkdirs(path.getParent()) and system.rename(_hadoop_path(spark, old)[1], path)):
+            raise OSError(f"{old} could not be renamed to {new}")
+
+    system, place = _hadoop_path(spark, target)
+    if is_taken := system.exists(place):
+        rename(target, archive)
+    try:
+        rename(draft, target)
+    finally:
+        if is_taken and not system.exists(place):
+            rename(archive, target)
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that Catalyst prunes from the plans that use it."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -5,8 +5,10 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from pagelift.errors import MiscountedWrite
 from pagelift.functions.folders import name_in_path
 from pagelift.sinks import exports
 from pagelift.sinks.exports import ExportFolder
@@ -113,6 +115,37 @@ def test_only_written_exports_are_replaced_and_a_failure_replaces_none(spark, tm
     assert read(tmp_path) == {"shrinks.jsonl": "1\n", "empties.csv": "", "stays.csv": RAGGED_CSV}
 
 
+@pytest.mark.parametrize(
+    "name, damage, message",
+    [
+        ("a.jsonl", lambda rows: rows.where("seq_no IS DISTINCT FROM 2"), "4 lines were written, but 5 were due"),
+        ("a.csv", lambda rows: rows.where("seq_no IS DISTINCT FROM 2"), "4 lines were written, but 5 were due"),
+        ("a.jsonl", lambda rows: rows.union(rows.where("seq_no = 2")), "6 lines were written"),
+        ("a.jsonl", lambda rows: rows.limit(0), "0 lines were written"),
+        ("a.jsonl", lambda rows: rows.withColumn("name", F.lit("a.jsonl")), "not to the exports"),
+    ],
+)
+def test_a_write_that_loses_doubles_or_misplaces_a_row_fails(spark, tmp_path, monkeypatch, name, damage, message):
+    share = ExportFolder._share
+    monkeypatch.setattr(ExportFolder, "_share", lambda self, rows, *sizes: share(self, damage(rows), *sizes))
+    with pytest.raises(MiscountedWrite, match=message):
+        write(spark, tmp_path, {name: RAGGED, "b.jsonl": ["1"]})
+
+
+def test_a_writing_task_that_runs_twice_is_counted_once(spark, tmp_path, monkeypatch):
+    def fail_once(line):
+        assert TaskContext.get().attemptNumber() > 0
+        return line
+
+    def doomed_writer(self, rows, line, *route):
+        return make_writer(self, rows, F.udf(fail_once)(line), *route)
+
+    make_writer = ExportFolder._writer
+    monkeypatch.setattr(ExportFolder, "_writer", doomed_writer)
+    assert write(spark, tmp_path, {"a.jsonl": RAGGED})["a.jsonl"].record_count == 4
+    assert read(tmp_path) == {"a.jsonl": "\n".join(RAGGED) + "\n"}
+
+
 def test_new_exports_are_put_in_place_by_their_tasks(spark, tmp_path, monkeypatch):
     def note_mode(self, rows, line, replacing, pieces):
         modes.append((replacing, sorted({row.name for row in rows.collect()})))

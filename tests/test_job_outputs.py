@@ -8,7 +8,7 @@ import pytest
 from pagelift.errors import ApiError
 from pagelift.operators import extraction
 from pagelift.plans import api_exports, entities, export_files, pages, profiling, records, relations, run_exports, sync
-from pagelift.sinks.tables import read_appended, read_published
+from pagelift.sinks.tables import published_folder, read_appended, read_published
 from pagelift.sources.catalog import Endpoint, read_catalog
 from pagelift.sources.services import RecordedService
 from tests.support.brute_force import expected_rows, terms
@@ -193,7 +193,8 @@ def test_parent_invoices_lose_only_their_lines(spark, odd_dir, tmp_path):
 def test_each_contact_is_one_line_with_all_its_records(spark, odd_dir, tmp_path, monkeypatch, fragment_bytes):
     monkeypatch.setattr(relations, "FRAGMENT_BYTES", fragment_bytes)
     relations.contact_bundles(spark, odd_dir, tmp_path)
-    lines = [json.loads(line) for line in export_text(tmp_path / "exports/name=contact_bundles.jsonl").split("\n")[:-1]]
+    folder = published_folder(spark, f"{tmp_path}/contact_bundles.jsonl").removeprefix("file:")
+    lines = [json.loads(line) for line in export_text(folder).split("\n")[:-1]]
     expected = bundles(Tables(odd_dir))
 
     held = [(line, "contacts", line["contact"]) for line in lines]

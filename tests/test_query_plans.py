@@ -1,10 +1,11 @@
 """Properties of the physical plans that small inputs would never show in the results."""
 
 import re
+from unittest import mock
 
 import pytest
 
-from pagelift.operators import joins
+from pagelift.operators import headers, joins, walk
 from pagelift.operators.sightings import in_fetch_order, reduce_to_current
 from pagelift.plans import changes, estimates, pages, profiling, record_audits, records, service_health, sync
 from pagelift.sinks.exports import ExportFolder
@@ -15,6 +16,13 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def header_appearances(spark, data_dir):
+    """What ``ordered_key_union`` computes from the records, before it is saved to be measured."""
+    with mock.patch.object(headers, "checkpoint", wraps=headers.checkpoint) as saving:
+        records.ordered_key_union(spark, data_dir)
+    return saving.call_args.args[0].select("*")
+
+
 @pytest.fixture(autouse=True)
 def whole_scan_descriptions(set_conf):
     set_conf("spark.sql.maxMetadataStringLength", "2000")
@@ -24,7 +32,7 @@ def whole_scan_descriptions(set_conf):
     "job",
     [
         pages.envelope_unwrap,
-        records.ordered_key_union,
+        header_appearances,
         records.align_records,
         profiling.field_profile,
         profiling.schema_drift,
@@ -43,6 +51,13 @@ def test_jobs_on_timings_read_no_bodies(spark, odd_dir, job):
     assert "body" not in re.search("ReadSchema: (.*)", plan_of(job(spark, odd_dir)))[1]
 
 
+def test_a_walk_does_not_parse_the_pages_that_are_known_to_have_failed(spark):
+    bodies = "IF(id = 0, '[1, 2]', raise_error('A failed page was read')) AS body"
+    verdicts = ("IF(id = 1, 500, 200) AS status", "id < 2 AS is_json")
+    landed = spark.range(3).selectExpr("id AS page_no", "2 AS take", *verdicts, bodies)
+    assert [page.list_length for page in walk.measure(landed).collect()] == [2, 0, 0]
+
+
 def test_the_entity_filter_reaches_the_scan(spark, odd_dir):
     assert "EqualTo(entity,contacts)" in plan_of(records.align_records(spark, odd_dir))
 
