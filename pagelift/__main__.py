@@ -6,7 +6,7 @@ import json
 import pkgutil
 from collections.abc import Sequence
 
-from pagelift.errors import ApiError
+from pagelift.errors import ApiError, OtherRequest
 from pagelift.functions.requests import FORMATS
 from pagelift.plans.single_export import export_entity
 from pagelift.session import build_session
@@ -18,7 +18,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     try:
         options.pop("command")(**options)
-    except ApiError as error:
+    except (ApiError, OtherRequest) as error:
         raise SystemExit(f"Export failed: {error}") from error
 
 
@@ -44,11 +44,14 @@ def _parser() -> argparse.ArgumentParser:
 
     export = commands.add_parser("export", argument_default=argparse.SUPPRESS, help="export one entity of one account")
     export.set_defaults(command=_export)
-    for name in ("entity", "base_url", "out_dir"):
+    for name in ("entity", "base_url"):
         export.add_argument(name)
-    for name in ("--take", "--max-records", "--num-partitions"):
+    export.add_argument("out_dir", nargs="?", default=None, help="write a folder of parts here instead of one file")
+    export.add_argument("--output", "--output-path", dest="output_path", help="<entity>.<format> by default")
+    export.add_argument("--landing-dir", help="keep the pages here, and go on behind those of a stopped run")
+    for name in ("--take", "--max-records", "--num-partitions", "--pages-per-task"):
         export.add_argument(name, type=int)
-    for name in ("--output-path", "--endpoint", "--pagination", "--default-body", "--timeout", "--transport"):
+    for name in ("--endpoint", "--pagination", "--default-body", "--timeout", "--transport"):
         export.add_argument(name)
     export.add_argument("--format", dest="out_format", choices=FORMATS)
     export.add_argument("--filter", dest="filters", type=json.loads)

@@ -1,8 +1,10 @@
 """The API's collections as named tables for ordinary SQL across all accounts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 from itertools import chain, count
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,42 +15,74 @@ from pagelift.operators.walk import FINISHED
 from pagelift.sinks.tables import publish
 from pagelift.sources.catalog import PAGINATION_STYLES, Endpoint, find_endpoint, read_catalog
 from pagelift.sources.services import RecordedService, Service
-from pagelift.storage import output_folder, stage
+from pagelift.storage import empty_frame, output_folder, stage
+
+_ELEMENTS = "account_id bigint, entity string, page_no bigint, pos int, record string"
+_LEFT_OUT = "account_id bigint, entity string, reason string, error string"
 
 
 class EntityTables:
-    """Fetches a catalog's entities once. Each table has ``account_id``, ``page_no``, ``pos`` and ``record``."""
+    """A catalog's entities as tables with ``account_id``, ``page_no``, ``pos`` and ``record``.
+
+    Nothing is fetched until a table is asked for, and then only its own entity, once. ``views`` names each one's view
+    like its entity. Spark ignores case there, so of names that differ only in case, the one in lower case or else the
+    last keeps its own, and the others get the first free ending of ``_2``, ``_3`` and so on.
+    """
 
     def __init__(self, service: Service, catalog: Sequence[Endpoint]):
-        self._catalog = tuple(catalog)
-        usable = [endpoint for endpoint in catalog if endpoint.pagination in PAGINATION_STYLES]
-        self._extraction = extract(service, open_cursors(service, usable))
-        self.names = [endpoint.entity for endpoint in usable]
-        self.elements = self._extraction.elements().drop("seq_no")
+        self._service, self._catalog, self._spark = service, tuple(catalog), service.accounts().sparkSession
+        self._extractions: list[Extraction] = []
+        self._elements: dict[str, DataFrame] = {}
+        self.names = [endpoint.entity for endpoint in catalog if endpoint.pagination in PAGINATION_STYLES]
+        self.views = _view_names(self.names)
 
     def table(self, entity: str) -> DataFrame:
         """One entity's elements. Raises ``ValueError`` for an unknown name or pagination style."""
-        endpoint = find_endpoint(entity, self._catalog)
-        return self.elements.where(F.col("entity") == endpoint.entity).drop("entity")
-
-    def create_views(self) -> dict[str, str]:
-        """Make each table a temporary view, and return the views' names by entity.
-
-        A view is named like its entity. Spark ignores case there, so of names that differ only in case, the one in
-        lower case or else the last keeps its own, and the others get the first free ending of ``_2``, ``_3`` and so on.
-        """
-        holders = {name.lower(): name for name in sorted(self.names) if name}
-        views = {}
-        for name in sorted(set(self.names)):
-            candidates = chain(filter(None, [name]), (f"{name}_{number}" for number in count(2)))
-            views[name] = next(view for view in candidates if holders.setdefault(view.lower(), name) == name)
-            self.table(name).createOrReplaceTempView("`" + views[name].replace("`", "``") + "`")
-        return views
+        self.land([entity])
+        return self._elements[entity].where(F.col("entity") == entity).drop("entity")
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run SQL over the ``views``, fetching just the entities that Spark misses when it resolves the statement."""
+        waiting = {view.lower(): entity for entity, view in self.views.items()}
+        for view in self.views.values():
+            self._spark.catalog.dropTempView(view)
+        while True:
+            try:
+                return self._spark.sql(statement)
+            except AnalysisException as error:
+                is_missing = error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND"
+                view = is_missing and error.getMessageParameters()["relationName"][1:-1].replace("``", "`").lower()
+                if view not in waiting:
+                    raise
+                self.create_views([waiting.pop(view)])
+
+    def create_views(self, entities: Sequence[str] | None = None) -> dict[str, str]:
+        """Fetch ``entities`` (all, if None) side by side, make them temporary views, and return those views' names."""
+        entities = self.names if entities is None else entities
+        self.land(entities)
+        for entity in entities:
+            self.table(entity).createOrReplaceTempView("`" + self.views[entity].replace("`", "``") + "`")
+        return {entity: self.views[entity] for entity in entities}
+
+    def land(self, entities: Sequence[str]) -> None:
+        """Fetch those of ``entities`` that have not been fetched yet, in the same waves."""
+        if new := sorted(set(entities) - self._elements.keys()):
+            endpoints = [find_endpoint(entity, self._catalog) for entity in new]
+            self._extractions.append(extract(self._service, open_cursors(self._service, endpoints)))
+            self._elements |= dict.fromkeys(new, self._extractions[-1].elements().drop("seq_no"))
+
+    def elements(self) -> DataFrame:
+        """The tables that have been fetched so far as one, with a column ``entity``."""
+        return self._union(_ELEMENTS, (found.elements().drop("seq_no") for found in self._extractions))
 
     def left_out(self) -> DataFrame:
-        """The accounts that add nothing to a table, with the ``reason`` and any ``error``."""
-        unfinished = self._extraction.cursors.rows.where(f"NOT ({FINISHED})")
-        return unfinished.selectExpr(*COLLECTION, "ending AS reason", "error")
+        """The accounts that add nothing to a table fetched so far, with the ``reason`` and any ``error``."""
+        unfinished = (found.cursors.rows.where(f"NOT ({FINISHED})") for found in self._extractions)
+        reasons = (rows.selectExpr(*COLLECTION, "ending AS reason", "error") for rows in unfinished)
+        return self._union(_LEFT_OUT, reasons)
+
+    def _union(self, schema: str, tables: Iterable[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.unionByName, tables, empty_frame(self._spark, schema))
 
 
 def entity_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,7 +96,7 @@ def entity_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     names = publish(spark.range(1, numPartitions=1).select(F.explode(views).alias("entity", "view")), f"{out}/views")
     publish(tables.left_out(), f"{out}/left_out")
 
-    parsed = stage(with_fields(tables.elements).select(*COLLECTION, "record_id", F.map_keys("fields").alias("keys")))
+    parsed = stage(with_fields(tables.elements()).select(*COLLECTION, "record_id", F.map_keys("fields").alias("keys")))
     per_account = parsed.groupBy(*COLLECTION).agg(
         F.count("*").alias("elements"), F.count_distinct("record_id").alias("ids")
     )
@@ -72,3 +106,12 @@ def entity_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
     keys = parsed.select("entity", F.explode("keys").alias("key_name"))
     widths = keys.groupBy("entity").agg(F.count_distinct("key_name").alias("key_count"))
     return names.drop("view").join(sizes, "entity", "left").join(widths, "entity", "left").fillna(0)
+
+
+def _view_names(entities: Sequence[str]) -> dict[str, str]:
+    holders = {name.lower(): name for name in sorted(entities) if name}
+    views = {}
+    for name in sorted(set(entities)):
+        candidates = chain(filter(None, [name]), (f"{name}_{number}" for number in count(2)))
+        views[name] = next(view for view in candidates if holders.setdefault(view.lower(), name) == name)
+    return views

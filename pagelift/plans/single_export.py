@@ -1,6 +1,7 @@
 """One export of one account, straight from the API: the job to call by hand."""
 
 import json
+import posixpath
 from collections.abc import Mapping
 from typing import Any, NamedTuple
 
@@ -8,12 +9,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pagelift.functions.requests import DEFAULT_FORMAT, DEFAULT_TAKE, FORMATS
-from pagelift.operators.walk import kept_elements, measure, raise_if_failed, walk, with_bodies
+from pagelift.operators.landing import land_collection
+from pagelift.operators.walk import kept_elements
 from pagelift.sinks.exports import ExportFolder
-from pagelift.sources.paged_json import read_pages
-from pagelift.storage import checkpoint, find_files, observed, stage
-
-_KEYS = ("entity",)
+from pagelift.sinks.plain_files import place_files
+from pagelift.storage import output_folder, qualified
 
 
 class Exported(NamedTuple):
@@ -27,7 +27,7 @@ def export_entity(
     spark: SparkSession,
     entity: str,
     base_url: str,
-    out_dir: str,
+    out_dir: str | None = None,
     *,
     take: int = DEFAULT_TAKE,
     max_records: int | None = None,
@@ -35,31 +35,37 @@ def export_entity(
     output_path: str | None = None,
     filters: Mapping[str, Any] | None = None,
     single_file: bool = False,
+    landing_dir: str | None = None,
     **source_options: Any,
 ) -> Exported:
-    """Export an entity to ``name=<output_path>`` in ``out_dir``, and say how many records went where.
+    """Export an entity, and say how many records went where. ``source_options`` are those of ``paged_json``.
+
+    ``output_path`` is ``<entity>.<format>`` by default. Without ``out_dir`` the export is that very file, and with
+    ``single_file`` that file in ``out_dir``. Otherwise it is the folder of parts ``name=<output_path>`` in ``out_dir``,
+    which spares a large export the one task that joins them.
 
-    ``output_path`` is ``<entity>.<format>`` by default. ``source_options`` are those of the ``paged_json`` source.
-    If a page that the export needs has failed, ``ApiError`` is raised and an earlier export stays as it was.
+    If a page that the export needs has failed, ``ApiError`` is raised and an earlier export stays as it was. Given the
+    ``landing_dir`` of a run that failed or was stopped, this fetches only the pages that are still missing.
     """
     if out_format not in FORMATS:
         raise ValueError(f"Unknown format {out_format!r}; choose from {', '.join(FORMATS)}")
     paging = {"take": take, "max_records": max_records, "params": json.dumps(filters)}
-    pages = stage(read_pages(spark, base_url=base_url, entity=entity, **paging, **source_options))
-    facts = measure(pages, *_KEYS).withColumn("max_records", F.lit(max_records).cast("bigint"))
-    walked, totals = observed(
-        checkpoint, walk(facts, _KEYS), kept=F.sum("kept"), is_tabular=F.expr("bool_and(kept <= leading_objects)")
-    )
-    raise_if_failed(walked, pages, _KEYS)
-    if out_format == "csv" and totals["is_tabular"] is False:
+    landing = land_collection(spark, landing_dir, base_url=base_url, entity=entity, **paging, **source_options)
+    if out_format == "csv" and not landing.is_tabular:
         raise ValueError(f"{entity} has elements that are no JSON objects, which CSV cannot hold")
 
-    record_count = totals["kept"] or 0
-    destination = {"name": F.lit(output_path or f"{entity}.{out_format}"), "out_format": F.lit(out_format)}
-    written = ExportFolder(str(out_dir), ["name"], single_file=single_file).write(
-        kept_elements(with_bodies(walked, pages, _KEYS)).withColumns(destination),
-        spark.range(1).withColumns({**destination, "record_count": F.lit(record_count)}),
+    name, is_file = str(output_path or f"{entity}.{out_format}"), single_file or out_dir is None
+    destination = {"name": F.lit(name), "out_format": F.lit(out_format)}
+    written = ExportFolder(qualified(spark, output_folder(spark)) if is_file else str(out_dir), ["name"]).write(
+        kept_elements(landing.pages).withColumns(destination),
+        spark.range(1).withColumns({**destination, "record_count": F.lit(landing.record_count)}),
     )
-    folder = written.first().path
-    path = find_files(spark, folder, "part-*")[0].removeprefix("file:") if single_file else folder
-    return Exported(record_count, path)
+    if not is_file:
+        return Exported(landing.record_count, written.first().path)
+
+    target = qualified(spark, posixpath.join(out_dir or "", name))
+    folder, file_name = posixpath.split(target)
+    parts = written.select(F.lit(file_name).alias("file_path"), F.col("path").alias("parts"))
+    if place_files(parts, folder, tasks=1).first().sha256 is None:
+        raise OSError(f"{target} cannot be written as a file")
+    return Exported(landing.record_count, target.removeprefix("file:"))

@@ -34,6 +34,36 @@ kept_elements AS (
     FROM (SELECT *, unnest(items) AS element, unnest(range(list_length)) AS pos FROM read_pages WHERE NOT failed)
     WHERE max_records IS NULL OR elements_before + pos < max_records
 ),
+collections AS (
+    SELECT account_id, entity, path AS endpoint, rtrim(base_url, '/') || path AS url,
+           concat(api_key, token) <> '' AS has_credentials,
+           CASE pagination WHEN 'query' THEN 'GET' WHEN 'body' THEN 'POST' END AS method,
+           if(pagination = 'body', coalesce(try_cast(default_body AS JSON), '{}'), '{}') AS defaults
+    FROM api_accounts, entity_catalog
+),
+recorded_pages AS (
+    SELECT DISTINCT account_id, entity, url, skip // 100 AS page_no, status, body
+    FROM (SELECT *, try_cast(request AS JSON) AS sent, try_cast(sent ->> 'skip' AS BIGINT) AS skip,
+                 json_merge_patch(defaults, {'skip': skip, 'take': 100}) AS due
+          FROM collections JOIN api_exchanges USING (account_id, method, endpoint) WHERE has_credentials)
+    WHERE skip >= 0 AND skip % 100 = 0 AND json_contains(sent, due) AND json_contains(due, sent)
+),
+answered_pages AS (
+    SELECT account_id, entity, url, page_no, if(r.page_no IS NULL, 200, status) AS status,
+           if(r.page_no IS NULL, '[]', body) AS body
+    FROM (SELECT account_id, entity, url, 0::BIGINT AS page_no FROM collections WHERE has_credentials AND method NOTNULL
+          UNION SELECT account_id, entity, url, page_no + 1 FROM recorded_pages)
+    LEFT JOIN recorded_pages r USING (account_id, entity, url, page_no)
+),
+fetched_pages AS (
+    SELECT * FROM (
+        SELECT *, try_cast(body AS JSON) AS doc, status IS NULL OR status >= 400 OR doc IS NULL AS failed,
+               coalesce(list_filter(json_extract(doc, ['$', '$.data', '$.value', '$.value.data']),
+                                    lambda found: json_type(found) = 'ARRAY')[1], '[]') -> '$[*]' AS items
+        FROM answered_pages)
+    QUALIFY page_no = count(*) FILTER (NOT failed AND len(items) >= 100)
+        OVER (PARTITION BY account_id, entity ORDER BY page_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
 landed AS (
     SELECT *, nullif(doc ->> 'id', '') AS record_id, json_keys(doc) AS keys, (doc ->> '$.*') AS texts,
            regexp_extract(doc ->> 'lastUpdate',

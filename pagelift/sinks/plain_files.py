@@ -2,7 +2,7 @@
 
 The lines have been formatted, ordered and written as parts by many tasks. All that is left for the one task of a file
 is to stream those bytes into a draft, which then takes the file's place in one rename. A task that is lost or runs
-twice therefore never leaves half a file.
+twice therefore never leaves half a file. Each call makes a folder for its drafts, and removes that at the end.
 """
 
 import errno
@@ -28,26 +28,33 @@ _PLACED = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "sha256
 _PATH_REFUSED = (errno.EEXIST, errno.ENOTDIR, errno.ENAMETOOLONG)
 
 
-def place_files(files: DataFrame, folder: str) -> DataFrame:
+def place_files(files: DataFrame, folder: str, tasks: int | None = None) -> DataFrame:
     """Join the part files in each row's folder ``parts`` into the file ``file_path`` below ``folder``.
 
     Both folders must have a scheme. Returns each ``file_path`` with the stored file's ``size_bytes`` and ``sha256``.
     An earlier file is replaced whole, but nothing is deleted to make room: both are null where a folder lies at the
     path, a file lies where it needs a folder, or the store finds it too long.
     """
+    drafts = f"_drafts-{uuid.uuid4().hex}"
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = locate(folder)
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([row | _place(system, root, **row) for row in batch.to_pylist()], _PLACED)
+            placed = [row | _place(system, root, drafts, **row) for row in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(placed, _PLACED)
 
-    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = files.select("file_path", "parts").repartition(tasks, "file_path")
-    return stage(shared.mapInArrow(place, from_arrow_schema(_PLACED)))
+    store, top = locate(folder)
+    store.create_dir(f"{top}/{drafts}")
+    try:
+        return stage(shared.mapInArrow(place, from_arrow_schema(_PLACED)))
+    finally:
+        store.delete_dir(f"{top}/{drafts}")
 
 
-def _place(system: FileSystem, root: str, file_path: str, parts: str) -> dict:
-    target, draft = f"{root}/{file_path}", f"{root}/_draft-{uuid.uuid4().hex}"
+def _place(system: FileSystem, root: str, drafts: str, file_path: str, parts: str) -> dict:
+    target, draft = f"{root}/{file_path}", f"{root}/{drafts}/{uuid.uuid4().hex}"
     if not _make_way(system, target):
         return {}
     digest = hashlib.sha256()

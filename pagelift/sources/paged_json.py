@@ -9,7 +9,10 @@ Options, all but the first two optional:
 ``params``         A JSON object that is sent with every request for the server to filter by.
 ``take``           The page size (100).
 ``max_records``    Ask for no more records than this.
-``num_partitions`` The most requests in flight (8). With 1, pages are asked for strictly one after another.
+``pages_per_task`` The most pages in one range (64), and so the most that a lost task asks for again.
+``num_partitions`` Into how many ranges a shorter collection is cut (8). With 1, a single task asks for one
+                   page after another, without a search for the end.
+``start_page``     Where to begin (0), with ``start_seq`` records before it, and ``end_page`` where to stop.
 ``max_pages``      Fail with an error if the collection has not ended by then (no limit).
 ``timeout``        Seconds per request (30), with ``retries`` (2) and ``backoff`` (1).
 ``api_key_env``    The workers' environment variable with the key (``PAGELIFT_API_KEY``).
@@ -17,11 +20,12 @@ Options, all but the first two optional:
 ``transport``      ``module:function`` that opens something other than HTTP, such as a recording.
 =================  ========================================================================================
 
-Every action fetches again, and an offset is no snapshot: write the pages down once and work from that copy.
-Pages past the end may be among them, which ``operators.walk`` cuts off.
+Every action fetches again, with as many ranges at once as Spark has cores, and pages past the end may be among them.
+``operators.landing`` reads ``num_partitions`` ranges at a time instead, cuts at the end, and saves the pages.
 """
 
 import json
+import math
 import pkgutil
 import sys
 from bisect import bisect_left, bisect_right
@@ -66,13 +70,13 @@ class PagedJsonSource(DataSource):
 
 @dataclass
 class PageRange(InputPartition):
-    """The pages from ``start`` below ``end``; to the end of the data if that is None.
+    """The pages from ``start`` below ``end``, or to the end of the data if that comes first.
 
     ``known`` has those that were already fetched in the search for the end: a few dozen at most.
     """
 
     start: int
-    end: int | None
+    end: int
     known: dict[int, Response] = field(default_factory=dict)
 
 
@@ -99,6 +103,13 @@ class PagedJsonReader(DataSourceReader):
         self.take = int(options.get("take", DEFAULT_TAKE))
         self.max_records = int(options.get("max_records", sys.maxsize))
         self.num_partitions = int(options.get("num_partitions", 8))
+        self.pages_per_task = int(options.get("pages_per_task", 64))
+        # It takes two pages to see that a server ignores ``skip``.
+        if self.num_partitions < 1 or self.pages_per_task < 2:
+            raise ValueError("num_partitions must be at least 1, and pages_per_task at least 2")
+        self.start_page = int(options.get("start_page", 0))
+        self.start_seq = int(options.get("start_seq", self.start_page * self.take))
+        self.end_page = int(options.get("end_page", sys.maxsize))
         self.max_pages = int(options.get("max_pages", sys.maxsize))
         self.client = Client(
             timeout=float(options.get("timeout", Client.timeout)),
@@ -109,22 +120,30 @@ class PagedJsonReader(DataSourceReader):
             open_transport=pkgutil.resolve_name(options["transport"]) if "transport" in options else open_http,
         )
 
+    @property
+    def request(self) -> str:
+        """All that decides which records the pages hold, as one text that is the same for equal requests."""
+        cap = "" if self.max_records == sys.maxsize else f" up to {self.max_records} records"
+        payload = json.dumps(self._payload(0, self.take), sort_keys=True)
+        return f"{self.entity} by {self.method} {self.url} {payload}{cap}"
+
     def partitions(self) -> list[PageRange]:
-        if self.num_partitions <= 1 or self.take <= 0:
-            return [PageRange(0, None)]
+        if self.num_partitions == 1 or self.take <= 0 or self.end_page <= self.start_page:
+            return [PageRange(self.start_page, self.end_page)]
         probed: dict[int, Page] = {}
-        pages = self._find_last_page(probed) + 1
-        starts = sorted({pages * part // self.num_partitions for part in range(self.num_partitions)})
-        # The last range is open, since the collection may grow while it is read.
-        ranges = [PageRange(start, end) for start, end in pairwise([*starts, None])]
+        pages = self._find_last_page(probed) + 1 - self.start_page
+        parts = max(self.num_partitions, math.ceil(pages / self.pages_per_task))
+        starts = sorted({self.start_page + pages * part // parts for part in range(parts)})
+        # The last range goes on past the last page, since the collection may grow while it is read.
+        ranges = [PageRange(start, end) for start, end in pairwise([*starts, self.end_page])]
         for page_no, page in probed.items():
             ranges[bisect_right(starts, page_no) - 1].known[page_no] = Response(page.status, page.body)
         return ranges
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
         transport, page = self.client.open_transport(), None
-        wanted = self.max_records - partition.start * self.take
-        for page_no in range(partition.start, partition.end or sys.maxsize):
+        wanted = self.max_records - self._records_before(partition.start)
+        for page_no in range(partition.start, partition.end):
             take = min(self.take, wanted)
             if take <= 0:
                 break
@@ -134,25 +153,40 @@ class PagedJsonReader(DataSourceReader):
             wanted = wanted - len(page.items) if len(page.items) >= take else 0
 
     def _find_last_page(self, probed: dict[int, Page]) -> int:
-        """The API gives no total, so double the page number until past the end, then bisect."""
+        """The API gives no total, so double the page number until past the end, then bisect.
+
+        A later stretch of a collection most likely goes on to its ``end_page``, so there that page is tried first.
+        """
         transport = self.client.open_transport()
 
         def is_last_or_later(page_no: int) -> bool:
-            if (page_no + 1) * self.take >= self.max_records:
+            if self._records_before(page_no + 1) >= self.max_records:
                 return True
             probed[page_no] = self._ask(transport, page_no, self.take, probed.get(page_no // 2))
             return len(probed[page_no].items) < self.take
 
-        low, high = 0, 0
+        last = self.end_page - 1
+        low = high = self.start_page
+        if self.start_page and self.end_page < sys.maxsize:
+            high = max(low, min(last, self.max_pages - 1))
         while not is_last_or_later(high):
-            low, high = high + 1, max(high + 1, min(2 * high, self.max_pages - 1))
+            if high == last:
+                return last
+            low, high = high + 1, max(high + 1, min(2 * high, last, self.max_pages - 1))
         return bisect_left(range(high), True, lo=low, key=is_last_or_later)
 
+    def _records_before(self, page_no: int) -> int:
+        """At least so many, since a page may be over-full."""
+        return self.start_seq + (page_no - self.start_page) * self.take
+
+    def _payload(self, page_no: int, take: int) -> dict:
+        return self.defaults | {"skip": page_no * self.take, "take": take} | self.params
+
     def _ask(self, transport: Transport, page_no: int, take: int, before: Page | None) -> Page:
         credentials = self.client.credentials()
         if not credentials:
             raise ValueError(f"No credentials: set {self.client.api_key_env} or {self.client.token_env} on the workers")
         if page_no >= self.max_pages:
             raise RuntimeError(f"{self.url} has not ended after {self.max_pages} pages")
-        payload = self.defaults | {"skip": page_no * self.take, "take": take} | self.params
+        payload = self._payload(page_no, take)
         return self.client.fetch_page(transport, self.method, self.url, payload, credentials, before)
