@@ -150,7 +150,9 @@ class Client:
         return page
 
 
-def parse_json(text: str | None, parse_int: Callable[[str], Any] = int) -> tuple[bool, Any]:
+def parse_json(
+    text: str | None, parse_int: Callable[[str], Any] = int, parse_float: Callable[[str], Any] = float
+) -> tuple[bool, Any]:
     """Whether the text is strict JSON, at any depth, and its value.
 
     Python refuses to convert integers of thousands of digits, so pass ``str`` or ``float`` for texts from outside.
@@ -159,7 +161,7 @@ def parse_json(text: str | None, parse_int: Callable[[str], Any] = int) -> tuple
     def refuse(constant: str) -> None:
         raise json.JSONDecodeError("Not a number", constant, 0)
 
-    decoder = json.JSONDecoder(parse_constant=refuse, parse_int=parse_int)
+    decoder = json.JSONDecoder(parse_constant=refuse, parse_int=parse_int, parse_float=parse_float)
     try:
         try:
             return True, decoder.decode(text or "")

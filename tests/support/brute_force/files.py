@@ -4,6 +4,7 @@ import ast
 import warnings
 from itertools import groupby
 
+from tests.support.brute_force import terms
 from tests.support.brute_force.terms import BROKEN, compact, header, parse, record_id, text, updated_at
 
 
@@ -126,3 +127,21 @@ def stream_export_folder(tables):
         for line_no, value in json_lines(file.content):
             if isinstance(value, dict):
                 yield *collection, line_no, file.run_id, record_id(value), text(value, "note")
+
+
+def load_export_archive(tables):
+    def entries(file):
+        if file.out_format != "csv":
+            return [value for _, value in json_lines(file.content) if file.out_format == "jsonl"]
+        names, *rows = csv_rows(file.content) or [None]
+        ended = rows if file.content.endswith("\n") else rows[:-1]
+        return [dict(zip(names, (cell or None for cell in row))) for row in ended if row and len(row) == len(names)]
+
+    collections, versions = {run.run_id: (run.account_id, run.entity) for run in tables.export_runs}, {}
+    for file in sorted(tables.export_files, key=lambda file: (file.written_at, file.run_id)):
+        for value in filter(record_id, entries(file) if file.run_id in collections else []):
+            versions.setdefault((*collections[file.run_id], record_id(value)), []).append((file, value))
+    landed = terms.current(tables)
+    for key, copies in versions.items():
+        file, value = max(reversed(copies), key=lambda copy: terms.null_lowest(updated_at(copy[1])))
+        yield *key, file.run_id, file.out_format, updated_at(value), text(value, "note"), len(copies), key not in landed

@@ -109,3 +109,22 @@ def merge_confirmed_contacts(tables):
         shown = (text(record, key) for key in ("name", "email", "phone", "address"))
         repointed = sum(named[row.account_id, row.record_id] for row in absorbed)
         yield survivor.account_id, survivor.record_id, len(absorbed) + 1, *shown, repointed
+
+
+def unnest_into_tables(tables):
+    def leaves(value, path=""):
+        """The scalars and arrays that only objects lead to."""
+        if not isinstance(value, dict):
+            return [(path, value)]
+        steps = {key: key.replace("~", "~0").replace("/", "~1").replace("*", "~2") for key in value}
+        return [leaf for key in value for leaf in leaves(value[key], f"{path}/{steps[key]}")]
+
+    def rows(value, table, row, parent):
+        found = dict(leaves(value))
+        cells = [(path, text(found, path)) for path in found if not isinstance(found[path], list | None)]
+        yield from ((table, row, parent, *cell) for cell in cells or [("", None)])
+        for path, items in found.items():
+            for at, item in enumerate(items if isinstance(items, list) else []):
+                yield from rows(item, f"{table}{path}/*", f"{row}{path}/{at}", row)
+
+    return [(*key, *cell) for key, row in current(tables).items() for cell in rows(row.value, "", "", None)]

@@ -6,6 +6,7 @@ from pagelift.plans import (
     changes,
     entities,
     export_files,
+    flat_tables,
     identities,
     page_audits,
     pages,
@@ -35,6 +36,7 @@ JOBS_WITH_LARGE_PATHS = [
     changes.field_change_log,
     pages.end_of_data_cut,
     pages.record_cap,
+    records.ordered_key_union,
     page_audits.page_gap_audit,
     page_audits.stuck_paging_audit,
     sync.propagate_deletions,
@@ -57,7 +59,6 @@ EXACT_JOBS = [
     pages.envelope_unwrap,
     pages.page_flatten,
     pages.failed_page_check,
-    records.ordered_key_union,
     records.align_records,
     records.records_to_jsonl,
     records.records_to_csv,
@@ -89,6 +90,7 @@ EXACT_JOBS = [
     changes.snapshot_diff,
     relations.invoice_lines_table,
     warehouse.load_warehouse_tables,
+    flat_tables.unnest_into_tables,
     latency.learn_page_latency,
 ]
 STREAM_INPUTS = {
