@@ -1,16 +1,19 @@
 """Words reduced to hashes, and Smith-Waterman alignment of many pairs of word sequences at once."""
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from pagelift.llm.batches import starts_of
+from pagelift.llm.batches import lengths, starts_of
 
 MATCH, MISMATCH, GAP = 2, -1, -1
+#: Stands in an item for a word that matches none.
+BLANK = 0
 _CELLS_AT_ONCE = 2**16
+_CHARACTERS_AT_ONCE = 2**18
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -28,62 +31,80 @@ class Words(NamedTuple):
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Words":
+        """The characters are worked on in pieces of bounded size. A word that a piece cuts off begins the next."""
         strings = texts.to_pylist()
-        text_starts = starts_of(np.array([len(string) + 1 for string in strings], np.int64)) + 1
-        points = np.frombuffer(" ".join(["", *strings, ""]).encode("utf-32-le"), "<u4").astype(np.intp)
-        seen = np.flatnonzero(np.bincount(points))
-        folded, alone = np.zeros(seen[-1] + 1, np.uint64), np.zeros(seen[-1] + 1, bool)
-        folded[seen], alone[seen] = zip(*map(_classify, map(chr, seen)))
-
-        inside, flowing = (folded > 0)[points], ((folded > 0) & ~alone)[points]
-        joined = flowing[1:] & flowing[:-1]
-        starts, ends = np.flatnonzero(inside[1:] & ~joined) + 1, np.flatnonzero(inside[:-1] & ~joined) + 1
-
-        # A polynomial hash of the whole batch, out of which each word's share is shifted back to position zero.
-        powers = np.cumprod(np.full(len(points), _MIX))
-        sums = np.cumsum(folded[points] * powers)
-        hashes = (sums[ends - 1] - sums[starts - 1]) * powers[::-1][starts]
-        hashes *= np.uint64(pow(int(_MIX), -len(points), 2**64))
+        text_starts = starts_of(np.array([len(string) + 1 for string in strings], np.int64))
+        joined, found = " ".join(strings), []
+        done, size = 0, _CHARACTERS_AT_ONCE
+        while not found or done < len(joined):
+            hashes, starts, ends = _words_in(joined[done : done + size])
+            is_whole = ends < size
+            found.append((hashes[is_whole], done + starts[is_whole], done + ends[is_whole]))
+            step = size if is_whole.all() else int(starts[-1])
+            done, size = done + step, _CHARACTERS_AT_ONCE if step else 2 * size
+        hashes, starts, ends = map(np.concatenate, zip(*found))
         rows = np.repeat(np.arange(len(strings)), np.diff(np.searchsorted(starts, text_starts), append=len(starts)))
-        return cls(rows, _mixed(hashes), starts - text_starts[rows], ends - text_starts[rows])
+        return cls(rows, hashes, starts - text_starts[rows], ends - text_starts[rows])
 
-    def grams(self, size: int) -> "Words":
-        """Every run of ``size`` words within a text, described like a word."""
-        count = max(0, len(self.rows) - size + 1)
-        hashes = self.hashes[:count]
-        for shift in range(1, size):
-            hashes = _mixed(hashes.view(np.uint64) * _MIX + self.hashes[shift : shift + count].view(np.uint64))
-        runs = Words(self.rows[:count], hashes, self.starts[:count], self.ends[size - 1 :])
-        return runs.where(runs.rows == self.rows[size - 1 :])
+    def grams(self, shape: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of the first word, and the hash, of every n-gram of that ``shape`` within one text."""
+        hashes = gram_hashes(self.hashes, shape)
+        places = np.flatnonzero(self.rows[: len(hashes)] == self.rows[shape[-1] :])
+        return places, hashes[places]
 
-    def where(self, chosen: np.ndarray) -> "Words":
-        return Words(*(column[chosen] for column in self))
 
+class Sequences(NamedTuple):
+    """Stretches of one array of word ``hashes``. They may overlap."""
 
-class Alignments(NamedTuple):
-    """For each pair the best score, the item's number of words, and the characters of the passage that are aligned."""
-
-    scores: np.ndarray
-    item_words: np.ndarray
+    hashes: np.ndarray
     starts: np.ndarray
-    ends: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, lists: pa.ListArray) -> "Sequences":
+        return cls(lists.flatten().to_numpy(), starts_of(lengths(lists)), lengths(lists))
+
+    def padded(self, chosen: np.ndarray, padding: int) -> np.ndarray:
+        columns = np.arange(self.sizes[chosen].max())
+        taken = self.hashes.take(self.starts[chosen, None] + columns, mode="clip")
+        return np.where(columns < self.sizes[chosen, None], taken, padding)
+
 
+def gram_hashes(words: np.ndarray, shape: Sequence[int]) -> np.ndarray:
+    """For each word that has enough behind it, a hash of those at the distances ``shape``, of which the first is 0."""
+    count = max(0, len(words) - shape[-1])
+    hashes = words[:count]
+    for shift in shape[1:]:
+        hashes = _mixed(hashes.view(np.uint64) * _MIX + words[shift : shift + count].view(np.uint64))
+    return hashes
 
-def align(items: pa.Array, passages: pa.Array) -> Alignments:
-    """The best local alignment of each item's words with those of the passage in the same row."""
-    item_words, passage_words = Words.of(items), Words.of(passages)
-    heights, widths = (np.bincount(words.rows, minlength=len(items)) for words in (item_words, passage_words))
-    item_starts, passage_starts = starts_of(heights), starts_of(widths)
-    scores, firsts, stops = np.zeros((3, len(items)), np.int64)
-    for pairs in _similar_pairs(heights, widths):
-        scores[pairs], firsts[pairs], stops[pairs] = _smith_waterman(
-            _padded(item_words.hashes, item_starts[pairs], heights[pairs], 0),
-            _padded(passage_words.hashes, passage_starts[pairs], widths[pairs], 1),
-        )
-    starts, ends = np.zeros((2, len(items)), np.int64)
-    starts[scores > 0] = passage_words.starts[(passage_starts + firsts)[scores > 0]]
-    ends[scores > 0] = passage_words.ends[(passage_starts + stops - 1)[scores > 0]]
-    return Alignments(scores, heights, starts, ends)
+
+def align(items: Sequences, passages: Sequences) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The score of the best local alignment of each item with its passage, and the range of passage words in it."""
+    scores, firsts, stops = np.zeros((3, len(items.sizes)), np.int64)
+    for pairs in _similar_pairs(items.sizes, passages.sizes):
+        found = _smith_waterman(items.padded(pairs, BLANK), passages.padded(pairs, ~BLANK))
+        scores[pairs], firsts[pairs], stops[pairs] = found
+    return scores, firsts, stops
+
+
+def _words_in(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, start and end of each word."""
+    points = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4").astype(np.intp)
+    seen = np.flatnonzero(np.bincount(points))
+    folded, alone = np.zeros(seen[-1] + 1, np.uint64), np.zeros(seen[-1] + 1, bool)
+    folded[seen], alone[seen] = zip(*map(_classify, map(chr, seen)))
+
+    inside, flowing = (folded > 0)[points], ((folded > 0) & ~alone)[points]
+    joined = flowing[1:] & flowing[:-1]
+    starts, ends = np.flatnonzero(inside[1:] & ~joined), np.flatnonzero(inside[:-1] & ~joined)
+
+    # A polynomial hash of the whole text, out of which each word's share is shifted back to position zero.
+    powers = np.cumprod(np.full(len(points), _MIX))
+    sums = np.cumsum(folded[points] * powers)
+    hashes = (sums[ends] - sums[starts]) * powers[::-1][starts + 1]
+    hashes *= np.uint64(pow(int(_MIX), -len(points), 2**64))
+    return _mixed(hashes), starts, ends
 
 
 def _classify(character: str) -> tuple[int, bool]:
@@ -106,11 +127,6 @@ def _similar_pairs(heights: np.ndarray, widths: np.ndarray) -> Iterator[np.ndarr
         yield from (members[first : first + step] for first in range(0, len(members), step))
 
 
-def _padded(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray, padding: int) -> np.ndarray:
-    columns = np.arange(sizes.max())
-    return np.where(columns < sizes[:, None], values.take(starts[:, None] + columns, mode="clip"), padding)
-
-
 def _smith_waterman(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fill all pairs' tables one item word at a time, and return each best score and its range of passage words.
 

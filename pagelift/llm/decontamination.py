@@ -1,11 +1,12 @@
 """Find copies of benchmark items in training documents, also edited or partial ones, by seeding and aligning.
 
-Each item offers its rare word n-grams as seeds. Documents are joined to items on those, and the passage around each
-cluster of hits is aligned with the item. Neither side need be small: only a filter of fixed size is sent to all tasks,
-and it lets through just the few n-grams that may be seeds.
+Each item offers its rare word n-grams as seeds (see :mod:`leak_seeds`). Documents are joined to items on those, and the
+passage around each cluster of hits is aligned with the item. Neither side need be small: only a filter of fixed size is
+sent to all tasks, and it lets through just the few n-grams that may be seeds.
 """
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,104 +15,81 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagelift.llm.alignment import MATCH, Words, align
-from pagelift.llm.batches import as_lists, lengths, slices, with_computed
+from pagelift.llm.alignment import GAP, MATCH, Sequences, Words, align
+from pagelift.llm.batches import as_lists, lengths, slices, starts_of, with_computed
 from pagelift.llm.documents import KEY, key_columns, packed, text_or_empty
+from pagelift.llm.leak_seeds import SHAPES, LeakRules, SearchPlan, distinct_items, plan_search
 from pagelift.llm.sparse_join import attach_sparse
 from pagelift.operators.joins import Lookup, attach
-from pagelift.storage import stage
+from pagelift.sinks.tables import publish
 
 # The filter takes 8 MB at most.
 FILTER_BITS = 26
 _SLICE_SIZE = 2**17
-_GRAMS = "array<struct<gram: long, start: long>>"
+# A match pays for so many added words, so no best alignment spans more passage words for each word of the item.
+_REACH = 1 + MATCH // -GAP
 _ADDED = ("contaminated", "n_items", "item_id", "similarity", "match_start", "match_end")
 
 
-@dataclass(frozen=True)
-class LeakRules:
-    """What counts as a leak, and which n-grams are rare enough to be looked for.
-
-    An alignment scores 2 for a matching word and -1 for each word replaced, added or left out. It is a leak if it is
-    worth as much as ``min_similarity`` of the item's words, but at least ``min_words`` or the whole item; or as much as
-    ``sure_words`` words, however long the item is. Items under ``shortest_item`` words prove nothing and are ignored.
-
-    An n-gram of any of the ``seed_sizes`` is rare if, by the corpus's word frequencies, chance puts it at fewer than
-    one in ``10 ** rarity`` positions. So that every stretch of an item has a seed, the rarest of any ``seed_spacing``
-    neighbouring n-grams of each size is one too. A copy with a word replaced after every n keeps only one in n + 1 of
-    the n-grams, so the rarest of each such series is a seed as well.
-
-    N-grams in over ``template_items`` distinct items are the benchmark's own boilerplate if they cover fewer than
-    ``sure_words`` of an item's words, and then its seeds only if it has nothing more distinctive. An item that shares
-    more, in one stretch or several, like a reading passage or a problem with other numbers, is seeded like any other.
-    """
-
-    min_similarity: float = 0.4
-    min_words: int = 6
-    sure_words: int = 13
-    shortest_item: int = 5
-    seed_sizes: tuple[int, ...] = (2, 3)
-    rarity: float = 9.0
-    seed_spacing: int = 4
-    template_items: int = 20
-
-
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), skipped_path: str | None = None
+) -> DataFrame:
     """Add to each row of ``docs`` whether its ``text`` leaks any of the ``benchmark`` (``item_id``, ``text``).
 
     ``contaminated`` and ``n_items``, the number of distinct leaked texts, are never null. ``item_id``, ``similarity``
     (the score as a share of a perfect one), ``match_start`` and ``match_end`` (character offsets) describe the most
-    similar leak, or are null. Ties and items with one text go to the smallest ``item_id``, then to the first place.
+    similar leak, or are null. Ties and items with one text go to the smallest ``item_id``, then to the first place. An
+    item of a family of which the document has no seed of its own is scored on its shared words alone.
 
-    Null and empty texts leak nothing, on either side. Repeated rows are judged alike, and ids may be null or repeated.
+    Items that are empty, or so short and ordinary that a copy proves nothing, are counted in a warning and published
+    at ``skipped_path``. Null and empty documents leak nothing, and those of any length are searched whole. Repeated
+    rows are judged alike, and ids may be null or repeated. Columns named like the added ones are replaced. An empty
+    corpus stays empty, and against an empty benchmark every row is clean.
     """
     best = F.min_by(F.struct(*_ADDED[2:]), F.struct(-F.col("similarity"), "item_id", "match_start", "match_end"))
-    findings = find_leaks(docs, benchmark, rules).groupBy(*KEY).agg(
-        F.count_distinct("item").alias("n_items"), best.alias("best")
-    )
+    leaks = find_leaks(docs, benchmark, rules, skipped_path)
+    findings = leaks.groupBy(*KEY).agg(F.sum("n_items").alias("n_items"), best.alias("best"))
     return attach_sparse(packed(docs, *_ADDED), findings.select(*KEY, "n_items", "best.*"), KEY, "left").selectExpr(
         "document.*", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", *_ADDED[2:]
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), skipped_path: str | None = None
+) -> DataFrame:
     """The rows that :func:`flag_contaminated` finds clean, unchanged."""
-    leaking = find_leaks(docs, benchmark, rules).select(*KEY).distinct()
+    leaking = find_leaks(docs, benchmark, rules, skipped_path).select(*KEY).distinct()
     return attach_sparse(packed(docs), leaking, KEY, "left_anti").select("document.*")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """One row for each leaking passage, with its document's key, its item, its score and its place."""
-    texts = docs.select(*key_columns(), text_or_empty().alias("text"))
-    distinct = benchmark.groupBy(text_or_empty().alias("item_text")).agg(F.min("item_id").alias("item_id"))
-    items = Lookup.of(distinct.withColumn("item", F.xxhash64("item_text")))
-    seeds = Lookup.of(_rare_seeds(texts, items.rows, rules))
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), skipped_path: str | None = None
+) -> DataFrame:
+    """One row for each document and item or family that it leaks, with the best passage's score and place.
 
-    # Hits that would have the item begin at about the same place belong to one passage.
-    hits = attach(_find_grams(texts, HashFilter.of(seeds.rows, "gram"), rules.seed_sizes), seeds, ["gram"])
-    origins = hits.selectExpr(*KEY, "item", "item_chars", "start - item_start AS origin")
-    regions = origins.groupBy(*KEY, "item", "item_chars", F.expr("floor(origin / item_chars)")).agg(
-        F.expr("int(greatest(min(origin) - item_chars div 2, 0)) AS start"),
-        F.expr("int(max(origin) + item_chars + item_chars div 2) AS end"),
-    )
-    passages = attach_sparse(texts, regions.select(*KEY, "item", "start", "end"), KEY).selectExpr(
-        *KEY, "item", "start", "substring(text, start + 1, end - start) AS passage"
-    )
-    aligned = with_computed(
-        attach(passages, items, ["item"]),
-        [F.col("passage"), F.col("item_text")],
-        "score long, item_words long, match_start long, match_end long",
-        lambda passages, items: align(items, passages),
-    )
-    needed = f"greatest({rules.min_similarity} * item_words, least(item_words, {rules.min_words}))"
-    return aligned.where(f"score >= {MATCH} * least({needed}, {rules.sure_words})").selectExpr(
+    ``n_items`` says for how many items a row stands. An item that its family's row stands for counts 0 in its own.
+    """
+    texts, items = docs.select(*key_columns(), text_or_empty().alias("text")), distinct_items(benchmark)
+    plan = plan_search(items, _count_words(texts, HashFilter.of(items.select(F.explode("words")), "col")), rules)
+    if plan.n_skipped:
+        logging.getLogger(__name__).warning("%d benchmark items are too short to prove a leak.", plan.n_skipped)
+    if skipped_path:
+        publish(plan.skipped, skipped_path)
+
+    passage = F.struct("score", "match_start", "match_end")
+    best = F.min_by(passage, F.struct(-F.col("score"), "match_start", "match_end")).alias("best")
+    scores = _aligned(texts, _passages(texts, plan)).groupBy(*KEY, "target").agg(best).select(*KEY, "target", "best.*")
+    leaks = attach(scores, plan.credits, ["target"]).where("score >= array_min(levels.needed)")
+    family_score = F.expr("max(IF(target = family, score, 0))").over(Window.partitionBy(*KEY, "family"))
+    is_new = "level.needed <= score AND (target = family OR level.needed > family_score)"
+    return leaks.withColumn("family_score", family_score).selectExpr(
         *KEY,
-        "item",
+        f"aggregate(levels, 0L, (items, level) -> items + IF({is_new}, level.items, 0)) AS n_items",
         "item_id",
         "score",
         f"score / ({MATCH} * item_words) AS similarity",
-        "start + match_start AS match_start",
-        "start + match_end AS match_end",
+        "match_start",
+        "match_end",
     )
 
 
@@ -139,54 +117,6 @@ class HashFilter:
         return bits
 
 
-def _rare_seeds(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
-    """``gram``, ``item``, ``item_start`` and ``item_chars`` of each seed."""
-    words = stage(_item_words(items, rules))
-    counts = _count_words(texts, HashFilter.of(words, "word"))
-    sharing = words.where("gram IS NOT NULL").groupBy("gram").agg(F.count_distinct("item").alias("items"))
-    templates = sharing.where(f"items > {rules.template_items}")
-    words = attach(words, counts, ["word"], "left").fillna({"count": 1})
-    words = attach(words, templates, ["gram"], "left").fillna({"items": 0})
-
-    item = Window.partitionBy("item", "size")
-    along = item.orderBy("position")
-    surprise = F.log10(F.lit(counts.observed["total"] or 1) / F.col("count"))
-    sums = (F.when(F.col("size") == n, F.sum(surprise).over(along.rowsBetween(0, n - 1))) for n in rules.seed_sizes)
-    covers = (F.when(F.col("size") == n, F.max("items").over(along.rowsBetween(1 - n, 0))) for n in rules.seed_sizes)
-    words = words.withColumns({"rarity": F.coalesce(*sums), "is_shared": F.coalesce(*covers) > 0})
-    grams = words.withColumn("shared_words", F.count_if("is_shared").over(item)).where("gram IS NOT NULL")
-    grams = grams.withColumn("fewest", F.min("items").over(item))
-    grams = grams.where(f"items = fewest OR shared_words >= {rules.sure_words}")
-
-    ahead, behind = along.rowsBetween(0, rules.seed_spacing - 1), along.rowsBetween(1 - rules.seed_spacing, 0)
-    starts_stretch = (F.count("*").over(ahead) == rules.seed_spacing) | (F.row_number().over(along) == 1)
-    series = Window.partitionBy("item", "size", F.expr("position % (size + 1)"))
-    return (
-        grams.withColumn("rarest_ahead", F.when(starts_stretch, F.max("rarity").over(ahead)))
-        .withColumn("leads_stretch", F.col("rarity") >= F.min("rarest_ahead").over(behind))
-        .withColumn("leads_series", F.col("rarity") >= F.max("rarity").over(series))
-        .where(f"rarity >= {rules.rarity} OR leads_stretch OR leads_series")
-        .select("gram", "item", "item_start", "item_chars")
-    )
-
-
-def _item_words(items: DataFrame, rules: LeakRules) -> DataFrame:
-    """For each seed ``size``, each ``word`` of the items that are long enough, with any ``gram`` that starts there."""
-
-    def split(texts: pa.Array) -> list[pa.Array]:
-        words = Words.of(texts)
-        return [_listed(words.grams(size), len(texts)) for size in (1, *rules.seed_sizes)]
-
-    schema = f"words {_GRAMS}, {_gram_columns(rules.seed_sizes)}"
-    listed = with_computed(items, [F.col("item_text")], schema, split).where(f"size(words) >= {rules.shortest_item}")
-    by_size = ", ".join(f"{size}, grams_{size}" for size in rules.seed_sizes)
-    return (
-        listed.selectExpr("*", "length(item_text) AS item_chars", f"explode(map({by_size})) AS (size, grams)")
-        .selectExpr("item", "item_chars", "size", "posexplode(arrays_zip(words, grams)) AS (position, at)")
-        .selectExpr("* EXCEPT (at)", "at.words.gram AS word", "at.grams.gram", "at.grams.start AS item_start")
-    )
-
-
 def _count_words(texts: DataFrame, wanted: HashFilter) -> Lookup:
     """The ``count`` of each ``word`` that passes and, under null, of the others, with their ``total`` observed."""
 
@@ -205,21 +135,46 @@ def _count_words(texts: DataFrame, wanted: HashFilter) -> Lookup:
     return Lookup.of(partial.groupBy("word").agg(F.sum("count").alias("count")), total=F.sum("count"))
 
 
-def _find_grams(texts: DataFrame, wanted: HashFilter, sizes: Sequence[int]) -> DataFrame:
-    """The key, ``gram`` and character offset ``start`` of each n-gram that passes."""
-
-    def find(batch: pa.Array) -> list[pa.Array]:
-        found = map(Words.of(batch).grams, sizes)
-        return [_listed(grams.where(wanted.passes(grams.hashes)), len(batch)) for grams in found]
-
-    listed = with_computed(texts, [F.col("text")], _gram_columns(sizes), find, _SLICE_SIZE)
-    return listed.select(*KEY, F.inline(F.concat(*(f"grams_{size}" for size in sizes))))
-
-
-def _gram_columns(sizes: Sequence[int]) -> str:
-    return ", ".join(f"grams_{size} {_GRAMS}" for size in sizes)
+def _passages(texts: DataFrame, plan: SearchPlan) -> DataFrame:
+    """For each document that has any, the ``passages`` to align: a ``target``, its ``words``, and a range of words.
 
+    Hits that would have the target begin at about the same word belong to one passage. It reaches as far as any
+    alignment through one of them can.
+    """
+    wanted = HashFilter.of(plan.seeds.rows, "gram")
 
-def _listed(grams: Words, texts: int) -> pa.Array:
-    entries = pa.StructArray.from_arrays([grams.hashes, grams.starts], ["gram", "start"])
-    return as_lists(entries, np.bincount(grams.rows, minlength=texts))
+    def find(batch: pa.Array) -> list[pa.Array]:
+        words = Words.of(batch)
+        found = (np.stack(grams)[:, wanted.passes(grams[1])] for grams in map(words.grams, SHAPES))
+        places, grams = np.concatenate(list(found), axis=1)
+        rows = words.rows[places]
+        hits = pa.StructArray.from_arrays([grams, places - np.searchsorted(words.rows, rows)], ["gram", "at"])
+        return [as_lists(hits.take(np.argsort(places)), np.bincount(rows, minlength=len(batch)))]
+
+    listed = with_computed(texts, [F.col("text")], "hits array<struct<gram long, at long>>", find, _SLICE_SIZE)
+    hits = attach(listed.select(*KEY, F.inline("hits")), plan.seeds, ["gram"])
+    clusters = hits.groupBy(*KEY, "target", F.expr("floor((at - position) / size)")).agg(
+        F.expr(f"min(at - {_REACH} * position) AS first"),
+        F.expr(f"max(at + {_REACH} * (size - position)) AS stop"),
+        F.expr("bool_or(is_strong) OR min(gram) < max(gram) AS is_likely"),
+    )
+    passages = attach(clusters.where("is_likely"), plan.words, ["target"])
+    return passages.groupBy(*KEY).agg(F.collect_list(F.struct("target", "words", "first", "stop")).alias("passages"))
+
+
+def _aligned(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """One row per passage, with its ``target``, its ``score``, and the characters that are aligned."""
+    names = ["target", "score", "match_start", "match_end"]
+
+    def score(batch: pa.Array, listed: pa.ListArray) -> list[pa.Array]:
+        words, (targets, items, firsts, stops) = Words.of(batch), listed.flatten().flatten()
+        sizes = np.bincount(words.rows, minlength=len(batch))
+        before, sizes = (np.repeat(by_text, lengths(listed)) for by_text in (starts_of(sizes), sizes))
+        firsts, stops = (before + np.clip(bounds.to_numpy(), 0, sizes) for bounds in (firsts, stops))
+        scores, starts, ends = align(Sequences.of(items), Sequences(words.hashes, firsts, stops - firsts))
+        found = [targets, scores, words.starts[firsts + starts], words.ends[firsts + ends - 1]]
+        return [as_lists(pa.StructArray.from_arrays(found, names), lengths(listed))]
+
+    schema = f"aligned array<struct<{', '.join(f'{name} long' for name in names)}>>"
+    rows = with_computed(attach_sparse(texts, passages, KEY), [F.col("text"), F.col("passages")], schema, score)
+    return rows.select(*KEY, F.inline("aligned"))

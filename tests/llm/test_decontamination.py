@@ -3,25 +3,35 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pagelift.llm import decontamination
-from pagelift.llm.alignment import Words, align
+from pagelift.llm import alignment, decontamination
+from pagelift.llm.alignment import Sequences, Words, align
 from pagelift.operators import joins
+from pagelift.sinks.tables import read_published
+from pagelift.storage import checkpoint
 from tests.llm import brute_force
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, in_order, prose, rows_of
 
 BENCHMARK = "item_id bigint, text string"
-SEQUENCES = st.lists(st.sampled_from(["a", "b", "cc", "dé"]), max_size=25)
+SEQUENCES = st.lists(st.integers(1, 4), max_size=25)
 PREAMBLE = "which among these several statements holds"
 
 
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.tuples(SEQUENCES, SEQUENCES), min_size=1))
 def test_alignment_equals_brute_force(pairs):
-    items, passages = ([", ".join(words) for words in side] for side in zip(*pairs))
-    aligned = align(pa.array(items), pa.array(passages))
-    for (item, passage), text, score, n_words, start, end in zip(pairs, passages, *aligned):
-        assert (score, n_words) == (brute_force.alignment_score(item, passage), len(item))
-        assert brute_force.alignment_score(item, text[start:end].split(", ")) == score
+    aligned = align(*(Sequences.of(pa.array(side, pa.list_(pa.int64()))) for side in zip(*pairs)))
+    for (item, passage), score, first, stop in zip(pairs, *aligned):
+        assert score == brute_force.alignment_score(item, passage)
+        assert score == brute_force.alignment_score(item, passage[first:stop])
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.text("abé 日.", max_size=30), min_size=1), st.integers(1, 9))
+def test_words_do_not_depend_on_the_pieces_that_they_are_found_in(texts, piece):
+    whole = Words.of(pa.array(texts))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(alignment, "_CHARACTERS_AT_ONCE", piece)
+        assert [column.tolist() for column in Words.of(pa.array(texts))] == [column.tolist() for column in whole]
 
 
 def test_words_ignore_case_punctuation_and_their_place_in_the_batch():
@@ -54,7 +64,7 @@ def test_copies_are_caught_and_clean_documents_are_not(spark, monkeypatch, broad
     clean = [(n, f"{prose(n, 150)} {PREAMBLE} {' '.join(words[5][:4])}") for n in range(200, 300)]
     clean += [(0, text) for text in ODD_TEXTS] + [(None, " ".join(sorted(words[6])))]
     benchmark = [*items.items(), (90, items[0]), (91, None), (92, ""), (93, "the of")]
-    benchmark += [(n, f"{PREAMBLE} {prose(2000 + n, 8)}") for n in range(300, 330)]
+    benchmark += [(n, f"{PREAMBLE} {prose(2000 + n, 16)}") for n in range(300, 330)]
 
     docs = spark.createDataFrame([row[:2] for row in leaking] + clean, DOCUMENTS)
     flagged = decontamination.flag_contaminated(docs, spark.createDataFrame(benchmark, BENCHMARK)).collect()
@@ -96,7 +106,7 @@ def test_text_that_many_items_share_leaks_them_all(spark, monkeypatch, broadcast
         (1, 25, 100, 77 / 80),
         (2, 25, 200, 68 / 80),
         (3, 25, 300, 13 / 16),
-        (4, 0, None, None),
+        (4, 25, 400, 12 / 15),
     ]
 
 
@@ -108,3 +118,27 @@ def test_edited_copies_that_keep_only_ordinary_pairs_are_caught(spark):
     docs = spark.createDataFrame(list(enumerate(copies + clean)), DOCUMENTS)
     kept = decontamination.drop_contaminated(docs, spark.createDataFrame([(1, " ".join(words))], BENCHMARK))
     assert rows_of(kept, "text") == in_order(zip(clean))
+
+
+def test_a_shared_passage_is_aligned_once_per_document(spark, monkeypatch):
+    def noting(*given):
+        alignments.append(checkpoint(aligned(*given)))
+        return alignments[0]
+
+    alignments, aligned = [], decontamination._aligned
+    monkeypatch.setattr(decontamination, "_aligned", noting)
+    items = [(n, f"{prose(1, 80)} ask{n} about{n} this{n}") for n in range(100)]
+    docs = [(n, f"{prose(100 + n, 50)} {prose(1, 80)} {prose(400 + n, 50)}") for n in range(200)] + [(200, items[7][1])]
+    flagged = decontamination.flag_contaminated(*map(spark.createDataFrame, (docs, items), (DOCUMENTS, BENCHMARK)))
+    expected = [(n, 100, 0, 80 / 83) for n in range(200)] + [(200, 100, 7, 1.0)]
+    assert rows_of(flagged, "doc_id", "n_items", "item_id", "similarity") == in_order(expected)
+    assert alignments[0].count() <= len(docs) + len(items)
+
+
+def test_short_items_are_found_if_they_are_rare_and_reported_if_not(spark, tmp_path, caplog):
+    items = [(1, "quaint zephyr vexed jumbo"), (2, "Quixotic, wombat!"), (3, "the of"), (4, "zephyr"), (5, None)]
+    docs = [(n, f"{prose(n, 300)} {text or ''} {prose(n + 9, 300)}") for n, text in items]
+    frames = map(spark.createDataFrame, (docs, items), (DOCUMENTS, BENCHMARK))
+    kept = decontamination.drop_contaminated(*frames, skipped_path=str(tmp_path))
+    assert rows_of(kept, "doc_id") == rows_of(read_published(spark, str(tmp_path)), "item_id") == [(3,), (4,), (5,)]
+    assert "3 benchmark items" in caplog.text
