@@ -6,7 +6,6 @@ is doubled, and one is put after the first character of each control string, so
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import groupby
 
 import pyarrow as pa
@@ -16,52 +15,36 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pagelift.llm.batches import SLICE_SIZE, lengths, slices
+from pagelift.llm.chat_windows import Budget, choose_windows
 from pagelift.llm.documents import text_or_empty
 from pagelift.operators import joins
-from pagelift.operators.ordering import OrderedGroups
-from pagelift.storage import stage
 
 ROLE_OPEN, ROLE_CLOSE, TURN_END = "<|", "|>\n", "</s>\n"
 #: This template's markers, and those of other common templates that a tokenizer might take for its own.
 CONTROL_STRINGS = ("<|", "|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
-#: What a turn's markers count against the budget.
-MARKER_TOKENS = 4
-# A conversation is worked on in sections of so many turns, so that a huge one is spread over many tasks.
-SECTION_TURNS = 256
-_BLOCK_TURNS = 16 * SECTION_TURNS
-#: The sections of a conversation are gathered into one value only while their windows measure no more than this.
+#: The windows of a conversation are gathered into one value for its digests only while they measure no more than this.
 GATHERED_BYTES = 32 * 2**20
 
 
-@dataclass(frozen=True)
-class Budget:
-    """The tokens in a window, and how much of the dialogue before it a window may repeat."""
-
-    window_tokens: int = 1024
-    history_turns: int = 2
-    history_tokens: int = 256
-
-    def __post_init__(self) -> None:
-        if self.window_tokens < 1 or not 0 <= self.history_turns <= SECTION_TURNS:
-            raise ValueError(f"window_tokens must be positive, and history_turns between 0 and {SECTION_TURNS}.")
-
-
 def format_windows(turns: DataFrame, budget: Budget = Budget(), tokens: Column | None = None) -> DataFrame:
     """Cut conversations (``conv_id``, ``turn``, ``role``, ``text``) into windows of whole turns, one row each.
 
     Every turn is new in exactly one window. A window takes new turns as long as they fit. Before them it repeats the
     conversation's first system turn, and as much history as ``budget`` allows. ``tokens`` gives the tokens of a row's
-    text, by default :func:`estimated_tokens`. A window also ends after every :data:`SECTION_TURNS` turns.
+    :func:`written_turn`, such as by :func:`token_estimate.estimated_tokens`. By default each byte counts as one,
+    which no tokenizer with bytes in its vocabulary exceeds.
 
-    - ``conv_id``, and ``section`` and ``window``, which order a conversation's windows
-    - ``is_long``: whether the conversation has several sections
+    - ``conv_id``, and ``window``: the number of its first new turn, which orders a conversation's windows
+    - ``is_long``: whether the conversation is too long to be gathered (see :mod:`chat_windows`)
     - ``text``, ``n_tokens``, ``n_turns``, and ``n_repeated``, the number of leading turns that are not new
     - ``loss_spans``: character offsets ``start`` and ``end`` of each new assistant text; repeated ones are masked
     - ``over_budget``: a turn that does not fit even alone with the system turn is kept whole in a window of its own
 
     Null roles and texts are empty. Rows without ``conv_id`` are one conversation, and null turns come first. Rows with
-    the same turn are all kept, also exact repeats, ordered by role and text. Other input columns are not carried on.
+    the same turn are all kept, also exact repeats, ordered by role and text. Other input columns are not carried on,
+    whatever their names, and an empty table gives no windows.
     """
+    counted = F.octet_length(written_turn()) if tokens is None else tokens
     rows = turns.select(
         # Inside a struct, a null id joins like any other.
         F.struct("conv_id").alias("conversation"),
@@ -69,10 +52,10 @@ def format_windows(turns: DataFrame, budget: Budget = Budget(), tokens: Column |
             F.col("turn").cast("long").alias("turn"),
             text_or_empty("role").alias("role"),
             text_or_empty().alias("text"),
-            _turn_tokens(estimated_tokens(F.col("text")) if tokens is None else tokens).alias("tokens"),
+            F.greatest(counted.cast("long"), F.lit(1)).alias("tokens"),
         ).alias("entry"),
     )
-    return _render(_choose_spans(_sections(rows, budget), budget), budget)
+    return _render(choose_windows(rows, budget), budget)
 
 
 def digest_conversations(windows: DataFrame) -> DataFrame:
@@ -94,9 +77,10 @@ def digest_conversations(windows: DataFrame) -> DataFrame:
     return short.union(_digests(gathered)).union(_running_digests(streamed, short.schema))
 
 
-def estimated_tokens(text: Column) -> Column:
-    """About what a subword tokenizer makes of a text: a token for up to five Latin letters, and for any other sign."""
-    return F.regexp_count(text, F.lit(r"\p{IsLatin}{1,5}|\S"))
+def written_turn() -> Column:
+    """A row's ``role`` and ``text`` as they stand in a window, with their markers and escapes."""
+    role, text = escape(text_or_empty("role")), escape(text_or_empty())
+    return F.concat(F.lit(ROLE_OPEN), role, F.lit(ROLE_CLOSE), text, F.lit(TURN_END))
 
 
 def escape(text: Column) -> Column:
@@ -124,93 +108,6 @@ def texts_under_loss(text: Column, loss_spans: Column) -> Column:
     return F.transform(loss_spans, lambda span: unescape(F.substring(text, span.start + 1, span.end - span.start)))
 
 
-def _turn_tokens(text_tokens: Column) -> Column:
-    return F.greatest(text_tokens.cast("long"), F.lit(0)) + MARKER_TOKENS
-
-
-def _sections(rows: DataFrame, budget: Budget) -> DataFrame:
-    """One row per ``section`` with its ordered ``turns``, of which the first ``n_carried`` belong to earlier ones."""
-    conv_id = F.col("conversation.conv_id").alias("conv_id")
-    turns = F.sort_array(F.collect_list("entry")).alias("turns")
-    sizes = rows.groupBy("conversation").count()
-    long = joins.Lookup.of(sizes.where(f"count > {SECTION_TURNS}").select("conversation"))
-    short = joins.attach(rows, long, ["conversation"], "left_anti") if long.size_bytes else rows
-    whole = short.groupBy(conv_id).agg(turns).selectExpr("*", "0L AS section", "0 AS n_carried", "false AS is_long")
-    if not long.size_bytes:
-        return whole
-
-    cut = _in_sections(joins.attach(rows, long, ["conversation"], "left_semi"), budget)
-    parts = cut.groupBy(conv_id, "section").agg(turns, F.count_if("carried").cast("int").alias("n_carried"))
-    return whole.unionByName(parts.where("size(turns) > n_carried").withColumn("is_long", F.lit(True)))
-
-
-def _in_sections(rows: DataFrame, budget: Budget) -> DataFrame:
-    """Add ``section``, and copy to each one, as ``carried``, the earlier turns that its windows may repeat."""
-    placed = stage(_with_positions(rows))
-    is_last = f"position % {SECTION_TURNS} >= {SECTION_TURNS - budget.history_turns} AND entry.role <> 'system'"
-    copies = placed.withColumn("carried", F.expr(f"explode(IF({is_last}, array(false, true), array(false)))"))
-    dialogue = copies.selectExpr("* EXCEPT (position)", f"position DIV {SECTION_TURNS} + int(carried) AS section")
-
-    firsts = placed.groupBy("conversation").agg(
-        F.expr("min(IF(entry.role = 'system', entry, NULL)) AS entry"),
-        F.expr(f"min(IF(entry.role = 'system', position, NULL)) DIV {SECTION_TURNS} AS home"),
-        F.expr(f"max(position) DIV {SECTION_TURNS} AS last"),
-    )
-    system = firsts.where("home < last").selectExpr(
-        "conversation", "entry", "true AS carried", "explode(sequence(home + 1, last)) AS section"
-    )
-    return dialogue.unionByName(system)
-
-
-def _with_positions(rows: DataFrame) -> DataFrame:
-    """Number each conversation's rows from 0, in blocks of turn numbers, and within those by text if ties crowd one."""
-    block = F.floor(F.col("entry.turn") / _BLOCK_TURNS)
-    rows = rows.withColumn("block", F.struct(block.alias("turns")))
-    if (crowded := joins.hot_groups(rows, ["conversation", "block"], joins.HOT_GROUP_ROWS)) is not None:
-        finer = F.expr("IF(group_rows IS NULL, NULL, struct(entry.turn, entry.role, left(entry.text, 8) AS start))")
-        rows = joins.with_group_rows(rows, ["conversation", "block"], crowded)
-        rows = rows.withColumn("block", F.col("block").withField("ties", finer))
-    numbered = OrderedGroups(["conversation"], ["entry"], "block").with_sums_before(rows, position=F.lit(1))
-    return numbered.select("conversation", "entry", "position")
-
-
-def _choose_spans(sections: DataFrame, budget: Budget) -> DataFrame:
-    """One row per window with its ``turns``, of which the first ``n_repeated`` are not new.
-
-    ``sums[i]`` is the number of tokens before turn ``i``, so any span is priced by one subtraction. A span repeats the
-    turns from ``history`` on, and its new ones begin at ``start``.
-    """
-
-    def fits(history: str, last: str) -> str:
-        pinned = f"IF(system < {history}, turns[system].tokens, 0)"
-        return f"{pinned} + sums[{last} + 1] - sums[{history}] <= {budget.window_tokens}"
-
-    affordable = f"h = i OR sums[i] - sums[h] <= {budget.history_tokens} AND {fits('h', 'i')}"
-    history = f"filter(sequence(greatest(i - {budget.history_turns}, 0), i), h -> {affordable})[0]"
-    spans = f"""aggregate(
-        sequence(n_carried, size(turns) - 1),
-        CAST(array() AS array<struct<history: int, start: int>>),
-        (spans, i) -> IF(
-            {fits("try_element_at(spans, -1).history", "i")},
-            spans,
-            array_append(spans, named_struct('history', {history}, 'start', i))))"""
-    windows = """transform(spans, (span, number) -> named_struct(
-        'turns', concat(
-            IF(system < span.history, array(turns[system]), array()),
-            slice(turns, span.history + 1, coalesce(get(spans, number + 1).start, size(turns)) - span.history)),
-        'n_repeated', IF(system < span.history, 1, 0) + span.start - span.history))"""
-    summed = sections.selectExpr(
-        "*",
-        "aggregate(turns.tokens, array(0L), (sums, more) -> array_append(sums, element_at(sums, -1) + more)) AS sums",
-        "int(nullif(array_position(turns.role, 'system'), 0) - 1) AS system",
-    )
-    return (
-        summed.selectExpr("*", f"{spans} AS spans")
-        .selectExpr("conv_id", "is_long", "section", f"posexplode({windows}) AS (window, chosen)")
-        .select("conv_id", "is_long", "section", "window", "chosen.*")
-    )
-
-
 def _render(windows: DataFrame, budget: Budget) -> DataFrame:
     def written(turn: Column, number: Column) -> Column:
         return F.struct(
@@ -232,7 +129,6 @@ def _render(windows: DataFrame, budget: Budget) -> DataFrame:
     text = F.array_join(F.transform("parts", lambda part: F.concat(part.head, part.body, F.lit(TURN_END))), "")
     return windows.withColumns({"parts": F.transform("turns", written), "n_tokens": n_tokens}).select(
         "conv_id",
-        "section",
         "window",
         text.alias("text"),
         "n_tokens",
@@ -256,7 +152,7 @@ def _read_back(windows: DataFrame) -> DataFrame:
 
 def _digests(read: DataFrame) -> DataFrame:
     def digest(name: str) -> Column:
-        return F.sha2(F.array_join(F.sort_array(F.collect_list(F.struct("section", "window", name)))[name], ""), 256)
+        return F.sha2(F.array_join(F.sort_array(F.collect_list(F.struct("window", name)))[name], ""), 256)
 
     return read.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
@@ -293,6 +189,6 @@ def _running_digests(read: DataFrame, schema: StructType) -> DataFrame:
             yield pa.RecordBatch.from_pylist([row | totals], arrow_schema)
 
     texts = {name: F.col(name).cast("binary") for name in ("spelt", "loss")}
-    order = ["conv_id", "section", "window"]
+    order = ["conv_id", "window"]
     measured = read.withColumns(counts | texts).select(*order, *counts, *texts)
     return measured.repartition("conv_id").sortWithinPartitions(*order).mapInArrow(digest, schema)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagelift.llm import byte_bpe, chunked_bpe, quality, vector_codes
+from pagelift.llm.chat_format import digest_conversations, format_windows, written_turn
 from pagelift.llm.decontamination import flag_contaminated
 from pagelift.llm.divergence import audit_sources
 from pagelift.llm.html_extraction import extract_main_text
@@ -15,6 +16,7 @@ from pagelift.llm.simhash import near_duplicate_groups
 from pagelift.llm.suffix_dedup import remove_repeats
 from pagelift.llm.tables import read_table, spread, tokenizer_file
 from pagelift.llm.token_counts import count_tokens
+from pagelift.llm.token_estimate import estimated_tokens
 from pagelift.llm.url_filter import UrlRule, filter_urls
 from pagelift.llm.warc_reader import index_records, read_warc
 from pagelift.llm.warc_writer import write_warc
@@ -44,9 +46,13 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return count_tokens(_texts(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir)).drop("text")
 
 
-def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a copy of a benchmark item, and its most similar one."""
-    return flag_contaminated(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")).drop("text")
+def benchmark_leaks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, and its most similar one.
+
+    The items that are too short to prove a leak are published as ``skipped_items``.
+    """
+    benchmark, skipped = read_table(spark, data_dir, "benchmark"), f"{output_folder(spark, out_dir)}/skipped_items"
+    return flag_contaminated(_texts(spark, data_dir), benchmark, skipped_path=skipped).drop("text")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +71,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(_texts(spark, data_dir), quality_model(spark, data_dir)).drop("text")
 
 
+def chat_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The :func:`chat_digests` of all conversations."""
+    return chat_digests(read_table(spark, data_dir, "conversations"), tokenizer_dir)
+
+
+def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each conversation's turns and text under the loss, read back from its windows of 1,024 SentencePiece tokens."""
+    tokens = estimated_tokens(written_turn(), tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return digest_conversations(format_windows(turns, tokens=tokens))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of their ids and of the bytes they decode to."""
     return _digested(byte_bpe.round_trip(_texts(spark, data_dir), tokenizer_file(BYTE_RANKS, tokenizer_dir)))
