@@ -1,8 +1,12 @@
-"""Score the containers of one page as candidates for its article, and give the text of any of them."""
+"""Score the containers of one page as candidates for its article, and give the text of any of them.
+
+Names are only hints. Furniture inside the chosen container is left out, but a name never rules out an article that it
+stands around: it lowers that article's score, and the host's vote has the last word.
+"""
 
 import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import xxhash
 
@@ -14,21 +18,29 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
 _COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    "ad ads adv advert advertisement adverts alert aside banner breadcrumb breadcrumbs consent cookie cookies copyright"
-    " crumbs disclaimer foot footer gdpr header legal login masthead menu modal nav navbar navigation newsletter notice"
-    " pager pagination popup promo recommended related search share sharing side sidebar signup social sponsor"
-    " sponsored subscribe toolbar topbar widget".split()
+_CLEAR_WORDS = frozenset(
+    "ad ads adv advert advertisement adverts breadcrumb breadcrumbs comment commentlist comments cookie cookies disqus"
+    " footer gdpr login masthead modal nav navbar newsletter pager pagination popup promo sidebar signup sponsored"
+    " subscribe toolbar topbar widget".split()
+)
+# These may also name a topic, as in ``side-effects``. In a text they count only in a name without words of its own.
+_DOUBTFUL_WORDS = (_COMMENT_WORDS - _CLEAR_WORDS) | frozenset(
+    "alert aside banner consent copyright crumbs disclaimer foot header legal menu navigation notice recommended"
+    " related search share sharing side social sponsor".split()
 )
+_FURNITURE_WORDS = _CLEAR_WORDS | _DOUBTFUL_WORDS
 # Words that mark the article itself, and those that may also mark something around it.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _CONTENT_WORDS = _ARTICLE_WORDS | {"content", "main"}
 # A name made of these words alone tells a role, even if a heading says the same.
-_SITE_WORDS = _FURNITURE_WORDS | _CONTENT_WORDS | frozenset("articles links our posts stories this to us".split())
+_SITE_WORDS = (_FURNITURE_WORDS | _CONTENT_WORDS) | frozenset(
+    "area articles bar block bottom box button buttons container form icon icons inner item items left link links list"
+    " our page panel posts right site stories this to tools top us wrap wrapper".split()
+)
 # Elements that are named ``header`` for heading a text or a table, and not the page.
 _CAPTION_TAGS = HEADINGS | {"caption", "th", "thead", "tr"}
-# A name that starts with one of these tells an element's state or topic, and not what it is.
-_MODIFIER = re.compile("(?:category|has|is|no|tag|with|without)[-_]")
+# A name that starts or ends with one of these tells an element's state or topic, and not what it is.
+_MODIFIER = re.compile("(?:category|has|is|no|tag|with|without)[-_]|.*[-_](?:closed|disabled|enabled|off|on|open)$")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Numbers that differ from page to page, unlike the 8 in ``col-md-8``.
 _SERIAL_NUMBER = re.compile(r"[0-9]{3,}|(?:(?<=post-)|(?<=page-)|(?<=node-)|(?<=entry-)|(?<=article-))[0-9]+")
@@ -38,7 +50,9 @@ _WRAPPED_SHARE = 0.6
 # The same for one of several like containers without headings, as comments and teasers are.
 _LISTED_SHARE = 0.15
 _ARTICLE_BONUS, _CONTENT_BONUS = 3.0, 1.5
-# An element with so many links that make up so much of its text is a menu.
+# What is left of the score of an article inside something that is named like furniture.
+_DOUBTED_SHARE = 0.25
+# An element with so many links that make up so much of its text is a menu, unless it stands in the article's text.
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 # How many blocks before its container an article's title may stand.
 _TITLE_REACH = 3
@@ -60,20 +74,27 @@ class _Node:
         self.is_article = not kinds.isdisjoint(("article", "articleBody"))
         self.is_post = self.is_article or not words.isdisjoint(_ARTICLE_WORDS)
         self.is_content = "main" in kinds or not words.isdisjoint(_CONTENT_WORDS)
-        self.is_comment = "comment" in kinds or label in _COMMENT_WORDS or not words.isdisjoint(_COMMENT_WORDS)
         self.in_text = self.is_article or self.is_content or bool(parent and parent.in_text)
+        if parent and parent.in_text and words & _DOUBTFUL_WORDS:
+            plain = set().union(*(own for own in map(_words_of, names) if own <= _SITE_WORDS))
+            words -= _DOUBTFUL_WORDS - plain
+        self.is_comment = "comment" in kinds or label in _COMMENT_WORDS or not words.isdisjoint(_COMMENT_WORDS)
+        if self.tag == "h1" and parent.parent:
+            parent.in_text = True
         # Of the header of an article or of one of its sections, the headings belong to it.
         in_section = parent and parent.tag == "section" and parent.in_text
         in_article = bool(in_section or parent and parent.is_article or words & _ARTICLE_WORDS)
         self.is_title_block = in_article and (self.tag == "header" or "header" in words)
+        is_marked = self.tag in _FURNITURE_TAGS or not kinds.isdisjoint(_FURNITURE_ROLES)
         self.is_furniture = not self.is_title_block and bool(
-            self.tag in _FURNITURE_TAGS
-            or kinds & _FURNITURE_ROLES
+            is_marked
             or words & _FURNITURE_WORDS
             or label in _FURNITURE_WORDS
             or self.is_comment
             or (parent and parent.is_title_block and self.tag not in (*HEADINGS, "hgroup"))
         )
+        # Unlike a name, a tag or a role leaves no doubt; but whole pages are wrapped in forms.
+        self.is_certain = self.is_furniture and is_marked and self.tag != "form"
         self.has_title, self.has_article = self.tag == "h1" or "main" in kinds, self.is_article
 
         # Like siblings are told apart by their order, unless they are named as content and so are parts of one text.
@@ -84,7 +105,7 @@ class _Node:
             step += f" {parent.children[step]}"
         self.path = xxhash.xxh64_intdigest(step.encode(), parent.path if parent else 0) >> 1
 
-        self.dropped = self.is_titled = False
+        self.is_titled = self.is_link_list = self.is_link_row = False
         self.has_heading, self.has_loose_title = self.tag in HEADINGS, self.tag == "h1"
         self.all_chars = self.all_blocks = self.chars = self.blocks = self.links = self.link_chars = 0
         self.weight = 0.0
@@ -106,19 +127,19 @@ class Page:
             node.weight = node.all_chars = node.chars = node.chars + len(block.text) - block.link_chars
             node.all_blocks = node.blocks = node.blocks + 1
             node.links, node.link_chars = node.links + block.links, node.link_chars + block.link_chars
+            node.is_link_row |= block.links >= _MENU_LINKS and not block.is_prose
 
-        self._drop_furniture()
-        if not any((node.has_title or node.has_article) and not node.dropped for node in self._nodes):
+        dropped = self._dropped(set())
+        if not any((node.has_title or node.has_article) and node not in dropped for node in self._nodes):
             self._clear_wrappers()
         self._add_up()
-        self._drop_furniture()
 
         self.scores: Counter[int] = Counter()
-        for node in self._nodes:
-            if node.blocks and not node.dropped and (node.tag in CONTAINERS or not node.parent):
+        for node, share in self._candidates().items():
+            if share and node.blocks and (node.tag in CONTAINERS or not node.parent):
                 by_name = _CONTENT_BONUS if node.is_content else 1
                 bonus = _ARTICLE_BONUS if node.is_article or node.is_titled else by_name
-                self.scores[node.path] += bonus * (node.chars if node.is_article else node.weight)
+                self.scores[node.path] += share * bonus * (node.chars if node.is_article else node.weight)
 
     def best_path(self, odds: Mapping[int, float] | None = None) -> int | None:
         """The path with the highest score times its ``odds``, if it has any; the innermost among equals."""
@@ -129,6 +150,7 @@ class Page:
         """The blocks in the containers at ``path`` without furniture, after the title if that stands just before.
 
         An article that is split into like containers is given whole, with the headings and paragraphs between them.
+        A list of links in it stays, unless it comes before all its text or the container is the page.
         """
         parts = filter(None, (_as_part(node) for node in self._nodes if node.path == path))
         splits = {(part.parent, part.kind) for part in parts}
@@ -139,8 +161,16 @@ class Page:
                 inside.add(node)
             elif node.parent in loose and node.tag not in CONTAINERS:
                 loose.add(node)
-        blocks = [(node, text) for node, text in self._blocks if not node.dropped]
+        around: set[_Node | None] = {None}
+        for node in (node for node in self._nodes if node.path == path):
+            while node not in around:
+                around.add(node)
+                node = node.parent
+        dropped, linked = self._dropped(around), self._below(lambda node: node.is_link_list and node not in around)
+        blocks = [(node, text) for node, text in self._blocks if node not in dropped]
         chosen = [number for number, (node, _) in enumerate(blocks) if node in inside]
+        unlinked = [number for number in chosen if blocks[number][0] not in linked]
+        chosen = chosen[chosen.index(unlinked[0]) :] if unlinked and self._nodes[0] not in inside else unlinked
         if chosen:
             chosen = sorted({*chosen, *(at for at in range(chosen[0], chosen[-1]) if blocks[at][0] in loose)})
         if chosen and all(blocks[number][0].tag != "h1" for number in chosen):
@@ -148,9 +178,32 @@ class Page:
             chosen[:0] = [number for number in nearby if blocks[number][0].tag == "h1"][-1:]
         return "\n".join(blocks[number][1] for number in chosen)
 
-    def _drop_furniture(self) -> None:
+    def _dropped(self, spared: set) -> set[_Node]:
+        """All that is furniture or lies in some, other than the ``spared``."""
+        return self._below(lambda node: node.is_furniture and node not in spared)
+
+    def _below(self, is_top: Callable[[_Node], bool]) -> set[_Node]:
+        found: set[_Node] = set()
+        for node in self._nodes[1:]:
+            if node.parent in found or is_top(node):
+                found.add(node)
+        return found
+
+    def _candidates(self) -> dict[_Node, float]:
+        """What share of its score each node gets. In furniture, only what calls itself an article gets any.
+
+        Comments are often articles by their tags, so among them it takes a title.
+        """
+        ruled_out = self._below(lambda node: node.is_furniture and node.is_certain or node.is_link_list)
+        comments = self._below(lambda node: node.is_furniture and node.is_comment)
+        shares = {self._nodes[0]: 1.0}
         for node in self._nodes[1:]:
-            node.dropped = node.is_furniture or node.parent.dropped
+            is_text = node.is_content and not node.is_furniture and node.blocks > 1
+            is_named = node.is_article or node.tag == "main" or is_text
+            claims = (node.is_titled or is_named and node not in comments) and node not in ruled_out
+            inherited = 0 if node.is_furniture or node.is_link_list else shares[node.parent]
+            shares[node] = max(inherited, _DOUBTED_SHARE * claims)
+        return shares
 
     def _clear_wrappers(self) -> None:
         """Furniture that holds an article and most of the text is misnamed, like a form around the whole page."""
@@ -171,13 +224,14 @@ class Page:
         """
         for node in self._nodes[:0:-1]:
             is_menu = node.links >= _MENU_LINKS and node.link_chars >= _MENU_LINK_SHARE * (node.chars + node.link_chars)
-            node.is_furniture |= is_menu
-            if not node.is_furniture:
+            node.is_furniture |= is_menu and node.is_link_row
+            node.is_titled = node.has_loose_title and node.blocks > 1 and node.tag in CONTAINERS
+            node.is_link_list = is_menu and not (node.is_titled or node.is_article)
+            if not (node.is_furniture or node.is_link_list):
                 parent, is_paragraph = node.parent, node.blocks == 1 and not node.is_article and not node.is_content
                 wraps = node.tag in CONTAINERS and node.tag != "section" and not is_paragraph
                 is_listed = parent.children.get(node.kind, 0) > 1 and not node.has_heading
                 parent.weight += node.weight * (1 if not wraps else _LISTED_SHARE if is_listed else _WRAPPED_SHARE)
-                node.is_titled = node.has_loose_title and node.blocks > 1 and node.tag in CONTAINERS
                 parent.has_loose_title |= node.has_loose_title and not node.is_titled
                 parent.has_heading |= node.has_heading
                 parent.chars, parent.blocks = parent.chars + node.chars, parent.blocks + node.blocks

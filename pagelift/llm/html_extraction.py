@@ -30,7 +30,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     left out. References are decoded, white space in a block becomes one space, and blocks are joined by line breaks.
 
     Null, empty and article-less pages give an empty text. Pages of any length and depth are read whole, also torn ones.
-    A page without a host goes by its own scores. Repeated rows each vote and each get their text.
+    A page without a host goes by its own scores. Repeated rows each vote and each get their text. Columns named like
+    the added ones are replaced, and an empty table stays empty.
     """
 
     def extract(htmls: pa.Array, host_odds: pa.Array) -> list[list]:

@@ -16,6 +16,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ADVERT = re.compile(r"\b(?:ads?|adsbygoogle|advert\w*|sponsor\w*)\b", re.IGNORECASE)
+_PROSE = re.compile(r"[\w,.]")
 # Python refuses to convert integers of thousands of digits. From eight on, none is a character anyway.
 _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
@@ -52,12 +53,16 @@ class Element(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Decoded text with single spaces, the number of the innermost element around it, and how much of it is links."""
+    """Decoded text with single spaces, the number of the innermost element around it, and how much of it is links.
+
+    It ``is_prose`` if it has a word, a comma or a full stop outside its links, as a mere row of links has not.
+    """
 
     element: int
     text: str
     links: int
     link_chars: int
+    is_prose: bool
 
 
 @dataclass
@@ -94,6 +99,7 @@ class _Builder:
         self.outline, self.stack, self.open_tags = outline, [0], Counter()
         self.parts: list[str] = []
         self.links = self.link_chars = self.link_depth = 0
+        self.is_prose = False
         self.muted_tag, self.muted_nesting, self.muted_depth = "", 0, 0
 
     def add_text(self, text: str) -> None:
@@ -101,6 +107,8 @@ class _Builder:
             self.parts.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if self.link_depth:
                 self.link_chars += len(" ".join(self.parts[-1].split()))
+            else:
+                self.is_prose = self.is_prose or bool(_PROSE.search(self.parts[-1]))
 
     def start(self, tag: str, source: str) -> None:
         attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(source))}
@@ -139,8 +147,9 @@ class _Builder:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.outline.blocks.append(Block(self.stack[-1], text, self.links, min(self.link_chars, len(text))))
-        self.parts, self.links, self.link_chars = [], 0, 0
+            link_chars = min(self.link_chars, len(text))
+            self.outline.blocks.append(Block(self.stack[-1], text, self.links, link_chars, self.is_prose))
+        self.parts, self.links, self.link_chars, self.is_prose = [], 0, 0, False
 
     def _close(self) -> str:
         tag = self.outline.elements[self.stack.pop()].tag
