@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -14,7 +15,7 @@ from pagelift.llm.batches import flat_bytes, lengths, starts_of, with_computed
 # Stands between host and path in a canonical URL. Neither can hold it, and no wildcard matches it.
 _DIVIDER = "#"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-# Every task gets the masks, which take 64 bytes per state.
+# The masks of an automaton take 64 bytes per state. Rules that need more states are run as several, one after another.
 MAX_STATES = 2**20
 _STATE_WORDS_AT_ONCE = 2**18
 
@@ -68,10 +69,11 @@ def filter_urls(
     there to ``?``, ``#`` or the end. Both are empty for a null URL or one without ``://``.
 
     The longest of ``rules`` that fits decides; among equally long ones, one that blocks, then the first by name. If
-    none fits, ``fallback`` is asked in the same way, and then ``default`` holds. Repeated rows are judged alike.
+    none fits, ``fallback`` is asked in the same way, and then ``default`` holds. Repeated rows are judged alike, URLs
+    of any length are matched whole, columns named like the added ones are replaced, and an empty table stays empty.
     """
     ranked = [*sorted(rules, key=_precedence), *sorted(fallback, key=_precedence)]
-    automaton = GlobAutomaton([rule.glob for rule in ranked])
+    globs, most_states = [rule.glob for rule in ranked], MAX_STATES
     names = [rule.name for rule in ranked]
     outcomes = [
         pa.array(names[: len(rules)] + [None] * (len(fallback) + 1), pa.string()),
@@ -80,7 +82,7 @@ def filter_urls(
     ]
 
     def judge(urls: pa.Array) -> list[pa.Array]:
-        winners = automaton.first_matches(urls)
+        winners = first_matches(globs, urls, most_states)
         return [outcome.take(winners) for outcome in outcomes]
 
     parsed = pages.withColumns({"host": host_of(F.col("url")), "path": _part(F.col("url"), 2)})
@@ -89,6 +91,17 @@ def filter_urls(
     return with_computed(parsed, [canonical], "rule string, verdict string, fallback_rule string", judge)
 
 
+def first_matches(globs: Sequence[str], texts: pa.Array, most_states: int) -> np.ndarray:
+    """Like :meth:`GlobAutomaton.first_matches` for any number of globs, with about ``most_states`` states at a time."""
+    states = np.array([_states(glob) for glob in globs], np.int64)
+    bounds = [*np.flatnonzero(np.diff(starts_of(states) // most_states, prepend=-1)), len(globs)]
+    winners = np.zeros(len(texts), np.int64)
+    for first, stop in zip(bounds, bounds[1:]):
+        unmatched = np.flatnonzero(winners == first)
+        winners[unmatched] += _automaton(tuple(globs[first:stop])).first_matches(texts.take(unmatched))
+    return winners
+
+
 def host_of(url: Column) -> Column:
     """A URL's host as :func:`filter_urls` defines it."""
     return F.translate(_part(url, 1), ascii_uppercase, ascii_lowercase)
@@ -111,10 +124,7 @@ class GlobAutomaton:
     """
 
     def __init__(self, globs: Sequence[str]):
-        states = sum(1 + len(glob.replace("*", "").encode()) for glob in globs)
-        if states > MAX_STATES:
-            raise ValueError(f"The rules need {states} states, and one automaton holds {MAX_STATES}.")
-        self.words = states // 64 + 1
+        self.words = sum(map(_states, globs)) // 64 + 1
         self.enter, self.stay = np.zeros((2, 256, self.words), np.uint64)
         self.start = np.zeros(self.words, np.uint64)
 
@@ -162,5 +172,14 @@ class GlobAutomaton:
         return states
 
 
+@lru_cache(maxsize=1)
+def _automaton(globs: tuple[str, ...]) -> GlobAutomaton:
+    return GlobAutomaton(globs)
+
+
+def _states(glob: str) -> int:
+    return 1 + len(glob.replace("*", "").encode())
+
+
 def _bit(state: int) -> np.uint64:
     return np.uint64(1 << state % 64)

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pagelift.llm.queries import URL_RULES
-from pagelift.llm.url_filter import GlobAutomaton, UrlRule, filter_urls
+from pagelift.llm.url_filter import MAX_STATES, GlobAutomaton, UrlRule, filter_urls, first_matches
 from tests.llm import brute_force
 from tests.llm.support import in_order, physical_plan, rows_of
 
@@ -68,6 +68,7 @@ def test_the_automaton_matches_like_regular_expressions(globs, texts):
     patterns = [glob.replace("*", "[^#]*").replace("?", "[^#]") for glob in globs] + [".*"]
     expected = [next(n for n, pattern in enumerate(patterns) if re.fullmatch(pattern, text)) for text in texts]
     assert GlobAutomaton(globs).first_matches(pa.array(texts)).tolist() == expected
+    assert first_matches(globs, pa.array(texts), most_states=20).tolist() == expected
 
 
 def test_a_glob_may_span_several_words():
@@ -78,5 +79,12 @@ def test_a_glob_may_span_several_words():
 def test_bad_rules_are_refused():
     with pytest.raises(ValueError, match="verdict"):
         UrlRule("maybe", "org")
-    with pytest.raises(ValueError, match="states"):
-        GlobAutomaton(["a" * 2**21])
+
+
+def test_more_rules_than_one_automaton_holds(spark):
+    rules = [UrlRule("block", f"host-{number}.example", "/private/") for number in range(45_000)]
+    assert sum(len(rule.name) for rule in rules) > MAX_STATES
+    rules += [UrlRule("allow", "example", "/"), UrlRule("allow", "host-7.example", "/private/but-open/")]
+    urls = [f"http://host-{n}.example/private/{path}" for n in (7, 44_999, 45_000) for path in ("", "but-open/")]
+    judged = filter_urls(spark.createDataFrame(zip(urls), "url string").coalesce(1), rules)
+    assert judged.select("rule", "verdict").collect() == [brute_force.url_rule(url, rules)[2:] for url in urls]
