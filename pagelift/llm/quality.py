@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +41,12 @@ class FeatureSpace:
     def matrix(self, batch: TextBatch) -> np.ndarray:
         shape = len(batch.texts), len(self.buckets)
         shares = np.zeros(shape)
-        for rows, buckets in batch.hashed_grams():
-            totals = np.diff(np.searchsorted(rows, np.arange(shape[0] + 1, dtype=rows.dtype)))
-            wanted = np.flatnonzero(self._wanted[buckets])
-            counts = np.bincount(rows[wanted] * shape[1] + self.columns(buckets[wanted]), minlength=shares.size)
+        for pieces in batch.hashed_grams():
+            totals = counts = 0
+            for rows, buckets in pieces:
+                totals += np.diff(np.searchsorted(rows, np.arange(shape[0] + 1, dtype=rows.dtype)))
+                wanted = np.flatnonzero(self._wanted[buckets])
+                counts += np.bincount(rows[wanted] * shape[1] + self.columns(buckets[wanted]), minlength=shares.size)
             shares += counts.reshape(shape) / np.maximum(totals, 1)[:, None]
         return np.sqrt(shares)
 
@@ -70,7 +74,8 @@ def judge(docs: DataFrame, model: QualityModel, min_quality: float = 0.5, max_to
     - ``rejected_as``: ``base``, ``low_quality``, ``toxic``, whichever applies first, or null
     - ``kept``: whether it is null
 
-    Null and empty texts have no words and so fail. Repeated rows are judged alike.
+    Null and empty texts have no words and so fail, and a text of any length counts whole. Repeated rows are judged
+    alike, columns named like the added ones are replaced, and an empty table stays empty.
     """
 
     def measure(texts: pa.Array) -> list:
@@ -174,12 +179,24 @@ def _bucket_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """By bucket, over the texts that have each label: its values, their squares, and their products with the label."""
     for part in (batch[rows] for batch in batches for rows in slices(lengths(batch["text"]), _SUMMED_AT_ONCE)):
         labels = [part[label].fill_null(-1).to_numpy() for label in LABELS]
-        for gram_rows, gram_buckets in TextBatch.of(part["text"]).hashed_grams():
-            cells, counts = np.unique(gram_buckets.astype(np.int64) << 32 | gram_rows, return_counts=True)
+        for pieces in TextBatch.of(part["text"]).hashed_grams():
+            cells, counts = reduce(_merged_counts, starmap(_counted_cells, pieces))
             buckets, rows = np.divmod(cells, 2**32)
-            values = np.sqrt(counts / np.bincount(gram_rows)[rows])
+            values = np.sqrt(counts / np.bincount(rows, counts)[rows])
             firsts, terms = np.flatnonzero(np.diff(buckets, prepend=-1)), []
             for label in labels:
                 terms += [values * (label[rows] >= 0), values**2 * (label[rows] >= 0), values * (label[rows] == 1)]
             sums = [np.add.reduceat(term, firsts).astype(np.float32) for term in terms]
             yield pa.record_batch([buckets[firsts], *sums], names=["bucket", *_SUMS])
+
+
+def _counted_cells(rows: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct bucket and row as one number, in order, and how often it occurs."""
+    return np.unique(buckets.astype(np.int64) << 32 | rows, return_counts=True)
+
+
+def _merged_counts(*counted: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    cells, counts = map(np.concatenate, zip(*counted))
+    order = np.argsort(cells, kind="stable")
+    firsts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+    return cells[order[firsts]], np.add.reduceat(counts[order], firsts)

@@ -1,5 +1,6 @@
 """Counts and hashed n-grams of a batch of texts, for :mod:`quality`. Words are separated by ASCII white space."""
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ CHARACTER_GRAMS = (3, 5)
 #: Each of these kinds of n-gram is hashed into a range of buckets of its own, of so many bits.
 KIND_BITS = 20
 BUCKETS = len(WORD_GRAMS + CHARACTER_GRAMS) << KIND_BITS
+_CHARACTERS_AT_ONCE = 2**19
 _MIX = np.uint32(0x9E3779B1)
 
 
@@ -67,15 +69,18 @@ class TextBatch:
             covered[repeated + shift] = True
         return self._per_text(self.word_rows[covered])
 
-    def hashed_grams(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each kind of n-gram, the row and the hash bucket of every occurrence. Words are taken in lower case."""
+    def hashed_grams(self) -> Iterator[Iterable[tuple[np.ndarray, np.ndarray]]]:
+        """For each kind of n-gram, the row and the hash bucket of every occurrence, in one piece or more.
+
+        Words are taken in lower case. Characters are worked on in pieces of bounded size, however long a text is.
+        """
         bare = pc.utf8_lower(pc.ascii_trim(self.vocabulary, ".,;:?\"'()")).cast(pa.binary()).to_pylist()
         word_hashes = np.fromiter(map(xxhash.xxh32_intdigest, bare), np.uint32, len(bare))[self.word_numbers]
-        characters = np.frombuffer(str(flat_bytes(self.texts), "utf-8").encode("utf-32-le"), "<u4")
-        character_rows = np.repeat(np.arange(len(self.texts), dtype=np.int32), pc.utf8_length(self.texts))
-        kinds = [(self.word_rows, word_hashes, size) for size in WORD_GRAMS]
-        kinds += [(character_rows, characters, size) for size in CHARACTER_GRAMS]
-        return [_grams(*source, kind) for kind, source in enumerate(kinds)]
+        for kind, size in enumerate(WORD_GRAMS):
+            yield [_grams(self.word_rows, word_hashes, size, kind)]
+        text, bounds = str(flat_bytes(self.texts), "utf-8"), np.append(0, np.cumsum(pc.utf8_length(self.texts)))
+        for kind, size in enumerate(CHARACTER_GRAMS, start=len(WORD_GRAMS)):
+            yield _character_grams(text, bounds, size, kind)
 
     def _per_text(self, rows: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(rows, weights, len(self.texts)).astype(np.int64)
@@ -86,6 +91,14 @@ def _numbered(values: pa.Array) -> np.ndarray:
     return values.dictionary_encode().indices.to_numpy().astype(np.int64)
 
 
+def _character_grams(text: str, bounds: np.ndarray, size: int, kind: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``bounds`` says where the rows begin and end in ``text``. Pieces overlap so that each n-gram lies in just one."""
+    for start in range(0, len(text) or 1, _CHARACTERS_AT_ONCE):
+        characters = np.frombuffer(text[start : start + _CHARACTERS_AT_ONCE + size - 1].encode("utf-32-le"), "<u4")
+        shares = np.diff(np.clip(bounds - start, 0, len(characters)))
+        yield _grams(np.repeat(np.arange(len(shares), dtype=np.int32), shares), characters, size, kind)
+
+
 def _grams(rows: np.ndarray, symbols: np.ndarray, size: int, kind: int) -> tuple[np.ndarray, np.ndarray]:
     count = max(0, len(symbols) - size + 1)
     hashes = np.full(count, size, np.uint32)

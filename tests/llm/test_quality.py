@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pagelift.llm import quality
+from pagelift.llm import quality, text_statistics
 from pagelift.llm.logistic import Classifier
 from pagelift.llm.tables import read_table
 from pagelift.llm.text_statistics import TextBatch
@@ -92,3 +92,16 @@ def test_held_out_accuracy_on_the_sample_tables(spark, test_data):
         "avg(IF(toxic = 1, int(NOT kept), NULL))",
     )
     assert min(shares.first()) > 0.97
+
+
+def test_features_do_not_depend_on_the_pieces_that_texts_are_hashed_in(monkeypatch):
+    texts = pa.array([text or "" for text in ODD_TEXTS] + [prose(1, 300), "abab" * 50])
+    labelled = pa.record_batch({"text": texts, "quality": [0, 1] * 6, "toxic": [1, None, 0] * 4})
+
+    def features() -> tuple:
+        sums = pa.Table.from_batches(quality._bucket_sums([labelled]))
+        return sums, quality.FeatureSpace(sums["bucket"].to_pylist()).matrix(TextBatch.of(texts)).tolist()
+
+    whole = features()
+    monkeypatch.setattr(text_statistics, "_CHARACTERS_AT_ONCE", 7)
+    assert features() == whole
