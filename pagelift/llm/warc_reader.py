@@ -214,14 +214,24 @@ class _GzipSplit(_Split):
         return ((offset, found.successor) for offset in magics if (found := self._candidate(offset)))
 
     def _candidate(self, offset: int) -> _Candidate | None:
+        """A large member is looked at whenever it has doubled, and given up once it shows to be no single record."""
+
+        def first_record() -> tuple[bytes, _Candidate | None]:
+            plain = b"".join(parts)
+            return plain, _parse(lambda start, count: plain[start : start + count], 0, _HEAD.match(plain))
+
         member, parts, end = zlib.decompressobj(zlib.MAX_WBITS | 16), [], offset
+        size, next_look = 0, 2**20
         try:
             while not member.eof and (chunk := self._read(end, 2**14)):
                 parts.append(member.decompress(chunk))
-                end += len(chunk)
+                end, size = end + len(chunk), size + len(parts[-1])
+                if size > next_look:
+                    (plain, found), next_look = first_record(), 2 * size
+                    if not plain.startswith(b"WARC/") or found and found.successor < size:
+                        return None
         except zlib.error:
             return None
-        plain = b"".join(parts)
-        found = _parse(lambda start, count: plain[start : start + count], 0, _HEAD.match(plain))
+        plain, found = first_record()
         is_one_record = member.eof and found and found.successor == len(plain)
         return found._replace(successor=end - len(member.unused_data)) if is_one_record else None

@@ -22,7 +22,8 @@ def write_warc(
     smallest, and rows that tie for the largest are all responses, with one record id.
 
     The id is kept in the field ``Page-Id``. A null URL is written as ``about:blank``, and line breaks and spaces in one
-    are percent-encoded. ``captured_at`` is now by default. Other columns are ignored.
+    are percent-encoded. ``captured_at`` is now by default. A page of any length is written whole, other columns are
+    ignored whatever their names, and an empty table gives no records.
     """
     payload = F.coalesce("html", F.lit(""))
     records = pages.select(

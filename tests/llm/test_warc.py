@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import time
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pagelift.llm.warc_reader import _Split, index_records, read_warc
+from pagelift.llm.warc_reader import _GzipSplit, _Split, index_records, read_warc
 from pagelift.llm.warc_writer import write_warc
 from pagelift.operators import joins
 from tests.llm.support import ODD_TEXTS, in_order, prose, rows_of
@@ -98,6 +99,20 @@ def test_a_head_may_have_any_number_of_fields(spark, tmp_path, split_bytes):
     assert rows_of(read_warc(spark, str(tmp_path), split_bytes), "record_type", "payload") == in_order(expected)
 
 
+def test_an_archive_gzipped_as_one_member_is_given_up_early_but_a_large_record_is_not():
+    def candidates(text: str) -> tuple[int, int]:
+        data = gzip.compress(text.encode(), compresslevel=1)
+        tracemalloc.start()
+        found = len(_GzipSplit(pa.BufferReader(data), "a.warc.gz", len(data), 0, 100).pointers())
+        _, peak_bytes = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return found, peak_bytes
+
+    found, peak_bytes = candidates(record(prose(1, 5000)) * 1000)
+    assert found == 0 and peak_bytes < 5 * 2**20
+    assert candidates(record(prose(1, 5000) * 200))[0] == 1
+
+
 def split_of(text: str) -> _Split:
     data = text.encode()
     return _Split(pa.BufferReader(data), "a.warc", len(data), 0, len(data))
