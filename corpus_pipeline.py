@@ -1,7 +1,8 @@
 """Turn raw documents into token ids for training: filter, deduplicate twice, decontaminate, encode.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns they were given.
+the columns they were given, whatever their names. Every stage works on whole texts of any length, accepts null and
+repeated ids, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -23,27 +24,47 @@ _FINISHED = "attempt-*/_SUCCESS"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive, low-quality and toxic documents, by a model of the folder's labelled ones."""
+    """Drop short, repetitive, low-quality and toxic documents, by a model of the folder's labelled ones.
+
+    A null or empty text is too short, and a long one is judged whole. Repeated rows stay or go together. Other columns
+    pass through, and an empty table stays empty.
+    """
     return quality.drop_rejected(spread(docs, "doc_id"), quality_model(spark, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep one document with the smallest id."""
+    """Of each group of exact and near copies, keep one document with the smallest id.
+
+    Null and empty texts are copies of each other, a long text counts whole, and of repeated rows one stays. A null id
+    ranks last. Other columns pass through, and an empty table stays empty.
+    """
     return drop_near_duplicates(spread(docs, "doc_id"), shingle_words=3, max_distance=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of 200 bytes that occur twice, and drop the documents of which nothing is left."""
+    """Cut out all passages of 200 bytes that occur twice, and drop the documents of which nothing is left.
+
+    A null or empty text has no passage and stays as it is, a long one is searched whole, and repeated rows are repeats
+    of each other. ``n_chars`` follows the text, other columns pass through, and an empty table stays empty.
+    """
     return drop_repeats(spread(docs, "doc_id"), min_bytes=200)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy of a benchmark item, edited or not."""
+    """Drop the documents that hold a copy of a benchmark item, edited or not.
+
+    A null or empty text is clean, and a long one is searched whole. Repeated rows stay or go together. Items too short
+    to prove a leak are counted in a warning. Other columns pass through, and an empty table stays empty.
+    """
     return drop_contaminated(spread(docs, "doc_id"), read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its byte-level ``token_ids`` and their number, ``n_tokens``."""
+    """Replace each text by its byte-level ``token_ids`` and their number, ``n_tokens``.
+
+    A null or empty text has no ids, a long one is encoded whole, and repeated rows are each encoded. Columns named like
+    these two are replaced, the others pass through, and an empty table stays empty.
+    """
     encoded = byte_bpe.encode(spread(docs, "doc_id"), tokenizer_file(BYTE_RANKS))
     return encoded.drop("text").withColumn("n_tokens", F.size("token_ids").cast("long"))
 

@@ -35,7 +35,8 @@ _NONE = np.iinfo(np.int32).max
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``token_ids``: each ``text`` as tiktoken encodes it with these ranks and no special tokens. No shuffle.
 
-    Null and empty texts give no ids, texts of any length are encoded whole, and repeated rows are each encoded.
+    Null and empty texts give no ids, texts of any length are encoded whole, and repeated rows are each encoded. A
+    column named like the added one is replaced, and an empty table stays empty.
     """
     encoder, schema = Encoder(read_tokens(ranks_path), pattern), "token_ids array<int>"
     return with_computed(docs, [text_or_empty()], schema, lambda texts: [encoder.encode(texts)], _SLICE_SIZE)

@@ -28,7 +28,8 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     """Add ``n_bytes``, ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) for each ``text``. No shuffle.
 
     The count is the one SentencePiece gives without begin and end tokens, so a ``<s>`` in a text is ordinary text.
-    Null and empty texts count 0, texts of any length are counted whole, and repeated rows are each counted.
+    Null and empty texts count 0, texts of any length are counted whole, and repeated rows are each counted. Columns
+    named like the added ones are replaced, and an empty table stays empty.
     """
     model = PieceModel.load(model_path)
 
