@@ -28,8 +28,8 @@ from pagelift.llm.chunks import cut_chunks, repair_joins
 from pagelift.llm.documents import KEY, key_columns, packed, text_or_empty
 from pagelift.llm.sparse_join import attach_sparse
 from pagelift.llm.word_bpe import WordBpe
-from pagelift.operators.joins import attach
-from pagelift.storage import stage
+from pagelift.operators.joins import attach_by_shuffle
+from pagelift.storage import releasing_shuffles, stage
 
 #: The mean distance between the places where a text may be cut.
 CHUNK_BYTES = 512
@@ -100,7 +100,7 @@ def shared_chunks(docs: DataFrame, model: WordBpe, chunk_bytes: int = CHUNK_BYTE
     sourced = attach_sparse(texts, _by_document(sources, "digest", "wanted"), KEY)
     encoded = with_computed(sourced, [F.col("text"), F.col("wanted")], "ids array<binary>", encode_chunks, _SLICE_SIZE)
     by_digest = encoded.selectExpr("inline(arrays_zip(wanted.digest, ids)) AS (digest, ids)")
-    return _by_document(attach(places, by_digest, ["digest"]), "ids", "reused")
+    return _by_document(attach_by_shuffle(places, by_digest, ["digest"]), "ids", "reused")
 
 
 def encode_around(model: WordBpe, texts: pa.Array, reused: pa.ListArray) -> pa.ListArray:
@@ -130,7 +130,8 @@ def _with_encoded(
         return finish(encode_around(model, model.normalize(some), reused))
 
     added = arrow_schema(schema).names
-    rows = attach_sparse(packed(docs, *added), shared_chunks(docs, model, chunk_bytes), KEY, "left")
+    with releasing_shuffles(docs.sparkSession):
+        rows = attach_sparse(packed(docs, *added), shared_chunks(docs, model, chunk_bytes), KEY, "left")
     inputs = [text_or_empty("document.text"), F.col("reused")]
     return with_computed(rows, inputs, schema, compute, _SLICE_SIZE).select("document.*", *added)
 

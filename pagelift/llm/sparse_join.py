@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagelift.operators import joins
-from pagelift.storage import checkpoint
+from pagelift.storage import checkpoint, stage
 
 #: The sieve has at most so many rows of two numbers, whatever the size of the findings.
 SIEVE_WORDS = 2**19
@@ -23,7 +23,7 @@ def attach_sparse(rows: DataFrame, findings: DataFrame, keys: Sequence[str], how
     64-bit words. Only the rows that pass it are shuffled, and the others are known to have no partner. ``keys`` must
     have the same types on both sides.
     """
-    lookup = joins.Lookup.of(findings, findings=F.count("*"))
+    lookup = joins.Lookup.of(findings, stage, findings=F.count("*"))
     if lookup.size_bytes <= joins.BROADCAST_BYTES or lookup.observed["findings"] > SIEVE_WORDS * FINDINGS_PER_WORD:
         return joins.attach(rows, lookup, keys, how)
 
