@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagelift.operators.extraction import extract, open_cursors
+from pagelift.operators.extraction import Extraction, extract, open_cursors
 from pagelift.operators.records import with_fields
 from pagelift.operators.sightings import COLLECTION
 from pagelift.operators.walk import FINISHED
