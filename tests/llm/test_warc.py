@@ -108,9 +108,10 @@ def test_an_archive_gzipped_as_one_member_is_given_up_early_but_a_large_record_i
         tracemalloc.stop()
         return found, peak_bytes
 
+    # This goes first, since a first call also pays for pyarrow's lazy imports.
+    assert candidates(record(prose(1, 5000) * 200))[0] == 1
     found, peak_bytes = candidates(record(prose(1, 5000)) * 1000)
     assert found == 0 and peak_bytes < 5 * 2**20
-    assert candidates(record(prose(1, 5000) * 200))[0] == 1
 
 
 def split_of(text: str) -> _Split:
