@@ -13,8 +13,8 @@ class ApiError(RuntimeError):
 class OtherRequest(ValueError):
     """A folder holds pages that answer another request than the one that is to go on from them."""
 
-    def __init__(self, folder: str, earlier: str | None, asked: str):
-        super().__init__(f"The pages in {folder} were landed for {earlier or 'an unknown request'}, not for {asked}")
+    def __init__(self, folder: str, earlier: str, asked: str):
+        super().__init__(f"The pages in {folder} were landed for {earlier}, not for {asked}")
         self.earlier, self.asked = earlier, asked
 
 
