@@ -86,7 +86,9 @@ def written_turn() -> Column:
 def escape(text: Column) -> Column:
     """A text without control strings, from which :func:`unescape` gives it back."""
     firsts = "|".join(rf"\Q{control[0]}\E(?=\Q{control[1:]}\E)" for control in CONTROL_STRINGS)
-    return F.regexp_replace(text, rf"\\|{firsts}", r"$0\\")
+    # One test of a character class spares nearly every character all those alternatives.
+    initials = "".join(sorted({rf"\{control[0]}" for control in CONTROL_STRINGS}))
+    return F.regexp_replace(text, rf"(?=[\\{initials}])(?:\\|{firsts})", r"$0\\")
 
 
 def unescape(text: Column) -> Column:

@@ -1,10 +1,12 @@
 """A close upper estimate of a text's SentencePiece tokens, as a Spark expression that needs no Python in the tasks."""
 
 from collections.abc import Iterable
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pagelift.functions.binding import let
 from pagelift.llm.token_counts import PieceModel
 
 
@@ -16,19 +18,33 @@ def estimated_tokens(text: Column, model_path: str, margin: float = 0.05) -> Col
     lacks counts as its bytes.
     """
     pieces = PieceModel.load(model_path).ranks
-    covering = F.regexp_count(text, F.lit(f"(?s){_longest_of(piece for piece in pieces if len(piece) > 1)}|."))
+    longest = _longest_of(piece for piece in pieces if len(piece) > 1)
     known = "".join(piece for piece in pieces if len(piece) == 1)
-    lacking = F.translate(F.regexp_replace(text, r"\p{ASCII}++", ""), known, "")
-    return F.ceil(covering * (1 + margin)) + F.octet_length(lacking) - F.length(lacking)
+    # Latin text that the model knows is taken out in long runs, before single characters are looked up.
+    common = "".join(_literal(chr(point)) for point in range(256) if point < 128 or chr(point) in pieces)
+
+    def estimate(value: Column) -> Column:
+        covering = F.octet_length(F.regexp_replace(value, f"(?s){longest}|.", "."))
+        lacking = F.translate(F.regexp_replace(value, f"[{common}]+", ""), known, "")
+        return F.ceil(covering * (1 + margin)) + let(lacking, lambda rest: F.octet_length(rest) - F.length(rest))
+
+    return let(text, estimate)
 
 
 def _longest_of(strings: Iterable[str]) -> str:
-    """A pattern for the longest of ``strings`` that fits. They keep their order, so common ones are tried first."""
+    """A pattern for the longest of ``strings`` that fits.
+
+    Branches are tried one by one, so they keep the order of the vocabulary, which has the commonest first, and the many
+    that begin with neither a small letter nor a space stand behind one test.
+    """
     rests: dict[str, list[str]] = {}
     for string in strings:
         rests.setdefault(string[:1], []).append(string[1:])
     may_end = [""] * len(rests.pop("", []))
-    branches = [_literal(first) + _longest_of(rest) for first, rest in rests.items()] + may_end
+    usual, others = [], []
+    for first, rest in rests.items():
+        (usual if first in f"{ascii_lowercase} " else others).append(_literal(first) + _longest_of(rest))
+    branches = usual + ([f"(?![a-z ])(?:{'|'.join(others)})"] if len(others) > 4 else others) + may_end
     return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
