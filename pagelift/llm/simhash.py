@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pagelift.llm.batches import with_computed
 from pagelift.llm.bk_tree import BkTree
 from pagelift.llm.documents import KEY, key_columns, packed, text_or_empty
+from pagelift.llm.sparse_join import attach_sparse
 from pagelift.operators.graphs import components
 from pagelift.operators.joins import Lookup, attach
 from pagelift.storage import observed, stage
@@ -33,7 +34,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     Fingerprints link if at most ``max_distance`` bits differ, and ``component_id`` is the smallest ``doc_id`` that
     links lead to. Null texts and texts without words have the fingerprint zero, which links like any other. Repeated
-    rows each get a row. A null ``doc_id`` names no group, so ``component_id`` is null only if all its ids are.
+    rows each get a row. A null ``doc_id`` names no group, so ``component_id`` is null only if all its ids are. Texts
+    of any length count whole, other columns are ignored whatever their names, and an empty table gives no rows.
     """
     return _grouped(docs, shingle_words, max_distance).select(
         "doc_id",
@@ -43,9 +45,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Exactly one row out of each of :func:`near_duplicate_groups`: one with the smallest ``doc_id``."""
-    leaders = _grouped(docs, shingle_words, max_distance).where(_own_rank() == F.col("leader")).select(*KEY)
-    return packed(docs).dropDuplicates(KEY).join(leaders, KEY, "left_semi").select("document.*")
+    """Exactly one row out of each of :func:`near_duplicate_groups`: one with the smallest ``doc_id``, unchanged.
+
+    The rows that lose are filtered out where they lie. Only a winner that is there several times is shuffled for that.
+    """
+    wins = F.bool_or(_own_rank() == F.col("leader")).alias("wins")
+    by_key = _grouped(docs, shingle_words, max_distance).groupBy(*KEY).agg(wins, F.count("*").alias("rows"))
+    affected = Lookup.of(by_key.where("NOT wins OR rows > 1"), stage, repeated_winners=F.count_if("wins"))
+    kept = attach_sparse(packed(docs), affected.rows.select(*KEY), KEY, "left_anti")
+    if affected.observed["repeated_winners"]:
+        repeated = attach_sparse(packed(docs), affected.rows.where("wins").select(*KEY), KEY, "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(KEY))
+    return kept.select("document.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
