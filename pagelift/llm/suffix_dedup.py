@@ -22,12 +22,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pagelift.functions.binding import let, once
 from pagelift.llm.batches import lengths, slices
 from pagelift.llm.documents import KEY, key_columns, packed, text_or_empty
+from pagelift.llm.sparse_join import attach_sparse
 from pagelift.llm.suffix_runs import MAX_WINDOW, PIECE_BYTES, SPAN, Run, SortPlan, deal_blocks, repeats_in_range
 from pagelift.operators.ordering import earlier_rows
 from pagelift.storage import releasing_shuffles, stage
 
 # A task holds one run, or one range, in about 15 times the memory that its text takes.
-RUN_SEGMENTS = 150_000
+RUN_SEGMENTS = 100_000
 RANGE_BYTES = 8 * 2**20
 # Also bounds the plan that every task gets, and the sample that it is made from.
 MAX_RANGES = 2**13
@@ -49,9 +50,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200) -> DataFrame:
     - ``kept_bytes``: the remaining bytes, which may hold parts of characters
     - ``kept_text``: the characters that remain whole
 
-    A null text is empty. Repeated rows are occurrences like any other, and ``doc_id`` may be null or repeated.
+    A null text is empty, and one of any length is searched whole, in overlapping pieces. Repeated rows are occurrences
+    like any other, and ``doc_id`` may be null or repeated. Columns named like the added ones are replaced, and an empty
+    table stays empty. Texts without repeats are not shuffled to get their spans.
     """
-    rows = packed(docs, *_ADDED).join(repeated_spans(docs, min_bytes), KEY, "left")
+    rows = attach_sparse(packed(docs, *_ADDED), repeated_spans(docs, min_bytes), KEY, "left")
     rows = rows.select(
         "document",
         text_or_empty("document.text").cast("binary").alias("bytes"),

@@ -1,8 +1,10 @@
 import pytest
 
 from pagelift.llm import sparse_join
+from pagelift.llm.simhash import drop_near_duplicates
+from pagelift.llm.suffix_dedup import remove_repeats
 from pagelift.operators import joins
-from tests.llm.support import rows_of
+from tests.llm.support import DOCUMENTS, physical_plan, prose, rows_of
 
 KEYS = ["number", "name"]
 
@@ -35,3 +37,9 @@ def test_rows_without_findings_stay_out_of_the_shuffle(tables, monkeypatch):
     rows, findings = tables
     sparse_join.attach_sparse(rows, findings, KEYS, "left")
     assert shuffled == [rows.join(findings, KEYS, "left_semi").count()]
+
+
+@pytest.mark.parametrize("operator", [drop_near_duplicates, remove_repeats])
+def test_deduplication_shuffles_no_texts_to_apply_its_findings(spark, operator):
+    docs = spark.createDataFrame([(n, prose(n % 30, 80)) for n in range(33)], DOCUMENTS)
+    assert "Exchange hashpartitioning" not in physical_plan(operator(docs))
