@@ -62,7 +62,7 @@ def test_counts_equal_brute_force(texts):
     batch = TextBatch.of(pa.array(["left out", *texts])[1:])
     assert list(zip(*(getattr(batch, name)() for name in COUNTS))) == list(map(brute_force.text_counts, texts))
     alone = TextBatch.of(pa.array(texts[-1:])).hashed_grams()
-    for (rows, buckets), (_, expected) in zip(batch.hashed_grams(), alone):
+    for [(rows, buckets)], [(_, expected)] in zip(batch.hashed_grams(), alone):
         assert buckets[rows == len(texts) - 1].tolist() == expected.tolist()
 
 
