@@ -2,9 +2,8 @@
 
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
-from hashlib import sha256
+from dataclasses import dataclass
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -32,9 +31,11 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     named like the added ones are replaced, and an empty table stays empty.
     """
     model = PieceModel.load(model_path)
+    # A Python worker keeps its copy of a broadcast value from one task to the next.
+    memory = docs.sparkSession.sparkContext.broadcast({})
 
     def count(texts: pa.Array) -> tuple:
-        return lengths(texts), _word_counts(model).of_texts(texts)
+        return lengths(texts), memory.value.setdefault("words", _WordCounts(model)).of_texts(texts)
 
     counted = with_computed(docs, [text_or_empty()], "n_bytes long, n_tokens long", count)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
@@ -44,9 +45,8 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
 class PieceModel:
     """The pieces that merging can produce. Lower ranks merge first, and none crosses the ends of :meth:`words`."""
 
-    digest: bytes
-    ranks: dict[str, float] = field(compare=False)
-    letters: str = field(compare=False)
+    ranks: dict[str, float]
+    letters: str
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
@@ -54,7 +54,7 @@ class PieceModel:
         ranks = _read_ranks(path)
         if any(" " in piece.lstrip(" ") for piece in ranks):
             raise ValueError(f"{path} has pieces that span words.")
-        return cls(sha256(repr(ranks).encode()).digest(), ranks, _main_alphabet(ranks))
+        return cls(ranks, _main_alphabet(ranks))
 
     def words(self, texts: pa.Array) -> pa.ListArray:
         """Each run of letters, or of other characters, with the spaces before it. So cut, words repeat most often."""
@@ -133,12 +133,6 @@ class _WordCounts(dict):
         return count
 
 
-@lru_cache(maxsize=1)
-def _word_counts(model: PieceModel) -> _WordCounts:
-    """The memory that a Python worker keeps from one task to the next."""
-    return _WordCounts(model)
-
-
 def _main_alphabet(pieces: Iterable[str]) -> str:
     """The commonest character and all that pieces connect it with. No piece mixes these with any but spaces."""
     groups = [set(piece) - {" "} for piece in pieces]

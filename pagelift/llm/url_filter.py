@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -73,7 +72,7 @@ def filter_urls(
     of any length are matched whole, columns named like the added ones are replaced, and an empty table stays empty.
     """
     ranked = [*sorted(rules, key=_precedence), *sorted(fallback, key=_precedence)]
-    globs, most_states = [rule.glob for rule in ranked], MAX_STATES
+    matcher = GlobMatcher([rule.glob for rule in ranked], MAX_STATES)
     names = [rule.name for rule in ranked]
     outcomes = [
         pa.array(names[: len(rules)] + [None] * (len(fallback) + 1), pa.string()),
@@ -82,7 +81,7 @@ def filter_urls(
     ]
 
     def judge(urls: pa.Array) -> list[pa.Array]:
-        winners = first_matches(globs, urls, most_states)
+        winners = matcher.first_matches(urls)
         return [outcome.take(winners) for outcome in outcomes]
 
     parsed = pages.withColumns({"host": host_of(F.col("url")), "path": _part(F.col("url"), 2)})
@@ -91,17 +90,6 @@ def filter_urls(
     return with_computed(parsed, [canonical], "rule string, verdict string, fallback_rule string", judge)
 
 
-def first_matches(globs: Sequence[str], texts: pa.Array, most_states: int) -> np.ndarray:
-    """Like :meth:`GlobAutomaton.first_matches` for any number of globs, with about ``most_states`` states at a time."""
-    states = np.array([_states(glob) for glob in globs], np.int64)
-    bounds = [*np.flatnonzero(np.diff(starts_of(states) // most_states, prepend=-1)), len(globs)]
-    winners = np.zeros(len(texts), np.int64)
-    for first, stop in zip(bounds, bounds[1:]):
-        unmatched = np.flatnonzero(winners == first)
-        winners[unmatched] += _automaton(tuple(globs[first:stop])).first_matches(texts.take(unmatched))
-    return winners
-
-
 def host_of(url: Column) -> Column:
     """A URL's host as :func:`filter_urls` defines it."""
     return F.translate(_part(url, 1), ascii_uppercase, ascii_lowercase)
@@ -115,6 +103,24 @@ def _precedence(rule: UrlRule) -> tuple:
     return -len(rule.name), rule.verdict != "block", rule.name
 
 
+class GlobMatcher:
+    """Any number of globs, as automata of about ``most_states`` states. All but the first are built when needed."""
+
+    def __init__(self, globs: Sequence[str], most_states: int):
+        states = np.array([_states(glob) for glob in globs], np.int64)
+        bounds = [*np.flatnonzero(np.diff(starts_of(states) // most_states)) + 1, len(globs)]
+        self._first = GlobAutomaton(globs[: bounds[0]])
+        self._others = {first: globs[first:stop] for first, stop in zip(bounds, bounds[1:])}
+
+    def first_matches(self, texts: pa.Array) -> np.ndarray:
+        """As :meth:`GlobAutomaton.first_matches`. An automaton sees only the texts that those before it have left."""
+        winners = self._first.first_matches(texts)
+        for first, globs in self._others.items():
+            unmatched = np.flatnonzero(winners == first)
+            winners[unmatched] += GlobAutomaton(globs).first_matches(texts.take(unmatched))
+        return winners
+
+
 class GlobAutomaton:
     """Many globs as one Shift-And automaton over UTF-8 bytes, whose state is a row of 64-bit words.
 
@@ -172,11 +178,6 @@ class GlobAutomaton:
         return states
 
 
-@lru_cache(maxsize=1)
-def _automaton(globs: tuple[str, ...]) -> GlobAutomaton:
-    return GlobAutomaton(globs)
-
-
 def _states(glob: str) -> int:
     return 1 + len(glob.replace("*", "").encode())
 

@@ -1,4 +1,3 @@
-import pickle
 import random
 
 import pyarrow as pa
@@ -56,16 +55,23 @@ def test_counts_equal_the_library(spark, pieces):
 @given(texts=st.lists(ANY_TEXT))
 def test_any_texts_count_as_in_the_library(pieces, texts):
     model, library = pieces
-    counts = token_counts._word_counts(model).of_texts(pa.array(["sliced off ", *texts])[1:])
+    counts = token_counts._WordCounts(model).of_texts(pa.array(["sliced off ", *texts])[1:])
     assert counts.tolist() == [len(library.encode(text)) for text in texts]
 
 
-def test_counted_words_outlive_a_task_in_bounded_memory(pieces, monkeypatch):
+def test_counted_words_outlive_a_task(spark, monkeypatch):
+    merged, count = spark.sparkContext.accumulator(0), token_counts.PieceModel.count
+    monkeypatch.setattr(token_counts.PieceModel, "count", lambda model, word: merged.add(1) or count(model, word))
+    tasks = 6 * spark.sparkContext.defaultParallelism
+    docs = spark.range(tasks, numPartitions=tasks).selectExpr("'word' AS text")
+    assert rows_of(token_counts.count_tokens(docs, tokenizer_file(PIECE_MODEL)), "n_tokens") == [(1,)] * tasks
+    assert 0 < merged.value < tasks
+
+
+def test_counted_words_stay_in_bounded_memory(pieces, monkeypatch):
     monkeypatch.setattr(token_counts, "_CACHED_WORDS", 50)
-    token_counts._word_counts.cache_clear()
     model, library = pieces
-    memory = token_counts._word_counts(model)
-    assert token_counts._word_counts(pickle.loads(pickle.dumps(model))) is memory
+    memory = token_counts._WordCounts(model)
     for text in (prose(seed, 300) for seed in range(5)):
         assert memory.of_texts(pa.array([text])).tolist() == [len(library.encode(text))]
         assert len(memory) + len(memory.older) <= 100

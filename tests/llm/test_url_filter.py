@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pagelift.llm.queries import URL_RULES
-from pagelift.llm.url_filter import MAX_STATES, GlobAutomaton, UrlRule, filter_urls, first_matches
+from pagelift.llm.url_filter import MAX_STATES, GlobAutomaton, GlobMatcher, UrlRule, filter_urls
 from tests.llm import brute_force
 from tests.llm.support import in_order, physical_plan, rows_of
 
@@ -68,7 +68,7 @@ def test_the_automaton_matches_like_regular_expressions(globs, texts):
     patterns = [glob.replace("*", "[^#]*").replace("?", "[^#]") for glob in globs] + [".*"]
     expected = [next(n for n, pattern in enumerate(patterns) if re.fullmatch(pattern, text)) for text in texts]
     assert GlobAutomaton(globs).first_matches(pa.array(texts)).tolist() == expected
-    assert first_matches(globs, pa.array(texts), most_states=20).tolist() == expected
+    assert GlobMatcher(globs, most_states=20).first_matches(pa.array(texts)).tolist() == expected
 
 
 def test_a_glob_may_span_several_words():
