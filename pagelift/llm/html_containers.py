@@ -75,7 +75,8 @@ class _Node:
         self.is_post = self.is_article or not words.isdisjoint(_ARTICLE_WORDS)
         self.is_content = "main" in kinds or not words.isdisjoint(_CONTENT_WORDS)
         self.in_text = self.is_article or self.is_content or bool(parent and parent.in_text)
-        if parent and parent.in_text and words & _DOUBTFUL_WORDS:
+        self.is_doubted = not words.isdisjoint(_DOUBTFUL_WORDS)
+        if self.is_doubted and parent.in_text:
             plain = set().union(*(own for own in map(_words_of, names) if own <= _SITE_WORDS))
             words -= _DOUBTFUL_WORDS - plain
         self.is_comment = "comment" in kinds or label in _COMMENT_WORDS or not words.isdisjoint(_COMMENT_WORDS)
@@ -224,7 +225,7 @@ class Page:
         """
         for node in self._nodes[:0:-1]:
             is_menu = node.links >= _MENU_LINKS and node.link_chars >= _MENU_LINK_SHARE * (node.chars + node.link_chars)
-            node.is_furniture |= is_menu and node.is_link_row
+            node.is_furniture |= is_menu and (node.is_link_row or node.is_doubted or node.parent.is_doubted)
             node.is_titled = node.has_loose_title and node.blocks > 1 and node.tag in CONTAINERS
             node.is_link_list = is_menu and not (node.is_titled or node.is_article)
             if not (node.is_furniture or node.is_link_list):
