@@ -1,7 +1,8 @@
 """Typed tables for SQL out of records that have no declared schema."""
 
 import uuid
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from itertools import groupby
 from operator import attrgetter
 
@@ -29,6 +30,7 @@ MIN_FIT_PERCENT = 90
 # The schemas have to be held in one process. More columns than this stop the load before any table is written.
 MAX_COLUMNS = 100_000
 
+_TABLES_AT_ONCE = 8
 _ROW_KEY = ("account_id", "record_id")
 _COLUMN = ("entity", "key_name")
 _MEASURES = "entity string, path string, row_count bigint, column_name string, column_type string, filled_cells bigint"
@@ -55,8 +57,10 @@ def load_warehouse_tables(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     path = F.concat(F.lit(f"{out}/tables/load-{uuid.uuid4().hex[:12]}/"), folder_path("entity", F.col("entity")))
     planned = sorted(columns.rows.withColumn("path", path).collect(), key=attrgetter("entity", "column_name"))
-    tables = (_load_table(current, list(own)) for _, own in groupby(planned, attrgetter("entity")))
-    measured = reduce(DataFrame.unionByName, tables, empty_frame(spark, _MEASURES))
+    with ThreadPoolExecutor(_TABLES_AT_ONCE) as pool:
+        by_entity = [list(own) for _, own in groupby(planned, attrgetter("entity"))]
+        tables = pool.map(partial(_load_table, current), by_entity)
+        measured = reduce(DataFrame.unionByName, tables, empty_frame(spark, _MEASURES))
 
     publish(quarantined(reduced), f"{out}/quarantine")
     rescued = publish(_misfits(cells, columns), f"{out}/rescued").groupBy(*_COLUMN).count()
