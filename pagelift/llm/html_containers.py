@@ -1,12 +1,13 @@
 """Score the containers of one page as candidates for its article, and give the text of any of them.
 
 Names are only hints. Furniture inside the chosen container is left out, but a name never rules out an article that it
-stands around: it lowers that article's score, and the host's vote has the last word.
+stands around: it lowers that article's score, and the host's vote has the last word. Nor does a name that can mean
+something else cost an article its body. Such an *insert* stays, unless the host repeats it from story to story.
 """
 
 import re
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Container, Mapping
 
 import xxhash
 
@@ -37,10 +38,25 @@ _SITE_WORDS = (_FURNITURE_WORDS | _CONTENT_WORDS) | frozenset(
     "area articles bar block bottom box button buttons container form icon icons inner item items left link links list"
     " our page panel posts right site stories this to tools top us wrap wrapper".split()
 )
+# Clear words that also occur in the names of topics and of text boxes, like ``cookie-recipe`` or ``builder-widget``.
+_TOPIC_WORDS = frozenset("ad ads adv cookie cookies gdpr login modal widget".split())
+# Beside a clear word, these too say only how the furniture is shown.
+_LAYOUT_WORDS = _SITE_WORDS | frozenset(
+    "card holder inline label message mid middle module placeholder policy section slot space spot text unit".split()
+)
+# One of these with an article's word, as in ``entry-content``, names the article's body.
+_BODY_WORDS = frozenset("body content text".split())
 # Elements that are named ``header`` for heading a text or a table, and not the page.
 _CAPTION_TAGS = HEADINGS | {"caption", "th", "thead", "tr"}
+_SUBHEADINGS = HEADINGS - {"h1"}
 # A name that starts or ends with one of these tells an element's state or topic, and not what it is.
 _MODIFIER = re.compile("(?:category|has|is|no|tag|with|without)[-_]|.*[-_](?:closed|disabled|enabled|off|on|open)$")
+# Headings that open readers' comments, and hardly ever a section of a text.
+_COMMENTS_HEADING = re.compile(
+    r"""\d+ (?:comments?|repl(?:y|ies)|responses?|thoughts?(?= on))(?: (?:on|to) ["“].*)?:?"""
+    r"|leave a (?:comment|reply)|readers?['’]? comments|comments \(\d+\)",
+    re.IGNORECASE,
+)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Numbers that differ from page to page, unlike the 8 in ``col-md-8``.
 _SERIAL_NUMBER = re.compile(r"[0-9]{3,}|(?:(?<=post-)|(?<=page-)|(?<=node-)|(?<=entry-)|(?<=article-))[0-9]+")
@@ -56,12 +72,16 @@ _DOUBTED_SHARE = 0.25
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.8
 # How many blocks before its container an article's title may stand.
 _TITLE_REACH = 3
+# Furniture seldom has so many characters outside its links.
+_TEXT_CHARS = 160
+# What is so many times as long as all the text that would be left without it is the body.
+_BODY_RATIO = 10
 
 
 class _Node:
     """What an element's names say about it, and totals over what it contains."""
 
-    def __init__(self, element: Element, parent: "_Node | None", heading: str):
+    def __init__(self, element: Element, parent: "_Node | None", heading: str, opens_comments: bool):
         attribute, self.tag, self.parent = element.attributes.get, element.tag, parent
         own_id = "" if heading and _is_anchor(attribute("id", ""), heading) else attribute("id", "")
         names = [name for name in f"{attribute('class', '')} {own_id}".split() if not _MODIFIER.match(name)]
@@ -79,21 +99,22 @@ class _Node:
         if self.is_doubted and parent.in_text:
             plain = set().union(*(own for own in map(_words_of, names) if own <= _SITE_WORDS))
             words -= _DOUBTFUL_WORDS - plain
-        self.is_comment = "comment" in kinds or label in _COMMENT_WORDS or not words.isdisjoint(_COMMENT_WORDS)
+        self.is_comment = opens_comments or "comment" in kinds or not _COMMENT_WORDS.isdisjoint({label, *words})
+        self.in_post = self.is_post or bool(parent and parent.in_post)
+        self.in_main = self.is_article or "main" in kinds or bool(parent and parent.in_main)
         if self.tag == "h1" and parent.parent:
-            parent.in_text = True
+            parent.in_text = parent.in_post = True
         # Of the header of an article or of one of its sections, the headings belong to it.
         in_section = parent and parent.tag == "section" and parent.in_text
         in_article = bool(in_section or parent and parent.is_article or words & _ARTICLE_WORDS)
-        self.is_title_block = in_article and (self.tag == "header" or "header" in words)
-        is_marked = self.tag in _FURNITURE_TAGS or not kinds.isdisjoint(_FURNITURE_ROLES)
-        self.is_furniture = not self.is_title_block and bool(
-            is_marked
-            or words & _FURNITURE_WORDS
-            or label in _FURNITURE_WORDS
-            or self.is_comment
-            or (parent and parent.is_title_block and self.tag not in (*HEADINGS, "hgroup"))
-        )
+        self.names, self.hints, has_role = names, words & _FURNITURE_WORDS, not kinds.isdisjoint(_FURNITURE_ROLES)
+        heads_main = self.in_main and self.hints <= {"header"} and not has_role and "site" not in words
+        self.is_title_block = (in_article or heads_main) and (self.tag == "header" or "header" in words)
+        is_marked = self.tag in _FURNITURE_TAGS or has_role
+        is_told = is_marked or label in _FURNITURE_WORDS or self.is_comment
+        self.is_furniture = opens_comments or not self.is_title_block and bool(is_told or self.hints)
+        self.is_only_named = self.is_furniture and not is_told
+        self._place_in_title()
         # Unlike a name, a tag or a role leaves no doubt; but whole pages are wrapped in forms.
         self.is_certain = self.is_furniture and is_marked and self.tag != "form"
         self.has_title, self.has_article = self.tag == "h1" or "main" in kinds, self.is_article
@@ -111,17 +132,31 @@ class _Node:
         self.all_chars = self.all_blocks = self.chars = self.blocks = self.links = self.link_chars = 0
         self.weight = 0.0
 
+    def _place_in_title(self) -> None:
+        """All in a title block is a byline, and so furniture, until it turns out to wrap a heading."""
+        parent = self.parent
+        self.in_title = bool(parent and (parent.is_title_block or parent.in_title and parent.tag != "hgroup"))
+        self.is_byline = self.in_title and not (self.is_furniture or self.is_title_block or self.tag == "hgroup")
+        self.is_furniture |= self.is_byline
+        node = self
+        while self.tag in HEADINGS and node.is_byline:
+            node.is_byline = node.is_furniture = False
+            node = node.parent
+
 
 class Page:
-    """``scores`` rates each container path of the page. A path hashes the tags and classes from the root down."""
+    """``scores`` rates each container path of the page. A path hashes the tags and classes from the root down.
+
+    ``inserts`` has the hashes of the texts that stay although they are named like furniture.
+    """
 
     def __init__(self, html: str):
         outline = Outline.of(html)
         self._nodes: list[_Node] = []
-        headings = _first_headings(outline)
+        headings, comments = _first_headings(outline), _comment_sections(outline)
         for number, element in enumerate(outline.elements):
             parent = self._nodes[element.parent] if number else None
-            self._nodes.append(_Node(element, parent, headings.get(number, "")))
+            self._nodes.append(_Node(element, parent, headings.get(number, ""), number in comments))
         self._blocks = [(self._nodes[block.element], block.text) for block in outline.blocks]
         for block in outline.blocks:
             node = self._nodes[block.element]
@@ -129,10 +164,15 @@ class Page:
             node.all_blocks = node.blocks = node.blocks + 1
             node.links, node.link_chars = node.links + block.links, node.link_chars + block.link_chars
             node.is_link_row |= block.links >= _MENU_LINKS and not block.is_prose
+        for node in self._nodes[:0:-1]:
+            node.parent.all_chars += node.all_chars
+            node.parent.all_blocks += node.all_blocks
 
         dropped = self._dropped(set())
         if not any((node.has_title or node.has_article) and node not in dropped for node in self._nodes):
             self._clear_wrappers()
+        self._insert_hashes = self._text_hashes(self._clear_misnamed())
+        self.inserts = sorted(set(self._insert_hashes.values()))
         self._add_up()
 
         self.scores: Counter[int] = Counter()
@@ -147,27 +187,38 @@ class Page:
         odds = odds or {}
         return max(reversed(self.scores), key=lambda path: self.scores[path] * odds.get(path, 1), default=None)
 
-    def text(self, path: int | None) -> str:
+    def story(self) -> int:
+        """A hash of the page's titles, which copies and revisions of one article share."""
+        return _hash_of([text for node, text in self._blocks if node.tag == "h1"])
+
+    def text(self, path: int | None, repeated: Container[int] = ()) -> str:
         """The blocks in the containers at ``path`` without furniture, after the title if that stands just before.
 
         An article that is split into like containers is given whole, with the headings and paragraphs between them.
-        A list of links in it stays, unless it comes before all its text or the container is the page.
+        A list of links in it stays, unless it comes before all its text or the container is the page. The inserts
+        that are ``repeated`` go, unless they are most of the article.
         """
-        parts = filter(None, (_as_part(node) for node in self._nodes if node.path == path))
-        splits = {(part.parent, part.kind) for part in parts}
+        at_path = {node for node in self._nodes if node.path == path}
+        # Beside the one article that has the title, like ones are teasers.
+        titled = {node for node in at_path if node.tag == "article" and node.is_titled}
+        at_path = titled if len(titled) == 1 else at_path
+        splits = {(part.parent, part.kind) for part in map(_as_part, at_path) if part}
         inside: set[_Node] = set()
         loose = {parent for parent, _ in splits}
         for node in self._nodes:
-            if node.path == path or node.parent in inside or (node.parent, node.kind) in splits and not node.is_titled:
+            if node in at_path or node.parent in inside or (node.parent, node.kind) in splits and not node.is_titled:
                 inside.add(node)
             elif node.parent in loose and node.tag not in CONTAINERS:
                 loose.add(node)
         around: set[_Node | None] = {None}
-        for node in (node for node in self._nodes if node.path == path):
+        for node in at_path:
             while node not in around:
                 around.add(node)
                 node = node.parent
         dropped, linked = self._dropped(around), self._below(lambda node: node.is_link_list and node not in around)
+        stock = {node for node, digest in self._insert_hashes.items() if digest in repeated and node not in around}
+        if stock and 2 * sum(node.chars for node in stock & inside) < sum(node.chars for node in at_path):
+            dropped |= self._below(lambda node: node in stock)
         blocks = [(node, text) for node, text in self._blocks if node not in dropped]
         chosen = [number for number, (node, _) in enumerate(blocks) if node in inside]
         unlinked = [number for number in chosen if blocks[number][0] not in linked]
@@ -210,14 +261,52 @@ class Page:
         """Furniture that holds an article and most of the text is misnamed, like a form around the whole page."""
         for node in self._nodes[:0:-1]:
             node.has_article &= not node.is_comment
-            node.parent.all_chars += node.all_chars
-            node.parent.all_blocks += node.all_blocks
             node.parent.has_title |= node.has_title
             node.parent.has_article |= node.has_article
         for node in self._nodes:
             holds_most = node.all_blocks > 1 and 2 * node.all_chars > self._nodes[0].all_chars
             node.is_furniture &= not (holds_most and (node.has_title or node.has_article))
 
+    def _clear_misnamed(self) -> set[_Node]:
+        """Take for text, and return, the furniture whose names can mean something else.
+
+        That is what is also named as the article's body. Otherwise the elements of that name must hold a text's worth,
+        and either lie in an article under a name that may be a topic, or be all that the article or page has to say.
+        """
+        suspects = {node: _unclear_names(node) for node in self._nodes if node.is_furniture and node.is_only_named}
+        held: Counter[str] = Counter()
+        for node, names in suspects.items():
+            held.update(dict.fromkeys(names, node.all_chars))
+        cleared = {node for node in suspects if node.parent.in_text and any(map(_names_body, node.names))}
+        if wordy := [node for node, names in suspects.items() if any(held[name] >= _TEXT_CHARS for name in names)]:
+            dropped = self._dropped(set())
+            left = [node for node in self._nodes if node not in dropped and node.tag not in HEADINGS]
+            on_page, in_posts = sum(node.chars for node in left), sum(node.chars for node in left if node.in_post)
+            for node in wordy:
+                if node.parent.in_post:
+                    is_text = node.hints <= _TOPIC_WORDS or node.all_chars > _BODY_RATIO * in_posts
+                else:
+                    is_text = not in_posts and node.all_chars > _BODY_RATIO * on_page
+                if is_text:
+                    cleared.add(node)
+        for node in cleared:
+            node.is_furniture = False
+        return cleared
+
+    def _text_hashes(self, nodes: set[_Node]) -> dict[_Node, int]:
+        """A hash of all the text in each of the outermost ``nodes``."""
+        if not nodes:
+            return {}
+        outermost: dict[_Node, _Node] = {}
+        for node in self._nodes:
+            if node.parent in outermost or node in nodes:
+                outermost[node] = outermost.get(node.parent, node)
+        texts: dict[_Node, list[str]] = {}
+        for node, text in self._blocks:
+            if node in outermost:
+                texts.setdefault(outermost[node], []).append(text)
+        return {node: _hash_of(own) for node, own in texts.items()}
+
     def _add_up(self) -> None:
         """Pass the totals of everything but furniture and menus upward, children before their parents.
 
@@ -265,6 +354,33 @@ def _first_headings(outline: Outline) -> dict[int, str]:
     return found
 
 
+def _comment_sections(outline: Outline) -> set[int]:
+    """The elements whose very first block is a heading that announces comments."""
+    found, previous = set(), 0
+    for block in outline.blocks:
+        element = outline.elements[block.element]
+        if element.tag in _SUBHEADINGS and previous < element.parent and _COMMENTS_HEADING.fullmatch(block.text):
+            found.add(element.parent)
+        previous = block.element
+    return found
+
+
+def _unclear_names(node: _Node) -> list[str]:
+    """The names that make the node furniture, if each of them says more than that or calls it the content's wrapper."""
+    hinting = {name: words for name in node.names if (words := _words_of(name)) & node.hints}
+    wraps = (node.in_post and "content" in words and words & {"wrap", "wrapper"} for words in hinting.values())
+    return list(hinting) if all(words - _LAYOUT_WORDS for words in hinting.values()) or all(wraps) else []
+
+
+def _names_body(name: str) -> bool:
+    words = _words_of(name)
+    return len(words) == 2 and bool(words & _ARTICLE_WORDS and words & _BODY_WORDS)
+
+
+def _hash_of(texts: list[str]) -> int:
+    return xxhash.xxh64_intdigest("\n".join(texts).encode(errors="surrogatepass")) >> 1
+
+
 def _is_anchor(name: str, heading: str) -> bool:
     """Whether an id only spells out its heading for links to it, like ``related-work``, and names no role."""
     words = _words_of(name)

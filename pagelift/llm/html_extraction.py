@@ -2,7 +2,8 @@
 
 A page on its own is misjudged when its article is short and something unmarked beside it is long. But a host builds
 its pages from a few templates, so each page votes for its best container's path, and the paths that win on most of the
-host's pages then outweigh a single page's scores.
+host's pages then outweigh a single page's scores. The same vote settles the parts of an article that may or may not be
+furniture: they are if the host repeats their text under different titles.
 """
 
 from itertools import chain
@@ -35,8 +36,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
 
     def extract(htmls: pa.Array, host_odds: pa.Array) -> list[list]:
-        parsed = map(Page, htmls.to_pylist())
-        texts = [page.text(page.best_path(dict(odds or ()))) for page, odds in zip(parsed, host_odds.to_pylist())]
+        advised = zip(map(Page, htmls.to_pylist()), (dict(odds or ()) for odds in host_odds.to_pylist()))
+        texts = [page.text(page.best_path(odds), repeated=odds) for page, odds in advised]
         return [texts, [len(text) for text in texts]]
 
     ballots = stage(_ballots(pages))
@@ -58,16 +59,22 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def _ballots(pages: DataFrame) -> DataFrame:
-    """A row for each container ``path`` of each page that has a host, and whether it ``is_best`` there."""
+    """A row for each container ``path`` of each page that has a host, and whether it ``is_best`` there.
+
+    The hash of each insert is put to the vote like a path that always wins. Only its rows have the page's ``story``.
+    """
 
     def vote(htmls: pa.Array) -> list:
-        paths, choices = zip(*((list(page.scores), page.best_path()) for page in map(Page, htmls.to_pylist())))
-        return [as_lists(pa.array(chain.from_iterable(paths), pa.int64()), list(map(len, paths))), choices]
+        parsed = map(Page, htmls.to_pylist())
+        votes = (([*page.inserts, *page.scores], len(page.inserts), page.story(), page.best_path()) for page in parsed)
+        paths, *others = zip(*votes)
+        return [as_lists(pa.array(chain.from_iterable(paths), pa.int64()), list(map(len, paths))), *others]
 
     voters = pages.select(*_page_key(), "html").where("host IS NOT NULL")
-    voted = with_computed(voters, [text_or_empty("html")], "paths array<long>, choice long", vote)
-    listed = voted.withColumn("path", F.explode("paths"))
-    return listed.selectExpr("host", "page_key", "path", "path = choice AS is_best")
+    schema = "paths array<long>, inserts int, story long, choice long"
+    listed = with_computed(voters, [text_or_empty("html")], schema, vote).select("*", F.posexplode("paths"))
+    is_best, story = "pos < inserts OR col = choice AS is_best", "IF(pos < inserts, story, NULL) AS story"
+    return listed.selectExpr("host", "page_key", "col AS path", is_best, story)
 
 
 def _winning_paths(ballots: DataFrame) -> DataFrame:
@@ -76,10 +83,13 @@ def _winning_paths(ballots: DataFrame) -> DataFrame:
     Votes are added up in each task before the shuffle, so a host with most of the pages sends no more than any other.
     """
     tallies = ballots.groupBy("host", "path").agg(
-        F.expr("count_if(is_best) AS won"), F.expr("count_if(NOT is_best) AS lost")
+        F.expr("count_if(is_best) AS won"),
+        F.expr("count_if(NOT is_best) AS lost"),
+        F.expr("min(story) = max(story) AS in_one_story"),
     )
+    winners = tallies.where(f"won >= {MIN_VOTES} AND won > lost AND in_one_story IS NOT TRUE")
     # Cubed, so that a clear majority overrules any page, while a narrow one only settles close calls.
-    return tallies.where(f"won >= {MIN_VOTES} AND won > lost").selectExpr("*", "pow((won + 1) / (lost + 1), 3) AS odds")
+    return winners.selectExpr("host", "path", "won", "pow((won + 1) / (lost + 1), 3) AS odds")
 
 
 def _page_key() -> list[Column]:

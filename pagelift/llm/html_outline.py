@@ -16,6 +16,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ADVERT = re.compile(r"\b(?:ads?|adsbygoogle|advert\w*|sponsor\w*)\b", re.IGNORECASE)
+# Classes of text that only screen readers get.
+_OFF_SCREEN = re.compile(r"\b(?:screen-reader-text|skip-link|sr-only|visually-?hidden)\b")
 _PROSE = re.compile(r"[\w,.]")
 # Python refuses to convert integers of thousands of digits. From eight on, none is a character anyway.
 _DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
@@ -125,7 +127,8 @@ class _Builder:
                 self.end_block()
             return
         else:
-            muted = muted or _ADVERT.search(attributes.get("class", ""))
+            if names := attributes.get("class"):
+                muted = muted or _ADVERT.search(names) or _OFF_SCREEN.search(names)
             if tag == "a" and "href" in attributes:
                 self.links, self.link_depth = self.links + 1, len(self.stack)
 
