@@ -44,16 +44,21 @@ def reduce_to_current(landed: DataFrame, count_sightings: bool = False, **aggreg
     """Current versions and unusable rows together, from one aggregation. Copies of a row change nothing.
 
     ``problem`` is null for a current version. It is ``not_object`` or ``no_id`` for the others, each of which keeps a
-    row of its own. ``sightings``, if asked for, counts the distinct rows that a row stands for. Copies are dropped for
-    that on positions alone, at the price of a second parse, so that the texts are shuffled only once. Any further
-    ``aggregates`` are taken over all rows that a row stands for.
+    row of its own. ``sightings``, if asked for, counts the distinct rows that a row stands for, and any further
+    ``aggregates`` are taken over all of them.
+
+    Each text is parsed once and shuffled at most once. A record's positions are counted as a set, unless a sample shows
+    a record with too many for that: then the parsed rows are saved, and copies are dropped from their positions alone.
     """
     keys = [*RECORD, "alone"]
     rows = identify(landed).withColumn("alone", F.when(F.isnull("record_id"), F.struct(*POSITION)))
     version = F.when(F.isnotnull("is_record"), F.struct(*VERSION_ORDER))
     values = [F.max_by(F.struct(*VERSION_ORDER, "record", "is_record"), version).alias("newest")]
     values += [value.alias(name) for name, value in aggregates.items()]
-    if count_sightings:
+    if count_sightings and _hot_records(_sample(landed)) is None:
+        values.append(F.size(F.collect_set(F.struct(*POSITION))).cast("long").alias("sightings"))
+    elif count_sightings:
+        rows = stage(rows)
         counts = rows.select(*keys, *POSITION).distinct().groupBy(*keys).count()
         rows = rows.unionByName(counts, allowMissingColumns=True)
         values.append(F.sum("count").alias("sightings"))
@@ -74,11 +79,8 @@ def in_fetch_order(landed: DataFrame) -> tuple[DataFrame, OrderedGroups]:
     blocks: by minute of fetching, and within a minute at some of the sampled sightings. The sample decides how the work
     is spread, never what comes out.
     """
-    seen = sightings(landed)
-    one_in = max(joins.HOT_GROUP_ROWS // _SAMPLES_PER_HOT_RECORD, 1)
-    draw = F.xxhash64(*POSITION)
-    sample = seen.where(F.pmod(draw, F.lit(one_in)) == 0).select(*RECORD, *FETCH_ORDER)
-    hot = joins.hot_groups(sample, RECORD, joins.HOT_GROUP_ROWS // one_in)
+    seen, sample = sightings(landed), _sample(landed)
+    hot = _hot_records(sample)
     if hot is None:
         distinct = seen.repartition(*RECORD).dropDuplicates([*RECORD, *FETCH_ORDER])
         return distinct, OrderedGroups(RECORD, FETCH_ORDER, None)
@@ -87,7 +89,7 @@ def in_fetch_order(landed: DataFrame) -> tuple[DataFrame, OrderedGroups]:
         minute = F.when(F.isnotnull("group_rows"), period("fetched_at", 1))
         return joins.with_group_rows(rows, RECORD, hot).withColumn("minute", minute).drop("group_rows")
 
-    burst, place = [*RECORD, "minute"], F.struct(*FETCH_ORDER)
+    burst, place, draw = [*RECORD, "minute"], F.struct(*FETCH_ORDER), F.xxhash64(*POSITION)
     drawn = by_minute(sample).withColumn("rank", F.row_number().over(Window.partitionBy(*burst).orderBy(draw)))
     chosen = drawn.where(f"minute IS NOT NULL AND rank <= {_CUTS_PER_MINUTE}")
     cut = joins.attach(by_minute(seen), chosen.groupBy(*burst).agg(F.collect_list(place).alias("cuts")), burst, "left")
@@ -108,3 +110,17 @@ def update_marks(records: DataFrame, seen_at: str) -> DataFrame:
     )
     next_filter = f"""concat('{{"{UPDATE_KEY}":"', string(date(high_water)), '"}}') AS next_filter"""
     return marks.selectExpr(*COLLECTION, "high_water", next_filter, "future_dated")
+
+
+def _sample(landed: DataFrame) -> DataFrame:
+    """Sightings drawn by their positions, so that no other row is parsed."""
+    drawn = landed.where(F.pmod(F.xxhash64(*POSITION), F.lit(_sampling_step())) == 0)
+    return sightings(drawn).select(*RECORD, *FETCH_ORDER)
+
+
+def _hot_records(sample: DataFrame) -> DataFrame | None:
+    return joins.hot_groups(sample, RECORD, joins.HOT_GROUP_ROWS // _sampling_step())
+
+
+def _sampling_step() -> int:
+    return max(joins.HOT_GROUP_ROWS // _SAMPLES_PER_HOT_RECORD, 1)

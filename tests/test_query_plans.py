@@ -86,6 +86,17 @@ def test_versions_and_changes_shuffle_the_texts_once(spark, odd_dir, monkeypatch
         assert shuffles_of_text(rows) == 1
 
 
+def test_counting_sightings_takes_no_second_parse(spark, odd_dir, monkeypatch, as_on_a_cluster):
+    landed = tables.read_table(spark, odd_dir, "landed_records")
+    plan = plan_of(reduce_to_current(landed, count_sightings=True))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+
+    monkeypatch.setattr(joins, "HOT_GROUP_ROWS", 1)
+    with_hot_records = reduce_to_current(landed, count_sightings=True)
+    assert not re.search("collect_set|from_json", plan_of(with_hot_records))
+    assert shuffles_of_text(with_hot_records) == 1
+
+
 @pytest.mark.parametrize("job", [records.records_to_jsonl, records.records_to_csv])
 def test_large_exports_shuffle_the_texts_once(spark, odd_dir, monkeypatch, as_on_a_cluster, job):
     shuffles, stage, make_writer = [], records.stage, ExportFolder._writer
