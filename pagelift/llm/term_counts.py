@@ -30,6 +30,8 @@ GROUP = ["lang", "source"]
 SENT_SHARD_TERMS, OTHER_SHARD_TERMS = 2**12, 2**15
 #: A task holds dense arrays of so many slots in all. Beyond that it hands on those of its smallest groups.
 HELD_SLOTS = 2**23
+#: A group can be in every task, so tallies are added up in levels, those of at most so many tasks at a time.
+FAN_IN = 64
 
 _SLICE_SIZE = 4 * SLICE_SIZE
 # Lowers A-Z, and makes a space of every other ASCII character that is no letter.
@@ -61,7 +63,8 @@ def count_terms(docs: DataFrame, min_documents: int = 3) -> TermCounts:
     A term is a run of ASCII letters and characters beyond ASCII, with A-Z in lower case. Nulls are read as empty.
     """
     texts = docs.select(*(text_or_empty(name).alias(name) for name in (*GROUP, "text")))
-    groups = stage(texts.select(*GROUP).distinct())
+    last_tasks = texts.withColumn("task", F.spark_partition_id()).groupBy(*GROUP).agg(F.max("task").alias("task"))
+    groups, found = observed(stage, last_tasks, last_task=F.expr("coalesce(max(task), 0)"))
     terms = _frequent_terms(texts, min_documents)
     sizes = terms.unionByName(groups, allowMissingColumns=True).groupBy("lang").agg(
         F.expr("count(source) AS n_sources"),
@@ -76,8 +79,10 @@ def count_terms(docs: DataFrame, min_documents: int = 3) -> TermCounts:
 
     has_others = bool(languages.observed["other_shards"])
     tallies = _recount(texts, _send(shards.where("shard < sent_shards")), has_others)
+    tallies = tallies.withColumn("task", F.spark_partition_id())
     if has_others:
         tallies = _place_missed(stage(tallies), shards.where("shard >= sent_shards"))
+    tallies = _thinned(tallies, found["last_task"])
     blanks = joins.attach(groups, languages, ["lang"]).selectExpr(*GROUP, "explode(sequence(0, n_shards - 1)) AS shard")
     return TermCounts(languages, shards, stage(_added_up(tallies.unionByName(blanks, allowMissingColumns=True))))
 
@@ -198,12 +203,22 @@ def _place_missed(tallies: DataFrame, shards: DataFrame) -> DataFrame:
     totals = missed.groupBy(*GROUP, "missed").agg(F.array(F.sum("counts")).alias("counts"))
     places = shards.selectExpr("lang", "shard", "posexplode(keys) AS (slot, missed)")
     placed = totals.join(places, ["lang", "missed"]).selectExpr(*GROUP, "shard", "array(slot) AS slots", "counts")
-    return tallies.where("missed IS NULL").drop("missed").unionByName(placed)
+    return tallies.where("missed IS NULL").drop("missed").unionByName(placed, allowMissingColumns=True)
 
 
-def _added_up(tallies: DataFrame) -> DataFrame:
+def _thinned(tallies: DataFrame, last_task: int) -> DataFrame:
+    """Add up the tallies of neighbouring tasks, until those of no more than :data:`FAN_IN` are left."""
+    while last_task >= FAN_IN:
+        tallies = _added_up(tallies.withColumn("task", F.expr(f"int(task DIV {FAN_IN})")), by_task=True)
+        last_task //= FAN_IN
+    return tallies
+
+
+def _added_up(tallies: DataFrame, by_task: bool = False) -> DataFrame:
     """One row per group and shard. The partial tallies stream through an array of the shard's size."""
-    schema = f"{_TALLIES}, total long"
+    keys, schema = [*GROUP, "shard"], f"{_TALLIES}, total long"
+    if by_task:
+        keys, schema = ["task", *keys], f"task int, {schema}"
     columns = arrow_schema(schema)
 
     def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +231,7 @@ def _added_up(tallies: DataFrame) -> DataFrame:
         lists = (as_lists(values, [len(used)]) for values in (used, counts[used]))
         yield pa.record_batch([*([name] for name in key), *lists, [counts.sum()]], columns)
 
-    return tallies.select(*GROUP, "shard", "slots", "counts").groupBy(*GROUP, "shard").applyInArrow(add_up, schema)
+    return tallies.select(*keys, "slots", "counts").groupBy(*keys).applyInArrow(add_up, schema)
 
 
 def _terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
