@@ -36,9 +36,10 @@ class WriteCounter:
         totals = line_totals(self._keys, is_line.cast("long"))
         return rows.observe(self._observations[-1], *(total.alias(name) for name, total in totals.items()))
 
-    def confirm(self, planned: LineTotals) -> None:
-        """Raise ``MiscountedWrite`` unless the finished writes have had just the ``planned`` lines."""
+    def confirm(self, planned: LineTotals, *others: "WriteCounter") -> None:
+        """Raise ``MiscountedWrite`` unless the finished writes, with those of ``others``, had the ``planned`` lines."""
         # A write that Spark finds to be empty beforehand observes nothing.
-        written = LineTotals(*map(sum, zip(*(LineTotals(**seen.get) for seen in self._observations))))
+        totals = (LineTotals(**seen.get) for counter in (self, *others) for seen in counter._observations)
+        written = LineTotals(*map(sum, zip(*totals)))
         if written != planned:
             raise MiscountedWrite(planned.lines, written.lines)

@@ -3,9 +3,9 @@
 An export is a folder, such as ``name=contacts.csv/account_id=7``, whose part files, joined in name order, are
 the UTF-8 file. A large export is spread over many tasks. Exports that a write does not name stay as they are.
 
-An export that exists is replaced whole, and only after all tasks have succeeded. A new one is put in place by the
-tasks that write it, with no step for it outside them; so a write that fails can leave new exports incomplete, until
-the next one replaces them. To tell the two apart without listing them, ``_destinations`` notes each write's exports.
+An export that exists is replaced whole, and only after the lines of all exports have been saved and counted. A new one
+is put in place by the tasks that write it; so a write that fails can leave new exports incomplete, until the next one
+replaces them. To tell the two apart without listing them, ``_destinations`` notes each write's exports.
 
 A CSV export with a wide header (see :mod:`operators.headers`) takes several writes, since even its first line is shared
 among tasks. It is put together in ``_drafts`` and then renamed into place, and any earlier one is kept in ``_earlier``.
@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pagelift.functions import json_text
@@ -41,6 +41,7 @@ _EXPORTS_PER_TASK = 200
 _MAX_TASKS = 50_000
 _PARTS_PER_TASK = 100
 _COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+_IS_RECORD = "record IS NOT NULL AS is_record"
 # Valid JSON has line breaks only between tokens, where a space does as well.
 JSONL_LINE = r"replace(replace(record, '\n', ' '), '\r', ' ')"
 
@@ -69,7 +70,8 @@ class ExportFolder:
         must be cheap to read twice; all others are computed once.
 
         The lines are counted as they are written. Unless each export gets its ``record_count``, ``MiscountedWrite`` is
-        raised, so the counts that come back are those of the files.
+        raised, so the counts that come back are those of the files. Lines that replace an export are first saved in
+        the shared folder and counted there too, so that a wrong count leaves all earlier exports as they were.
         """
         planned = self._plan(exports.select(*self.keys, "out_format", "record_count"))
         sizes, counter = planned.observed, WriteCounter(self.keys)
@@ -99,18 +101,28 @@ class ExportFolder:
         if has_wide := bool(found and found.wide_columns):
             drafts = replace(self, path=f"{self.path}/_drafts/{uuid.uuid4().hex}")
             drafts._write_wide(keyed, found, tasks, sizes, counter)
-        for exists, pieces in sizes["routes"]:
-            on_route = f"route.exists = {exists} AND route.pieces = {pieces}"
-            chosen = planned.where(on_route).select(*self.keys)
-            routed = attach(rows, chosen, self.keys, "left_semi") if len(sizes["routes"]) > 1 else rows
-            shared, part_lines = self._share(routed, tasks, sizes["lines"], sizes["largest"])
-            out = self._writer(counter.counting(shared, F.isnotnull("record")), line, exists, pieces)
+
+        def put(route: Row, lines: DataFrame, part_lines: int) -> None:
+            out = self._writer(counter.counting(lines, F.col("is_record")), F.col("line"), *route)
             out.option("maxRecordsPerFile", part_lines).text(self.path, lineSep="\n")
             if has_empty:
                 # Spark makes a file only for a row. Its CSV writer prints nothing for a row that is a single null.
-                empty = written.where(f"(record_count = 0 OR column_count = 0) AND {on_route}")
-                nothing = F.expr("string(NULL)")
-                self._writer(empty.repartition(tasks, *self.keys), nothing, exists, pieces).csv(self.path)
+                empty = written.where("record_count = 0 OR column_count = 0").where(_on_route(route))
+                self._writer(empty.repartition(tasks, *self.keys), F.expr("string(NULL)"), *route).csv(self.path)
+
+        held_back, replacements = WriteCounter(self.keys), []
+        for route in sizes["routes"]:
+            chosen = planned.where(_on_route(route)).select(*self.keys)
+            routed = attach(rows, chosen, self.keys, "left_semi") if len(sizes["routes"]) > 1 else rows
+            shared, part_lines = self._share(routed, tasks, sizes["lines"], sizes["largest"])
+            lines = shared.select(*self.keys, *self._order, line.alias("line"), F.expr(_IS_RECORD))
+            if route.exists:
+                replacements.append((route, checkpoint(held_back.counting(lines, F.col("is_record"))), part_lines))
+            else:
+                put(route, lines, part_lines)
+        counter.confirm(due, held_back)
+        for replacement in replacements:
+            put(*replacement)
         counter.confirm(due)
         if has_wide:
             self._swap_in(drafts, found.by_group.rows.where("header IS NULL"))
@@ -215,6 +227,10 @@ def task_count(spark: SparkSession, wanted: int) -> int:
     return min(max(wanted, spark.sparkContext.defaultParallelism), allowed)
 
 
+def _on_route(route: Row) -> str:
+    return f"route.exists = {route.exists} AND route.pieces = {route.pieces}"
+
+
 @takes_names
 def _csv_line(record: Column, header: Column) -> Column:
     """The record's row, or for a null record the header row, with the CR of its ending."""

@@ -132,6 +132,27 @@ def test_a_write_that_loses_doubles_or_misplaces_a_row_fails(spark, tmp_path, mo
         write(spark, tmp_path, {name: RAGGED, "b.jsonl": ["1"]})
 
 
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda rows: rows.where("NOT (name = 'a.csv' AND seq_no <=> 2)"),
+        lambda rows: rows.where("NOT (length(name) > 300 AND seq_no <=> 0)"),
+        lambda rows: rows.where("name <> 'new.jsonl'"),
+        lambda rows: rows.union(rows.where("seq_no = 2")),
+        lambda rows: rows.limit(0),
+    ],
+)
+def test_a_miscounted_write_replaces_nothing(spark, tmp_path, monkeypatch, damage):
+    long_name = "x" * 300 + ".jsonl"
+    earlier = write(spark, tmp_path, {"a.csv": ['{"n":1}'], long_name: ["1"], "empties.jsonl": ["1"]})
+    share = ExportFolder._share
+    monkeypatch.setattr(ExportFolder, "_share", lambda self, rows, *sizes: share(self, damage(rows), *sizes))
+    with pytest.raises(MiscountedWrite):
+        write(spark, tmp_path, {"a.csv": RAGGED, long_name: ["2", "3"], "empties.jsonl": [], "new.jsonl": ["2"]})
+    kept = {name: export_text(row.path) for name, row in earlier.items()}
+    assert kept == {"a.csv": "n\r\n1\r\n", long_name: "1\n", "empties.jsonl": "1\n"}
+
+
 def test_a_writing_task_that_runs_twice_is_counted_once(spark, tmp_path, monkeypatch):
     def fail_once(line):
         assert TaskContext.get().attemptNumber() > 0
