@@ -1,5 +1,6 @@
 """Running numpy and Arrow code over a DataFrame's columns, a few megabytes at a time."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -61,6 +62,24 @@ def slices(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, stop) for start, stop in zip(bounds, bounds[1:])]
 
 
+def in_pieces(texts: pa.Array, size: int, border: bytes = rb"\s") -> Iterator[tuple[slice, pa.Array]]:
+    """Texts in order, with their rows and without a copy: short ones together, and one over ``size`` bytes in pieces.
+
+    A piece ends behind the first match of ``border`` after ``size`` bytes, so where a text is cut depends on it alone.
+    """
+    done, next_border = 0, re.compile(border).search
+    for row in np.flatnonzero(lengths(texts) > size).tolist():
+        if done < row:
+            yield slice(done, row), texts[done:row]
+        done, rest = row + 1, flat_bytes(texts[row : row + 1])
+        while len(rest):
+            stop = found.end() if (found := next_border(rest, size)) else len(rest)
+            yield slice(row, done), as_texts(rest[:stop], [stop])
+            rest = rest[stop:]
+    if done < len(texts):
+        yield slice(done, len(texts)), texts[done:]
+
+
 def lengths(values: pa.Array) -> np.ndarray:
     """The bytes in each text or the elements in each list, and 0 for null."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagelift.llm.batches import SLICE_SIZE, arrow_schema, as_lists, as_texts, flat_bytes, lengths, slices
+from pagelift.llm.batches import SLICE_SIZE, arrow_schema, as_lists, as_texts, flat_bytes, in_pieces, lengths, slices
 from pagelift.llm.documents import text_or_empty
 from pagelift.llm.perfect_hash import ShardedHash, build_shard, shard_of
 from pagelift.operators import joins
@@ -32,10 +32,13 @@ SENT_SHARD_TERMS, OTHER_SHARD_TERMS = 2**12, 2**15
 HELD_SLOTS = 2**23
 #: A group can be in every task, so tallies are added up in levels, those of at most so many tasks at a time.
 FAN_IN = 64
+#: A longer text is worked on in pieces of about this size, which end between two terms.
+PIECE_BYTES = 2 * SLICE_SIZE
 
 _SLICE_SIZE = 4 * SLICE_SIZE
 # Lowers A-Z, and makes a space of every other ASCII character that is no letter.
 _FOLDED = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)).lower()
+_BETWEEN_TERMS = rb"[^A-Za-z\x80-\xff]"
 # What a term adds to a shard at most: its text, an offset, a displacement, and the shard's name if it is the only one.
 _TERM_BYTES = "octet_length(term) + 8 + octet_length(lang)"
 _LEVEL = "int(4 * log2(documents))"
@@ -94,11 +97,9 @@ def _frequent_terms(texts: DataFrame, min_documents: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (lang,), some in _by_group(batches, ["lang"]):
-            terms, numbers, rows = _terms_of(some)
-            uses = np.sort(rows * len(terms) + numbers)
-            documents = np.bincount(uses[np.diff(uses, prepend=-1) > 0] % max(len(terms), 1), minlength=len(terms))
-            counts = np.bincount(numbers, minlength=len(terms))
-            yield pa.record_batch([pa.repeat(lang, len(terms)), terms, documents, counts], columns).filter(counts > 0)
+            for terms, documents, counts in _counted_terms(some):
+                langs = pa.repeat(lang, len(terms))
+                yield pa.record_batch([langs, terms, documents, counts], columns).filter(counts > 0)
 
     partial = texts.select("lang", "text").mapInArrow(count, schema)
     totals = partial.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("count").alias("count"))
@@ -114,6 +115,21 @@ def _frequent_terms(texts: DataFrame, min_documents: int) -> DataFrame:
     return terms.selectExpr("lang", "term", "count", f"{_LEVEL} >= {lowest_level} AS is_sent")
 
 
+def _counted_terms(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Terms with their documents and occurrences, to be added up. A long text is a document once for each term."""
+    earlier_rows = seen = None
+    for rows, pieces in in_pieces(texts, PIECE_BYTES, _BETWEEN_TERMS):
+        terms, numbers, homes = _terms_of(pieces)
+        uses = np.sort(homes * len(terms) + numbers)
+        documents = np.bincount(uses[np.diff(uses, prepend=-1) > 0] % max(len(terms), 1), minlength=len(terms))
+        if rows == earlier_rows:
+            documents[pc.index_in(seen, terms).drop_null().to_numpy()] = 0
+            seen = pa.concat_arrays([seen, terms.filter(documents > 0)])
+        else:
+            earlier_rows, seen = rows, terms
+        yield terms, documents, np.bincount(numbers, minlength=len(terms))
+
+
 def _hashed(terms: DataFrame) -> DataFrame:
     """A row for each shard that has terms. Those of a language that are sent have its lowest numbers."""
     columns = arrow_schema(_SHARDS)
@@ -173,8 +189,8 @@ def _recount(texts: DataFrame, sent: Broadcast, keep_missed: bool) -> DataFrame:
         vocabulary_of = cache(lambda lang: ShardedHash(sent.value[lang], sent.value[lang]["sent_shards"][0].as_py()))
         tallies: dict[tuple, _Tally] = {}
         room = held_slots
-        for group, some in _by_group(batches, GROUP):
-            terms, numbers, _ = _terms_of(some)
+        for group, pieces in _pieces_by_group(batches):
+            terms, numbers, _ = _terms_of(pieces)
             counts, slots = np.bincount(numbers, minlength=len(terms)), np.full(len(terms), -1)
             if group[0] in sent.value:
                 vocabulary = vocabulary_of(group[0])
@@ -252,6 +268,12 @@ def _by_group(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterato
                 yield key, batch["text"].take(rows[part])
 
 
+def _pieces_by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Array]]:
+    for group, some in _by_group(batches, GROUP):
+        for _, pieces in in_pieces(some, PIECE_BYTES, _BETWEEN_TERMS):
+            yield group, pieces
+
+
 def _rows_by_key(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, np.ndarray]]:
     numbered = table.select(keys).append_column("row", pa.array(np.arange(len(table))))
     grouped = numbered.group_by(keys, use_threads=False).aggregate([("row", "list")])
