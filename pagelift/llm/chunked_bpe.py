@@ -20,6 +20,7 @@ from pagelift.llm.batches import (
     as_lists,
     as_texts,
     flat_bytes,
+    in_pieces,
     lengths,
     starts_of,
     with_computed,
@@ -33,6 +34,8 @@ from pagelift.storage import releasing_shuffles, stage
 
 #: The mean distance between the places where a text may be cut.
 CHUNK_BYTES = 512
+#: A longer text is worked on in sections of about this size. They end at white space, which no token spans.
+SECTION_BYTES = 2 * SLICE_SIZE
 # The larger a slice, the more of its words are repeats that need no work.
 _SLICE_SIZE = 4 * SLICE_SIZE
 
@@ -77,19 +80,10 @@ def shared_chunks(docs: DataFrame, model: WordBpe, chunk_bytes: int = CHUNK_BYTE
     """
 
     def locate(some: pa.Array) -> list:
-        normal = model.normalize(some)
-        chunks, data = cut_chunks(normal, chunk_bytes), memoryview(flat_bytes(normal))
-        starts = starts_of(lengths(normal))[chunks.rows] + chunks.starts
-        spans = map(slice, starts.tolist(), (starts + chunks.sizes).tolist())
-        digests = pa.array([blake2b(data[span], digest_size=16).digest() for span in spans], pa.binary())
-        fields = [digests, chunks.starts.astype(np.int32), chunks.sizes.astype(np.int32)]
-        listed = pa.StructArray.from_arrays(fields, ["digest", "start", "size"])
-        return [as_lists(listed, np.bincount(chunks.rows, minlength=len(some)))]
+        return [_in_sections(model, some, lambda normal, _, before: _digested_chunks(normal, before, chunk_bytes))]
 
     def encode_chunks(some: pa.Array, wanted: pa.ListArray) -> list:
-        stretches = _stretches(model.normalize(some), wanted)
-        ids = model.encode(stretches.take(np.arange(1, len(stretches), 2)))
-        return [as_lists(_as_bytes(ids, _stored_type(model)), lengths(wanted))]
+        return [_with_own_chunks(_encode_chunks, model, some, wanted)]
 
     texts = docs.select(*key_columns(), text_or_empty().alias("text"))
     located = with_computed(texts, [F.col("text")], "chunks array<struct<digest binary, start int, size int>>", locate)
@@ -127,7 +121,7 @@ def _with_encoded(
     """Add the columns of ``schema``, which ``finish`` makes of the ids."""
 
     def compute(some: pa.Array, reused: pa.ListArray) -> list:
-        return finish(encode_around(model, model.normalize(some), reused))
+        return finish(_with_own_chunks(encode_around, model, some, reused))
 
     added = arrow_schema(schema).names
     with releasing_shuffles(docs.sparkSession):
@@ -136,6 +130,53 @@ def _with_encoded(
     return with_computed(rows, inputs, schema, compute, _SLICE_SIZE).select("document.*", *added)
 
 
+def _in_sections(model: WordBpe, texts: pa.Array, work: Callable[[pa.Array, slice, int], pa.ListArray]) -> pa.ListArray:
+    """For each text, the lists that ``work`` makes of its sections, joined.
+
+    ``work`` gets normalised sections, their rows, and how many bytes the earlier sections of the same text had.
+    """
+    before, sizes = np.zeros((2, len(texts)), np.int64)
+    values = []
+    for rows, sections in in_pieces(texts, SECTION_BYTES):
+        normal = model.normalize(sections)
+        lists = work(normal, rows, before[rows.start])
+        values.append(lists.flatten())
+        sizes[rows] += lengths(lists)
+        before[rows] += lengths(normal)
+    return as_lists(pa.concat_arrays(values), sizes)
+
+
+def _with_own_chunks(work: Callable, model: WordBpe, texts: pa.Array, chunks: pa.ListArray) -> pa.ListArray:
+    """:func:`_in_sections` for ``work(model, sections, chunks)``, with each chunk's ``start`` within its section."""
+
+    def on_sections(normal: pa.Array, rows: slice, before: int) -> pa.ListArray:
+        listed, homes = chunks[rows].flatten(), np.repeat(np.arange(len(normal)), lengths(chunks[rows]))
+        fields = {field.name: listed.field(field.name) for field in listed.type}
+        starts = fields["start"] = fields["start"].to_numpy() - before
+        is_own = (starts >= 0) & (starts < lengths(normal)[homes])
+        own = pa.StructArray.from_arrays(list(fields.values()), list(fields)).filter(is_own)
+        return work(model, normal, as_lists(own, np.bincount(homes[is_own], minlength=len(normal))))
+
+    return _in_sections(model, texts, on_sections)
+
+
+def _digested_chunks(texts: pa.Array, before: int, chunk_bytes: int) -> pa.ListArray:
+    """The ``digest``, ``start`` and ``size`` of the chunks of normalised texts that begin at the byte ``before``."""
+    chunks, data = cut_chunks(texts, chunk_bytes), memoryview(flat_bytes(texts))
+    starts = starts_of(lengths(texts))[chunks.rows] + chunks.starts
+    spans = map(slice, starts.tolist(), (starts + chunks.sizes).tolist())
+    digests = pa.array([blake2b(data[span], digest_size=16).digest() for span in spans], pa.binary())
+    fields = [digests, (before + chunks.starts).astype(np.int32), chunks.sizes.astype(np.int32)]
+    listed = pa.StructArray.from_arrays(fields, ["digest", "start", "size"])
+    return as_lists(listed, np.bincount(chunks.rows, minlength=len(texts)))
+
+
+def _encode_chunks(model: WordBpe, texts: pa.Array, wanted: pa.ListArray) -> pa.ListArray:
+    stretches = _stretches(texts, wanted)
+    ids = model.encode(stretches.take(np.arange(1, len(stretches), 2)))
+    return as_lists(_as_bytes(ids, _stored_type(model)), lengths(wanted))
+
+
 def _by_document(chunks: DataFrame, field: str, name: str) -> DataFrame:
     return chunks.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "size", field))).alias(name))
 

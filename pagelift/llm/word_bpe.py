@@ -41,6 +41,7 @@ _BEYOND_LATIN = re.compile("([^\x00-\u02ff]+)")
 _ASCII_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 # A longer piece is merged with a heap, since one merge per pass would take quadratic time.
 _LONG_PIECE = 64
+_DECODED_AT_ONCE = 2**20
 
 
 class WordBpe:
@@ -56,6 +57,8 @@ class WordBpe:
         steps, suffix = _STEPS | {"added_tokens": [_ADDED_TOKEN] * len(added)}, model.get("end_of_word_suffix")
         if not suffix or not _agrees(spec, steps) or len(added) > len(ascii_uppercase):
             raise ValueError(f"{path} is no lower-casing byte-level BPE with word ends.")
+        if re.search(r"\s", "".join(added), re.ASCII):
+            raise ValueError(f"{path} has an added token with white space, at which long texts are cut.")
 
         ids = model["vocab"] | added
         tokens = sorted(ids, key=ids.get)
@@ -98,10 +101,19 @@ class WordBpe:
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
         """The tokens as the file spells them, between spaces. Unknown and null ids are skipped."""
-        ids = id_lists.flatten().fill_null(-1).to_numpy()
-        known = np.flatnonzero((ids >= 0) & (ids < len(self.tokens)))
-        sizes = np.diff(np.searchsorted(known, np.cumsum(lengths(id_lists))), prepend=0)
-        return pc.if_else(id_lists.is_valid(), pc.binary_join(as_lists(self.tokens.take(ids[known]), sizes), " "), None)
+        all_ids, ends = id_lists.flatten(), np.cumsum(lengths(id_lists))
+        data, sizes = bytearray(), np.zeros(len(id_lists), np.int64)
+        for start in range(0, len(all_ids), _DECODED_AT_ONCE):
+            ids = all_ids[start : start + _DECODED_AT_ONCE].fill_null(-1).to_numpy()
+            known = np.flatnonzero((ids >= 0) & (ids < len(self.tokens)))
+            counts = np.diff(np.searchsorted(known, ends - start), prepend=0)
+            parts = pc.binary_join(as_lists(self.tokens.take(ids[known]), counts), " ")
+            # Only the first list with tokens here can have had some before, and it needs a space between the two.
+            goes_on = (counts > 0) & (sizes > 0)
+            data += b" " * goes_on.sum() + flat_bytes(parts).tobytes()
+            sizes += goes_on + lengths(parts)
+        texts = as_texts(data, sizes).cast(pa.string())
+        return pc.if_else(id_lists.is_valid(), texts, None) if id_lists.null_count else texts
 
     def _lowered(self, text: str) -> str:
         """Beyond Latin the library's Unicode tables decide. Such a run may compose with the character before it."""

@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pagelift.llm import chunked_bpe
+from pagelift.llm import chunked_bpe, word_bpe
 from pagelift.llm.batches import as_texts, flat_bytes
 from pagelift.llm.chunks import cut_chunks, repair_joins
 from pagelift.llm.queries import WORD_TOKENIZER
@@ -86,8 +87,20 @@ def test_a_passage_is_cut_alike_wherever_it_stands():
     assert len(found[0]) > 400 and len(found[0] - found[1]) <= 3
 
 
-@pytest.mark.parametrize("broadcast_bytes", [2**25, 0])
-def test_documents_go_there_and_back_as_in_the_library(spark, path, library, monkeypatch, broadcast_bytes):
+@settings(max_examples=200, deadline=None)
+@given(st.lists(TEXTS, min_size=1, max_size=4), st.integers(1, 30))
+def test_sections_give_the_ids_of_the_whole_text(model, library, texts, section_bytes):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(chunked_bpe, "SECTION_BYTES", section_bytes)
+        found = chunked_bpe._in_sections(model, pa.array(texts), lambda normal, *_: model.encode(normal))
+    assert found.to_pylist() == library_ids(library, texts)
+
+
+@pytest.mark.parametrize("broadcast_bytes, section_bytes", [(2**25, 2**21), (0, 1000)])
+def test_documents_go_there_and_back_as_in_the_library(
+    spark, path, library, monkeypatch, broadcast_bytes, section_bytes
+):
+    monkeypatch.setattr(chunked_bpe, "SECTION_BYTES", section_bytes)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(joins, "HOT_GROUP_ROWS", 10)
     draw = random.Random(0)
@@ -102,7 +115,9 @@ def test_documents_go_there_and_back_as_in_the_library(spark, path, library, mon
     assert rows_of(chunked_bpe.decode(encoded, path)) == in_order((*row, *coded) for row, *coded in expected)
 
 
-def test_shared_text_is_encoded_once(spark, path, monkeypatch):
+@pytest.mark.parametrize("section_bytes", [2**21, 20_000])
+def test_shared_text_is_encoded_once(spark, path, monkeypatch, section_bytes):
+    monkeypatch.setattr(chunked_bpe, "SECTION_BYTES", section_bytes)
     encoded_bytes, encode = spark.sparkContext.accumulator(0), WordBpe.encode
 
     def counting(model: WordBpe, texts: pa.Array) -> pa.ListArray:
@@ -121,6 +136,21 @@ def test_unknown_ids_are_skipped_in_decoding(spark, path):
     assert rows_of(decoded) == in_order([(None, None), (0, ""), (5, "a</w> <|endoftext|>")])
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.none() | st.lists(st.sampled_from([0, 127, 320, 49_407, 49_408])), max_size=5), st.integers(1, 9))
+def test_ids_decode_alike_however_many_are_taken_at_once(model, library, id_lists, at_once):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(word_bpe, "_DECODED_AT_ONCE", at_once)
+        found = model.decode(pa.array([[1], *id_lists], pa.list_(pa.int32()))[1:]).to_pylist()
+    assert found == [None if ids is None else library.decode(ids, skip_special_tokens=False) for ids in id_lists]
+
+
+def test_a_tokenizer_whose_added_tokens_could_span_two_sections_is_refused(path, tmp_path):
+    (tmp_path / "spaced.json").write_bytes(Path(path).read_bytes().replace(b"endoftext", b"end of text"))
+    with pytest.raises(ValueError, match="white space"):
+        WordBpe(tmp_path / "spaced.json")
+
+
 def test_a_tokenizer_with_other_steps_is_refused():
     with pytest.raises(ValueError, match="word ends"):
         WordBpe(tokenizer_file("byte_bpe_50k.json"))
