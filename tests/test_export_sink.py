@@ -77,8 +77,11 @@ def test_exact_bytes(spark, tmp_path):
 @pytest.mark.parametrize(
     "options, several_parts", [({}, True), ({"order": ["seq_no"]}, True), ({"single_file": True}, False)]
 )
-def test_parts_in_name_order_are_the_export(spark, tmp_path, monkeypatch, options, several_parts):
+@pytest.mark.parametrize("earlier", [[], ["a.csv", "b.jsonl"]], ids=["new", "replacing"])
+def test_parts_in_name_order_are_the_export(spark, tmp_path, monkeypatch, options, several_parts, earlier):
     monkeypatch.setattr(exports, "PART_LINES", 10)
+    for name in earlier:
+        (tmp_path / f"name={name}").mkdir()
     draw = OddTables(5)
     records = [draw.record() for _ in range(1500)]
     texts = [terms.compact(record) for record in records]
