@@ -5,6 +5,7 @@ from unittest import mock
 
 import pytest
 
+from pagelift import storage
 from pagelift.operators import headers, joins, walk
 from pagelift.operators.sightings import in_fetch_order, reduce_to_current
 from pagelift.plans import changes, estimates, pages, profiling, record_audits, records, service_health, sync
@@ -115,3 +116,17 @@ def test_a_burst_of_one_id_is_cut_within_its_minute(spark, monkeypatch):
     seen, order = in_fetch_order(landed)
     sizes = [row["count"] for row in seen.groupBy(order.block).count().collect()]
     assert sum(sizes) == 5000 and max(sizes) < 500
+
+
+@pytest.mark.parametrize("record_id", ["id DIV 4", "IF(id % 4 = 0, -1, id DIV 4)"], ids=["even", "one hot record"])
+def test_what_a_task_sorts_does_not_grow_with_the_sightings(spark, monkeypatch, record_id):
+    monkeypatch.setattr(joins, "HOT_GROUP_ROWS", 200)
+    monkeypatch.setattr(joins, "TASK_BYTES", 2**19)
+    position = ("1L AS run_id", "id DIV 10 AS page_no", "id % 10 AS pos", "TIMESTAMP_NTZ'2026-01-01' AS fetched_at")
+    record = f"to_json(struct({record_id} AS id, repeat('x', 1000) AS note)) AS record"
+    for count in (4000, 20000):
+        landed = spark.range(count).selectExpr(*position, "1L AS account_id", "'jobs' AS entity", record)
+        seen, _ = in_fetch_order(storage.stage(landed))
+        lengths = seen.selectExpr("spark_partition_id() AS task", "1 AS rows", "octet_length(record) AS bytes")
+        _, rows, sizes = zip(*lengths.groupBy("task").sum("rows", "bytes").collect())
+        assert sum(rows) == count and max(sizes) < 2 * joins.TASK_BYTES
