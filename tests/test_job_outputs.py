@@ -2,8 +2,10 @@
 
 import json
 from datetime import datetime
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pagelift.errors import ApiError
 from pagelift.operators import extraction
@@ -121,6 +123,19 @@ def test_values_beyond_the_limits_of_parsers_are_exported_unchanged(spark, tmp_p
     assert_same_rows(paths, [("array", 1100), ("object", 1), ("number", 5)])
 
 
+def test_requested_runs_on_a_mount_do_not_pay_for_a_partitioned_write(spark, tmp_path):
+    runs = {1: ("jsonl", '[{"a":1},2]'), 2: ("csv", '[{"a":1},{"b":"é"}]'), 3: ("csv", "[{}]"), 4: ("csv", "[7]")}
+    add_rows(tmp_path, "export_runs", [(no, 1, "jobs", 9, None, run[0], None, None, NOON) for no, run in runs.items()])
+    landed = [(no, 1, "jobs", 0, 0, 9, "url", 200, True, run[1], 1, NOON, NOON) for no, run in runs.items()]
+    add_rows(tmp_path, "api_pages", landed)
+    with mock.patch.object(DataFrameWriter, "text") as text, mock.patch.object(DataFrameWriter, "csv") as csv:
+        text.side_effect = csv.side_effect = AssertionError("This writer starts three processes for each export")
+        report = run_exports.export_requested_runs(spark, tmp_path, tmp_path / "out")
+    assert_same_rows(report.select("run_id", "record_count"), [(1, 2), (2, 2), (3, 1), (4, None)])
+    written = {folder.name: export_text(folder) for folder in tmp_path.glob("out/exports/name=*/run_id=*")}
+    assert written == {"run_id=1": '{"a":1}\n2\n', "run_id=2": "a,b\r\n1,\r\n,é\r\n", "run_id=3": ""}
+
+
 def test_every_csv_row_is_either_converted_or_quarantined(spark, odd_dir, tmp_path):
     export_files.convert_csv_to_jsonl(spark, odd_dir, tmp_path)
     csv_runs = {file.run_id for file in Tables(odd_dir).export_files if file.out_format == "csv"}
