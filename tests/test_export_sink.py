@@ -183,6 +183,28 @@ def test_new_exports_are_put_in_place_by_their_tasks(spark, tmp_path, monkeypatc
     assert read(tmp_path) == {"a.jsonl": "1\n", "b.jsonl": "2\n", "c.jsonl": "2\n"}
 
 
+def test_only_the_records_of_csv_exports_are_parsed_for_their_keys(spark, tmp_path, monkeypatch):
+    saved, save = [], exports.checkpoint
+    monkeypatch.setattr(exports, "checkpoint", lambda rows: saved.append(save(rows)) or saved[-1])
+    write(spark, tmp_path, {"a.csv": ['{"n":1}'], "b.jsonl": ['{"n":2}']})
+    assert dict(saved[0].select("name", "keys").collect()) == {"a.csv": ["n"], "b.jsonl": None}
+    assert read(tmp_path) == {"a.csv": "n\r\n1\r\n", "b.jsonl": '{"n":2}\n'}
+
+
+def test_the_tasks_for_empty_exports_do_not_grow_with_the_lines_of_others(spark, tmp_path, monkeypatch):
+    def note_tasks(self):
+        tasks.append(self.rows.rdd.getNumPartitions())
+        write_empty(self)
+
+    tasks, write_empty = [], exports.PartWriter.write_empty
+    monkeypatch.setattr(exports.PartWriter, "write_empty", note_tasks)
+    monkeypatch.setattr(exports, "PART_LINES", 1)
+    monkeypatch.setattr(exports, "task_count", lambda _, wanted: max(wanted, 1))
+    write(spark, tmp_path, {"a.jsonl": ["1"] * 4, "b.jsonl": []})
+    assert tasks == [1]
+    assert read(tmp_path) == {"a.jsonl": "1\n" * 4, "b.jsonl": ""}
+
+
 def test_exports_that_something_else_wrote_are_replaced_too(spark, tmp_path):
     (tmp_path / "name=b.jsonl").mkdir()
     (tmp_path / "name=b.jsonl/older").write_text("0\n")
